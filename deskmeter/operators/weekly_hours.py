@@ -55,6 +55,11 @@ class WeeklyHours:
         total = F.floor(F.col(name) / self.week) * F.col("_weekly") + _open_this_week(F.col("_in_week"))
         return self._look_up(placed, _answers_for(F.col("_in_week")), {name: total}).drop("_in_week")
 
+    def is_open(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
+        """Add whether `position` lies in some [opens, closes); null for an unknown schedule."""
+        just_after = F.pmod(position, F.lit(self.week)) + 1
+        return self._look_up(rows, _answers_for(just_after), {name: just_after > F.col("_opens")})
+
     def position_reaching(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
         """Add the earliest position at which `open_before` reaches `amount`."""
         in_week = F.pmod(amount - 1, F.col("_weekly")) + 1

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmeter.functions.values import or_zero, time_waited
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.operators.temporal import moves, versions, written
 from deskmeter.operators.timeline import Timeline
 from deskmeter.sources.helpdesk import Helpdesk
-from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, TICKETS, USERS
-from deskmeter.vocabulary import STAFF_ROLES, STATUSES
+from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, TICKETS, USERS
+from deskmeter.vocabulary import STAFF_ROLES, STATUSES, WAITS
 
 # History rows that agree in these columns are one change, however often it was sent.
 CHANGE_COLUMNS = ("ticket_id", "field_name", "value", "updated", "user_id")
@@ -108,3 +109,22 @@ def schedule_versions(desk: Helpdesk) -> DataFrame:
 def first_schedules(desk: Helpdesk) -> DataFrame:
     """The `schedule_id` that each ticket was first assigned."""
     return first_per_key(assignments(desk), ["ticket_id"], ["at", "schedule_id"]).drop("at")
+
+
+def event_times(desk: Helpdesk, *columns: str) -> DataFrame:
+    """Every ticket with `created_at`, `columns` and the times of its first reply and its first and last solve."""
+    return (
+        tickets(desk, "created_at", *columns)
+        .join(first_replies(desk, desk[COMMENTS]), "ticket_id", "left")
+        .join(solve_times(desk[HISTORY]), "ticket_id", "left")
+    )
+
+
+def is_reopen(status_before: Column, status: Column) -> Column:
+    """Whether two neighbouring status writes reopen a ticket."""
+    return (status_before == "solved") & (status == "open")
+
+
+def wait_seconds(status: Column, seconds: Column) -> list[Column]:
+    """Aggregate stretches to `<wait>_seconds` for each kind of wait; 0 if there are none."""
+    return [or_zero(F.sum(time_waited(wait, status, seconds))).alias(f"{wait}_seconds") for wait in WAITS]

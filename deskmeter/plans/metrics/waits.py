@@ -11,7 +11,7 @@ from deskmeter.operators.joins import salted_join
 from deskmeter.operators.temporal import combine, stretches
 from deskmeter.operators.timeline import previous
 from deskmeter.plans.calendars import standard_hours
-from deskmeter.plans.events import field_changes, schedule_changes, solve_times, tickets
+from deskmeter.plans.events import field_changes, is_reopen, schedule_changes, solve_times, tickets
 from deskmeter.plans.metrics.durations import (
     assigned_column,
     business_column,
@@ -111,7 +111,7 @@ def _totals_by_last_schedule(desk: Helpdesk, as_of: datetime) -> DataFrame:
 
 def _slice_totals() -> list[Column]:
     status = F.col("status")
-    totals = [F.count_if((F.col("status_before") == "solved") & (status == "open")).alias("reopens")]
+    totals = [F.count_if(is_reopen(F.col("status_before"), status)).alias("reopens")]
     for wait in WAITS:
         for minutes, column in (("calendar_minutes", calendar_column), ("business_minutes", business_column)):
             totals.append(F.sum(time_waited(wait, status, F.col(minutes))).alias(column(f"{wait}_time")))

@@ -32,3 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the optimizer knows.
+
+    Loops need this: a checkpoint inherits the size estimate of its plan, which every further join multiplies.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
