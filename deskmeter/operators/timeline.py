@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import to_seconds
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import HotKeys
+from deskmeter.sources.workspace import materialize
 
 _PIECE = "_piece"
 
@@ -114,6 +115,11 @@ def _first_of_piece(value: Column, order: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), order))
 
 
+def reusable(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Prepare the result of a costly plan for a timeline, which reads its input more than once if there are hot keys."""
+    return materialize(rows) if hot else rows
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by key and ordered. Any number of scans and filters share one shuffle of the ordinary keys."""

@@ -57,15 +57,10 @@ def status_moves(desk: Helpdesk) -> Timeline:
     return moves(field_timeline(desk, "status").where(F.col("status").isin(*STATUSES)), "status")
 
 
-def solve_time_columns() -> list[Column]:
-    """Aggregate history rows to `first_solved_at` and `solved_at`. Any field valued 'solved' marks a solve."""
-    solved = F.when(F.col("value") == "solved", F.col("updated"))
-    return [F.min(solved).alias("first_solved_at"), F.max(solved).alias("solved_at")]
-
-
 def solve_times(history: DataFrame) -> DataFrame:
-    """The first and last solve of each ticket that has one."""
-    return history.where(F.col("value") == "solved").groupBy("ticket_id").agg(*solve_time_columns())
+    """The first and last solve of each ticket that has one. Any field valued 'solved' marks a solve."""
+    solves = history.where(F.col("value") == "solved").groupBy("ticket_id")
+    return solves.agg(F.min("updated").alias("first_solved_at"), F.max("updated").alias("solved_at"))
 
 
 def status_writes(history: DataFrame, *statuses: str) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import salted_join
-from deskmeter.plans.events import solve_time_columns, staff, tickets
+from deskmeter.plans.events import staff, tickets
 from deskmeter.plans.metrics.durations import DURATION_EVENTS, has_resolution_row, minute_columns, with_durations
 from deskmeter.plans.metrics.waits import WAIT_COLUMNS, measured_waits, status_totals
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
-from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY
+from deskmeter.sources.schemas import COMMENTS, HISTORY
 from deskmeter.vocabulary import DEFAULT_AS_OF, ScheduleMode
 
 METRIC_COLUMNS = [
@@ -45,81 +45,71 @@ def ticket_metrics_single(spark: SparkSession, source: Source, as_of: datetime =
 def ticket_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> DataFrame:
     """`ticket_id` and the `METRIC_COLUMNS` of every ticket."""
     totals = status_totals(desk, mode, as_of)
-    return _assemble(with_durations(desk, ticket_activity(desk), mode, *DURATION_EVENTS), totals)
-
-
-def duration_tables(measured: DataFrame, mode: ScheduleMode) -> dict[str, DataFrame]:
-    """The reply and resolution tables, cut from rows that hold all durations of every ticket."""
-    return {
-        duration: (measured if duration == "reply_time" else measured.where(has_resolution_row(mode))).select(
-            "ticket_id", *minute_columns(duration)
-        )
-        for duration in DURATION_EVENTS
-    }
+    return assemble_metrics(measured_activity(desk, mode), totals)
 
 
 def _publish_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> DataFrame:
-    totals = status_totals(desk, mode, as_of)
-    measured = with_durations(desk, ticket_activity(desk), mode, *DURATION_EVENTS)
-    for name, table in duration_tables(measured, mode).items():
-        publish(table, name)
+    totals, measured = status_totals(desk, mode, as_of), measured_activity(desk, mode)
+    for duration in DURATION_EVENTS:
+        publish(duration_table(measured, mode, duration), duration)
     publish(measured_waits(totals), "wait_times")
-    return publish(_assemble(measured, totals), "ticket_metrics")
+    return publish(assemble_metrics(measured, totals), "ticket_metrics")
 
 
-def _assemble(measured: DataFrame, totals: DataFrame) -> DataFrame:
-    joined = measured.join(totals, "ticket_id", "left").withColumn("reopens", or_zero("reopens"))
-    return joined.select("ticket_id", *METRIC_COLUMNS)
-
-
-def ticket_activity(desk: Helpdesk) -> DataFrame:
-    """Every ticket's counts and event times that need no order: one pass over the history, one over the comments."""
-    return (
+def measured_activity(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
+    """Every ticket's counts, event times and durations, from one pass over the history and one over the comments."""
+    activity = (
         tickets(desk, "created_at")
         .join(_history_activity(desk), "ticket_id", "left")
         .join(_comment_activity(desk), "ticket_id", "left")
     )
+    return with_durations(desk, activity, mode, *DURATION_EVENTS)
 
 
-def _history_activity(desk: Helpdesk) -> DataFrame:
-    """Rows first collapse to one per ticket and station, a group or assignee, so that stations can be counted."""
+def duration_table(measured: DataFrame, mode: ScheduleMode, duration: str) -> DataFrame:
+    """The reply or resolution table within `measured_activity`."""
+    listed = measured if duration == "reply_time" else measured.where(has_resolution_row(mode))
+    return listed.select("ticket_id", *minute_columns(duration))
 
-    def written_when(condition: Column) -> Column:
-        return F.when(condition, F.col("updated"))
 
-    def stations(field: str) -> Column:
-        return F.sum(F.when(F.col("station_field") == field, F.col("station").isNotNull().cast("int")))
+def assemble_metrics(measured: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join `measured_activity` and `status_totals` into the ticket metrics table."""
+    joined = measured.join(totals, "ticket_id", "left").withColumn("reopens", or_zero("reopens"))
+    return joined.select("ticket_id", *METRIC_COLUMNS)
 
+
+def _history_activity(desk: Helpdesk) -> DataFrame:
+    """Rows first collapse to one per ticket and station, a group or assignee, so that stations can be counted."""
     field, user = F.col("field_name"), F.col("user_id")
     is_station = field.isin("group_id", "assignee_id")
     writes = desk[HISTORY].select(
-        "ticket_id", "field_name", "updated", "user_id", F.when(is_station | (F.col("value") == "solved"), F.col("value")).alias("value")
+        "ticket_id",
+        "updated",
+        "user_id",
+        (field == "status").alias("sets_status"),
+        (F.col("value") == "solved").alias("solves"),
+        F.when(is_station, field == "assignee_id").alias("assigns"),
+        F.when(is_station, F.col("value")).alias("station"),
     )
-    people = tickets(desk, "assignee_id", "requester_id")
+    milestones = {
+        "assignee_updated_at": (F.max, user == F.col("assignee_id")),
+        "requester_updated_at": (F.max, user == F.col("requester_id")),
+        "status_updated_at": (F.max, F.col("sets_status")),
+        "initially_assigned_at": (F.min, F.col("assigns")),
+        "assigned_at": (F.max, F.col("assigns")),
+        "first_solved_at": (F.min, F.col("solves")),
+        "solved_at": (F.max, F.col("solves")),
+    }
+    visited = F.col("station").isNotNull().cast("int")
     return (
-        salted_join(writes, people, ["ticket_id"], desk.busy_tickets(HISTORY))
-        .groupBy(
-            "ticket_id",
-            F.when(is_station, field).alias("station_field"),
-            F.when(is_station, F.col("value")).alias("station"),
-        )
-        .agg(
-            F.max(written_when(user == F.col("assignee_id"))).alias("assignee_updated_at"),
-            F.max(written_when(user == F.col("requester_id"))).alias("requester_updated_at"),
-            F.max(written_when(field == "status")).alias("status_updated_at"),
-            F.min(written_when(field == "assignee_id")).alias("initially_assigned_at"),
-            F.max(written_when(field == "assignee_id")).alias("assigned_at"),
-            *solve_time_columns(),
-        )
+        salted_join(writes, tickets(desk, "assignee_id", "requester_id"), ["ticket_id"], desk.busy_tickets(HISTORY))
+        .groupBy("ticket_id", "assigns", "station")
+        .agg(*(pick(F.when(counts, F.col("updated"))).alias(name) for name, (pick, counts) in milestones.items()))
         .groupBy("ticket_id")
         .agg(
-            stations("group_id").alias("group_stations"),
-            stations("assignee_id").alias("assignee_stations"),
-            *(F.min(name).alias(name) for name in ("initially_assigned_at", "first_solved_at")),
-            *(
-                F.max(name).alias(name)
-                for name in ("assignee_updated_at", "requester_updated_at", "status_updated_at", "assigned_at", "solved_at")
-            ),
+            F.sum(F.when(~F.col("assigns"), visited)).alias("group_stations"),
+            F.sum(F.when(F.col("assigns"), visited)).alias("assignee_stations"),
+            *(pick(name).alias(name) for name, (pick, _) in milestones.items()),
         )
     )
 

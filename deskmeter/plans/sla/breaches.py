@@ -1,5 +1,6 @@
 """The published breach time of each clock, and the clocks that get none."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,12 @@ def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime = DE
     )
 
 
-def breach_times(desk: Helpdesk, as_of: datetime) -> DataFrame:
-    """The rows of `sla_breach_times`."""
-    return _with_breach_time(_exhausted_clocks(Ledger.of(desk, clock_targets(desk), as_of)))
+def breach_times(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None = None) -> DataFrame:
+    """The rows of `sla_breach_times`, for all metrics or only for some."""
+    targets = clock_targets(desk)
+    if metrics is not None:
+        targets = targets.where(F.col("metric").isin(*metrics))
+    return _with_breach_time(_exhausted_clocks(Ledger.of(desk, targets, as_of)))
 
 
 def response_time_targets(desk: Helpdesk, targets: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whether clocks met their targets, and the reports built on that."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from deskmeter.functions.values import or_none_label
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.ranking import top_per_key
 from deskmeter.operators.temporal import next_event_join, overlap_join, versions
+from deskmeter.operators.timeline import reusable
 from deskmeter.plans.events import field_writes, last_write, staff_replies, status_writes
 from deskmeter.plans.sla.breaches import breach_times
 from deskmeter.plans.sla.clocks import CLOCK_KEY
@@ -83,18 +85,18 @@ def sla_breach_attribution(spark: SparkSession, source: Source, as_of: datetime
     )
 
 
-def outcomes(desk: Helpdesk, as_of: datetime) -> DataFrame:
+def outcomes(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None = None) -> DataFrame:
     """The `breach_times` rows with `fulfilled_at`, `outcome` and `minutes_late`.
 
     The next staff reply fulfils a reply clock; the next solve or close fulfils any other.
     """
     busy = desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
-    clocks = breach_times(desk, as_of).where(F.col("metric") != PERIODIC_UPDATE)
+    clocks = breach_times(desk, as_of, metrics).where(F.col("metric") != PERIODIC_UPDATE)
     clocks = clocks.withColumn("by_reply", F.col("metric").isin(*REPLY_METRICS))
     replies = staff_replies(desk, desk[COMMENTS]).select("ticket_id", "at", F.lit(True).alias("by_reply"))
     solves = status_writes(desk[HISTORY], *FINISHED).select("ticket_id", "at", F.lit(False).alias("by_reply"))
     fulfilled = next_event_join(
-        materialize(clocks) if busy else clocks,
+        reusable(clocks, busy),
         F.col("sla_start_time"),
         replies.union(solves),
         ["ticket_id", "by_reply"],

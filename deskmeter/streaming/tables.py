@@ -1,0 +1,60 @@
+"""The published tables kept current by streams: each batch reruns the batch plan on the tickets that it touches."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskmeter.jobs.refresh import distinct_tickets, merge_targets
+from deskmeter.plans.events import CHANGE_COLUMNS
+from deskmeter.plans.metrics.rollup import ticket_metrics
+from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
+from deskmeter.sources.helpdesk import open_helpdesk
+from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, SLA_EVENTS, TICKETS
+from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
+from deskmeter.vocabulary import DEFAULT_AS_OF, ScheduleMode
+
+
+def stream_ticket_metrics(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Keep the multi-schedule ticket metrics current. Rows may arrive before their ticket."""
+    job = StreamJob(spark, source, "ticket_metrics", store, pace)
+    log, metrics = job.table_log(), job.table("metrics", ["ticket_id"])
+    streams = {
+        TICKETS: job.read(TICKETS).select("id", "created_at", "requester_id", "assignee_id"),
+        HISTORY: job.read(HISTORY).select(*CHANGE_COLUMNS),
+        COMMENTS: job.read(COMMENTS).drop("body", "synced_at"),
+        ASSIGNMENTS: job.read(ASSIGNMENTS).drop("synced_at"),
+    }
+
+    def apply(batch: DataFrame, number: int) -> None:
+        new = log.add(batch, number)
+        desk = open_helpdesk(spark, source).with_tables(log.tables(streams))
+        if metrics.exists:
+            desk = desk.only_tickets(distinct_tickets([new.withColumn("ticket_id", F.coalesce("ticket_id", "id"))]))
+        metrics.merge(ticket_metrics(desk, ScheduleMode.MULTIPLE, as_of))
+
+    job.run(log.multiplex(streams), apply)
+    return metrics.read()
+
+
+def stream_sla_targets(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep each clock's target current. A late event or priority can add, change or remove a clock's row."""
+    job = StreamJob(spark, source, "sla_targets", store, pace)
+    log, targets = job.table_log(), job.table("targets", CLOCK_KEY)
+    streams = {
+        SLA_EVENTS: job.read(SLA_EVENTS).drop("synced_at"),
+        HISTORY: job.read(HISTORY).where(F.col("field_name") == "priority").select(*CHANGE_COLUMNS),
+    }
+
+    def apply(batch: DataFrame, number: int) -> None:
+        new = log.add(batch, number)
+        desk = open_helpdesk(spark, source).with_tables(log.tables(streams))
+        if targets.exists:
+            merge_targets(targets, desk, distinct_tickets([new]))
+        else:
+            targets.replace(clock_targets(desk))
+
+    job.run(log.multiplex(streams), apply)
+    return targets.read()
