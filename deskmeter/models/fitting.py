@@ -34,6 +34,8 @@ def fit_and_store(
     stages: Sequence[Estimator | Transformer], training: DataFrame, name: str, store: str | None
 ) -> PipelineModel:
     """Fit on `training`, save the model in a new folder under `<store>/<name>`, and return it as loaded from there."""
+    if training.isEmpty():
+        raise ValueError(f"{name} has no rows to learn from; choose a later training_end")
     path = f"{store or shared_folder(training.sparkSession) + '/models'}/{name}/{uuid.uuid4().hex}"
     Pipeline(stages=list(stages)).fit(training).save(path)
     return PipelineModel.load(path)

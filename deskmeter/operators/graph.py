@@ -1,11 +1,14 @@
 """Graph algorithms as loops of joins. Only single numbers return to the program; each step is stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
+from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.operators.temporal import combine
-from deskmeter.sources.workspace import materialize_as_table
+from deskmeter.sources.workspace import materialize, materialize_as_table
 
 _STEPS_BETWEEN_WRITES = 5
 
@@ -69,20 +72,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     nodes, size = _store(nodes.select("node").join(outgoing, "node", "left"), F.count("*"))
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    shares = materialize_as_table(
-        edges.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select("node", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-    )
     undirected = or_zero(F.sum(F.when(F.col("outgoing").isNull(), F.col("score"))))
-    scores, shared = _store(nodes.withColumn("score", F.lit(1 / size)), undirected)
+    scores = nodes.withColumn("score", F.lit(1 / size))
     for _ in range(iterations):
-        base = nodes.withColumn("score", F.lit((1 - damping + damping * shared) / size))
-        passed = shares.join(scores, "node").select(
-            F.col("target").alias("node"), (damping * F.col("share") * F.col("score")).alias("score")
+        scores, shared = _store(scores, undirected, materialize)
+        passed = edges.join(broadcast_if_small(scores, size), F.col("source") == F.col("node")).select(
+            F.col("target").alias("node"),
+            (damping * F.col("score") * F.col("weight") / F.col("outgoing")).alias("score"),
+        )
+        scores = (
+            combine(nodes.withColumn("score", F.lit((1 - damping + damping * shared) / size)), passed)
+            .groupBy("node")
+            .agg(F.max("outgoing").alias("outgoing"), F.sum("score").alias("score"))
         )
-        summed = combine(base, passed).groupBy("node").agg(F.max("outgoing").alias("outgoing"), F.sum("score").alias("score"))
-        scores, shared = _store(summed, undirected)
     return scores.select("node", "score")
 
 
@@ -92,22 +94,22 @@ def expected_cost(transitions: DataFrame, steps: int) -> DataFrame:
     A state that no transition leaves ends the walk.
     """
     costs = transitions.select("source", F.lit(0.0).alias("cost")).distinct()
+    mean_cost = F.sum(F.col("probability") * (F.col("cost") + or_zero("onward"))).alias("cost")
     for step in range(1, steps + 1):
-        onward = costs.select(F.col("source").alias("target"), F.col("cost").alias("onward"))
-        costs = (
-            transitions.join(onward, "target", "left")
-            .groupBy("source")
-            .agg(F.sum(F.col("probability") * (F.col("cost") + or_zero("onward"))).alias("cost"))
-        )
+        # The costs come partitioned by state, so a hash join on that makes a step take a single shuffle.
+        onward = costs.toDF("target", "onward").hint("shuffle_hash")
+        costs = transitions.join(onward, "target", "left").groupBy("source").agg(mean_cost)
         if step % _STEPS_BETWEEN_WRITES == 0:
-            costs = materialize_as_table(costs)
+            costs = materialize(costs)
     return costs
 
 
-def _store(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
+def _store(
+    rows: DataFrame, measure: Column, keep: Callable[[DataFrame], DataFrame] = materialize_as_table
+) -> tuple[DataFrame, int | float]:
     """Store `rows` and take one aggregate of them in the same pass."""
     observation = Observation()
-    stored = materialize_as_table(rows.observe(observation, measure.alias("measure")))
+    stored = keep(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
 
 

@@ -42,16 +42,21 @@ class HotKeys:
         """Into how many pieces the rows of a hot key are cut."""
         return len(self.cuts) + 1
 
+    @property
+    def has_crowded_position(self) -> bool:
+        """Whether more than a piece's worth of rows share one position, as masses of copies do."""
+        return len(set(self.cuts)) < len(self.cuts)
+
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key."""
         return F.col(self.column).isin(*self.values)
 
     def with_piece(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         """Add the number of the piece that holds `position`; it never falls as the position rises."""
-        splits = [-math.inf, *(self.cuts or (0.0,)), math.inf]
+        splits = [-math.inf, *sorted(set(self.cuts) or {0.0}), math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         bucketed = bucketizer.transform(rows.withColumn("_position", position))
-        return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(name, metadata={}))
+        return bucketed.select(*rows.columns, F.coalesce(F.col("_bucket").cast("int"), F.lit(0)).alias(name))
 
     def cut_along(self, rows: DataFrame, position: Column) -> HotKeys:
         """The same keys, cut along another axis."""
@@ -81,4 +86,4 @@ def find_hot_keys(rows: DataFrame, key: str, position: Column) -> HotKeys:
 
 def _quantiles(rows: DataFrame, position: Column, ranks: list[float]) -> tuple[float, ...]:
     found = rows.select(position.alias("position")).approxQuantile("position", ranks, 0.25 / (len(ranks) + 1))
-    return tuple(sorted(set(found)))
+    return tuple(found)

@@ -135,15 +135,21 @@ class Timeline:
     ) -> Timeline:
         """Order `rows` ascending, nulls first, within `keys`, which must not be null.
 
-        Hot keys are cut along `position`, by default the timestamp that leads `order`. No cut can separate exact
-        copies of a row, so those of hot keys are merged; call `distinct` if copies would change the outcome.
+        Hot keys are cut along `position`, by default the timestamp that leads `order`. Exact copies among their rows
+        are merged; call `distinct` if copies would change the outcome.
         """
         if not hot:
             return cls(tuple(keys), tuple(order), rows.repartition(*keys))
-        position = to_seconds(order[0]) if position is None else position
-        pieces = hot.with_piece(rows.where(hot.is_hot()).distinct(), position, _PIECE)
-        ordinary = rows.where(~hot.is_hot()).repartition(*keys)
-        return cls(tuple(keys), tuple(order), ordinary, pieces.repartition(*keys, _PIECE))
+        hot_rows = rows.where(hot.is_hot())
+        if hot.has_crowded_position:
+            # No cut can separate copies, so they must be merged before they meet in one task.
+            hot_rows = hot_rows.distinct()
+        pieces = hot.with_piece(hot_rows, to_seconds(order[0]) if position is None else position, _PIECE)
+        # A stated partition count keeps adaptive execution from merging the pieces again. As `distinct` needs every
+        # column, the windows and the summaries all read this one shuffle.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = pieces.repartition(partitions, *keys, _PIECE).distinct()
+        return cls(tuple(keys), tuple(order), rows.where(~hot.is_hot()).repartition(*keys), pieces)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that treats rows one by one and keeps the columns it does not know."""
@@ -181,9 +187,10 @@ class Timeline:
         carries = summaries.select(
             *piece, *(scan.over_pieces(name, window).alias(carried[name]) for name, scan in scans.items())
         )
+        # Every piece has a carry. The join is "left" so that Spark never picks the hot rows as the side to broadcast.
         return (
             self._over_rows(self.pieces, piece, scans)
-            .join(carries, piece)
+            .join(carries, piece, "left")
             .withColumns({name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()})
             .drop(*carried.values())
         )

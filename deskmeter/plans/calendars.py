@@ -25,11 +25,17 @@ def standard_hours(desk: Helpdesk) -> WeeklyHours:
     return WeeklyHours.of(standard_intervals(desk), MINUTES_PER_WEEK, desk.max_rows(SCHEDULES))
 
 
+def wall_clock_hours(desk: Helpdesk) -> WeeklyHours:
+    """The opening hours in seconds of each schedule's local time."""
+    intervals = desk[SCHEDULES].select(
+        F.col("id").alias("schedule_id"),
+        (F.col("start_time") * MINUTE).alias("opens"),
+        (F.col("end_time") * MINUTE).alias("closes"),
+    )
+    return WeeklyHours.of(intervals, WEEK, desk.max_rows(SCHEDULES))
+
+
 def local_hours(desk: Helpdesk) -> ZonedHours:
     """The true opening hours, to the second."""
-    schedules = desk[SCHEDULES].withColumnRenamed("id", "schedule_id")
-    intervals = schedules.select(
-        "schedule_id", (F.col("start_time") * MINUTE).alias("opens"), (F.col("end_time") * MINUTE).alias("closes")
-    )
-    zones = schedules.select("schedule_id", "time_zone").distinct().join(desk[ZONES], "time_zone")
-    return ZonedHours.of(WeeklyHours.of(intervals, WEEK, desk.max_rows(SCHEDULES)), zones, desk[DAYLIGHT])
+    zones = desk[SCHEDULES].select(F.col("id").alias("schedule_id"), "time_zone").distinct()
+    return ZonedHours.of(wall_clock_hours(desk), zones.join(desk[ZONES], "time_zone"), desk[DAYLIGHT])

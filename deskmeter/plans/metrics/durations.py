@@ -109,7 +109,12 @@ def with_durations(desk: Helpdesk, per_ticket: DataFrame, mode: ScheduleMode, *d
     events = {duration: DURATION_EVENTS[duration] for duration in durations}
     measure = {ScheduleMode.MULTIPLE: _parts_by_assignment, ScheduleMode.SINGLE: _parts_by_last_schedule}[mode]
     parts = measure(desk, per_ticket, events)
-    return parts.groupBy(*per_ticket.columns).agg(*(F.sum(name).alias(name) for name in minute_columns(*durations)))
+    totals = [F.sum(name).alias(name) for name in minute_columns(*durations)]
+    return parts.groupBy("ticket_id").agg(*_carried(per_ticket), *totals)
+
+
+def _carried(per_ticket: DataFrame) -> list[Column]:
+    return [F.max(name).alias(name) for name in per_ticket.columns if name != "ticket_id"]
 
 
 def _parts_by_assignment(desk: Helpdesk, per_ticket: DataFrame, events: Mapping[str, str]) -> DataFrame:
@@ -150,10 +155,10 @@ def schedules_before(desk: Helpdesk, per_ticket: DataFrame, *events: str) -> Dat
     the event on the schedules assigned then, and null on the others.
     """
     ticket = Window.partitionBy("ticket_id")
-    names = [assigned_column(event) for event in events]
+    earlier = {assigned_column(event): F.when(F.col("at") < F.col(event), F.col("at")) for event in events}
     return (
         salted_join(assignments(desk), per_ticket, ["ticket_id"], desk.busy_tickets(ASSIGNMENTS), "right")
-        .groupBy(*per_ticket.columns, "schedule_id")
-        .agg(*(F.max(F.when(F.col("at") < F.col(event), F.col("at"))).alias(assigned_column(event)) for event in events))
-        .withColumns({name: F.when(F.col(name) == F.max(name).over(ticket), F.col(name)) for name in names})
+        .groupBy("ticket_id", "schedule_id")
+        .agg(*_carried(per_ticket), *(F.max(at).alias(name) for name, at in earlier.items()))
+        .withColumns({name: F.when(F.col(name) == F.max(name).over(ticket), F.col(name)) for name in earlier})
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import MINUTE, WEEK, from_seconds, plus_minutes
+from deskmeter.functions.times import from_seconds, plus_minutes
 from deskmeter.functions.values import or_zero
 from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_starts, clock_targets, with_targets
@@ -48,7 +48,7 @@ def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime = DE
         .otherwise("not_reached")
     )
     return (
-        clocks.join(_exhausted_clocks(ledger), list(CLOCK_KEY), "left_anti")
+        clocks.join(ledger.exhausted_clocks(), list(CLOCK_KEY), "left_anti")
         .join(first_schedules(desk), "ticket_id", "left")
         .join(schedule_profiles(desk), "schedule_id", "left")
         .select(*CLOCK_KEY, "sla_applied_at", "sla_policy_id", reason.alias("drop_reason"))
@@ -60,25 +60,14 @@ def breach_times(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None
     targets = clock_targets(desk)
     if metrics is not None:
         targets = targets.where(F.col("metric").isin(*metrics))
-    return _with_breach_time(_exhausted_clocks(Ledger.of(desk, targets, as_of)))
+    return _with_breach_time(Ledger.of(desk, targets, as_of).exhausted_clocks())
 
 
 def response_time_targets(desk: Helpdesk, targets: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of `sla_response_time_targets` for the given `clock_targets`."""
     ledger = Ledger.of(desk, targets, as_of)
     totals = ledger.clocks.select(*PAUSE_KEY, "total_paused").dropna().distinct().drop("metric")
-    return _with_breach_time(_exhausted_clocks(ledger).drop("total_paused").join(totals, "ticket_id", "left"))
-
-
-def _exhausted_clocks(ledger: Ledger) -> DataFrame:
-    """The clocks whose ledger runs out, with the earliest instant, `exhausted`, at which an entry says so."""
-    ran_out = F.col("week") * WEEK + (F.col("end_minute") + F.col("time_left")) * MINUTE
-    return (
-        ledger.entries()
-        .where(F.col("time_left") <= 0)
-        .groupBy(*TARGET_COLUMNS, "schedule_id", "total_paused")
-        .agg(F.min(ran_out).alias("exhausted"))
-    )
+    return _with_breach_time(ledger.exhausted_clocks().drop("total_paused").join(totals, "ticket_id", "left"))
 
 
 def _with_breach_time(clocks: DataFrame) -> DataFrame:

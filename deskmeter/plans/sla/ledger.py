@@ -21,8 +21,9 @@ from deskmeter.operators.hot_keys import HotKeys
 from deskmeter.operators.joins import broadcast_if_small, salted_join
 from deskmeter.operators.temporal import combine
 from deskmeter.operators.timeline import Timeline, running_sum
+from deskmeter.plans.calendars import wall_clock_hours
 from deskmeter.plans.events import first_schedules
-from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
+from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
 from deskmeter.plans.sla.pauses import PAUSE_KEY, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import DAYLIGHT, HISTORY, SCHEDULES, SLA_EVENTS, ZONES
@@ -83,10 +84,18 @@ class Ledger:
     def _busy(self) -> HotKeys:
         return self.desk.busy_tickets(HISTORY, SLA_EVENTS)
 
+    @property
+    def _paused_clocks(self) -> DataFrame:
+        return self.clocks.where(F.col("total_paused").isNotNull())
+
     def entries(self) -> DataFrame:
-        """The ledger rows with their clock's columns. Only weeks are shuffled; they unfold into intervals after."""
-        weeks = clock_weeks(self.desk, self.clocks)
-        paused_weeks = weeks.where(F.col("total_paused").isNotNull()).join(self._pauses_by_week(), [*PAUSE_KEY, "week"])
+        """All ledger rows, with their clock's columns."""
+        return self._lay_out(self.clocks)
+
+    def _lay_out(self, clocks: DataFrame) -> DataFrame:
+        """The rows of `clocks`, which include all paused ones. Weeks are shuffled and unfold into intervals after."""
+        weeks = clock_weeks(self.desk, clocks)
+        paused_weeks = clock_weeks(self.desk, self._paused_clocks).join(self._pauses_by_week(), [*PAUSE_KEY, "week"])
         order = ["week_number", "start_minute", "mult"]
         return (
             Timeline.of(combine(weeks, paused_weeks), CLOCK_KEY, order, self._busy, position=F.col("week") * WEEK)
@@ -96,12 +105,39 @@ class Ledger:
             .withColumn("time_left", F.col("target") - F.col("used"))
         )
 
+    def exhausted_clocks(self) -> DataFrame:
+        """The clocks whose ledger runs out, with the earliest instant, `exhausted`, at which an entry says so.
+
+        Most clocks are steady: they have no pauses, see no daylight switch, and start before their schedule's next
+        local week. Their ledger only counts opening hours down, so its end is looked up without laying it out.
+        """
+        first_weeks = with_time_offset(self.desk, self.clocks.withColumn("week", F.col("first_week")))
+        ahead = F.col("time_offset") * HOUR
+        local_start = F.greatest(_minute_in_week("started") * MINUTE + ahead, F.lit(0))
+        is_plain = F.col("total_paused").isNull() & (local_start < WEEK)
+        mondays = _monday("first_week"), _monday("last_week")
+        switches = F.col("daylight_start").between(*mondays) | F.col("daylight_end").between(*mondays)
+
+        def plain_clocks(how: str) -> DataFrame:
+            return _join_daylight(self.desk, first_weeks.where(is_plain), switches, how)
+
+        kept = [*TARGET_COLUMNS, "schedule_id", "total_paused"]
+        hours = wall_clock_hours(self.desk)
+        steady = hours.open_before(plain_clocks("left_anti"), local_start, "spent")
+        steady = hours.position_reaching(steady, F.col("spent") + F.col("target") * MINUTE, "local_end")
+        others = first_weeks.where(~is_plain).union(plain_clocks("left_semi")).select(*self.clocks.columns)
+        return (
+            self._lay_out(others)
+            .where(F.col("time_left") <= 0)
+            .groupBy(*kept)
+            .agg(F.min(F.col("week") * WEEK + (F.col("end_minute") + F.col("time_left")) * MINUTE).alias("exhausted"))
+            .union(steady.select(*kept, F.col("week") * WEEK + F.col("local_end") - ahead))
+        )
+
     def _pauses_by_week(self) -> DataFrame:
         """Each pause once per week that it can touch within its clocks' horizon, so that they meet on equal keys."""
-        horizons = (
-            self.clocks.where(F.col("total_paused").isNotNull())
-            .groupBy(*PAUSE_KEY)
-            .agg(F.min("first_week").alias("from_week"), F.max("last_week").alias("to_week"))
+        horizons = self._paused_clocks.groupBy(*PAUSE_KEY).agg(
+            F.min("first_week").alias("from_week"), F.max("last_week").alias("to_week")
         )
         # A zone's offset moves a week's intervals by less than a day.
         first = F.greatest(F.floor((F.col("pause") - DAY) / WEEK), F.col("from_week"))
@@ -109,7 +145,8 @@ class Ledger:
         return (
             salted_join(self.pauses, horizons, PAUSE_KEY, self._busy)
             .withColumns({"pause": to_seconds("pause_time"), "resume": to_seconds("resume_time")})
-            .select(*PAUSE_KEY, "pause", "resume", F.explode(F.when(first <= last, F.sequence(first, last))).alias("week"))
+            .withColumn("week", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .select(*PAUSE_KEY, "week", "pause", "resume")
         )
 
 
@@ -140,25 +177,33 @@ def scheduled_clocks(desk: Helpdesk, targets: DataFrame, totals: DataFrame) -> D
 
 def clock_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
     """One row per scheduled clock and `week`, with the `time_offset` that holds in that week."""
+    return (
+        with_time_offset(desk, clocks.withColumn("week", F.explode(F.sequence("first_week", "last_week"))))
+        .withColumn("week_number", F.col("week") - F.col("first_week"))
+        .drop("time_zone", "standard_offset", "first_week", "last_week", "weekly_minutes")
+    )
+
+
+def with_time_offset(desk: Helpdesk, weeks: DataFrame) -> DataFrame:
+    """Add the hours by which the row's zone is ahead of UTC in its `week`."""
+    in_period = _monday("week").between(F.col("daylight_start"), F.col("daylight_end"))
+    offset = F.coalesce("daylight_offset", "standard_offset")
+    return _join_daylight(desk, weeks, in_period, "left").select(*weeks.columns, offset.alias("time_offset"))
+
+
+def _join_daylight(desk: Helpdesk, rows: DataFrame, condition: Column, how: str) -> DataFrame:
     periods = desk[DAYLIGHT].select(
         F.col("time_zone").alias("daylight_zone"),
         to_seconds("daylight_start").alias("daylight_start"),
         to_seconds("daylight_end").alias("daylight_end"),
         "daylight_offset",
     )
-    monday = F.col("week") * WEEK + DAY
-    in_period = monday.between(F.col("daylight_start"), F.col("daylight_end"))
-    return (
-        clocks.withColumn("week", F.explode(F.sequence("first_week", "last_week")))
-        .join(
-            broadcast_if_small(periods, desk.max_rows(DAYLIGHT)),
-            (F.col("time_zone") == F.col("daylight_zone")) & in_period,
-            "left",
-        )
-        .withColumn("week_number", F.col("week") - F.col("first_week"))
-        .withColumn("time_offset", F.coalesce("daylight_offset", "standard_offset"))
-        .drop(*periods.columns, "time_zone", "standard_offset", "first_week", "last_week", "weekly_minutes")
-    )
+    same_zone = F.col("time_zone") == F.col("daylight_zone")
+    return rows.join(broadcast_if_small(periods, desk.max_rows(DAYLIGHT)), same_zone & condition, how)
+
+
+def _monday(week: str) -> Column:
+    return F.col(week) * WEEK + DAY
 
 
 def with_intervals(desk: Helpdesk, weeks: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Comparing Spark results with their SQL definitions, as multisets of typed rows."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskmeter.definitions import definition
 from deskmeter.sources.schemas import SCHEMAS
@@ -48,3 +51,15 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame, passed through Arrow so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """All rows as plain tuples."""
+    return [tuple(row) for row in result.collect()]

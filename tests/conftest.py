@@ -1,7 +1,8 @@
-"""The session and the sources that the tests share."""
+"""The sessions and the sources that the tests share."""
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.session import build_session
 from tests.made_up import awkward_helpdesk, write_source
+from tests.stops import Stops
 
 # Test inputs are tiny, so the time goes into planning, and quick compilation beats thorough compilation.
 _JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -23,9 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
@@ -35,6 +36,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session in which small inputs take the paths of huge ones: keys are split and no table is broadcast."""
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample helpdesks sf0.001, sf0.01 and sf0.1."""
@@ -47,22 +57,32 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), awkward_helpdesk())
 
 
+@pytest.fixture(scope="session")
+def _background() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Set session settings for the length of one test."""
-    changed = []
+def concurrently(request: pytest.FixtureRequest, _background: tuple) -> Callable[[Callable[..., None]], None]:
+    """Run a check with the parameters of the current test, while already running it with those of the next ones.
 
-    def set_for_test(name: str, value: object) -> None:
-        changed.append(name)
-        spark.conf.set(name, str(value))
+    Spark plans a query on one thread, so this makes use of the other cores.
+    """
+    pool, started = _background
 
-    yield set_for_test
-    for name in changed:
-        spark.conf.unset(name)
+    def run(check: Callable[..., None]) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in started:
+                started[item.nodeid] = pool.submit(check, **item.callspec.params)
+        started[request.node.nodeid].result()
 
+    return run
 
-@pytest.fixture
-def as_at_scale(configure: Callable[[str, object], None]) -> None:
-    """Make small inputs take the paths of huge ones: hot keys are split and only checked lookups are broadcast."""
-    configure(HOT_ROWS_SETTING, 40)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+@pytest.fixture(scope="module")
+def stops() -> Iterator[Stops]:
+    """Lets a test stop a job midway."""
+    with pytest.MonkeyPatch.context() as patch:
+        yield Stops(patch)

@@ -117,7 +117,7 @@ _EDGES = [
 _STEPS = [0, 0, 0, 1, 5, 6, 29, 30, 600, 601, 1800, 1801, 3600, 3600, 8 * 3600, 86400, 86400, 7 * 86400]
 _FIELD_VALUES = {
     "status": ["new", "open", "open", "pending", "pending", "hold", "solved", "solved", "closed", None, "Solved", "wait"],
-    "priority": ["low", "low", "high", "high", "High", None],
+    "priority": [*["low", "high"] * 4, "High", None],
     "group_id": ["9", "10", "é", "\U0001f600", "￮", None],
     "assignee_id": ["1", "1", "1", "2", "3", "4", "5", "", None],
     "odd field/ü=": ["solved", "", None],
@@ -143,7 +143,7 @@ class _AwkwardHelpdesk:
         for policy in (1, 2):
             for metric in ("first_reply_time", "next_reply_time", *_METRICS[1:]):
                 for priority in ("low", "high"):
-                    for saved in self.chance.sample(_EDGES, self.pick([0, 1, 2, 2, 3, 3])):
+                    for saved in self.chance.sample(_EDGES, self.pick([0, 1, 1, 2, 2, 2, 3, 3, 3, 3])):
                         target, business = self.pick([1, 45, 60, 480, 900]), self.pick([True, True, False, None])
                         self.tables[POLICIES].append((policy, metric, priority, target, business, saved))
 
@@ -160,10 +160,11 @@ class _AwkwardHelpdesk:
         elif ticket % 10 == 0:
             for step, status in enumerate(("new", "open", "solved")):
                 self._add(HISTORY, ticket, "status", status, created + timedelta(minutes=step), 1)
-        else:
-            self._add_events(ticket, created - timedelta(seconds=self.pick([0, 0, 0, 3600])), self.pick([0, 4, 20, 45]))
+        elif ticket % 7:
+            self._add_events(ticket, created - timedelta(seconds=self.pick([0, 0, 0, 3600])), self.pick([4, 20, 45]))
 
     def _add_events(self, ticket: int, time: datetime, count: int) -> None:
+        self._add(HISTORY, ticket, "priority", self.pick(_FIELD_VALUES["priority"]), time, None)
         steps = self.pick([_STEPS, _STEPS, _STEPS[:10]])
         for _ in range(count):
             time = min(time + timedelta(seconds=self.pick(steps)), DEFAULT_AS_OF)
@@ -177,7 +178,7 @@ class _AwkwardHelpdesk:
             elif kind < 0.82:
                 self._add(ASSIGNMENTS, ticket, self.pick([1, 1, 2, 2, 3, 4, 5, 6, 77]), time)
             else:
-                instance = self.chance.randint(0, 3 + count // 4)
+                instance = self.pick([1, self.chance.randint(0, 3 + count // 4)])
                 self._add(SLA_EVENTS, ticket, self.pick(_METRICS), instance, time, self.pick([1, 1, 1, 2, 2, 9, None]))
 
     def _add_message(self, message: int, ticket_count: int) -> None:

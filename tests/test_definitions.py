@@ -1,9 +1,11 @@
 """Every query that has a SQL definition returns exactly its rows, with a plan that can scale."""
 
+import inspect
 import re
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from deskmeter import queries
 from deskmeter.definitions import defined_names
@@ -16,21 +18,20 @@ _WINDOW_WITHOUT_KEY = re.compile(r"windowspecdefinition\((specifiedwindowframe|[
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_on_sample_helpdesk(spark, sample_data, name):
-    source = str(sample_data / "sf0.001")
-    assert_matches_definition(getattr(queries, name)(spark, source), name, source)
+def test_matches_on_sample_helpdesk(spark, sample_data, tmp_path, concurrently, name):
+    concurrently(lambda name: _check(spark, name, str(sample_data / "sf0.001"), tmp_path))
 
 
-@pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_on_awkward_rows_with_hot_keys_split(spark, awkward, capsys, name):
-    result = getattr(queries, name)(spark, awkward)
-    assert_matches_definition(result, name, awkward)
-    plan = _plan(result, capsys)
-    assert not _ALL_PAIRS_OR_PYTHON.search(plan)
-    assert not _WINDOW_WITHOUT_KEY.search(plan)
+def test_matches_on_awkward_rows_with_hot_keys_split(spark_at_scale, awkward, tmp_path, concurrently, name):
+    concurrently(lambda name: _check(spark_at_scale, name, awkward, tmp_path))
 
 
-def _plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
-    result.explain()
-    return capsys.readouterr().out
+def _check(spark: SparkSession, name: str, source: str, folder: Path) -> None:
+    query = getattr(queries, name)
+    options = {"store": str(folder / name)} if "store" in inspect.signature(query).parameters else {}
+    result = query(spark, source, **options)
+    assert_matches_definition(result, name, source)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not _ALL_PAIRS_OR_PYTHON.search(plan)
+    assert not _WINDOW_WITHOUT_KEY.search(plan)
