@@ -36,4 +36,5 @@ def history_compaction(spark: SparkSession, source: Source, store: str | None =
 
 def compacted_history(spark: SparkSession, store: str) -> FolderTable:
     """The compacted history, in folders `field=<name>/month=<YYYY-MM>`. It has the columns of the raw one."""
-    return FolderTable(spark, f"{store}/{HISTORY}", {"field": F.url_encode("field_name"), "month": month_label("updated")})
+    folder_by = {"field": F.url_encode("field_name"), "month": month_label("updated")}
+    return FolderTable(spark, f"{store}/{HISTORY}", folder_by)

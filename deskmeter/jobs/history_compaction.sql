@@ -5,5 +5,9 @@ SELECT
     count(*) AS rows_kept,
     count(*) FILTER (first_synced > updated + INTERVAL 24 HOUR) AS late_rows,
     count(DISTINCT ticket_id) AS ticket_count
-FROM (SELECT * EXCLUDE (synced_at), min(synced_at) AS first_synced, count(*) AS sent FROM ticket_field_history GROUP BY ALL)
+FROM (
+    SELECT * EXCLUDE (synced_at), min(synced_at) AS first_synced, count(*) AS sent
+    FROM ticket_field_history
+    GROUP BY ALL
+)
 GROUP BY ALL

@@ -15,7 +15,7 @@ from deskmeter.functions.times import instant
 from deskmeter.operators.differences import compare_versions
 from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.plans.events import staff, status_writes
-from deskmeter.plans.metrics.durations import business_column, calendar_column
+from deskmeter.plans.metrics.durations import minute_columns
 from deskmeter.plans.metrics.rollup import METRIC_COLUMNS, ticket_metrics
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
@@ -105,7 +105,8 @@ def merge_targets(table: KeyedTable, desk: Helpdesk, touched: DataFrame, **marks
     """Recompute the clocks of the `touched` tickets, store those that differ, and return the differences."""
     fresh = clock_targets(desk.only_tickets(touched))
     stored = table.read().join(touched, "ticket_id", "left_semi")
-    changes = materialize(compare_versions(stored, fresh, CLOCK_KEY, TARGET_COLUMNS).where(F.col("change_type") != "keep"))
+    compared = compare_versions(stored, fresh, CLOCK_KEY, TARGET_COLUMNS)
+    changes = materialize(compared.where(F.col("change_type") != "keep"))
     is_deleted = F.col("change_type") == "delete"
     table.merge(changes.where(~is_deleted).select("new.*"), changes.where(is_deleted), **marks)
     return changes
@@ -120,7 +121,8 @@ def _metrics_with_state(desk: Helpdesk, as_of: datetime) -> DataFrame:
     """Time alone changes a ticket that is still waiting, or one whose stretches have yet to touch opening hours."""
     unsolved = status_writes(desk[HISTORY], *UNSOLVED).groupBy("ticket_id").agg(F.max("at").alias("unsolved_at"))
     may_be_waiting = F.col("unsolved_at") == F.col("status_updated_at")
-    never_open = F.col(calendar_column("agent_wait_time")).isNotNull() & F.col(business_column("agent_wait_time")).isNull()
+    calendar, business = minute_columns("agent_wait_time")
+    never_open = F.col(calendar).isNotNull() & F.col(business).isNull()
     return (
         ticket_metrics(desk, ScheduleMode.MULTIPLE, as_of)
         .join(unsolved, "ticket_id", "left")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.operators.joins import null_safe_join
+from deskmeter.operators.joins import broadcast_if_small, null_safe_join, salted_join
 from deskmeter.plans.events import CHANGE_COLUMNS, tickets
 from deskmeter.sources.helpdesk import Helpdesk, check_schemas, open_helpdesk
 from deskmeter.sources.schemas import (
@@ -24,39 +24,30 @@ from deskmeter.sources.stored import FolderTable
 from deskmeter.sources.workspace import new_folder
 from deskmeter.vocabulary import STATUSES
 
-# Rules that a column must name a row elsewhere: (table, column, other table, its column).
-_LINKS = {
-    "history_orphan": (HISTORY, "ticket_id", TICKETS, "id"),
-    "comment_unknown_user": (COMMENTS, "user_id", USERS, "id"),
-    "ticket_no_schedule": (TICKETS, "id", ASSIGNMENTS, "ticket_id"),
-    "assignment_unknown_schedule": (ASSIGNMENTS, "schedule_id", SCHEDULES, "id"),
-    "schedule_unknown_zone": (SCHEDULES, "time_zone", ZONES, "time_zone"),
-    "event_unknown_policy": (SLA_EVENTS, "sla_policy_id", POLICIES, "sla_policy_id"),
+# The rules that apply to each table. A row may break several.
+RULES = {
+    HISTORY: ["history_orphan", "history_repeat", "history_bad_status", "history_before_creation"],
+    COMMENTS: ["comment_repeat", "comment_unknown_user"],
+    TICKETS: ["ticket_no_schedule"],
+    ASSIGNMENTS: ["assignment_unknown_schedule"],
+    SCHEDULES: ["schedule_unknown_zone"],
+    SLA_EVENTS: ["event_unknown_policy"],
 }
-_CHECKED_TABLES = (TICKETS, HISTORY, COMMENTS, USERS, ASSIGNMENTS, SCHEDULES, SLA_EVENTS, POLICIES, ZONES)
 
 
 def source_validation(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Check schemas, copy the rows that break a rule to `quarantine(store)`, and count them per rule."""
-    check_schemas(spark, source, _CHECKED_TABLES)
+    check_schemas(spark, source, (*RULES, USERS, POLICIES, ZONES))
     desk = open_helpdesk(spark, source)
-    faults = _faults(desk)
     set_aside = quarantine(spark, store or new_folder(spark, "validation"))
-    set_aside.replace(reduce(DataFrame.union, (_as_records(rule, *fault) for rule, fault in faults.items())))
+    set_aside.replace(reduce(DataFrame.union, (_as_records(table, rows) for table, rows in _faults(desk))))
 
-    rules_by_table: dict[str, list[str]] = {}
-    for rule, (table, _) in faults.items():
-        rules_by_table.setdefault(table, []).append(rule)
     checked = (
-        desk[table].groupBy().count().select(F.explode(F.lit(rules)).alias("rule_name"), "count")
-        for table, rules in rules_by_table.items()
-    )
-    return (
-        reduce(DataFrame.union, checked)
-        .withColumnRenamed("count", "checked_rows")
-        .join(set_aside.read().groupBy("rule_name").agg(F.sum("copies").alias("bad_rows")), "rule_name", "left")
-        .fillna(0)
+        desk[table].groupBy().count().select(F.explode(F.lit(rules)), "count").toDF("rule_name", "checked_rows")
+        for table, rules in RULES.items()
     )
+    bad = set_aside.read().groupBy("rule_name").agg(F.sum("copies").alias("bad_rows"))
+    return reduce(DataFrame.union, checked).join(bad, "rule_name", "left").fillna(0)
 
 
 def quarantine(spark: SparkSession, store: str) -> FolderTable:
@@ -64,21 +55,42 @@ def quarantine(spark: SparkSession, store: str) -> FolderTable:
     return FolderTable(spark, f"{store}/quarantine", {"rule": F.col("rule_name")})
 
 
-def _faults(desk: Helpdesk) -> dict[str, tuple[str, DataFrame]]:
-    """Each rule with its table and the rows that break it."""
-    faults = {
-        rule: (table, desk[table].join(desk[other].select(F.col(named).alias(column)), column, "left_anti"))
-        for rule, (table, column, other, named) in _LINKS.items()
-    }
-    history, comments = desk[HISTORY], desk[COMMENTS]
-    is_stray = (F.col("field_name") == "status") & ~F.col("value").isin(*STATUSES).eqNullSafe(True)
-    too_early = history.join(tickets(desk, "created_at"), "ticket_id").where(F.col("updated") < F.col("created_at"))
-    return faults | {
-        "history_bad_status": (HISTORY, history.where(is_stray)),
-        "history_before_creation": (HISTORY, too_early),
-        "history_repeat": (HISTORY, _repeats(history, CHANGE_COLUMNS)),
-        "comment_repeat": (COMMENTS, _repeats(comments, ("id",))),
+def _faults(desk: Helpdesk) -> list[tuple[str, DataFrame]]:
+    """Offending rows with their `rule_name`, beside the table that they come from."""
+
+    def breaking(rule: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rule_name", F.lit(rule))
+
+    def unknown(rule: str, table: str, column: str, known: DataFrame) -> tuple[str, DataFrame]:
+        return table, breaking(rule, desk[table].join(known.toDF(column), column, "left_anti"))
+
+    def lookup(table: str, column: str) -> DataFrame:
+        return broadcast_if_small(desk[table].select(column), desk.max_rows(table))
+
+    return [
+        (HISTORY, _history_faults(desk)),
+        (HISTORY, breaking("history_repeat", _repeats(desk[HISTORY], CHANGE_COLUMNS))),
+        (COMMENTS, breaking("comment_repeat", _repeats(desk[COMMENTS], ("id",)))),
+        unknown("comment_unknown_user", COMMENTS, "user_id", lookup(USERS, "id")),
+        unknown("ticket_no_schedule", TICKETS, "id", desk[ASSIGNMENTS].select("ticket_id").distinct()),
+        unknown("assignment_unknown_schedule", ASSIGNMENTS, "schedule_id", lookup(SCHEDULES, "id")),
+        unknown("schedule_unknown_zone", SCHEDULES, "time_zone", lookup(ZONES, "time_zone")),
+        unknown("event_unknown_policy", SLA_EVENTS, "sla_policy_id", lookup(POLICIES, "sla_policy_id")),
+    ]
+
+
+def _history_faults(desk: Helpdesk) -> DataFrame:
+    """The rules that test history rows one by one, in a single pass."""
+    broken = {
+        "history_orphan": F.col("created_at").isNull(),
+        "history_bad_status": (F.col("field_name") == "status") & ~F.col("value").isin(*STATUSES).eqNullSafe(True),
+        "history_before_creation": F.col("updated") < F.col("created_at"),
     }
+    return (
+        salted_join(desk[HISTORY], tickets(desk, "created_at"), ["ticket_id"], desk.busy_tickets(HISTORY), "left")
+        .withColumn("rule_name", F.explode(F.array(*(F.when(fault, rule) for rule, fault in broken.items()))))
+        .where(F.col("rule_name").isNotNull())
+    )
 
 
 def _repeats(rows: DataFrame, identity: tuple[str, ...]) -> DataFrame:
@@ -93,9 +105,9 @@ def _repeats(rows: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _as_records(rule: str, table: str, rows: DataFrame) -> DataFrame:
+def _as_records(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(
-        F.lit(rule).alias("rule_name"),
+        "rule_name",
         F.lit(table).alias("table_name"),
         F.to_json(F.struct(*SCHEMAS[table].names)).alias("record"),
         (F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")).alias("copies"),

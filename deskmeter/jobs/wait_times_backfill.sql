@@ -1,6 +1,7 @@
 -- uses: field_validity_intervals, wait_weights
 WITH seen AS (
-    SELECT *, unnest(generate_series(date_trunc('month', valid_from), TIMESTAMP '2024-02-15', INTERVAL 1 MONTH)) AS taken
+    SELECT *, unnest(generate_series(date_trunc('month', valid_from), TIMESTAMP '2024-02-15', INTERVAL 1 MONTH))
+        AS taken
     FROM field_validity_intervals LEFT JOIN wait_weights ON status = value
     WHERE field_name = 'status'
 ), measured AS (

@@ -31,6 +31,8 @@ _PARTS_OF_DAY = ["night", "morning", "afternoon", "evening"]
 # A group's backlog is 'usual' between these multiples of its mean.
 _USUAL_BACKLOG = (0.8, 1.2)
 
+# Traits are written '<policy>/<factor>=<level>'.
+_POLICY_TRAIT = "(?s)/(.*?)=(.*)"
 _MAX_TRAITS = 100_000
 
 
@@ -55,7 +57,8 @@ def sla_breach_drivers(spark: SparkSession, source: Source, as_of: datetime = DE
         .agg(F.sum("count").alias("clock_count"), F.sum(F.col("count") * F.col("label")).alias("breach_count"))
         .join(_effects(cells), "trait", "left")
         .fillna(0.0, "effect")
-        .withColumns({name: F.regexp_extract("trait", "(?s)/(.*?)=(.*)", part) for part, name in ((1, "factor"), (2, "level"))})
+        .withColumn("factor", F.regexp_extract("trait", _POLICY_TRAIT, 1))
+        .withColumn("level", F.regexp_extract("trait", _POLICY_TRAIT, 2))
     )
     factor = Window.partitionBy("sla_policy_id", "factor")
     clocks, rate = F.col("clock_count"), F.col("breach_count") / F.col("clock_count")

@@ -26,7 +26,8 @@ def lifecycle_segments(
     K-means can settle on a poor split, so the tightest of several seeded `starts` is kept.
     """
     metrics = ticket_metrics(open_helpdesk(spark, source), ScheduleMode.MULTIPLE, as_of)
-    points = materialize(metrics.select("ticket_id", *(F.log1p(or_zero(name)).alias(name) for name in SEGMENT_MEASURES)))
+    logarithms = [F.log1p(or_zero(name)).alias(name) for name in SEGMENT_MEASURES]
+    points = materialize(metrics.select("ticket_id", *logarithms))
     points = points.withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))
     fits = (KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)

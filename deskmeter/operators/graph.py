@@ -88,22 +88,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return scores.select("node", "score")
 
 
-def expected_cost(transitions: DataFrame, steps: int) -> DataFrame:
+def expected_cost(transitions: DataFrame, steps: int, max_doubled_states: int = 500) -> DataFrame:
     """The expected `cost` of `steps` moves from each `source` of a Markov chain (source, target, probability, cost).
 
-    A state that no transition leaves ends the walk.
+    A state that no transition leaves ends the walk. A chain of few states is replaced by its two-move chain again and
+    again, which halves the steps left each time. That would fill in a larger chain, so it is walked move by move.
     """
-    costs = transitions.select("source", F.lit(0.0).alias("cost")).distinct()
-    mean_cost = F.sum(F.col("probability") * (F.col("cost") + or_zero("onward"))).alias("cost")
-    for step in range(1, steps + 1):
+    costs, states = _store(transitions.select("source", F.lit(0.0).alias("cost")).distinct(), F.count("*"))
+    transitions = transitions.withColumn("cost", F.col("cost") * F.col("probability"))
+    while steps:
+        if steps % 2 == 0 and states <= max_doubled_states:
+            transitions, steps = materialize_as_table(_two_moves(transitions)), steps // 2
+            continue
         # The costs come partitioned by state, so a hash join on that makes a step take a single shuffle.
-        onward = costs.toDF("target", "onward").hint("shuffle_hash")
-        costs = transitions.join(onward, "target", "left").groupBy("source").agg(mean_cost)
-        if step % _STEPS_BETWEEN_WRITES == 0:
+        costs = (
+            transitions.join(costs.toDF("target", "onward").hint("shuffle_hash"), "target", "left")
+            .groupBy("source")
+            .agg(F.sum(F.col("cost") + F.col("probability") * or_zero("onward")).alias("cost"))
+        )
+        steps -= 1
+        if steps % _STEPS_BETWEEN_WRITES == 1:
             costs = materialize(costs)
     return costs
 
 
+def _two_moves(transitions: DataFrame) -> DataFrame:
+    """Square a chain whose costs are weighted by their probabilities."""
+    second = transitions.select("source", F.struct("target", "probability", "cost")).toDF("target", "then")
+    chance, next_chance = F.col("probability"), F.coalesce("then.probability", F.lit(1.0))
+    return (
+        transitions.join(second, "target", "left")
+        .groupBy("source", F.coalesce("then.target", "target").alias("target"))
+        .agg(
+            F.sum(chance * next_chance).alias("probability"),
+            F.sum(F.col("cost") * next_chance + chance * or_zero("then.cost")).alias("cost"),
+        )
+    )
+
+
 def _store(
     rows: DataFrame, measure: Column, keep: Callable[[DataFrame], DataFrame] = materialize_as_table
 ) -> tuple[DataFrame, int | float]:

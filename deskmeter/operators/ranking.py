@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`.
 
     Spark applies the limit in every map task, so at most `count` rows per key and task are shuffled.

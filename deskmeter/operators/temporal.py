@@ -157,10 +157,10 @@ def with_span_start(rows: DataFrame, start: str, end: str, hot: HotKeys, gap: in
 
 def level_changes(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The net `change`, at each position `at`, in how many of a key's [start, end) intervals are under way."""
-    ends = F.array(*(F.struct(F.col(end).alias("at"), F.lit(by).alias("by")) for end, by in (("start", 1), ("end", -1))))
+    ends = [F.struct(F.col(end).alias("at"), F.lit(by).alias("by")) for end, by in (("start", 1), ("end", -1))]
     return (
         intervals.where(F.col("start") < F.col("end"))
-        .select(*keys, F.inline(ends))
+        .select(*keys, F.inline(F.array(*ends)))
         .groupBy(*keys, "at")
         .agg(F.sum("by").alias("change"))
         .where(F.col("change") != 0)

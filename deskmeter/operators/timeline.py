@@ -116,7 +116,7 @@ def _first_of_piece(value: Column, order: Column) -> Column:
 
 
 def reusable(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """Prepare the result of a costly plan for a timeline, which reads its input more than once if there are hot keys."""
+    """Prepare a costly input for a timeline, which reads it more than once if there are hot keys."""
     return materialize(rows) if hot else rows
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero, time_waited
+from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.operators.temporal import moves, versions, written
 from deskmeter.operators.timeline import Timeline
@@ -71,8 +72,10 @@ def status_writes(history: DataFrame, *statuses: str) -> DataFrame:
 
 
 def staff(desk: Helpdesk) -> DataFrame:
-    """The `user_id` of every agent and admin. It grows with the helpdesk, so Spark decides how to join it."""
-    return desk[USERS].where(F.col("role").isin(*STAFF_ROLES)).select(F.col("id").alias("user_id"))
+    """The `user_id` of every agent and admin. They grow with the helpdesk, so they are counted before a broadcast."""
+    is_staff = F.col("role").isin(*STAFF_ROLES)
+    ids = desk[USERS].where(is_staff).select(F.col("id").alias("user_id"))
+    return broadcast_if_small(ids, desk.max_rows(USERS, is_staff))
 
 
 def staff_replies(desk: Helpdesk, comments: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ WITH unsolved AS (
 )
 SELECT
     status, priority,
-    CASE WHEN age < 1 THEN '0' WHEN age < 7 THEN '1-6' WHEN age < 30 THEN '7-29' WHEN age < 90 THEN '30-89' ELSE '90+' END
-        AS age_band,
+    CASE
+        WHEN age < 1 THEN '0' WHEN age < 7 THEN '1-6' WHEN age < 30 THEN '7-29' WHEN age < 90 THEN '30-89' ELSE '90+'
+    END AS age_band,
     count(*) AS ticket_count,
     count(*) FILTER (id NOT IN (SELECT ticket_id FROM staff_replies)) AS unanswered_count,
     min(created_at) AS oldest_created_at

@@ -14,7 +14,7 @@ from deskmeter.functions.times import minute_of_week, rounded_minutes
 from deskmeter.functions.values import strict_least
 from deskmeter.operators.joins import salted_join
 from deskmeter.plans.calendars import standard_hours
-from deskmeter.plans.events import assignments, first_replies, schedule_versions, solve_times, tickets
+from deskmeter.plans.events import assignments, field_writes, first_replies, schedule_versions, solve_times, tickets
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY
@@ -58,6 +58,15 @@ def full_resolution_single(spark: SparkSession, source: Source) -> DataFrame:
     return publish(full_resolution(open_helpdesk(spark, source), ScheduleMode.SINGLE), "full_resolution_time")
 
 
+def first_assignment_time(spark: SparkSession, source: Source, mode: ScheduleMode = ScheduleMode.MULTIPLE) -> DataFrame:
+    """Minutes until each ticket first got an assignee, measured like its reply time; null while it has had none."""
+    desk = open_helpdesk(spark, source)
+    assignees = field_writes(desk[HISTORY], "assignee_id").dropna()
+    assigned = assignees.groupBy("ticket_id").agg(F.min("at").alias("taken_at"))
+    per_ticket = tickets(desk, "created_at").join(assigned, "ticket_id", "left")
+    return measure_until(desk, per_ticket, mode, {"first_assignment_time": "taken_at"}).drop("created_at")
+
+
 def reply_time(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
     """One row per ticket; the minutes are null until it has a staff reply."""
     replied = tickets(desk, "created_at").join(first_replies(desk, desk[COMMENTS]), "ticket_id", "left")
@@ -101,16 +110,19 @@ def minute_columns(*durations: str) -> list[str]:
 
 
 def with_durations(desk: Helpdesk, per_ticket: DataFrame, mode: ScheduleMode, *durations: str) -> DataFrame:
-    """Add the `minute_columns` of several durations in one pass.
+    """`measure_until` for some of the `DURATION_EVENTS`."""
+    return measure_until(desk, per_ticket, mode, {duration: DURATION_EVENTS[duration] for duration in durations})
+
+
+def measure_until(desk: Helpdesk, per_ticket: DataFrame, mode: ScheduleMode, events: Mapping[str, str]) -> DataFrame:
+    """Add the `minute_columns` of several durations in one pass. `events` names the column that ends each.
 
-    `per_ticket` has one row per ticket, with `created_at` and the event column of each duration. Business minutes
-    are null if the measured time never touches opening hours.
+    `per_ticket` has one row per ticket, with `created_at` and those columns. Business minutes are null if the
+    measured time never touches opening hours.
     """
-    events = {duration: DURATION_EVENTS[duration] for duration in durations}
     measure = {ScheduleMode.MULTIPLE: _parts_by_assignment, ScheduleMode.SINGLE: _parts_by_last_schedule}[mode]
-    parts = measure(desk, per_ticket, events)
-    totals = [F.sum(name).alias(name) for name in minute_columns(*durations)]
-    return parts.groupBy("ticket_id").agg(*_carried(per_ticket), *totals)
+    totals = [F.sum(name).alias(name) for name in minute_columns(*events)]
+    return measure(desk, per_ticket, events).groupBy("ticket_id").agg(*_carried(per_ticket), *totals)
 
 
 def _carried(per_ticket: DataFrame) -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import salted_join
 from deskmeter.plans.events import staff, tickets
+from deskmeter.plans.lifecycle.flow import reopen_cycles
 from deskmeter.plans.metrics.durations import DURATION_EVENTS, has_resolution_row, minute_columns, with_durations
 from deskmeter.plans.metrics.waits import WAIT_COLUMNS, measured_waits, status_totals
 from deskmeter.sources.catalog import publish
@@ -15,7 +16,7 @@ from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY
 from deskmeter.vocabulary import DEFAULT_AS_OF, ScheduleMode
 
-METRIC_COLUMNS = [
+MILESTONE_COLUMNS = [
     "group_stations",
     "assignee_stations",
     "reopens",
@@ -27,9 +28,8 @@ METRIC_COLUMNS = [
     "assigned_at",
     "solved_at",
     "latest_comment_added_at",
-    *minute_columns(*DURATION_EVENTS),
-    *WAIT_COLUMNS,
 ]
+METRIC_COLUMNS = [*MILESTONE_COLUMNS, *minute_columns(*DURATION_EVENTS), *WAIT_COLUMNS]
 
 
 def ticket_metrics_multi(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -42,6 +42,14 @@ def ticket_metrics_single(spark: SparkSession, source: Source, as_of: datetime =
     return _publish_metrics(open_helpdesk(spark, source), ScheduleMode.SINGLE, as_of)
 
 
+def ticket_milestones(spark: SparkSession, source: Source) -> DataFrame:
+    """Only the counts and event times of the metrics table, for helpdesks that keep no business schedules."""
+    desk = open_helpdesk(spark, source)
+    reopens = reopen_cycles(spark, desk).groupBy("ticket_id").agg(F.count("*").alias("reopens"))
+    counted = _activity(desk).join(reopens, "ticket_id", "left").fillna(0, "reopens")
+    return counted.select("ticket_id", *MILESTONE_COLUMNS)
+
+
 def ticket_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> DataFrame:
     """`ticket_id` and the `METRIC_COLUMNS` of every ticket."""
     totals = status_totals(desk, mode, as_of)
@@ -58,12 +66,7 @@ def _publish_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> Dat
 
 def measured_activity(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
     """Every ticket's counts, event times and durations, from one pass over the history and one over the comments."""
-    activity = (
-        tickets(desk, "created_at")
-        .join(_history_activity(desk), "ticket_id", "left")
-        .join(_comment_activity(desk), "ticket_id", "left")
-    )
-    return with_durations(desk, activity, mode, *DURATION_EVENTS)
+    return with_durations(desk, _activity(desk), mode, *DURATION_EVENTS)
 
 
 def duration_table(measured: DataFrame, mode: ScheduleMode, duration: str) -> DataFrame:
@@ -78,6 +81,14 @@ def assemble_metrics(measured: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.select("ticket_id", *METRIC_COLUMNS)
 
 
+def _activity(desk: Helpdesk) -> DataFrame:
+    return (
+        tickets(desk, "created_at")
+        .join(_history_activity(desk), "ticket_id", "left")
+        .join(_comment_activity(desk), "ticket_id", "left")
+    )
+
+
 def _history_activity(desk: Helpdesk) -> DataFrame:
     """Rows first collapse to one per ticket and station, a group or assignee, so that stations can be counted."""
     field, user = F.col("field_name"), F.col("user_id")

@@ -29,15 +29,12 @@ def reply_time_trend(spark: SparkSession, source: Source) -> DataFrame:
     def total(column: str, days: int) -> Column:
         return F.sum(F.when(F.col("days_ago") < days, F.col(column)))
 
-    means = {"mean_minutes": 1, "mean_7d": 7, "mean_28d": 28}
+    spans = {"mean_minutes": 1, "mean_7d": 7, "mean_28d": 28}
+    means = [F.try_divide(total("minutes", days), total("measured", days)).alias(name) for name, days in spans.items()]
     trailing = (
-        spread_over_days(daily, "created_date", max(means.values()))
+        spread_over_days(daily, "created_date", max(spans.values()))
         .groupBy("created_date")
-        .agg(
-            total("created", 1).alias("ticket_count"),
-            total("measured", 1).alias("measured_count"),
-            *(F.try_divide(total("minutes", days), total("measured", days)).alias(name) for name, days in means.items()),
-        )
+        .agg(total("created", 1).alias("ticket_count"), total("measured", 1).alias("measured_count"), *means)
     )
     every_day = desk[TICKETS].agg(F.sequence(F.min(day), F.max(day)).alias("days"))
     return (

@@ -1,8 +1,11 @@
 -- uses: durations_single, durations_multi
 SELECT
     ticket_id,
-    CASE event_name WHEN 'first_reply' THEN 'reply' WHEN 'first_solve' THEN 'first_resolution' ELSE 'full_resolution' END
-        AS metric,
+    CASE event_name
+        WHEN 'first_reply' THEN 'reply'
+        WHEN 'first_solve' THEN 'first_resolution'
+        ELSE 'full_resolution'
+    END AS metric,
     s.business AS single_minutes,
     m.business AS multi_minutes,
     s.business - m.business AS drift_minutes,

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import from_seconds, plus_minutes
 from deskmeter.functions.values import or_zero
+from deskmeter.operators.joins import salted_join
 from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_starts, clock_targets, with_targets
 from deskmeter.plans.sla.ledger import Ledger, schedule_profiles
 from deskmeter.plans.sla.pauses import PAUSE_KEY
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
+from deskmeter.sources.schemas import SLA_EVENTS
 from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import AGENT_WORK, DEFAULT_AS_OF
 
@@ -47,9 +49,9 @@ def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime = DE
         .when(F.col("standard_offset").isNull(), "unknown_zone")
         .otherwise("not_reached")
     )
+    dropped = clocks.join(ledger.exhausted_clocks(), list(CLOCK_KEY), "left_anti")
     return (
-        clocks.join(ledger.exhausted_clocks(), list(CLOCK_KEY), "left_anti")
-        .join(first_schedules(desk), "ticket_id", "left")
+        salted_join(dropped, first_schedules(desk), ["ticket_id"], desk.busy_tickets(SLA_EVENTS), "left")
         .join(schedule_profiles(desk), "schedule_id", "left")
         .select(*CLOCK_KEY, "sla_applied_at", "sla_policy_id", reason.alias("drop_reason"))
     )
@@ -57,17 +59,15 @@ def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime = DE
 
 def breach_times(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None = None) -> DataFrame:
     """The rows of `sla_breach_times`, for all metrics or only for some."""
-    targets = clock_targets(desk)
-    if metrics is not None:
-        targets = targets.where(F.col("metric").isin(*metrics))
-    return _with_breach_time(Ledger.of(desk, targets, as_of).exhausted_clocks())
+    return _with_breach_time(Ledger.of(desk, clock_targets(desk), as_of, metrics).exhausted_clocks())
 
 
 def response_time_targets(desk: Helpdesk, targets: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of `sla_response_time_targets` for the given `clock_targets`."""
     ledger = Ledger.of(desk, targets, as_of)
     totals = ledger.clocks.select(*PAUSE_KEY, "total_paused").dropna().distinct().drop("metric")
-    return _with_breach_time(ledger.exhausted_clocks().drop("total_paused").join(totals, "ticket_id", "left"))
+    clocks = ledger.exhausted_clocks().drop("total_paused")
+    return _with_breach_time(salted_join(clocks, totals, ["ticket_id"], desk.busy_tickets(SLA_EVENTS), "left"))
 
 
 def _with_breach_time(clocks: DataFrame) -> DataFrame:

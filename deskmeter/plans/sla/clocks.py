@@ -25,6 +25,13 @@ def sla_metric_by_ticket(spark: SparkSession, source: Source) -> DataFrame:
     return publish(clock_targets(open_helpdesk(spark, source)), "sla_metric_by_ticket")
 
 
+def sla_clock_starts(spark: SparkSession, source: Source) -> DataFrame:
+    """Every clock with its first event and the priority then. `target` is null where no policy row matches."""
+    desk = open_helpdesk(spark, source)
+    starts = clock_starts(desk)
+    return with_targets(desk, starts, "left").select(*starts.columns, "target", "business_hours")
+
+
 def sla_targets_as_applied(spark: SparkSession, source: Source) -> DataFrame:
     """The target in force when each clock started, beside today's, to show how policy edits restate history."""
     desk = open_helpdesk(spark, source)

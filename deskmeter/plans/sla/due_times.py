@@ -6,10 +6,12 @@ target. Two ordered passes over clocks and pauses together find that point, howe
 many pauses come first.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import MINUTE, from_seconds, instant, to_seconds
+from deskmeter.functions.times import MINUTE, from_seconds, instant, to_seconds, whole_units
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import HotKeys
 from deskmeter.operators.joins import salted_join
@@ -18,12 +20,13 @@ from deskmeter.operators.timeline import Timeline, running_max, running_sum
 from deskmeter.operators.zoned_hours import ZonedHours
 from deskmeter.plans.calendars import local_hours
 from deskmeter.plans.events import first_schedules
+from deskmeter.plans.sla.breaches import breach_times
 from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
 from deskmeter.sources.workspace import materialize
-from deskmeter.vocabulary import END_OF_TIME
+from deskmeter.vocabulary import DEFAULT_AS_OF, END_OF_TIME
 
 # Clocks that agree in these columns share their dial and their pauses.
 _DIAL_KEY = [*PAUSE_KEY, "business_hours"]
@@ -48,6 +51,18 @@ def sla_due_times_precise(spark: SparkSession, source: Source) -> DataFrame:
     return due.select(*CLOCK_KEY, "sla_applied_at", "target", due_at.alias("due_at"))
 
 
+def sla_deadline_drift(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The clocks whose published breach time is a minute or more off their exact deadline, or that have no deadline."""
+    desk = open_helpdesk(spark, source)
+    drift = whole_units("due_at", "breach_time", MINUTE)
+    return (
+        breach_times(desk, as_of)
+        .join(sla_due_times_precise(spark, desk), list(CLOCK_KEY))
+        .where(~drift.eqNullSafe(0))
+        .select(*CLOCK_KEY, "sla_policy_id", "breach_time", "due_at", drift.alias("drift_minutes"))
+    )
+
+
 def _read_dial(hours: ZonedHours, rows: DataFrame, at: Column, name: str) -> DataFrame:
     reading = F.when(F.col("business_hours"), F.col(name)).otherwise(to_seconds(at))
     return hours.open_before(rows, to_seconds(at), name).withColumn(name, reading)
@@ -66,7 +81,7 @@ def _running_positions(marks: DataFrame, busy: HotKeys) -> DataFrame:
         .rows()
         .withColumn("position", or_zero(running + or_zero("target") * MINUTE))
         .withColumn("delay", F.when(F.col("pause_time").isNotNull(), F.col("paused")))
-        .select(*_DIAL_KEY, "instance_id", "sla_applied_at", "target", "schedule_id", "resume_time", "position", "delay")
+        .drop("at", "pause_time", "resumes", "dial", "paused", "paused_until")
     )
 
 

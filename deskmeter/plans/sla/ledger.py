@@ -9,6 +9,7 @@ Instants are carried as seconds since the epoch, which keeps the arithmetic on t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,7 +25,7 @@ from deskmeter.operators.timeline import Timeline, running_sum
 from deskmeter.plans.calendars import wall_clock_hours
 from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
-from deskmeter.plans.sla.pauses import PAUSE_KEY, pause_sessions, pause_totals
+from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import DAYLIGHT, HISTORY, SCHEDULES, SLA_EVENTS, ZONES
 from deskmeter.sources.workspace import materialize
@@ -75,9 +76,14 @@ class Ledger:
     pauses: DataFrame
 
     @classmethod
-    def of(cls, desk: Helpdesk, targets: DataFrame, as_of: datetime) -> Ledger:
-        """Prepare the ledger of those `clock_targets` rows that have a usable schedule."""
-        pauses = materialize(pause_sessions(desk))
+    def of(cls, desk: Helpdesk, targets: DataFrame, as_of: datetime, metrics: Sequence[str] | None = None) -> Ledger:
+        """Prepare the ledger of the `clock_targets` rows that have a usable schedule, for all metrics or for some."""
+        pauses = pause_sessions(desk)
+        if metrics is not None:
+            targets = targets.where(F.col("metric").isin(*metrics))
+            # If none of the metrics pauses, the list is empty and Spark skips the statuses altogether.
+            pauses = pauses.where(F.col("metric").isin([metric for metric in metrics if metric in PAUSING_METRICS]))
+        pauses = materialize(pauses)
         return cls(desk, materialize(scheduled_clocks(desk, targets, pause_totals(pauses, as_of))), pauses)
 
     @property
@@ -164,9 +170,15 @@ def schedule_profiles(desk: Helpdesk) -> DataFrame:
 def scheduled_clocks(desk: Helpdesk, targets: DataFrame, totals: DataFrame) -> DataFrame:
     """The clocks that have a usable schedule, with the `first_week` and `last_week` since the epoch to lay out."""
     weeks_needed = F.round((F.col("target") + or_zero("total_paused")) / F.col("weekly_minutes")).cast("long")
+    paused = F.coalesce(*(F.when(F.col("metric") == metric, F.col(metric)) for metric in PAUSING_METRICS))
+    per_metric = totals.groupBy("ticket_id").agg(
+        *(F.max(F.when(F.col("metric") == metric, F.col("total_paused"))).alias(metric) for metric in PAUSING_METRICS)
+    )
+    per_ticket = first_schedules(desk).join(per_metric, "ticket_id", "left")
     return (
-        targets.join(first_schedules(desk), "ticket_id")
-        .join(totals.select(*PAUSE_KEY, "total_paused"), PAUSE_KEY, "left")
+        salted_join(targets, per_ticket, ["ticket_id"], desk.busy_tickets(SLA_EVENTS))
+        .withColumn("total_paused", paused)
+        .drop(*PAUSING_METRICS)
         .join(schedule_profiles(desk), "schedule_id")
         .where(F.col("standard_offset").isNotNull())
         .withColumn("started", to_seconds("sla_applied_at"))

@@ -20,6 +20,8 @@ from deskmeter.sources.schemas import COMMENTS, HISTORY, SLA_EVENTS
 from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, FINISHED, PERIODIC_UPDATE, REPLY_METRICS
 
+OUTCOMES = ("achieved", "breached", "active")
+
 
 def sla_outcomes(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every clock judged 'achieved', 'breached' or still 'active'. Periodic update clocks are not judged."""
@@ -31,7 +33,7 @@ def sla_attainment_weekly(spark: SparkSession, source: Source, as_of: datetime =
     weekly = (
         outcomes(open_helpdesk(spark, source), as_of)
         .groupBy("sla_policy_id", "metric", day_of(truncate("sla_start_time", WEEK)).alias("week_start"))
-        .agg(*(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in ("achieved", "breached", "active")))
+        .agg(*(F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_count") for outcome in OUTCOMES))
     )
     four_weeks = Window.partitionBy("sla_policy_id", "metric").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
     achieved, decided = F.col("achieved_count"), F.col("achieved_count") + F.col("breached_count")

@@ -1,4 +1,4 @@
--- uses: clock_starts, sla_breach_times, first_schedules
+-- uses: sla_clock_starts, sla_breach_times, first_schedules
 SELECT
     ticket_id, metric, instance_id, sla_applied_at, sla_policy_id,
     CASE
@@ -9,6 +9,6 @@ SELECT
         WHEN schedule_id NOT IN (SELECT id FROM business_schedule JOIN time_zone USING (time_zone)) THEN 'unknown_zone'
         ELSE 'not_reached'
     END AS drop_reason
-FROM clock_starts
+FROM sla_clock_starts
 ANTI JOIN sla_breach_times USING (ticket_id, metric, instance_id)
 LEFT JOIN first_schedules USING (ticket_id)

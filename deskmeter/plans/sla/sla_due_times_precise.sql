@@ -12,16 +12,20 @@ WITH stops AS (
     WHERE runs_from < runs_to
 ), weekly AS (
     SELECT id AS schedule_id, sum(end_time - start_time) AS open_minutes FROM business_schedule GROUP BY id
+), searched AS (
+    SELECT *, unnest(generate_series(
+        date_trunc('week', runs_from) - INTERVAL 7 DAY,
+        least(runs_to, runs_from + to_weeks((2 * target // open_minutes + 3)::INT)),
+        INTERVAL 7 DAY
+    )) AS searched_week
+    FROM unpaused JOIN first_schedules USING (ticket_id) JOIN weekly USING (schedule_id)
+    WHERE business_hours
 ), running AS (
     SELECT * FROM unpaused WHERE business_hours IS NOT TRUE
-    UNION ALL
-    SELECT u.* REPLACE (greatest(runs_from, opens) AS runs_from, least(runs_to, closes) AS runs_to)
-    FROM unpaused u
-    JOIN first_schedules USING (ticket_id)
-    JOIN weekly USING (schedule_id)
-    JOIN local_openings USING (schedule_id)
-    WHERE business_hours AND with_daylight AND opens < u.runs_to AND closes > u.runs_from
-        AND opens < u.runs_from + to_weeks((2 * target // open_minutes + 3)::INT)
+    UNION ALL BY NAME
+    SELECT s.* REPLACE (greatest(runs_from, opens) AS runs_from, least(runs_to, closes) AS runs_to)
+    FROM searched s JOIN local_openings o ON o.schedule_id = s.schedule_id AND date_trunc('week', opens) = searched_week
+    WHERE with_daylight AND opens < s.runs_to AND closes > s.runs_from
 ), counted AS (
     SELECT *, sum(date_sub('second', runs_from, runs_to)) OVER in_order - 60 * target AS surplus
     FROM running

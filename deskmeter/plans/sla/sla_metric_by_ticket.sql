@@ -1,4 +1,4 @@
--- uses: clock_starts
+-- uses: sla_clock_starts
 SELECT ticket_id, metric, business_hours, instance_id, sla_applied_at, target, sla_policy_id
-FROM clock_starts
+FROM sla_clock_starts
 WHERE target IS NOT NULL

@@ -1,7 +1,10 @@
 -- The load can only peak when a ticket is taken on, so it is counted at each such instant.
 -- uses: field_validity_intervals
 WITH held AS (
-    SELECT a.value AS assignee, greatest(a.valid_from, s.valid_from) AS begins, least(a.valid_until, s.valid_until) AS ends
+    SELECT
+        a.value AS assignee,
+        greatest(a.valid_from, s.valid_from) AS begins,
+        least(a.valid_until, s.valid_until) AS ends
     FROM field_validity_intervals a JOIN field_validity_intervals s USING (ticket_id)
     WHERE a.field_name = 'assignee_id' AND a.value IS NOT NULL
         AND s.field_name = 'status' AND s.value IN ('new', 'open', 'pending', 'hold')

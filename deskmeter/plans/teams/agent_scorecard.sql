@@ -1,13 +1,16 @@
 -- uses: staff_replies
 WITH solves AS (
-    SELECT DISTINCT ticket_id, updated, user_id FROM ticket_field_history WHERE field_name = 'status' AND value = 'solved'
+    SELECT DISTINCT ticket_id, updated, user_id
+    FROM ticket_field_history
+    WHERE field_name = 'status' AND value = 'solved'
 ), actions AS (
     SELECT DISTINCT id, user_id, created AS done, public FROM ticket_comment
     UNION ALL BY NAME
     SELECT
         user_id,
         updated AS done,
-        (SELECT count(DISTINCT id) FROM staff_replies r WHERE r.ticket_id = s.ticket_id AND created <= updated) AS replies,
+        (SELECT count(DISTINCT id) FROM staff_replies r WHERE r.ticket_id = s.ticket_id AND created <= updated)
+            AS replies,
         EXISTS (
             SELECT 1 FROM ticket_field_history h
             WHERE h.ticket_id = s.ticket_id AND field_name = 'status' AND value = 'open'

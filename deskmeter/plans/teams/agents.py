@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import MINUTE, WEEK, instant, month_start, seconds_between, to_seconds
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.joins import salted_join
 from deskmeter.operators.ranking import top_per_key
 from deskmeter.operators.temporal import combine, level_changes, stretches, with_span_start
 from deskmeter.operators.timeline import Timeline, following, running_count, running_sum
@@ -27,12 +26,12 @@ def agent_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     desk = open_helpdesk(spark, source)
     comments = desk[COMMENTS].select("ticket_id", F.col("created").alias("at"), "id", "user_id", "public")
     actions = combine(comments.join(staff(desk), "user_id"), status_writes(desk[HISTORY], "open", "solved"))
-    is_solve = F.col("status") == "solved"
+    is_open, is_solve = F.col("status") == "open", F.col("status") == "solved"
     # Within a second, comments (no status) come first and solves last.
     return (
         Timeline.of(actions, ["ticket_id"], ["at", "status"], desk.busy_tickets(HISTORY, COMMENTS))
         .distinct()
-        .scan(replies=running_count(F.col("public")), opened_at=following(F.when(F.col("status") == "open", F.col("at"))))
+        .scan(replies=running_count(F.col("public")), opened_at=following(F.when(is_open, F.col("at"))))
         .rows()
         .where(F.col("status").isNull() | is_solve)
         .groupBy("user_id", month_start("at").alias("month_start"))
@@ -81,7 +80,7 @@ def agent_work_sessions(spark: SparkSession, source: Source, idle_minutes: int =
     actions = edits.union(desk[COMMENTS].select("user_id", "ticket_id", "created"))
     busy = find_hot_keys(actions, "user_id", to_seconds("at"))
     return (
-        with_span_start(salted_join(actions, staff(desk), ["user_id"], busy), "at", "at", busy, idle_minutes * MINUTE)
+        with_span_start(actions.join(staff(desk), "user_id"), "at", "at", busy, idle_minutes * MINUTE)
         .groupBy("user_id", F.col("span_start").alias("session_start"))
         .agg(
             F.max("at").alias("session_end"),

@@ -18,7 +18,9 @@ WITH RECURSIVE edges AS MATERIALIZED (
         (SELECT coalesce(sum(score), 0) FROM scores WHERE weight_out = 0) / n + coalesce(received, 0)
     )
     FROM scores LEFT JOIN (
-        SELECT taker, sum(score * weight / weight_out) AS received FROM edges JOIN scores ON assignee = giver GROUP BY taker
+        SELECT taker, sum(score * weight / weight_out) AS received
+        FROM edges JOIN scores ON assignee = giver
+        GROUP BY taker
     ) ON taker = assignee
     WHERE iteration < 20
 )

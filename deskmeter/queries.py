@@ -19,6 +19,7 @@ from deskmeter.plans.lifecycle.backlog import backlog_aging, daily_backlog
 from deskmeter.plans.lifecycle.flow import expected_time_to_solve, reopen_cycles, status_paths, status_transitions
 from deskmeter.plans.lifecycle.states import field_validity_intervals, state_at_comment, ticket_state_as_of
 from deskmeter.plans.metrics.durations import (
+    first_assignment_time,
     first_resolution_multi,
     first_resolution_single,
     full_resolution_multi,
@@ -26,7 +27,7 @@ from deskmeter.plans.metrics.durations import (
     reply_time_multi,
     reply_time_single,
 )
-from deskmeter.plans.metrics.rollup import ticket_metrics_multi, ticket_metrics_single
+from deskmeter.plans.metrics.rollup import ticket_metrics_multi, ticket_metrics_single, ticket_milestones
 from deskmeter.plans.metrics.waits import wait_times_multi, wait_times_single
 from deskmeter.plans.reports.distributions import resolution_percentiles, resolution_survival, slowest_tickets
 from deskmeter.plans.reports.sketches import approx_active_tickets, approx_busiest_keys, approx_status_percentiles
@@ -40,8 +41,8 @@ from deskmeter.plans.schedules.audits import (
 from deskmeter.plans.schedules.local_time import arrival_coverage, resolution_local_hours
 from deskmeter.plans.schedules.slices import schedule_validity_intervals, status_schedule_slices, status_weekly_minutes
 from deskmeter.plans.sla.breaches import sla_breach_times, sla_dropped_clocks, sla_response_time_targets
-from deskmeter.plans.sla.clocks import sla_metric_by_ticket, sla_targets_as_applied
-from deskmeter.plans.sla.due_times import sla_due_times_precise
+from deskmeter.plans.sla.clocks import sla_clock_starts, sla_metric_by_ticket, sla_targets_as_applied
+from deskmeter.plans.sla.due_times import sla_deadline_drift, sla_due_times_precise
 from deskmeter.plans.sla.ledger import sla_business_intervals, sla_time_left
 from deskmeter.plans.sla.outcomes import sla_at_risk_queue, sla_attainment_weekly, sla_breach_attribution, sla_outcomes
 from deskmeter.plans.sla.pauses import sla_pause_sessions, sla_pause_totals
@@ -66,6 +67,7 @@ __all__ = [
     "daily_backlog",
     "expected_time_to_solve",
     "field_validity_intervals",
+    "first_assignment_time",
     "first_resolution_multi",
     "first_resolution_single",
     "followup_chains",
@@ -106,6 +108,8 @@ __all__ = [
     "sla_breach_drivers",
     "sla_breach_times",
     "sla_business_intervals",
+    "sla_clock_starts",
+    "sla_deadline_drift",
     "sla_dropped_clocks",
     "sla_due_times_precise",
     "sla_metric_by_ticket",
@@ -139,6 +143,7 @@ __all__ = [
     "ticket_metrics_multi",
     "ticket_metrics_refresh",
     "ticket_metrics_single",
+    "ticket_milestones",
     "ticket_state_as_of",
     "ticket_surge_days",
     "ticket_volume_forecast",

@@ -64,11 +64,11 @@ class CommitLog:
 
     def subfolders(self, folder: str, depth: int) -> list[str]:
         """The relative paths of the `name=value` folders that lie `depth` levels below one of the table's folders."""
-        if not depth:
-            return [""]
         entries = self._files.listStatus(self._path(f"{self.location}/{folder}"))
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-        return [f"{name}/{rest}".rstrip("/") for name in names for rest in self.subfolders(f"{folder}/{name}", depth - 1)]
+        if depth == 1:
+            return names
+        return [f"{name}/{rest}" for name in names for rest in self.subfolders(f"{folder}/{name}", depth - 1)]
 
     def _exists(self, number: int) -> bool:
         return self._files.exists(self._manifest(number))

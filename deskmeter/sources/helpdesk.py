@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, to_seconds
@@ -79,13 +79,14 @@ class Helpdesk:
 
         return Helpdesk(read, part_of=self)
 
-    def max_rows(self, table: str) -> int:
-        """A counted upper bound on the rows of a table, to decide whether lookups built on it may be broadcast."""
+    def max_rows(self, table: str, where: Column | None = None) -> int:
+        """A counted upper bound on a table's rows, to decide whether lookups built on them may be broadcast."""
         if self._part_of:
-            return self._part_of.max_rows(table)
-        if table not in self._row_counts:
-            self._row_counts[table] = self[table].count()
-        return self._row_counts[table]
+            return self._part_of.max_rows(table, where)
+        counted = f"{table} {where}"
+        if counted not in self._row_counts:
+            self._row_counts[counted] = (self[table] if where is None else self[table].where(where)).count()
+        return self._row_counts[counted]
 
     def busy_tickets(self, *tables: str) -> HotKeys:
         """The tickets that have too many rows in these tables for one task."""

@@ -127,7 +127,8 @@ class FolderTable(StoredTable):
 
     def _add(self, kept: dict[str, list[str]], rows: DataFrame, marks: dict[str, Any]) -> None:
         write = self._write_folders(rows)
-        filled = {folder: [*kept.get(folder, []), write] for folder in self._log.subfolders(write, len(self._folder_by))}
+        written = self._log.subfolders(write, len(self._folder_by))
+        filled = {folder: [*kept.get(folder, []), write] for folder in written}
         self._publish(rows.schema, {"folders": kept | filled, "last": write}, marks)
 
     def _write_folders(self, rows: DataFrame) -> str:

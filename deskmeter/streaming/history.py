@@ -1,21 +1,18 @@
 """Streams over the field history as a whole: landing it, the current state of tickets, and write activity."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import DAY, HOUR, MINUTE, day_of, plus_seconds, seconds_between, to_seconds, truncate
-from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.temporal import with_span_start
+from deskmeter.functions.times import DAY, HOUR, seconds_between, truncate
 from deskmeter.plans.events import CHANGE_COLUMNS, last_write
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.stored import KeyedTable
-from deskmeter.sources.workspace import materialize
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
-from deskmeter.streaming.logs import MonthlyLog
 from deskmeter.vocabulary import STATE_FIELDS, STATUSES
 
 
-def stream_history_ingest(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_history_ingest(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Land the field history, storing each change once however often and however late it is sent."""
     job = StreamJob(spark, source, "history_ingest", store, pace)
     changes = job.monthly_log("changes", "updated")
@@ -27,11 +24,8 @@ def stream_ticket_state(spark: SparkSession, source: str, store: str | None = No
     """Keep each ticket's current status, priority, group and assignee. An older row never replaces a newer one."""
     job = StreamJob(spark, source, "ticket_state", store, pace)
     state = job.table("state", ["ticket_id"])
-    current = (
-        job.read(HISTORY)
-        .groupBy("ticket_id")
-        .agg(*(last_write(field)["value"].alias(field) for field in STATE_FIELDS), F.max("updated").alias("last_updated"))
-    )
+    fields = [last_write(field)["value"].alias(field) for field in STATE_FIELDS]
+    current = job.read(HISTORY).groupBy("ticket_id").agg(*fields, F.max("updated").alias("last_updated"))
     job.run(current, lambda changed, _: state.merge(changed), "update")
     return state.read()
 

@@ -22,7 +22,9 @@ def stream_wait_times(spark: SparkSession, source: str, store: str | None = None
     return _keep_per_ticket(StreamJob(spark, source, "wait_times", store, pace), _wait_totals)
 
 
-def stream_reopen_alerts(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_reopen_alerts(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep an alert for each ticket that was reopened at least twice. A late row can move or withdraw it."""
     return _keep_per_ticket(StreamJob(spark, source, "reopen_alerts", store, pace), _reopen_alerts)
 

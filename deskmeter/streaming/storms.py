@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import MINUTE, day_of, plus_seconds, to_seconds
 from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.temporal import combine, with_span_start
+from deskmeter.operators.temporal import with_span_start
 from deskmeter.plans.events import CHANGE_COLUMNS
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.sources.workspace import materialize
@@ -18,7 +18,9 @@ _MIN_CHANGES = 10
 _UNSTORED_REACH = _MIN_CHANGES * _MAX_GAP
 
 
-def stream_update_storms(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_update_storms(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the bursts of ten or more changes to a ticket with at most ten minutes between them.
 
     A batch reworks only the days around its changes and those of the stored bursts that they may extend or join.

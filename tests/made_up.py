@@ -116,7 +116,7 @@ _EDGES = [
 ]
 _STEPS = [0, 0, 0, 1, 5, 6, 29, 30, 600, 601, 1800, 1801, 3600, 3600, 8 * 3600, 86400, 86400, 7 * 86400]
 _FIELD_VALUES = {
-    "status": ["new", "open", "open", "pending", "pending", "hold", "solved", "solved", "closed", None, "Solved", "wait"],
+    "status": ["new", *["open", "pending", "solved"] * 2, "hold", "closed", None, "Solved", "wait"],
     "priority": [*["low", "high"] * 4, "High", None],
     "group_id": ["9", "10", "é", "\U0001f600", "￮", None],
     "assignee_id": ["1", "1", "1", "2", "3", "4", "5", "", None],

@@ -52,7 +52,8 @@ def test_active_counts_lie_within_five_percent(spark, source):
         """,
         source,
     )
-    for estimate, truth in zip(sorted(queries.approx_active_tickets(spark, source).collect()), exact.to_pylist(), strict=True):
+    estimated = sorted(queries.approx_active_tickets(spark, source).collect())
+    for estimate, truth in zip(estimated, exact.to_pylist(), strict=True):
         assert estimate.activity_date == truth.pop("activity_date")
         assert all(abs(estimate[name] - count) <= max(2, 0.05 * count) for name, count in truth.items())
 

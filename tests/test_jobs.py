@@ -87,11 +87,12 @@ def test_feed_payloads_are_read_strictly(spark, tmp_path):
     }
     times = ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T23:59:60Z", "2024-1-1T00:00:00Z"]
     times += ["2024-01-01T00:00:00", "2024-01-01T00:00:00Z\n", "0000-01-01T00:00:00Z", 20240101, None]
+    users = ['"1"', "1.0", "1e3", "true", "[1]", "{}", 2**63]
     rejected = {
         "bad_json": [None, "", " ", "null", "7", '"x"', "[]", f"[{{{good}}}]", f"{{{good}", f"{{{good},}}", "{'a': 1}"]
         + [f"{{{good}}}{tail}" for tail in (" x", "}", "]", ",1", ',"a":1', "{}")],
         "bad_created_at": ["{}", *(json.dumps({"created_at": time, "requester_id": "x"}) for time in times)],
-        "bad_user": [f'{{{good}, "assignee_id": {user}}}' for user in ('"1"', "1.0", "1e3", "true", "[1]", "{}", 2**63)],
+        "bad_user": [f'{{{good}, "assignee_id": {user}}}' for user in users],
     }
     expected = {payload: (None, NOON, *values) for payload, values in accepted.items()}
     expected |= {payload: (reason, *[None] * 4) for reason, payloads in rejected.items() for payload in payloads}
@@ -190,6 +191,7 @@ def test_backfill_resumes_and_replaces_only_its_range(spark, awkward, tmp_path,
     assert {folder: complete[folder] for folder in finished} == finished
 
     result = queries.wait_times_backfill(spark, awkward, store, date(2023, 11, 2), date(2023, 12, 1))
-    replaced = [folder for folder, writes in wait_snapshots(spark, store).folders().items() if writes != complete[folder]]
+    rerun = wait_snapshots(spark, store).folders()
+    replaced = [folder for folder, writes in rerun.items() if writes != complete[folder]]
     assert replaced == ["snapshot=2023-12-01"]
     assert_matches_definition(result, "wait_times_backfill", awkward)

@@ -107,7 +107,8 @@ def test_forecast_beats_the_recent_mean_and_ignores_the_future(spark, sample_dat
     rows = forecast.to_pandas()
     assert len(rows) == 28 * days.channel.nunique()
     assert rows.actual_count.sum() == days.created_at.between("2024-01-17", "2024-02-14", "left").sum()
-    error, naive_error = ((rows.actual_count - guess).abs().sum() for guess in (rows.forecast_count, rows.channel.map(recent)))
+    guesses = rows.forecast_count, rows.channel.map(recent)
+    error, naive_error = ((rows.actual_count - guess).abs().sum() for guess in guesses)
     assert error <= 0.8 * naive_error
 
     desk = Helpdesk.from_files(spark, source)

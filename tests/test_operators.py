@@ -37,7 +37,8 @@ def test_scans_give_the_same_result_whole_and_in_pieces(spark, hot):
             parts = values[:index], values[: index + 1], values[index + 1 :], values
             before, so_far, after, whole = ([v for v in part if v is not None] or [None] for part in parts)
             total = sum(v or 0 for v in so_far)
-            expected.append((key, index, value, so_far[-1], before[-1], after[0], total, *map(max, (so_far, before, whole))))
+            greatest = max(so_far), max(before), max(whole)
+            expected.append((key, index, value, so_far[-1], before[-1], after[0], total, *greatest))
 
     rows = frame(spark, [row[:3] for row in expected], "key long, position long, value long")
     scans = (latest, previous, following, running_sum, running_max, max_before, overall_max)
@@ -109,7 +110,9 @@ def test_weekly_hours_agree_with_counting_minutes(spark):
 )
 def test_time_arithmetic_uses_sunday_weeks_and_ignores_the_session_zone(spark, start, seconds, expected):
     span = frame(spark, [(at(start), at(start) + timedelta(seconds=seconds))], "a timestamp_ntz, b timestamp_ntz")
-    measured = span.select(truncate("a", WEEK), minute_of_week("a"), rounded_minutes("a", "b"), whole_units("a", "b", 60))
+    measured = span.select(
+        truncate("a", WEEK), minute_of_week("a"), rounded_minutes("a", "b"), whole_units("a", "b", 60)
+    )
     assert rows_of(measured) == [expected]
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from deskmeter import queries
-from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, SLA_EVENTS, TICKETS
+from deskmeter.sources.schemas import COMMENTS, EVENT_TIMES, HISTORY, TICKETS
 from deskmeter.streaming.job import Pace
 from deskmeter.streaming.logs import MonthlyLog
 from tests.comparison import assert_matches_definition, rows_of
@@ -20,7 +20,7 @@ def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_pat
     def check(name):
         stream, folder, store = getattr(queries, name), tmp_path / name, str(tmp_path / name / "store")
         only_comments = name == "stream_reply_breach_alerts"
-        first, *later = _deliveries([COMMENTS] if only_comments else [TICKETS, HISTORY, COMMENTS, ASSIGNMENTS, SLA_EVENTS])
+        first, *later = _deliveries([COMMENTS] if only_comments else [TICKETS, *EVENT_TIMES])
         source = add_delivery(folder, first)
         stream(spark, source, store)
         for delivery in later:
@@ -61,7 +61,8 @@ def test_a_late_row_joins_a_storm_of_days_to_an_unstored_burst(spark, tmp_path):
     bridge = at("2024-01-31 23:40")
     apart = [("open", time) for time in times if time != bridge]
     assert _deliver(spark, queries.stream_update_storms, tmp_path, apart) == [(1, times[0], times[429], 430, 1)]
-    assert _deliver(spark, queries.stream_update_storms, tmp_path, [("open", bridge)]) == [(1, times[0], times[-1], 440, 1)]
+    joined = _deliver(spark, queries.stream_update_storms, tmp_path, [("open", bridge)])
+    assert joined == [(1, times[0], times[-1], 440, 1)]
 
 
 def test_rows_synced_after_more_than_a_day_are_set_aside(spark, tmp_path):
