@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant
 from deskmeter.operators.differences import compare_versions
-from deskmeter.operators.joins import broadcast_if_small
+from deskmeter.operators.joins import broadcast_if_small, semi_join
 from deskmeter.plans.events import staff, status_writes
 from deskmeter.plans.metrics.durations import minute_columns
 from deskmeter.plans.metrics.rollup import METRIC_COLUMNS, ticket_metrics
@@ -104,7 +104,7 @@ def sla_targets_refresh(
 def merge_targets(table: KeyedTable, desk: Helpdesk, touched: DataFrame, **marks: str) -> DataFrame:
     """Recompute the clocks of the `touched` tickets, store those that differ, and return the differences."""
     fresh = clock_targets(desk.only_tickets(touched))
-    stored = table.read().join(touched, "ticket_id", "left_semi")
+    stored = semi_join(table.read(), touched, desk.busy_tickets(SLA_EVENTS))
     compared = compare_versions(stored, fresh, CLOCK_KEY, TARGET_COLUMNS)
     changes = materialize(compared.where(F.col("change_type") != "keep"))
     is_deleted = F.col("change_type") == "delete"

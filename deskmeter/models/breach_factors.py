@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import plus_seconds, to_seconds
 from deskmeter.functions.values import or_none_label
-from deskmeter.models.fitting import trait_encoder, traits
+from deskmeter.models.fitting import non_empty, trait_encoder, traits
 from deskmeter.operators.hot_keys import find_hot_keys
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.temporal import combine, overlap_join, versions
@@ -55,7 +55,7 @@ def sla_breach_drivers(spark: SparkSession, source: Source, as_of: datetime = DE
         cells.select("*", F.explode("traits").alias("trait"))
         .groupBy("sla_policy_id", "trait")
         .agg(F.sum("count").alias("clock_count"), F.sum(F.col("count") * F.col("label")).alias("breach_count"))
-        .join(_effects(cells), "trait", "left")
+        .join(_effects(non_empty(cells, "sla_breach_drivers")), "trait", "left")
         .fillna(0.0, "effect")
         .withColumn("factor", F.regexp_extract("trait", _POLICY_TRAIT, 1))
         .withColumn("level", F.regexp_extract("trait", _POLICY_TRAIT, 2))

@@ -30,12 +30,17 @@ def part_of_day(moment: str, hours: int) -> Column:
     return F.pmod(F.floor(to_seconds(moment) / (hours * HOUR)) * hours, F.lit(24))
 
 
+def non_empty(training: DataFrame, name: str) -> DataFrame:
+    """`training`, or an error that is easier to act on than the one from Spark ML."""
+    if training.isEmpty():
+        raise ValueError(f"{name} has no rows to learn from")
+    return training
+
+
 def fit_and_store(
     stages: Sequence[Estimator | Transformer], training: DataFrame, name: str, store: str | None
 ) -> PipelineModel:
     """Fit on `training`, save the model in a new folder under `<store>/<name>`, and return it as loaded from there."""
-    if training.isEmpty():
-        raise ValueError(f"{name} has no rows to learn from; choose a later training_end")
     path = f"{store or shared_folder(training.sparkSession) + '/models'}/{name}/{uuid.uuid4().hex}"
-    Pipeline(stages=list(stages)).fit(training).save(path)
+    Pipeline(stages=list(stages)).fit(non_empty(training, name)).save(path)
     return PipelineModel.load(path)

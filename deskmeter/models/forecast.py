@@ -12,6 +12,9 @@ from deskmeter.sources.helpdesk import Source, open_helpdesk
 # A day this many Poisson deviations above the first fit is an incident, and counts only up to there.
 _INCIDENT_DEVIATIONS = 4
 
+# A channel with a shorter past is forecast at its mean level.
+_MIN_TREND_DAYS = 56
+
 
 def ticket_volume_forecast(
     spark: SparkSession, source: Source, first_day: date = date(2024, 1, 17), days: int = 28
@@ -45,7 +48,8 @@ def _fit(series: DataFrame, observed: Column) -> DataFrame:
     """Add `fitted` to every day, from the days on which `observed` is not null. Windows hold daily rows only."""
     channel, time = Window.partitionBy("channel"), F.unix_date("day")
     level = F.try_divide("observed", "usual")
-    trend = F.regr_intercept(level, time).over(channel) + F.regr_slope(level, time).over(channel) * time
+    line = F.regr_intercept(level, time).over(channel) + F.regr_slope(level, time).over(channel) * time
+    trend = F.when(F.count(level).over(channel) >= _MIN_TREND_DAYS, line)
     return (
         series.withColumn("observed", observed)
         .withColumn("usual", F.avg("observed").over(Window.partitionBy(F.weekday("day"))))

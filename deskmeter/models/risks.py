@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import WEEK, day_of, instant, rounded_minutes, seconds_between
 from deskmeter.models.fitting import fit_and_store, trait_encoder, traits
-from deskmeter.operators.joins import salted_join
+from deskmeter.operators.joins import balanced_join, salted_join
 from deskmeter.operators.temporal import as_of_join
 from deskmeter.operators.timeline import reusable
 from deskmeter.plans.events import field_changes, last_write, status_writes, tickets
@@ -88,7 +88,7 @@ def _first_solves(desk: Helpdesk) -> DataFrame:
     writes = desk[HISTORY].where(F.col("field_name").isin("status", "group_id")).drop("synced_at")
     since_solve = seconds_between("solved_at", "updated")
     status = F.when(F.col("field_name") == "status", F.col("value"))
-    return (
+    described = materialize(
         salted_join(writes, solves, ["ticket_id"], desk.busy_tickets(HISTORY))
         .groupBy(*solves.columns)
         .agg(
@@ -97,13 +97,12 @@ def _first_solves(desk: Helpdesk) -> DataFrame:
             last_write("status", among=since_solve < 0)["value"].alias("solved_from"),
             F.min(F.when((status == "solved") & (since_solve == 0), F.col("user_id"))).alias("solver"),
         )
-        .join(desk[USERS], F.col("solver") == F.col("id"), "left")
-        .select(
-            "ticket_id",
-            "solved_at",
-            "label",
-            traits(channel="channel", group="group_id", solved_from="solved_from", solver_role="role"),
-        )
+    )
+    return balanced_join(described, desk[USERS].withColumnRenamed("id", "solver"), "solver", "left").select(
+        "ticket_id",
+        "solved_at",
+        "label",
+        traits(channel="channel", group="group_id", solved_from="solved_from", solver_role="role"),
     )
 
 

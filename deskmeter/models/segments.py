@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
+from deskmeter.models.fitting import non_empty
 from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.plans.metrics.durations import calendar_column
 from deskmeter.plans.metrics.rollup import ticket_metrics
@@ -28,7 +29,7 @@ def lifecycle_segments(
     metrics = ticket_metrics(open_helpdesk(spark, source), ScheduleMode.MULTIPLE, as_of)
     logarithms = [F.log1p(or_zero(name)).alias(name) for name in SEGMENT_MEASURES]
     points = materialize(metrics.select("ticket_id", *logarithms))
-    points = points.withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))
+    points = non_empty(points, "lifecycle_segments").withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))
     fits = (KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
-from deskmeter.operators.joins import broadcast_if_small
+from deskmeter.operators.joins import balanced_join, broadcast_if_small
 from deskmeter.operators.temporal import combine
 from deskmeter.sources.workspace import materialize, materialize_as_table
 
@@ -29,15 +29,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     left_before = None
     while left and left != left_before:
         onward = paths.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("onward"))
-        advanced = (
-            paths.where(~F.col("done"))
-            .join(onward, "root", "left")
-            .select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("steps") + or_zero("onward.steps")).alias("steps"),
-                F.coalesce("onward.done", F.lit(True)).alias("done"),
-            )
+        advanced = balanced_join(paths.where(~F.col("done")), onward, "root", "left").select(
+            "node",
+            F.coalesce("onward.root", "root").alias("root"),
+            (F.col("steps") + or_zero("onward.steps")).alias("steps"),
+            F.coalesce("onward.done", F.lit(True)).alias("done"),
         )
         left_before = left
         paths, left = _store(paths.where("done").unionByName(advanced), pending)

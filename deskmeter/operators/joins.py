@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import all_of
-from deskmeter.operators.hot_keys import HotKeys
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
 
 BROADCAST_ROWS_SETTING = "spark.deskmeter.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -35,6 +35,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotK
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `salted_join` that first looks for the hot keys of `rows`, which should therefore be cheap to read."""
+    return salted_join(rows, lookup, [key], find_hot_keys(rows, key, F.hash(*rows.columns)), how)
+
+
+def semi_join(rows: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows whose `hot.column` is among the distinct `keys`. Those of hot keys are picked without a shuffle."""
+    if not hot:
+        return rows.join(keys, hot.column, "left_semi")
+    hot_keys = broadcast_if_small(keys.where(hot.is_hot()), len(hot.values))
+    ordinary = rows.where(~hot.is_hot()).join(keys, hot.column, "left_semi")
+    return ordinary.union(rows.where(hot.is_hot()).join(hot_keys, hot.column, "left_semi"))
+
+
 def null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns in which null equals null."""
     renamed = {column: f"_other_{column}" for column in on}

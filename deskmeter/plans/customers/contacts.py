@@ -7,11 +7,11 @@ from deskmeter.functions.times import DAY, plus_seconds, seconds_between, to_sec
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.graph import find_roots
 from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.joins import salted_join
+from deskmeter.operators.joins import balanced_join
 from deskmeter.operators.timeline import Timeline, previous, running_sum
 from deskmeter.plans.events import status_writes, tickets
 from deskmeter.sources.helpdesk import Source, open_helpdesk
-from deskmeter.sources.schemas import HISTORY, TICKETS
+from deskmeter.sources.schemas import HISTORY
 from deskmeter.sources.workspace import materialize
 
 # What happens to a requester's look-back window, in the order in which it takes effect within one second.
@@ -68,8 +68,8 @@ def repeat_contacts(spark: SparkSession, source: Source, days: int = 7) -> DataF
 def followup_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Every ticket with the one that began its case, however many follow-ups back; nulls if its links form a cycle."""
     desk = open_helpdesk(spark, source)
-    links = desk[TICKETS].select(F.col("id").alias("node"), F.col("followup_of").alias("parent"))
-    roots = find_roots(links.join(desk[TICKETS].select(F.col("id").alias("parent")), "parent", "left_semi"))
+    links = tickets(desk, "followup_of").toDF("node", "parent")
+    roots = find_roots(balanced_join(links, tickets(desk).toDF("parent"), "parent"))
     # A ticket that reaches no root is a case of its own until the end, so that such tickets share no null key.
     members = materialize(
         tickets(desk, "created_at")
@@ -84,7 +84,7 @@ def followup_chains(spark: SparkSession, source: Source) -> DataFrame:
     cases = members.groupBy("root_id").agg(
         F.count("*").alias("case_size"), F.min(F.when(F.col("link_count") == 0, F.col("created_at"))).alias("began_at")
     )
-    described = salted_join(members, cases, ["root_id"], find_hot_keys(members, "root_id", F.col("ticket_id")))
+    described = balanced_join(members, cases, "root_id")
     has_root = F.col("link_count").isNotNull()
     return described.select(
         "ticket_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import minute_of_week, rounded_minutes, seconds_between
 from deskmeter.functions.values import or_zero
+from deskmeter.operators.joins import balanced_join
 from deskmeter.operators.temporal import combine, overlap_join
 from deskmeter.operators.timeline import Timeline, following, previous, running_count
 from deskmeter.plans.calendars import standard_hours
@@ -23,7 +24,8 @@ def next_reply_times(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("role").isin(CUSTOMER_ROLE, *STAFF_ROLES))
         .select(F.col("id").alias("user_id"), (F.col("role") == CUSTOMER_ROLE).alias("asks"))
     )
-    messages = desk[COMMENTS].where("public").select("ticket_id", "created", "id", "user_id").join(authors, "user_id")
+    public = desk[COMMENTS].where("public").select("ticket_id", "created", "id", "user_id")
+    messages = balanced_join(public, authors, "user_id")
     asks = F.col("asks")
     return (
         Timeline.of(messages, ["ticket_id"], ["created", "id"], desk.busy_tickets(COMMENTS))

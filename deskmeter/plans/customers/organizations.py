@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, month_start, to_seconds
 from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.joins import salted_join
+from deskmeter.operators.joins import balanced_join, salted_join
 from deskmeter.operators.temporal import stretches, with_span_start
 from deskmeter.plans.events import event_times, field_changes, tickets
 from deskmeter.plans.lifecycle.flow import reopen_cycles
@@ -64,4 +64,4 @@ def organization_waiting_spans(spark: SparkSession, source: Source, as_of: datet
 
 def _companies(desk: Helpdesk) -> DataFrame:
     members = desk[USERS].select(F.col("id").alias("requester_id"), "organization_id").dropna()
-    return tickets(desk, "requester_id").join(members, "requester_id").drop("requester_id")
+    return balanced_join(tickets(desk, "requester_id"), members, "requester_id").drop("requester_id")

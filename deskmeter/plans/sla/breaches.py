@@ -11,7 +11,8 @@ from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import salted_join
 from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_starts, clock_targets, with_targets
-from deskmeter.plans.sla.ledger import Ledger, schedule_profiles
+from deskmeter.plans.sla.horizons import schedule_profiles
+from deskmeter.plans.sla.ledger import Ledger
 from deskmeter.plans.sla.pauses import PAUSE_KEY
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk

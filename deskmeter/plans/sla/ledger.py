@@ -1,10 +1,7 @@
 """The ledger behind the published breach times.
 
-A clock is laid over the opening intervals of its ticket's first schedule, for as many weeks as its target and
-pauses can need. Each interval debits its minutes from the target, and each pause credits back the minutes that it
-shares with an interval. Daylight saving is decided once per week, on Monday 00:00 UTC.
-
-Instants are carried as seconds since the epoch, which keeps the arithmetic on the many ledger rows cheap.
+Each opening interval in a clock's horizon debits its minutes from the target, and each pause credits back the minutes
+that it shares with an interval.
 """
 
 from __future__ import annotations
@@ -13,41 +10,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import DAY, HOUR, MINUTE, MINUTES_PER_WEEK, WEEK, from_seconds, to_seconds
-from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import HotKeys
-from deskmeter.operators.joins import broadcast_if_small, salted_join
+from deskmeter.operators.joins import salted_join
 from deskmeter.operators.temporal import combine
 from deskmeter.operators.timeline import Timeline, running_sum
 from deskmeter.plans.calendars import wall_clock_hours
-from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
+from deskmeter.plans.sla.horizons import (
+    clock_weeks,
+    minute_in_week,
+    scheduled_clocks,
+    split_by_daylight_switch,
+    with_intervals,
+    with_time_offset,
+)
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
-from deskmeter.sources.schemas import DAYLIGHT, HISTORY, SCHEDULES, SLA_EVENTS, ZONES
+from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
 from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF
 
 
-def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The opening intervals ahead of each clock, week by week, in UTC minutes with daylight saving."""
-    desk = open_helpdesk(spark, source)
-    clocks = scheduled_clocks(desk, clock_targets(desk), pause_totals(pause_sessions(desk), as_of))
-    return with_intervals(desk, clock_weeks(desk, clocks)).select(
-        *CLOCK_KEY,
-        "schedule_id",
-        "week_number",
-        from_seconds(F.col("week") * WEEK).alias("start_of_week"),
-        "time_offset",
-        "start_minute",
-        "end_minute",
-        "clock_minute",
-    )
-
-
 def sla_time_left(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every debit (`mult` 1) and credit (`mult` -1) of every clock, with the minutes left after it."""
     desk = open_helpdesk(spark, source)
@@ -86,31 +73,10 @@ class Ledger:
         pauses = materialize(pauses)
         return cls(desk, materialize(scheduled_clocks(desk, targets, pause_totals(pauses, as_of))), pauses)
 
-    @property
-    def _busy(self) -> HotKeys:
-        return self.desk.busy_tickets(HISTORY, SLA_EVENTS)
-
-    @property
-    def _paused_clocks(self) -> DataFrame:
-        return self.clocks.where(F.col("total_paused").isNotNull())
-
     def entries(self) -> DataFrame:
         """All ledger rows, with their clock's columns."""
         return self._lay_out(self.clocks)
 
-    def _lay_out(self, clocks: DataFrame) -> DataFrame:
-        """The rows of `clocks`, which include all paused ones. Weeks are shuffled and unfold into intervals after."""
-        weeks = clock_weeks(self.desk, clocks)
-        paused_weeks = clock_weeks(self.desk, self._paused_clocks).join(self._pauses_by_week(), [*PAUSE_KEY, "week"])
-        order = ["week_number", "start_minute", "mult"]
-        return (
-            Timeline.of(combine(weeks, paused_weeks), CLOCK_KEY, order, self._busy, position=F.col("week") * WEEK)
-            .transform(lambda rows: _book(with_intervals(self.desk, rows)))
-            .scan(used=running_sum(F.col("counted_minutes") * F.col("mult")))
-            .rows()
-            .withColumn("time_left", F.col("target") - F.col("used"))
-        )
-
     def exhausted_clocks(self) -> DataFrame:
         """The clocks whose ledger runs out, with the earliest instant, `exhausted`, at which an entry says so.
 
@@ -119,19 +85,15 @@ class Ledger:
         """
         first_weeks = with_time_offset(self.desk, self.clocks.withColumn("week", F.col("first_week")))
         ahead = F.col("time_offset") * HOUR
-        local_start = F.greatest(_minute_in_week("started") * MINUTE + ahead, F.lit(0))
+        local_start = F.greatest(minute_in_week("started") * MINUTE + ahead, F.lit(0))
         is_plain = F.col("total_paused").isNull() & (local_start < WEEK)
-        mondays = _monday("first_week"), _monday("last_week")
-        switches = F.col("daylight_start").between(*mondays) | F.col("daylight_end").between(*mondays)
-
-        def plain_clocks(how: str) -> DataFrame:
-            return _join_daylight(self.desk, first_weeks.where(is_plain), switches, how)
+        steady, switching = split_by_daylight_switch(self.desk, first_weeks.where(is_plain))
+        others = first_weeks.where(~is_plain).union(switching).select(*self.clocks.columns)
 
         kept = [*TARGET_COLUMNS, "schedule_id", "total_paused"]
         hours = wall_clock_hours(self.desk)
-        steady = hours.open_before(plain_clocks("left_anti"), local_start, "spent")
+        steady = hours.open_before(steady, local_start, "spent")
         steady = hours.position_reaching(steady, F.col("spent") + F.col("target") * MINUTE, "local_end")
-        others = first_weeks.where(~is_plain).union(plain_clocks("left_semi")).select(*self.clocks.columns)
         return (
             self._lay_out(others)
             .where(F.col("time_left") <= 0)
@@ -140,6 +102,27 @@ class Ledger:
             .union(steady.select(*kept, F.col("week") * WEEK + F.col("local_end") - ahead))
         )
 
+    @property
+    def _busy(self) -> HotKeys:
+        return self.desk.busy_tickets(HISTORY, SLA_EVENTS)
+
+    @property
+    def _paused_clocks(self) -> DataFrame:
+        return self.clocks.where(F.col("total_paused").isNotNull())
+
+    def _lay_out(self, clocks: DataFrame) -> DataFrame:
+        """The rows of `clocks`, which include all paused ones. Weeks are shuffled and unfold into intervals after."""
+        weeks = clock_weeks(self.desk, clocks)
+        paused_weeks = clock_weeks(self.desk, self._paused_clocks).join(self._pauses_by_week(), [*PAUSE_KEY, "week"])
+        order = ["week_number", "start_minute", "mult"]
+        return (
+            Timeline.of(combine(weeks, paused_weeks), CLOCK_KEY, order, self._busy, position=F.col("week") * WEEK)
+            .transform(lambda rows: _book(with_intervals(self.desk, rows)))
+            .scan(used=running_sum(F.col("counted_minutes") * F.col("mult")))
+            .rows()
+            .withColumn("time_left", F.col("target") - F.col("used"))
+        )
+
     def _pauses_by_week(self) -> DataFrame:
         """Each pause once per week that it can touch within its clocks' horizon, so that they meet on equal keys."""
         horizons = self._paused_clocks.groupBy(*PAUSE_KEY).agg(
@@ -156,79 +139,6 @@ class Ledger:
         )
 
 
-def schedule_profiles(desk: Helpdesk) -> DataFrame:
-    """One row per schedule, with its `weekly_minutes`, zone and `standard_offset`; null for an unknown zone."""
-    profiles = (
-        desk[SCHEDULES]
-        .groupBy(F.col("id").alias("schedule_id"), "time_zone")
-        .agg(F.sum(F.col("end_time_utc") - F.col("start_time_utc")).alias("weekly_minutes"))
-        .join(desk[ZONES], "time_zone", "left")
-    )
-    return broadcast_if_small(profiles, desk.max_rows(SCHEDULES))
-
-
-def scheduled_clocks(desk: Helpdesk, targets: DataFrame, totals: DataFrame) -> DataFrame:
-    """The clocks that have a usable schedule, with the `first_week` and `last_week` since the epoch to lay out."""
-    weeks_needed = F.round((F.col("target") + or_zero("total_paused")) / F.col("weekly_minutes")).cast("long")
-    paused = F.coalesce(*(F.when(F.col("metric") == metric, F.col(metric)) for metric in PAUSING_METRICS))
-    per_metric = totals.groupBy("ticket_id").agg(
-        *(F.max(F.when(F.col("metric") == metric, F.col("total_paused"))).alias(metric) for metric in PAUSING_METRICS)
-    )
-    per_ticket = first_schedules(desk).join(per_metric, "ticket_id", "left")
-    return (
-        salted_join(targets, per_ticket, ["ticket_id"], desk.busy_tickets(SLA_EVENTS))
-        .withColumn("total_paused", paused)
-        .drop(*PAUSING_METRICS)
-        .join(schedule_profiles(desk), "schedule_id")
-        .where(F.col("standard_offset").isNotNull())
-        .withColumn("started", to_seconds("sla_applied_at"))
-        .withColumn("first_week", F.floor(F.col("started") / WEEK))
-        .withColumn("last_week", F.col("first_week") + weeks_needed + 1)
-    )
-
-
-def clock_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
-    """One row per scheduled clock and `week`, with the `time_offset` that holds in that week."""
-    return (
-        with_time_offset(desk, clocks.withColumn("week", F.explode(F.sequence("first_week", "last_week"))))
-        .withColumn("week_number", F.col("week") - F.col("first_week"))
-        .drop("time_zone", "standard_offset", "first_week", "last_week", "weekly_minutes")
-    )
-
-
-def with_time_offset(desk: Helpdesk, weeks: DataFrame) -> DataFrame:
-    """Add the hours by which the row's zone is ahead of UTC in its `week`."""
-    in_period = _monday("week").between(F.col("daylight_start"), F.col("daylight_end"))
-    offset = F.coalesce("daylight_offset", "standard_offset")
-    return _join_daylight(desk, weeks, in_period, "left").select(*weeks.columns, offset.alias("time_offset"))
-
-
-def _join_daylight(desk: Helpdesk, rows: DataFrame, condition: Column, how: str) -> DataFrame:
-    periods = desk[DAYLIGHT].select(
-        F.col("time_zone").alias("daylight_zone"),
-        to_seconds("daylight_start").alias("daylight_start"),
-        to_seconds("daylight_end").alias("daylight_end"),
-        "daylight_offset",
-    )
-    same_zone = F.col("time_zone") == F.col("daylight_zone")
-    return rows.join(broadcast_if_small(periods, desk.max_rows(DAYLIGHT)), same_zone & condition, how)
-
-
-def _monday(week: str) -> Column:
-    return F.col(week) * WEEK + DAY
-
-
-def with_intervals(desk: Helpdesk, weeks: DataFrame) -> DataFrame:
-    """Unfold clock weeks into opening intervals. `clock_minute` is where the clock starts to run in each."""
-    intervals = desk[SCHEDULES].select(F.col("id").alias("schedule_id"), "start_time", "end_time")
-    shift = F.col("time_offset") * (HOUR // MINUTE)
-    return (
-        weeks.join(broadcast_if_small(intervals, desk.max_rows(SCHEDULES)), "schedule_id")
-        .withColumns({"start_minute": F.col("start_time") - shift, "end_minute": F.col("end_time") - shift})
-        .withColumn("clock_minute", F.greatest("start_minute", _minute_in_week("started")))
-    )
-
-
 def _book(intervals: DataFrame) -> DataFrame:
     """Turn intervals into debits, and those that carry a pause into the credit for their common part."""
     is_debit = F.col("pause").isNull()
@@ -240,15 +150,10 @@ def _book(intervals: DataFrame) -> DataFrame:
         intervals.where(is_debit | meets_pause)
         .withColumns(
             {
-                "start_minute": F.greatest(start, _minute_in_week("pause")),
-                "end_minute": F.least(end, _minute_in_week("resume")),
+                "start_minute": F.greatest(start, minute_in_week("pause")),
+                "end_minute": F.least(end, minute_in_week("resume")),
                 "mult": F.when(is_debit, 1).otherwise(-1).cast("long"),
             }
         )
         .withColumn("counted_minutes", F.when(is_ahead, end - F.greatest(start, clock)).otherwise(0))
     )
-
-
-def _minute_in_week(seconds: str) -> Column:
-    """Minutes from the start of the row's week, truncated toward zero."""
-    return ((F.col(seconds) - F.col("week") * WEEK) / MINUTE).cast("long")

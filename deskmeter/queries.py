@@ -43,7 +43,8 @@ from deskmeter.plans.schedules.slices import schedule_validity_intervals, status
 from deskmeter.plans.sla.breaches import sla_breach_times, sla_dropped_clocks, sla_response_time_targets
 from deskmeter.plans.sla.clocks import sla_clock_starts, sla_metric_by_ticket, sla_targets_as_applied
 from deskmeter.plans.sla.due_times import sla_deadline_drift, sla_due_times_precise
-from deskmeter.plans.sla.ledger import sla_business_intervals, sla_time_left
+from deskmeter.plans.sla.horizons import sla_business_intervals
+from deskmeter.plans.sla.ledger import sla_time_left
 from deskmeter.plans.sla.outcomes import sla_at_risk_queue, sla_attainment_weekly, sla_breach_attribution, sla_outcomes
 from deskmeter.plans.sla.pauses import sla_pause_sessions, sla_pause_totals
 from deskmeter.plans.teams.agents import agent_peak_load, agent_scorecard, agent_work_sessions, review_sample

@@ -70,6 +70,10 @@ class CommitLog:
             return names
         return [f"{name}/{rest}" for name in names for rest in self.subfolders(f"{folder}/{name}", depth - 1)]
 
+    def size(self, folder: str) -> int:
+        """The bytes in one of the table's folders."""
+        return self._files.getContentSummary(self._path(f"{self.location}/{folder}")).getLength()
+
     def _exists(self, number: int) -> bool:
         return self._files.exists(self._manifest(number))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, to_seconds
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
+from deskmeter.operators.joins import semi_join
 from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, SCHEMAS, TICKETS, SchemaError, schema_faults
 
 
@@ -68,13 +69,13 @@ class Helpdesk:
         return self[table].where(F.col(ARRIVAL_TIMES[table]) >= instant(moment))
 
     def only_tickets(self, tickets: DataFrame) -> Helpdesk:
-        """The rows that belong to the `ticket_id`s of `tickets`."""
+        """The rows that belong to the distinct `ticket_id`s in `tickets`."""
 
         def read(table: str) -> DataFrame:
             if table == TICKETS:
                 return self[table].join(tickets.select(F.col("ticket_id").alias("id")), "id", "left_semi")
             if table in EVENT_TIMES:
-                return self[table].join(tickets, "ticket_id", "left_semi")
+                return semi_join(self[table], tickets, self.busy_tickets(table))
             return self[table]
 
         return Helpdesk(read, part_of=self)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from deskmeter.sources.commits import Commit, CommitLog
 
-# How many writes may pile up before they are rewritten as one.
+# How many writes may pile up before the small ones among them are rewritten as one.
 _MAX_LAYERS = 8
 
 
@@ -48,6 +48,14 @@ class StoredTable:
         schema = StructType.fromJson(self._commit.schema).toNullable()
         return self._spark.read.schema(schema).parquet(*map(self._path, folders), recursiveFileLookup=True)
 
+    def _first_small(self, folders: Sequence[str]) -> int:
+        """From which of these writes on to rewrite. An older one joins in only if the newer ones rival its size."""
+        sizes = [self._log.size(folder) for folder in folders]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return first
+
     def _publish(self, schema: StructType, contents: Any, marks: dict[str, Any]) -> None:
         commit = Commit(self._commit.number + 1 if self._commit else 1, schema.jsonValue(), contents, marks)
         self._log.add(commit)
@@ -63,12 +71,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        base, *layers = self._contents()
-        rows = self._read(base["rows"])
-        for layer in layers:
-            kept = rows.join(self._read(*layer["replaces"]).select(*self.key), self.key, "left_anti")
-            rows = self._read(layer["rows"]).unionByName(kept)
-        return rows
+        return self._overlay(self._contents())
 
     def base_folder(self) -> str:
         """The folder that the last `replace` wrote."""
@@ -83,11 +86,26 @@ class KeyedTable(StoredTable):
         if not self.exists:
             self.replace(rows, **marks)
             return
+        layers = [*self._contents(), self._write_layer(rows, remove)]
+        self._publish(rows.schema, layers, marks)
+        if len(layers) > _MAX_LAYERS:
+            first = self._first_small([layer["rows"] for layer in layers])
+            merged = self._write_layer(self._overlay(layers[first:]), self._replaced(layers[first:]) if first else None)
+            self._publish(rows.schema, [*layers[:first], merged], marks)
+
+    def _write_layer(self, rows: DataFrame, remove: DataFrame | None) -> dict[str, Any]:
         added = self._write(rows)
-        replaces = [added] if remove is None else [added, self._write(remove.select(*self.key).distinct())]
-        self._publish(rows.schema, [*self._contents(), {"rows": added, "replaces": replaces}], marks)
-        if len(self._contents()) > _MAX_LAYERS:
-            self.replace(self.read(), **marks)
+        removed = [] if remove is None else [self._write(remove.select(*self.key).distinct())]
+        return {"rows": added, "replaces": [added, *removed]}
+
+    def _replaced(self, layers: Sequence[dict[str, Any]]) -> DataFrame:
+        return self._read(*(folder for layer in layers for folder in layer["replaces"])).select(*self.key)
+
+    def _overlay(self, layers: Sequence[dict[str, Any]]) -> DataFrame:
+        rows = self._read(layers[0]["rows"])
+        for layer in layers[1:]:
+            rows = self._read(layer["rows"]).unionByName(rows.join(self._replaced([layer]), self.key, "left_anti"))
+        return rows
 
 
 class FolderTable(StoredTable):
@@ -118,11 +136,15 @@ class FolderTable(StoredTable):
         self._add(kept, rows, marks)
 
     def append(self, rows: DataFrame, **marks: Any) -> None:
-        """Add `rows`. Folders that have gathered many small writes are rewritten on the way."""
-        kept = self.folders()
-        crowded = [folder for folder, writes in kept.items() if len(writes) >= _MAX_LAYERS]
-        if crowded:
-            kept = kept | dict.fromkeys(crowded, [self._write_folders(self.read(crowded))])
+        """Add `rows`. In folders that have gathered many writes, the small ones are rewritten as one on the way."""
+        kept, small = dict(self.folders()), {}
+        for folder, writes in kept.items():
+            if len(writes) >= _MAX_LAYERS:
+                paths = [f"{write}/{folder}" for write in writes]
+                small[folder] = paths[self._first_small(paths) :]
+        if small:
+            merged = self._write_folders(self._read(*(path for paths in small.values() for path in paths)))
+            kept |= {folder: [*kept[folder][: -len(paths)], merged] for folder, paths in small.items()}
         self._add(kept, rows, marks)
 
     def _add(self, kept: dict[str, list[str]], rows: DataFrame, marks: dict[str, Any]) -> None:
@@ -132,5 +154,8 @@ class FolderTable(StoredTable):
         self._publish(rows.schema, {"folders": kept | filled, "last": write}, marks)
 
     def _write_folders(self, rows: DataFrame) -> str:
-        # Rebalancing gathers small folders into few files and splits large ones over many tasks.
-        return self._write(rows.withColumns(self._folder_by).hint("rebalance", *self._folder_by), *self._folder_by)
+        return self._write(self._arrange(rows.withColumns(self._folder_by)), *self._folder_by)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather small folders into few files and split large ones over many tasks."""
+        return rows.hint("rebalance", *self._folder_by)

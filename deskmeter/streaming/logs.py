@@ -58,3 +58,7 @@ class TableLog(_Log):
     def tables(self, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """All logged rows of each table, with the columns of its stream."""
         return {name: self.read([f"table={name}"]).select(*rows.columns) for name, rows in streams.items()}
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Each task reads from one table only, so the rows need no shuffle."""
+        return rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, rounded_minutes, to_seconds
 from deskmeter.operators.hot_keys import find_hot_keys
+from deskmeter.operators.joins import semi_join
 from deskmeter.operators.temporal import combine, next_event_join
 from deskmeter.plans.events import staff_replies
 from deskmeter.plans.sla.breaches import breach_times
@@ -64,8 +65,8 @@ def stream_reply_breach_alerts(
 
     def apply(comments: DataFrame, _number: int) -> None:
         replies = materialize(staff_replies(desk, comments).select("ticket_id", "at"))
-        touched = replies.select("ticket_id").distinct()
-        clocks.merge(_with_replies(clocks.read().join(touched, "ticket_id", "left_semi"), replies))
+        touched = materialize(_with_replies(clocks.read(), replies))
+        clocks.merge(touched)
         newest = comments.where(F.col("created") <= instant(as_of)).agg(F.max("created")).first()[0]
         _advance(alerts, clocks.read(), newest or datetime.min, touched)
 
@@ -75,19 +76,20 @@ def stream_reply_breach_alerts(
 
 
 def _with_replies(clocks: DataFrame, replies: DataFrame) -> DataFrame:
-    events = replies.union(clocks.select("ticket_id", "sla_start_time"))
-    busy = find_hot_keys(events, "ticket_id", to_seconds("at"))
-    answered = next_event_join(clocks, F.col("sla_start_time"), replies, ["ticket_id"], busy, "answered_at")
+    """The clocks of the tickets that have `replies`, with `replied_at` moved up where one of these came sooner."""
+    busy = find_hot_keys(replies.union(clocks.select("ticket_id", "sla_start_time")), "ticket_id", to_seconds("at"))
+    touched = semi_join(clocks, replies.select("ticket_id").distinct(), busy)
+    answered = next_event_join(touched, F.col("sla_start_time"), replies, ["ticket_id"], busy, "answered_at")
     return answered.withColumn("replied_at", F.least("replied_at", "answered_at")).drop("answered_at")
 
 
 def _advance(alerts: KeyedTable, clocks: DataFrame, time: datetime, touched: DataFrame | None = None) -> None:
-    """Move the stream's time forward, judging the deadlines that it passes and, again, those of `touched` tickets."""
+    """Move the stream's time forward, settling the deadlines that it passes and, anew, the `touched` clocks."""
     before = datetime.fromisoformat(alerts.marks["time"]) if alerts.exists else datetime.min
     now, deadline = max(before, time), F.col("breach_time")
-    judged = clocks.where((deadline >= instant(before)) & (deadline < instant(now)))
+    due = clocks.where((deadline >= instant(before)) & (deadline < instant(now)))
     if touched is not None:
-        judged = judged.unionByName(clocks.where(deadline < instant(before)).join(touched, "ticket_id", "left_semi"))
+        due = due.unionByName(touched.where(deadline < instant(before)))
     in_time = (F.col("replied_at") <= deadline).eqNullSafe(True)
-    raised = judged.where(~in_time).select(*CLOCK_KEY, "breach_time", "replied_at")
-    alerts.merge(raised, remove=judged.where(in_time), time=now.isoformat())
+    raised = due.where(~in_time).select(*CLOCK_KEY, "breach_time", "replied_at")
+    alerts.merge(raised, remove=due.where(in_time), time=now.isoformat())

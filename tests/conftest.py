@@ -2,15 +2,16 @@
 
 import os
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from deskmeter import cli
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.session import build_session
 from tests.made_up import awkward_helpdesk, write_source
+from tests.overlap import Overlapped
 from tests.stops import Stops
 
 # Test inputs are tiny, so the time goes into planning, and quick compilation beats thorough compilation.
@@ -58,31 +59,31 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def _background() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
-
+def stops() -> Iterator[Stops]:
+    """Lets a test stop a job midway."""
+    with pytest.MonkeyPatch.context() as patch:
+        yield Stops(patch)
 
-@pytest.fixture
-def concurrently(request: pytest.FixtureRequest, _background: tuple) -> Callable[[Callable[..., None]], None]:
-    """Run a check with the parameters of the current test, while already running it with those of the next ones.
 
-    Spark plans a query on one thread, so this makes use of the other cores.
-    """
-    pool, started = _background
+@pytest.fixture(scope="session")
+def command_line(spark: SparkSession) -> Iterator[Callable[[list[str]], None]]:
+    """The command line's entry point, running on the tests' session."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cli, "build_session", lambda: spark)
+        yield cli.main
 
-    def run(check: Callable[..., None]) -> None:
-        for item in request.session.items:
-            if item.function is request.function and item.nodeid not in started:
-                started[item.nodeid] = pool.submit(check, **item.callspec.params)
-        started[request.node.nodeid].result()
 
-    return run
+@pytest.fixture(scope="session", autouse=True)
+def overlapped(request: pytest.FixtureRequest) -> Iterator[Overlapped]:
+    """Runs the tests that are marked `overlap`."""
+    runner = Overlapped(request)
+    yield runner
+    runner.close()
 
 
-@pytest.fixture(scope="module")
-def stops() -> Iterator[Stops]:
-    """Lets a test stop a job midway."""
-    with pytest.MonkeyPatch.context() as patch:
-        yield Stops(patch)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Take the outcome of a test that is marked `overlap` from its run in the background."""
+    if not pyfuncitem.get_closest_marker("overlap"):
+        return None
+    pyfuncitem.funcargs["overlapped"].wait_for(pyfuncitem)
+    return True

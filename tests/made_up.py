@@ -136,6 +136,7 @@ class _AwkwardHelpdesk:
         for ticket in range(1, ticket_count + 1):
             self._add_ticket(ticket, ticket_count)
             self._add_message(ticket, ticket_count)
+        self._add_withdrawn_clocks(ticket_count + 1)
         for rows in self.tables.values():
             chance.shuffle(rows)
 
@@ -181,6 +182,13 @@ class _AwkwardHelpdesk:
                 instance = self.pick([1, self.chance.randint(0, 3 + count // 4)])
                 self._add(SLA_EVENTS, ticket, self.pick(_METRICS), instance, time, self.pick([1, 1, 1, 2, 2, 9, None]))
 
+    def _add_withdrawn_clocks(self, ticket: int) -> None:
+        """Clocks that have a target until a very late row shows that their priority had been cleared."""
+        prioritized, cleared = _EDGES[:2]
+        self.tables[HISTORY].append((ticket, "priority", "low", prioritized, None, prioritized))
+        self.tables[HISTORY].append((ticket, "priority", None, cleared, None, DEFAULT_AS_OF))
+        self.tables[SLA_EVENTS] += [(ticket, metric, 1, cleared, 1, cleared) for metric in _METRICS]
+
     def _add_message(self, message: int, ticket_count: int) -> None:
         created = self.pick(["2024-02-01T09:30:00Z"] * 5 + ["2023-02-29T00:00:00Z", "2024-02-01", 5, None])
         body = {"created_at": created, "requester_id": self.pick([6, 6, -7, None, "6", 1.5]), "subject": "é\n\"x\""}

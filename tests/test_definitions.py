@@ -11,6 +11,8 @@ from deskmeter import queries
 from deskmeter.definitions import defined_names
 from tests.comparison import assert_matches_definition
 
+pytestmark = pytest.mark.overlap
+
 DEFINED = sorted(set(defined_names()) & set(queries.__all__))
 
 _ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython")
@@ -18,18 +20,19 @@ _WINDOW_WITHOUT_KEY = re.compile(r"windowspecdefinition\((specifiedwindowframe|[
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_on_sample_helpdesk(spark, sample_data, tmp_path, concurrently, name):
-    concurrently(lambda name: _check(spark, name, str(sample_data / "sf0.001"), tmp_path))
+def test_matches_on_sample_helpdesk(spark, sample_data, tmp_path, name):
+    _check(spark, name, str(sample_data / "sf0.001"), tmp_path)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_on_awkward_rows_with_hot_keys_split(spark_at_scale, awkward, tmp_path, concurrently, name):
-    concurrently(lambda name: _check(spark_at_scale, name, awkward, tmp_path))
+def test_matches_on_awkward_rows_with_hot_keys_split(spark_at_scale, awkward, tmp_path, name):
+    _check(spark_at_scale, name, awkward, tmp_path)
 
 
 def _check(spark: SparkSession, name: str, source: str, folder: Path) -> None:
     query = getattr(queries, name)
-    options = {"store": str(folder / name)} if "store" in inspect.signature(query).parameters else {}
+    own_places = {"store": str(folder), "schema": folder.name}
+    options = {option: place for option, place in own_places.items() if option in inspect.signature(query).parameters}
     result = query(spark, source, **options)
     assert_matches_definition(result, name, source)
     plan = result._jdf.queryExecution().executedPlan().toString()

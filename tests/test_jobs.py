@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from deskmeter import queries
-from deskmeter.cli import main
 from deskmeter.definitions import definition
 from deskmeter.jobs.backfill import wait_snapshots
 from deskmeter.jobs.compaction import compacted_history
@@ -21,32 +20,33 @@ from deskmeter.sources.stored import KeyedTable
 from tests.comparison import assert_matches_definition, rows_of, run_sql
 from tests.made_up import add_delivery, at, awkward_helpdesk, write_source
 
+pytestmark = pytest.mark.overlap
+
 NOON = at("2024-01-01 12:00")
 
 
-@pytest.fixture(scope="module")
-def first_known(tmp_path_factory):
+def _first_known(folder: Path) -> str:
     """The awkward helpdesk as it was known at the first sync."""
     tables = {
         table: [row for row in rows if table not in ARRIVAL_TIMES or row[-1] < DEFAULT_FIRST_SYNC]
         for table, rows in awkward_helpdesk().items()
     }
-    return write_source(tmp_path_factory.mktemp("first_known"), tables)
+    return write_source(folder / "first_known", tables)
 
 
 def _by_key(statement: str, source: str, *key: str) -> dict[tuple, dict]:
     return {tuple(row[name] for name in key): row for row in run_sql(statement, source).to_pylist()}
 
 
-def test_publishing_resumes_without_rebuilding(spark, awkward, tmp_path, stops):
+def test_publishing_resumes_without_rebuilding(spark, awkward, tmp_path, stops, command_line):
     command = ["publish", "--source", awkward, "--store", str(tmp_path), "--schema", "resumed"]
     command += ["--mode", "single", "--as-of", "2024-02-15"]
     with stops.at_commit(str(tmp_path), 4):
-        main(command)
+        command_line(command)
     assert [table.name for table in spark.catalog.listTables("resumed") if not table.isTemporary] == ["reply_time"]
     finished = spark.table("resumed.reply_time").inputFiles()
 
-    main(command)
+    command_line(command)
     assert spark.table("resumed.reply_time").inputFiles() == finished
     for view, name in {
         "reply_time": "reply_time_single",
@@ -131,7 +131,8 @@ def test_compacting_the_compacted_history_in_place_removes_nothing(spark, awkwar
     assert_matches_definition(stored, "stream_history_ingest", awkward)
 
 
-def test_metrics_refresh_equals_a_rebuild_and_can_be_replayed(spark, awkward, first_known, tmp_path, stops):
+def test_metrics_refresh_equals_a_rebuild_and_can_be_replayed(spark, awkward, tmp_path, stops):
+    first_known = _first_known(tmp_path)
     statement = definition("ticket_metrics_multi")
     old = _by_key(statement.replace("2024-02-15", "2024-02-01"), first_known, "ticket_id")
     expected = {
@@ -157,7 +158,8 @@ def test_metrics_refresh_notices_changed_roles(spark, awkward, tmp_path, stops):
     assert_matches_definition(refreshed.drop("change_type"), "ticket_metrics_multi", promoted)
 
 
-def test_targets_refresh_reports_the_difference_between_two_rebuilds(spark, awkward, first_known, tmp_path, stops):
+def test_targets_refresh_reports_how_two_rebuilds_differ(spark_at_scale, awkward, tmp_path, stops):
+    first_known = _first_known(tmp_path)
     old, new = (_by_key(definition("sla_metric_by_ticket"), source, *CLOCK_KEY) for source in (first_known, awkward))
     expected = [
         (
@@ -172,10 +174,10 @@ def test_targets_refresh_reports_the_difference_between_two_rebuilds(spark, awkw
 
     store = str(tmp_path)
     with stops.at_commit(store, 2):
-        queries.sla_targets_refresh(spark, awkward, store)
-    assert sorted(rows_of(queries.sla_targets_refresh(spark, awkward, store))) == expected
-    assert queries.sla_targets_refresh(spark, awkward, store).isEmpty()
-    stored = KeyedTable(spark, f"{store}/sla_metric_by_ticket", CLOCK_KEY).read()
+        queries.sla_targets_refresh(spark_at_scale, awkward, store)
+    assert sorted(rows_of(queries.sla_targets_refresh(spark_at_scale, awkward, store))) == expected
+    assert queries.sla_targets_refresh(spark_at_scale, awkward, store).isEmpty()
+    stored = KeyedTable(spark_at_scale, f"{store}/sla_metric_by_ticket", CLOCK_KEY).read()
     assert_matches_definition(stored, "sla_metric_by_ticket", awkward)
 
 

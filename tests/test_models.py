@@ -16,6 +16,8 @@ from deskmeter.sources.schemas import HISTORY, TICKETS
 from tests.comparison import assert_same_table, frame, rows_of, run_sql
 from tests.made_up import at
 
+pytestmark = pytest.mark.overlap
+
 _DECIDED = f"SELECT * FROM ({definition('sla_outcomes')}) WHERE outcome <> 'active'"
 
 # For each supervised model, the rows that it must score and their true outcomes.
@@ -67,22 +69,16 @@ REQUIRED_ACCURACY = {
 
 @pytest.mark.parametrize("on_sample", [True, False], ids=["sample", "awkward"])
 @pytest.mark.parametrize("name", HELD_OUT)
-def test_stored_model_scores_all_held_out_rows(
-    spark, spark_at_scale, sample_data, awkward, tmp_path, concurrently, name, on_sample
-):
-    def check(name, on_sample):
-        session, source = (spark, str(sample_data / "sf0.01")) if on_sample else (spark_at_scale, awkward)
-        store = tmp_path / f"{name}-{on_sample}"
-        scored = getattr(queries, name)(session, source, str(store)).toArrow()
-        *_, truth, prediction = scored.column_names
-        assert_same_table(scored.drop_columns(prediction), run_sql(HELD_OUT[name], source))
-        assert list(store.glob("*/*/stages"))
-        rows = scored.to_pandas()
-        assert rows[prediction].notna().all()
-        measure, required = REQUIRED_ACCURACY[name]
-        assert not on_sample or measure(rows[truth], rows[prediction]) >= required
-
-    concurrently(check)
+def test_stored_model_scores_all_held_out_rows(spark, spark_at_scale, sample_data, awkward, tmp_path, name, on_sample):
+    session, source = (spark, str(sample_data / "sf0.01")) if on_sample else (spark_at_scale, awkward)
+    scored = getattr(queries, name)(session, source, str(tmp_path)).toArrow()
+    *_, truth, prediction = scored.column_names
+    assert_same_table(scored.drop_columns(prediction), run_sql(HELD_OUT[name], source))
+    assert list(tmp_path.glob("*/*/stages"))
+    rows = scored.to_pandas()
+    assert rows[prediction].notna().all()
+    measure, required = REQUIRED_ACCURACY[name]
+    assert not on_sample or measure(rows[truth], rows[prediction]) >= required
 
 
 def test_a_model_without_training_rows_says_so(spark, awkward):

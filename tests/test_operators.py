@@ -25,6 +25,8 @@ from deskmeter.operators.weekly_hours import WeeklyHours
 from tests.comparison import frame, rows_of
 from tests.made_up import at
 
+pytestmark = pytest.mark.overlap
+
 
 @pytest.mark.parametrize("hot", [HotKeys("key"), HotKeys("key", (1, 2), (3.0, 4.0, 4.0, 20.0, 21.0, 500.0))])
 def test_scans_give_the_same_result_whole_and_in_pieces(spark, hot):

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmeter import queries
-from deskmeter.cli import main
 from deskmeter.sources.commits import ConcurrentWriteError
 from deskmeter.sources.helpdesk import Helpdesk, check_schemas
 from deskmeter.sources.schemas import ASSIGNMENTS, USERS, ZONES, SchemaError
@@ -56,8 +55,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in materialize_as_table(session.range(3)).inputFiles())
 
 
-def test_keyed_table_follows_a_dictionary_through_many_merges(spark, tmp_path):
-    expected = {}
+@pytest.mark.overlap
+@pytest.mark.parametrize("first_rows", [0, 20_000])
+def test_keyed_table_follows_a_dictionary_and_spares_a_large_base(spark, tmp_path, first_rows):
+    expected = {key: key for key in range(first_rows)}
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.merge(frame(spark, list(expected.items()), PAIRS))
+    base = table.base_folder()
     for step in range(11):
         changed, removed = {step % 4: step, 100 + step: None}, [(step + 1) % 4, 98 + step]
         table = KeyedTable(spark, str(tmp_path), ["key"])
@@ -67,8 +71,10 @@ def test_keyed_table_follows_a_dictionary_through_many_merges(spark, tmp_path):
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert sorted(rows_of(reopened.read())) == sorted(expected.items())
     assert reopened.marks == {"step": 10}
+    assert (reopened.base_folder() == base) == bool(first_rows)
 
 
+@pytest.mark.overlap
 def test_folder_table_keeps_all_rows_while_it_merges_small_writes(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), {"part": F.col("key")})
     for step in range(10):
@@ -87,15 +93,16 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert KeyedTable(spark, str(tmp_path)).read().count() == 1
 
 
-def test_command_line_runs_a_query_with_parameters(spark, awkward, tmp_path):
+def test_command_line_runs_a_query_with_parameters(spark, awkward, tmp_path, command_line):
     output = str(tmp_path / "out")
-    main(["run", "daily_backlog", "--source", awkward, "--set", "as_of=2023-11-02T01:00+02:00", "--output", output])
+    setting = "as_of=2023-11-02T01:00+02:00"
+    command_line(["run", "daily_backlog", "--source", awkward, "--set", setting, "--output", output])
     assert str(spark.read.parquet(output).agg(F.max("backlog_date")).first()[0]) == "2023-11-01"
 
 
-def test_command_line_lists_queries_and_rejects_unknown_parameters(awkward, capsys):
-    main(["list"])
+def test_command_line_lists_queries_and_rejects_unknown_parameters(awkward, capsys, command_line):
+    command_line(["list"])
     assert "review_sample(size, seed)" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        main(["run", "review_sample", "--source", awkward, "--set", "colour=red"])
+        command_line(["run", "review_sample", "--source", awkward, "--set", "colour=red"])
     assert "no parameter 'colour'" in capsys.readouterr().err

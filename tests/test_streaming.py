@@ -12,26 +12,23 @@ from deskmeter.streaming.logs import MonthlyLog
 from tests.comparison import assert_matches_definition, rows_of
 from tests.made_up import add_delivery, at, awkward_helpdesk
 
+pytestmark = pytest.mark.overlap
+
 STREAMS = [name for name in queries.__all__ if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_path, stops, concurrently, name):
-    def check(name):
-        stream, folder, store = getattr(queries, name), tmp_path / name, str(tmp_path / name / "store")
-        only_comments = name == "stream_reply_breach_alerts"
-        first, *later = _deliveries([COMMENTS] if only_comments else [TICKETS, *EVENT_TIMES])
-        source = add_delivery(folder, first)
-        stream(spark, source, store)
-        for delivery in later:
-            add_delivery(folder, delivery)
-        with stops.at_commit(store, 1, completed=True):
-            stream(spark, source, store, Pace(files_per_batch=1))
+def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_path, stops, name):
+    stream, store, file_by_file = getattr(queries, name), str(tmp_path / "store"), Pace(files_per_batch=1)
+    first, *later = _deliveries([COMMENTS] if name == "stream_reply_breach_alerts" else [TICKETS, *EVENT_TIMES])
+    source = add_delivery(tmp_path, first)
+    stream(spark, source, store)
+    for delivery in later:
+        add_delivery(tmp_path, delivery)
+    for _ in range(2):
         with stops.at_commit(store, 1, completed=True):
-            stream(spark, source, store, Pace(files_per_batch=1))
-        assert_matches_definition(stream(spark, source, store, Pace(files_per_batch=1)), name, awkward)
-
-    concurrently(check)
+            stream(spark, source, store, file_by_file)
+    assert_matches_definition(stream(spark, source, store, file_by_file), name, awkward)
 
 
 def _deliveries(streamed):

@@ -22,12 +22,13 @@ from deskmeter.sources.schemas import (
 from tests.comparison import rows_of
 from tests.made_up import at, office_hours, schedule_rows, write_source
 
+pytestmark = pytest.mark.overlap
+
 AGENT, CUSTOMER = 1, 2
 SYNCED = at("2024-01-31")
 
 
-@pytest.fixture(scope="module")
-def source(tmp_path_factory):
+def _source(folder):
     history = [
         (1, "priority", "high", "2024-01-05 16:00", CUSTOMER),
         (1, "status", "new", "2024-01-05 16:00", CUSTOMER),
@@ -69,10 +70,12 @@ def source(tmp_path_factory):
         SLA_EVENTS: [(ticket, metric, 1, at(time), 1, SYNCED) for ticket, metric, time in events],
         POLICIES: [(1, metric, "high", target, business, at("2023-01-01")) for metric, target, business in targets],
     }
-    return write_source(tmp_path_factory.mktemp("worked"), tables)
+    return write_source(folder, tables)
 
 
-def test_metrics_across_schedules(spark, source):
+def test_metrics_across_schedules(spark, tmp_path):
+    source = _source(tmp_path)
+    spark = spark.newSession()
     solved, waiting, empty = sorted(rows_of(queries.ticket_metrics_multi(spark, source, at("2024-01-10 15:00"))))
     assert solved[:5] == (1, 0, None, 1, 1)
     assert solved[12:] == (3930, 90, 3990, 150, 4440, 600, 60, 60, 4350, 510, 0, 0)
@@ -84,14 +87,16 @@ def test_metrics_across_schedules(spark, source):
     assert all(spark.catalog.tableExists(view) for view in views)
 
 
-def test_a_single_schedule_is_the_one_strictly_before_each_event(spark, source):
+def test_a_single_schedule_is_the_one_strictly_before_each_event(spark, tmp_path):
+    source = _source(tmp_path)
     solved, waiting, empty = sorted(rows_of(queries.ticket_metrics_single(spark, source, at("2024-01-10 15:00"))))
     assert solved[12:] == (3930, 90, 3990, 150, 4440, 4440, 60, 60, 4350, 4350, 0, 0)
     assert waiting[18:] == (0, None, 1050, None, 1050, None)
     assert empty[18:] == (0, None, 0, None, 0, None)
 
 
-def test_published_breaches_switch_offset_weekly_and_take_the_earliest_ledger_entry(spark, source):
+def test_published_breaches_switch_offset_weekly_and_take_the_earliest_ledger_entry(spark, tmp_path):
+    source = _source(tmp_path)
     # Agent work: 120 - 60 on Friday - 480 on Monday + 90 for the pause that ends at 11:00 leaves -330, or 05:30.
     assert sorted(rows_of(queries.sla_breach_times(spark, source).select("ticket_id", "metric", "breach_time"))) == [
         (1, "agent_work_time", at("2024-01-08 05:30")),
@@ -101,7 +106,8 @@ def test_published_breaches_switch_offset_weekly_and_take_the_earliest_ledger_en
     ]
 
 
-def test_precise_deadlines_stop_for_every_pause_and_switch_offset_at_once(spark, source):
+def test_precise_deadlines_stop_for_every_pause_and_switch_offset_at_once(spark, tmp_path):
+    source = _source(tmp_path)
     assert sorted(rows_of(queries.sla_due_times_precise(spark, source).select("ticket_id", "metric", "due_at"))) == [
         (1, "agent_work_time", at("2024-01-08 11:30")),
         (1, "first_reply_time", at("2024-01-08 09:30")),
