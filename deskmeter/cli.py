@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", parents=[shared], help="build, store and publish the metric tables")
     publish.add_argument("--schema", default=DEFAULT_SCHEMA, help="catalog schema for the views")
     publish.add_argument("--mode", type=ScheduleMode, choices=list(ScheduleMode), default=ScheduleMode.MULTIPLE)
-    publish.add_argument("--as-of", type=utc_time, required=True, help="UTC time at which running stretches end")
+    publish.add_argument("--as-of", type=_utc_time, required=True, help="UTC time at which running stretches end")
     publish.add_argument("--store", help="folder for the tables; by default one under spark.checkpoint.dir")
     publish.set_defaults(command=_publish)
 
@@ -48,12 +48,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def utc_time(text: str) -> datetime:
+def _utc_time(text: str) -> datetime:
     """Parse an ISO date or time. One without an offset is UTC."""
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _flag(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError("expected true or false")
+    return text == "true"
+
+
 def _publish(options: argparse.Namespace) -> None:
     spark = build_session()
     counts = publish_all_metrics(spark, options.source, options.schema, options.mode, options.as_of, options.store)
@@ -86,7 +92,7 @@ def _parameter(query: Callable, setting: str) -> tuple[str, object]:
     known = _optional_parameters(query)
     if name not in known:
         raise argparse.ArgumentTypeError(f"{query.__name__} has no parameter {name!r}; it takes {list(known)}")
-    parsers = {datetime: utc_time, date: date.fromisoformat, Pace: lambda interval: Pace(interval=interval)}
+    parsers = {datetime: _utc_time, date: date.fromisoformat, bool: _flag, Pace: lambda every: Pace(interval=every)}
     try:
         return name, parsers.get(known[name], known[name])(text)
     except ValueError as error:

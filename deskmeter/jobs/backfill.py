@@ -14,8 +14,8 @@ from deskmeter.plans.events import field_timeline, field_writes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.sources.stored import FolderTable
-from deskmeter.sources.workspace import materialize, new_folder
 from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED, WAITS
+from deskmeter.workspace import materialize, new_folder
 
 
 def wait_times_backfill(

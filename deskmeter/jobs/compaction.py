@@ -8,7 +8,7 @@ from deskmeter.plans.events import CHANGE_COLUMNS
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.sources.stored import FolderTable
-from deskmeter.sources.workspace import new_folder
+from deskmeter.workspace import new_folder
 
 
 def history_compaction(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from deskmeter.operators.temporal import combine
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import FEED, TICKETS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.sources.workspace import materialize, new_folder
+from deskmeter.workspace import materialize, new_folder
 
 # The declared payload: each key with the JSON type it must have and the column type it becomes.
 PAYLOAD_FIELDS = {

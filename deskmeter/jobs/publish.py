@@ -18,8 +18,8 @@ from deskmeter.sources.catalog import create_schema, publish_folder
 from deskmeter.sources.helpdesk import check_schemas, open_helpdesk, table_path
 from deskmeter.sources.schemas import FEED, SCHEMAS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.sources.workspace import shared_folder
 from deskmeter.vocabulary import DEFAULT_AS_OF, ScheduleMode
+from deskmeter.workspace import shared_folder
 
 DEFAULT_SCHEMA = "helpdesk_metrics"
 

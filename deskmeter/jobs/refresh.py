@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import instant
 from deskmeter.operators.differences import compare_versions
 from deskmeter.operators.joins import broadcast_if_small, semi_join
-from deskmeter.plans.events import staff, status_writes
+from deskmeter.plans.events import staff, status_writes, tickets
 from deskmeter.plans.metrics.durations import minute_columns
 from deskmeter.plans.metrics.rollup import METRIC_COLUMNS, ticket_metrics
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.sources.workspace import materialize, materialize_as_table, new_folder
 from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED, ScheduleMode
+from deskmeter.workspace import materialize, materialize_as_table, new_folder
 
 DEFAULT_FIRST_SYNC = datetime(2024, 2, 1)
 
@@ -48,9 +48,7 @@ def ticket_metrics_refresh(
 
     stored, covered = table.read(), datetime.fromisoformat(table.marks["covers"])
     if lookups == table.marks["lookups"]:
-        arrivals = [desk.arrived_since(name, covered) for name in (HISTORY, COMMENTS, ASSIGNMENTS)]
-        new_tickets = desk.arrived_since(TICKETS, covered).withColumnRenamed("id", "ticket_id")
-        touched = distinct_tickets([*arrivals, new_tickets, stored.where("changes_with_time")])
+        touched = _outdated_tickets(desk, stored, covered)
         desk, stored = desk.only_tickets(touched), stored.join(touched, "ticket_id", "left_semi")
 
     changes = materialize(compare_versions(stored, _metrics_with_state(desk, as_of), table.key, METRIC_COLUMNS))
@@ -117,6 +115,13 @@ def distinct_tickets(frames: Iterable[DataFrame]) -> DataFrame:
     return materialize_as_table(reduce(DataFrame.union, (rows.select("ticket_id") for rows in frames)).distinct())
 
 
+def _outdated_tickets(desk: Helpdesk, stored: DataFrame, covered: datetime) -> DataFrame:
+    arrivals = [desk.arrived_since(name, covered) for name in (HISTORY, COMMENTS, ASSIGNMENTS)]
+    created = desk.arrived_since(TICKETS, covered).withColumnRenamed("id", "ticket_id")
+    deleted = stored.join(tickets(desk), "ticket_id", "left_anti")
+    return distinct_tickets([*arrivals, created, deleted, stored.where("changes_with_time")])
+
+
 def _metrics_with_state(desk: Helpdesk, as_of: datetime) -> DataFrame:
     """Time alone changes a ticket that is still waiting, or one whose stretches have yet to touch opening hours."""
     unsolved = status_writes(desk[HISTORY], *UNSOLVED).groupBy("ticket_id").agg(F.max("at").alias("unsolved_at"))

@@ -21,8 +21,8 @@ from deskmeter.sources.schemas import (
     ZONES,
 )
 from deskmeter.sources.stored import FolderTable
-from deskmeter.sources.workspace import new_folder
 from deskmeter.vocabulary import STATUSES
+from deskmeter.workspace import new_folder
 
 # The rules that apply to each table. A row may break several.
 RULES = {

@@ -1 +1,5 @@
-"""Predictions, forecasts and explanations. Features are built by Spark plans and models are fitted by Spark ML."""
+"""Predictions, forecasts and explanations. Features are built by Spark plans and models are fitted by Spark ML.
+
+The supervised models are saved in a `store` and always score as loaded from there. With `refit=False` they reuse the
+newest saved model instead of training again.
+"""

@@ -23,8 +23,8 @@ from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.plans.teams.agents import unsolved_changes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF
+from deskmeter.workspace import materialize
 
 _PARTS_OF_DAY = ["night", "morning", "afternoon", "evening"]
 

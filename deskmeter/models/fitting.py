@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import HOUR, to_seconds
 from deskmeter.functions.values import or_none_label
-from deskmeter.sources.workspace import shared_folder
+from deskmeter.sources.commits import Commit, CommitLog
+from deskmeter.workspace import new_folder
 
 
 def traits(**factors: Column | str) -> Column:
@@ -37,10 +38,16 @@ def non_empty(training: DataFrame, name: str) -> DataFrame:
     return training
 
 
-def fit_and_store(
-    stages: Sequence[Estimator | Transformer], training: DataFrame, name: str, store: str | None
+def stored_model(
+    name: str, stages: Sequence[Estimator | Transformer], training: DataFrame, store: str | None, refit: bool
 ) -> PipelineModel:
-    """Fit on `training`, save the model in a new folder under `<store>/<name>`, and return it as loaded from there."""
-    path = f"{store or shared_folder(training.sparkSession) + '/models'}/{name}/{uuid.uuid4().hex}"
-    Pipeline(stages=list(stages)).fit(non_empty(training, name)).save(path)
-    return PipelineModel.load(path)
+    """Load the newest model of `<store>/<name>`, after fitting and saving one if `refit` is set or there is none."""
+    spark = training.sparkSession
+    log = CommitLog(spark, f"{store}/{name}" if store else new_folder(spark, name))
+    newest = log.latest()
+    if refit or newest is None:
+        folder = uuid.uuid4().hex
+        Pipeline(stages=list(stages)).fit(non_empty(training, name)).save(f"{log.location}/{folder}")
+        newest = Commit.after(newest, training.schema, folder, {})
+        log.add(newest)
+    return PipelineModel.load(f"{log.location}/{newest.contents}")

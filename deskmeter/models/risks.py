@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import WEEK, day_of, instant, rounded_minutes, seconds_between
-from deskmeter.models.fitting import fit_and_store, trait_encoder, traits
+from deskmeter.models.fitting import stored_model, trait_encoder, traits
 from deskmeter.operators.joins import balanced_join, salted_join
 from deskmeter.operators.temporal import as_of_join
 from deskmeter.operators.timeline import reusable
@@ -20,8 +20,8 @@ from deskmeter.plans.events import field_changes, last_write, status_writes, tic
 from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, USERS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, DEFAULT_TRAINING_END, FIRST_REPLY
+from deskmeter.workspace import materialize
 
 
 def reply_breach_risk(
@@ -30,6 +30,7 @@ def reply_breach_risk(
     store: str | None = None,
     training_end: datetime = DEFAULT_TRAINING_END,
     as_of: datetime = DEFAULT_AS_OF,
+    refit: bool = True,
 ) -> DataFrame:
     """The probability, known at its start, that each decided first-reply clock since `training_end` is breached."""
     desk = open_helpdesk(spark, source)
@@ -59,7 +60,7 @@ def reply_breach_risk(
     features = VectorAssembler(inputCols=["indicators", "log_target", "log_allowed"], outputCol="features")
     is_training = start < instant(training_end)
     stages = [trait_encoder("indicators"), features, _classifier()]
-    model = fit_and_store(stages, examples.where(is_training), "reply_breach_risk", store)
+    model = stored_model("reply_breach_risk", stages, examples.where(is_training), store, refit)
     return model.transform(examples.where(~is_training)).select("ticket_id", start, *_label_and_risk("breached"))
 
 
@@ -69,6 +70,7 @@ def reopen_risk(
     store: str | None = None,
     training_end: datetime = DEFAULT_TRAINING_END,
     as_of: datetime = DEFAULT_AS_OF,
+    refit: bool = True,
 ) -> DataFrame:
     """The probability that each ticket first solved since `training_end` is reopened within a week.
 
@@ -77,7 +79,7 @@ def reopen_risk(
     week, solved_at = timedelta(seconds=WEEK), F.col("solved_at")
     examples = materialize(_first_solves(open_helpdesk(spark, source)).where(solved_at < instant(as_of - week)))
     training = examples.where(solved_at < instant(training_end - week))
-    model = fit_and_store([trait_encoder(), _classifier()], training, "reopen_risk", store)
+    model = stored_model("reopen_risk", [trait_encoder(), _classifier()], training, store, refit)
     scored = model.transform(examples.where(solved_at >= instant(training_end)))
     return scored.select("ticket_id", solved_at, *_label_and_risk("reopened"))
 

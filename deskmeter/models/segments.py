@@ -13,8 +13,8 @@ from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.plans.metrics.durations import calendar_column
 from deskmeter.plans.metrics.rollup import ticket_metrics
 from deskmeter.sources.helpdesk import Source, open_helpdesk
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, WAITS, ScheduleMode
+from deskmeter.workspace import materialize
 
 SEGMENT_MEASURES = ("replies", "reopens", "assignee_stations", *(calendar_column(f"{wait}_time") for wait in WAITS))
 

@@ -15,8 +15,8 @@ from deskmeter.plans.events import field_changes
 from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, REPLY_METRICS
+from deskmeter.workspace import materialize
 
 _SLOT = ["group_id", "utc_weekday", "utc_hour"]
 

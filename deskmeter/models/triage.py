@@ -9,20 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import day_of, instant, rounded_minutes
-from deskmeter.models.fitting import fit_and_store, part_of_day, trait_encoder, traits
+from deskmeter.models.fitting import part_of_day, stored_model, trait_encoder, traits
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.operators.temporal import as_of_join
 from deskmeter.plans.events import field_changes, field_writes, solve_times, tickets
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_TRAINING_END, STATE_FIELDS
+from deskmeter.workspace import materialize
 
 _MAX_WORDS = 100_000
 
 
 def group_routing(
-    spark: SparkSession, source: Source, store: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
+    spark: SparkSession,
+    source: Source,
+    store: str | None = None,
+    training_end: datetime = DEFAULT_TRAINING_END,
+    refit: bool = True,
 ) -> DataFrame:
     """The group that subject and channel suggest for each ticket since `training_end`, beside its actual first one."""
     desk = open_helpdesk(spark, source)
@@ -37,14 +41,18 @@ def group_routing(
     groups = StringIndexer(inputCol="taught_group", outputCol="label")
     stages = [groups, trait_encoder(max_traits=_MAX_WORDS), NaiveBayes(smoothing=0.5)]
     training = examples.where(is_training).withColumnRenamed("actual_group", "taught_group")
-    model = fit_and_store(stages, training, "group_routing", store)
+    model = stored_model("group_routing", stages, training, store, refit)
     names = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=model.stages[0].labels)
     suggested = names.transform(model.transform(examples.where(~is_training)))
     return suggested.select("ticket_id", "actual_group", "predicted_group")
 
 
 def resolution_time_estimate(
-    spark: SparkSession, source: Source, store: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
+    spark: SparkSession,
+    source: Source,
+    store: str | None = None,
+    training_end: datetime = DEFAULT_TRAINING_END,
+    refit: bool = True,
 ) -> DataFrame:
     """The calendar minutes to a first solve, estimated for each solved ticket created since `training_end`.
 
@@ -70,9 +78,10 @@ def resolution_time_estimate(
             ),
         )
     )
-    training = examples.where(F.greatest("created_at", "first_solved_at") < instant(training_end))
+    was_settled = F.greatest("created_at", "first_solved_at") < instant(training_end)
+    training = examples.where(was_settled).withColumn("label", F.log1p("actual_minutes"))
     stages = [trait_encoder(), LinearRegression(loss="huber", epsilon=1.1, regParam=0.01, maxIter=25, tol=1e-4)]
-    model = fit_and_store(stages, training.withColumn("label", F.log1p("actual_minutes")), "resolution_time", store)
+    model = stored_model("resolution_time", stages, training, store, refit)
     return model.transform(examples.where(F.col("created_at") >= instant(training_end))).select(
         "ticket_id", "actual_minutes", F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_minutes")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import balanced_join, broadcast_if_small
 from deskmeter.operators.temporal import combine
-from deskmeter.sources.workspace import materialize, materialize_as_table
+from deskmeter.workspace import materialize, materialize_as_table
 
 _STEPS_BETWEEN_WRITES = 5
 

@@ -84,6 +84,11 @@ def find_hot_keys(rows: DataFrame, key: str, position: Column) -> HotKeys:
     return replace(hot, cuts=_quantiles(sampled.where(hot.is_hot()), position, ranks))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _quantiles(rows: DataFrame, position: Column, ranks: list[float]) -> tuple[float, ...]:
     found = rows.select(position.alias("position")).approxQuantile("position", ranks, 0.25 / (len(ranks) + 1))
     return tuple(found)

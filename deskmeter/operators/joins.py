@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import all_of
-from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.deskmeter.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Salts are hashed to tasks, so it takes several per task to fill all of them evenly.
+_SALTS_PER_TASK = 4
+
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a lookup whose counted row bound is within `spark.deskmeter.broadcastRows`.
@@ -29,7 +32,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotK
     """
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = F.when(hot.is_hot(), hot.piece_count).otherwise(1)
+    salts = F.when(hot.is_hot(), min(hot.piece_count, _SALTS_PER_TASK * shuffle_partitions(rows))).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")

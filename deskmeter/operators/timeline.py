@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import to_seconds
-from deskmeter.functions.values import or_zero
-from deskmeter.operators.hot_keys import HotKeys
-from deskmeter.sources.workspace import materialize
+from deskmeter.functions.values import all_of, or_zero
+from deskmeter.operators.hot_keys import HotKeys, shuffle_partitions
+from deskmeter.workspace import materialize
 
 _PIECE = "_piece"
 
@@ -133,23 +133,23 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys, position: Column | None = None
     ) -> Timeline:
-        """Order `rows` ascending, nulls first, within `keys`, which must not be null.
+        """Order `rows` ascending, nulls first, within `keys`.
 
         Hot keys are cut along `position`, by default the timestamp that leads `order`. Exact copies among their rows
         are merged; call `distinct` if copies would change the outcome.
         """
         if not hot:
             return cls(tuple(keys), tuple(order), rows.repartition(*keys))
-        hot_rows = rows.where(hot.is_hot())
+        is_split = all_of([hot.is_hot(), *(F.col(key).isNotNull() for key in keys)])
+        hot_rows = rows.where(is_split)
         if hot.has_crowded_position:
             # No cut can separate copies, so they must be merged before they meet in one task.
             hot_rows = hot_rows.distinct()
         pieces = hot.with_piece(hot_rows, to_seconds(order[0]) if position is None else position, _PIECE)
         # A stated partition count keeps adaptive execution from merging the pieces again. As `distinct` needs every
         # column, the windows and the summaries all read this one shuffle.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = pieces.repartition(partitions, *keys, _PIECE).distinct()
-        return cls(tuple(keys), tuple(order), rows.where(~hot.is_hot()).repartition(*keys), pieces)
+        pieces = pieces.repartition(shuffle_partitions(rows), *keys, _PIECE).distinct()
+        return cls(tuple(keys), tuple(order), rows.where(~is_split).repartition(*keys), pieces)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that treats rows one by one and keeps the columns it does not know."""

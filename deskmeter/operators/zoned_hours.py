@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import HOUR, to_seconds
 from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.operators.weekly_hours import WeeklyHours
-from deskmeter.sources.workspace import materialize
+from deskmeter.workspace import materialize
 
 # More seconds than lie between the epoch and any timestamp.
 _FAR = 1 << 40

@@ -12,7 +12,7 @@ from deskmeter.operators.timeline import Timeline, previous, running_sum
 from deskmeter.plans.events import status_writes, tickets
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.workspace import materialize
+from deskmeter.workspace import materialize
 
 # What happens to a requester's look-back window, in the order in which it takes effect within one second.
 _LOOK, _TICKET_ENTERS, _TICKET_LEAVES, _SOLVE_ENTERS, _SOLVE_LEAVES = range(5)

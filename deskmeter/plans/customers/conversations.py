@@ -12,8 +12,8 @@ from deskmeter.plans.calendars import standard_hours
 from deskmeter.plans.events import schedule_versions
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, USERS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import CUSTOMER_ROLE, STAFF_ROLES
+from deskmeter.workspace import materialize
 
 
 def next_reply_times(spark: SparkSession, source: Source) -> DataFrame:

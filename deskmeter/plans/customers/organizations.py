@@ -15,8 +15,8 @@ from deskmeter.plans.metrics.durations import business_column, with_durations
 from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, USERS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, WAITS, ScheduleMode
+from deskmeter.workspace import materialize
 
 
 def organization_service_report(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -11,8 +11,8 @@ from deskmeter.operators.timeline import Timeline, following, latest, previous,
 from deskmeter.plans.events import field_changes, field_timeline, is_reopen, status_moves
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.workspace import materialize, materialize_as_table
 from deskmeter.vocabulary import STATUSES, UNSOLVED
+from deskmeter.workspace import materialize, materialize_as_table
 
 
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:

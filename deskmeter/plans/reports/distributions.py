@@ -13,8 +13,8 @@ from deskmeter.plans.metrics.durations import business_column, with_durations
 from deskmeter.plans.metrics.waits import wait_times
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import ALL_LABEL, DEFAULT_AS_OF, ScheduleMode
+from deskmeter.workspace import materialize
 
 # Indexed by Spark's grouping id over (month, channel).
 _GRAINS = ["month_channel", "month", "channel", "total"]

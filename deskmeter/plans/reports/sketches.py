@@ -13,8 +13,8 @@ from deskmeter.operators.timeline import following
 from deskmeter.plans.events import field_timeline
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import ALL_LABEL, UNSOLVED
+from deskmeter.workspace import materialize
 
 # A percentile's rank is off by at most 1 / _RANK_ACCURACY of the values.
 _RANK_ACCURACY = 2_000

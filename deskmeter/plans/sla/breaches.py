@@ -17,8 +17,8 @@ from deskmeter.plans.sla.pauses import PAUSE_KEY
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import SLA_EVENTS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import AGENT_WORK, DEFAULT_AS_OF
+from deskmeter.workspace import materialize
 
 
 def sla_breach_times(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -25,8 +25,8 @@ from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, END_OF_TIME
+from deskmeter.workspace import materialize
 
 # Clocks that agree in these columns share their dial and their pauses.
 _DIAL_KEY = [*PAUSE_KEY, "business_hours"]

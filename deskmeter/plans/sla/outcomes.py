@@ -17,8 +17,8 @@ from deskmeter.plans.sla.breaches import breach_times
 from deskmeter.plans.sla.clocks import CLOCK_KEY
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY, SLA_EVENTS
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, FINISHED, PERIODIC_UPDATE, REPLY_METRICS
+from deskmeter.workspace import materialize
 
 OUTCOMES = ("achieved", "breached", "active")
 

@@ -17,8 +17,8 @@ from deskmeter.operators.timeline import Timeline, following, running_count, run
 from deskmeter.plans.events import field_changes, solve_times, staff, status_writes, tickets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY
-from deskmeter.sources.workspace import materialize
 from deskmeter.vocabulary import DEFAULT_AS_OF, END_OF_TIME, UNSOLVED
+from deskmeter.workspace import materialize
 
 
 def agent_scorecard(spark: SparkSession, source: Source) -> DataFrame:

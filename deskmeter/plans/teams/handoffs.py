@@ -7,7 +7,7 @@ from deskmeter.operators.graph import connected_components, page_rank
 from deskmeter.plans.events import field_moves, field_writes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.workspace import materialize_as_table
+from deskmeter.workspace import materialize_as_table
 
 
 def handoff_teams(spark: SparkSession, source: Source, min_tickets: int = 5) -> DataFrame:

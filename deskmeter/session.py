@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run generates far more than the 100 classes that are kept by default, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With a class loader per session, compiling generated code asks the cluster about every unknown name.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,11 @@ class Commit:
     contents: Any
     marks: dict[str, Any]
 
+    @classmethod
+    def after(cls, earlier: Commit | None, schema: StructType, contents: Any, marks: dict[str, Any]) -> Commit:
+        """The commit that follows `earlier`, or the first one."""
+        return cls(earlier.number + 1 if earlier else 1, schema.jsonValue(), contents, marks)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same table in the meantime."""

@@ -57,7 +57,7 @@ class StoredTable:
         return first
 
     def _publish(self, schema: StructType, contents: Any, marks: dict[str, Any]) -> None:
-        commit = Commit(self._commit.number + 1 if self._commit else 1, schema.jsonValue(), contents, marks)
+        commit = Commit.after(self._commit, schema, contents, marks)
         self._log.add(commit)
         self._commit = commit
 

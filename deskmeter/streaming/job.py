@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmeter.sources.schemas import SCHEMAS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.sources.workspace import new_folder
 from deskmeter.streaming.logs import MonthlyLog, TableLog
+from deskmeter.workspace import new_folder
 
 
 @dataclass(frozen=True)

@@ -15,9 +15,9 @@ from deskmeter.plans.sla.clocks import CLOCK_KEY
 from deskmeter.sources.helpdesk import open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, TICKETS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.sources.workspace import materialize
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
 from deskmeter.vocabulary import DEFAULT_AS_OF, REPLY_METRICS
+from deskmeter.workspace import materialize
 
 
 def stream_first_reply(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:

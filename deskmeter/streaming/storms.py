@@ -8,8 +8,8 @@ from deskmeter.operators.hot_keys import find_hot_keys
 from deskmeter.operators.temporal import with_span_start
 from deskmeter.plans.events import CHANGE_COLUMNS
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.sources.workspace import materialize
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
+from deskmeter.workspace import materialize
 
 _MAX_GAP = 10 * MINUTE
 _MIN_CHANGES = 10

@@ -34,24 +34,7 @@ def test_status_percentiles_lie_within_half_a_percent_in_rank(spark, source):
 
 
 def test_active_counts_lie_within_five_percent(spark, source):
-    exact = run_sql(
-        """
-        WITH activity AS (
-            SELECT updated::DATE AS active, ticket_id, user_id FROM ticket_field_history
-            UNION SELECT created::DATE, ticket_id, user_id FROM ticket_comment
-        )
-        SELECT
-            activity_date,
-            count(DISTINCT ticket_id) FILTER (active = activity_date) AS tickets_1d,
-            count(DISTINCT user_id) FILTER (active = activity_date) AS users_1d,
-            count(DISTINCT ticket_id) AS tickets_28d,
-            count(DISTINCT user_id) AS users_28d
-        FROM (SELECT DISTINCT active AS activity_date FROM activity)
-        JOIN activity ON active BETWEEN activity_date - 27 AND activity_date
-        GROUP BY ALL ORDER BY ALL
-        """,
-        source,
-    )
+    exact = run_sql(definition("exact_active_counts"), source).sort_by("activity_date")
     estimated = sorted(queries.approx_active_tickets(spark, source).collect())
     for estimate, truth in zip(estimated, exact.to_pylist(), strict=True):
         assert estimate.activity_date == truth.pop("activity_date")
@@ -70,17 +53,7 @@ def test_busiest_keys_are_exactly_those_above_the_share(spark, source):
 
 
 def test_review_sample_is_complete_repeatable_and_fair(spark, source):
-    strata = run_sql(
-        """
-        SELECT assignee_id, date_trunc('month', solved_at)::DATE AS month_start, list(id ORDER BY id) AS ids
-        FROM ticket JOIN (
-            SELECT ticket_id, max(updated) AS solved_at FROM ticket_field_history WHERE value = 'solved' GROUP BY ALL
-        ) ON ticket_id = id
-        WHERE assignee_id IS NOT NULL
-        GROUP BY ALL
-        """,
-        source,
-    )
+    strata = run_sql(definition("review_strata"), source)
     members = {(row["assignee_id"], row["month_start"]): row["ids"] for row in strata.to_pylist()}
     drawn = sorted(rows_of(queries.review_sample(spark, source)))
     draws = [(*key, draw, len(ids)) for key, ids in members.items() for draw in (1, 2, 3) if draw <= len(ids)]

@@ -150,12 +150,14 @@ def test_metrics_refresh_equals_a_rebuild_and_can_be_replayed(spark, awkward, tm
     assert recomputed.count() < len(expected)
 
 
-def test_metrics_refresh_notices_changed_roles(spark, awkward, tmp_path, stops):
+@pytest.mark.parametrize("table", [USERS, TICKETS])
+def test_metrics_refresh_notices_removed_accounts_and_tickets(spark, awkward, tmp_path, stops, table):
     with stops.at_commit(str(tmp_path), 1, completed=True):
         queries.ticket_metrics_refresh(spark, awkward, str(tmp_path))
-    promoted = write_source(tmp_path / "promoted", awkward_helpdesk() | {USERS: [(6, "agent", None)]})
-    refreshed = queries.ticket_metrics_refresh(spark, promoted, str(tmp_path))
-    assert_matches_definition(refreshed.drop("change_type"), "ticket_metrics_multi", promoted)
+    tables = awkward_helpdesk()
+    thinned = write_source(tmp_path / "thinned", tables | {table: [row for row in tables[table] if row[0] % 2]})
+    refreshed = queries.ticket_metrics_refresh(spark, thinned, str(tmp_path))
+    assert_matches_definition(refreshed.drop("change_type"), "ticket_metrics_multi", thinned)
 
 
 def test_targets_refresh_reports_how_two_rebuilds_differ(spark_at_scale, awkward, tmp_path, stops):

@@ -18,32 +18,6 @@ from tests.made_up import at
 
 pytestmark = pytest.mark.overlap
 
-_DECIDED = f"SELECT * FROM ({definition('sla_outcomes')}) WHERE outcome <> 'active'"
-
-# For each supervised model, the rows that it must score and their true outcomes.
-HELD_OUT = {
-    "reply_breach_risk": f"""
-        SELECT ticket_id, sla_start_time, outcome = 'breached' AS breached FROM ({_DECIDED})
-        WHERE metric = 'first_reply_time' AND sla_start_time >= '2023-11-01'""",
-    "reopen_risk": """
-        WITH statuses AS (
-            SELECT *, min(updated) FILTER (value = 'solved') OVER (PARTITION BY ticket_id) AS solved_at
-            FROM ticket_field_history WHERE field_name = 'status' AND ticket_id IN (SELECT id FROM ticket)
-        )
-        SELECT ticket_id, solved_at,
-            count(*) FILTER (value = 'open' AND date_sub('second', solved_at, updated) BETWEEN 1 AND 604800) > 0
-                AS reopened
-        FROM statuses WHERE solved_at >= '2023-11-01' AND solved_at < '2024-02-08' GROUP BY ALL""",
-    "group_routing": """
-        SELECT ticket_id, first(value ORDER BY updated, value) AS actual_group
-        FROM ticket JOIN ticket_field_history ON ticket_id = id
-        WHERE field_name = 'group_id' AND value IS NOT NULL AND created_at >= '2023-11-01' GROUP BY ALL""",
-    "resolution_time_estimate": """
-        SELECT ticket_id, (greatest(min(date_sub('second', created_at, updated)), 0) + 30) // 60 AS actual_minutes
-        FROM ticket JOIN ticket_field_history ON ticket_id = id
-        WHERE value = 'solved' AND created_at >= '2023-11-01' GROUP BY ALL""",
-}
-
 
 def _area_under_roc(truth: pd.Series, risk: pd.Series) -> float:
     positives = truth.sum()
@@ -59,28 +33,38 @@ def _gain_over_best_constant(truth: pd.Series, estimate: pd.Series) -> float:
     return 1 - (logs - np.log1p(estimate)).abs().mean() / (logs - logs.median()).abs().mean()
 
 
-REQUIRED_ACCURACY = {
-    "reply_breach_risk": (_area_under_roc, 0.62),
-    "reopen_risk": (_area_under_roc, 0.62),
-    "group_routing": (_share_right, 0.6),
-    "resolution_time_estimate": (_gain_over_best_constant, 0.05),
+# For each supervised model: the rows that it must score, how its accuracy is measured, and the least that will do.
+SUPERVISED = {
+    "reply_breach_risk": ("held_out_reply_clocks", _area_under_roc, 0.62),
+    "reopen_risk": ("held_out_first_solves", _area_under_roc, 0.62),
+    "group_routing": ("held_out_first_groups", _share_right, 0.6),
+    "resolution_time_estimate": ("held_out_resolution_minutes", _gain_over_best_constant, 0.05),
 }
 
 
 @pytest.mark.parametrize("on_sample", [True, False], ids=["sample", "awkward"])
-@pytest.mark.parametrize("name", HELD_OUT)
+@pytest.mark.parametrize("name", SUPERVISED)
 def test_stored_model_scores_all_held_out_rows(spark, spark_at_scale, sample_data, awkward, tmp_path, name, on_sample):
+    held_out, measure, required = SUPERVISED[name]
     session, source = (spark, str(sample_data / "sf0.01")) if on_sample else (spark_at_scale, awkward)
     scored = getattr(queries, name)(session, source, str(tmp_path)).toArrow()
     *_, truth, prediction = scored.column_names
-    assert_same_table(scored.drop_columns(prediction), run_sql(HELD_OUT[name], source))
+    assert_same_table(scored.drop_columns(prediction), run_sql(definition(held_out), source))
     assert list(tmp_path.glob("*/*/stages"))
     rows = scored.to_pandas()
     assert rows[prediction].notna().all()
-    measure, required = REQUIRED_ACCURACY[name]
     assert not on_sample or measure(rows[truth], rows[prediction]) >= required
 
 
+def test_a_saved_router_ignores_case_and_padding_without_training_again(spark, sample_data, tmp_path):
+    desk, store = Helpdesk.from_files(spark, str(sample_data / "sf0.001")), str(tmp_path)
+    suggested = queries.group_routing(spark, desk, store)
+    recent = desk[TICKETS].where("created_at >= TIMESTAMP_NTZ '2023-11-01'")
+    shouted = recent.withColumn("subject", F.concat(F.lit(" "), F.translate("subject", "aeiklmnt", "AEIKLMNT")))
+    again = queries.group_routing(spark, desk.with_tables({TICKETS: shouted}), store, refit=False)
+    assert_same_table(again.toArrow(), suggested.toArrow())
+
+
 def test_a_model_without_training_rows_says_so(spark, awkward):
     with pytest.raises(ValueError, match="no rows to learn from"):
         queries.group_routing(spark, awkward, training_end=at("2000-01-01"))
@@ -127,7 +111,7 @@ def test_segments_are_tight_and_described_exactly(spark, sample_data):
 
 def test_breach_factors_cover_every_decided_clock_and_find_urgency(spark, sample_data):
     source = str(sample_data / "sf0.01")
-    decided = run_sql(_DECIDED, source).to_pandas()
+    decided = run_sql(definition("sla_outcomes"), source).to_pandas().query("outcome != 'active'")
     expected = (decided.outcome == "breached").groupby(decided.sla_policy_id).agg(["size", "sum"])
     levels = queries.sla_breach_drivers(spark, source).toArrow().to_pandas()
     for _, rows in levels.groupby("factor"):

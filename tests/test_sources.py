@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmeter import queries
+from deskmeter.operators.hot_keys import shuffle_partitions
 from deskmeter.sources.commits import ConcurrentWriteError
 from deskmeter.sources.helpdesk import Helpdesk, check_schemas
-from deskmeter.sources.schemas import ASSIGNMENTS, USERS, ZONES, SchemaError
+from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, USERS, ZONES, SchemaError
 from deskmeter.sources.stored import FolderTable, KeyedTable
-from deskmeter.sources.workspace import CHECKPOINT_SETTING, materialize_as_table
+from deskmeter.workspace import CHECKPOINT_SETTING, materialize_as_table
 from tests.comparison import assert_matches_definition, frame, rows_of
 
 PAIRS = "key long, value long"
@@ -37,6 +38,15 @@ def test_filters_and_columns_reach_the_scan(spark, awkward, capsys):
     assert plan.count(") Exchange") == 1
 
 
+def test_history_that_is_bucketed_by_ticket_is_not_shuffled(spark, awkward, capsys):
+    history = Helpdesk.from_files(spark, awkward)[HISTORY]
+    history.write.bucketBy(shuffle_partitions(history), "ticket_id").saveAsTable("default.bucketed")
+    result = queries.group_dwell_times(spark, Helpdesk.from_catalog(spark, "default", {HISTORY: "bucketed"}))
+    assert_matches_definition(result, "group_dwell_times", awkward)
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_schema_check_lists_every_fault(spark, tmp_path):
     pq.write_table(pa.table({"id": ["1"], "role": ["agent"], "extra": [1]}), tmp_path / f"{USERS}.parquet")
     with pytest.raises(SchemaError) as raised:

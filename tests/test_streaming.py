@@ -25,9 +25,9 @@ def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_pat
     stream(spark, source, store)
     for delivery in later:
         add_delivery(tmp_path, delivery)
-    for _ in range(2):
+    for pace in (Pace(files_per_batch=1, interval="1 second"), file_by_file):
         with stops.at_commit(store, 1, completed=True):
-            stream(spark, source, store, file_by_file)
+            stream(spark, source, store, pace)
     assert_matches_definition(stream(spark, source, store, file_by_file), name, awkward)
 
 
