@@ -62,26 +62,25 @@ class HotKeys:
         """The same keys, cut along another axis."""
         if not self:
             return self
-        ranks = [piece / self.piece_count for piece in range(1, self.piece_count)]
-        return replace(self, cuts=_quantiles(rows.where(self.is_hot()), position, ranks))
+        return replace(self, cuts=_even_cuts(rows.where(self.is_hot()), position, self.piece_count))
 
 
 def find_hot_keys(rows: DataFrame, key: str, position: Column) -> HotKeys:
-    """Find the keys with about `spark.deskmeter.hotKeyRows` rows or more, and cut them along a numeric `position`.
+    """Find the keys that hold more than a task's even share of the rows, and at least `spark.deskmeter.hotKeyRows`.
 
-    Cuts are quantiles, so a burst is split as finely as a steady stream.
+    They are cut at quantiles of a numeric `position`, so a burst is split as finely as a steady stream.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     sampled = rows.sample(fraction=fraction, seed=_SEED).where(F.col(key).isNotNull())
-    counts = sampled.groupBy(key).count().where(F.col("count") >= threshold * fraction)
-    heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    hot = HotKeys(key, tuple(sorted(row[key] for row in heaviest)))
+    counts = sampled.rollup(key).count().where(F.col("count") >= threshold * fraction)
+    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    even_share = heaviest.pop(None, 0) / shuffle_partitions(rows)
+    hot = HotKeys(key, tuple(sorted(value for value, count in heaviest.items() if count > even_share)))
     if not hot:
         return hot
-    pieces = min(MAX_PIECES, 2 + sum(row["count"] for row in heaviest) // _SAMPLED_ROWS_PER_PIECE)
-    ranks = [piece / pieces for piece in range(1, pieces)]
-    return replace(hot, cuts=_quantiles(sampled.where(hot.is_hot()), position, ranks))
+    pieces = min(MAX_PIECES, 2 + sum(heaviest[value] for value in hot.values) // _SAMPLED_ROWS_PER_PIECE)
+    return replace(hot, cuts=_even_cuts(sampled.where(hot.is_hot()), position, pieces))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -89,6 +88,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _quantiles(rows: DataFrame, position: Column, ranks: list[float]) -> tuple[float, ...]:
-    found = rows.select(position.alias("position")).approxQuantile("position", ranks, 0.25 / (len(ranks) + 1))
-    return tuple(found)
+def _even_cuts(rows: DataFrame, position: Column, pieces: int) -> tuple[float, ...]:
+    ranks = [piece / pieces for piece in range(1, pieces)]
+    return tuple(rows.select(position.alias("position")).approxQuantile("position", ranks, 0.25 / pieces))

@@ -22,8 +22,10 @@ from deskmeter.operators.timeline import (
     running_sum,
 )
 from deskmeter.operators.weekly_hours import WeeklyHours
+from deskmeter.sources.helpdesk import Helpdesk
+from deskmeter.sources.schemas import EVENT_TIMES
 from tests.comparison import frame, rows_of
-from tests.made_up import at
+from tests.made_up import BUSY_TICKET, at
 
 pytestmark = pytest.mark.overlap
 
@@ -63,6 +65,16 @@ def test_a_burst_of_a_hot_key_is_spread_over_tasks(spark):
     assert max(sizes) < 200_000 / 2
 
 
+def test_large_keys_of_even_size_are_left_whole(spark_at_scale):
+    rows = spark_at_scale.range(20_000).select((F.col("id") % 100).alias("key"), "id")
+    assert not find_hot_keys(rows, "key", F.col("id"))
+
+
+def test_the_busy_ticket_of_the_awkward_helpdesk_is_split(spark_at_scale, awkward):
+    desk = Helpdesk.from_files(spark_at_scale, awkward)
+    assert all(desk.busy_tickets(table).values == (BUSY_TICKET,) for table in EVENT_TIMES)
+
+
 def test_masses_of_copies_are_noticed(spark):
     rows = spark.range(600_000).select((F.col("id") % 3).alias("key"), F.lit(5).alias("at"))
     assert find_hot_keys(rows, "key", F.col("at")).has_crowded_position
