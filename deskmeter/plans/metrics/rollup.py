@@ -65,7 +65,7 @@ def _publish_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> Dat
 
 
 def measured_activity(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
-    """Every ticket's counts, event times and durations, from one pass over the history and one over the comments."""
+    """Every ticket's counts, event times and durations: all that does not need its statuses in order."""
     return with_durations(desk, _activity(desk), mode, *DURATION_EVENTS)
 
 
@@ -83,48 +83,49 @@ def assemble_metrics(measured: DataFrame, totals: DataFrame) -> DataFrame:
 
 def _activity(desk: Helpdesk) -> DataFrame:
     return (
-        tickets(desk, "created_at")
-        .join(_history_activity(desk), "ticket_id", "left")
-        .join(_comment_activity(desk), "ticket_id", "left")
+        _milestones(desk).join(_stations(desk), "ticket_id", "left").join(_comment_activity(desk), "ticket_id", "left")
     )
 
 
-def _history_activity(desk: Helpdesk) -> DataFrame:
-    """Rows first collapse to one per ticket and station, a group or assignee, so that stations can be counted."""
-    field, user = F.col("field_name"), F.col("user_id")
-    is_station = field.isin("group_id", "assignee_id")
-    writes = desk[HISTORY].select(
-        "ticket_id",
-        "updated",
-        "user_id",
-        (field == "status").alias("sets_status"),
-        (F.col("value") == "solved").alias("solves"),
-        F.when(is_station, field == "assignee_id").alias("assigns"),
-        F.when(is_station, F.col("value")).alias("station"),
-    )
+def _milestones(desk: Helpdesk) -> DataFrame:
+    """One row per ticket. The history collapses to one row per ticket and writer before anything is shuffled."""
+    field, solves, user = F.col("field_name"), F.col("value") == "solved", F.col("user_id")
     milestones = {
-        "assignee_updated_at": (F.max, user == F.col("assignee_id")),
-        "requester_updated_at": (F.max, user == F.col("requester_id")),
-        "status_updated_at": (F.max, F.col("sets_status")),
-        "initially_assigned_at": (F.min, F.col("assigns")),
-        "assigned_at": (F.max, F.col("assigns")),
-        "first_solved_at": (F.min, F.col("solves")),
-        "solved_at": (F.max, F.col("solves")),
+        "status_updated_at": (F.max, field == "status"),
+        "initially_assigned_at": (F.min, field == "assignee_id"),
+        "assigned_at": (F.max, field == "assignee_id"),
+        "first_solved_at": (F.min, solves),
+        "solved_at": (F.max, solves),
     }
-    visited = F.col("station").isNotNull().cast("int")
+    times = [pick(F.when(counts, F.col("updated"))).alias(name) for name, (pick, counts) in milestones.items()]
+    by_writer = desk[HISTORY].groupBy("ticket_id", "user_id").agg(F.max("updated").alias("wrote_at"), *times)
+    people = tickets(desk, "created_at", "assignee_id", "requester_id")
     return (
-        salted_join(writes, tickets(desk, "assignee_id", "requester_id"), ["ticket_id"], desk.busy_tickets(HISTORY))
-        .groupBy("ticket_id", "assigns", "station")
-        .agg(*(pick(F.when(counts, F.col("updated"))).alias(name) for name, (pick, counts) in milestones.items()))
+        salted_join(by_writer, people, ["ticket_id"], desk.busy_tickets(HISTORY), "right")
         .groupBy("ticket_id")
         .agg(
-            F.sum(F.when(~F.col("assigns"), visited)).alias("group_stations"),
-            F.sum(F.when(F.col("assigns"), visited)).alias("assignee_stations"),
+            F.max("created_at").alias("created_at"),
+            F.max(F.when(user == F.col("assignee_id"), F.col("wrote_at"))).alias("assignee_updated_at"),
+            F.max(F.when(user == F.col("requester_id"), F.col("wrote_at"))).alias("requester_updated_at"),
             *(pick(name).alias(name) for name, (pick, _) in milestones.items()),
         )
     )
 
 
+def _stations(desk: Helpdesk) -> DataFrame:
+    """How many groups and assignees each ticket had: 0 if the field was only cleared, null if it was never written."""
+    fields = {"group_id": "group_stations", "assignee_id": "assignee_stations"}
+    visited = F.col("value").isNotNull().cast("int")
+    return (
+        desk[HISTORY]
+        .where(F.col("field_name").isin(*fields))
+        .select("ticket_id", "field_name", "value")
+        .distinct()
+        .groupBy("ticket_id")
+        .agg(*(F.sum(F.when(F.col("field_name") == field, visited)).alias(name) for field, name in fields.items()))
+    )
+
+
 def _comment_activity(desk: Helpdesk) -> DataFrame:
     is_reply = F.col("public") & F.col("by_staff")
     return (

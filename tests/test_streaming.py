@@ -25,18 +25,18 @@ def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_pat
     stream(spark, source, store)
     for delivery in later:
         add_delivery(tmp_path, delivery)
-    for pace in (Pace(files_per_batch=1, interval="1 second"), file_by_file):
+    for pace in (Pace(files_per_batch=1, interval="1 second"), file_by_file, file_by_file):
         with stops.at_commit(store, 1, completed=True):
             stream(spark, source, store, pace)
     assert_matches_definition(stream(spark, source, store, file_by_file), name, awkward)
 
 
 def _deliveries(streamed):
-    """The awkward helpdesk in three ever smaller parts. Tables that are not streamed come whole in the first."""
-    chance, deliveries = random.Random(3), [{}, {}, {}]
+    """The awkward helpdesk in four ever smaller parts. Tables that are not streamed come whole in the first."""
+    chance, deliveries = random.Random(3), [{}, {}, {}, {}]
     for table, rows in awkward_helpdesk().items():
         for row in rows:
-            delivery = chance.choices(deliveries, [60, 37, 3])[0] if table in streamed else deliveries[0]
+            delivery = chance.choices(deliveries, [55, 32, 10, 3])[0] if table in streamed else deliveries[0]
             delivery.setdefault(table, []).append(row)
     return deliveries
 
