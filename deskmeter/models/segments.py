@@ -11,7 +11,8 @@ from deskmeter.functions.values import or_zero
 from deskmeter.models.fitting import non_empty
 from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.plans.metrics.durations import calendar_column
-from deskmeter.plans.metrics.rollup import ticket_metrics
+from deskmeter.plans.metrics.rollup import ticket_activity
+from deskmeter.plans.metrics.waits import status_totals
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.vocabulary import DEFAULT_AS_OF, WAITS, ScheduleMode
 from deskmeter.workspace import materialize
@@ -26,7 +27,8 @@ def lifecycle_segments(
 
     K-means can settle on a poor split, so the tightest of several seeded `starts` is kept.
     """
-    metrics = ticket_metrics(open_helpdesk(spark, source), ScheduleMode.MULTIPLE, as_of)
+    desk = open_helpdesk(spark, source)
+    metrics = status_totals(desk, ScheduleMode.MULTIPLE, as_of).join(ticket_activity(desk), "ticket_id", "right")
     logarithms = [F.log1p(or_zero(name)).alias(name) for name in SEGMENT_MEASURES]
     points = materialize(metrics.select("ticket_id", *logarithms))
     points = non_empty(points, "lifecycle_segments").withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))

@@ -56,7 +56,7 @@ def resolution_time_estimate(
 ) -> DataFrame:
     """The calendar minutes to a first solve, estimated for each solved ticket created since `training_end`.
 
-    Durations span orders of magnitude, so the regression is on their logarithm, with a loss that resists outliers.
+    Durations span orders of magnitude, so the regression is on their logarithm. It is solved in one pass.
     """
     desk = open_helpdesk(spark, source)
     solved = tickets(desk, "created_at", "channel").join(solve_times(desk[HISTORY]).drop("solved_at"), "ticket_id")
@@ -80,7 +80,7 @@ def resolution_time_estimate(
     )
     was_settled = F.greatest("created_at", "first_solved_at") < instant(training_end)
     training = examples.where(was_settled).withColumn("label", F.log1p("actual_minutes"))
-    stages = [trait_encoder(), LinearRegression(loss="huber", epsilon=1.1, regParam=0.01, maxIter=25, tol=1e-4)]
+    stages = [trait_encoder(), LinearRegression(solver="normal", regParam=0.1)]
     model = stored_model("resolution_time", stages, training, store, refit)
     return model.transform(examples.where(F.col("created_at") >= instant(training_end))).select(
         "ticket_id", "actual_minutes", F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_minutes")

@@ -56,6 +56,7 @@ class HotKeys:
         splits = [-math.inf, *sorted(set(self.cuts) or {0.0}), math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         bucketed = bucketizer.transform(rows.withColumn("_position", position))
+        # Were the piece nullable, joins on it would push filters into some branches and stop them sharing a shuffle.
         return bucketed.select(*rows.columns, F.coalesce(F.col("_bucket").cast("int"), F.lit(0)).alias(name))
 
     def cut_along(self, rows: DataFrame, position: Column) -> HotKeys:

@@ -46,7 +46,7 @@ def ticket_milestones(spark: SparkSession, source: Source) -> DataFrame:
     """Only the counts and event times of the metrics table, for helpdesks that keep no business schedules."""
     desk = open_helpdesk(spark, source)
     reopens = reopen_cycles(spark, desk).groupBy("ticket_id").agg(F.count("*").alias("reopens"))
-    counted = _activity(desk).join(reopens, "ticket_id", "left").fillna(0, "reopens")
+    counted = ticket_activity(desk).join(reopens, "ticket_id", "left").fillna(0, "reopens")
     return counted.select("ticket_id", *MILESTONE_COLUMNS)
 
 
@@ -64,9 +64,15 @@ def _publish_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> Dat
     return publish(assemble_metrics(measured, totals), "ticket_metrics")
 
 
+def ticket_activity(desk: Helpdesk) -> DataFrame:
+    """Every ticket's counts and event times: all that does not need its rows in order."""
+    counted = _milestones(desk).join(_stations(desk), "ticket_id", "left")
+    return counted.join(_comment_activity(desk), "ticket_id", "left")
+
+
 def measured_activity(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
-    """Every ticket's counts, event times and durations: all that does not need its statuses in order."""
-    return with_durations(desk, _activity(desk), mode, *DURATION_EVENTS)
+    """`ticket_activity` with the reply and resolution times."""
+    return with_durations(desk, ticket_activity(desk), mode, *DURATION_EVENTS)
 
 
 def duration_table(measured: DataFrame, mode: ScheduleMode, duration: str) -> DataFrame:
@@ -81,12 +87,6 @@ def assemble_metrics(measured: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.select("ticket_id", *METRIC_COLUMNS)
 
 
-def _activity(desk: Helpdesk) -> DataFrame:
-    return (
-        _milestones(desk).join(_stations(desk), "ticket_id", "left").join(_comment_activity(desk), "ticket_id", "left")
-    )
-
-
 def _milestones(desk: Helpdesk) -> DataFrame:
     """One row per ticket. The history collapses to one row per ticket and writer before anything is shuffled."""
     field, solves, user = F.col("field_name"), F.col("value") == "solved", F.col("user_id")

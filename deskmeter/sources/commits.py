@@ -15,6 +15,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+_COMMITS = "_commits"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -59,7 +61,7 @@ class CommitLog:
 
     def add(self, commit: Commit) -> None:
         """Make `commit` visible, in one rename."""
-        draft = self._path(f"{self.location}/_commits/draft-{uuid.uuid4().hex}")
+        draft = self._path(f"{self.location}/{_COMMITS}/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(asdict(commit), indent=1).encode())
@@ -69,13 +71,19 @@ class CommitLog:
             raise ConcurrentWriteError(f"version {commit.number} of {self.location} was written by another job")
 
     def subfolders(self, folder: str, depth: int) -> list[str]:
-        """The relative paths of the `name=value` folders that lie `depth` levels below one of the table's folders."""
+        """The relative paths of the folders that lie `depth` levels below one of the table's folders."""
         entries = self._files.listStatus(self._path(f"{self.location}/{folder}"))
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         if depth == 1:
             return names
         return [f"{name}/{rest}" for name in names for rest in self.subfolders(f"{folder}/{name}", depth - 1)]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest commit does not name. They may be cleared once no job or reader is at work."""
+        newest = self.latest()
+        named = json.dumps(newest.contents) if newest else ""
+        return [f"{self.location}/{name}" for name in self.subfolders("", 1) if name != _COMMITS and name not in named]
+
     def size(self, folder: str) -> int:
         """The bytes in one of the table's folders."""
         return self._files.getContentSummary(self._path(f"{self.location}/{folder}")).getLength()
@@ -84,4 +92,4 @@ class CommitLog:
         return self._files.exists(self._manifest(number))
 
     def _manifest(self, number: int) -> Any:
-        return self._path(f"{self.location}/_commits/{number:010d}.json")
+        return self._path(f"{self.location}/{_COMMITS}/{number:010d}.json")

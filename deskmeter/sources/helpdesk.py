@@ -90,7 +90,7 @@ class Helpdesk:
         return self._row_counts[counted]
 
     def busy_tickets(self, *tables: str) -> HotKeys:
-        """The tickets that have too many rows in these tables for one task."""
+        """The tickets that have too many rows in these tables for one task. A wider earlier measurement will do."""
         if self._part_of:
             return self._part_of.busy_tickets(*tables)
         for measured, busy in self._busy_tickets.items():

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from deskmeter import queries
 from deskmeter.definitions import defined_names
+from deskmeter.operators.joins import BROADCAST_ROWS_SETTING
 from tests.comparison import assert_matches_definition
 
 pytestmark = pytest.mark.overlap
@@ -29,7 +30,16 @@ def test_matches_on_awkward_rows_with_hot_keys_split(spark_at_scale, awkward, tm
     _check(spark_at_scale, name, awkward, tmp_path)
 
 
-def _check(spark: SparkSession, name: str, source: str, folder: Path) -> None:
+@pytest.mark.parametrize("name", ["ticket_metrics_multi", "sla_breach_times"])
+def test_matches_when_lookups_are_too_large_to_broadcast(spark, awkward, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastExchange" not in _check(session, name, awkward, tmp_path)
+
+
+def _check(spark: SparkSession, name: str, source: str, folder: Path) -> str:
+    """Compare a query with its definition and return its physical plan."""
     query = getattr(queries, name)
     own_places = {"store": str(folder), "schema": folder.name}
     options = {option: place for option, place in own_places.items() if option in inspect.signature(query).parameters}
@@ -38,3 +48,4 @@ def _check(spark: SparkSession, name: str, source: str, folder: Path) -> None:
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not _ALL_PAIRS_OR_PYTHON.search(plan)
     assert not _WINDOW_WITHOUT_KEY.search(plan)
+    return plan

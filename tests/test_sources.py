@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmeter import queries
 from deskmeter.operators.hot_keys import shuffle_partitions
-from deskmeter.sources.commits import ConcurrentWriteError
+from deskmeter.sources.commits import CommitLog, ConcurrentWriteError
 from deskmeter.sources.helpdesk import Helpdesk, check_schemas
 from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, USERS, ZONES, SchemaError
 from deskmeter.sources.stored import FolderTable, KeyedTable
@@ -101,6 +101,8 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     with pytest.raises(ConcurrentWriteError):
         second.replace(spark.range(2))
     assert KeyedTable(spark, str(tmp_path)).read().count() == 1
+    (left_over,) = CommitLog(spark, str(tmp_path)).unused_folders()
+    assert spark.read.parquet(left_over).count() == 2
 
 
 def test_command_line_runs_a_query_with_parameters(spark, awkward, tmp_path, command_line):
