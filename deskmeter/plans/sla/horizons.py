@@ -31,9 +31,9 @@ def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime
         "week_number",
         from_seconds(F.col("week") * WEEK).alias("start_of_week"),
         "time_offset",
-        "start_minute",
-        "end_minute",
-        "clock_minute",
+        F.col("opens").alias("start_minute"),
+        F.col("closes").alias("end_minute"),
+        clock_minute().alias("clock_minute"),
     )
 
 
@@ -84,17 +84,25 @@ def with_time_offset(desk: Helpdesk, weeks: DataFrame) -> DataFrame:
     return _join_daylight(desk, weeks, in_period, "left").select(*weeks.columns, offset.alias("time_offset"))
 
 
-def with_intervals(desk: Helpdesk, weeks: DataFrame) -> DataFrame:
-    """Unfold clock weeks into opening intervals. `clock_minute` is where the clock starts to run in each."""
-    intervals = desk[SCHEDULES].select(F.col("id").alias("schedule_id"), "start_time", "end_time")
+def with_intervals(desk: Helpdesk, weeks: DataFrame, only: Column | None = None) -> DataFrame:
+    """Unfold weeks into their schedule's intervals [opens, closes] in UTC minutes; given `only`, just those rows."""
+    intervals = desk[SCHEDULES].select("id", "start_time", "end_time")
+    matches = F.col("schedule_id") == F.col("id")
     shift = F.col("time_offset") * (HOUR // MINUTE)
     return (
-        weeks.join(broadcast_if_small(intervals, desk.max_rows(SCHEDULES)), "schedule_id")
-        .withColumns({"start_minute": F.col("start_time") - shift, "end_minute": F.col("end_time") - shift})
-        .withColumn("clock_minute", F.greatest("start_minute", minute_in_week("started")))
+        weeks.join(
+            broadcast_if_small(intervals, desk.max_rows(SCHEDULES)), matches if only is None else matches & only, "left"
+        )
+        .withColumns({"opens": F.col("start_time") - shift, "closes": F.col("end_time") - shift})
+        .drop(*intervals.columns)
     )
 
 
+def clock_minute() -> Column:
+    """The minute at which the row's clock starts to run in the row's interval."""
+    return F.greatest("opens", minute_in_week("started"))
+
+
 def minute_in_week(seconds: str) -> Column:
     """Minutes from the start of the row's week, truncated toward zero."""
     return ((F.col(seconds) - F.col("week") * WEEK) / MINUTE).cast("long")

@@ -1,7 +1,8 @@
 """The ledger behind the published breach times.
 
 Each opening interval in a clock's horizon debits its minutes from the target, and each pause credits back the minutes
-that it shares with an interval.
+that it shares with an interval. Credits are worked out once for all clocks of a ticket and metric, in whole minutes
+and with equal ones counted, so the calendar bounds a clock's ledger however often its ticket changes status.
 """
 
 from __future__ import annotations
@@ -10,17 +11,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import DAY, HOUR, MINUTE, MINUTES_PER_WEEK, WEEK, from_seconds, to_seconds
-from deskmeter.operators.hot_keys import HotKeys
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.temporal import combine
-from deskmeter.operators.timeline import Timeline, running_sum
 from deskmeter.plans.calendars import wall_clock_hours
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
 from deskmeter.plans.sla.horizons import (
+    clock_minute,
     clock_weeks,
     minute_in_week,
     scheduled_clocks,
@@ -30,10 +30,13 @@ from deskmeter.plans.sla.horizons import (
 )
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
-from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
+from deskmeter.sources.schemas import HISTORY
 from deskmeter.vocabulary import DEFAULT_AS_OF
 from deskmeter.workspace import materialize
 
+# Clocks and credits meet on these columns.
+_WEEK_KEY = [*PAUSE_KEY, "week"]
+
 
 def sla_time_left(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every debit (`mult` 1) and credit (`mult` -1) of every clock, with the minutes left after it."""
@@ -41,6 +44,7 @@ def sla_time_left(spark: SparkSession, source: Source, as_of: datetime = DEFAULT
     return (
         Ledger.of(desk, clock_targets(desk), as_of)
         .entries()
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
             *CLOCK_KEY,
             "week_number",
@@ -74,8 +78,8 @@ class Ledger:
         return cls(desk, materialize(scheduled_clocks(desk, targets, pause_totals(pauses, as_of))), pauses)
 
     def entries(self) -> DataFrame:
-        """All ledger rows, with their clock's columns."""
-        return self._lay_out(self.clocks)
+        """All distinct ledger rows, with their number of `copies` and their clock's columns."""
+        return self._book(self.clocks, clock_weeks(self.desk, self._paused_clocks()).join(self._credits(), _WEEK_KEY))
 
     def exhausted_clocks(self) -> DataFrame:
         """The clocks whose ledger runs out, with the earliest instant, `exhausted`, at which an entry says so.
@@ -95,65 +99,87 @@ class Ledger:
         steady = hours.open_before(steady, local_start, "spent")
         steady = hours.position_reaching(steady, F.col("spent") + F.col("target") * MINUTE, "local_end")
         return (
-            self._lay_out(others)
+            self._book(others, self._decisive_credits())
             .where(F.col("time_left") <= 0)
             .groupBy(*kept)
             .agg(F.min(F.col("week") * WEEK + (F.col("end_minute") + F.col("time_left")) * MINUTE).alias("exhausted"))
             .union(steady.select(*kept, F.col("week") * WEEK + F.col("local_end") - ahead))
         )
 
-    @property
-    def _busy(self) -> HotKeys:
-        return self.desk.busy_tickets(HISTORY, SLA_EVENTS)
-
-    @property
     def _paused_clocks(self) -> DataFrame:
         return self.clocks.where(F.col("total_paused").isNotNull())
 
-    def _lay_out(self, clocks: DataFrame) -> DataFrame:
-        """The rows of `clocks`, which include all paused ones. Weeks are shuffled and unfold into intervals after."""
-        weeks = clock_weeks(self.desk, clocks)
-        paused_weeks = clock_weeks(self.desk, self._paused_clocks).join(self._pauses_by_week(), [*PAUSE_KEY, "week"])
-        order = ["week_number", "start_minute", "mult"]
-        return (
-            Timeline.of(combine(weeks, paused_weeks), CLOCK_KEY, order, self._busy, position=F.col("week") * WEEK)
-            .transform(lambda rows: _book(with_intervals(self.desk, rows)))
-            .scan(used=running_sum(F.col("counted_minutes") * F.col("mult")))
-            .rows()
-            .withColumn("time_left", F.col("target") - F.col("used"))
-        )
-
-    def _pauses_by_week(self) -> DataFrame:
-        """Each pause once per week that it can touch within its clocks' horizon, so that they meet on equal keys."""
-        horizons = self._paused_clocks.groupBy(*PAUSE_KEY).agg(
-            F.min("first_week").alias("from_week"), F.max("last_week").alias("to_week")
+    def _credits(self) -> DataFrame:
+        """The parts [start_minute, end_minute] that pauses share with the intervals in their clocks' horizon."""
+        horizons = (
+            self._paused_clocks()
+            .groupBy(*PAUSE_KEY, "schedule_id", "time_zone", "standard_offset")
+            .agg(F.min("first_week").alias("from_week"), F.max("last_week").alias("to_week"))
         )
+        pause, resume, week_start = F.col("pause"), F.col("resume"), F.col("week") * WEEK
         # A zone's offset moves a week's intervals by less than a day.
-        first = F.greatest(F.floor((F.col("pause") - DAY) / WEEK), F.col("from_week"))
-        last = F.least(F.floor((F.col("resume") + DAY) / WEEK), F.col("to_week"))
-        return (
-            salted_join(self.pauses, horizons, PAUSE_KEY, self._busy)
+        first = F.greatest(F.floor((pause - DAY) / WEEK), F.col("from_week"))
+        last = F.least(F.floor((resume + DAY) / WEEK), F.col("to_week"))
+        weeks = (
+            salted_join(self.pauses, horizons, PAUSE_KEY, self.desk.busy_tickets(HISTORY))
             .withColumns({"pause": to_seconds("pause_time"), "resume": to_seconds("resume_time")})
             .withColumn("week", F.explode(F.when(first <= last, F.sequence(first, last))))
-            .select(*PAUSE_KEY, "week", "pause", "resume")
+        )
+        # One shuffle, before weeks unfold into intervals, serves the counting here and the joins with the clocks.
+        return (
+            with_intervals(self.desk, with_time_offset(self.desk, weeks).repartition(*_WEEK_KEY))
+            .where((pause <= week_start + F.col("closes") * MINUTE) & (resume >= week_start + F.col("opens") * MINUTE))
+            .groupBy(
+                *_WEEK_KEY,
+                F.col("opens").alias("interval"),
+                F.greatest("opens", minute_in_week("pause")).alias("start_minute"),
+                F.least("closes", minute_in_week("resume")).alias("end_minute"),
+            )
+            .agg(F.count("*").alias("copies"))
         )
 
+    def _decisive_credits(self) -> DataFrame:
+        """Clock weeks with few credits per interval that give the same earliest instant as all of them.
 
-def _book(intervals: DataFrame) -> DataFrame:
-    """Turn intervals into debits, and those that carry a pause into the credit for their common part."""
-    is_debit = F.col("pause").isNull()
-    start, end, clock = F.col("start_minute"), F.col("end_minute"), F.col("clock_minute")
-    week_start = F.col("week") * WEEK
-    meets_pause = (F.col("pause") <= week_start + end * MINUTE) & (F.col("resume") >= week_start + start * MINUTE)
-    is_ahead = end + F.col("week_number") * MINUTES_PER_WEEK > clock
-    return (
-        intervals.where(is_debit | meets_pause)
-        .withColumns(
-            {
-                "start_minute": F.greatest(start, minute_in_week("pause")),
-                "end_minute": F.least(end, minute_in_week("resume")),
-                "mult": F.when(is_debit, 1).otherwise(-1).cast("long"),
-            }
+        Each further credit of an interval ends later and leaves more time, so only the first after the debit can be
+        the earliest, and the others matter by their sum. An interval that opened before the clock counts its credits
+        from the clock's start, so it keeps them all.
+        """
+        credits, weeks = self._credits(), clock_weeks(self.desk, self._paused_clocks())
+        start, end = F.col("start_minute"), F.col("end_minute")
+        is_early = F.dense_rank().over(Window.partitionBy(*_WEEK_KEY, "interval").orderBy(start)) <= 2
+        condensed = (
+            credits.withColumn("kept", F.when(is_early, F.struct(start, end)))
+            .groupBy(*_WEEK_KEY, "interval", "kept")
+            .agg(F.min(start).alias("start_minute"), F.sum((end - start) * F.col("copies")).alias("minutes"))
+            .select(*_WEEK_KEY, "interval", start, (start + F.col("minutes")).alias("end_minute"))
+        )
+        opened_earlier = F.col("interval") < minute_in_week("started")
+        starting_weeks = weeks.where(F.col("week") * WEEK - DAY < F.col("started"))
+        return combine(
+            starting_weeks.join(credits, _WEEK_KEY).where(opened_earlier),
+            weeks.join(condensed, _WEEK_KEY).where(~opened_earlier),
+        )
+
+    def _book(self, clocks: DataFrame, credits: DataFrame) -> DataFrame:
+        """Enter debits and credits in order. Debits are shuffled as weeks and unfold into intervals afterwards."""
+        is_debit = F.col("interval").isNull()
+        start, end = F.col("start_minute"), F.col("end_minute")
+        is_ahead = end + F.col("week_number") * MINUTES_PER_WEEK > clock_minute()
+        in_order = Window.partitionBy(*CLOCK_KEY).orderBy("week_number", start, "mult")
+        used = F.sum(F.col("counted_minutes") * F.col("mult") * F.col("copies")).over(in_order)
+        rows = combine(clock_weeks(self.desk, clocks), credits).repartition(*CLOCK_KEY)
+        return (
+            with_intervals(self.desk, rows, only=is_debit)
+            .withColumns(
+                {
+                    "mult": F.when(is_debit, 1).otherwise(-1).cast("long"),
+                    "copies": F.coalesce("copies", F.lit(1)),
+                    "opens": F.coalesce("interval", "opens"),
+                    "start_minute": F.coalesce(start, "opens"),
+                    "end_minute": F.coalesce(end, "closes"),
+                }
+            )
+            .withColumn("counted_minutes", F.when(is_ahead, end - F.greatest(start, clock_minute())).otherwise(0))
+            .withColumn("time_left", F.col("target") - used)
         )
-        .withColumn("counted_minutes", F.when(is_ahead, end - F.greatest(start, clock)).otherwise(0))
-    )

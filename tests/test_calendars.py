@@ -52,6 +52,23 @@ def test_closed_forms_equal_the_week_by_week_definitions(spark, tmp_path, name):
     assert_matches_definition(getattr(queries, name)(spark, source), name, source)
 
 
+@pytest.mark.parametrize("name", ["sla_breach_times", "sla_time_left"])
+def test_tickets_with_many_clocks_and_many_short_pauses(spark, tmp_path, name):
+    chance = random.Random(6)
+    tables = _random_tickets() | {ASSIGNMENTS: [], HISTORY: [], SLA_EVENTS: []}
+    for ticket in range(28):
+        time = at("2023-09-29 12:00") + timedelta(hours=chance.randrange(36))
+        tables[ASSIGNMENTS].append((ticket, 1 + ticket % ALWAYS_OPEN, time, time))
+        tables[HISTORY].append((ticket, "priority", "low", time, None, time))
+        for write in range(600):
+            time += timedelta(seconds=chance.choice([0, 3, 3, 3, 20, 61, 400, 3000]))
+            tables[HISTORY].append((ticket, "status", chance.choice(["open", "pending"]), time, None, time))
+            if write % 15 == 0:
+                tables[SLA_EVENTS].append((ticket, AGENT_WORK, write, time, chance.choice(TARGETS), time))
+    source = write_source(tmp_path, tables)
+    assert_matches_definition(getattr(queries, name)(spark, source), name, source)
+
+
 def test_both_modes_agree_on_one_schedule_and_whole_weeks_do_not_matter(spark, tmp_path):
     tables = _random_tickets()
     multi = queries.full_resolution_multi(spark, write_source(tmp_path / "now", tables))
