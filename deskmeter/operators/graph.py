@@ -54,7 +54,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, remaining = _store(between.distinct(), F.count("*"))
         if not remaining:
             return labels
-        roots = find_roots(edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent")))
+        links = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent"))
+        roots = broadcast_if_small(find_roots(links), remaining)
         labels = _replace_by_root(labels, "component", roots)
         edges = _replace_by_root(_replace_by_root(edges, "source", roots), "target", roots)
 

@@ -1,4 +1,9 @@
-"""The ticket metrics table: counts, milestones, durations and waits, one row per ticket."""
+"""The ticket metrics table: counts, milestones, durations and waits, one row per ticket.
+
+Stations are the distinct groups or assignees that a ticket had. A reopen is 'open' directly after 'solved', and a reply
+is a public comment by staff. `assignee_updated_at` and `requester_updated_at` are the last edits by the ticket's
+current assignee and by its requester. Apart from `reopens`, a column is null if there is no row to take it from.
+"""
 
 from datetime import datetime
 
