@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmeter.operators.joins import broadcast_if_small, null_safe_join, salted_join
+from deskmeter.operators.joins import broadcast_if_small, salted_join
 from deskmeter.plans.events import CHANGE_COLUMNS, tickets
 from deskmeter.sources.helpdesk import Helpdesk, check_schemas, open_helpdesk
 from deskmeter.sources.schemas import (
@@ -67,10 +67,11 @@ def _faults(desk: Helpdesk) -> list[tuple[str, DataFrame]]:
     def lookup(table: str, column: str) -> DataFrame:
         return broadcast_if_small(desk[table].select(column), desk.max_rows(table))
 
+    history = _counted(desk[HISTORY])
     return [
-        (HISTORY, _history_faults(desk)),
-        (HISTORY, breaking("history_repeat", _repeats(desk[HISTORY], CHANGE_COLUMNS))),
-        (COMMENTS, breaking("comment_repeat", _repeats(desk[COMMENTS], ("id",)))),
+        (HISTORY, _history_faults(desk, history)),
+        (HISTORY, breaking("history_repeat", _repeats(history, CHANGE_COLUMNS))),
+        (COMMENTS, breaking("comment_repeat", _repeats(_counted(desk[COMMENTS]), ("id",)))),
         unknown("comment_unknown_user", COMMENTS, "user_id", lookup(USERS, "id")),
         unknown("ticket_no_schedule", TICKETS, "id", desk[ASSIGNMENTS].select("ticket_id").distinct()),
         unknown("assignment_unknown_schedule", ASSIGNMENTS, "schedule_id", lookup(SCHEDULES, "id")),
@@ -79,7 +80,7 @@ def _faults(desk: Helpdesk) -> list[tuple[str, DataFrame]]:
     ]
 
 
-def _history_faults(desk: Helpdesk) -> DataFrame:
+def _history_faults(desk: Helpdesk, history: DataFrame) -> DataFrame:
     """The rules that test history rows one by one, in a single pass."""
     broken = {
         "history_orphan": F.col("created_at").isNull(),
@@ -87,22 +88,20 @@ def _history_faults(desk: Helpdesk) -> DataFrame:
         "history_before_creation": F.col("updated") < F.col("created_at"),
     }
     return (
-        salted_join(desk[HISTORY], tickets(desk, "created_at"), ["ticket_id"], desk.busy_tickets(HISTORY), "left")
+        salted_join(history, tickets(desk, "created_at"), ["ticket_id"], desk.busy_tickets(HISTORY), "left")
         .withColumn("rule_name", F.explode(F.array(*(F.when(fault, rule) for rule, fault in broken.items()))))
         .where(F.col("rule_name").isNotNull())
     )
 
 
-def _repeats(rows: DataFrame, identity: tuple[str, ...]) -> DataFrame:
-    """All rows but the first synced of each identity, with exact `copies` counted instead of listed."""
-    repeated = rows.groupBy(*identity).agg(F.count("*").alias("sent"), F.min("synced_at").alias("first_synced_at"))
-    return (
-        null_safe_join(rows, repeated.where(F.col("sent") > 1), identity)
-        .groupBy(*rows.columns, "first_synced_at")
-        .count()
-        .withColumn("copies", F.col("count") - (F.col("synced_at") == F.col("first_synced_at")).cast("int"))
-        .where(F.col("copies") > 0)
-    )
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _repeats(counted: DataFrame, identity: tuple[str, ...]) -> DataFrame:
+    """All but the first synced copy of each identity. Its window holds one row per distinct sync time."""
+    is_first = F.col("synced_at") == F.min("synced_at").over(Window.partitionBy(*identity))
+    return counted.withColumn("copies", F.col("copies") - is_first.cast("int")).where(F.col("copies") > 0)
 
 
 def _as_records(table: str, rows: DataFrame) -> DataFrame:

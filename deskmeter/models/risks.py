@@ -88,10 +88,11 @@ def _first_solves(desk: Helpdesk) -> DataFrame:
     solves = status_writes(desk[HISTORY], "solved").groupBy("ticket_id").agg(F.min("at").alias("solved_at"))
     solves = solves.join(tickets(desk, "channel"), "ticket_id")
     writes = desk[HISTORY].where(F.col("field_name").isin("status", "group_id")).drop("synced_at")
+    busy = desk.busy_tickets(HISTORY)
     since_solve = seconds_between("solved_at", "updated")
     status = F.when(F.col("field_name") == "status", F.col("value"))
     described = materialize(
-        salted_join(writes, solves, ["ticket_id"], desk.busy_tickets(HISTORY))
+        salted_join(busy.without_mass_copies(writes), solves, ["ticket_id"], busy)
         .groupBy(*solves.columns)
         .agg(
             (F.count_if((status == "open") & since_solve.between(1, WEEK)) > 0).cast("double").alias("label"),

@@ -51,6 +51,10 @@ class HotKeys:
         """Whether a row belongs to a hot key."""
         return F.col(self.column).isin(*self.values)
 
+    def without_mass_copies(self, rows: DataFrame) -> DataFrame:
+        """Merge exact copies if there may be masses of them, since neither a cut nor a salt can part them."""
+        return rows.distinct() if self.has_crowded_position else rows
+
     def with_piece(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         """Add the number of the piece that holds `position`; it never falls as the position rises."""
         splits = [-math.inf, *sorted(set(self.cuts) or {0.0}), math.inf]

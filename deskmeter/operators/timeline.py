@@ -141,10 +141,7 @@ class Timeline:
         if not hot:
             return cls(tuple(keys), tuple(order), rows.repartition(*keys))
         is_split = all_of([hot.is_hot(), *(F.col(key).isNotNull() for key in keys)])
-        hot_rows = rows.where(is_split)
-        if hot.has_crowded_position:
-            # No cut can separate copies, so they must be merged before they meet in one task.
-            hot_rows = hot_rows.distinct()
+        hot_rows = hot.without_mass_copies(rows.where(is_split))
         pieces = hot.with_piece(hot_rows, to_seconds(order[0]) if position is None else position, _PIECE)
         # A stated partition count keeps adaptive execution from merging the pieces again. As `distinct` needs every
         # column, the windows and the summaries all read this one shuffle.

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import minute_of_week, rounded_minutes, seconds_between
+from deskmeter.functions.times import minute_of_week, rounded_minutes, seconds_between, to_seconds
 from deskmeter.functions.values import or_zero
-from deskmeter.operators.joins import balanced_join
+from deskmeter.operators.hot_keys import find_hot_keys
+from deskmeter.operators.joins import salted_join
 from deskmeter.operators.temporal import combine, overlap_join
 from deskmeter.operators.timeline import Timeline, following, previous, running_count
 from deskmeter.plans.calendars import standard_hours
@@ -25,7 +26,8 @@ def next_reply_times(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.col("id").alias("user_id"), (F.col("role") == CUSTOMER_ROLE).alias("asks"))
     )
     public = desk[COMMENTS].where("public").select("ticket_id", "created", "id", "user_id")
-    messages = balanced_join(public, authors, "user_id")
+    prolific = find_hot_keys(public, "user_id", to_seconds("created"))
+    messages = salted_join(prolific.without_mass_copies(public), authors, ["user_id"], prolific)
     asks = F.col("asks")
     return (
         Timeline.of(messages, ["ticket_id"], ["created", "id"], desk.busy_tickets(COMMENTS))

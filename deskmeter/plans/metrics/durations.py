@@ -166,10 +166,10 @@ def schedules_before(desk: Helpdesk, per_ticket: DataFrame, *events: str) -> Dat
     For each event column, `assigned_column(event)` holds the time of the ticket's last assignment strictly before
     the event on the schedules assigned then, and null on the others.
     """
-    ticket = Window.partitionBy("ticket_id")
+    ticket, busy = Window.partitionBy("ticket_id"), desk.busy_tickets(ASSIGNMENTS)
     earlier = {assigned_column(event): F.when(F.col("at") < F.col(event), F.col("at")) for event in events}
     return (
-        salted_join(assignments(desk), per_ticket, ["ticket_id"], desk.busy_tickets(ASSIGNMENTS), "right")
+        salted_join(busy.without_mass_copies(assignments(desk)), per_ticket, ["ticket_id"], busy, "right")
         .groupBy("ticket_id", "schedule_id")
         .agg(*_carried(per_ticket), *(F.max(at).alias(name) for name, at in earlier.items()))
         .withColumns({name: F.when(F.col(name) == F.max(name).over(ticket), F.col(name)) for name in earlier})
