@@ -49,7 +49,7 @@ def ticket_metrics_refresh(
     stored, covered = table.read(), datetime.fromisoformat(table.marks["covers"])
     if lookups == table.marks["lookups"]:
         touched = _outdated_tickets(desk, stored, covered)
-        desk, stored = desk.only_tickets(touched), stored.join(touched, "ticket_id", "left_semi")
+        desk, stored = desk.only_tickets(touched).materialized(HISTORY), stored.join(touched, "ticket_id", "left_semi")
 
     changes = materialize(compare_versions(stored, _metrics_with_state(desk, as_of), table.key, METRIC_COLUMNS))
     is_kept, is_deleted = F.col("change_type") == "keep", F.col("change_type") == "delete"

@@ -14,6 +14,7 @@ from deskmeter.functions.times import instant, to_seconds
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
 from deskmeter.operators.joins import semi_join
 from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, SCHEMAS, TICKETS, SchemaError, schema_faults
+from deskmeter.workspace import materialize
 
 
 class Helpdesk:
@@ -80,6 +81,10 @@ class Helpdesk:
 
         return Helpdesk(read, part_of=self)
 
+    def materialized(self, table: str) -> Helpdesk:
+        """This helpdesk with one table computed once, for a selection of rows that several plans will read."""
+        return self.with_tables({table: materialize(self[table])})
+
     def max_rows(self, table: str, where: Column | None = None) -> int:
         """A counted upper bound on a table's rows, to decide whether lookups built on them may be broadcast."""
         if self._part_of:

@@ -32,7 +32,8 @@ def stream_ticket_metrics(
         new = log.add(batch, number)
         desk = open_helpdesk(spark, source).with_tables(log.tables(streams))
         if metrics.exists:
-            desk = desk.only_tickets(distinct_tickets([new.withColumn("ticket_id", F.coalesce("ticket_id", "id"))]))
+            touched = distinct_tickets([new.withColumn("ticket_id", F.coalesce("ticket_id", "id"))])
+            desk = desk.only_tickets(touched).materialized(HISTORY)
         metrics.merge(ticket_metrics(desk, ScheduleMode.MULTIPLE, as_of))
 
     job.run(log.multiplex(streams), apply)
