@@ -1,14 +1,12 @@
 """Graph algorithms as loops of joins. Only single numbers return to the program; each step is stored."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
-from deskmeter.operators.joins import balanced_join, broadcast_if_small
+from deskmeter.operators.joins import lookup_join
 from deskmeter.operators.temporal import combine
-from deskmeter.workspace import materialize, materialize_as_table
+from deskmeter.workspace import materialize, materialize_and_count, materialize_and_measure
 
 _STEPS_BETWEEN_WRITES = 5
 
@@ -20,23 +18,23 @@ def find_roots(links: DataFrame) -> DataFrame:
     cycle get nulls; they are what is left once a pass brings no node to its root.
     """
     pending = F.count_if(~F.col("done"))
-    paths, left = _store(
+    paths, left = materialize_and_measure(
         links.select(
             "node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("steps"), F.lit(False).alias("done")
         ),
         pending,
     )
-    left_before = None
+    size, left_before = left, None
     while left and left != left_before:
         onward = paths.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("onward"))
-        advanced = balanced_join(paths.where(~F.col("done")), onward, "root", "left").select(
+        advanced = lookup_join(paths.where(~F.col("done")), onward, "root", size, "left").select(
             "node",
             F.coalesce("onward.root", "root").alias("root"),
             (F.col("steps") + or_zero("onward.steps")).alias("steps"),
             F.coalesce("onward.done", F.lit(True)).alias("done"),
         )
         left_before = left
-        paths, left = _store(paths.where("done").unionByName(advanced), pending)
+        paths, left = materialize_and_measure(paths.where("done").unionByName(advanced), pending)
     return paths.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "steps")))
 
 
@@ -51,13 +49,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         between = edges.where(F.col("source") != F.col("target")).select(
             F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
         )
-        edges, remaining = _store(between.distinct(), F.count("*"))
+        edges, remaining = materialize_and_count(between.distinct())
         if not remaining:
             return labels
         links = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent"))
-        roots = broadcast_if_small(find_roots(links), remaining)
-        labels = _replace_by_root(labels, "component", roots)
-        edges = _replace_by_root(_replace_by_root(edges, "source", roots), "target", roots)
+        roots = find_roots(links)
+        labels = _replace_by_root(labels, "component", roots, remaining)
+        for end in ("source", "target"):
+            edges = _replace_by_root(edges, end, roots, remaining)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -66,14 +65,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     Nodes without outgoing edges share their score with all.
     """
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes, size = _store(nodes.select("node").join(outgoing, "node", "left"), F.count("*"))
+    nodes, size = materialize_and_count(nodes.select("node").join(outgoing, "node", "left"))
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
     undirected = or_zero(F.sum(F.when(F.col("outgoing").isNull(), F.col("score"))))
     scores = nodes.withColumn("score", F.lit(1 / size))
     for _ in range(iterations):
-        scores, shared = _store(scores, undirected, materialize)
-        passed = edges.join(broadcast_if_small(scores, size), F.col("source") == F.col("node")).select(
+        scores, shared = materialize_and_measure(scores, undirected, materialize)
+        passed = lookup_join(edges, scores.withColumnRenamed("node", "source"), "source", size).select(
             F.col("target").alias("node"),
             (damping * F.col("score") * F.col("weight") / F.col("outgoing")).alias("score"),
         )
@@ -85,53 +84,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return scores.select("node", "score")
 
 
-def expected_cost(transitions: DataFrame, steps: int, max_doubled_states: int = 500) -> DataFrame:
+def expected_cost(transitions: DataFrame, steps: int) -> DataFrame:
     """The expected `cost` of `steps` moves from each `source` of a Markov chain (source, target, probability, cost).
 
-    A state that no transition leaves ends the walk. A chain of few states is replaced by its two-move chain again and
-    again, which halves the steps left each time. That would fill in a larger chain, so it is walked move by move.
+    A state that no transition leaves ends the walk.
     """
-    costs, states = _store(transitions.select("source", F.lit(0.0).alias("cost")).distinct(), F.count("*"))
-    transitions = transitions.withColumn("cost", F.col("cost") * F.col("probability"))
-    while steps:
-        if steps % 2 == 0 and states <= max_doubled_states:
-            transitions, steps = materialize_as_table(_two_moves(transitions)), steps // 2
-            continue
+    costs = transitions.select("source", F.lit(0.0).alias("cost")).distinct()
+    for left in reversed(range(steps)):
         # The costs come partitioned by state, so a hash join on that makes a step take a single shuffle.
         costs = (
             transitions.join(costs.toDF("target", "onward").hint("shuffle_hash"), "target", "left")
             .groupBy("source")
-            .agg(F.sum(F.col("cost") + F.col("probability") * or_zero("onward")).alias("cost"))
+            .agg(F.sum(F.col("probability") * (F.col("cost") + or_zero("onward"))).alias("cost"))
         )
-        steps -= 1
-        if steps % _STEPS_BETWEEN_WRITES == 1:
+        if left % _STEPS_BETWEEN_WRITES == 1:
             costs = materialize(costs)
     return costs
 
 
-def _two_moves(transitions: DataFrame) -> DataFrame:
-    """Square a chain whose costs are weighted by their probabilities."""
-    second = transitions.select("source", F.struct("target", "probability", "cost")).toDF("target", "then")
-    chance, next_chance = F.col("probability"), F.coalesce("then.probability", F.lit(1.0))
-    return (
-        transitions.join(second, "target", "left")
-        .groupBy("source", F.coalesce("then.target", "target").alias("target"))
-        .agg(
-            F.sum(chance * next_chance).alias("probability"),
-            F.sum(F.col("cost") * next_chance + chance * or_zero("then.cost")).alias("cost"),
-        )
-    )
-
-
-def _store(
-    rows: DataFrame, measure: Column, keep: Callable[[DataFrame], DataFrame] = materialize_as_table
-) -> tuple[DataFrame, int | float]:
-    """Store `rows` and take one aggregate of them in the same pass."""
-    observation = Observation()
-    stored = keep(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
-
-
-def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.select(F.col("node").alias(column), "root"), column, "left")
+def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame, max_roots: int) -> DataFrame:
+    joined = lookup_join(rows, roots.select(F.col("node").alias(column), "root"), column, max_roots, "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")

@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.deskmeter.hotKeyRows"
@@ -70,12 +70,13 @@ class HotKeys:
         return replace(self, cuts=_even_cuts(rows.where(self.is_hot()), position, self.piece_count))
 
 
-def find_hot_keys(rows: DataFrame, key: str, position: Column) -> HotKeys:
-    """Find the keys that hold more than a task's even share of the rows, and at least `spark.deskmeter.hotKeyRows`.
+def find_hot_keys(rows: DataFrame, key: str, position: Column, min_rows: int | None = None) -> HotKeys:
+    """Find the keys that hold more than a task's even share of the rows, and at least `min_rows`.
 
-    They are cut at quantiles of a numeric `position`, so a burst is split as finely as a steady stream.
+    That defaults to `spark.deskmeter.hotKeyRows`. The keys are cut at quantiles of a numeric `position`, so a burst is
+    split as finely as a steady stream.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    threshold = min_rows or hot_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     sampled = rows.sample(fraction=fraction, seed=_SEED).where(F.col(key).isNotNull())
     counts = sampled.rollup(key).count().where(F.col("count") >= threshold * fraction)
@@ -88,6 +89,11 @@ def find_hot_keys(rows: DataFrame, key: str, position: Column) -> HotKeys:
     return replace(hot, cuts=_even_cuts(sampled.where(hot.is_hot()), position, pieces))
 
 
+def hot_rows(spark: SparkSession) -> int:
+    """The fewest rows with which a key is worth splitting."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

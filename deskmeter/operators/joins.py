@@ -20,8 +20,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
 
     A larger one is left to a shuffled join, which adaptive execution splits where it is skewed.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(lookup) if max_rows <= limit else lookup
+    return F.broadcast(lookup) if _is_small(lookup, max_rows) else lookup
+
+
+def _is_small(lookup: DataFrame, max_rows: int) -> bool:
+    return max_rows <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -43,6 +46,13 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     return salted_join(rows, lookup, [key], find_hot_keys(rows, key, F.hash(*rows.columns)), how)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int, how: str = "inner") -> DataFrame:
+    """Join a narrow `lookup` of at most `max_rows` rows: by broadcast if that is small, else as a `balanced_join`."""
+    if _is_small(lookup, max_rows):
+        return rows.join(F.broadcast(lookup), key, how)
+    return balanced_join(rows, lookup, key, how)
+
+
 def semi_join(rows: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows whose `hot.column` is among the distinct `keys`. Those of hot keys are picked without a shuffle."""
     if not hot:

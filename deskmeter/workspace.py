@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -14,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="deskmeter-"))
     return context.getCheckpointDir()
@@ -25,6 +28,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `location`, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     spark = rows.sparkSession
@@ -35,10 +44,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size the optimizer knows.
+    """Like `materialize`, but as a Parquet table: compressed, read by column, and of a size that the optimizer knows.
 
-    Loops need this: a checkpoint inherits the size estimate of its plan, which every further join multiplies.
+    Loops need this: a checkpoint inherits the size estimate of its plan, which every further join multiplies. The
+    table gets a new folder of its own, which is removed when the application ends.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(
+    rows: DataFrame, measure: Column, keep: Callable[[DataFrame], DataFrame] = materialize_as_table
+) -> tuple[DataFrame, Any]:
+    """Store `rows` and take one aggregate of them in the same pass."""
+    observation = Observation()
+    stored = keep(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store `rows` as a table and count them in the same pass."""
+    return materialize_and_measure(rows, F.count("*"))
