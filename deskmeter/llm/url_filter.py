@@ -12,14 +12,15 @@ subdomains, and may go on with a path, which covers everything below it. The act
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import from_seconds, to_seconds
+from deskmeter.functions.times import from_seconds, instant, to_seconds
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, shuffle_partitions
 from deskmeter.operators.joins import broadcast_if_small, lookup_join
 from deskmeter.operators.temporal import combine, versions
 from deskmeter.operators.timeline import Timeline, latest
+from deskmeter.vocabulary import END_OF_TIME
 from deskmeter.workspace import materialize_and_count
 
-# Entries of the same instant take effect in this order, so the strictest stays in force.
+# Entries of the same instant take effect in this order and then by expiry, so the strictest stays in force.
 _ACTIONS = ["remove", "allow", "block"]
 
 # An optional scheme and user, then the host (1), an optional port, and the path (2).
@@ -68,7 +69,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     rank = F.array_position(F.lit(_ACTIONS), F.lower("action"))
     pattern = F.array_join(F.array_prepend(_segments(F.col("pattern")), _host(F.col("pattern"))), "/")
-    change = F.struct(rank.alias("rank"), F.col("expires_at").cast("timestamp_ntz").alias("expires_at"))
+    change = F.struct(rank.alias("rank"), F.coalesce(_time("expires_at"), instant(END_OF_TIME)).alias("expires_at"))
     changes, count = materialize_and_count(
         entries.where((rank > 0) & (_host(F.col("pattern")) != "") & F.col("listed_at").isNotNull())
         .select("list_name", pattern.alias("pattern"), _time("listed_at").alias("at"), change.alias("change"))
