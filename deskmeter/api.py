@@ -1,9 +1,9 @@
-"""Every query and job in one namespace. Each is called as `query(spark, source, ...)` and returns a DataFrame."""
+"""Every report and job in one namespace. Each is called as `report(spark, source, ...)` and returns a DataFrame."""
 
 from deskmeter.jobs.backfill import wait_times_backfill
 from deskmeter.jobs.compaction import history_compaction
 from deskmeter.jobs.feed import ticket_feed_load, ticket_feed_merge
-from deskmeter.jobs.publish import publish_all_metrics
+from deskmeter.jobs.publish import publish_all_metrics, warehouse_views
 from deskmeter.jobs.refresh import sla_targets_refresh, ticket_metrics_refresh
 from deskmeter.jobs.validation import source_validation
 from deskmeter.models.breach_factors import sla_breach_drivers
@@ -47,14 +47,17 @@ from deskmeter.plans.sla.horizons import sla_business_intervals
 from deskmeter.plans.sla.ledger import sla_time_left
 from deskmeter.plans.sla.outcomes import sla_at_risk_queue, sla_attainment_weekly, sla_breach_attribution, sla_outcomes
 from deskmeter.plans.sla.pauses import sla_pause_sessions, sla_pause_totals
+from deskmeter.plans.sla.target_reviews import sla_priority_changes, sla_target_calibration
 from deskmeter.plans.teams.agents import agent_peak_load, agent_scorecard, agent_work_sessions, review_sample
 from deskmeter.plans.teams.groups import group_dwell_times, group_transfers
+from deskmeter.plans.teams.handling import ticket_handling_time
 from deskmeter.plans.teams.handoffs import handoff_rank, handoff_teams
 from deskmeter.streaming.history import stream_history_ingest, stream_hourly_status_counts, stream_ticket_state
+from deskmeter.streaming.metrics import stream_ticket_metrics
 from deskmeter.streaming.replies import stream_first_reply, stream_reply_breach_alerts
 from deskmeter.streaming.statuses import stream_reopen_alerts, stream_wait_times
 from deskmeter.streaming.storms import stream_update_storms
-from deskmeter.streaming.tables import stream_sla_targets, stream_ticket_metrics
+from deskmeter.streaming.targets import stream_sla_targets
 
 __all__ = [
     "agent_peak_load",
@@ -117,7 +120,9 @@ __all__ = [
     "sla_outcomes",
     "sla_pause_sessions",
     "sla_pause_totals",
+    "sla_priority_changes",
     "sla_response_time_targets",
+    "sla_target_calibration",
     "sla_targets_as_applied",
     "sla_targets_refresh",
     "sla_time_left",
@@ -141,6 +146,7 @@ __all__ = [
     "stream_wait_times",
     "ticket_feed_load",
     "ticket_feed_merge",
+    "ticket_handling_time",
     "ticket_metrics_multi",
     "ticket_metrics_refresh",
     "ticket_metrics_single",
@@ -151,4 +157,5 @@ __all__ = [
     "wait_times_backfill",
     "wait_times_multi",
     "wait_times_single",
+    "warehouse_views",
 ]

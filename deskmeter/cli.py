@@ -1,4 +1,4 @@
-"""The command line: `publish` the metric tables, `run` any one query or job, or `list` them all."""
+"""The command line: `publish` the metric tables, `run` any one report or job, or `list` them all."""
 
 import argparse
 import inspect
@@ -7,9 +7,10 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from deskmeter import queries
-from deskmeter.jobs.publish import DEFAULT_SCHEMA, publish_all_metrics
+from deskmeter import api
+from deskmeter.jobs.publish import publish_all_metrics
 from deskmeter.session import build_session
+from deskmeter.sources.catalog import DEFAULT_SCHEMA
 from deskmeter.sources.schemas import SchemaError
 from deskmeter.streaming.job import Pace
 from deskmeter.vocabulary import ScheduleMode
@@ -38,13 +39,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--store", help="folder for the tables; by default one under spark.checkpoint.dir")
     publish.set_defaults(command=_publish)
 
-    run = commands.add_parser("run", parents=[shared], help="run one query or job")
-    run.add_argument("query", choices=queries.__all__, metavar="query")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+    run = commands.add_parser("run", parents=[shared], help="run one report or job")
+    run.add_argument("report", choices=api.__all__, metavar="report")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(command=_run)
 
-    commands.add_parser("list", help="list the queries and their parameters").set_defaults(command=_list)
+    commands.add_parser("list", help="list the reports and their parameters").set_defaults(command=_list)
     return parser
 
 
@@ -67,9 +68,9 @@ def _publish(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    query = getattr(queries, options.query)
-    parameters = dict(_parameter(query, setting) for setting in options.set)
-    result = query(build_session(), options.source, **parameters)
+    report = getattr(api, options.report)
+    parameters = dict(_parameter(report, setting) for setting in options.set)
+    result = report(build_session(), options.source, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -77,22 +78,28 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name in queries.__all__:
-        query = getattr(queries, name)
-        print(f"{name}({', '.join(_optional_parameters(query))})\n    {inspect.getdoc(query).splitlines()[0]}")
+    for name in api.__all__:
+        report = getattr(api, name)
+        print(f"{name}({', '.join(_optional_parameters(report))})\n    {inspect.getdoc(report).splitlines()[0]}")
 
 
-def _optional_parameters(query: Callable) -> dict[str, type]:
-    hints = list(typing.get_type_hints(query).items())[2:-1]
+def _optional_parameters(report: Callable) -> dict[str, type]:
+    hints = list(typing.get_type_hints(report).items())[2:-1]
     return {name: typing.get_args(hint)[0] if isinstance(hint, types.UnionType) else hint for name, hint in hints}
 
 
-def _parameter(query: Callable, setting: str) -> tuple[str, object]:
+def _parameter(report: Callable, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
-    known = _optional_parameters(query)
+    known = _optional_parameters(report)
     if name not in known:
-        raise argparse.ArgumentTypeError(f"{query.__name__} has no parameter {name!r}; it takes {list(known)}")
-    parsers = {datetime: _utc_time, date: date.fromisoformat, bool: _flag, Pace: lambda every: Pace(interval=every)}
+        raise argparse.ArgumentTypeError(f"{report.__name__} has no parameter {name!r}; it takes {list(known)}")
+    parsers = {
+        datetime: _utc_time,
+        date: date.fromisoformat,
+        bool: _flag,
+        Pace: lambda every: Pace(interval=every),
+        Sequence[str]: lambda names: names.split(","),
+    }
     try:
         return name, parsers.get(known[name], known[name])(text)
     except ValueError as error:

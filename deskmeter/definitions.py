@@ -2,7 +2,8 @@
 
 Each `<name>.sql` file lies beside the query that it defines and is written for DuckDB, in the most literal way and
 with no thought for scale. The tests compare every Spark plan with its definition. A definition may read others by
-name after listing them in a `-- uses:` line.
+name after listing them in a `-- uses:` line. Dates are written out, as those of the sample extract; an
+`-- as of:` line moves the end of running stretches in all that a definition uses.
 """
 
 import re
@@ -10,6 +11,8 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_AS_OF = re.compile(r"^-- as of: (.+)$", re.MULTILINE)
+_WRITTEN_AS_OF = "2024-02-15"
 
 
 def defined_names() -> list[str]:
@@ -29,4 +32,7 @@ def definition(name: str) -> str:
         steps.setdefault(step, text)
 
     add(name)
-    return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    parts = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    for as_of in _AS_OF.findall(steps[name]):
+        parts = parts.replace(_WRITTEN_AS_OF, as_of)
+    return f"WITH {parts}\nSELECT * FROM {name}"

@@ -37,12 +37,6 @@ ALL_LABEL = "(all)"
 # The end given to a version or pause that has not ended.
 END_OF_TIME = datetime(2999, 12, 31, 23, 59, 59)
 
-# Results never depend on the wall clock: running stretches end at `as_of`, which defaults to this instant.
-DEFAULT_AS_OF = datetime(2024, 2, 15)
-
-# Models learn from what happened before `training_end` and score what came after; it defaults to this instant.
-DEFAULT_TRAINING_END = datetime(2023, 11, 1)
-
 
 class ScheduleMode(StrEnum):
     """Which of a ticket's business schedules measure its durations."""
