@@ -7,14 +7,16 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant, month_start, plus_seconds, seconds_between
 from deskmeter.functions.values import or_zero, time_waited
 from deskmeter.operators.timeline import following, running_sum
 from deskmeter.plans.events import field_timeline, field_writes
+from deskmeter.sources.catalog import DEFAULT_SCHEMA
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.sources.stored import FolderTable
-from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED, WAITS
+from deskmeter.vocabulary import UNSOLVED, WAITS
 from deskmeter.workspace import materialize, new_folder
 
 
@@ -23,16 +25,19 @@ def wait_times_backfill(
     source: Source,
     store: str | None = None,
     first: date | None = None,
-    last: date = DEFAULT_AS_OF.date(),
+    last: date | None = None,
     snapshots_per_commit: int = 6,
+    schema: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """Store a snapshot for each first of the month from `first` to `last`, and return all stored snapshots.
 
     Each has a folder of its own, and only those in the range are replaced. If the last run over the same range
-    stopped midway, this one takes up its unfinished snapshots. `first` defaults to the start of the history.
+    stopped midway, this one takes up its unfinished snapshots. `first` defaults to the start of the history. The
+    view `schema.wait_snapshots` shows the current folders.
     """
     desk = open_helpdesk(spark, source)
     table = wait_snapshots(spark, store or new_folder(spark, "backfill"))
+    last = last or run_dates.as_of().date()
     request = f"{first}..{last}"
     first = first or field_writes(desk[HISTORY], "status").agg(F.min("at").cast("date")).first()[0] or last
     resumed = table.marks["unfinished"] if table.marks.get("request") == request else []
@@ -46,6 +51,7 @@ def wait_times_backfill(
         unfinished = unfinished[len(days) :]
         folders = [f"snapshot={day}" for day in days]
         table.replace(snapshots.where(taken_on(days)), folders, request=request, unfinished=unfinished)
+    table.publish(schema, "wait_snapshots")
     return table.read()
 
 

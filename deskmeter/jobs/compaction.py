@@ -1,24 +1,29 @@
-"""Rewriting the raw field history without repeats, in a layout that suits the queries."""
+"""Rewriting the raw field history without repeats, in a layout that suits the reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import DAY, month_label, month_start, seconds_between
 from deskmeter.plans.events import CHANGE_COLUMNS
+from deskmeter.sources.catalog import DEFAULT_SCHEMA
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.sources.stored import FolderTable
 from deskmeter.workspace import new_folder
 
 
-def history_compaction(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
+def history_compaction(
+    spark: SparkSession, source: Source, store: str | None = None, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Store each change once with its earliest sync time, and account for the rows of every field and month.
 
     The kept counts come from reading back what was written. A late row was synced more than a day after it happened.
+    A rerun writes only the folders whose rows differ. The view `schema.compacted_history` shows the current ones.
     """
     history = open_helpdesk(spark, source)[HISTORY]
     compacted = compacted_history(spark, store or new_folder(spark, "compaction"))
     compacted.replace(history.groupBy(*CHANGE_COLUMNS).agg(F.min("synced_at").alias("synced_at")))
+    compacted.publish(schema, "compacted_history")
 
     folder = ["field_name", month_start("updated").alias("month_start")]
     kept = (

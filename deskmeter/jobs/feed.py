@@ -61,17 +61,15 @@ def ticket_feed_merge(spark: SparkSession, source: Source, store: str | None = N
 
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Each distinct message with its `reject_reason`, and with the `PAYLOAD_FIELDS` if it is an accepted upsert."""
-    # Variants keep each value's JSON type, which a typed parse would quietly convert.
-    schema = ", ".join(f"{field} VARIANT" for field in PAYLOAD_FIELDS)
     parsed = (
         feed.select("message_id", "ticket_id", "op", "payload")
         .distinct()
-        .withColumn("body", _one_json_object(F.col("payload"), schema))
+        .withColumn("body", _one_json_object(F.col("payload")))
         .withColumns({field: _typed(field) for field in PAYLOAD_FIELDS})
     )
 
     def is_bad_user(field: str) -> Column:
-        return F.col(field).isNull() & (F.schema_of_variant(f"body.{field}") != "VOID")
+        return F.col(field).isNull() & F.col(f"body.{field}").isNotNull()
 
     reason = (
         F.when(F.col("ticket_id").isNull(), "no_key")
@@ -89,12 +87,13 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     )
 
 
-def _one_json_object(text: Column, schema: str) -> Column:
-    """Parse `text` if it is exactly one JSON object, and give null otherwise.
+def _one_json_object(text: Column) -> Column:
+    """The text of each of the `PAYLOAD_FIELDS` if `text` is exactly one JSON object, and null otherwise.
 
     Spark stops reading after the first value. Nothing but white space can follow a value that is well-formed both as
     the only element of an array and as a member of an object.
     """
+    schema = ", ".join(f"{field} STRING" for field in PAYLOAD_FIELDS)
     as_member = F.from_json(
         F.concat(F.lit('{"body":'), text, F.lit("}")), f"body STRUCT<{schema}>, _corrupt_record STRING", _STRICT_JSON
     )
@@ -103,8 +102,12 @@ def _one_json_object(text: Column, schema: str) -> Column:
 
 
 def _typed(field: str) -> Column:
+    """A field's value if it has the declared JSON type, which a variant keeps and a typed parse would convert.
+
+    Each field is parsed by itself, because a variant refuses an object with a repeated key.
+    """
     json_type, column_type = PAYLOAD_FIELDS[field]
-    value = F.col(f"body.{field}")
+    value = F.from_json("payload", f"{field} VARIANT", _STRICT_JSON)[field]
     plain = F.when(F.schema_of_variant(value) == json_type, value.try_cast(json_type))
     if column_type == "timestamp_ntz":
         plain = F.when(plain.rlike(_UTC_INSTANT), plain)

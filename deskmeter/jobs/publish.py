@@ -1,69 +1,76 @@
-"""The job that builds, stores and publishes all seven metric tables."""
+"""The jobs that build and store the metric tables, and offer them as lasting views of a catalog schema."""
 
 import hashlib
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter import __version__
-from deskmeter.plans.metrics.durations import DURATION_EVENTS
+from deskmeter.dates import run_dates
+from deskmeter.plans.calendars import check_schedules
+from deskmeter.plans.metrics.durations import DURATION_EVENTS, first_resolution, full_resolution, reply_time
 from deskmeter.plans.metrics.rollup import assemble_metrics, duration_table, measured_activity
 from deskmeter.plans.metrics.waits import measured_waits, status_totals
 from deskmeter.plans.sla.breaches import response_time_targets
 from deskmeter.plans.sla.clocks import clock_targets
-from deskmeter.sources.catalog import create_schema, publish_folder
-from deskmeter.sources.helpdesk import check_schemas, open_helpdesk, table_path
-from deskmeter.sources.schemas import FEED, SCHEMAS
+from deskmeter.sources.catalog import DEFAULT_SCHEMA, create_schema, publish_folder
+from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk, table_path
+from deskmeter.sources.schemas import (
+    ASSIGNMENTS,
+    COMMENTS,
+    DAYLIGHT,
+    HISTORY,
+    POLICIES,
+    SCHEDULES,
+    SCHEMAS,
+    SLA_EVENTS,
+    TICKETS,
+    USERS,
+    ZONES,
+)
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.vocabulary import DEFAULT_AS_OF, ScheduleMode
-from deskmeter.workspace import shared_folder
+from deskmeter.vocabulary import ScheduleMode
+from deskmeter.workspace import hadoop_path, shared_folder
 
-DEFAULT_SCHEMA = "helpdesk_metrics"
+_CALENDAR = (ASSIGNMENTS, SCHEDULES)
 
-_INPUTS = tuple(table for table in SCHEMAS if table != FEED)
+# Each output, after those that it builds on, with the outputs and source tables that it needs.
+_NEEDS = {
+    "reply_time": (TICKETS, COMMENTS, USERS, *_CALENDAR),
+    "first_resolution_time": (TICKETS, HISTORY, *_CALENDAR),
+    "full_resolution_time": (TICKETS, HISTORY, *_CALENDAR),
+    "wait_times": (TICKETS, HISTORY, *_CALENDAR),
+    "ticket_metrics": (*DURATION_EVENTS, "wait_times"),
+    "sla_metric_by_ticket": (SLA_EVENTS, HISTORY, POLICIES),
+    "sla_response_time_targets": ("sla_metric_by_ticket", *_CALENDAR, ZONES, DAYLIGHT),
+}
+FINAL_OUTPUTS = ("ticket_metrics", "sla_response_time_targets")
 
 
 def publish_all_metrics(
     spark: SparkSession,
-    source: str,
+    source: Source,
     schema: str = DEFAULT_SCHEMA,
     mode: ScheduleMode = ScheduleMode.MULTIPLE,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     store: str | None = None,
 ) -> DataFrame:
     """Store the seven outputs in dependency order, offer them as views of `schema`, and count what was stored.
 
-    A run is identified by its source files, `mode` and `as_of`. Started again, it builds only the tables that it had
-    not finished. Each view is switched only once its table is complete.
+    A run is identified by its source, `mode` and `as_of`. Started again with the same, it builds only the tables that
+    it had not finished. Each view is switched only once its table is complete.
     """
-    mode = ScheduleMode(mode)
-    check_schemas(spark, source, _INPUTS)
-    desk = open_helpdesk(spark, source)
-    location = f"{store or shared_folder(spark) + '/published'}/{schema}"
-    run = f"{location}/{_run_name(spark, source, mode, as_of)}"
-    create_schema(spark, schema, location)
-    published = {}
-
-    def stored(name: str, build: Callable[[], DataFrame]) -> KeyedTable:
-        table = KeyedTable(spark, f"{run}/{name}")
-        if not table.exists:
-            table.replace(build())
-        return table
-
-    def publish(name: str, build: Callable[[], DataFrame]) -> None:
-        published[name] = publish_folder(spark, schema, name, stored(name, build).base_folder())
-
-    measured = stored("measured_activity", lambda: measured_activity(desk, mode)).read()
-    totals = stored("status_totals", lambda: status_totals(desk, mode, as_of)).read()
-    for duration in DURATION_EVENTS:
-        publish(duration, partial(duration_table, measured, mode, duration))
-    publish("wait_times", lambda: measured_waits(totals))
-    publish("ticket_metrics", lambda: assemble_metrics(measured, totals))
-    publish("sla_metric_by_ticket", lambda: clock_targets(desk))
-    publish("sla_response_time_targets", lambda: response_time_targets(desk, published["sla_metric_by_ticket"], as_of))
+    desk, needed = open_helpdesk(spark, source), _with_needs(FINAL_OUTPUTS)
+    tables = _checked_tables(desk, needed)
+    mode, as_of = ScheduleMode(mode), run_dates.as_of(as_of)
+    state = f"{_source_state(spark, source, tables)} {as_of.isoformat()} {__version__}"
+    run = f"{as_of:%Y%m%d}-{mode}-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+    published = _Publication(spark, desk, needed, schema, mode, as_of, store, run).publish()
 
     labelled = (rows.select(F.lit(name).alias("table_name"), "ticket_id") for name, rows in published.items())
     counts = (
@@ -75,9 +82,137 @@ def publish_all_metrics(
     return names.join(counts, "table_name", "left").fillna(0)
 
 
-def _run_name(spark: SparkSession, source: str, mode: ScheduleMode, as_of: datetime) -> str:
-    """A name that changes with anything that the outputs depend on. File contents are not read."""
-    files = spark.read.load([table_path(source, table) for table in _INPUTS], "binaryFile", recursiveFileLookup=True)
-    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    digest = hashlib.sha256(f"{listing} {as_of.isoformat()} {__version__}".encode()).hexdigest()
-    return f"{as_of:%Y%m%d}-{mode}-{digest[:16]}"
+def warehouse_views(
+    spark: SparkSession,
+    source: str,
+    schema: str = "helpdesk_views",
+    outputs: Sequence[str] = FINAL_OUTPUTS,
+    mode: ScheduleMode = ScheduleMode.MULTIPLE,
+    as_of: datetime | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Serve some `outputs`, and those that they build on, as views of `schema`, and profile each of their columns.
+
+    `source` names the catalog schema with the source tables. A folder, told by its slash, is first registered as one.
+    The views count up to `as_of`, by default the time of the run. A later run replaces its views and leaves the others.
+    """
+    source_schema = register_tables(spark, source) if "/" in str(source) else source
+    desk, needed = Helpdesk.from_catalog(spark, source_schema), _with_needs(outputs)
+    _checked_tables(desk, needed)
+    mode, as_of = ScheduleMode(mode), run_dates.get("views_as_of", as_of)
+    run = f"{as_of:%Y%m%d}-{mode}-{uuid.uuid4().hex}"
+    views = _Publication(spark, desk, needed, schema, mode, as_of, store, run).publish()
+    return reduce(DataFrame.union, (_profile(name, rows) for name, rows in views.items()))
+
+
+def register_tables(spark: SparkSession, folder: str, schema: str | None = None) -> str:
+    """Offer the Parquet tables of a folder by name in a catalog schema, by default one named after the folder."""
+    schema = schema or f"helpdesk_{hashlib.sha256(str(folder).encode()).hexdigest()[:12]}"
+    create_schema(spark, schema)
+    for table in SCHEMAS:
+        files, path = hadoop_path(spark, table_path(str(folder), table))
+        if files.exists(path):
+            publish_folder(spark, schema, table, files.makeQualified(path).toString())
+    return schema
+
+
+@dataclass
+class _Publication:
+    """One run, which stores the outputs among `needed` in a folder of its own."""
+
+    spark: SparkSession
+    desk: Helpdesk
+    needed: set[str]
+    schema: str
+    mode: ScheduleMode
+    as_of: datetime
+    store: str | None
+    run: str
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Build what the run has not stored yet, and return its views."""
+        create_schema(self.spark, self.schema, self._location)
+        names = [name for name in _NEEDS if name in self.needed]
+        return {name: publish_folder(self.spark, self.schema, name, self._output(name).base_folder()) for name in names}
+
+    @cached_property
+    def _location(self) -> str:
+        return f"{self.store or shared_folder(self.spark) + '/published'}/{self.schema}"
+
+    def _output(self, name: str) -> KeyedTable:
+        return self._stored(name, partial(self._build, name))
+
+    def _build(self, name: str) -> DataFrame:
+        desk, mode, as_of = self.desk, self.mode, self.as_of
+        match name:
+            case "wait_times":
+                return measured_waits(self._totals())
+            case "ticket_metrics":
+                return assemble_metrics(self._activity(), self._totals())
+            case "sla_metric_by_ticket":
+                return clock_targets(desk)
+            case "sla_response_time_targets":
+                return response_time_targets(desk, self._output("sla_metric_by_ticket").read(), as_of)
+        if "ticket_metrics" in self.needed:
+            return duration_table(self._activity(), mode, name)
+        return dict(zip(DURATION_EVENTS, (reply_time, first_resolution, full_resolution)))[name](desk, mode)
+
+    def _activity(self) -> DataFrame:
+        return self._stored("measured_activity", lambda: measured_activity(self.desk, self.mode)).read()
+
+    def _totals(self) -> DataFrame:
+        return self._stored("status_totals", lambda: status_totals(self.desk, self.mode, self.as_of)).read()
+
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self._location}/{self.run}/{name}")
+        if not table.exists:
+            table.replace(build())
+        return table
+
+
+def _with_needs(outputs: Sequence[str]) -> set[str]:
+    """The outputs with all the outputs and source tables behind them."""
+    needed = set(outputs)
+    if not needed or needed - _NEEDS.keys():
+        raise ValueError(f"outputs must be some of {list(_NEEDS)}")
+    for name in reversed(_NEEDS):
+        if name in needed:
+            needed.update(_NEEDS[name])
+    return needed
+
+
+def _checked_tables(desk: Helpdesk, needed: set[str]) -> list[str]:
+    tables = [table for table in SCHEMAS if table in needed]
+    desk.check(tables)
+    if SCHEDULES in tables:
+        check_schedules(desk)
+    return tables
+
+
+def _source_state(spark: SparkSession, source: Source, tables: Sequence[str]) -> str:
+    """A checksum that changes with the source: of the file listing for a folder, and else of the rows."""
+    if isinstance(source, Helpdesk):
+        hashes = reduce(DataFrame.union, (source[table].select(F.xxhash64("*")) for table in tables))
+    else:
+        files = spark.read.load([table_path(source, table) for table in tables], "binaryFile", recursiveFileLookup=True)
+        hashes = files.select(F.xxhash64("path", "length", "modificationTime"))
+    return str(hashes.toDF("hash").agg(F.sum(F.col("hash").cast("decimal(28)"))).first()[0])
+
+
+def _profile(view: str, rows: DataFrame) -> DataFrame:
+    """One row per column, from one pass over the view. Ids are not summed."""
+    columns = []
+    for name, kind in rows.dtypes:
+        total = F.sum(name) if kind == "bigint" and not name.endswith("_id") else F.lit(None)
+        latest = F.max(name) if kind == "timestamp_ntz" else F.lit(None)
+        columns.append(
+            F.struct(
+                F.lit(view).alias("view_name"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(name)).alias("null_count"),
+                total.cast("long").alias("total"),
+                latest.cast("timestamp_ntz").alias("latest"),
+            )
+        )
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

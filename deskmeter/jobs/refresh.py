@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant
 from deskmeter.operators.differences import compare_versions
 from deskmeter.operators.joins import broadcast_if_small, semi_join
@@ -21,23 +22,23 @@ from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED, ScheduleMode
+from deskmeter.vocabulary import UNSOLVED, ScheduleMode
 from deskmeter.workspace import materialize, materialize_as_table, new_folder
 
-DEFAULT_FIRST_SYNC = datetime(2024, 2, 1)
-
 
 def ticket_metrics_refresh(
     spark: SparkSession,
     source: Source,
     store: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    first_sync: datetime = DEFAULT_FIRST_SYNC,
+    as_of: datetime | None = None,
+    first_sync: datetime | None = None,
 ) -> DataFrame:
     """Update the stored multi-schedule ticket metrics to `as_of`, and return them with each row's `change_type`.
 
     An empty store is first filled with the metrics as they were known at `first_sync`.
     """
+    as_of = run_dates.as_of(as_of)
+    first_sync = run_dates.get("first_sync", first_sync, as_of)
     desk = open_helpdesk(spark, source)
     table = KeyedTable(spark, f"{store or new_folder(spark, 'refresh')}/ticket_metrics", ["ticket_id"])
     lookups = _lookup_checksum(desk)
@@ -67,14 +68,16 @@ def sla_targets_refresh(
     spark: SparkSession,
     source: Source,
     store: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    first_sync: datetime = DEFAULT_FIRST_SYNC,
+    as_of: datetime | None = None,
+    first_sync: datetime | None = None,
 ) -> DataFrame:
     """Merge new events, priorities and policy edits into the stored clock targets, and list what this run changed.
 
     An empty store is first filled with the targets as they were known at `first_sync`. The next run picks up the
     rows that arrived from `as_of` on.
     """
+    as_of = run_dates.as_of(as_of)
+    first_sync = run_dates.get("first_sync", first_sync, as_of)
     desk = open_helpdesk(spark, source)
     table = KeyedTable(spark, f"{store or new_folder(spark, 'refresh')}/sla_metric_by_ticket", CLOCK_KEY)
     if not table.exists:
@@ -82,14 +85,14 @@ def sla_targets_refresh(
 
     covered = datetime.fromisoformat(table.marks["covers"])
     edited = broadcast_if_small(desk.arrived_since(POLICIES, covered), desk.max_rows(POLICIES))
-    touched = distinct_tickets(
+    touched = _distinct_tickets(
         [
             desk.arrived_since(SLA_EVENTS, covered),
             desk.arrived_since(HISTORY, covered).where(F.col("field_name") == "priority"),
             desk[SLA_EVENTS].join(edited, "sla_policy_id", "left_semi"),
         ]
     )
-    return merge_targets(table, desk, touched, covers=as_of.isoformat()).select(
+    return _merge_targets(table, desk, touched, covers=as_of.isoformat()).select(
         *CLOCK_KEY,
         "change_type",
         F.col("old.target").alias("old_target"),
@@ -99,7 +102,7 @@ def sla_targets_refresh(
     )
 
 
-def merge_targets(table: KeyedTable, desk: Helpdesk, touched: DataFrame, **marks: str) -> DataFrame:
+def _merge_targets(table: KeyedTable, desk: Helpdesk, touched: DataFrame, **marks: str) -> DataFrame:
     """Recompute the clocks of the `touched` tickets, store those that differ, and return the differences."""
     fresh = clock_targets(desk.only_tickets(touched))
     stored = semi_join(table.read(), touched, desk.busy_tickets(SLA_EVENTS))
@@ -110,7 +113,7 @@ def merge_targets(table: KeyedTable, desk: Helpdesk, touched: DataFrame, **marks
     return changes
 
 
-def distinct_tickets(frames: Iterable[DataFrame]) -> DataFrame:
+def _distinct_tickets(frames: Iterable[DataFrame]) -> DataFrame:
     """Every `ticket_id` in `frames`, stored so that Spark sees whether they are few enough to broadcast."""
     return materialize_as_table(reduce(DataFrame.union, (rows.select("ticket_id") for rows in frames)).distinct())
 
@@ -119,7 +122,7 @@ def _outdated_tickets(desk: Helpdesk, stored: DataFrame, covered: datetime) -> D
     arrivals = [desk.arrived_since(name, covered) for name in (HISTORY, COMMENTS, ASSIGNMENTS)]
     created = desk.arrived_since(TICKETS, covered).withColumnRenamed("id", "ticket_id")
     deleted = stored.join(tickets(desk), "ticket_id", "left_anti")
-    return distinct_tickets([*arrivals, created, deleted, stored.where("changes_with_time")])
+    return _distinct_tickets([*arrivals, created, deleted, stored.where("changes_with_time")])
 
 
 def _metrics_with_state(desk: Helpdesk, as_of: datetime) -> DataFrame:

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmeter.operators.joins import broadcast_if_small, salted_join
+from deskmeter.operators.joins import lookup_join
 from deskmeter.plans.events import CHANGE_COLUMNS, tickets
-from deskmeter.sources.helpdesk import Helpdesk, check_schemas, open_helpdesk
+from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import (
     ASSIGNMENTS,
     COMMENTS,
@@ -22,7 +22,7 @@ from deskmeter.sources.schemas import (
 )
 from deskmeter.sources.stored import FolderTable
 from deskmeter.vocabulary import STATUSES
-from deskmeter.workspace import new_folder
+from deskmeter.workspace import materialize_and_count, new_folder
 
 # The rules that apply to each table. A row may break several.
 RULES = {
@@ -35,10 +35,10 @@ RULES = {
 }
 
 
-def source_validation(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def source_validation(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Check schemas, copy the rows that break a rule to `quarantine(store)`, and count them per rule."""
-    check_schemas(spark, source, (*RULES, USERS, POLICIES, ZONES))
     desk = open_helpdesk(spark, source)
+    desk.check([*RULES, USERS, POLICIES, ZONES])
     set_aside = quarantine(spark, store or new_folder(spark, "validation"))
     set_aside.replace(reduce(DataFrame.union, (_as_records(table, rows) for table, rows in _faults(desk))))
 
@@ -61,45 +61,49 @@ def _faults(desk: Helpdesk) -> list[tuple[str, DataFrame]]:
     def breaking(rule: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn("rule_name", F.lit(rule))
 
-    def unknown(rule: str, table: str, column: str, known: DataFrame) -> tuple[str, DataFrame]:
-        return table, breaking(rule, desk[table].join(known.toDF(column), column, "left_anti"))
+    def unknown(rule: str, table: str, column: str, known: str, known_column: str) -> tuple[str, DataFrame]:
+        return table, breaking(rule, _without_match(desk[table], column, desk[known].select(known_column)))
 
-    def lookup(table: str, column: str) -> DataFrame:
-        return broadcast_if_small(desk[table].select(column), desk.max_rows(table))
-
-    history = _counted(desk[HISTORY])
+    is_bad_status = (F.col("field_name") == "status") & ~F.col("value").isin(*STATUSES).eqNullSafe(True)
     return [
-        (HISTORY, _history_faults(desk, history)),
-        (HISTORY, breaking("history_repeat", _repeats(history, CHANGE_COLUMNS))),
-        (COMMENTS, breaking("comment_repeat", _repeats(_counted(desk[COMMENTS]), ("id",)))),
-        unknown("comment_unknown_user", COMMENTS, "user_id", lookup(USERS, "id")),
-        unknown("ticket_no_schedule", TICKETS, "id", desk[ASSIGNMENTS].select("ticket_id").distinct()),
-        unknown("assignment_unknown_schedule", ASSIGNMENTS, "schedule_id", lookup(SCHEDULES, "id")),
-        unknown("schedule_unknown_zone", SCHEDULES, "time_zone", lookup(ZONES, "time_zone")),
-        unknown("event_unknown_policy", SLA_EVENTS, "sla_policy_id", lookup(POLICIES, "sla_policy_id")),
+        (HISTORY, _misplaced_history(desk)),
+        (HISTORY, breaking("history_bad_status", desk[HISTORY].where(is_bad_status))),
+        (HISTORY, breaking("history_repeat", _repeats(desk[HISTORY], CHANGE_COLUMNS))),
+        (COMMENTS, breaking("comment_repeat", _repeats(desk[COMMENTS], ("id",)))),
+        unknown("comment_unknown_user", COMMENTS, "user_id", USERS, "id"),
+        unknown("ticket_no_schedule", TICKETS, "id", ASSIGNMENTS, "ticket_id"),
+        unknown("assignment_unknown_schedule", ASSIGNMENTS, "schedule_id", SCHEDULES, "id"),
+        unknown("schedule_unknown_zone", SCHEDULES, "time_zone", ZONES, "time_zone"),
+        unknown("event_unknown_policy", SLA_EVENTS, "sla_policy_id", POLICIES, "sla_policy_id"),
     ]
 
 
-def _history_faults(desk: Helpdesk, history: DataFrame) -> DataFrame:
-    """The rules that test history rows one by one, in a single pass."""
-    broken = {
-        "history_orphan": F.col("created_at").isNull(),
-        "history_bad_status": (F.col("field_name") == "status") & ~F.col("value").isin(*STATUSES).eqNullSafe(True),
-        "history_before_creation": F.col("updated") < F.col("created_at"),
-    }
-    return (
-        salted_join(history, tickets(desk, "created_at"), ["ticket_id"], desk.busy_tickets(HISTORY), "left")
-        .withColumn("rule_name", F.explode(F.array(*(F.when(fault, rule) for rule, fault in broken.items()))))
-        .where(F.col("rule_name").isNotNull())
-    )
+def _fetch(rows: DataFrame, suspects: DataFrame, key: str) -> DataFrame:
+    """The full rows of the keys that narrow columns showed to be suspect. Few suspects spare the rows any shuffle."""
+    suspects, count = materialize_and_count(suspects)
+    return lookup_join(rows, suspects, key, count)
+
 
+def _without_match(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    unmatched = rows.select(column).distinct().join(known.toDF(column).distinct(), column, "left_anti")
+    return _fetch(rows, unmatched, column).unionByName(rows.where(F.col(column).isNull()))
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+def _misplaced_history(desk: Helpdesk) -> DataFrame:
+    """The rows without a ticket, and those from before their ticket's creation."""
+    rule = F.when(F.col("created_at").isNull(), "history_orphan").when(
+        F.col("updated") < F.col("created_at"), "history_before_creation"
+    )
+    earliest = desk[HISTORY].groupBy("ticket_id").agg(F.min("updated").alias("updated"))
+    suspects = earliest.join(tickets(desk, "created_at"), "ticket_id", "left").where(rule.isNotNull()).drop("updated")
+    return _fetch(desk[HISTORY], suspects, "ticket_id").where(rule.isNotNull()).withColumn("rule_name", rule)
 
 
-def _repeats(counted: DataFrame, identity: tuple[str, ...]) -> DataFrame:
+def _repeats(rows: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """All but the first synced copy of each identity. Its window holds one row per distinct sync time."""
+    hashed = rows.withColumn("hash", F.xxhash64(*identity))
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    counted = _fetch(hashed, suspects, "hash").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     is_first = F.col("synced_at") == F.min("synced_at").over(Window.partitionBy(*identity))
     return counted.withColumn("copies", F.col("copies") - is_first.cast("int")).where(F.col("copies") > 0)
 

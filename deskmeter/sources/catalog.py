@@ -1,6 +1,13 @@
 """Making results readable by name in SQL."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from deskmeter.workspace import shared_folder
+
+DEFAULT_SCHEMA = "helpdesk_metrics"
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
@@ -9,16 +16,30 @@ def publish(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    """Create a catalog schema at `location` unless it exists."""
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
+def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
+    """Create a catalog schema unless it exists, at `location` or else in the shared folder."""
+    literal = (location or f"{shared_folder(spark)}/published/{schema}").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{literal}'")
 
 
 def publish_folder(spark: SparkSession, schema: str, name: str, folder: str) -> DataFrame:
     """Point the lasting view `schema.name` at a finished Parquet folder, in one catalog operation."""
+    return _publish_statement(spark, schema, name, f"SELECT * FROM parquet.{_quoted(folder)}")
+
+
+def publish_folders(
+    spark: SparkSession, schema: str, name: str, folders: Sequence[str], columns: StructType
+) -> DataFrame:
+    """Like `publish_folder`, for some columns of any number of folders."""
+    names = ", ".join(map(_quoted, columns.names))
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in columns)
+    parts = [f"SELECT {names} FROM parquet.{_quoted(folder)}" for folder in folders] or [f"SELECT {nulls} WHERE false"]
+    return _publish_statement(spark, schema, name, " UNION ALL ".join(parts))
+
+
+def _publish_statement(spark: SparkSession, schema: str, name: str, statement: str) -> DataFrame:
     view = f"{_quoted(schema)}.{_quoted(name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
     return spark.table(view)
 
 

@@ -2,47 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import cache, lru_cache, reduce
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, to_seconds
-from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, hot_rows, shuffle_partitions
 from deskmeter.operators.joins import semi_join
-from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, SCHEMAS, TICKETS, SchemaError, schema_faults
-from deskmeter.workspace import materialize
+from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, SCHEMAS, TICKETS, SchemaError, check_schema
+from deskmeter.workspace import hadoop_path, materialize
+
+# The formats whose files say which columns they have.
+_SELF_DESCRIBING = ("parquet", "orc")
 
 
 class Helpdesk:
     """The tables of a helpdesk, opened on first use, and what has been measured about their size and skew."""
 
-    def __init__(self, read: Callable[[str], DataFrame], part_of: Helpdesk | None = None):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        part_of: Helpdesk | None = None,
+        version: Callable[[str], Hashable] | None = None,
+    ):
         self._read = read
         self._part_of = part_of
+        self._version = cache(version or (lambda _: uuid.uuid4()))
         self._tables: dict[str, DataFrame] = {}
-        self._row_counts: dict[str, int] = {}
         self._busy_tickets: dict[frozenset[str], HotKeys] = {}
 
     @classmethod
     def from_files(cls, spark: SparkSession, location: str, file_format: str = "parquet", **options: str) -> Helpdesk:
         """Tables kept as `<location>/<table>.<format>`, each a file or a folder, read with the declared schemas."""
 
+        def version(table: str) -> Hashable:
+            return _file_version(spark, table, table_path(location, table, file_format)), *sorted(options.items())
+
         def read(table: str) -> DataFrame:
-            return spark.read.load(table_path(location, table, file_format), file_format, SCHEMAS[table], **options)
+            path = table_path(location, table, file_format)
+            if file_format in _SELF_DESCRIBING:
+                desk.measured("schema", [table], lambda: _check_files(spark, table, path, file_format))
+            return spark.read.load(path, file_format, SCHEMAS[table], **options)
 
-        return cls(read)
+        desk = cls(read, version=version)
+        return desk
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, schema: str, names: Mapping[str, str] | None = None) -> Helpdesk:
-        """Tables of a catalog schema, cast to the declared types. `names` lists those that are called differently."""
+        """Tables of a catalog schema. `names` lists those that are called differently."""
 
         def read(table: str) -> DataFrame:
-            rows = spark.table(f"{schema}.{(names or {}).get(table, table)}")
-            return rows.select(*(F.col(field.name).cast(field.dataType) for field in SCHEMAS[table]))
+            try:
+                rows = spark.table(f"{schema}.{(names or {}).get(table, table)}")
+            except AnalysisException as error:
+                raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
+            check_schema(table, rows.schema)
+            return rows.select(*SCHEMAS[table].names)
 
         return cls(read)
 
@@ -51,9 +72,30 @@ class Helpdesk:
             self._tables[table] = self._read(table)
         return self._tables[table]
 
+    def check(self, tables: Iterable[str]) -> None:
+        """Open these tables now, and raise one `SchemaError` that lists all their faults."""
+        faults = []
+        for table in tables:
+            try:
+                self[table]
+            except SchemaError as error:
+                faults.append(str(error))
+        if faults:
+            raise SchemaError("; ".join(faults))
+
+    def measured(self, name: Hashable, tables: Iterable[str], measure: Callable[[], Any]) -> Any:
+        """A small fact about some tables. It is measured once for each version of their files."""
+        facts = _facts_about(tuple((table, self._version(table)) for table in tables))
+        if name not in facts:
+            facts[name] = measure()
+        return facts[name]
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Helpdesk:
         """This helpdesk with some tables replaced."""
-        return Helpdesk(lambda table: tables[table] if table in tables else self[table])
+        return Helpdesk(
+            lambda table: tables[table] if table in tables else self[table],
+            version=lambda table: uuid.uuid4() if table in tables else self._version(table),
+        )
 
     def known_before(self, moment: datetime) -> Helpdesk:
         """The rows that had arrived before `moment`. Tables that do not record arrival count whole."""
@@ -89,10 +131,8 @@ class Helpdesk:
         """A counted upper bound on a table's rows, to decide whether lookups built on them may be broadcast."""
         if self._part_of:
             return self._part_of.max_rows(table, where)
-        counted = f"{table} {where}"
-        if counted not in self._row_counts:
-            self._row_counts[counted] = (self[table] if where is None else self[table].where(where)).count()
-        return self._row_counts[counted]
+        rows = self[table]
+        return self.measured(f"rows {where}", [table], lambda: (rows if where is None else rows.where(where)).count())
 
     def busy_tickets(self, *tables: str) -> HotKeys:
         """The tickets that have too many rows in these tables for one task. A wider earlier measurement will do."""
@@ -101,17 +141,27 @@ class Helpdesk:
         for measured, busy in self._busy_tickets.items():
             if measured.issuperset(tables):
                 return busy
-        events = (self[table].select("ticket_id", F.col(EVENT_TIMES[table]).alias("at")) for table in tables)
-        busy = find_hot_keys(reduce(DataFrame.union, events), "ticket_id", to_seconds("at"))
-        self._busy_tickets[frozenset(tables)] = busy
+        busy = self._busy_tickets[frozenset(tables)] = self.busy_keys("ticket_id", *tables)
         return busy
 
+    def busy_keys(self, key: str, *tables: str) -> HotKeys:
+        """The values of a column that have too many rows in these event tables for one task."""
+        if self._part_of:
+            return self._part_of.busy_keys(key, *tables)
+
+        def find() -> HotKeys:
+            events = (self[table].select(key, F.col(EVENT_TIMES[table]).alias("at")) for table in tables)
+            return find_hot_keys(reduce(DataFrame.union, events), key, to_seconds("at"))
+
+        rows = self[tables[0]]
+        return self.measured((key, hot_rows(rows.sparkSession), shuffle_partitions(rows)), tables, find)
+
 
 Source = str | Helpdesk
 
 
 def open_helpdesk(spark: SparkSession, source: Source) -> Helpdesk:
-    """Resolve the `source` argument of a query: a folder of Parquet tables, or a helpdesk that is already open."""
+    """Resolve the `source` argument of a report: a folder of Parquet tables, or a helpdesk that is already open."""
     return source if isinstance(source, Helpdesk) else Helpdesk.from_files(spark, str(source))
 
 
@@ -120,16 +170,24 @@ def table_path(location: str, table: str, file_format: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{table}.{file_format}"
 
 
-def check_schemas(spark: SparkSession, location: str, tables: tuple[str, ...]) -> None:
-    """Compare the Parquet tables with their declared schemas and raise one `SchemaError` that lists all faults.
+@lru_cache(maxsize=1024)
+def _facts_about(_versions: Hashable) -> dict[Hashable, Any]:
+    return {}
+
+
+def _file_version(spark: SparkSession, table: str, location: str) -> Hashable:
+    files, path = hadoop_path(spark, location)
+    if not files.exists(path):
+        raise SchemaError(f"{table} cannot be read (PATH_NOT_FOUND)")
+    contents = files.getContentSummary(path)
+    return location, files.getFileStatus(path).getModificationTime(), contents.getFileCount(), contents.getLength()
+
 
-    Reading with a declared schema would silently turn a missing column into nulls.
-    """
-    faults = []
-    for table in tables:
-        try:
-            faults += schema_faults(table, spark.read.parquet(table_path(location, table)).schema)
-        except AnalysisException as error:
-            faults.append(f"{table} cannot be read ({error.getCondition()})")
-    if faults:
-        raise SchemaError("; ".join(faults))
+def _check_files(spark: SparkSession, table: str, path: str, file_format: str) -> None:
+    """Reading with the declared schema alone would silently turn a missing column into nulls."""
+    try:
+        check_schema(table, spark.read.load(path, file_format).schema)
+    except AnalysisException as error:
+        has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files:
+            raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error

@@ -13,6 +13,7 @@ SCHEDULES = "business_schedule"
 POLICIES = "sla_policy_metric_history"
 ZONES = "time_zone"
 DAYLIGHT = "daylight_time"
+TIME_ENTRIES = "time_entry"
 
 _LONG, _TEXT, _FLAG, _TIME = LongType(), StringType(), BooleanType(), TimestampNTZType()
 
@@ -55,21 +56,32 @@ SCHEMAS = {
     ),
     ZONES: _table(time_zone=_TEXT, standard_offset=_LONG),
     DAYLIGHT: _table(time_zone=_TEXT, daylight_start=_TIME, daylight_end=_TIME, daylight_offset=_LONG),
+    TIME_ENTRIES: _table(
+        id=_LONG,
+        ticket_id=_LONG,
+        user_id=_LONG,
+        group_id=_TEXT,
+        activity=_TEXT,
+        started_at=_TIME,
+        seconds=_LONG,
+        synced_at=_TIME,
+    ),
 }
 
 # The tables with many rows per ticket, and the column that says when each row happened.
 EVENT_TIMES = {HISTORY: "updated", COMMENTS: "created", ASSIGNMENTS: "created_at", SLA_EVENTS: "time"}
 
 # The column that says when a row became known, for the tables that have one.
-ARRIVAL_TIMES = {**dict.fromkeys((TICKETS, FEED, *EVENT_TIMES), "synced_at"), POLICIES: "sla_policy_updated_at"}
+ARRIVAL_TIMES = {table: "synced_at" for table, schema in SCHEMAS.items() if "synced_at" in schema.names}
+ARRIVAL_TIMES[POLICIES] = "sla_policy_updated_at"
 
 
 class SchemaError(ValueError):
-    """A source table or column is missing or has the wrong type."""
+    """A source table or column is missing or has the wrong type, or its rows contradict one another."""
 
 
-def schema_faults(table: str, found: StructType) -> list[str]:
-    """Describe every declared column that `found` lacks or types differently. Extra columns are no fault."""
+def check_schema(table: str, found: StructType) -> None:
+    """Raise an error that names every declared column that `found` lacks or types differently. More are no fault."""
     types = {field.name: field.dataType for field in found}
     faults = []
     for field in SCHEMAS[table]:
@@ -78,4 +90,5 @@ def schema_faults(table: str, found: StructType) -> list[str]:
         elif types[field.name] != field.dataType:
             actual, expected = types[field.name].simpleString(), field.dataType.simpleString()
             faults.append(f"{table}.{field.name} is {actual}, expected {expected}")
-    return faults
+    if faults:
+        raise SchemaError("; ".join(faults))

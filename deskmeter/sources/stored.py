@@ -3,15 +3,21 @@
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmeter.sources.catalog import create_schema, publish_folders
 from deskmeter.sources.commits import Commit, CommitLog
 
 # How many writes may pile up before the small ones among them are rewritten as one.
 _MAX_LAYERS = 8
 
+# Small pages let a filter on a sorted column skip all but a few rows of a file.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
+
 
 class StoredTable:
     """A table as of its newest commit. It expects one writer at a time and refuses to overwrite another's commit."""
@@ -39,9 +45,9 @@ class StoredTable:
     def _path(self, folder: str) -> str:
         return f"{self._log.location}/{folder}"
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(self._path(folder))
+    def _write(self, rows: DataFrame, *partition_by: str, prefix: str = "") -> str:
+        folder = prefix + uuid.uuid4().hex
+        rows.write.options(**_PAGE_ROWS).partitionBy(*partition_by).parquet(self._path(folder))
         return folder
 
     def _read(self, *folders: str) -> DataFrame:
@@ -63,15 +69,19 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table that is changed by key. A merge writes only the changed rows, as a layer over the earlier ones."""
+    """A table that is changed by key. A merge writes only the changed rows, as a layer over the earlier ones.
+
+    If it is `sorted_by` a key column, reading a few values of that column touches only the pages that hold them.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = (), sorted_by: str | None = None):
         super().__init__(spark, location)
         self.key = list(key)
+        self._sorted_by = sorted_by
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        return self._overlay(self._contents())
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The current rows, or those whose key meets a condition. Later writes do not change the returned frame."""
+        return self._overlay(self._contents(), F.lit(True) if keys is None else keys)
 
     def base_folder(self) -> str:
         """The folder that the last `replace` wrote."""
@@ -90,7 +100,8 @@ class KeyedTable(StoredTable):
         self._publish(rows.schema, layers, marks)
         if len(layers) > _MAX_LAYERS:
             first = self._first_small([layer["rows"] for layer in layers])
-            merged = self._write_layer(self._overlay(layers[first:]), self._replaced(layers[first:]) if first else None)
+            small = layers[first:]
+            merged = self._write_layer(self._overlay(small, F.lit(True)), self._replaced(small) if first else None)
             self._publish(rows.schema, [*layers[:first], merged], marks)
 
     def _write_layer(self, rows: DataFrame, remove: DataFrame | None) -> dict[str, Any]:
@@ -101,15 +112,23 @@ class KeyedTable(StoredTable):
     def _replaced(self, layers: Sequence[dict[str, Any]]) -> DataFrame:
         return self._read(*(folder for layer in layers for folder in layer["replaces"])).select(*self.key)
 
-    def _overlay(self, layers: Sequence[dict[str, Any]]) -> DataFrame:
-        rows = self._read(layers[0]["rows"])
+    def _overlay(self, layers: Sequence[dict[str, Any]], keys: Column) -> DataFrame:
+        rows = self._read(layers[0]["rows"]).where(keys)
         for layer in layers[1:]:
-            rows = self._read(layer["rows"]).unionByName(rows.join(self._replaced([layer]), self.key, "left_anti"))
+            kept = rows.join(self._replaced([layer]).where(keys), self.key, "left_anti")
+            rows = self._read(layer["rows"]).where(keys).unionByName(kept)
         return rows
 
+    def _write(self, rows: DataFrame) -> str:
+        return super()._write(rows.orderBy(self._sorted_by) if self._sorted_by else rows)
+
 
 class FolderTable(StoredTable):
-    """A table laid out in `name=value` folders, which are appended to, replaced and read one by one."""
+    """A table laid out in `name=value` folders, which are appended to, replaced and read one by one.
+
+    Until a folder's rows change, the location is also a plain partitioned Parquet table. A write that supersedes rows
+    is named so that such a reader stops with an error, rather than count the old rows too; `publish` always works.
+    """
 
     def __init__(self, spark: SparkSession, location: str, folder_by: Mapping[str, Column]):
         """`folder_by` gives the name and value of each level of folders; no column may have such a name."""
@@ -122,18 +141,27 @@ class FolderTable(StoredTable):
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows of all folders, or of `only` some."""
-        folders = self._contents()["folders"]
-        wanted = [folder for folder in folders if only is None or folder in only]
-        return self._read(*(f"{write}/{folder}" for folder in wanted for write in folders[folder]))
+        return self._read(*self._paths(only))
 
     def last_written(self) -> DataFrame:
         """The rows that the newest commit added."""
         return self._read(self._contents()["last"])
 
     def replace(self, rows: DataFrame, only: Collection[str] | None = None, **marks: Any) -> None:
-        """Empty all folders, or `only` some, and add `rows`."""
-        kept = {folder: writes for folder, writes in self.folders().items() if only is not None and folder not in only}
-        self._add(kept, rows, marks)
+        """Make `rows` the content of all folders, or of `only` some. Those that stay the same are left alone."""
+        replaced = {folder for folder in self.folders() if only is None or folder in only}
+        if replaced:
+            unchanged = self._unchanged_folders(self.read(replaced), rows)
+            rows = rows.where(~self._folder_label().isin(unchanged))
+            replaced = {folder for folder in replaced if _label_of(folder) not in unchanged}
+        kept = {folder: writes for folder, writes in self.folders().items() if folder not in replaced}
+        self._add(kept, rows, marks, supersedes=bool(replaced))
+
+    def publish(self, schema: str, name: str) -> DataFrame:
+        """Point the lasting view `schema.name` at the current folders."""
+        paths = [self._path(path) for path in self._paths()]
+        create_schema(self._spark, schema)
+        return publish_folders(self._spark, schema, name, paths, StructType.fromJson(self._commit.schema))
 
     def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add `rows`. In folders that have gathered many writes, the small ones are rewritten as one on the way."""
@@ -143,19 +171,48 @@ class FolderTable(StoredTable):
                 paths = [f"{write}/{folder}" for write in writes]
                 small[folder] = paths[self._first_small(paths) :]
         if small:
-            merged = self._write_folders(self._read(*(path for paths in small.values() for path in paths)))
+            merged = self._write_folders(self._read(*(path for paths in small.values() for path in paths)), True)
             kept |= {folder: [*kept[folder][: -len(paths)], merged] for folder, paths in small.items()}
-        self._add(kept, rows, marks)
-
-    def _add(self, kept: dict[str, list[str]], rows: DataFrame, marks: dict[str, Any]) -> None:
-        write = self._write_folders(rows)
-        written = self._log.subfolders(write, len(self._folder_by))
-        filled = {folder: [*kept.get(folder, []), write] for folder in written}
-        self._publish(rows.schema, {"folders": kept | filled, "last": write}, marks)
-
-    def _write_folders(self, rows: DataFrame) -> str:
-        return self._write(self._arrange(rows.withColumns(self._folder_by)), *self._folder_by)
+        self._add(kept, rows, marks, supersedes=False)
+
+    def _paths(self, only: Collection[str] | None = None) -> list[str]:
+        """Where the rows of these folders lie. A write that is wanted whole is named once, which spares listings."""
+        wanted: dict[str, list[str]] = {}
+        for folder, writes in self._contents()["folders"].items():
+            for write in writes if only is None or folder in only else ():
+                wanted.setdefault(write, []).append(f"{write}/{folder}")
+        sizes = self._contents()["sizes"]
+        return [path for write, paths in wanted.items() for path in ([write] if len(paths) == sizes[write] else paths)]
+
+    def _add(self, kept: dict[str, list[str]], rows: DataFrame, marks: dict[str, Any], supersedes: bool) -> None:
+        write = self._write_folders(rows, supersedes)
+        folders = kept | {folder: [*kept.get(folder, []), write] for folder in self._written_folders(write)}
+        known = self._contents()["sizes"] if self.exists else {}
+        sizes = {name: known.get(name) or len(self._written_folders(name)) for name in set().union(*folders.values())}
+        self._publish(rows.schema, {"folders": folders, "sizes": sizes, "last": write}, marks)
+
+    def _write_folders(self, rows: DataFrame, supersedes: bool) -> str:
+        arranged = self._arrange(rows.withColumns(self._folder_by))
+        return self._write(arranged, *self._folder_by, prefix="" if supersedes else "write=")
+
+    def _written_folders(self, write: str) -> list[str]:
+        return self._log.subfolders(write, len(self._folder_by))
+
+    def _unchanged_folders(self, stored: DataFrame, rows: DataFrame) -> list[str]:
+        """The labels of the folders in which the hashes of the old and the new rows cancel out."""
+        digest = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28)")
+        signed = stored.select(self._folder_label(), -digest).union(rows.select(self._folder_label(), digest))
+        balances = signed.toDF("label", "digest").groupBy("label").agg(F.sum("digest").alias("balance"))
+        return [row.label for row in balances.where(F.col("balance") == 0).collect()]
+
+    def _folder_label(self) -> Column:
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), value) for name, value in self._folder_by.items()))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small folders into few files and split large ones over many tasks."""
         return rows.hint("rebalance", *self._folder_by)
+
+
+def _label_of(folder: str) -> str:
+    """A folder's name without the escapes that Spark puts into paths."""
+    return unquote(folder).replace("__HIVE_DEFAULT_PARTITION__", "")
