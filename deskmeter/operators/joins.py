@@ -20,10 +20,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
 
     A larger one is left to a shuffled join, which adaptive execution splits where it is skewed.
     """
-    return F.broadcast(lookup) if _is_small(lookup, max_rows) else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
 
 
-def _is_small(lookup: DataFrame, max_rows: int) -> bool:
+def is_small(lookup: DataFrame, max_rows: int) -> bool:
+    """Whether a lookup of at most `max_rows` rows may be broadcast."""
     return max_rows <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
@@ -48,7 +49,7 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int, how: str = "inner") -> DataFrame:
     """Join a narrow `lookup` of at most `max_rows` rows: by broadcast if that is small, else as a `balanced_join`."""
-    if _is_small(lookup, max_rows):
+    if is_small(lookup, max_rows):
         return rows.join(F.broadcast(lookup), key, how)
     return balanced_join(rows, lookup, key, how)
 

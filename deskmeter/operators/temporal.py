@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import instant, seconds_between
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import HotKeys
+from deskmeter.operators.joins import salted_join
 from deskmeter.operators.timeline import (
     Scan,
     Timeline,
@@ -128,12 +129,14 @@ def overlap_join(spans: DataFrame, start: str, end: str, numbered: DataFrame, ho
         hot.column, F.lit(0).alias("version_number"), F.col("valid_from").alias("valid_until")
     )
     ends = spans.where(F.col(start) < F.col(end)).withColumn("_end", F.explode(F.array(start, end)))
-    return (
+    meetings = (
         as_of_join(ends, F.col("_end"), numbers, hot)
         .groupBy(*spans.columns)
         .agg(F.min(or_zero(number)).alias("_first"), F.max(or_zero(number)).alias("_last"))
         .select(*spans.columns, F.explode(F.sequence("_first", "_last")).alias("version_number"))
-        .join(combine(numbered, before_first), [hot.column, "version_number"], "left")
+    )
+    return (
+        salted_join(meetings, combine(numbered, before_first), [hot.column, "version_number"], hot, "left")
         .withColumns({"overlap_start": F.greatest(start, "valid_from"), "overlap_end": F.least(end, "valid_until")})
         .where(F.col("overlap_start") < F.col("overlap_end"))
     )

@@ -1 +1 @@
-"""The batch queries. Each takes a session and a source and returns a DataFrame."""
+"""The batch reports. Each takes a session and a source and returns a DataFrame."""

@@ -1,17 +1,29 @@
 """The helpdesk's business schedules, in the forms that the opening-hours operators take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import MINUTE, MINUTES_PER_WEEK, WEEK
 from deskmeter.operators.weekly_hours import WeeklyHours
 from deskmeter.operators.zoned_hours import ZonedHours
 from deskmeter.sources.helpdesk import Helpdesk
-from deskmeter.sources.schemas import DAYLIGHT, SCHEDULES, ZONES
+from deskmeter.sources.schemas import DAYLIGHT, SCHEDULES, ZONES, SchemaError
+
+
+def check_schedules(desk: Helpdesk) -> None:
+    """Raise an error if two rows of a schedule overlap, since their shared minutes would have no one meaning."""
+
+    def first_overlap() -> Row | None:
+        previous_end = F.lag("end_time").over(Window.partitionBy("id").orderBy("start_time", "end_time"))
+        return desk[SCHEDULES].withColumn("overlaps", F.col("start_time") < previous_end).where("overlaps").first()
+
+    if row := desk.measured("overlap", [SCHEDULES], first_overlap):
+        raise SchemaError(f"{SCHEDULES}: rows of schedule {row.id} overlap at minute {row.start_time} of the week")
 
 
 def standard_intervals(desk: Helpdesk) -> DataFrame:
     """(schedule_id, opens, closes) in UTC minutes at the standard offset, without what spills over the UTC week."""
+    check_schedules(desk)
     clipped = desk[SCHEDULES].select(
         F.col("id").alias("schedule_id"),
         F.greatest("start_time_utc", F.lit(0)).alias("opens"),
@@ -27,6 +39,7 @@ def standard_hours(desk: Helpdesk) -> WeeklyHours:
 
 def wall_clock_hours(desk: Helpdesk) -> WeeklyHours:
     """The opening hours in seconds of each schedule's local time."""
+    check_schedules(desk)
     intervals = desk[SCHEDULES].select(
         F.col("id").alias("schedule_id"),
         (F.col("start_time") * MINUTE).alias("opens"),

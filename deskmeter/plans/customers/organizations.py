@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant, month_start, to_seconds
 from deskmeter.operators.hot_keys import find_hot_keys
 from deskmeter.operators.joins import balanced_join, salted_join
@@ -15,14 +16,14 @@ from deskmeter.plans.metrics.durations import business_column, with_durations
 from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, USERS
-from deskmeter.vocabulary import DEFAULT_AS_OF, WAITS, ScheduleMode
+from deskmeter.vocabulary import WAITS, ScheduleMode
 from deskmeter.workspace import materialize
 
 
-def organization_service_report(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def organization_service_report(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Per company and month of creation: tickets solved, reopened and breached, and mean business minutes."""
     desk = open_helpdesk(spark, source)
-    breached = outcomes(desk, as_of).where(F.col("outcome") == "breached")
+    breached = outcomes(desk, run_dates.as_of(as_of)).where(F.col("outcome") == "breached")
     flags = (
         breached.select("ticket_id", F.lit(True).alias("is_breach"))
         .union(reopen_cycles(spark, desk).select("ticket_id", F.lit(False)))
@@ -45,12 +46,12 @@ def organization_service_report(spark: SparkSession, source: Source, as_of: date
     )
 
 
-def organization_waiting_spans(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def organization_waiting_spans(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The unbroken periods in which a company was waiting for staff on at least one ticket."""
     desk = open_helpdesk(spark, source)
     busy = desk.busy_tickets(HISTORY)
     waiting = (
-        stretches(field_changes(desk[HISTORY], "status"), busy, instant(as_of))
+        stretches(field_changes(desk[HISTORY], "status"), busy, instant(run_dates.as_of(as_of)))
         .where(F.col("status.value").isin(*WAITS["requester_wait"]) & (F.col("start") < F.col("end")))
         .drop("status")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero, time_waited
-from deskmeter.operators.joins import broadcast_if_small
+from deskmeter.operators.joins import is_small, salted_join
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.operators.temporal import moves, versions, written
 from deskmeter.operators.timeline import Timeline
@@ -72,15 +72,27 @@ def status_writes(history: DataFrame, *statuses: str) -> DataFrame:
 
 
 def staff(desk: Helpdesk) -> DataFrame:
-    """The `user_id` of every agent and admin. They grow with the helpdesk, so they are counted before a broadcast."""
-    is_staff = F.col("role").isin(*STAFF_ROLES)
-    ids = desk[USERS].where(is_staff).select(F.col("id").alias("user_id"))
-    return broadcast_if_small(ids, desk.max_rows(USERS, is_staff))
+    """The `user_id` of every agent and admin."""
+    return desk[USERS].where(_is_staff()).select(F.col("id").alias("user_id"))
+
+
+def by_staff(desk: Helpdesk, rows: DataFrame, *tables: str) -> DataFrame:
+    """Those of `rows`, taken from these tables, that staff wrote.
+
+    Staff grow with the helpdesk. Once they are too many to broadcast, the rows of busy accounts are spread over tasks.
+    """
+    if is_small(desk[USERS], desk.max_rows(USERS, _is_staff())):
+        return rows.join(F.broadcast(staff(desk)), "user_id")
+    return salted_join(rows, staff(desk), ["user_id"], desk.busy_keys("user_id", *tables))
+
+
+def _is_staff() -> Column:
+    return F.col("role").isin(*STAFF_ROLES)
 
 
 def staff_replies(desk: Helpdesk, comments: DataFrame) -> DataFrame:
     """The public comments by staff among `comments`, as (ticket_id, at, id, user_id)."""
-    replies = comments.where("public").join(staff(desk), "user_id")
+    replies = by_staff(desk, comments.where("public").select("ticket_id", "created", "id", "user_id"), COMMENTS)
     return replies.select("ticket_id", F.col("created").alias("at"), "id", "user_id")
 
 

@@ -5,19 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import DAY, day_of, from_seconds, instant, plus_seconds, to_seconds, whole_units
 from deskmeter.functions.values import or_none_label
 from deskmeter.operators.temporal import level_changes, stretches
 from deskmeter.plans.events import field_changes, first_replies, last_write, tickets
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY
-from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED
+from deskmeter.vocabulary import UNSOLVED
 
 # Each band with the age in days at which it begins, oldest first.
 _AGE_BANDS = {"90+": 90, "30-89": 30, "7-29": 7, "1-6": 1}
 
 
-def daily_backlog(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_backlog(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Unsolved tickets at every UTC midnight up to `as_of`, per group and status.
 
     Only the days on which a ticket enters and leaves a count are shuffled, not the days in between.
@@ -25,7 +26,7 @@ def daily_backlog(spark: SparkSession, source: Source, as_of: datetime = DEFAULT
     desk = open_helpdesk(spark, source)
     changes = field_changes(desk[HISTORY], "status", "group_id")
     stays = (
-        stretches(changes, desk.busy_tickets(HISTORY), plus_seconds(instant(as_of), 1))
+        stretches(changes, desk.busy_tickets(HISTORY), plus_seconds(instant(run_dates.as_of(as_of)), 1))
         .where(F.col("status.value").isin(*UNSOLVED))
         .select(
             or_none_label("group_id.value").alias("group_id"),
@@ -43,7 +44,7 @@ def daily_backlog(spark: SparkSession, source: Source, as_of: datetime = DEFAULT
     )
 
 
-def backlog_aging(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def backlog_aging(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The tickets that are unsolved now, by status, priority and age, and how many never got a staff reply."""
     desk = open_helpdesk(spark, source)
     unsolved = (
@@ -53,7 +54,7 @@ def backlog_aging(spark: SparkSession, source: Source, as_of: datetime = DEFAULT
         .agg(*(last_write(field)["value"].alias(field) for field in ("status", "priority")))
         .where(F.col("status").isin(*UNSOLVED))
     )
-    age = whole_units("created_at", instant(as_of), DAY)
+    age = whole_units("created_at", instant(run_dates.as_of(as_of)), DAY)
     band = F.coalesce(*(F.when(age >= begins, label) for label, begins in _AGE_BANDS.items()), F.lit("0"))
     return (
         unsolved.join(tickets(desk, "created_at"), "ticket_id")

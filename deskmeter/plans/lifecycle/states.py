@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant
 from deskmeter.operators.temporal import as_of_join, combine, versions
 from deskmeter.plans.events import field_changes, last_write, schedule_changes, tickets
@@ -29,10 +30,10 @@ def state_at_comment(spark: SparkSession, source: Source) -> DataFrame:
     return as_of_join(comments, F.col("created"), changes, busy).distinct()
 
 
-def ticket_state_as_of(spark: SparkSession, source: Source, moment: datetime = datetime(2023, 10, 4)) -> DataFrame:
+def ticket_state_as_of(spark: SparkSession, source: Source, moment: datetime | None = None) -> DataFrame:
     """Every ticket as it stood at `moment`. `status_as_known` leaves out the rows that were synced only later."""
     desk = open_helpdesk(spark, source)
-    then = instant(moment)
+    then = instant(run_dates.get("state_at", moment))
     last_writes = (
         desk[HISTORY]
         .where(F.col("field_name").isin(*STATE_FIELDS) & (F.col("updated") <= then))

@@ -7,19 +7,21 @@ current assignee and by its requester. Apart from `reopens`, a column is null if
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import salted_join
-from deskmeter.plans.events import staff, tickets
+from deskmeter.operators.temporal import combine
+from deskmeter.plans.events import staff_replies, tickets
 from deskmeter.plans.lifecycle.flow import reopen_cycles
 from deskmeter.plans.metrics.durations import DURATION_EVENTS, has_resolution_row, minute_columns, with_durations
 from deskmeter.plans.metrics.waits import WAIT_COLUMNS, measured_waits, status_totals
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY
-from deskmeter.vocabulary import DEFAULT_AS_OF, ScheduleMode
+from deskmeter.vocabulary import ScheduleMode
 
 MILESTONE_COLUMNS = [
     "group_stations",
@@ -36,15 +38,18 @@ MILESTONE_COLUMNS = [
 ]
 METRIC_COLUMNS = [*MILESTONE_COLUMNS, *minute_columns(*DURATION_EVENTS), *WAIT_COLUMNS]
 
+# The fields whose distinct values are stations, with the column that counts them.
+STATION_COUNTS = {"group_id": "group_stations", "assignee_id": "assignee_stations"}
 
-def ticket_metrics_multi(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+
+def ticket_metrics_multi(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """All metrics for helpdesks whose tickets change schedule. Publishes `ticket_metrics` after its four parts."""
-    return _publish_metrics(open_helpdesk(spark, source), ScheduleMode.MULTIPLE, as_of)
+    return _publish_metrics(open_helpdesk(spark, source), ScheduleMode.MULTIPLE, run_dates.as_of(as_of))
 
 
-def ticket_metrics_single(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def ticket_metrics_single(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """All metrics by the one schedule before each event. Publishes `ticket_metrics` after its four parts."""
-    return _publish_metrics(open_helpdesk(spark, source), ScheduleMode.SINGLE, as_of)
+    return _publish_metrics(open_helpdesk(spark, source), ScheduleMode.SINGLE, run_dates.as_of(as_of))
 
 
 def ticket_milestones(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,8 +76,7 @@ def _publish_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> Dat
 
 def ticket_activity(desk: Helpdesk) -> DataFrame:
     """Every ticket's counts and event times: all that does not need its rows in order."""
-    counted = _milestones(desk).join(_stations(desk), "ticket_id", "left")
-    return counted.join(_comment_activity(desk), "ticket_id", "left")
+    return history_milestones(desk).join(comment_activity(desk, desk[COMMENTS], "ticket_id"), "ticket_id", "left")
 
 
 def measured_activity(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
@@ -92,8 +96,11 @@ def assemble_metrics(measured: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.select("ticket_id", *METRIC_COLUMNS)
 
 
-def _milestones(desk: Helpdesk) -> DataFrame:
-    """One row per ticket. The history collapses to one row per ticket and writer before anything is shuffled."""
+def history_milestones(desk: Helpdesk) -> DataFrame:
+    """One row per ticket, from one scan that collapses to a row per writer and per station before any shuffle.
+
+    Stations are 0 if their field was only cleared, and null if it was never written.
+    """
     field, solves, user = F.col("field_name"), F.col("value") == "solved", F.col("user_id")
     milestones = {
         "status_updated_at": (F.max, field == "status"),
@@ -103,43 +110,42 @@ def _milestones(desk: Helpdesk) -> DataFrame:
         "solved_at": (F.max, solves),
     }
     times = [pick(F.when(counts, F.col("updated"))).alias(name) for name, (pick, counts) in milestones.items()]
-    by_writer = desk[HISTORY].groupBy("ticket_id", "user_id").agg(F.max("updated").alias("wrote_at"), *times)
+    as_station, visited = F.col("as_station"), F.col("station").isNotNull().cast("int")
+    roles = F.when(field.isin(*STATION_COUNTS), F.lit([False, True])).otherwise(F.lit([False]))
+    collapsed = (
+        desk[HISTORY]
+        .withColumn("as_station", F.explode(roles))
+        .groupBy(
+            "ticket_id",
+            F.when(~as_station, user).alias("user_id"),
+            F.when(as_station, field).alias("station_field"),
+            F.when(as_station, F.col("value")).alias("station"),
+        )
+        .agg(F.max("updated").alias("wrote_at"), *times)
+    )
     people = tickets(desk, "created_at", "assignee_id", "requester_id")
     return (
-        salted_join(by_writer, people, ["ticket_id"], desk.busy_tickets(HISTORY), "right")
+        salted_join(collapsed, people, ["ticket_id"], desk.busy_tickets(HISTORY), "right")
         .groupBy("ticket_id")
         .agg(
             F.max("created_at").alias("created_at"),
             F.max(F.when(user == F.col("assignee_id"), F.col("wrote_at"))).alias("assignee_updated_at"),
             F.max(F.when(user == F.col("requester_id"), F.col("wrote_at"))).alias("requester_updated_at"),
             *(pick(name).alias(name) for name, (pick, _) in milestones.items()),
+            *(F.sum(F.when(F.col("station_field") == of, visited)).alias(name) for of, name in STATION_COUNTS.items()),
         )
     )
 
 
-def _stations(desk: Helpdesk) -> DataFrame:
-    """How many groups and assignees each ticket had: 0 if the field was only cleared, null if it was never written."""
-    fields = {"group_id": "group_stations", "assignee_id": "assignee_stations"}
-    visited = F.col("value").isNotNull().cast("int")
-    return (
-        desk[HISTORY]
-        .where(F.col("field_name").isin(*fields))
-        .select("ticket_id", "field_name", "value")
-        .distinct()
-        .groupBy("ticket_id")
-        .agg(*(F.sum(F.when(F.col("field_name") == field, visited)).alias(name) for field, name in fields.items()))
-    )
-
-
-def _comment_activity(desk: Helpdesk) -> DataFrame:
-    is_reply = F.col("public") & F.col("by_staff")
+def comment_activity(desk: Helpdesk, comments: DataFrame, *keys: Column | str) -> DataFrame:
+    """The number of `replies`, the first as `replied_at`, and the latest comment, by keys of ticket_id and `at`."""
+    replies = staff_replies(desk, comments).select("ticket_id", "at", F.col("at").alias("replied_at"))
     return (
-        desk[COMMENTS]
-        .join(staff(desk).withColumn("by_staff", F.lit(True)), "user_id", "left")
-        .groupBy("ticket_id")
+        combine(comments.select("ticket_id", F.col("created").alias("at")), replies)
+        .groupBy(*keys)
         .agg(
-            F.sum(F.when(is_reply, 1)).alias("replies"),
-            F.min(F.when(is_reply, F.col("created"))).alias("replied_at"),
-            F.max("created").alias("latest_comment_added_at"),
+            F.nullif(F.count("replied_at"), F.lit(0)).alias("replies"),
+            F.min("replied_at").alias("replied_at"),
+            F.max("at").alias("latest_comment_added_at"),
         )
     )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant, minute_of_week, rounded_minutes
 from deskmeter.functions.values import or_zero, time_waited
 from deskmeter.operators.joins import salted_join
@@ -22,19 +23,20 @@ from deskmeter.plans.metrics.durations import (
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY
-from deskmeter.vocabulary import DEFAULT_AS_OF, WAITS, ScheduleMode
+from deskmeter.vocabulary import WAITS, ScheduleMode
 
 WAIT_COLUMNS = minute_columns(*(f"{wait}_time" for wait in WAITS))
 
 
-def wait_times_multi(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def wait_times_multi(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Wait minutes with each stretch measured by the schedule then in force, published as `wait_times`."""
+    as_of = run_dates.as_of(as_of)
     return publish(wait_times(open_helpdesk(spark, source), ScheduleMode.MULTIPLE, as_of), "wait_times")
 
 
-def wait_times_single(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def wait_times_single(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Wait minutes by the schedule in force just before the last solve, published as `wait_times`."""
-    return publish(wait_times(open_helpdesk(spark, source), ScheduleMode.SINGLE, as_of), "wait_times")
+    return publish(wait_times(open_helpdesk(spark, source), ScheduleMode.SINGLE, run_dates.as_of(as_of)), "wait_times")
 
 
 def wait_times(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> DataFrame:
@@ -60,9 +62,14 @@ def status_slices(desk: Helpdesk, as_of: datetime) -> DataFrame:
     """
     changes = combine(field_changes(desk[HISTORY], "status"), schedule_changes(desk))
     busy = desk.busy_tickets(HISTORY, ASSIGNMENTS)
+    return as_slices(stretches(changes, busy, instant(as_of), status_before=previous(F.col("status"))), "ticket_id")
+
+
+def as_slices(held: DataFrame, *keys: str) -> DataFrame:
+    """Turn `stretches` of a status and a schedule, which have the `status_before`, into `status_slices`."""
     counts = F.col("status").isNotNull() & F.col("schedule_id").isNotNull() & (F.col("start") < F.col("end"))
-    return stretches(changes, busy, instant(as_of), status_before=previous(F.col("status"))).select(
-        "ticket_id",
+    return held.select(
+        *keys,
         F.col("start").alias("slice_start"),
         F.col("end").alias("slice_end"),
         F.col("status.value").alias("status"),
@@ -79,7 +86,7 @@ def with_business_minutes(desk: Helpdesk, slices: DataFrame) -> DataFrame:
 
 
 def _totals_by_assignment(desk: Helpdesk, as_of: datetime) -> DataFrame:
-    return with_business_minutes(desk, status_slices(desk, as_of)).groupBy("ticket_id").agg(*_slice_totals())
+    return with_business_minutes(desk, status_slices(desk, as_of)).groupBy("ticket_id").agg(*slice_totals())
 
 
 def _totals_by_last_schedule(desk: Helpdesk, as_of: datetime) -> DataFrame:
@@ -101,7 +108,7 @@ def _totals_by_last_schedule(desk: Helpdesk, as_of: datetime) -> DataFrame:
     totals = (
         with_business_minutes(desk, salted_join(slices, in_force, ["ticket_id"], busy, "left"))
         .groupBy("ticket_id", "schedule_id")
-        .agg(*_slice_totals())
+        .agg(*slice_totals())
         .groupBy("ticket_id")
         .agg(F.max("reopens").alias("reopens"), *(F.sum(name).alias(name) for name in WAIT_COLUMNS))
     )
@@ -109,7 +116,8 @@ def _totals_by_last_schedule(desk: Helpdesk, as_of: datetime) -> DataFrame:
     return tickets(desk).join(totals, "ticket_id", "left").withColumns({name: or_zero(name) for name in calendar})
 
 
-def _slice_totals() -> list[Column]:
+def slice_totals() -> list[Column]:
+    """Aggregate slices with their business minutes to `reopens` and the `WAIT_COLUMNS`."""
     status = F.col("status")
     totals = [F.count_if(is_reopen(F.col("status_before"), status)).alias("reopens")]
     for wait in WAITS:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import HOUR, instant, month_label, month_start, whole_units
 from deskmeter.functions.values import or_none_label
 from deskmeter.operators.ranking import exact_percentiles, top_per_key
@@ -13,7 +14,7 @@ from deskmeter.plans.metrics.durations import business_column, with_durations
 from deskmeter.plans.metrics.waits import wait_times
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.vocabulary import ALL_LABEL, DEFAULT_AS_OF, ScheduleMode
+from deskmeter.vocabulary import ALL_LABEL, ScheduleMode
 from deskmeter.workspace import materialize
 
 # Indexed by Spark's grouping id over (month, channel).
@@ -42,8 +43,9 @@ def resolution_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return percentiles.withColumnsRenamed({"size": "ticket_count", "mean": "mean_minutes"})
 
 
-def resolution_survival(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def resolution_survival(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The Kaplan-Meier share of tickets still unsolved after each hour, per channel; open tickets are censored."""
+    as_of = run_dates.as_of(as_of)
     desk = open_helpdesk(spark, source)
     age = F.greatest(whole_units("created_at", F.coalesce("first_solved_at", instant(as_of)), HOUR), F.lit(0))
     hourly = (
@@ -63,12 +65,12 @@ def resolution_survival(spark: SparkSession, source: Source, as_of: datetime = D
     )
 
 
-def slowest_tickets(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, count: int = 10) -> DataFrame:
+def slowest_tickets(spark: SparkSession, source: Source, as_of: datetime | None = None, count: int = 10) -> DataFrame:
     """The `count` tickets of each month and channel with the longest requester wait, and their share of all of it."""
     desk = open_helpdesk(spark, source)
     group = ["month_start", "channel"]
     waits = materialize(
-        wait_times(desk, ScheduleMode.MULTIPLE, as_of)
+        wait_times(desk, ScheduleMode.MULTIPLE, run_dates.as_of(as_of))
         .withColumnRenamed(business_column("requester_wait_time"), "wait_minutes")
         .where(F.col("wait_minutes") > 0)
         .join(_tickets_by_channel(desk), "ticket_id")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import WEEK, day_of, plus_seconds, truncate
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.weekly_hours import split_by_week
@@ -12,7 +13,7 @@ from deskmeter.plans.calendars import standard_hours
 from deskmeter.plans.events import schedule_versions
 from deskmeter.plans.metrics.waits import status_slices, with_business_minutes
 from deskmeter.sources.helpdesk import Source, open_helpdesk
-from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED
+from deskmeter.vocabulary import UNSOLVED
 
 
 def schedule_validity_intervals(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,17 +21,18 @@ def schedule_validity_intervals(spark: SparkSession, source: Source) -> DataFram
     return schedule_versions(open_helpdesk(spark, source))
 
 
-def status_schedule_slices(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def status_schedule_slices(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Every stretch in which a ticket kept one status write and one assignment, in calendar and business minutes."""
+    as_of = run_dates.as_of(as_of)
     desk = open_helpdesk(spark, source)
     slices = status_slices(desk, as_of).where(F.col("calendar_minutes").isNotNull()).drop("status_before")
     return with_business_minutes(desk, slices).withColumn("business_minutes", or_zero("business_minutes"))
 
 
-def status_weekly_minutes(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def status_weekly_minutes(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Time in unsolved statuses, booked to the weeks in which it passed, per schedule and status."""
     desk = open_helpdesk(spark, source)
-    waiting = status_slices(desk, as_of).where(F.col("status").isin(*UNSOLVED))
+    waiting = status_slices(desk, run_dates.as_of(as_of)).where(F.col("status").isin(*UNSOLVED))
     parts = split_by_week(waiting, F.col("start_minute"), F.col("calendar_minutes"))
     length = F.col("part_end") - F.col("part_start")
     week_start = day_of(plus_seconds(truncate("slice_start", WEEK), F.col("week_number") * WEEK))

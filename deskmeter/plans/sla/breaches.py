@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import from_seconds, plus_minutes
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import salted_join
@@ -17,16 +18,16 @@ from deskmeter.plans.sla.pauses import PAUSE_KEY
 from deskmeter.sources.catalog import publish
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import SLA_EVENTS
-from deskmeter.vocabulary import AGENT_WORK, DEFAULT_AS_OF
+from deskmeter.vocabulary import AGENT_WORK
 from deskmeter.workspace import materialize
 
 
-def sla_breach_times(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_breach_times(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """One breach time per clock, allowing for opening hours, daylight saving and the pauses of its own metric."""
-    return breach_times(open_helpdesk(spark, source), as_of)
+    return breach_times(open_helpdesk(spark, source), run_dates.as_of(as_of))
 
 
-def sla_response_time_targets(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_response_time_targets(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Breach times as existing dashboards expect them, published under this name after `sla_metric_by_ticket`.
 
     Pause totals are matched by ticket alone, so a ticket with pauses in two metrics lists each of its clocks twice.
@@ -34,14 +35,14 @@ def sla_response_time_targets(spark: SparkSession, source: Source, as_of: dateti
     """
     desk = open_helpdesk(spark, source)
     targets = publish(clock_targets(desk), "sla_metric_by_ticket")
-    return publish(response_time_targets(desk, targets, as_of), "sla_response_time_targets")
+    return publish(response_time_targets(desk, targets, run_dates.as_of(as_of)), "sla_response_time_targets")
 
 
-def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The clocks that `sla_breach_times` leaves out, each with the first thing that it lacks."""
     desk = open_helpdesk(spark, source)
     clocks = materialize(with_targets(desk, clock_starts(desk), "left"))
-    ledger = Ledger.of(desk, clocks.where(F.col("target").isNotNull()).select(*TARGET_COLUMNS), as_of)
+    ledger = Ledger.of(desk, clocks.where(F.col("target").isNotNull()).select(*TARGET_COLUMNS), run_dates.as_of(as_of))
     reason = (
         F.when(F.col("priority").isNull(), "no_priority")
         .when(F.col("target").isNull(), "no_target")
@@ -60,7 +61,7 @@ def sla_dropped_clocks(spark: SparkSession, source: Source, as_of: datetime = DE
 
 def breach_times(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None = None) -> DataFrame:
     """The rows of `sla_breach_times`, for all metrics or only for some."""
-    return _with_breach_time(Ledger.of(desk, clock_targets(desk), as_of, metrics).exhausted_clocks())
+    return with_breach_time(Ledger.of(desk, clock_targets(desk), as_of, metrics).exhausted_clocks())
 
 
 def response_time_targets(desk: Helpdesk, targets: DataFrame, as_of: datetime) -> DataFrame:
@@ -68,10 +69,10 @@ def response_time_targets(desk: Helpdesk, targets: DataFrame, as_of: datetime) -
     ledger = Ledger.of(desk, targets, as_of)
     totals = ledger.clocks.select(*PAUSE_KEY, "total_paused").dropna().distinct().drop("metric")
     clocks = ledger.exhausted_clocks().drop("total_paused")
-    return _with_breach_time(salted_join(clocks, totals, ["ticket_id"], desk.busy_tickets(SLA_EVENTS), "left"))
+    return with_breach_time(salted_join(clocks, totals, ["ticket_id"], desk.busy_tickets(SLA_EVENTS), "left"))
 
 
-def _with_breach_time(clocks: DataFrame) -> DataFrame:
+def with_breach_time(clocks: DataFrame) -> DataFrame:
     """Calendar clocks ignore the ledger's instant, and only agent work time is extended by its pauses."""
     allowed = F.col("target") + or_zero(F.when(F.col("metric") == AGENT_WORK, F.col("total_paused")))
     breach_time = F.when(F.col("business_hours"), from_seconds(F.col("exhausted"))).otherwise(

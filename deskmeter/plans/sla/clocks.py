@@ -3,7 +3,7 @@
 A clock is one run (`instance_id`) of one metric on one ticket.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmeter.operators.joins import broadcast_if_small
@@ -78,12 +78,17 @@ def clock_starts(desk: Helpdesk) -> DataFrame:
     priorities = field_changes(desk[HISTORY], "priority")
     # Looking up all events before picking the first lets both steps share one shuffle by ticket.
     prioritized = as_of_join(events, F.col("sla_applied_at"), priorities, desk.busy_tickets(HISTORY, SLA_EVENTS))
+    firsts = first_per_key(prioritized, CLOCK_KEY, ["sla_applied_at", F.asc_nulls_last("sla_policy_id")])
+    return firsts.withColumn("metric", clock_metric())
+
+
+def clock_metric() -> Column:
+    """The metric of an event as policies name it: reply time is either that of the first reply or of a later one."""
     is_reply, instance = F.col("metric") == "reply_time", F.col("instance_id")
-    return first_per_key(prioritized, CLOCK_KEY, ["sla_applied_at", F.asc_nulls_last("sla_policy_id")]).withColumn(
-        "metric",
+    return (
         F.when(is_reply & (instance == 1), FIRST_REPLY)
         .when(is_reply & (instance > 1), NEXT_REPLY)
-        .otherwise(F.col("metric")),
+        .otherwise(F.col("metric"))
     )
 
 

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import MINUTE, from_seconds, instant, to_seconds, whole_units
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import HotKeys
@@ -20,12 +21,13 @@ from deskmeter.operators.timeline import Timeline, running_max, running_sum
 from deskmeter.operators.zoned_hours import ZonedHours
 from deskmeter.plans.calendars import local_hours
 from deskmeter.plans.events import first_schedules
-from deskmeter.plans.sla.breaches import breach_times
-from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
+from deskmeter.plans.sla.breaches import with_breach_time
+from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
+from deskmeter.plans.sla.ledger import Ledger
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions
-from deskmeter.sources.helpdesk import Source, open_helpdesk
+from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.vocabulary import DEFAULT_AS_OF, END_OF_TIME
+from deskmeter.vocabulary import END_OF_TIME
 from deskmeter.workspace import materialize
 
 # Clocks that agree in these columns share their dial and their pauses.
@@ -35,51 +37,69 @@ _DIAL_KEY = [*PAUSE_KEY, "business_hours"]
 def sla_due_times_precise(spark: SparkSession, source: Source) -> DataFrame:
     """Each clock's `due_at` to the second; null if it is paused for good or needs a schedule that is missing."""
     desk = open_helpdesk(spark, source)
-    busy, hours = desk.busy_tickets(HISTORY, SLA_EVENTS), local_hours(desk)
-    clocks = materialize(
-        salted_join(clock_targets(desk), first_schedules(desk), ["ticket_id"], busy, "left")
-        .withColumn("business_hours", F.col("business_hours").eqNullSafe(True))
-        .drop("sla_policy_id")
-    )
-    dials = clocks.where(F.col("metric").isin(*PAUSING_METRICS)).select(*_DIAL_KEY, "schedule_id").distinct()
-    pauses = salted_join(pause_sessions(desk), dials, PAUSE_KEY, busy)
-    pauses = _read_dial(hours, pauses, F.col("resume_time"), "resumes")
-    marks = _read_dial(hours, combine(clocks, pauses), F.coalesce("sla_applied_at", "pause_time"), "dial")
-
-    due = hours.instant_reaching(_due_readings(_running_positions(marks, busy), busy), F.col("due_dial"), "due")
-    due_at = from_seconds(F.when(F.col("business_hours"), F.col("due")).otherwise(F.col("due_dial")))
-    return due.select(*CLOCK_KEY, "sla_applied_at", "target", due_at.alias("due_at"))
+    return _due_times(desk, clock_targets(desk), pause_sessions(desk))
 
 
-def sla_deadline_drift(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_deadline_drift(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The clocks whose published breach time is a minute or more off their exact deadline, or that have no deadline."""
     desk = open_helpdesk(spark, source)
+    ledger = Ledger.of(desk, clock_targets(desk), run_dates.as_of(as_of))
     drift = whole_units("due_at", "breach_time", MINUTE)
     return (
-        breach_times(desk, as_of)
-        .join(sla_due_times_precise(spark, desk), list(CLOCK_KEY))
+        with_breach_time(ledger.exhausted_clocks())
+        .join(_due_times(desk, ledger.clocks.select(*TARGET_COLUMNS), ledger.pauses), list(CLOCK_KEY))
         .where(~drift.eqNullSafe(0))
         .select(*CLOCK_KEY, "sla_policy_id", "breach_time", "due_at", drift.alias("drift_minutes"))
     )
 
 
+def with_used_seconds(desk: Helpdesk, clocks: DataFrame, until: Column) -> DataFrame:
+    """Add each clock's `schedule_id` and the `used_seconds` that it has run by `until`; null if it lacks a schedule."""
+    busy, clocks = desk.busy_tickets(HISTORY, SLA_EVENTS), _with_dial(desk, clocks)
+    ends = {-1: F.col("sla_applied_at"), 1: F.greatest("sla_applied_at", until)}
+    readings = F.inline(F.array(*(F.struct(F.lit(sign).alias("sign"), at.alias("at")) for sign, at in ends.items())))
+    return (
+        _running_positions(local_hours(desk), clocks.select("*", readings), pause_sessions(desk), busy)
+        .where(F.col("sign").isNotNull())
+        .groupBy(*clocks.columns)
+        .agg(F.sum(F.col("sign") * F.col("position")).alias("used_seconds"))
+    )
+
+
+def _due_times(desk: Helpdesk, targets: DataFrame, pauses: DataFrame) -> DataFrame:
+    busy, hours = desk.busy_tickets(HISTORY, SLA_EVENTS), local_hours(desk)
+    starts = _with_dial(desk, targets.drop("sla_policy_id")).withColumn("at", F.col("sla_applied_at"))
+    deadline = or_zero(F.col("position") + or_zero("target") * MINUTE)
+    positions = _running_positions(hours, starts, pauses, busy).withColumn("position", deadline)
+    due = hours.instant_reaching(_due_readings(positions, busy), F.col("due_dial"), "due")
+    due_at = from_seconds(F.when(F.col("business_hours"), F.col("due")).otherwise(F.col("due_dial")))
+    return due.select(*CLOCK_KEY, "sla_applied_at", "target", due_at.alias("due_at"))
+
+
+def _with_dial(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
+    scheduled = salted_join(clocks, first_schedules(desk), ["ticket_id"], desk.busy_tickets(SLA_EVENTS), "left")
+    return materialize(scheduled.withColumn("business_hours", F.col("business_hours").eqNullSafe(True)))
+
+
 def _read_dial(hours: ZonedHours, rows: DataFrame, at: Column, name: str) -> DataFrame:
     reading = F.when(F.col("business_hours"), F.col(name)).otherwise(to_seconds(at))
     return hours.open_before(rows, to_seconds(at), name).withColumn(name, reading)
 
 
-def _running_positions(marks: DataFrame, busy: HotKeys) -> DataFrame:
-    """Place pauses and deadlines on the dial with all pauses taken out, where a pause is a single `position`.
+def _running_positions(hours: ZonedHours, readings: DataFrame, pauses: DataFrame, busy: HotKeys) -> DataFrame:
+    """Place pauses, and clocks at the instants `at`, on the dial with all pauses taken out.
 
-    Pauses also get `delay`, the dial time of all pauses up to their end.
+    A pause is a single `position` there. Pauses also get `delay`, the dial time of all pauses up to their end.
     """
+    dials = readings.where(F.col("metric").isin(*PAUSING_METRICS)).select(*_DIAL_KEY, "schedule_id").distinct()
+    pauses = _read_dial(hours, salted_join(pauses, dials, PAUSE_KEY, busy), F.col("resume_time"), "resumes")
+    marks = _read_dial(hours, combine(readings, pauses.withColumn("at", F.col("pause_time"))), F.col("at"), "dial")
     rest_of_pause = F.greatest(F.col("paused_until") - F.col("dial"), F.lit(0))
-    running = F.col("dial") - F.col("paused") + rest_of_pause
     return (
-        Timeline.of(marks.withColumn("at", F.coalesce("sla_applied_at", "pause_time")), _DIAL_KEY, ["at"], busy)
+        Timeline.of(marks, _DIAL_KEY, ["at"], busy)
         .scan(paused=running_sum(F.col("resumes") - F.col("dial")), paused_until=running_max(F.col("resumes")))
         .rows()
-        .withColumn("position", or_zero(running + or_zero("target") * MINUTE))
+        .withColumn("position", F.col("dial") - F.col("paused") + rest_of_pause)
         .withColumn("delay", F.when(F.col("pause_time").isNotNull(), F.col("paused")))
         .drop("at", "pause_time", "resumes", "dial", "paused", "paused_until")
     )

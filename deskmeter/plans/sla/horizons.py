@@ -10,21 +10,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import DAY, HOUR, MINUTE, WEEK, from_seconds, to_seconds
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import broadcast_if_small, salted_join
+from deskmeter.plans.calendars import check_schedules
 from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
 from deskmeter.plans.sla.pauses import PAUSING_METRICS, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import DAYLIGHT, SCHEDULES, SLA_EVENTS, ZONES
-from deskmeter.vocabulary import DEFAULT_AS_OF
 
 
-def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The opening intervals ahead of each clock, week by week, in UTC minutes with daylight saving."""
     desk = open_helpdesk(spark, source)
-    clocks = scheduled_clocks(desk, clock_targets(desk), pause_totals(pause_sessions(desk), as_of))
+    clocks = scheduled_clocks(desk, clock_targets(desk), pause_totals(pause_sessions(desk), run_dates.as_of(as_of)))
     return with_intervals(desk, clock_weeks(desk, clocks)).select(
         *CLOCK_KEY,
         "schedule_id",
@@ -39,6 +40,7 @@ def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime
 
 def schedule_profiles(desk: Helpdesk) -> DataFrame:
     """One row per schedule, with its `weekly_minutes`, zone and `standard_offset`; null for an unknown zone."""
+    check_schedules(desk)
     profiles = (
         desk[SCHEDULES]
         .groupBy(F.col("id").alias("schedule_id"), "time_zone")
@@ -115,6 +117,15 @@ def split_by_daylight_switch(desk: Helpdesk, clocks: DataFrame) -> tuple[DataFra
     return _join_daylight(desk, clocks, switches, "left_anti"), _join_daylight(desk, clocks, switches, "left_semi")
 
 
+def with_switch_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
+    """Add the `switch_weeks` in which the row's zone has another offset than in the week before."""
+    begins = F.ceil((to_seconds("daylight_start") - DAY) / WEEK)
+    has_ended = F.floor((to_seconds("daylight_end") - DAY) / WEEK) + 1
+    weeks = F.flatten(F.collect_list(F.array(begins, has_ended))).alias("switch_weeks")
+    zones = broadcast_if_small(desk[DAYLIGHT].groupBy("time_zone").agg(weeks), desk.max_rows(DAYLIGHT))
+    return clocks.join(zones, "time_zone", "left").withColumn("switch_weeks", F.coalesce("switch_weeks", F.array()))
+
+
 def _join_daylight(desk: Helpdesk, rows: DataFrame, condition: Column, how: str) -> DataFrame:
     periods = desk[DAYLIGHT].select(
         F.col("time_zone").alias("daylight_zone"),

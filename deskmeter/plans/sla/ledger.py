@@ -3,6 +3,9 @@
 Each opening interval in a clock's horizon debits its minutes from the target, and each pause credits back the minutes
 that it shares with an interval. Credits are worked out once for all clocks of a ticket and metric, in whole minutes
 and with equal ones counted, so the calendar bounds a clock's ledger however often its ticket changes status.
+
+Breach times do not lay a horizon out. Only a clock's first two weeks and those in which a pause begins or ends are
+unfolded into intervals. A run of weeks inside one pause changes nothing, and a run without any is a single debit.
 """
 
 from __future__ import annotations
@@ -11,10 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import DAY, HOUR, MINUTE, MINUTES_PER_WEEK, WEEK, from_seconds, to_seconds
+from deskmeter.operators.hot_keys import HotKeys
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.temporal import combine
 from deskmeter.plans.calendars import wall_clock_hours
@@ -26,23 +31,23 @@ from deskmeter.plans.sla.horizons import (
     scheduled_clocks,
     split_by_daylight_switch,
     with_intervals,
+    with_switch_weeks,
     with_time_offset,
 )
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
-from deskmeter.sources.schemas import HISTORY
-from deskmeter.vocabulary import DEFAULT_AS_OF
+from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
 from deskmeter.workspace import materialize
 
 # Clocks and credits meet on these columns.
 _WEEK_KEY = [*PAUSE_KEY, "week"]
 
 
-def sla_time_left(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_time_left(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Every debit (`mult` 1) and credit (`mult` -1) of every clock, with the minutes left after it."""
     desk = open_helpdesk(spark, source)
     return (
-        Ledger.of(desk, clock_targets(desk), as_of)
+        Ledger.of(desk, clock_targets(desk), run_dates.as_of(as_of))
         .entries()
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
@@ -79,7 +84,11 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """All distinct ledger rows, with their number of `copies` and their clock's columns."""
-        return self._book(self.clocks, clock_weeks(self.desk, self._paused_clocks()).join(self._credits(), _WEEK_KEY))
+        begins, _, _, ends = _pause_weeks()
+        first, last = F.greatest(begins, "from_week"), F.least(ends, "to_week")
+        credits = self._credits(F.when(first <= last, F.sequence(first, last)))
+        debits = clock_weeks(self.desk, self.clocks).withColumns({"mult": F.lit(1), "run_minutes": F.lit(0)})
+        return self._book(debits, clock_weeks(self.desk, self._paused_clocks()).join(credits, _WEEK_KEY))
 
     def exhausted_clocks(self) -> DataFrame:
         """The clocks whose ledger runs out, with the earliest instant, `exhausted`, at which an entry says so.
@@ -98,34 +107,77 @@ class Ledger:
         hours = wall_clock_hours(self.desk)
         steady = hours.open_before(steady, local_start, "spent")
         steady = hours.position_reaching(steady, F.col("spent") + F.col("target") * MINUTE, "local_end")
+        spent = self._book(self.weeks_and_runs(others), self._decisive_credits()).where(F.col("time_left") <= 0)
+
+        # A run ends the ledger where it uses up what was left before it, or at its first opening if nothing was.
+        left_before = F.col("time_left") + F.col("run_minutes")
+        used = F.greatest(left_before, F.lit(1))
+        in_run = F.col("local_end") - ahead + (left_before - used) * MINUTE
+        in_week = F.when(F.col("run_minutes") > 0, in_run).otherwise((F.col("end_minute") + left_before) * MINUTE)
         return (
-            self._book(others, self._decisive_credits())
-            .where(F.col("time_left") <= 0)
+            hours.position_reaching(spent, used * MINUTE, "local_end")
             .groupBy(*kept)
-            .agg(F.min(F.col("week") * WEEK + (F.col("end_minute") + F.col("time_left")) * MINUTE).alias("exhausted"))
+            .agg(F.min(F.col("week") * WEEK + in_week).alias("exhausted"))
             .union(steady.select(*kept, F.col("week") * WEEK + F.col("local_end") - ahead))
         )
 
+    def weeks_and_runs(self, clocks: DataFrame) -> DataFrame:
+        """Cut horizons into weeks to unfold, with `mult` -1 too if one pause covers them, and runs of `run_minutes`.
+
+        A run has no pause and one UTC offset. The lists of weeks per ticket are bounded by the calendar.
+        """
+        _, begun, ending, _ = _pause_weeks()
+        calendars = (
+            self.pauses.withColumn("week", F.explode(_edge_weeks()))
+            .groupBy(*PAUSE_KEY)
+            .agg(
+                F.collect_set("week").alias("edges"),
+                F.collect_set(F.when(begun + 1 < ending, F.array(begun, ending))).alias("long_pauses"),
+            )
+        )
+        week, first, beyond = F.col("week"), F.col("first_week"), F.col("last_week") + 1
+        unfolded = F.concat(F.array(first, first + 1), F.coalesce("edges", F.array()))
+        cuts = F.concat(unfolded, F.transform(unfolded, lambda cut: cut + 1), "switch_weeks", F.array(beyond))
+        is_covered = F.exists("long_pauses", lambda pause: (pause[0] < week) & (week < pause[1])).eqNullSafe(True)
+        is_unfolded = F.array_contains(unfolded, week)
+        mults = F.when(~is_covered, F.lit([1])).when(is_unfolded, F.lit([1, -1]))
+        weeks = F.col("cuts")[F.col("position") + 1] - week
+        parts = (
+            with_switch_weeks(self.desk, salted_join(clocks, calendars, PAUSE_KEY, self._busy_tickets(), "left"))
+            .withColumn("cuts", F.sort_array(F.array_distinct(F.filter(cuts, lambda cut: cut.between(first, beyond)))))
+            .select("*", F.posexplode("cuts").alias("position", "week"))
+            .where(week < beyond)
+            .select(
+                *clocks.columns,
+                week,
+                (week - first).alias("week_number"),
+                F.when(is_unfolded, 0).otherwise(weeks * F.col("weekly_minutes")).alias("run_minutes"),
+                F.explode(mults).alias("mult"),
+            )
+        )
+        return with_time_offset(self.desk, parts)
+
+    def _busy_tickets(self) -> HotKeys:
+        return self.desk.busy_tickets(HISTORY, SLA_EVENTS)
+
     def _paused_clocks(self) -> DataFrame:
         return self.clocks.where(F.col("total_paused").isNotNull())
 
-    def _credits(self) -> DataFrame:
-        """The parts [start_minute, end_minute] that pauses share with the intervals in their clocks' horizon."""
+    def _credits(self, weeks_of_pause: Column) -> DataFrame:
+        """The parts [start_minute, end_minute] that pauses share with the intervals of some weeks in their horizon."""
         horizons = (
             self._paused_clocks()
             .groupBy(*PAUSE_KEY, "schedule_id", "time_zone", "standard_offset")
             .agg(F.min("first_week").alias("from_week"), F.max("last_week").alias("to_week"))
         )
         pause, resume, week_start = F.col("pause"), F.col("resume"), F.col("week") * WEEK
-        # A zone's offset moves a week's intervals by less than a day.
-        first = F.greatest(F.floor((pause - DAY) / WEEK), F.col("from_week"))
-        last = F.least(F.floor((resume + DAY) / WEEK), F.col("to_week"))
         weeks = (
-            salted_join(self.pauses, horizons, PAUSE_KEY, self.desk.busy_tickets(HISTORY))
+            salted_join(self.pauses, horizons, PAUSE_KEY, self._busy_tickets())
             .withColumns({"pause": to_seconds("pause_time"), "resume": to_seconds("resume_time")})
-            .withColumn("week", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .withColumn("week", F.explode(weeks_of_pause))
+            .where(F.col("week").between(F.col("from_week"), F.col("to_week")))
         )
-        # One shuffle, before weeks unfold into intervals, serves the counting here and the joins with the clocks.
+        # One shuffle, before weeks unfold into intervals, serves all the counting.
         return (
             with_intervals(self.desk, with_time_offset(self.desk, weeks).repartition(*_WEEK_KEY))
             .where((pause <= week_start + F.col("closes") * MINUTE) & (resume >= week_start + F.col("opens") * MINUTE))
@@ -145,7 +197,7 @@ class Ledger:
         the earliest, and the others matter by their sum. An interval that opened before the clock counts its credits
         from the clock's start, so it keeps them all.
         """
-        credits, weeks = self._credits(), clock_weeks(self.desk, self._paused_clocks())
+        credits, clocks, busy = self._credits(_edge_weeks()), self._paused_clocks(), self._busy_tickets()
         start, end = F.col("start_minute"), F.col("end_minute")
         is_early = F.dense_rank().over(Window.partitionBy(*_WEEK_KEY, "interval").orderBy(start)) <= 2
         condensed = (
@@ -155,31 +207,51 @@ class Ledger:
             .select(*_WEEK_KEY, "interval", start, (start + F.col("minutes")).alias("end_minute"))
         )
         opened_earlier = F.col("interval") < minute_in_week("started")
-        starting_weeks = weeks.where(F.col("week") * WEEK - DAY < F.col("started"))
+        week, first = F.col("week"), F.col("first_week")
+        starting = clocks.withColumn("week", F.explode(F.sequence(first, F.floor((F.col("started") + DAY) / WEEK))))
+        in_horizon = week.between(first, F.col("last_week"))
         return combine(
-            starting_weeks.join(credits, _WEEK_KEY).where(opened_earlier),
-            weeks.join(condensed, _WEEK_KEY).where(~opened_earlier),
-        )
+            salted_join(starting, credits, _WEEK_KEY, busy).where(opened_earlier),
+            salted_join(clocks, condensed, PAUSE_KEY, busy).where(in_horizon & ~opened_earlier),
+        ).withColumn("week_number", week - first)
 
-    def _book(self, clocks: DataFrame, credits: DataFrame) -> DataFrame:
-        """Enter debits and credits in order. Debits are shuffled as weeks and unfold into intervals afterwards."""
-        is_debit = F.col("interval").isNull()
+    def _book(self, weeks: DataFrame, credits: DataFrame) -> DataFrame:
+        """Enter `weeks`, their runs and `credits` in order. Weeks unfold into intervals only after the shuffle."""
+        is_run = F.col("run_minutes") > 0
         start, end = F.col("start_minute"), F.col("end_minute")
         is_ahead = end + F.col("week_number") * MINUTES_PER_WEEK > clock_minute()
         in_order = Window.partitionBy(*CLOCK_KEY).orderBy("week_number", start, "mult")
         used = F.sum(F.col("counted_minutes") * F.col("mult") * F.col("copies")).over(in_order)
-        rows = combine(clock_weeks(self.desk, clocks), credits).repartition(*CLOCK_KEY)
+        counted = F.when(is_run, F.col("run_minutes")).when(is_ahead, end - F.greatest(start, clock_minute()))
+        rows = combine(weeks, credits.withColumns({"mult": F.lit(-1), "run_minutes": F.lit(0)}))
         return (
-            with_intervals(self.desk, rows, only=is_debit)
+            with_intervals(self.desk, rows.repartition(*CLOCK_KEY), only=F.col("interval").isNull() & ~is_run)
             .withColumns(
                 {
-                    "mult": F.when(is_debit, 1).otherwise(-1).cast("long"),
+                    "mult": F.col("mult").cast("long"),
                     "copies": F.coalesce("copies", F.lit(1)),
                     "opens": F.coalesce("interval", "opens"),
                     "start_minute": F.coalesce(start, "opens"),
                     "end_minute": F.coalesce(end, "closes"),
                 }
             )
-            .withColumn("counted_minutes", F.when(is_ahead, end - F.greatest(start, clock_minute())).otherwise(0))
+            .withColumn("counted_minutes", counted.otherwise(0))
             .withColumn("time_left", F.col("target") - used)
         )
+
+
+def _pause_weeks() -> tuple[Column, Column, Column, Column]:
+    """The first and last week around a pause's beginning, and those around its end.
+
+    A zone's offset moves a week's intervals by less than a day. The beginning takes in the first week that the pause
+    covers whole, since no later one of those can hold an earlier instant.
+    """
+    pause, resume = to_seconds("pause_time"), to_seconds("resume_time")
+    ended = F.floor((resume + DAY) / WEEK)
+    begun = F.least(F.floor((pause + DAY) / WEEK) + 1, ended)
+    return F.floor((pause - DAY) / WEEK), begun, F.floor((resume - DAY) / WEEK), ended
+
+
+def _edge_weeks() -> Column:
+    beginning, begun, ending, ended = _pause_weeks()
+    return F.array_union(F.sequence(beginning, begun), F.sequence(ending, ended))

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import MINUTE, WEEK, day_of, instant, seconds_between, truncate, whole_units
 from deskmeter.functions.values import or_none_label
 from deskmeter.operators.joins import salted_join
@@ -14,24 +15,24 @@ from deskmeter.operators.temporal import next_event_join, overlap_join, versions
 from deskmeter.operators.timeline import reusable
 from deskmeter.plans.events import field_writes, last_write, staff_replies, status_writes
 from deskmeter.plans.sla.breaches import breach_times
-from deskmeter.plans.sla.clocks import CLOCK_KEY
+from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_starts, with_targets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY, SLA_EVENTS
-from deskmeter.vocabulary import DEFAULT_AS_OF, FINISHED, PERIODIC_UPDATE, REPLY_METRICS
+from deskmeter.vocabulary import FINISHED, PERIODIC_UPDATE, REPLY_METRICS
 from deskmeter.workspace import materialize
 
 OUTCOMES = ("achieved", "breached", "active")
 
 
-def sla_outcomes(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_outcomes(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Every clock judged 'achieved', 'breached' or still 'active'. Periodic update clocks are not judged."""
-    return outcomes(open_helpdesk(spark, source), as_of).drop("schedule_id", "target")
+    return outcomes(open_helpdesk(spark, source), run_dates.as_of(as_of)).drop("schedule_id", "target")
 
 
-def sla_attainment_weekly(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_attainment_weekly(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The share of decided clocks that were achieved, per policy, metric and week, and over the last four weeks."""
     weekly = (
-        outcomes(open_helpdesk(spark, source), as_of)
+        outcomes(open_helpdesk(spark, source), run_dates.as_of(as_of))
         .groupBy("sla_policy_id", "metric", day_of(truncate("sla_start_time", WEEK)).alias("week_start"))
         .agg(*(F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_count") for outcome in OUTCOMES))
     )
@@ -46,9 +47,10 @@ def sla_attainment_weekly(spark: SparkSession, source: Source, as_of: datetime =
 
 
 def sla_at_risk_queue(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, length: int = 20
+    spark: SparkSession, source: Source, as_of: datetime | None = None, length: int = 20
 ) -> DataFrame:
     """For each group, the `length` running clocks that will breach next."""
+    as_of = run_dates.as_of(as_of)
     desk = open_helpdesk(spark, source)
     running = outcomes(desk, as_of).where(F.col("outcome") == "active").select(*CLOCK_KEY, "breach_time")
     groups = (
@@ -68,11 +70,11 @@ def sla_at_risk_queue(
     )
 
 
-def sla_breach_attribution(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_breach_attribution(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The time from each breached clock's start to its breach, split among the groups that held the ticket."""
     desk = open_helpdesk(spark, source)
     span = [*CLOCK_KEY, "sla_start_time", "breach_time"]
-    breached = materialize(outcomes(desk, as_of).where(F.col("outcome") == "breached").select(*span))
+    breached = materialize(outcomes(desk, run_dates.as_of(as_of)).where(F.col("outcome") == "breached").select(*span))
     busy = desk.busy_tickets(HISTORY, SLA_EVENTS)
     groups = versions(field_writes(desk[HISTORY], "group_id"), ["ticket_id"], "group_id", busy)
     return (
@@ -88,24 +90,29 @@ def sla_breach_attribution(spark: SparkSession, source: Source, as_of: datetime
 
 
 def outcomes(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None = None) -> DataFrame:
-    """The `breach_times` rows with `fulfilled_at`, `outcome` and `minutes_late`.
+    """The `breach_times` rows with `fulfilled_at`, `outcome` and `minutes_late`."""
+    busy = desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
+    clocks = reusable(breach_times(desk, as_of, metrics), busy)
+    return with_fulfilment(desk, clocks, "sla_start_time").withColumns(_judgement(as_of))
+
+
+def with_fulfilment(desk: Helpdesk, clocks: DataFrame, start: str) -> DataFrame:
+    """Add `fulfilled_at` to all but the periodic update clocks, which are left out.
 
     The next staff reply fulfils a reply clock; the next solve or close fulfils any other.
     """
-    busy = desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
-    clocks = breach_times(desk, as_of, metrics).where(F.col("metric") != PERIODIC_UPDATE)
+    clocks = clocks.where(F.col("metric") != PERIODIC_UPDATE)
     clocks = clocks.withColumn("by_reply", F.col("metric").isin(*REPLY_METRICS))
     replies = staff_replies(desk, desk[COMMENTS]).select("ticket_id", "at", F.lit(True).alias("by_reply"))
     solves = status_writes(desk[HISTORY], *FINISHED).select("ticket_id", "at", F.lit(False).alias("by_reply"))
-    fulfilled = next_event_join(
-        reusable(clocks, busy),
-        F.col("sla_start_time"),
-        replies.union(solves),
-        ["ticket_id", "by_reply"],
-        busy,
-        "fulfilled_at",
-    )
-    return fulfilled.drop("by_reply").withColumns(_judgement(as_of))
+    keys, busy = ["ticket_id", "by_reply"], desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
+    return next_event_join(clocks, F.col(start), replies.union(solves), keys, busy, "fulfilled_at").drop("by_reply")
+
+
+def fulfilled_clocks(desk: Helpdesk) -> DataFrame:
+    """Every clock that has a target and can be fulfilled, with its `priority` and `fulfilled_at`, scheduled or not."""
+    busy = desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
+    return with_fulfilment(desk, reusable(with_targets(desk, clock_starts(desk)), busy), "sla_applied_at")
 
 
 def _judgement(as_of: datetime) -> dict[str, Column]:

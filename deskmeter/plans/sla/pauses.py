@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import MINUTE, instant, whole_units
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.timeline import following, overall_max, previous
@@ -16,7 +17,7 @@ from deskmeter.plans.events import field_timeline
 from deskmeter.plans.sla.clocks import clock_targets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.vocabulary import AGENT_WORK, DEFAULT_AS_OF, END_OF_TIME, FINISHED, REQUESTER_WAIT
+from deskmeter.vocabulary import AGENT_WORK, END_OF_TIME, FINISHED, REQUESTER_WAIT
 
 PAUSING_METRICS = (AGENT_WORK, REQUESTER_WAIT)
 PAUSE_KEY = ["ticket_id", "metric"]
@@ -29,9 +30,9 @@ def sla_pause_sessions(spark: SparkSession, source: Source) -> DataFrame:
     return salted_join(pause_sessions(desk), running, PAUSE_KEY, desk.busy_tickets(HISTORY), "left_semi")
 
 
-def sla_pause_totals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_pause_totals(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Paused minutes per ticket and metric up to `as_of`, and whether the clock stands still now."""
-    return pause_totals(sla_pause_sessions(spark, source), as_of)
+    return pause_totals(sla_pause_sessions(spark, source), run_dates.as_of(as_of))
 
 
 def pause_sessions(desk: Helpdesk) -> DataFrame:

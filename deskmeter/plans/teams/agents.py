@@ -8,16 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import MINUTE, WEEK, instant, month_start, seconds_between, to_seconds
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import find_hot_keys
 from deskmeter.operators.ranking import top_per_key
 from deskmeter.operators.temporal import combine, level_changes, stretches, with_span_start
 from deskmeter.operators.timeline import Timeline, following, running_count, running_sum
-from deskmeter.plans.events import field_changes, solve_times, staff, status_writes, tickets
+from deskmeter.plans.events import by_staff, field_changes, solve_times, staff, status_writes, tickets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY
-from deskmeter.vocabulary import DEFAULT_AS_OF, END_OF_TIME, UNSOLVED
+from deskmeter.vocabulary import END_OF_TIME, UNSOLVED
 from deskmeter.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def agent_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly replies, notes and solves per agent, with the solves that took one reply or came undone in a week."""
     desk = open_helpdesk(spark, source)
     comments = desk[COMMENTS].select("ticket_id", F.col("created").alias("at"), "id", "user_id", "public")
-    actions = combine(comments.join(staff(desk), "user_id"), status_writes(desk[HISTORY], "open", "solved"))
+    actions = combine(by_staff(desk, comments, COMMENTS), status_writes(desk[HISTORY], "open", "solved"))
     is_open, is_solve = F.col("status") == "open", F.col("status") == "solved"
     # Within a second, comments (no status) come first and solves last.
     return (
@@ -46,8 +47,9 @@ def agent_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def agent_peak_load(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def agent_peak_load(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The most unsolved tickets that each assignee held at once, when that first happened, and the load at `as_of`."""
+    as_of = run_dates.as_of(as_of)
     desk = open_helpdesk(spark, source)
     changes = materialize(unsolved_changes(desk, "assignee_id").withColumnRenamed("assignee_id", "assignee"))
     return (
@@ -77,10 +79,10 @@ def agent_work_sessions(spark: SparkSession, source: Source, idle_minutes: int =
     """Each agent's edits and comments, grouped into sessions that end after more than `idle_minutes` without one."""
     desk = open_helpdesk(spark, source)
     edits = desk[HISTORY].select("user_id", "ticket_id", F.col("updated").alias("at"))
-    actions = edits.union(desk[COMMENTS].select("user_id", "ticket_id", "created"))
-    busy = find_hot_keys(actions, "user_id", to_seconds("at"))
+    actions = by_staff(desk, edits.union(desk[COMMENTS].select("user_id", "ticket_id", "created")), HISTORY, COMMENTS)
+    busy = desk.busy_keys("user_id", HISTORY, COMMENTS)
     return (
-        with_span_start(actions.join(staff(desk), "user_id"), "at", "at", busy, idle_minutes * MINUTE)
+        with_span_start(actions, "at", "at", busy, idle_minutes * MINUTE)
         .groupBy("user_id", F.col("span_start").alias("session_start"))
         .agg(
             F.max("at").alias("session_end"),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant, month_start, seconds_between
 from deskmeter.functions.values import or_none_label
 from deskmeter.operators.temporal import stretches
@@ -12,11 +13,12 @@ from deskmeter.operators.timeline import following, previous
 from deskmeter.plans.events import field_changes, field_moves, wait_seconds
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.vocabulary import DEFAULT_AS_OF, UNSOLVED
+from deskmeter.vocabulary import UNSOLVED
 
 
-def group_dwell_times(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def group_dwell_times(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Each ticket's waiting time in seconds, split among the groups that held it."""
+    as_of = run_dates.as_of(as_of)
     desk = open_helpdesk(spark, source)
     status = F.col("status.value")
     return (
