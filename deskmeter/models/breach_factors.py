@@ -8,22 +8,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import plus_seconds, to_seconds
-from deskmeter.functions.values import or_none_label
-from deskmeter.models.fitting import non_empty, trait_encoder, traits
+from deskmeter.dates import run_dates
+from deskmeter.functions.times import to_seconds
+from deskmeter.functions.values import or_none_label, or_zero
+from deskmeter.models.fitting import trait_encoder, traits
 from deskmeter.operators.hot_keys import find_hot_keys
 from deskmeter.operators.joins import salted_join
-from deskmeter.operators.temporal import combine, overlap_join, versions
-from deskmeter.operators.timeline import Timeline, running_sum
+from deskmeter.operators.temporal import as_of_join, combine, written
+from deskmeter.operators.timeline import Timeline, reusable, running_count, running_sum
 from deskmeter.plans.calendars import local_hours
-from deskmeter.plans.events import field_writes, tickets
+from deskmeter.plans.events import field_changes, field_moves, tickets
 from deskmeter.plans.schedules.local_time import with_local_hour
-from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_starts
 from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.plans.teams.agents import unsolved_changes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.vocabulary import DEFAULT_AS_OF
 from deskmeter.workspace import materialize
 
 _PARTS_OF_DAY = ["night", "morning", "afternoon", "evening"]
@@ -33,20 +32,20 @@ _USUAL_BACKLOG = (0.8, 1.2)
 
 # Traits are written '<policy>/<factor>=<level>'.
 _POLICY_TRAIT = "(?s)/(.*?)=(.*)"
-_MAX_TRAITS = 100_000
 
 
-def sla_breach_drivers(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_breach_drivers(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """One row per policy, factor and level, over the clocks that are decided.
 
-    The factors are the metric, priority, channel, group, that group's backlog at the start, the transfers before the
-    decision, the local part of the day, and whether the schedule was open. `lift` compares a level's breach rate with
-    its policy's. `odds_ratio` is its effect with all other factors held equal, from a ridge logistic regression, and
-    `factor_rank` orders a policy's factors by how much those effects vary between its clocks.
+    The factors are the metric, priority, channel, group, that group's backlog, the ticket's transfers so far, the local
+    part of the day, and whether the schedule was open. All are taken at the clock's start, so none can restate its
+    outcome. `lift` compares a level's breach rate with its policy's. `odds_ratio` is its effect with all other factors
+    held equal, from a ridge logistic regression, and `factor_rank` orders a policy's factors by how much those effects
+    vary between its clocks.
     """
     by_policy = F.transform("traits", lambda trait: F.concat_ws("/", "sla_policy_id", trait))
     cells = materialize(
-        _circumstances(open_helpdesk(spark, source), as_of)
+        _circumstances(open_helpdesk(spark, source), run_dates.as_of(as_of))
         .groupBy("sla_policy_id", "traits", "label")
         .count()
         .withColumn("traits", by_policy)
@@ -55,8 +54,7 @@ def sla_breach_drivers(spark: SparkSession, source: Source, as_of: datetime = DE
         cells.select("*", F.explode("traits").alias("trait"))
         .groupBy("sla_policy_id", "trait")
         .agg(F.sum("count").alias("clock_count"), F.sum(F.col("count") * F.col("label")).alias("breach_count"))
-        .join(_effects(non_empty(cells, "sla_breach_drivers")), "trait", "left")
-        .fillna(0.0, "effect")
+        .join(_effects(cells), "trait")
         .withColumn("factor", F.regexp_extract("trait", _POLICY_TRAIT, 1))
         .withColumn("level", F.regexp_extract("trait", _POLICY_TRAIT, 2))
     )
@@ -86,34 +84,26 @@ def sla_breach_drivers(spark: SparkSession, source: Source, as_of: datetime = DE
 
 def _effects(cells: DataFrame) -> DataFrame:
     """The log-odds of each trait. No trait is shared between policies, so one fit serves them all."""
+    if cells.isEmpty():
+        return cells.sparkSession.createDataFrame([], "trait string, effect double")
     regression = LogisticRegression(
         family="binomial", weightCol="count", fitIntercept=False, regParam=0.01, maxIter=30, tol=1e-4
     )
-    encoder, fit = Pipeline(stages=[trait_encoder(max_traits=_MAX_TRAITS), regression]).fit(cells).stages
+    encoder, fit = Pipeline(stages=[trait_encoder(), regression]).fit(cells).stages
     weights = pa.table({"trait": encoder.vocabulary, "effect": fit.coefficients.toArray()})
     return cells.sparkSession.createDataFrame(weights)
 
 
 def _circumstances(desk: Helpdesk, as_of: datetime) -> DataFrame:
-    start = F.col("sla_start_time")
-    decided = materialize(
-        outcomes(desk, as_of)
-        .where(F.col("outcome") != "active")
-        .join(clock_starts(desk).select(*CLOCK_KEY, "priority"), list(CLOCK_KEY))
-        .withColumn("decided_at", F.greatest(F.least("fulfilled_at", "breach_time"), plus_seconds(start, 1)))
-        .drop("fulfilled_at", "breach_time", "minutes_late", "target")
-    )
+    decided = outcomes(desk, as_of).where(F.col("outcome") != "active")
     busy = desk.busy_tickets(HISTORY, SLA_EVENTS)
-    groups = versions(field_writes(desk[HISTORY], "group_id"), ["ticket_id"], "group_id", busy)
-    routed = (
-        overlap_join(decided, "sla_start_time", "decided_at", groups, busy)
-        .groupBy(*decided.columns, "group_id")
-        .agg(F.min("overlap_start").alias("received_at"))
-        .groupBy(*decided.columns)
-        .agg(
-            or_none_label(F.min_by("group_id", "received_at")).alias("group_id"),
-            F.greatest(F.count("group_id") - 1, F.lit(0)).alias("transfers"),
-        )
+    moves = field_moves(desk, "group_id").scan(transfers=running_count(F.col("came_from").isNotNull())).rows()
+    changes = combine(
+        field_changes(desk[HISTORY], "priority", "group_id"),
+        reusable(moves.select("ticket_id", "at", written(F.col("transfers")).alias("transfers")), busy),
+    )
+    routed = as_of_join(reusable(decided, busy), F.col("sla_start_time"), changes, busy).withColumns(
+        {"group_id": or_none_label("group_id"), "transfers": or_zero("transfers")}
     )
     clocks = materialize(salted_join(routed, tickets(desk, "channel"), ["ticket_id"], busy, "left"))
     low, high = (bound * F.col("mean_backlog") for bound in _USUAL_BACKLOG)

@@ -13,6 +13,9 @@ from deskmeter.functions.values import or_none_label
 from deskmeter.sources.commits import Commit, CommitLog
 from deskmeter.workspace import new_folder
 
+# Spark ML would keep only the most frequent traits unless it is allowed as many as a vector can hold.
+_LONGEST_VECTOR = 2**31 - 1
+
 
 def traits(**factors: Column | str) -> Column:
     """The column `traits`: one 'factor=level' word per factor. A missing value is a level of its own."""
@@ -21,9 +24,9 @@ def traits(**factors: Column | str) -> Column:
     return F.array(*words).alias("traits")
 
 
-def trait_encoder(output: str = "features", min_rows: int = 1, max_traits: int = 4_000) -> CountVectorizer:
-    """Turn `traits` into indicator features. Traits that training never saw are ignored, so any row can be scored."""
-    return CountVectorizer(inputCol="traits", outputCol=output, binary=True, minDF=min_rows, vocabSize=max_traits)
+def trait_encoder(output: str = "features") -> CountVectorizer:
+    """Give every trait that training sees, however rare, an indicator feature. Others are ignored when scoring."""
+    return CountVectorizer(inputCol="traits", outputCol=output, binary=True, vocabSize=_LONGEST_VECTOR)
 
 
 def part_of_day(moment: str, hours: int) -> Column:

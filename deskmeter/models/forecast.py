@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.values import or_zero
 from deskmeter.plans.reports.trends import daily_volume
 from deskmeter.sources.helpdesk import Source, open_helpdesk
@@ -17,9 +18,10 @@ _MIN_TREND_DAYS = 56
 
 
 def ticket_volume_forecast(
-    spark: SparkSession, source: Source, first_day: date = date(2024, 1, 17), days: int = 28
+    spark: SparkSession, source: Source, first_day: date | None = None, days: int = 28
 ) -> DataFrame:
     """New tickets per channel for `days` days from `first_day`, learnt from earlier days, beside the actual counts."""
+    first_day = first_day or run_dates.get("forecast_from").date()
     daily = daily_volume(open_helpdesk(spark, source))
     is_past, last_day = F.col("day") < first_day, first_day + timedelta(days=days - 1)
     series = (

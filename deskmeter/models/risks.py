@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import WEEK, day_of, instant, rounded_minutes, seconds_between
 from deskmeter.models.fitting import stored_model, trait_encoder, traits
 from deskmeter.operators.joins import balanced_join, salted_join
@@ -20,7 +21,7 @@ from deskmeter.plans.events import field_changes, last_write, status_writes, tic
 from deskmeter.plans.sla.outcomes import outcomes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, USERS
-from deskmeter.vocabulary import DEFAULT_AS_OF, DEFAULT_TRAINING_END, FIRST_REPLY
+from deskmeter.vocabulary import FIRST_REPLY
 from deskmeter.workspace import materialize
 
 
@@ -28,11 +29,13 @@ def reply_breach_risk(
     spark: SparkSession,
     source: Source,
     store: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
-    as_of: datetime = DEFAULT_AS_OF,
+    training_end: datetime | None = None,
+    as_of: datetime | None = None,
     refit: bool = True,
 ) -> DataFrame:
     """The probability, known at its start, that each decided first-reply clock since `training_end` is breached."""
+    as_of = run_dates.as_of(as_of)
+    training_end = run_dates.get("training_end", training_end, as_of)
     desk = open_helpdesk(spark, source)
     start = F.col("sla_start_time")
     decided = outcomes(desk, as_of, [FIRST_REPLY]).where(F.col("outcome") != "active")
@@ -68,14 +71,16 @@ def reopen_risk(
     spark: SparkSession,
     source: Source,
     store: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
-    as_of: datetime = DEFAULT_AS_OF,
+    training_end: datetime | None = None,
+    as_of: datetime | None = None,
     refit: bool = True,
 ) -> DataFrame:
     """The probability that each ticket first solved since `training_end` is reopened within a week.
 
     Solves are used only once their week has passed: by `training_end` for training, by `as_of` for scoring.
     """
+    as_of = run_dates.as_of(as_of)
+    training_end = run_dates.get("training_end", training_end, as_of)
     week, solved_at = timedelta(seconds=WEEK), F.col("solved_at")
     examples = materialize(_first_solves(open_helpdesk(spark, source)).where(solved_at < instant(as_of - week)))
     training = examples.where(solved_at < instant(training_end - week))

@@ -7,31 +7,34 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.values import or_zero
-from deskmeter.models.fitting import non_empty
 from deskmeter.operators.joins import broadcast_if_small
 from deskmeter.plans.metrics.durations import calendar_column
 from deskmeter.plans.metrics.rollup import ticket_activity
 from deskmeter.plans.metrics.waits import status_totals
 from deskmeter.sources.helpdesk import Source, open_helpdesk
-from deskmeter.vocabulary import DEFAULT_AS_OF, WAITS, ScheduleMode
+from deskmeter.vocabulary import WAITS, ScheduleMode
 from deskmeter.workspace import materialize
 
 SEGMENT_MEASURES = ("replies", "reopens", "assignee_stations", *(calendar_column(f"{wait}_time") for wait in WAITS))
 
 
 def lifecycle_segments(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, segments: int = 6, starts: int = 2
+    spark: SparkSession, source: Source, as_of: datetime | None = None, segments: int = 6, starts: int = 2
 ) -> DataFrame:
     """Each ticket's k-means segment over ln(1 + x) of the `SEGMENT_MEASURES`, and its distance from the segment's mean.
 
     K-means can settle on a poor split, so the tightest of several seeded `starts` is kept.
     """
+    as_of = run_dates.as_of(as_of)
     desk = open_helpdesk(spark, source)
     metrics = status_totals(desk, ScheduleMode.MULTIPLE, as_of).join(ticket_activity(desk), "ticket_id", "right")
     logarithms = [F.log1p(or_zero(name)).alias(name) for name in SEGMENT_MEASURES]
     points = materialize(metrics.select("ticket_id", *logarithms))
-    points = non_empty(points, "lifecycle_segments").withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))
+    if points.isEmpty():
+        return spark.createDataFrame([], "ticket_id long, segment_id long, segment_size long, squared_distance double")
+    points = points.withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))
     fits = (KMeans(k=segments, seed=seed, maxIter=15, tol=1e-2).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 

@@ -5,20 +5,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import DAY, HOUR, MINUTE, WEEK, to_seconds
-from deskmeter.functions.values import or_none_label
+from deskmeter.dates import run_dates
+from deskmeter.functions.times import DAY, HOUR, MINUTE, WEEK, instant, to_seconds
+from deskmeter.functions.values import or_none_label, or_zero
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.operators.temporal import as_of_join
 from deskmeter.operators.timeline import reusable
 from deskmeter.plans.calendars import local_hours
 from deskmeter.plans.events import field_changes
-from deskmeter.plans.sla.outcomes import outcomes
+from deskmeter.plans.sla.due_times import with_used_seconds
+from deskmeter.plans.sla.horizons import schedule_profiles
+from deskmeter.plans.sla.outcomes import fulfilled_clocks
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.vocabulary import DEFAULT_AS_OF, REPLY_METRICS
+from deskmeter.vocabulary import REPLY_METRICS
 from deskmeter.workspace import materialize
 
-_SLOT = ["group_id", "utc_weekday", "utc_hour"]
+_SLOT = ["group_id", "time_zone", "local_weekday", "local_hour"]
 
 # With this many square roots of the load in spare agents, fewer than one request in 10 ** 12 has to queue.
 _AMPLE_SPARE = 10
@@ -27,22 +30,27 @@ _AMPLE_SPARE = 10
 def staffing_needs(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     handling_minutes: float = 15.0,
     goal: float = 0.9,
 ) -> DataFrame:
-    """The fewest agents with which a group answers the share `goal` of requests in time, per UTC weekday and hour.
+    """The fewest agents with which a group answers the share `goal` of requests in time, per zone and local hour.
 
-    A request is a reply clock. One that starts while its schedule is closed is work for the next opening. The tables
-    do not record effort, so every reply is taken to need `handling_minutes`. Weekday 0 is Sunday.
+    Every reply clock is a request. One that starts while its schedule is closed is work for the next opening; a clock
+    in calendar time has only the rest of its target left by then. Those with nothing left are `missed_while_closed`:
+    they add to the load and lower `expected_attainment`, but no staffing can save them, so `goal` is for the others.
+    Requests without a usable schedule are shown under the zone '(none)', in UTC. Every reply is taken to need
+    `handling_minutes`. Weekday 0 is Sunday.
     """
     if not 0 < goal < 1:
         raise ValueError("goal must lie strictly between 0 and 1")
-    demand = materialize(_demand(open_helpdesk(spark, source), as_of))
+    demand = materialize(_demand(open_helpdesk(spark, source), run_dates.as_of(as_of)))
     weeks = demand.agg(F.greatest((F.max("last_seen") - F.min("first_seen")) / WEEK, F.lit(1.0))).scalar()
     load, agents, requests = F.col("load"), F.col("agents_needed"), F.col("requests")
     ample = F.ceil(load + _AMPLE_SPARE * (F.sqrt(load) + 1))
-    in_time = 1 - queueing_probability(agents, load) * F.exp((load - agents) * F.col("target") / handling_minutes)
+    left = F.col("minutes_left")
+    in_time = 1 - queueing_probability(agents, load) * F.exp((load - agents) * left / handling_minutes)
+    savable, saved = (or_zero(F.sum(F.when(left > 0, requests * share))) for share in (1, in_time))
     options = (
         demand.withColumn("requests_per_hour", F.sum(requests).over(Window.partitionBy(*_SLOT)))
         .withColumn("requests_per_hour", F.col("requests_per_hour") / weeks)
@@ -51,11 +59,13 @@ def staffing_needs(
         .groupBy(*_SLOT, "requests_per_hour", "agents_needed")
         .agg(
             F.sum(requests).alias("request_count"),
-            (F.sum(requests * in_time) / F.sum(requests)).alias("expected_attainment"),
+            (F.sum(requests) - savable).alias("missed_while_closed"),
+            (saved / F.sum(requests)).alias("expected_attainment"),
             F.try_divide(F.sum("achieved"), F.sum("decided")).alias("observed_attainment"),
+            (saved >= goal * savable).alias("meets_goal"),
         )
     )
-    return first_per_key(options.where(F.col("expected_attainment") >= goal), _SLOT, [agents])
+    return first_per_key(options.where("meets_goal").drop("meets_goal"), _SLOT, [agents])
 
 
 def queueing_probability(agents: Column, load: Column) -> Column:
@@ -65,22 +75,29 @@ def queueing_probability(agents: Column, load: Column) -> Column:
 
 
 def _demand(desk: Helpdesk, as_of: datetime) -> DataFrame:
-    """Requests per group, hour of the week and target."""
-    clocks = outcomes(desk, as_of, REPLY_METRICS)
+    """Requests per slot and by the whole minutes of their target that are left when they can first be worked on."""
+    clocks = fulfilled_clocks(desk).where(F.col("metric").isin(*REPLY_METRICS))
+    clocks = with_used_seconds(desk, clocks, F.coalesce("fulfilled_at", instant(as_of)))
     hours, busy = local_hours(desk), desk.busy_tickets(HISTORY, SLA_EVENTS)
-    started = to_seconds("sla_start_time")
-    clocks = as_of_join(reusable(clocks, busy), F.col("sla_start_time"), field_changes(desk[HISTORY], "group_id"), busy)
+    started = to_seconds("sla_applied_at")
+    clocks = as_of_join(reusable(clocks, busy), F.col("sla_applied_at"), field_changes(desk[HISTORY], "group_id"), busy)
     clocks = hours.instant_reaching(hours.open_before(clocks, started, "open"), F.col("open") + 1, "first_second_ends")
-    workable = F.col("first_second_ends") - 1
+    workable = F.coalesce(F.col("first_second_ends") - 1, started)
+    clocks = hours.local_time(clocks, workable, "local").join(schedule_profiles(desk), "schedule_id", "left")
+
+    local = F.coalesce("local", workable)
+    waited = F.when(F.col("business_hours"), 0).otherwise(F.floor((workable - started) / MINUTE))
+    is_fulfilled, is_over = F.col("fulfilled_at").isNotNull(), F.col("used_seconds") > F.col("target") * MINUTE
     return clocks.groupBy(
         or_none_label("group_id").alias("group_id"),
-        F.floor(F.pmod(workable, F.lit(WEEK)) / DAY).alias("utc_weekday"),
-        F.floor(F.pmod(workable, F.lit(DAY)) / HOUR).alias("utc_hour"),
-        "target",
+        or_none_label(F.when(F.col("local").isNotNull(), F.col("time_zone"))).alias("time_zone"),
+        F.floor(F.pmod(local, F.lit(WEEK)) / DAY).alias("local_weekday"),
+        F.floor(F.pmod(local, F.lit(DAY)) / HOUR).alias("local_hour"),
+        F.greatest(F.col("target") - waited, F.lit(0)).alias("minutes_left"),
     ).agg(
         F.count("*").alias("requests"),
-        F.count_if(F.col("outcome") == "achieved").alias("achieved"),
-        F.count_if(F.col("outcome") != "active").alias("decided"),
+        F.count_if(is_fulfilled & ~is_over).alias("achieved"),
+        F.count_if(is_over | (is_fulfilled & ~is_over)).alias("decided"),
         F.min(started).alias("first_seen"),
         F.max(started).alias("last_seen"),
     )

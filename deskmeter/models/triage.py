@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import day_of, instant, rounded_minutes
 from deskmeter.models.fitting import part_of_day, stored_model, trait_encoder, traits
 from deskmeter.operators.ranking import first_per_key
@@ -15,20 +16,23 @@ from deskmeter.operators.temporal import as_of_join
 from deskmeter.plans.events import field_changes, field_writes, solve_times, tickets
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
-from deskmeter.vocabulary import DEFAULT_TRAINING_END, STATE_FIELDS
+from deskmeter.vocabulary import STATE_FIELDS
 from deskmeter.workspace import materialize
 
-_MAX_WORDS = 100_000
+# Every word is hashed to a feature. With this many features per word, up to the most, few words share one.
+_FEATURES_PER_WORD = 8
+_MOST_FEATURES = 1 << 20
 
 
 def group_routing(
     spark: SparkSession,
     source: Source,
     store: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
+    training_end: datetime | None = None,
     refit: bool = True,
 ) -> DataFrame:
     """The group that subject and channel suggest for each ticket since `training_end`, beside its actual first one."""
+    training_end = run_dates.get("training_end", training_end)
     desk = open_helpdesk(spark, source)
     first_groups = first_per_key(field_writes(desk[HISTORY], "group_id").dropna(), ["ticket_id"], ["at", "group_id"])
     words = F.regexp_extract_all(F.lower(F.coalesce("subject", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -39,8 +43,11 @@ def group_routing(
     )
     is_training = F.col("created_at") < instant(training_end)
     groups = StringIndexer(inputCol="taught_group", outputCol="label")
-    stages = [groups, trait_encoder(max_traits=_MAX_WORDS), NaiveBayes(smoothing=0.5)]
     training = examples.where(is_training).withColumnRenamed("actual_group", "taught_group")
+    word_count = training.select(F.explode("traits").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    features = min(_FEATURES_PER_WORD * word_count + 1, _MOST_FEATURES)
+    hashed_words = HashingTF(inputCol="traits", outputCol="features", numFeatures=features)
+    stages = [groups, hashed_words, NaiveBayes(smoothing=0.1)]
     model = stored_model("group_routing", stages, training, store, refit)
     names = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=model.stages[0].labels)
     suggested = names.transform(model.transform(examples.where(~is_training)))
@@ -51,13 +58,14 @@ def resolution_time_estimate(
     spark: SparkSession,
     source: Source,
     store: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
+    training_end: datetime | None = None,
     refit: bool = True,
 ) -> DataFrame:
     """The calendar minutes to a first solve, estimated for each solved ticket created since `training_end`.
 
-    Durations span orders of magnitude, so the regression is on their logarithm. It is solved in one pass.
+    Durations span orders of magnitude, so the regression is on their logarithm.
     """
+    training_end = run_dates.get("training_end", training_end)
     desk = open_helpdesk(spark, source)
     solved = tickets(desk, "created_at", "channel").join(solve_times(desk[HISTORY]).drop("solved_at"), "ticket_id")
     changes = field_changes(desk[HISTORY], *STATE_FIELDS)
@@ -80,7 +88,7 @@ def resolution_time_estimate(
     )
     was_settled = F.greatest("created_at", "first_solved_at") < instant(training_end)
     training = examples.where(was_settled).withColumn("label", F.log1p("actual_minutes"))
-    stages = [trait_encoder(), LinearRegression(solver="normal", regParam=0.1)]
+    stages = [trait_encoder(), LinearRegression(regParam=0.1)]
     model = stored_model("resolution_time", stages, training, store, refit)
     return model.transform(examples.where(F.col("created_at") >= instant(training_end))).select(
         "ticket_id", "actual_minutes", F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_minutes")
