@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep a stored table current.
 
 Rows can arrive months late and none may be dropped, so no job uses a watermark. Results that shrink to one small
-value per ticket use Spark's own aggregation state. Results that depend on order keep their input in a stored log
-and recompute just the part that a batch touches. Either way the result is the same for any order of arrival and any
-split into batches, and a job that is started again on the same `store` resumes where it stopped.
+value per ticket use Spark's own aggregation state. Results that depend on order keep their input in a log by day,
+and summaries in tables that are sorted by ticket, so a batch reads only the days and tickets that it touches. Either
+way the result is the same for any order of arrival and any split into batches, and a job that is started again on the
+same `store` resumes where it stopped.
 """

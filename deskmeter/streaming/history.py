@@ -15,9 +15,8 @@ def stream_history_ingest(
 ) -> DataFrame:
     """Land the field history, storing each change once however often and however late it is sent."""
     job = StreamJob(spark, source, "history_ingest", store, pace)
-    changes = job.monthly_log("changes", "updated")
-    job.run(job.read(HISTORY).select(*CHANGE_COLUMNS), changes.add_unseen)
-    return changes.read()
+    changes = job.daily_log("changes", "updated")
+    return job.run(job.read(HISTORY).select(*CHANGE_COLUMNS), changes.add_unseen, changes)
 
 
 def stream_ticket_state(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -26,8 +25,7 @@ def stream_ticket_state(spark: SparkSession, source: str, store: str | None = No
     state = job.table("state", ["ticket_id"])
     fields = [last_write(field)["value"].alias(field) for field in STATE_FIELDS]
     current = job.read(HISTORY).groupBy("ticket_id").agg(*fields, F.max("updated").alias("last_updated"))
-    job.run(current, lambda changed, _: state.merge(changed), "update")
-    return state.read()
+    return job.run(current, lambda changed, _: state.merge(changed), state, "update")
 
 
 def stream_hourly_status_counts(
@@ -35,7 +33,7 @@ def stream_hourly_status_counts(
 ) -> DataFrame:
     """Keep hourly counts of status writes. Rows synced more than a day after the write go to the log `too_late`."""
     job = StreamJob(spark, source, "hourly_status_counts", store, pace)
-    writes, too_late = job.monthly_log("writes", "updated"), job.monthly_log("too_late", "updated")
+    writes, too_late = job.daily_log("writes", "updated"), job.daily_log("too_late", "updated")
     counts = job.table("counts", ["hour_start", "status"])
     is_late = seconds_between("updated", "synced_at") > DAY
 
@@ -50,5 +48,5 @@ def stream_hourly_status_counts(
             .agg(F.count("*").alias("write_count"), F.count_distinct("ticket_id").alias("ticket_count"))
         )
 
-    job.run(job.read(HISTORY).where((F.col("field_name") == "status") & F.col("value").isin(*STATUSES)), apply)
-    return counts.read()
+    statuses = job.read(HISTORY).where((F.col("field_name") == "status") & F.col("value").isin(*STATUSES))
+    return job.run(statuses, apply, counts)

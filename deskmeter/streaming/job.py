@@ -1,14 +1,18 @@
 """What all streaming jobs share: reading source tables as streams, the trigger, and their stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskmeter.operators.temporal import combine
+from deskmeter.sources.helpdesk import Helpdesk, table_path
 from deskmeter.sources.schemas import SCHEMAS
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.streaming.logs import MonthlyLog, TableLog
-from deskmeter.workspace import new_folder
+from deskmeter.streaming.logs import DailyLog
+from deskmeter.workspace import hadoop_path, new_folder
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_BEFORE_FIRST_BATCH = -1
+
 
 class StreamJob:
     """One streaming query with its checkpoint and tables, all in the folder `<store>/<name>`."""
@@ -33,26 +39,38 @@ class StreamJob:
 
     def read(self, table: str) -> DataFrame:
         """A source table as a stream of its files, with the declared schema."""
+        files, path = hadoop_path(self._spark, table_path(self._source, table))
+        if files.exists(path):
+            Helpdesk.from_files(self._spark, self._source).check([table])
         reader = self._spark.readStream.schema(SCHEMAS[table])
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # A plain path must be a folder; a pattern also matches a table that is a single file.
         return reader.parquet(f"{self._source}/{{{table}.parquet}}")
 
-    def table(self, name: str, key: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, key: Sequence[str], sorted_by: str | None = None) -> KeyedTable:
         """One of the job's keyed tables."""
-        return KeyedTable(self._spark, f"{self._folder}/{name}", key)
-
-    def monthly_log(self, name: str, time_column: str) -> MonthlyLog:
-        """One of the job's logs, in folders by the month of `time_column`."""
-        return MonthlyLog(self._spark, f"{self._folder}/{name}", time_column)
-
-    def table_log(self) -> TableLog:
-        """The log of a job that reads several source tables."""
-        return TableLog(self._spark, f"{self._folder}/landed")
-
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
-        """Pass each batch and its number to `apply`, which sees the last batch again if a run stopped during it."""
+        return KeyedTable(self._spark, f"{self._folder}/{name}", key, sorted_by)
+
+    def ticket_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A keyed table from which each batch reads the rows of its `TouchedTickets`."""
+        return self.table(name, key, sorted_by="ticket_id")
+
+    def daily_log(self, name: str, time_column: str) -> DailyLog:
+        """One of the job's logs, in folders by the day of `time_column`."""
+        return DailyLog(self._spark, f"{self._folder}/{name}", time_column)
+
+    def run(
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        result: KeyedTable | DailyLog,
+        output_mode: str = "append",
+    ) -> DataFrame:
+        """Pass each batch and its number to `apply`, and return the rows of `result`; none if no file has come yet.
+
+        `apply` sees the last batch again if a run stopped during it.
+        """
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(output_mode)
@@ -64,3 +82,16 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not result.exists:
+            apply(self._spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        return result.read()
+
+
+def multiplex(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """One stream with the rows of several tables, so that a batch covers all of them together."""
+    return reduce(combine, (rows.withColumn("table_name", F.lit(name)) for name, rows in streams.items()))
+
+
+def demultiplex(batch: DataFrame, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of each table in a batch of `multiplex(streams)`."""
+    return {name: batch.where(F.col("table_name") == name).select(*rows.columns) for name, rows in streams.items()}

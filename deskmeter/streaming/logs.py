@@ -1,64 +1,47 @@
 """Stored logs of the rows that a stream has delivered. Each batch is added exactly once, even if it is replayed."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import month_start
-from deskmeter.operators.joins import null_safe_join
-from deskmeter.operators.temporal import combine
+from deskmeter.functions.times import day_of
+from deskmeter.operators.hot_keys import find_hot_keys
+from deskmeter.operators.joins import is_small, null_safe_join, salted_join
 from deskmeter.sources.stored import FolderTable
+from deskmeter.workspace import materialize_and_count
 
 
-class _Log(FolderTable):
+class DailyLog(FolderTable):
+    """A log in folders by day of event time, so that a batch rereads only the days that it falls into."""
+
+    def __init__(self, spark: SparkSession, location: str, time_column: str):
+        super().__init__(spark, location, {"date": day_of(time_column)})
+        self._time_column = time_column
+
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch unless that was done before, and return them as stored."""
         if self.marks.get("batch") != batch:
             self.append(rows, batch=batch)
         return self.last_written()
 
-
-class MonthlyLog(_Log):
-    """A log in folders by month of event time, so that a batch rereads only the months that it falls into."""
-
-    def __init__(self, spark: SparkSession, location: str, time_column: str):
-        super().__init__(spark, location, {"month": month_start(time_column)})
-        self._time_column = time_column
-
     def add_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Like `add`, for the distinct rows that the log does not hold yet."""
+        """Like `add`, for the distinct rows that the log does not hold yet.
+
+        They are compared in full only with the logged rows of the same ticket and instant.
+        """
         unseen = rows.distinct()
         if self.exists:
-            unseen = null_safe_join(unseen, self.months_of(rows, self._time_column), rows.columns, "left_anti")
+            rivals = self.matching(rows, ["ticket_id", self._time_column], self._time_column)
+            unseen = null_safe_join(unseen, rivals, rows.columns, "left_anti")
         return self.add(unseen, batch)
 
     def matching(self, touched: DataFrame, on: Sequence[str], time_column: str) -> DataFrame:
-        """The logged rows that agree with a `touched` row in the columns `on`, one of which fixes the month."""
-        return self.months_of(touched, time_column).join(touched.select(*on).distinct(), list(on), "left_semi")
-
-    def months_of(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """The logged rows of the months that occur in `rows`."""
-        months = rows.agg(F.collect_set(month_start(time_column))).first()[0]
-        return self.read({f"month={month}" for month in months})
-
-
-class TableLog(_Log):
-    """A log of several source tables, which travel as one stream so that a batch covers all of them together."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, {"table": F.col("table_name")})
-
-    @staticmethod
-    def multiplex(streams: Mapping[str, DataFrame]) -> DataFrame:
-        """One stream with the rows of all tables, told apart by `table_name`."""
-        return reduce(combine, (rows.withColumn("table_name", F.lit(name)) for name, rows in streams.items()))
-
-    def tables(self, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """All logged rows of each table, with the columns of its stream."""
-        return {name: self.read([f"table={name}"]).select(*rows.columns) for name, rows in streams.items()}
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Each task reads from one table only, so the rows need no shuffle."""
-        return rows
+        """The logged rows that agree with a `touched` row in the columns `on`, one of which fixes the day."""
+        keys, count = materialize_and_count(touched.select(*on).distinct())
+        days = keys.agg(F.collect_set(day_of(time_column))).first()[0]
+        logged = self.read({f"date={day}" for day in days})
+        if is_small(keys, count):
+            return logged.join(F.broadcast(keys), list(on), "left_semi")
+        busy = find_hot_keys(logged, on[0], F.hash(*logged.columns))
+        return salted_join(logged, keys, on, busy, "left_semi")

@@ -5,18 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.dates import run_dates
 from deskmeter.functions.times import instant, rounded_minutes, to_seconds
 from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.joins import semi_join
 from deskmeter.operators.temporal import combine, next_event_join
 from deskmeter.plans.events import staff_replies
 from deskmeter.plans.sla.breaches import breach_times
 from deskmeter.plans.sla.clocks import CLOCK_KEY
 from deskmeter.sources.helpdesk import open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, TICKETS
-from deskmeter.sources.stored import KeyedTable
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
-from deskmeter.vocabulary import DEFAULT_AS_OF, REPLY_METRICS
+from deskmeter.streaming.touched import TouchedTickets
+from deskmeter.vocabulary import REPLY_METRICS
 from deskmeter.workspace import materialize
 
 
@@ -44,52 +44,58 @@ def stream_first_reply(spark: SparkSession, source: str, store: str | None = Non
             rounded_minutes("created_at", "reply.at").alias("reply_minutes"),
         )
     )
-    job.run(first_replies, lambda changed, _: table.merge(changed), "update")
-    return table.read()
+    return job.run(first_replies, lambda changed, _: table.merge(changed), table, "update")
 
 
 def stream_reply_breach_alerts(
-    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP, as_of: datetime | None = None
 ) -> DataFrame:
     """Keep an alert for each reply clock whose deadline passed unanswered; a timely reply withdraws it.
 
     The stream's time is that of its newest comment, and moves to `as_of` once the stream has caught up. The deadlines
-    are worked out when the store is first filled.
+    are worked out when the store is first filled, and kept in two orders: by ticket for replies, and by time.
     """
     desk = open_helpdesk(spark, source)
     job = StreamJob(spark, source, "reply_breach_alerts", store, pace)
-    clocks, alerts = job.table("clocks", CLOCK_KEY), job.table("alerts", CLOCK_KEY)
+    clocks, alerts = job.ticket_table("clocks", CLOCK_KEY), job.table("alerts", CLOCK_KEY)
+    deadlines = job.table("deadlines", ["due_second", "ticket_id"], sorted_by="due_second")
     if not clocks.exists:
-        deadlines = breach_times(desk, as_of, REPLY_METRICS).select(*CLOCK_KEY, "sla_start_time", "breach_time")
-        clocks.replace(deadlines.withColumn("replied_at", F.lit(None).cast("timestamp_ntz")))
+        due = breach_times(desk, run_dates.as_of(as_of), REPLY_METRICS)
+        unanswered = F.lit(None).cast("timestamp_ntz").alias("replied_at")
+        clocks.replace(materialize(due.select(*CLOCK_KEY, "sla_start_time", "breach_time", unanswered)))
+    if not deadlines.exists:
+        deadlines.replace(clocks.read().select(to_seconds("breach_time").alias("due_second"), "ticket_id").distinct())
+
+    def advance(time: datetime, answered: DataFrame | None = None) -> None:
+        """Move the stream's time forward, settling the deadlines that it passes and, anew, the `answered` clocks."""
+        before = datetime.fromisoformat(alerts.marks["time"]) if alerts.exists else datetime.min
+        now, deadline = max(before, time), F.col("breach_time")
+        passed = deadlines.read(F.col("due_second").between(to_seconds(instant(before)), to_seconds(instant(now))))
+        due = TouchedTickets.of(passed).rows_in(clocks).where((deadline >= instant(before)) & (deadline < instant(now)))
+        if answered is not None:
+            due = due.unionByName(answered.where(deadline < instant(before)))
+        in_time = (F.col("replied_at") <= deadline).eqNullSafe(True)
+        raised = due.where(~in_time).select(*CLOCK_KEY, "breach_time", "replied_at")
+        alerts.merge(raised, remove=due.where(in_time), time=now.isoformat())
 
     def apply(comments: DataFrame, _number: int) -> None:
         replies = materialize(staff_replies(desk, comments).select("ticket_id", "at"))
-        touched = materialize(_with_replies(clocks.read(), replies))
-        clocks.merge(touched)
-        newest = comments.where(F.col("created") <= instant(as_of)).agg(F.max("created")).first()[0]
-        _advance(alerts, clocks.read(), newest or datetime.min, touched)
+        answered = materialize(_answered_sooner(TouchedTickets.of(replies).rows_in(clocks), replies))
+        clocks.merge(answered)
+        newest = comments.where(F.col("created") <= instant(run_dates.as_of(as_of))).agg(F.max("created")).first()[0]
+        advance(newest or datetime.min, answered)
 
-    job.run(job.read(COMMENTS).drop("body"), apply)
-    _advance(alerts, clocks.read(), as_of)
+    job.run(job.read(COMMENTS).drop("body"), apply, alerts)
+    advance(run_dates.as_of(as_of))
     return alerts.read()
 
 
-def _with_replies(clocks: DataFrame, replies: DataFrame) -> DataFrame:
-    """The clocks of the tickets that have `replies`, with `replied_at` moved up where one of these came sooner."""
+def _answered_sooner(clocks: DataFrame, replies: DataFrame) -> DataFrame:
+    """The clocks that one of `replies` answers no later than was known, with that as their `replied_at`."""
     busy = find_hot_keys(replies.union(clocks.select("ticket_id", "sla_start_time")), "ticket_id", to_seconds("at"))
-    touched = semi_join(clocks, replies.select("ticket_id").distinct(), busy)
-    answered = next_event_join(touched, F.col("sla_start_time"), replies, ["ticket_id"], busy, "answered_at")
-    return answered.withColumn("replied_at", F.least("replied_at", "answered_at")).drop("answered_at")
-
-
-def _advance(alerts: KeyedTable, clocks: DataFrame, time: datetime, touched: DataFrame | None = None) -> None:
-    """Move the stream's time forward, settling the deadlines that it passes and, anew, the `touched` clocks."""
-    before = datetime.fromisoformat(alerts.marks["time"]) if alerts.exists else datetime.min
-    now, deadline = max(before, time), F.col("breach_time")
-    due = clocks.where((deadline >= instant(before)) & (deadline < instant(now)))
-    if touched is not None:
-        due = due.unionByName(touched.where(deadline < instant(before)))
-    in_time = (F.col("replied_at") <= deadline).eqNullSafe(True)
-    raised = due.where(~in_time).select(*CLOCK_KEY, "breach_time", "replied_at")
-    alerts.merge(raised, remove=due.where(in_time), time=now.isoformat())
+    return (
+        next_event_join(clocks, F.col("sla_start_time"), replies, ["ticket_id"], busy, "answered_at")
+        .withColumn("replied_at", F.least("replied_at", "answered_at"))
+        .where(F.col("replied_at") == F.col("answered_at"))
+        .drop("answered_at")
+    )

@@ -1,7 +1,7 @@
 """Streams that depend on the order of a ticket's statuses: running wait totals and reopen alerts.
 
 Status writes are summarized per ticket and day. A late row makes only its own day be read again; the ticket's
-result is then put together from its daily summaries. No task ever holds more than one day of a ticket's writes.
+result is then put together from its daily summaries. A burst within one day is split over tasks.
 """
 
 from collections.abc import Callable
@@ -9,12 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import day_of, seconds_between
+from deskmeter.functions.times import day_of, seconds_between, to_seconds
 from deskmeter.functions.values import or_zero, time_waited
+from deskmeter.operators.hot_keys import find_hot_keys
+from deskmeter.operators.temporal import written
+from deskmeter.operators.timeline import Timeline, following, previous, running_count
 from deskmeter.plans.events import field_writes, is_reopen, wait_seconds
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
+from deskmeter.streaming.touched import TouchedTickets
 from deskmeter.vocabulary import WAITS
+from deskmeter.workspace import materialize
 
 
 def stream_wait_times(spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -30,32 +35,33 @@ def stream_reopen_alerts(
 
 
 def _keep_per_ticket(job: StreamJob, from_days: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    writes = job.monthly_log("writes", "at")
-    days, result = job.table("days", ["ticket_id", "day"]), job.table("tickets", ["ticket_id"])
+    writes = job.daily_log("writes", "at")
+    days, result = job.ticket_table("days", ["ticket_id", "day"]), job.table("tickets", ["ticket_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
         new = writes.add_unseen(batch, number)
         days.merge(_summarize_days(writes.matching(new, days.key, "day")))
-        touched = new.select("ticket_id").distinct()
-        result.merge(from_days(days.read().join(touched, "ticket_id", "left_semi")), remove=touched)
+        touched = TouchedTickets.of(new)
+        result.merge(from_days(touched.rows_in(days)), remove=touched.ids)
 
-    job.run(field_writes(job.read(HISTORY), "status").withColumn("day", day_of("at")), apply)
-    return result.read()
+    return job.run(field_writes(job.read(HISTORY), "status").withColumn("day", day_of("at")), apply, result)
 
 
 def _summarize_days(writes: DataFrame) -> DataFrame:
     """Each day's first and last write, and the waits and reopens between the two."""
-    in_order = Window.partitionBy("ticket_id", "day").orderBy("at", "status")
     status, at = F.col("status"), F.col("at")
+    writes = materialize(writes)
     return (
-        writes.withColumn("lasted", seconds_between(at, F.lead(at).over(in_order)))
-        .withColumn("reopened_at", F.when(is_reopen(F.lag(status).over(in_order), status), at))
-        .withColumn("reopen_number", F.count("reopened_at").over(in_order))
+        Timeline.of(writes, ["ticket_id", "day"], ["at", "status"], find_hot_keys(writes, "ticket_id", to_seconds(at)))
+        .scan(left_at=following(at), before=previous(written(status)))
+        .transform(lambda rows: rows.withColumn("reopened_at", F.when(is_reopen(F.col("before.value"), status), at)))
+        .scan(reopen_number=running_count(F.col("reopened_at").isNotNull()))
+        .rows()
         .groupBy("ticket_id", "day")
         .agg(
             F.min(F.struct(at, status)).alias("first"),
             F.max(F.struct(at, status)).alias("last"),
-            *wait_seconds(status, F.col("lasted")),
+            *wait_seconds(status, seconds_between(at, "left_at")),
             F.count("reopened_at").alias("reopens"),
             F.min("reopened_at").alias("first_reopen"),
             F.min(F.when(F.col("reopen_number") == 2, F.col("reopened_at"))).alias("second_reopen"),

@@ -9,6 +9,7 @@ from deskmeter.operators.temporal import with_span_start
 from deskmeter.plans.events import CHANGE_COLUMNS
 from deskmeter.sources.schemas import HISTORY
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob
+from deskmeter.streaming.touched import TouchedTickets
 from deskmeter.workspace import materialize
 
 _MAX_GAP = 10 * MINUTE
@@ -26,7 +27,7 @@ def stream_update_storms(
     A batch reworks only the days around its changes and those of the stored bursts that they may extend or join.
     """
     job = StreamJob(spark, source, "update_storms", store, pace)
-    changes, storms = job.monthly_log("changes", "updated"), job.table("storms", ["ticket_id", "burst_start"])
+    changes, storms = job.daily_log("changes", "updated"), job.ticket_table("storms", ["ticket_id", "burst_start"])
     ticket_day = ["ticket_id", "day"]
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -36,7 +37,8 @@ def stream_update_storms(
             return
         days = _days(new, plus_seconds("updated", -_UNSTORED_REACH), plus_seconds("updated", _UNSTORED_REACH))
         days = days.select(*ticket_day).distinct()
-        near = _days(storms.read(), "burst_start", "burst_end").join(days, ticket_day, "left_semi").drop("day")
+        stored = TouchedTickets.of(new).rows_in(storms)
+        near = _days(stored, "burst_start", "burst_end").join(days, ticket_day, "left_semi").drop("day")
         days = materialize(days.union(_days(near.distinct(), "burst_start", "burst_end").select(*ticket_day)))
         rows = materialize(_in_bursts(changes.matching(days, ticket_day, "day")))
         # Only the bursts with a new change are sure to lie wholly within these days.
@@ -45,8 +47,7 @@ def stream_update_storms(
         members = rows.join(grown, bursts, "left_semi")
         storms.merge(_storms(members), remove=members.select("ticket_id", F.col("updated").alias("burst_start")))
 
-    job.run(job.read(HISTORY).select(*CHANGE_COLUMNS, day_of("updated").alias("day")), apply)
-    return storms.read()
+    return job.run(job.read(HISTORY).select(*CHANGE_COLUMNS, day_of("updated").alias("day")), apply, storms)
 
 
 def _days(rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
