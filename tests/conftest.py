@@ -2,22 +2,38 @@
 
 import os
 from collections.abc import Callable, Iterator
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from deskmeter import cli
+from deskmeter.dates import run_dates
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.session import build_session
-from tests.made_up import awkward_helpdesk, write_source
+from tests.made_up import EXTRACT_TIME, FIRST_SYNC, awkward_helpdesk, write_source
 from tests.overlap import Overlapped
 from tests.stops import Stops
+from tests.task_metrics import event_log_settings
 
 # Test inputs are tiny, so the time goes into planning, and quick compilation beats thorough compilation.
 _JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_dates() -> None:
+    """Report at the dates that the SQL definitions are written for."""
+    run_dates.pin(
+        as_of=EXTRACT_TIME,
+        views_as_of=datetime(2024, 3, 1),
+        state_at=datetime(2023, 10, 4),
+        forecast_from=datetime(2024, 1, 17),
+        first_sync=FIRST_SYNC,
+        training_end=datetime(2023, 11, 1),
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, which no result may depend on."""
@@ -30,6 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -21,15 +21,19 @@ from deskmeter.sources.schemas import (
     SCHEMAS,
     SLA_EVENTS,
     TICKETS,
+    TIME_ENTRIES,
     USERS,
     ZONES,
 )
-from deskmeter.vocabulary import DEFAULT_AS_OF
 
 Tables = Mapping[str, Sequence[tuple]]
 
 BUSY_TICKET = 1
 
+# When the sample helpdesks and the made-up ones were extracted, and when they were first synced.
+EXTRACT_TIME = datetime(2024, 2, 15)
+FIRST_SYNC = datetime(2024, 2, 1)
+
 
 def at(text: str) -> datetime:
     """Shorthand for an ISO timestamp."""
@@ -139,6 +143,7 @@ class _AwkwardHelpdesk:
         self._add_withdrawn_clocks(ticket_count + 1)
         for rows in self.tables.values():
             chance.shuffle(rows)
+        self._add_timers()
 
     def _add_policies(self) -> None:
         for policy in (1, 2):
@@ -168,7 +173,7 @@ class _AwkwardHelpdesk:
         self._add(HISTORY, ticket, "priority", self.pick(_FIELD_VALUES["priority"]), time, None)
         steps = self.pick([_STEPS, _STEPS, _STEPS[:10]])
         for _ in range(count):
-            time = min(time + timedelta(seconds=self.pick(steps)), DEFAULT_AS_OF)
+            time = min(time + timedelta(seconds=self.pick(steps)), EXTRACT_TIME)
             user, kind = self.pick([1, 1, 1, 2, 3, 4, 5, 6, 6, 7, 99, None]), self.chance.random()
             if kind < 0.55:
                 field = self.chance.choices(list(_FIELD_VALUES), [12, 5, 3, 4, 1, 0.2])[0]
@@ -186,9 +191,16 @@ class _AwkwardHelpdesk:
         """Clocks that have a target until a very late row shows that their priority had been cleared."""
         prioritized, cleared = _EDGES[:2]
         self.tables[HISTORY].append((ticket, "priority", "low", prioritized, None, prioritized))
-        self.tables[HISTORY].append((ticket, "priority", None, cleared, None, DEFAULT_AS_OF))
+        self.tables[HISTORY].append((ticket, "priority", None, cleared, None, EXTRACT_TIME))
         self.tables[SLA_EVENTS] += [(ticket, metric, 1, cleared, 1, cleared) for metric in _METRICS]
 
+    def _add_timers(self) -> None:
+        """Timers around history rows, so that they overlap, touch and straddle solves."""
+        for number, (ticket, _, _, time, user, _) in enumerate(self.tables[HISTORY][:900]):
+            started, seconds = time - timedelta(seconds=self.pick(_STEPS)), self.pick([*_STEPS, None, -5])
+            timer = (number, ticket, user, "9", self.pick(["reply", None]), started, seconds, time)
+            self.tables[TIME_ENTRIES] += [timer] * self.pick([1] * 9 + [2])
+
     def _add_message(self, message: int, ticket_count: int) -> None:
         created = self.pick(["2024-02-01T09:30:00Z"] * 5 + ["2023-02-29T00:00:00Z", "2024-02-01", 5, None])
         body = {"created_at": created, "requester_id": self.pick([6, 6, -7, None, "6", 1.5]), "subject": "é\n\"x\""}
@@ -204,4 +216,4 @@ class _AwkwardHelpdesk:
             self.tables[table].append((*row, self._synced(time)))
 
     def _synced(self, time: datetime) -> datetime:
-        return min(time + timedelta(seconds=self.pick([0] * 30 + [86400, 86401, 100 * 86400])), DEFAULT_AS_OF)
+        return min(time + timedelta(seconds=self.pick([0] * 30 + [86400, 86401, 100 * 86400])), EXTRACT_TIME)

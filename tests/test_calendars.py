@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from deskmeter import queries
+from deskmeter import api
 from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS
 from deskmeter.vocabulary import AGENT_WORK, DEFAULT_AS_OF, FIRST_REPLY, REQUESTER_WAIT
 from tests.comparison import assert_matches_definition, assert_same_table
@@ -49,7 +49,7 @@ def _random_tickets(weeks_earlier: int = 0) -> dict[str, list[tuple]]:
 )
 def test_closed_forms_equal_the_week_by_week_definitions(spark, tmp_path, name):
     source = write_source(tmp_path, _random_tickets())
-    assert_matches_definition(getattr(queries, name)(spark, source), name, source)
+    assert_matches_definition(getattr(api, name)(spark, source), name, source)
 
 
 @pytest.mark.parametrize("name", ["sla_breach_times", "sla_time_left"])
@@ -66,13 +66,13 @@ def test_tickets_with_many_clocks_and_many_short_pauses(spark, tmp_path, name):
             if write % 15 == 0:
                 tables[SLA_EVENTS].append((ticket, AGENT_WORK, write, time, chance.choice(TARGETS), time))
     source = write_source(tmp_path, tables)
-    assert_matches_definition(getattr(queries, name)(spark, source), name, source)
+    assert_matches_definition(getattr(api, name)(spark, source), name, source)
 
 
 def test_both_modes_agree_on_one_schedule_and_whole_weeks_do_not_matter(spark, tmp_path):
     tables = _random_tickets()
-    multi = queries.full_resolution_multi(spark, write_source(tmp_path / "now", tables))
-    single = queries.full_resolution_single(spark, write_source(tmp_path / "earlier", _random_tickets(weeks_earlier=9)))
+    multi = api.full_resolution_multi(spark, write_source(tmp_path / "now", tables))
+    single = api.full_resolution_single(spark, write_source(tmp_path / "earlier", _random_tickets(weeks_earlier=9)))
     _, calendar, business = multi.columns
 
     # The one difference: a solve in the very second of the assignment has no schedule strictly before it.
@@ -83,7 +83,7 @@ def test_both_modes_agree_on_one_schedule_and_whole_weeks_do_not_matter(spark, t
 
 
 def test_business_time_is_at_most_calendar_time_and_all_of_it_when_always_open(spark, tmp_path):
-    slices = queries.status_schedule_slices(spark, write_source(tmp_path, _random_tickets())).toArrow().to_pandas()
+    slices = api.status_schedule_slices(spark, write_source(tmp_path, _random_tickets())).toArrow().to_pandas()
     assert slices.business_minutes.between(0, slices.calendar_minutes).all()
     always_open = slices[slices.schedule_id == ALWAYS_OPEN]
     assert len(always_open) and always_open.business_minutes.equals(always_open.calendar_minutes)

@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskmeter import queries
+from deskmeter import api
 from deskmeter.definitions import defined_names
 from deskmeter.operators.joins import BROADCAST_ROWS_SETTING
 from tests.comparison import assert_matches_definition
 
 pytestmark = pytest.mark.overlap
 
-DEFINED = sorted(set(defined_names()) & set(queries.__all__))
+DEFINED = sorted(set(defined_names()) & set(api.__all__))
 
 _ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython")
 _WINDOW_WITHOUT_KEY = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
@@ -40,7 +40,7 @@ def test_matches_when_lookups_are_too_large_to_broadcast(spark, awkward, tmp_pat
 
 def _check(spark: SparkSession, name: str, source: str, folder: Path) -> str:
     """Compare a query with its definition and return its physical plan."""
-    query = getattr(queries, name)
+    query = getattr(api, name)
     own_places = {"store": str(folder), "schema": folder.name}
     options = {option: place for option, place in own_places.items() if option in inspect.signature(query).parameters}
     result = query(spark, source, **options)

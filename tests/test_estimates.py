@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from deskmeter import queries
+from deskmeter import api
 from deskmeter.definitions import definition
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import TICKETS
@@ -24,7 +24,7 @@ def test_status_percentiles_lie_within_half_a_percent_in_rank(spark, source):
             for month in (f"{row['updated']:%Y-%m}", "(all)"):
                 stays.setdefault((row["value"], month), []).append((row["replaced"] - row["updated"]).total_seconds())
 
-    estimated = rows_of(queries.approx_status_percentiles(spark, source))
+    estimated = rows_of(api.approx_status_percentiles(spark, source))
     assert sorted(row[:3] for row in estimated) == sorted((*key, len(values)) for key, values in stays.items())
     for status, month, count, *estimates in estimated:
         values = sorted(stays[status, month])
@@ -35,7 +35,7 @@ def test_status_percentiles_lie_within_half_a_percent_in_rank(spark, source):
 
 def test_active_counts_lie_within_five_percent(spark, source):
     exact = run_sql(definition("exact_active_counts"), source).sort_by("activity_date")
-    estimated = sorted(queries.approx_active_tickets(spark, source).collect())
+    estimated = sorted(api.approx_active_tickets(spark, source).collect())
     for estimate, truth in zip(estimated, exact.to_pylist(), strict=True):
         assert estimate.activity_date == truth.pop("activity_date")
         assert all(abs(estimate[name] - count) <= max(2, 0.05 * count) for name, count in truth.items())
@@ -49,13 +49,13 @@ def test_busiest_keys_are_exactly_those_above_the_share(spark, source):
         for key, count in history[kind].value_counts().items()
         if 1000 * count >= len(history)
     ]
-    assert sorted(rows_of(queries.approx_busiest_keys(spark, source))) == sorted(expected)
+    assert sorted(rows_of(api.approx_busiest_keys(spark, source))) == sorted(expected)
 
 
 def test_review_sample_is_complete_repeatable_and_fair(spark, source):
     strata = run_sql(definition("review_strata"), source)
     members = {(row["assignee_id"], row["month_start"]): row["ids"] for row in strata.to_pylist()}
-    drawn = sorted(rows_of(queries.review_sample(spark, source)))
+    drawn = sorted(rows_of(api.review_sample(spark, source)))
     draws = [(*key, draw, len(ids)) for key, ids in members.items() for draw in (1, 2, 3) if draw <= len(ids)]
     assert [(*row[:3], row[4]) for row in drawn] == sorted(draws)
     assert len({row[3] for row in drawn}) == len(drawn)
@@ -64,5 +64,5 @@ def test_review_sample_is_complete_repeatable_and_fair(spark, source):
     assert abs(sum(ranks) / len(ranks) - 0.5) < 1 / math.sqrt(len(ranks))
     desk = Helpdesk.from_files(spark, source)
     reordered = desk.with_tables({TICKETS: desk[TICKETS].repartition(5, "created_at")})
-    assert sorted(rows_of(queries.review_sample(spark, reordered))) == drawn
-    assert sorted(rows_of(queries.review_sample(spark, source, seed=1))) != drawn
+    assert sorted(rows_of(api.review_sample(spark, reordered))) == drawn
+    assert sorted(rows_of(api.review_sample(spark, source, seed=1))) != drawn

@@ -3,22 +3,24 @@
 import json
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from deskmeter import queries
+from deskmeter import api
 from deskmeter.definitions import definition
 from deskmeter.jobs.backfill import wait_snapshots
 from deskmeter.jobs.compaction import compacted_history
-from deskmeter.jobs.refresh import DEFAULT_FIRST_SYNC
+from deskmeter.jobs.publish import register_tables
 from deskmeter.jobs.validation import quarantine
+from deskmeter.plans.events import CHANGE_COLUMNS
 from deskmeter.plans.sla.clocks import CLOCK_KEY
 from deskmeter.sources.helpdesk import Helpdesk
-from deskmeter.sources.schemas import ARRIVAL_TIMES, FEED, HISTORY, TICKETS, USERS, SchemaError
+from deskmeter.sources.schemas import ARRIVAL_TIMES, FEED, HISTORY, SCHEDULES, TICKETS, USERS, SchemaError
 from deskmeter.sources.stored import KeyedTable
 from tests.comparison import assert_matches_definition, rows_of, run_sql
-from tests.made_up import add_delivery, at, awkward_helpdesk, write_source
+from tests.made_up import EXTRACT_TIME, FIRST_SYNC, add_delivery, at, awkward_helpdesk, schedule_rows, write_source
 
 pytestmark = pytest.mark.overlap
 
@@ -28,7 +30,7 @@ NOON = at("2024-01-01 12:00")
 def _first_known(folder: Path) -> str:
     """The awkward helpdesk as it was known at the first sync."""
     tables = {
-        table: [row for row in rows if table not in ARRIVAL_TIMES or row[-1] < DEFAULT_FIRST_SYNC]
+        table: [row for row in rows if table not in ARRIVAL_TIMES or row[-1] < FIRST_SYNC]
         for table, rows in awkward_helpdesk().items()
     }
     return write_source(folder / "first_known", tables)
@@ -62,7 +64,7 @@ def test_publishing_resumes_without_rebuilding(spark, awkward, tmp_path, stops,
 
 def test_publishing_writes_nothing_from_a_faulty_source(spark, tmp_path):
     with pytest.raises(SchemaError):
-        queries.publish_all_metrics(spark, str(tmp_path), store=str(tmp_path / "store"))
+        api.publish_all_metrics(spark, str(tmp_path), store=str(tmp_path / "store"))
     assert not list(tmp_path.iterdir())
 
 
@@ -70,7 +72,7 @@ def test_quarantine_holds_the_repeats_but_not_the_first_row(spark, tmp_path):
     change, later = (1, "tags", None, NOON, None), at("2024-01-02")
     ticket = (1, NOON, None, None, None, None, None, NOON)
     history = [(*change, NOON), (*change, NOON), *[(*change, later)] * 3, (1, "tags", "", NOON, None, NOON)]
-    queries.source_validation(spark, write_source(tmp_path, {TICKETS: [ticket], HISTORY: history}), str(tmp_path))
+    api.source_validation(spark, write_source(tmp_path, {TICKETS: [ticket], HISTORY: history}), str(tmp_path))
     repeats = rows_of(quarantine(spark, str(tmp_path)).read(["rule=history_repeat"]).select("record", "copies"))
     assert {at(json.loads(record)["synced_at"]): copies for record, copies in repeats} == {NOON: 1, later: 3}
 
@@ -84,10 +86,11 @@ def test_feed_payloads_are_read_strictly(spark, tmp_path):
         f'{{{good}, "requester_id": null, "subject": 5, "x": {{"requester_id": "y"}}}}': (None, None, None),
         f'{{{good}, "subject": {{"a": 1}}, "Requester_ID": "y", "_corrupt_record": 1}}': (None, None, None),
         f'{{{good}, "subject": "", "x": 1, "x": 2}}': (None, None, ""),
+        f'{{"subject": {{"a": 1, "a": 2}}, {good}, "assignee_id": 3}}': (None, 3, None),
     }
     times = ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T23:59:60Z", "2024-1-1T00:00:00Z"]
     times += ["2024-01-01T00:00:00", "2024-01-01T00:00:00Z\n", "0000-01-01T00:00:00Z", 20240101, None]
-    users = ['"1"', "1.0", "1e3", "true", "[1]", "{}", 2**63]
+    users = ['"1"', "1.0", "1e3", "true", "[1]", "{}", '{"a": 1, "a": 2}', 2**63]
     rejected = {
         "bad_json": [None, "", " ", "null", "7", '"x"', "[]", f"[{{{good}}}]", f"{{{good}", f"{{{good},}}", "{'a': 1}"]
         + [f"{{{good}}}{tail}" for tail in (" x", "}", "]", ",1", ',"a":1', "{}")],
@@ -98,7 +101,7 @@ def test_feed_payloads_are_read_strictly(spark, tmp_path):
     expected |= {payload: (reason, *[None] * 4) for reason, payloads in rejected.items() for payload in payloads}
     feed = [(message, 1, "upsert", payload, NOON) for message, payload in enumerate(expected)]
 
-    loaded = sorted(rows_of(queries.ticket_feed_load(spark, write_source(tmp_path, {FEED: feed}), str(tmp_path))))
+    loaded = sorted(rows_of(api.ticket_feed_load(spark, write_source(tmp_path, {FEED: feed}), str(tmp_path))))
     assert dict(zip(expected, (row[3:] for row in loaded), strict=True)) == expected
     set_aside = KeyedTable(spark, f"{tmp_path}/quarantine").read().select("payload", "reject_reason")
     assert dict(rows_of(set_aside)) == {payload: row[0] for payload, row in expected.items() if row[0]}
@@ -108,27 +111,28 @@ def test_feed_merge_in_batches_with_a_stop_equals_one_merge(spark, awkward, tmp_
     tables, store = awkward_helpdesk(), str(tmp_path / "store")
     newest_first = sorted(tables[FEED], key=lambda message: -message[0])
     source = add_delivery(tmp_path, {TICKETS: tables[TICKETS], FEED: newest_first[:100]})
-    before = queries.ticket_feed_merge(spark, source, store)
+    before = api.ticket_feed_merge(spark, source, store)
 
     add_delivery(tmp_path, {FEED: newest_first[100:]})
     only_late = Helpdesk.from_files(spark, write_source(tmp_path / "late", {FEED: newest_first[100:]}))
     with stops.at_commit(store, 1):
-        queries.ticket_feed_merge(spark, only_late, store)
+        api.ticket_feed_merge(spark, only_late, store)
     still_stored = KeyedTable(spark, f"{store}/ticket", ["id"]).read().where("NOT deleted").drop("deleted")
     assert Counter(rows_of(still_stored)) == Counter(rows_of(before))
     for feed in (only_late, source):
-        assert_matches_definition(queries.ticket_feed_merge(spark, feed, store), "ticket_feed_merge", awkward)
+        assert_matches_definition(api.ticket_feed_merge(spark, feed, store), "ticket_feed_merge", awkward)
 
 
 def test_compacting_the_compacted_history_in_place_removes_nothing(spark, awkward, tmp_path):
     store = str(tmp_path)
-    first = queries.history_compaction(spark, awkward, store)
+    first = api.history_compaction(spark, awkward, store)
     compacted = compacted_history(spark, store)
     assert "field=status/month=2023-10" in compacted.folders()
-    again = queries.history_compaction(spark, Helpdesk({HISTORY: compacted.read()}.get), store)
+    again = api.history_compaction(spark, Helpdesk({HISTORY: compacted.read()}.get), store, "compacted")
     assert sorted(rows_of(again)) == sorted(rows_of(first.withColumn("rows_read", first["rows_kept"])))
-    stored = compacted_history(spark, store).read().drop("synced_at")
-    assert_matches_definition(stored, "stream_history_ingest", awkward)
+    by_name, as_files = spark.newSession().table("compacted.compacted_history"), f"{store}/{HISTORY}"
+    for stored in (compacted_history(spark, store).read(), by_name, spark.read.parquet(as_files)):
+        assert_matches_definition(stored.select(*CHANGE_COLUMNS), "stream_history_ingest", awkward)
 
 
 def test_metrics_refresh_equals_a_rebuild_and_can_be_replayed(spark, awkward, tmp_path, stops):
@@ -142,8 +146,8 @@ def test_metrics_refresh_equals_a_rebuild_and_can_be_replayed(spark, awkward, tm
     assert {row["change_type"] for row in expected.values()} == {"insert", "update", "keep"}
 
     with stops.at_commit(str(tmp_path), 2, completed=True):
-        queries.ticket_metrics_refresh(spark, awkward, str(tmp_path))
-    refreshed = queries.ticket_metrics_refresh(spark, awkward, str(tmp_path))
+        api.ticket_metrics_refresh(spark, awkward, str(tmp_path))
+    refreshed = api.ticket_metrics_refresh(spark, awkward, str(tmp_path))
     assert {(row.ticket_id,): row.asDict() for row in refreshed.collect()} == expected
     second_commit = json.loads(Path(tmp_path, "ticket_metrics/_commits/0000000002.json").read_text())
     recomputed = spark.read.parquet(f"{tmp_path}/ticket_metrics/{second_commit['contents'][-1]['rows']}")
@@ -153,10 +157,10 @@ def test_metrics_refresh_equals_a_rebuild_and_can_be_replayed(spark, awkward, tm
 @pytest.mark.parametrize("table", [USERS, TICKETS])
 def test_metrics_refresh_notices_removed_accounts_and_tickets(spark, awkward, tmp_path, stops, table):
     with stops.at_commit(str(tmp_path), 1, completed=True):
-        queries.ticket_metrics_refresh(spark, awkward, str(tmp_path))
+        api.ticket_metrics_refresh(spark, awkward, str(tmp_path))
     tables = awkward_helpdesk()
     thinned = write_source(tmp_path / "thinned", tables | {table: [row for row in tables[table] if row[0] % 2]})
-    refreshed = queries.ticket_metrics_refresh(spark, thinned, str(tmp_path))
+    refreshed = api.ticket_metrics_refresh(spark, thinned, str(tmp_path))
     assert_matches_definition(refreshed.drop("change_type"), "ticket_metrics_multi", thinned)
 
 
@@ -176,9 +180,9 @@ def test_targets_refresh_reports_how_two_rebuilds_differ(spark_at_scale, awkward
 
     store = str(tmp_path)
     with stops.at_commit(store, 2):
-        queries.sla_targets_refresh(spark_at_scale, awkward, store)
-    assert sorted(rows_of(queries.sla_targets_refresh(spark_at_scale, awkward, store))) == expected
-    assert queries.sla_targets_refresh(spark_at_scale, awkward, store).isEmpty()
+        api.sla_targets_refresh(spark_at_scale, awkward, store)
+    assert sorted(rows_of(api.sla_targets_refresh(spark_at_scale, awkward, store))) == expected
+    assert api.sla_targets_refresh(spark_at_scale, awkward, store).isEmpty()
     stored = KeyedTable(spark_at_scale, f"{store}/sla_metric_by_ticket", CLOCK_KEY).read()
     assert_matches_definition(stored, "sla_metric_by_ticket", awkward)
 
@@ -186,16 +190,50 @@ def test_targets_refresh_reports_how_two_rebuilds_differ(spark_at_scale, awkward
 def test_backfill_resumes_and_replaces_only_its_range(spark, awkward, tmp_path, stops):
     store = str(tmp_path)
     with stops.at_commit(store, 2):
-        queries.wait_times_backfill(spark, awkward, store, snapshots_per_commit=2)
+        api.wait_times_backfill(spark, awkward, store, snapshots_per_commit=2)
     finished = wait_snapshots(spark, store).folders()
     assert sorted(finished) == ["snapshot=2023-10-01", "snapshot=2023-11-01"]
 
-    queries.wait_times_backfill(spark, awkward, store)
+    api.wait_times_backfill(spark, awkward, store)
     complete = wait_snapshots(spark, store).folders()
     assert {folder: complete[folder] for folder in finished} == finished
 
-    result = queries.wait_times_backfill(spark, awkward, store, date(2023, 11, 2), date(2023, 12, 1))
+    result = api.wait_times_backfill(spark, awkward, store)
+    for stored in (result, spark.read.parquet(f"{store}/wait_snapshots").select(*result.columns)):
+        assert_matches_definition(stored, "wait_times_backfill", awkward)
+
+    desk = Helpdesk.from_files(spark, awkward)
+    thinned = desk.with_tables({HISTORY: desk[HISTORY].where("ticket_id % 2 = 0")})
+    api.wait_times_backfill(spark, thinned, store, date(2023, 11, 2), date(2023, 12, 1), schema="backfilled")
     rerun = wait_snapshots(spark, store).folders()
-    replaced = [folder for folder, writes in rerun.items() if writes != complete[folder]]
-    assert replaced == ["snapshot=2023-12-01"]
-    assert_matches_definition(result, "wait_times_backfill", awkward)
+    assert [folder for folder, writes in rerun.items() if writes != complete[folder]] == ["snapshot=2023-12-01"]
+    expected = result.where("ticket_id % 2 = 0 OR snapshot_date <> DATE '2023-12-01'")
+    assert sorted(rows_of(spark.newSession().table("backfilled.wait_snapshots"))) == sorted(rows_of(expected))
+
+
+def test_single_views_from_a_catalog_schema_outlive_their_session(spark, awkward, tmp_path):
+    schema, store, reader = register_tables(spark, awkward, "landed"), str(tmp_path), spark.newSession()
+    api.warehouse_views(spark, schema, "served", ["reply_time"], store=store)
+    assert [table.name for table in reader.catalog.listTables("served")] == ["reply_time"]
+
+    waited = []
+    for as_of in (at("2030-01-01"), EXTRACT_TIME):
+        profile = api.warehouse_views(spark, schema, "served", ["wait_times"], "single", as_of, store)
+        waited.append(profile.where("column_name = 'agent_wait_time_in_calendar_minutes'").first().total)
+    assert waited[0] > waited[1]
+    assert_matches_definition(reader.table("served.wait_times"), "wait_times_single", awkward)
+    assert_matches_definition(reader.table("served.reply_time"), "reply_time_multi", awkward)
+
+
+def test_all_metrics_can_be_published_from_catalog_tables(spark, awkward, tmp_path):
+    desk = Helpdesk.from_catalog(spark, register_tables(spark, awkward, "warehouse"))
+    counts = api.publish_all_metrics(spark, desk, "from_warehouse", store=str(tmp_path))
+    assert_matches_definition(counts, "publish_all_metrics", awkward)
+
+
+def test_overlapping_schedule_rows_stop_a_run_before_it_publishes(spark, tmp_path):
+    source = write_source(tmp_path, {SCHEDULES: schedule_rows(4, "Plain", 0, [(0, 60), (60, 200), (199, 300)])})
+    for run in (api.reply_time_multi, api.sla_business_intervals, partial(api.warehouse_views, schema="refused")):
+        with pytest.raises(SchemaError, match="schedule 4 overlap at minute 199"):
+            run(spark, source)
+    assert not spark.catalog.databaseExists("refused")

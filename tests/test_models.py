@@ -1,20 +1,24 @@
 """The models: held-out accuracy on the sample helpdesk, and whole, valid results on awkward rows."""
 
 import math
+import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from deskmeter import queries
+from deskmeter import api
 from deskmeter.definitions import definition
+from deskmeter.models.fitting import stored_model, trait_encoder, traits
 from deskmeter.models.segments import SEGMENT_MEASURES
 from deskmeter.models.staffing import queueing_probability
 from deskmeter.sources.helpdesk import Helpdesk
-from deskmeter.sources.schemas import HISTORY, TICKETS
+from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, POLICIES, SLA_EVENTS, TICKETS, USERS
 from tests.comparison import assert_same_table, frame, rows_of, run_sql
-from tests.made_up import at
+from tests.made_up import at, awkward_calendars, write_source
 
 pytestmark = pytest.mark.overlap
 
@@ -47,7 +51,7 @@ SUPERVISED = {
 def test_stored_model_scores_all_held_out_rows(spark, spark_at_scale, sample_data, awkward, tmp_path, name, on_sample):
     held_out, measure, required = SUPERVISED[name]
     session, source = (spark, str(sample_data / "sf0.01")) if on_sample else (spark_at_scale, awkward)
-    scored = getattr(queries, name)(session, source, str(tmp_path)).toArrow()
+    scored = getattr(api, name)(session, source, str(tmp_path)).toArrow()
     *_, truth, prediction = scored.column_names
     assert_same_table(scored.drop_columns(prediction), run_sql(definition(held_out), source))
     assert list(tmp_path.glob("*/*/stages"))
@@ -58,23 +62,23 @@ def test_stored_model_scores_all_held_out_rows(spark, spark_at_scale, sample_dat
 
 def test_a_saved_router_ignores_case_and_padding_without_training_again(spark, sample_data, tmp_path):
     desk, store = Helpdesk.from_files(spark, str(sample_data / "sf0.001")), str(tmp_path)
-    suggested = queries.group_routing(spark, desk, store)
+    suggested = api.group_routing(spark, desk, store)
     recent = desk[TICKETS].where("created_at >= TIMESTAMP_NTZ '2023-11-01'")
     shouted = recent.withColumn("subject", F.concat(F.lit(" "), F.translate("subject", "aeiklmnt", "AEIKLMNT")))
-    again = queries.group_routing(spark, desk.with_tables({TICKETS: shouted}), store, refit=False)
+    again = api.group_routing(spark, desk.with_tables({TICKETS: shouted}), store, refit=False)
     assert_same_table(again.toArrow(), suggested.toArrow())
 
 
 def test_a_model_without_training_rows_says_so(spark, awkward):
     with pytest.raises(ValueError, match="no rows to learn from"):
-        queries.group_routing(spark, awkward, training_end=at("2000-01-01"))
+        api.group_routing(spark, awkward, training_end=at("2000-01-01"))
 
 
 def test_reopen_risk_does_not_see_what_follows_a_solve(spark, awkward, tmp_path):
-    scored = queries.reopen_risk(spark, awkward, str(tmp_path)).drop("reopened")
+    scored = api.reopen_risk(spark, awkward, str(tmp_path)).drop("reopened")
     desk = Helpdesk.from_files(spark, awkward)
     past = desk[HISTORY].join(scored, "ticket_id", "left").where("solved_at IS NULL OR updated <= solved_at")
-    blind = queries.reopen_risk(spark, desk.with_tables({HISTORY: past.drop("solved_at", "risk")}), str(tmp_path))
+    blind = api.reopen_risk(spark, desk.with_tables({HISTORY: past.drop("solved_at", "risk")}), str(tmp_path))
     assert not blind.where("reopened").count()
     assert dict(rows_of(blind.select("ticket_id", "risk"))) == pytest.approx(dict(rows_of(scored.drop("solved_at"))))
 
@@ -83,7 +87,7 @@ def test_forecast_beats_the_recent_mean_and_ignores_the_future(spark, sample_dat
     source = str(sample_data / "sf0.1")
     days = run_sql("SELECT coalesce(channel, '(none)') AS channel, created_at FROM ticket", source).to_pandas()
     recent = days[days.created_at.between("2023-12-20", "2024-01-17", "left")].channel.value_counts() / 28
-    forecast = queries.ticket_volume_forecast(spark, source).toArrow()
+    forecast = api.ticket_volume_forecast(spark, source).toArrow()
     rows = forecast.to_pandas()
     assert len(rows) == 28 * days.channel.nunique()
     assert rows.actual_count.sum() == days.created_at.between("2024-01-17", "2024-02-14", "left").sum()
@@ -93,7 +97,7 @@ def test_forecast_beats_the_recent_mean_and_ignores_the_future(spark, sample_dat
 
     desk = Helpdesk.from_files(spark, source)
     past = desk.with_tables({TICKETS: desk[TICKETS].where("created_at < TIMESTAMP_NTZ '2024-01-17'")})
-    blind = queries.ticket_volume_forecast(spark, past).drop("actual_count")
+    blind = api.ticket_volume_forecast(spark, past).drop("actual_count")
     assert_same_table(blind.toArrow(), forecast.drop_columns("actual_count"))
 
 
@@ -101,7 +105,7 @@ def test_segments_are_tight_and_described_exactly(spark, sample_data):
     source = str(sample_data / "sf0.001")
     metrics = run_sql(definition("ticket_metrics_multi"), source).to_pandas().set_index("ticket_id").sort_index()
     points = np.log1p(metrics[list(SEGMENT_MEASURES)].fillna(0))
-    segments = queries.lifecycle_segments(spark, source).toArrow().to_pandas().set_index("ticket_id").sort_index()
+    segments = api.lifecycle_segments(spark, source).toArrow().to_pandas().set_index("ticket_id").sort_index()
     assert segments.index.equals(points.index) and segments.segment_id.between(0, 5).all()
     assert segments.segment_size.equals(segments.segment_id.map(segments.segment_id.value_counts()))
     distances = ((points - points.groupby(segments.segment_id).transform("mean")) ** 2).sum(axis=1)
@@ -113,7 +117,7 @@ def test_breach_factors_cover_every_decided_clock_and_find_urgency(spark, sample
     source = str(sample_data / "sf0.01")
     decided = run_sql(definition("sla_outcomes"), source).to_pandas().query("outcome != 'active'")
     expected = (decided.outcome == "breached").groupby(decided.sla_policy_id).agg(["size", "sum"])
-    levels = queries.sla_breach_drivers(spark, source).toArrow().to_pandas()
+    levels = api.sla_breach_drivers(spark, source).toArrow().to_pandas()
     for _, rows in levels.groupby("factor"):
         assert np.array_equal(rows.groupby("sla_policy_id")[["clock_count", "breach_count"]].sum(), expected)
     busiest = levels[levels.sla_policy_id == expected["size"].idxmax()].set_index(["factor", "level"])
@@ -129,9 +133,62 @@ def test_queueing_probability_equals_the_textbook_sum(spark):
 
 
 def test_staffing_covers_every_request_and_meets_the_goal(spark, awkward):
-    needs = queries.staffing_needs(spark, awkward, handling_minutes=600.0, goal=0.95).toArrow().to_pandas()
-    clocks = run_sql(definition("sla_outcomes"), awkward).to_pandas()
+    needs = api.staffing_needs(spark, awkward, handling_minutes=600.0, goal=0.95).toArrow().to_pandas()
+    clocks = run_sql(definition("sla_metric_by_ticket"), awkward).to_pandas()
     assert needs.request_count.sum() == clocks.metric.str.endswith("reply_time").sum()
-    assert not needs.duplicated(["group_id", "utc_weekday", "utc_hour"]).any()
-    assert (needs.expected_attainment >= 0.95).all()
+    assert not needs.duplicated(["group_id", "time_zone", "local_weekday", "local_hour"]).any()
+    assert (needs.expected_attainment >= 0.95 * (1 - needs.missed_while_closed / needs.request_count)).all()
+    assert "(none)" in set(needs.time_zone)
     assert (needs.agents_needed > 10 * needs.requests_per_hour).all() and needs.agents_needed.nunique() > 1
+
+
+def _reply_clocks(starts, schedule=1):
+    """Tickets with one first-reply clock of an hour each: in business time under policy 1, else in calendar time."""
+    clocks = list(enumerate(starts))
+    return awkward_calendars() | {
+        USERS: [(1, "agent", None)],
+        POLICIES: [(policy, "first_reply_time", "low", 60, policy == 1, at("2023-01-01")) for policy in (1, 2)],
+        HISTORY: [(ticket, "priority", "low", time, 1, time) for ticket, (time, _) in clocks],
+        ASSIGNMENTS: [(ticket, schedule, time, time) for ticket, (time, _) in clocks],
+        SLA_EVENTS: [(ticket, "reply_time", 1, time, policy, time) for ticket, (time, policy) in clocks],
+    }
+
+
+def test_staffing_over_a_weekend_and_a_daylight_switch(spark, tmp_path):
+    # Schedule 1 opens on Monday at 13:00 UTC before 2023-11-05 and at 14:00 UTC after; both are 09:00 local time.
+    saturdays = [(at(day), policy) for day in ("2023-10-28 12:00", "2023-11-04 12:00") for policy in (1, 2)]
+    source = write_source(tmp_path, _reply_clocks([*saturdays, (at("2023-11-06 13:01"), 2)]))
+    (slot,) = api.staffing_needs(spark, source).collect()
+    assert (*slot[:4], slot.request_count, slot.missed_while_closed) == ("(none)", "West", 1, 9, 5, 2)
+
+    # Erlang C for two agents. Two requests have 60 minutes left, and one has 1.
+    load = 15 / 60 * 5 / ((at("2023-11-06 13:01") - at("2023-10-28 12:00")) / timedelta(weeks=1))
+    in_time = [1 - load**2 / (2 + load) * math.exp((load - 2) * left / 15) for left in (60, 60, 1)]
+    assert (slot.agents_needed, slot.expected_attainment) == (2, pytest.approx(sum(in_time) / 5))
+
+
+def test_transfers_that_do_not_matter_show_no_effect(spark, tmp_path):
+    chance, minute = random.Random(9), timedelta(minutes=1)
+    starts = [at("2023-06-01") + 20 * ticket * minute for ticket in range(4000)]
+    tables = _reply_clocks([(start, 2) for start in starts], schedule=2) | {COMMENTS: []}
+    for ticket, start in enumerate(starts):
+        replied = start + chance.randrange(120) * minute
+        tables[COMMENTS].append((ticket, ticket, 1, replied, True, "", replied))
+        for number, offset in enumerate(sorted(chance.sample(range(-90, 90), chance.randint(1, 6)))):
+            moved = start + offset * minute
+            tables[HISTORY].append((ticket, "group_id", str((ticket + number) % 3), moved, 1, moved))
+    transfers = api.sla_breach_drivers(spark, write_source(tmp_path, tables)).where("factor = 'transfers'").collect()
+    assert len(transfers) == 3 and all(0.85 < level.odds_ratio < 1.15 for level in transfers)
+
+
+def test_the_rarest_of_thousands_of_traits_changes_its_score(spark):
+    common = [(f"g{number % 5000}", 0.0) for number in range(10_000)]
+    rows = frame(spark, [*common, ("rare", 1.0)], "group string, label double").select("*", traits(group="group"))
+    model = stored_model("rare_trait", [trait_encoder(), LinearRegression(regParam=0.001)], rows, None, refit=True)
+    scores = dict(rows_of(model.transform(rows).select("group", "prediction")))
+    assert scores.pop("rare") > 0.5 > max(scores.values())
+
+
+@pytest.mark.parametrize("name", ["lifecycle_segments", "sla_breach_drivers", "staffing_needs"])
+def test_reports_that_learn_from_all_rows_are_empty_without_any(spark, tmp_path, name):
+    assert not rows_of(getattr(api, name)(spark, write_source(tmp_path, {})))

@@ -1,18 +1,22 @@
 """Reading source tables, stored tables, and the command line."""
 
+from datetime import UTC, datetime, timedelta
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deskmeter import queries
+from deskmeter import api
+from deskmeter.dates import RunDates
 from deskmeter.operators.hot_keys import shuffle_partitions
 from deskmeter.sources.commits import CommitLog, ConcurrentWriteError
-from deskmeter.sources.helpdesk import Helpdesk, check_schemas
-from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, USERS, ZONES, SchemaError
+from deskmeter.sources.helpdesk import Helpdesk
+from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, USERS, ZONES, SchemaError
 from deskmeter.sources.stored import FolderTable, KeyedTable
 from deskmeter.workspace import CHECKPOINT_SETTING, materialize_as_table
 from tests.comparison import assert_matches_definition, frame, rows_of
+from tests.made_up import at, awkward_helpdesk, write_source
 
 PAIRS = "key long, value long"
 
@@ -20,18 +24,18 @@ PAIRS = "key long, value long"
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_other_file_formats(spark, awkward, tmp_path, file_format):
     Helpdesk.from_files(spark, awkward)[ASSIGNMENTS].write.save(f"{tmp_path}/{ASSIGNMENTS}.{file_format}", file_format)
-    result = queries.schedule_validity_intervals(spark, Helpdesk.from_files(spark, str(tmp_path), file_format))
+    result = api.schedule_validity_intervals(spark, Helpdesk.from_files(spark, str(tmp_path), file_format))
     assert_matches_definition(result, "schedule_validity_intervals", awkward)
 
 
 def test_catalog_tables_under_other_names(spark, awkward):
     Helpdesk.from_files(spark, awkward)[ASSIGNMENTS].write.saveAsTable("default.assigned")
     desk = Helpdesk.from_catalog(spark, "default", {ASSIGNMENTS: "assigned"})
-    assert_matches_definition(queries.schedule_validity_intervals(spark, desk), "schedule_validity_intervals", awkward)
+    assert_matches_definition(api.schedule_validity_intervals(spark, desk), "schedule_validity_intervals", awkward)
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward, capsys):
-    queries.reopen_cycles(spark, awkward).explain("formatted")
+    api.reopen_cycles(spark, awkward).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(field_name,status)" in plan
     assert "synced_at" not in plan and "user_id" not in plan
@@ -41,7 +45,7 @@ def test_filters_and_columns_reach_the_scan(spark, awkward, capsys):
 def test_history_that_is_bucketed_by_ticket_is_not_shuffled(spark, awkward, capsys):
     history = Helpdesk.from_files(spark, awkward)[HISTORY]
     history.write.bucketBy(shuffle_partitions(history), "ticket_id").saveAsTable("default.bucketed")
-    result = queries.group_dwell_times(spark, Helpdesk.from_catalog(spark, "default", {HISTORY: "bucketed"}))
+    result = api.group_dwell_times(spark, Helpdesk.from_catalog(spark, "default", {HISTORY: "bucketed"}))
     assert_matches_definition(result, "group_dwell_times", awkward)
     result.explain()
     assert "Exchange" not in capsys.readouterr().out
@@ -50,7 +54,7 @@ def test_history_that_is_bucketed_by_ticket_is_not_shuffled(spark, awkward, caps
 def test_schema_check_lists_every_fault(spark, tmp_path):
     pq.write_table(pa.table({"id": ["1"], "role": ["agent"], "extra": [1]}), tmp_path / f"{USERS}.parquet")
     with pytest.raises(SchemaError) as raised:
-        check_schemas(spark, str(tmp_path), (USERS, ZONES))
+        Helpdesk.from_files(spark, str(tmp_path)).check([USERS, ZONES])
     assert str(raised.value).split("; ") == [
         "helpdesk_user.id is string, expected bigint",
         "helpdesk_user.organization_id is missing",
@@ -58,6 +62,25 @@ def test_schema_check_lists_every_fault(spark, tmp_path):
     ]
 
 
+def test_a_column_that_goes_missing_is_an_error_and_not_null(spark, tmp_path):
+    source = write_source(tmp_path, awkward_helpdesk())
+    api.reply_time_multi(spark, source)
+    comments = tmp_path / f"{COMMENTS}.parquet"
+    pq.write_table(pq.read_table(comments).drop_columns("public"), comments)
+    with pytest.raises(SchemaError, match="ticket_comment.public is missing"):
+        api.reply_time_multi(spark, source)
+
+
+def test_dates_follow_the_clock_unless_they_are_given_or_pinned():
+    dates, now = RunDates(), datetime.now(UTC).replace(tzinfo=None)
+    assert abs(dates.as_of() - now) < timedelta(minutes=1)
+    assert dates.get("training_end", as_of=at("2030-04-01")) == at("2030-01-01")
+    dates.pin(as_of=at("2024-01-01"))
+    assert (dates.get("state_at"), dates.as_of(now)) == (at("2024-01-01"), now)
+    with pytest.raises(ValueError, match="unknown dates"):
+        dates.pin(tomorrow=now)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -105,14 +128,14 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert spark.read.parquet(left_over).count() == 2
 
 
-def test_command_line_runs_a_query_with_parameters(spark, awkward, tmp_path, command_line):
+def test_command_line_runs_a_report_with_parameters(spark, awkward, tmp_path, command_line):
     output = str(tmp_path / "out")
     setting = "as_of=2023-11-02T01:00+02:00"
     command_line(["run", "daily_backlog", "--source", awkward, "--set", setting, "--output", output])
     assert str(spark.read.parquet(output).agg(F.max("backlog_date")).first()[0]) == "2023-11-01"
 
 
-def test_command_line_lists_queries_and_rejects_unknown_parameters(awkward, capsys, command_line):
+def test_command_line_lists_reports_and_rejects_unknown_parameters(awkward, capsys, command_line):
     command_line(["list"])
     assert "review_sample(size, seed)" in capsys.readouterr().out
     with pytest.raises(SystemExit):

@@ -5,21 +5,22 @@ from datetime import timedelta
 
 import pytest
 
-from deskmeter import queries
+from deskmeter import api
+from deskmeter.definitions import definition
 from deskmeter.sources.schemas import COMMENTS, EVENT_TIMES, HISTORY, TICKETS
 from deskmeter.streaming.job import Pace
-from deskmeter.streaming.logs import MonthlyLog
-from tests.comparison import assert_matches_definition, rows_of
-from tests.made_up import add_delivery, at, awkward_helpdesk
+from deskmeter.streaming.logs import DailyLog
+from tests.comparison import assert_matches_definition, assert_same_table, rows_of, run_sql
+from tests.made_up import add_delivery, at, awkward_helpdesk, write_file
 
 pytestmark = pytest.mark.overlap
 
-STREAMS = [name for name in queries.__all__ if name.startswith("stream_")]
+STREAMS = [name for name in api.__all__ if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_path, stops, name):
-    stream, store, file_by_file = getattr(queries, name), str(tmp_path / "store"), Pace(files_per_batch=1)
+    stream, store, file_by_file = getattr(api, name), str(tmp_path / "store"), Pace(files_per_batch=1)
     first, *later = _deliveries([COMMENTS] if name == "stream_reply_breach_alerts" else [TICKETS, *EVENT_TIMES])
     source = add_delivery(tmp_path, first)
     stream(spark, source, store)
@@ -31,6 +32,16 @@ def test_random_batches_with_stops_give_the_batch_result(spark, awkward, tmp_pat
     assert_matches_definition(stream(spark, source, store, file_by_file), name, awkward)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_that_has_no_files_yet_gives_an_empty_table(spark, awkward, tmp_path, name):
+    for table, rows in awkward_helpdesk().items():
+        (tmp_path / f"{table}.parquet").mkdir()
+        if table not in (TICKETS, *EVENT_TIMES):
+            write_file(tmp_path / f"{table}.parquet/all.parquet", table, rows)
+    result = getattr(api, name)(spark, str(tmp_path), str(tmp_path / "store"))
+    assert_same_table(result.toArrow(), run_sql(f"{definition(name)} LIMIT 0", awkward))
+
+
 def _deliveries(streamed):
     """The awkward helpdesk in four ever smaller parts. Tables that are not streamed come whole in the first."""
     chance, deliveries = random.Random(3), [{}, {}, {}, {}]
@@ -49,22 +60,22 @@ def _deliver(spark, stream, folder, writes):
 def test_a_late_row_withdraws_a_reopen_alert(spark, tmp_path):
     times = [at(text) for text in ("2024-01-30 10:00", "2024-01-30 11:00", "2024-01-31 12:00", "2024-02-01 09:00")]
     cycles = zip(["solved", "open", "solved", "open"], times)
-    assert _deliver(spark, queries.stream_reopen_alerts, tmp_path, cycles) == [(1, 2, times[3], times[3])]
-    assert _deliver(spark, queries.stream_reopen_alerts, tmp_path, [(None, at("2024-01-31 23:00"))]) == []
+    assert _deliver(spark, api.stream_reopen_alerts, tmp_path, cycles) == [(1, 2, times[3], times[3])]
+    assert _deliver(spark, api.stream_reopen_alerts, tmp_path, [(None, at("2024-01-31 23:00"))]) == []
 
 
 def test_a_late_row_joins_a_storm_of_days_to_an_unstored_burst(spark, tmp_path):
     times = [at("2024-01-29 00:00") + timedelta(minutes=10 * step) for step in range(440)]
     bridge = at("2024-01-31 23:40")
     apart = [("open", time) for time in times if time != bridge]
-    assert _deliver(spark, queries.stream_update_storms, tmp_path, apart) == [(1, times[0], times[429], 430, 1)]
-    joined = _deliver(spark, queries.stream_update_storms, tmp_path, [("open", bridge)])
+    assert _deliver(spark, api.stream_update_storms, tmp_path, apart) == [(1, times[0], times[429], 430, 1)]
+    joined = _deliver(spark, api.stream_update_storms, tmp_path, [("open", bridge)])
     assert joined == [(1, times[0], times[-1], 440, 1)]
 
 
 def test_rows_synced_after_more_than_a_day_are_set_aside(spark, tmp_path):
     written = at("2024-01-01 10:30")
     history = [(ticket, "status", "new", written, 5, written + timedelta(days=1, seconds=ticket)) for ticket in (0, 1)]
-    counts = queries.stream_hourly_status_counts(spark, add_delivery(tmp_path, {HISTORY: history}), str(tmp_path))
+    counts = api.stream_hourly_status_counts(spark, add_delivery(tmp_path, {HISTORY: history}), str(tmp_path))
     assert rows_of(counts) == [(at("2024-01-01 10:00"), "new", 1, 1)]
-    assert rows_of(MonthlyLog(spark, f"{tmp_path}/hourly_status_counts/too_late", "updated").read()) == history[1:]
+    assert rows_of(DailyLog(spark, f"{tmp_path}/hourly_status_counts/too_late", "updated").read()) == history[1:]

@@ -6,7 +6,7 @@ UTC, and four from Wednesday 2024-01-10 00:00 on. 2024-01-05 is a Friday.
 
 import pytest
 
-from deskmeter import queries
+from deskmeter import api
 from deskmeter.sources.schemas import (
     ASSIGNMENTS,
     COMMENTS,
@@ -76,7 +76,7 @@ def _source(folder):
 def test_metrics_across_schedules(spark, tmp_path):
     source = _source(tmp_path)
     spark = spark.newSession()
-    solved, waiting, empty = sorted(rows_of(queries.ticket_metrics_multi(spark, source, at("2024-01-10 15:00"))))
+    solved, waiting, empty = sorted(rows_of(api.ticket_metrics_multi(spark, source, at("2024-01-10 15:00"))))
     assert solved[:5] == (1, 0, None, 1, 1)
     assert solved[12:] == (3930, 90, 3990, 150, 4440, 600, 60, 60, 4350, 510, 0, 0)
     assert waiting[12:] == (*[None] * 6, 0, 0, 1050, 90, 1050, 90)
@@ -89,7 +89,7 @@ def test_metrics_across_schedules(spark, tmp_path):
 
 def test_a_single_schedule_is_the_one_strictly_before_each_event(spark, tmp_path):
     source = _source(tmp_path)
-    solved, waiting, empty = sorted(rows_of(queries.ticket_metrics_single(spark, source, at("2024-01-10 15:00"))))
+    solved, waiting, empty = sorted(rows_of(api.ticket_metrics_single(spark, source, at("2024-01-10 15:00"))))
     assert solved[12:] == (3930, 90, 3990, 150, 4440, 4440, 60, 60, 4350, 4350, 0, 0)
     assert waiting[18:] == (0, None, 1050, None, 1050, None)
     assert empty[18:] == (0, None, 0, None, 0, None)
@@ -98,7 +98,7 @@ def test_a_single_schedule_is_the_one_strictly_before_each_event(spark, tmp_path
 def test_published_breaches_switch_offset_weekly_and_take_the_earliest_ledger_entry(spark, tmp_path):
     source = _source(tmp_path)
     # Agent work: 120 - 60 on Friday - 480 on Monday + 90 for the pause that ends at 11:00 leaves -330, or 05:30.
-    assert sorted(rows_of(queries.sla_breach_times(spark, source).select("ticket_id", "metric", "breach_time"))) == [
+    assert sorted(rows_of(api.sla_breach_times(spark, source).select("ticket_id", "metric", "breach_time"))) == [
         (1, "agent_work_time", at("2024-01-08 05:30")),
         (1, "first_reply_time", at("2024-01-08 09:30")),
         (1, "requester_wait_time", at("2024-01-08 10:40")),
@@ -108,7 +108,7 @@ def test_published_breaches_switch_offset_weekly_and_take_the_earliest_ledger_en
 
 def test_precise_deadlines_stop_for_every_pause_and_switch_offset_at_once(spark, tmp_path):
     source = _source(tmp_path)
-    assert sorted(rows_of(queries.sla_due_times_precise(spark, source).select("ticket_id", "metric", "due_at"))) == [
+    assert sorted(rows_of(api.sla_due_times_precise(spark, source).select("ticket_id", "metric", "due_at"))) == [
         (1, "agent_work_time", at("2024-01-08 11:30")),
         (1, "first_reply_time", at("2024-01-08 09:30")),
         (1, "requester_wait_time", at("2024-01-08 11:40")),
