@@ -44,12 +44,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Nodes merge into the tree of their least neighbour until no edge is left. Any two passes at least halve the
     nodes that still have an edge.
     """
-    labels = nodes.select("node", F.col("node").alias("component"))
+    labels = nodes.withColumn("component", F.col("node"))
     while True:
         between = edges.where(F.col("source") != F.col("target")).select(
             F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
         )
-        edges, remaining = materialize_and_count(between.distinct())
+        edges, remaining = materialize_and_count(between)
         if not remaining:
             return labels
         links = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent"))
