@@ -35,6 +35,13 @@ def copy_links(rows: DataFrame, distinct: DataFrame, key: str, max_rows: int) ->
     return lookup_join(copies, originals, "fingerprint", max_rows).select("source", "target")
 
 
+def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """Add the `component_id`, the least `key` that links (source, target) reach, and whether the row is `kept`."""
+    labelled = connected_components(rows.withColumn("node", F.col(key)), links)
+    is_first = F.col("component").eqNullSafe(F.col(key))
+    return labelled.select(*rows.columns, F.col("component").alias("component_id"), is_first.alias("kept"))
+
+
 def components_of(links: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The `component_id` of each `key` that has a link (source, target), and how many such keys there are."""
     links = materialize_as_table(links)

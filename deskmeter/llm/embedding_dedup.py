@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
 from deskmeter.llm.batches import Batches, in_slices, map_batches, map_groups
-from deskmeter.llm.classes import components_of, copy_links, first_ids, smallest_connected
+from deskmeter.llm.classes import copy_links, first_ids, smallest_connected, with_components
 from deskmeter.llm.cover_tree import SLACK, CoverTree, Directions, chord
 from deskmeter.operators.joins import lookup_join
+from deskmeter.operators.temporal import combine
 from deskmeter.workspace import materialize_and_count, materialize_as_table
 
 DEFAULT_THRESHOLD = 0.9
@@ -54,26 +55,17 @@ def find_similar_vectors(
     reports = materialize_as_table(
         _traverse(distinct, threshold, block_size, _summary, "number long, vec_id long, links long, first_id long")
     )
-    stars = reports.where(F.col("vec_id") != F.col("first_id")).select("vec_id", "first_id").distinct()
+    stars = reports.where(F.col("vec_id") != F.col("first_id")).select("vec_id", "first_id")
     usable = rows.where(F.col("fingerprint").isNotNull())
-    components, component_rows = components_of(copy_links(usable, distinct, "vec_id", count).union(stars), "vec_id")
+    links = copy_links(usable, distinct, "vec_id", count).union(stars)
 
     found = reports.groupBy("number").agg(F.sum("links").alias("links"))
     link_counts = distinct.join(found, "number", "left").select(
         "fingerprint", (F.col("copies") - 1 + or_zero("links")).alias("n_links")
     )
     counted = lookup_join(usable, link_counts.where(F.col("n_links") > 0), "fingerprint", count, "left")
-    component = F.coalesce("component_id", "vec_id")
-    return (
-        lookup_join(counted, components, "vec_id", component_rows, "left")
-        .unionByName(rows.where(F.col("fingerprint").isNull()), allowMissingColumns=True)
-        .select(
-            "vec_id",
-            or_zero("n_links").alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
-    )
+    everyone = combine(counted, rows.where(F.col("fingerprint").isNull()))
+    return with_components(everyone.select("vec_id", or_zero("n_links").alias("n_links")), "vec_id", links)
 
 
 def similar_vector_pairs(
