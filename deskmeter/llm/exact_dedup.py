@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.llm.bloom import filter_of_repeats, filter_of_values
 from deskmeter.llm.corpus import whole_text
-from deskmeter.operators.joins import balanced_join
+from deskmeter.operators.joins import lookup_join
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.workspace import materialize_and_count
 
@@ -21,11 +21,11 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     and a null doc_id ranks below all others. Rows that repeat both id and text are one document. No documents give no
     rows.
     """
-    unique, suspects, _ = _split_by_filter(docs)
+    unique, suspects, count = _split_by_filter(docs)
     suspects = suspects.distinct()
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    return alone.unionByName(balanced_join(suspects, groups, "digest")).select(
+    return alone.unionByName(lookup_join(suspects, groups, "digest", count)).select(
         "doc_id",
         "keep_id",
         "group_size",
