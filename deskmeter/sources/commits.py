@@ -70,6 +70,12 @@ class CommitLog:
         if self._exists(commit.number) or not self._files.rename(draft, self._manifest(commit.number)):
             raise ConcurrentWriteError(f"version {commit.number} of {self.location} was written by another job")
 
+    def reveal(self, folder: str) -> None:
+        """Give a folder its name if it was written, and still lies, under that name with a dot in front."""
+        hidden = self._path(f"{self.location}/.{folder}")
+        if self._files.exists(hidden):
+            self._files.rename(hidden, self._path(f"{self.location}/{folder}"))
+
     def subfolders(self, folder: str, depth: int) -> list[str]:
         """The relative paths of the folders that lie `depth` levels below one of the table's folders."""
         entries = self._files.listStatus(self._path(f"{self.location}/{folder}"))

@@ -134,6 +134,7 @@ class FolderTable(StoredTable):
         """`folder_by` gives the name and value of each level of folders; no column may have such a name."""
         super().__init__(spark, location)
         self._folder_by = dict(folder_by)
+        self._reveal_last_write()
 
     def folders(self) -> dict[str, list[str]]:
         """Each folder, with the writes that hold its current rows."""
@@ -171,7 +172,7 @@ class FolderTable(StoredTable):
                 paths = [f"{write}/{folder}" for write in writes]
                 small[folder] = paths[self._first_small(paths) :]
         if small:
-            merged = self._write_folders(self._read(*(path for paths in small.values() for path in paths)), True)
+            merged = self._write_folders(self._read(*(path for paths in small.values() for path in paths)))
             kept |= {folder: [*kept[folder][: -len(paths)], merged] for folder, paths in small.items()}
         self._add(kept, rows, marks, supersedes=False)
 
@@ -185,15 +186,23 @@ class FolderTable(StoredTable):
         return [path for write, paths in wanted.items() for path in ([write] if len(paths) == sizes[write] else paths)]
 
     def _add(self, kept: dict[str, list[str]], rows: DataFrame, marks: dict[str, Any], supersedes: bool) -> None:
-        write = self._write_folders(rows, supersedes)
-        folders = kept | {folder: [*kept.get(folder, []), write] for folder in self._written_folders(write)}
-        known = self._contents()["sizes"] if self.exists else {}
+        draft = self._write_folders(rows, prefix="" if supersedes else ".write=")
+        write, written = draft.removeprefix("."), self._written_folders(draft)
+        folders = kept | {folder: [*kept.get(folder, []), write] for folder in written}
+        known = (self._contents()["sizes"] if self.exists else {}) | {write: len(written)}
         sizes = {name: known.get(name) or len(self._written_folders(name)) for name in set().union(*folders.values())}
         self._publish(rows.schema, {"folders": folders, "sizes": sizes, "last": write}, marks)
+        self._reveal_last_write()
 
-    def _write_folders(self, rows: DataFrame, supersedes: bool) -> str:
-        arranged = self._arrange(rows.withColumns(self._folder_by))
-        return self._write(arranged, *self._folder_by, prefix="" if supersedes else "write=")
+    def _reveal_last_write(self) -> None:
+        """A write is hidden from plain readers until it is committed. After a stop, the next job shows it."""
+        if self.exists:
+            self._log.reveal(self._contents()["last"])
+
+    def _write_folders(self, rows: DataFrame, prefix: str = "") -> str:
+        """Small folders are gathered into few files, and large ones are split over many tasks."""
+        arranged = rows.withColumns(self._folder_by).hint("rebalance", *self._folder_by)
+        return self._write(arranged, *self._folder_by, prefix=prefix)
 
     def _written_folders(self, write: str) -> list[str]:
         return self._log.subfolders(write, len(self._folder_by))
@@ -208,10 +217,6 @@ class FolderTable(StoredTable):
     def _folder_label(self) -> Column:
         return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), value) for name, value in self._folder_by.items()))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather small folders into few files and split large ones over many tasks."""
-        return rows.hint("rebalance", *self._folder_by)
-
 
 def _label_of(folder: str) -> str:
     """A folder's name without the escapes that Spark puts into paths."""

@@ -43,7 +43,7 @@ def _by_key(statement: str, source: str, *key: str) -> dict[tuple, dict]:
 def test_publishing_resumes_without_rebuilding(spark, awkward, tmp_path, stops, command_line):
     command = ["publish", "--source", awkward, "--store", str(tmp_path), "--schema", "resumed"]
     command += ["--mode", "single", "--as-of", "2024-02-15"]
-    with stops.at_commit(str(tmp_path), 4):
+    with stops.at_commit(str(tmp_path), 3):
         command_line(command)
     assert [table.name for table in spark.catalog.listTables("resumed") if not table.isTemporary] == ["reply_time"]
     finished = spark.table("resumed.reply_time").inputFiles()

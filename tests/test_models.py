@@ -161,10 +161,10 @@ def test_staffing_over_a_weekend_and_a_daylight_switch(spark, tmp_path):
     (slot,) = api.staffing_needs(spark, source).collect()
     assert (*slot[:4], slot.request_count, slot.missed_while_closed) == ("(none)", "West", 1, 9, 5, 2)
 
-    # Erlang C for two agents. Two requests have 60 minutes left, and one has 1.
+    # Erlang C for three agents; two fall just short. Two requests have 60 minutes left, and one has 1.
     load = 15 / 60 * 5 / ((at("2023-11-06 13:01") - at("2023-10-28 12:00")) / timedelta(weeks=1))
-    in_time = [1 - load**2 / (2 + load) * math.exp((load - 2) * left / 15) for left in (60, 60, 1)]
-    assert (slot.agents_needed, slot.expected_attainment) == (2, pytest.approx(sum(in_time) / 5))
+    in_time = [1 - load**3 / (6 + 4 * load + load**2) * math.exp((load - 3) * left / 15) for left in (60, 60, 1)]
+    assert (slot.agents_needed, slot.expected_attainment) == (3, pytest.approx(sum(in_time) / 5))
 
 
 def test_transfers_that_do_not_matter_show_no_effect(spark, tmp_path):

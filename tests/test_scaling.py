@@ -54,7 +54,7 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, name
     session, source = spark.newSession(), write_source(tmp_path, LOOKUPS | _busy_days(1, 9000))
     for setting, value in {
         HOT_ROWS_SETTING: 500,
-        BROADCAST_ROWS_SETTING: 50,
+        BROADCAST_ROWS_SETTING: len(LOOKUPS[USERS]) - 10,
         "spark.sql.shuffle.partitions": 24,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.enabled": "false",
