@@ -53,17 +53,17 @@ def leaf_members(signatures: DataFrame, count: int, threshold: float, recall: fl
     descending = signatures.select("doc_id", "signature", F.array(*roots).alias("nodes"))
     levels, found = 1, []
     while True:
-        members, branches_on = _descend(descending, levels, threshold, leaf_size)
+        members, branching = _descend(descending, levels, threshold, leaf_size)
         found.append(members.where(~F.col("branches")))
-        if not branches_on:
+        if not branching:
             return reduce(DataFrame.union, found).select(F.col("node").alias("leaf"), "doc_id", "size", "first_id")
         nodes = members.where("branches").groupBy("doc_id").agg(F.collect_set(F.struct("node", "size")).alias("nodes"))
-        descending = materialize_as_table(descending.drop("nodes").join(nodes, "doc_id"))
+        descending = materialize_as_table(lookup_join(descending.drop("nodes"), nodes, "doc_id", branching))
         levels = _LEVELS_PER_PASS
 
 
-def _descend(descending: DataFrame, levels: int, threshold: float, leaf_size: int) -> tuple[DataFrame, bool]:
-    """The members of the nodes at which paths end within `levels`, and whether any such node `branches` on."""
+def _descend(descending: DataFrame, levels: int, threshold: float, leaf_size: int) -> tuple[DataFrame, int]:
+    """The members of the nodes at which paths end within `levels`, and how many are in one that `branches` on."""
     visits = map_batches(
         descending,
         partial(_visit, levels=levels, fan_out=1 / threshold),
@@ -84,7 +84,7 @@ def _descend(descending: DataFrame, levels: int, threshold: float, leaf_size: in
     branches = (~is_small & thins_out).alias("branches")
     ends, count = materialize_and_count(nodes.select("node", "size", "first_id", branches))
     members = lookup_join(visits.select("doc_id", "node"), ends, "node", count)
-    return materialize_and_measure(members, F.count_if("branches") > 0)
+    return materialize_and_measure(members, F.count_if("branches"))
 
 
 def _visit(batches: Batches, levels: int, fan_out: float) -> Batches:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from deskmeter.operators.graph import connected_components
 from deskmeter.operators.joins import lookup_join
-from deskmeter.workspace import materialize_and_count, materialize_as_table
 
 
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -40,11 +39,3 @@ def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     labelled = connected_components(rows.withColumn("node", F.col(key)), links)
     is_first = F.col("component").eqNullSafe(F.col(key))
     return labelled.select(*rows.columns, F.col("component").alias("component_id"), is_first.alias("kept"))
-
-
-def components_of(links: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The `component_id` of each `key` that has a link (source, target), and how many such keys there are."""
-    links = materialize_as_table(links)
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    components = connected_components(nodes, links).select("node", "component")
-    return materialize_and_count(components.toDF(key, "component_id"))

@@ -10,29 +10,27 @@ Pairs of documents never become rows. A task compares a bounded block and return
 
 import math
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from deskmeter.llm.batches import Batches, as_matrix, map_groups, map_values, python_values
+from deskmeter.llm.batches import Batches, as_matrix, map_groups, map_values
 from deskmeter.llm.bloom import filter_of_values
 from deskmeter.llm.chosen_path import leaf_members
-from deskmeter.llm.classes import components_of, copy_links, first_ids, smallest_connected
+from deskmeter.llm.classes import copy_links, first_ids, smallest_connected, with_components
+from deskmeter.llm.confirming import confirmed_links
 from deskmeter.llm.corpus import text_bytes
-from deskmeter.llm.shingles import SIGNATURE_LENGTH, shingle_set, signature, similar_sets
+from deskmeter.llm.shingles import SIGNATURE_LENGTH, shingle_set, signature
 from deskmeter.operators.joins import broadcast_if_small, lookup_join
 from deskmeter.operators.ranking import first_per_key
 from deskmeter.workspace import materialize_and_count, materialize_as_table
 
 # Signatures may fall this many standard deviations short of the threshold, which loses one in 10,000 pairs right at it.
 _SIGNATURE_TOLERANCE = 4
-_SHINGLES_PER_BLOCK = 1_000_000
 
 _SKETCH = "struct<n_shingles: long, fingerprint: string, signature: binary, low_bytes: binary>"
 
@@ -77,19 +75,14 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     )
     leaves = leaf_members(distinct, count, similarity.threshold, similarity.recall, similarity.leaf_size)
     members, member_count = _without_subsets(_neighbourhoods(leaves, distinct, similarity))
-    neighbours = _Neighbours(members, member_count, _full_sets(docs, members, member_count, similarity), similarity)
-    components = neighbours.components(copy_links(linkable, distinct, "doc_id", count))
+    sets = _full_sets(docs, members, member_count, similarity)
+    confirmed = confirmed_links(members, member_count, sets, similarity.threshold, similarity.block_size)
+    links = copy_links(linkable, distinct, "doc_id", count).union(confirmed)
 
     named = sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-    nameless = sketches.where(F.col("doc_id").isNull()).select("doc_id", "n_shingles", F.lit(1).alias("n_rows"))
-    component = F.coalesce("component_id", "doc_id")
-    return (
-        named.agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
-        .join(components, "doc_id", "left")
-        .unionByName(nameless, allowMissingColumns=True)
-        .withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
-        .select("doc_id", "n_shingles", "component_id", "kept", "n_rows")
-    )
+    nameless = sketches.where(F.col("doc_id").isNull()).select("doc_id", "n_shingles", F.lit(1))
+    documents = named.agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")).union(nameless)
+    return with_components(documents, "doc_id", links).select("doc_id", "n_shingles", "component_id", "kept", "n_rows")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -111,7 +104,10 @@ def _sketch(text: bytes, width: int) -> tuple[int, str, bytes, bytes]:
 
 
 def _neighbourhoods(leaves: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows (anchor, doc_id, n_shingles). Naming a neighbourhood by its first member merges what many trees found."""
+    """Rows (anchor, doc_id, n_shingles), with the number of `leaves` that put the document there.
+
+    Naming a neighbourhood by its first member merges what many trees found.
+    """
     is_small = F.col("size") <= similarity.leaf_size
     in_small = leaves.where(is_small).select("leaf", "doc_id")
     screened = map_groups(
@@ -120,8 +116,9 @@ def _neighbourhoods(leaves: DataFrame, sketches: DataFrame, similarity: Similari
         partial(_screen, threshold=similarity.threshold),
         "anchor long, doc_id long, n_shingles long",
     )
-    in_dense = leaves.where(~is_small).select(F.col("first_id").alias("anchor"), "doc_id").distinct()
-    return screened.unionByName(in_dense.join(sketches.select("doc_id", "n_shingles"), "doc_id")).distinct()
+    in_dense = leaves.where(~is_small).select(F.col("first_id").alias("anchor"), "doc_id")
+    found = screened.unionByName(in_dense.join(sketches.select("doc_id", "n_shingles"), "doc_id"))
+    return found.groupBy(*found.columns).agg(F.count("*").alias("leaves"))
 
 
 def _screen(leaves: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> Batches:
@@ -143,7 +140,7 @@ def _screen(leaves: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> Bat
 
 
 def _without_subsets(members: DataFrame) -> tuple[DataFrame, int]:
-    """Add each neighbourhood's numbers of `documents` and `shingles`, and count the rows.
+    """Add each neighbourhood's numbers of `documents` and `shingles` and its most central member, and count the rows.
 
     A document's home is its largest neighbourhood. One whose members all have the same other home adds nothing.
     """
@@ -157,6 +154,7 @@ def _without_subsets(members: DataFrame) -> tuple[DataFrame, int]:
             ((F.min("home") != F.max("home")) | (F.min("home") == F.col("anchor"))).alias("is_needed"),
             F.count("*").alias("documents"),
             F.sum("n_shingles").alias("shingles"),
+            F.max(F.struct("leaves", "doc_id"))["doc_id"].alias("pivot"),
         )
         .where("is_needed")
         .drop("is_needed")
@@ -175,76 +173,3 @@ def _full_sets(docs: DataFrame, members: DataFrame, count: int, similarity: Simi
     width = similarity.shingle_words
     shingles = map_values(docs.sparkSession, F.col("text"), lambda text: shingle_set(text, width).tobytes(), "binary")
     return materialize_as_table(texts.select("doc_id", shingles.alias("hashes")))
-
-
-@dataclass(frozen=True)
-class _Neighbours:
-    """The `count` members of all neighbourhoods, and their full `sets`."""
-
-    members: DataFrame
-    count: int
-    sets: DataFrame
-    similarity: Similarity
-
-    def components(self, known_links: DataFrame) -> DataFrame:
-        """The components that `known_links` and all links inside any neighbourhood make.
-
-        Links within blocks already join nearly all of a large group of near copies. What is left to compare is only the
-        members outside a neighbourhood's largest component, against everyone in it.
-        """
-        components, count = components_of(known_links.union(self._links(self._blocks())), "doc_id")
-        tiles, tile_rows = materialize_and_count(self._remaining_tiles(components, count))
-        if not tile_rows:
-            return components
-        return components_of(components.toDF("source", "target").union(self._links(tiles)), "doc_id")[0]
-
-    def _blocks(self) -> DataFrame:
-        """Deal each neighbourhood to blocks. A large one is dealt twice over, so that its blocks interlock."""
-        blocks = self._blocks_for(F.col("documents"), F.col("shingles"))
-        deals = F.when(blocks > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-        block = F.pmod(F.xxhash64("deal", "doc_id"), blocks)
-        dealt = self.members.withColumn("deal", F.explode(deals))
-        return dealt.select(F.xxhash64("anchor", "deal", block).alias("tile"), "doc_id")
-
-    def _remaining_tiles(self, components: DataFrame, component_rows: int) -> DataFrame:
-        """Pair each block of a large neighbourhood's stragglers with every block of that neighbourhood."""
-        large = self.members.where(self._blocks_for(F.col("documents"), F.col("shingles")) > 1)
-        labelled = lookup_join(large, components, "doc_id", component_rows, "left").withColumn(
-            "component_id", F.coalesce("component_id", "doc_id")
-        )
-        size = F.struct(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"), "component_id")
-        sizes = labelled.groupBy("anchor", "component_id").agg(size.alias("size"))
-        largest = sizes.groupBy("anchor").agg(F.max("size").alias("main"))
-        main_blocks = self._blocks_for(F.col("main.documents"), F.col("main.shingles"))
-        other_blocks = self._blocks_for(
-            F.col("documents") - F.col("main.documents"), F.col("shingles") - F.col("main.shingles")
-        )
-        in_main, draw = F.col("component_id") == F.col("main.component_id"), F.xxhash64("doc_id")
-        block = F.when(in_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
-        partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
-        tile = F.xxhash64("anchor", F.least(block, "partner"), F.greatest(block, "partner"))
-        return (
-            lookup_join(labelled, largest, "anchor", self.count)
-            .where(other_blocks > 0)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .select(tile.alias("tile"), "doc_id")
-        )
-
-    def _blocks_for(self, documents: Column, shingles: Column) -> Column:
-        needed = F.greatest(documents / self.similarity.block_size, shingles / _SHINGLES_PER_BLOCK)
-        return F.least(documents, F.ceil(needed))
-
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        threshold = Fraction(self.similarity.threshold).limit_denominator(1_000_000)
-        rows = tiles.join(self.sets, "doc_id")
-        return map_groups(rows, "tile", partial(_confirm, threshold=threshold), "source long, target long")
-
-
-def _confirm(tiles: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction) -> Batches:
-    """Compare the full sets within each tile, and link every document to the first that it is connected to."""
-    ids, groups = tiles["doc_id"].to_numpy(), []
-    for start, end in pairwise(bounds):
-        sets = [np.frombuffer(hashes, np.uint64) for hashes in python_values(tiles["hashes"][start:end])]
-        groups.append(start + smallest_connected(len(sets), *similar_sets(sets, threshold)))
-    first = first_ids(ids, np.concatenate(groups))
-    yield pa.record_batch({"source": ids, "target": first}).filter(ids != first)
