@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.operators.graph import connected_components, page_rank
+from deskmeter.operators.joins import balanced_join
 from deskmeter.plans.events import field_moves, field_writes
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY
@@ -22,7 +23,7 @@ def handoff_teams(spark: SparkSession, source: Source, min_tickets: int = 5) ->
     ends = links.select(F.explode(F.array("source", "target")).alias("node"))
     partners = ends.groupBy("node").agg(F.count("*").alias("partner_count"))
     return (
-        members.join(sizes, "component")
+        balanced_join(members, sizes, "component")
         .join(partners, "node", "left")
         .select(F.col("node").alias("assignee"), F.col("component").alias("team_id"), "team_size", "partner_count")
         .fillna(0, "partner_count")

@@ -12,7 +12,7 @@ from deskmeter.sources.helpdesk import Helpdesk, table_path
 from deskmeter.sources.schemas import SCHEMAS
 from deskmeter.sources.stored import KeyedTable
 from deskmeter.streaming.logs import DailyLog
-from deskmeter.workspace import hadoop_path, new_folder
+from deskmeter.workspace import hadoop_path, new_folder, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -71,10 +71,15 @@ class StreamJob:
 
         `apply` sees the last batch again if a run stopped during it.
         """
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            with temporary_tables():
+                apply(batch, number)
+
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(apply)
+            .foreachBatch(apply_and_tidy)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self._folder}/checkpoint")
         )

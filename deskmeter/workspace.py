@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_of_block: ContextVar[list | None] = ContextVar("tables_of_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -47,16 +51,32 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table: compressed, read by column, and of a size that the optimizer knows.
 
     Loops need this: a checkpoint inherits the size estimate of its plan, which every further join multiplies. The
-    table gets a new folder of its own, which is removed when the application ends.
+    table gets a new folder of its own, which is removed when the application, or `temporary_tables`, ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
+    if (made := _tables_of_block.get()) is not None:
+        made.append((files, path))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that this block materializes when it ends, so that an endless job does not pile them up."""
+    made = []
+    outer = _tables_of_block.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(outer)
+        for files, path in made:
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def materialize_and_measure(
     rows: DataFrame, measure: Column, keep: Callable[[DataFrame], DataFrame] = materialize_as_table
 ) -> tuple[DataFrame, Any]:

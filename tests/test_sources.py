@@ -14,7 +14,7 @@ from deskmeter.sources.commits import CommitLog, ConcurrentWriteError
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, USERS, ZONES, SchemaError
 from deskmeter.sources.stored import FolderTable, KeyedTable
-from deskmeter.workspace import CHECKPOINT_SETTING, materialize_as_table
+from deskmeter.workspace import CHECKPOINT_SETTING, materialize_as_table, temporary_tables
 from tests.comparison import assert_matches_definition, frame, rows_of
 from tests.made_up import at, awkward_helpdesk, write_source
 
@@ -86,6 +86,10 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     assert all(str(tmp_path) in file for file in materialize_as_table(session.range(3)).inputFiles())
+    kept = set(tmp_path.iterdir())
+    with temporary_tables():
+        assert materialize_as_table(session.range(3)).count() == 3
+    assert set(tmp_path.iterdir()) == kept
 
 
 @pytest.mark.overlap
