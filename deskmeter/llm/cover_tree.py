@@ -16,9 +16,14 @@ import numpy as np
 # Bounds are loosened by more than rounding can move a chord.
 SLACK = 1e-6
 
-# A node with this few points has them as its children.
+# A node with this few points has them as its children. A ball with even fewer costs more to test than its points do.
 _BUCKET_SIZE = 32
+_SMALLEST_BALL = 8
 _PAIRS_AT_ONCE = 1 << 18
+_PAIRS_WORTH_A_GRID = 256
+
+# Nodes of two trees, which meet each with each if they are a grid, and otherwise one with one.
+_Pairs = tuple[np.ndarray, np.ndarray, bool]
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,8 @@ class CoverTree:
 
     Its children are the nodes from `first_child[k]` to `first_child[k + 1]`. They cover it with balls whose radius is
     the next lower power of two, their centres lie further apart than that, and the first keeps the parent's centre.
-    `tags` has a row of the caller's numbers for each point. Node 0 is the root, and a leaf is a single point.
+    The points of a nearly empty ball are children themselves. Node 0 is the root, and a leaf is a single point.
+    `tags` has a row of the caller's numbers for each point.
     """
 
     points: np.ndarray
@@ -83,16 +89,21 @@ class CoverTree:
         """
         reach = chord(threshold)
         linked = np.zeros((len(self.points), len(other.points)), bool)
-        pending = [(np.array([0]), np.array([0]))]
+        pending = [(np.array([0]), np.array([0]), False)]
         while pending:
-            ours, theirs = pending.pop()
-            if len(ours) > 1 and len(ours) * len(theirs) > _PAIRS_AT_ONCE:
-                pending.extend((half, theirs) for half in np.array_split(ours, 2))
+            ours, theirs, is_grid = pending.pop()
+            if len(ours) > 1 and len(ours) * (len(theirs) if is_grid else self.points.shape[1]) > _PAIRS_AT_ONCE:
+                partners = [theirs] * 2 if is_grid else np.array_split(theirs, 2)
+                pending.extend(zip(np.array_split(ours, 2), partners, [is_grid] * 2))
                 continue
-            cosines = self.directions.cosines(self.start[ours], other.directions, other.start[theirs])
-            furthest = (reach + SLACK + self.radius[ours])[:, None] + other.radius[theirs]
-            row, column = np.nonzero(cosines >= 1 - furthest * furthest / 2)
-            ours, theirs, cosines = ours[row], theirs[column], cosines[row, column]
+            if is_grid:
+                cosines = self.directions.cosines(self.start[ours], other.directions, other.start[theirs])
+                ours = ours[:, None]
+            else:
+                cosines = self.directions.paired_cosines(self.start[ours], other.directions, other.start[theirs])
+            furthest = reach + SLACK + self._radii(ours) + other._radii(theirs)
+            in_reach = np.unravel_index(np.flatnonzero(cosines >= 1 - furthest * furthest / 2), cosines.shape)
+            ours, theirs, cosines = (values[in_reach] for values in np.broadcast_arrays(ours, theirs, cosines))
 
             our_leaf, their_leaf = self._is_leaf(ours), other._is_leaf(theirs)
             are_points = our_leaf & their_leaf
@@ -105,17 +116,31 @@ class CoverTree:
             we_split = undecided & ~our_leaf & (self.radius[ours] >= other.radius[theirs])
             they_split = undecided & ~we_split
             pending.extend(self._children_with_partners(ours[we_split], theirs[we_split]))
-            pending.extend(pair[::-1] for pair in other._children_with_partners(theirs[they_split], ours[they_split]))
+            for children, partners, is_grid in other._children_with_partners(theirs[they_split], ours[they_split]):
+                pending.append((partners, children, is_grid))
         return linked
 
     def _is_leaf(self, nodes: np.ndarray) -> np.ndarray:
         return self.stop[nodes] - self.start[nodes] == 1
 
-    def _children_with_partners(self, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        order = np.argsort(nodes, kind="stable")
-        distinct, firsts = np.unique(nodes[order], return_index=True)
-        for node, own_partners in zip(distinct, np.split(partners[order], firsts[1:])):
-            yield np.arange(self.first_child[node], self.first_child[node + 1]), own_partners
+    def _radii(self, nodes: np.ndarray) -> np.ndarray | float:
+        """One number stands for the radii of leaves, so that a grid of them needs no grid of bounds."""
+        radii = self.radius[nodes]
+        return radii if radii.any() else 0.0
+
+    def _children_with_partners(self, nodes: np.ndarray, partners: np.ndarray) -> Iterator[_Pairs]:
+        """A node with many partners meets them as a grid. The pairs of all other nodes make one list."""
+        child_counts = np.diff(self.first_child)
+        is_busy = np.bincount(nodes, minlength=len(child_counts)) * child_counts >= _PAIRS_WORTH_A_GRID
+        for node in np.flatnonzero(is_busy):
+            children = np.arange(self.first_child[node], self.first_child[node + 1])
+            for kind in np.unique(is_leaf := self._is_leaf(children)):
+                yield children[is_leaf == kind], partners[nodes == node], True
+        nodes, partners = nodes[~is_busy[nodes]], partners[~is_busy[nodes]]
+        if len(nodes):
+            counts = child_counts[nodes]
+            children = np.repeat(self.first_child[nodes] + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+            yield children, np.repeat(partners, counts), False
 
 
 class Directions:
@@ -131,6 +156,11 @@ class Directions:
         products = self._vectors[rows] @ other._vectors[columns].T
         return np.divide(products, self._norms[rows][:, None] * other._norms[columns], out=products)
 
+    def paired_cosines(self, rows: np.ndarray, other: Directions, columns: np.ndarray) -> np.ndarray:
+        """The cosine of each of some of these vectors with its counterpart among some of `other`."""
+        products = np.einsum("ij,ij->i", self._vectors[rows], other._vectors[columns])
+        return products / (self._norms[rows] * other._norms[columns])
+
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
     """The distance between two directions."""
@@ -147,4 +177,4 @@ def _cover(directions: Directions, members: np.ndarray, radius: float) -> np.nda
             if owners[centre] < 0:
                 inside = uncovered[covered]
                 owners[inside[owners[inside] < 0]] = owners[centre] = centre
-    return owners
+    return np.where(np.bincount(owners)[owners] < _SMALLEST_BALL, np.arange(len(members)), owners)

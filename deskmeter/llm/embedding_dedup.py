@@ -180,7 +180,7 @@ def _summary(left: CoverTree, right: CoverTree, linked: np.ndarray) -> pa.Record
     number, vec_id, copies = np.concatenate([left.tags, right.tags]).T
     links, groups = np.zeros(len(number), np.int64), np.arange(len(number))
     for first in range(0, len(linked), _ROWS_AT_ONCE):
-        rows, columns = np.nonzero(linked[first : first + _ROWS_AT_ONCE])
+        rows, columns = divmod(np.flatnonzero(linked[first : first + _ROWS_AT_ONCE]), linked.shape[1])
         rows, columns = rows + first, columns + len(linked)
         np.add.at(links, rows, copies[columns])
         np.add.at(links, columns, copies[rows])

@@ -46,10 +46,10 @@ def test_levels_are_nested_with_halving_radii_and_separated_centres():
     for node in np.flatnonzero(tree.stop - tree.start > 32):
         children = np.arange(tree.first_child[node], tree.first_child[node + 1])
         level = 2.0 ** math.floor(math.log2(tree.radius[node] - 1e-6))
-        centres = tree.points[tree.start[children]]
+        centres = tree.points[tree.start[children[tree.radius[children] > 0]]]
         assert tree.start[children[0]] == tree.start[node] and tree.stop[children[-1]] == tree.stop[node]
         assert tree.radius[children].max() <= level
-        assert chord(_cosines(centres, centres))[np.triu_indices(len(children), 1)].min() > level
+        assert np.all(chord(_cosines(centres, centres))[np.triu_indices(len(centres), 1)] > level)
 
 
 def test_bounds_spare_most_comparisons_among_clusters():
@@ -60,6 +60,10 @@ def test_bounds_spare_most_comparisons_among_clusters():
             self.pairs += len(rows) * len(columns)
             return super().cosines(rows, other, columns)
 
+        def paired_cosines(self, rows, other, columns):
+            self.pairs += len(rows)
+            return super().paired_cosines(rows, other, columns)
+
     tree = CoverTree.build(points := _clustered(2, 3000, 3), points)
     vars(tree)["directions"] = counting = Counting(tree.points)
     tree.links(tree, 0.9)
