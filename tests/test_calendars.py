@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from deskmeter import api
 from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS
-from deskmeter.vocabulary import AGENT_WORK, DEFAULT_AS_OF, FIRST_REPLY, REQUESTER_WAIT
+from deskmeter.vocabulary import AGENT_WORK, FIRST_REPLY, REQUESTER_WAIT
 from tests.comparison import assert_matches_definition, assert_same_table
-from tests.made_up import at, awkward_calendars, schedule_rows, write_source
+from tests.made_up import EXTRACT_TIME, at, awkward_calendars, schedule_rows, write_source
 
 pytestmark = pytest.mark.overlap
 
@@ -40,7 +40,7 @@ def _random_tickets(weeks_earlier: int = 0) -> dict[str, list[tuple]]:
             tables[SLA_EVENTS].append((ticket, metric, 1, started, chance.choice(TARGETS), started))
         for status in chance.choices(["open", "pending", "hold", "solved"], k=chance.choice([1, 2, 7])):
             time += timedelta(seconds=chance.choice([0, 20, 61, 3600, 86400]))
-            tables[HISTORY].append((ticket, "status", status, time, None, DEFAULT_AS_OF))
+            tables[HISTORY].append((ticket, "status", status, time, None, EXTRACT_TIME))
     return tables
 
 
