@@ -22,7 +22,8 @@ from deskmeter.workspace import hadoop_path, new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_CONVERTED_AT_ONCE = 256
 
 _shipping = Lock()
@@ -31,7 +32,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -39,7 +40,7 @@ def map_arrays(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """`function` of a text column, taken in `text_slices`. Only that column goes to Python."""
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[part]) for part in text_slices(batch)])
@@ -55,8 +56,8 @@ def map_values(spark: SparkSession, values: Column, function: Callable[[Any], An
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Ranges of whole texts that hold a few megabytes each, which bounds the memory that working on them takes."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    return starmap(slice, pairwise(run_bounds(ends // _SLICE_BYTES).tolist()))
+    lengths = pc.binary_length(texts).to_numpy()
+    return starmap(slice, pairwise(run_bounds((np.cumsum(lengths) - lengths) // _SLICE_BYTES).tolist()))
 
 
 def in_slices(batches: Batches, max_rows: int) -> Batches:
@@ -110,7 +111,14 @@ def _whole_groups(batches: Batches, key: str) -> Batches:
         yield held
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Spark's batches of 64 MB would be held twice outside the heap, so they default to a slice."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it is not installed there. An application sends it once."""
     with _shipping:
         if spark.sparkContext in _supplied:

@@ -16,7 +16,7 @@ class WordMemo:
     Past `max_bytes`, it forgets the newer half of its words: the frequent ones turn up early.
     """
 
-    def __init__(self, compute: Callable[[str], Any], value_type: pa.DataType, max_bytes: int = 64 << 20):
+    def __init__(self, compute: Callable[[str], Any], value_type: pa.DataType, max_bytes: int = 24 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
