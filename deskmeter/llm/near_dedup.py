@@ -27,7 +27,13 @@ from deskmeter.llm.corpus import text_bytes
 from deskmeter.llm.shingles import SIGNATURE_LENGTH, shingle_set, signature
 from deskmeter.operators.joins import broadcast_if_small, lookup_join
 from deskmeter.operators.ranking import first_per_key
-from deskmeter.workspace import materialize_and_count, materialize_as_table
+from deskmeter.workspace import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    materialize_as_table,
+    temporary_tables,
+)
 
 # Signatures may fall this many standard deviations short of the threshold, which loses one in 10,000 pairs right at it.
 _SIGNATURE_TOLERANCE = 4
@@ -87,9 +93,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `find_near_copies` keeps, one row of each. Those that are not in question are not shuffled."""
-    contested, count = materialize_and_count(
-        find_near_copies(docs, similarity).where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept")
-    )
+    with temporary_tables():
+        found = find_near_copies(docs, similarity).where(~F.col("kept") | (F.col("n_rows") > 1))
+        contested, count = materialize_and_measure(found.select("doc_id", "kept"), F.count("*"), materialize)
     is_suspect = F.col("doc_id").isNotNull() & filter_of_values(contested, "doc_id", count)(F.col("doc_id"))
     suspects = docs.where(is_suspect).select("doc_id", F.struct("*").alias("document"))
     staying = suspects.join(broadcast_if_small(contested.where(~F.col("kept")), count), "doc_id", "left_anti")
