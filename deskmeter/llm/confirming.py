@@ -18,7 +18,7 @@ from deskmeter.llm.batches import Batches, map_groups, python_values
 from deskmeter.llm.classes import first_ids, smallest_connected
 from deskmeter.llm.shingles import similar_sets
 from deskmeter.operators.joins import lookup_join
-from deskmeter.workspace import materialize_and_measure
+from deskmeter.workspace import materialize_and_count, materialize_and_measure
 
 _SHINGLES_PER_BLOCK = 1_000_000
 
@@ -35,14 +35,15 @@ def confirmed_links(members: DataFrame, count: int, sets: DataFrame, threshold:
         "block", F.explode(F.when(F.col("doc_id") == F.col("pivot"), _below(blocks)).otherwise(own_block))
     )
     compared, stragglers = materialize_and_measure(
-        _compare(dealt, F.xxhash64("anchor", "block"), sets, threshold), F.count_if((blocks > 1) & ~F.col("with_pivot"))
+        _compare(dealt.withColumn("tile", F.xxhash64("anchor", "block")), 2 * count, sets, threshold),
+        F.count_if((blocks > 1) & ~F.col("with_pivot")),
     )
     links = compared.select("doc_id", "first_id")
     if stragglers:
         unsettled = compared.where((blocks > 1) & ((F.col("doc_id") != F.col("pivot")) | (F.col("block") == 0)))
-        paired = _with_partner_blocks(unsettled, count, block_size).select(*members.columns, "block", "partner")
         tile = F.xxhash64("anchor", F.least("block", "partner"), F.greatest("block", "partner"))
-        links = links.union(_compare(paired, tile, sets, threshold).select("doc_id", "first_id"))
+        paired = _with_partner_blocks(unsettled, count, block_size).select(tile.alias("tile"), "doc_id", "pivot")
+        links = links.union(_compare(*materialize_and_count(paired), sets, threshold).select("doc_id", "first_id"))
     return links.toDF("source", "target")
 
 
@@ -70,9 +71,9 @@ def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _compare(rows: DataFrame, tile: Column, sets: DataFrame, threshold: float) -> DataFrame:
-    """Add the `first_id` that links within the row's tile connect it to, and whether they connect it to its pivot."""
-    tiled = rows.withColumn("tile", tile).join(sets, "doc_id")
+def _compare(rows: DataFrame, max_rows: int, sets: DataFrame, threshold: float) -> DataFrame:
+    """Add the `first_id` that links within the row's `tile` connect it to, and whether they reach its pivot."""
+    tiled = lookup_join(sets, rows, "doc_id", max_rows)
     confirm = partial(_confirm, threshold=Fraction(threshold).limit_denominator(1_000_000))
     schema = f"{tiled.drop('tile', 'hashes').schema.toDDL()}, first_id long, with_pivot boolean"
     return map_groups(tiled, "tile", confirm, schema)
