@@ -2,16 +2,17 @@
 
 A node picks, by its own hash, 1 / threshold signature positions on average. For each, it sends every document to the
 child for the document's minwise token there. A pair that is as similar as the threshold thus shares one child on
-average, and less similar pairs die out. Branching ends at small nodes, and at dense ones that it no longer thins out.
-Independent trees are added until the target recall is reached.
+average, and less similar pairs die out. Branching ends at small nodes, and at dense ones: those that it no longer
+thins out and whose members are much alike. Independent trees are added until the target recall is reached.
 """
 
 import math
 from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.llm.batches import Batches, as_matrix, in_slices, map_batches
@@ -27,8 +28,8 @@ _DOCUMENTS_AT_ONCE = 2048
 def tree_count(documents: int, threshold: float, recall: float, leaf_size: int) -> int:
     """How many trees give a pair right at the threshold the chance `recall` of sharing even the deepest leaf.
 
-    Nodes only branch on while they shrink by the factor `threshold` per level, which bounds that depth. Nearly all
-    leaves are far shallower, so the recall over a corpus is much higher.
+    Nodes that branch on shrink, on average, by the factor `threshold` or more per level, which bounds that depth.
+    Nearly all leaves are far shallower, so the recall over a corpus is much higher.
     """
     depth = 1 + _LEVELS_PER_PASS
     if threshold < 1:
@@ -67,38 +68,54 @@ def _descend(descending: DataFrame, levels: int, threshold: float, leaf_size: in
     visits = map_batches(
         descending,
         partial(_visit, levels=levels, fan_out=1 / threshold),
-        "doc_id long, node long, parent long, level long, size_at_start long",
+        "doc_id long, node long, parent long, level long, size_at_start long, bits long",
     )
-    nodes = (
-        visits.groupBy("node", "parent", "level", "size_at_start")
-        .agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id"))
-        .where(F.col("size") > 1)
-    )
-    is_small = F.col("size") <= leaf_size
-    thins_out = F.lit(True)
-    if levels > 1:
-        nodes, count = materialize_and_count(nodes.where(is_small | (F.col("level") == levels)))
+    measures = [F.count("*").alias("size"), F.min("doc_id").alias("first_id")]
+    is_small, is_dense = F.col("size") <= leaf_size, F.lit(False)
+    if levels == 1:
+        nodes = visits.groupBy("node").agg(*measures).where(F.col("size") > 1)
+    else:
+        nodes, count = materialize_and_count(
+            visits.groupBy("node", "parent", "level", "size_at_start")
+            .agg(*measures, _likeness().alias("likeness"))
+            .where((F.col("size") > 1) & (is_small | (F.col("level") == levels)))
+        )
         leaves = nodes.where(is_small).select(F.col("node").alias("parent"))
         nodes = lookup_join(nodes, leaves, "parent", count, "left_anti")
-        thins_out = F.col("size") < F.col("size_at_start") * threshold**levels
-    branches = (~is_small & thins_out).alias("branches")
+        # Documents that have the share `threshold` of their shingles in common stay together at that rate per level.
+        holds_together = F.col("size") >= F.col("size_at_start") * threshold**levels
+        is_dense = holds_together & (F.col("likeness") >= threshold / (2 - threshold))
+    branches = (~is_small & ~is_dense).alias("branches")
     ends, count = materialize_and_count(nodes.select("node", "size", "first_id", branches))
     members = lookup_join(visits.select("doc_id", "node"), ends, "node", count)
     return materialize_and_measure(members, F.count_if("branches"))
 
 
+def _likeness() -> Column:
+    """Aggregate visits to the mean similarity of four members, estimated from 64 one-bit tokens of each.
+
+    Some path is bound to pick only tokens of a common passage. This keeps its loosely related members branching.
+    """
+    draws = [F.when(F.col("bits").isNotNull(), F.hash("node", "doc_id", F.lit(seed))) for seed in (0, 1)]
+    members = [pick("bits", draw) for draw in draws for pick in (F.min_by, F.max_by)]
+    differences = [F.bit_count(one.bitwiseXOR(other)) for one, other in combinations(members, 2)]
+    return 1 - sum(differences) / (32 * len(differences))
+
+
 def _visit(batches: Batches, levels: int, fan_out: float) -> Batches:
-    """Every node that a document reaches within `levels` below each of its `nodes`."""
+    """Every node that a document reaches within `levels` below each of its `nodes`; the last get its `bits`."""
     for documents in in_slices(batches, _DOCUMENTS_AT_ONCE):
         tokens = as_matrix(documents["signature"], np.uint32)
+        bits = np.packbits(tokens[:, :64] & 1, axis=1).view(np.int64).ravel()
         row = documents["nodes"].value_parent_indices().to_numpy()
         node, size = (documents["nodes"].flatten().field(name).to_numpy() for name in ("node", "size"))
         for level in range(1, levels + 1):
             source, choice = _choices(node.view(np.uint64), fan_out)
             row, size, parent = row[source], size[source], node[source]
             node = _scramble(choice ^ tokens[row, choice % SIGNATURE_LENGTH]).view(np.int64)
-            columns = [documents["doc_id"].take(row), node, parent, np.full(len(row), level), size]
-            yield pa.record_batch(columns, ["doc_id", "node", "parent", "level", "size_at_start"])
+            last_bits = bits[row] if level == levels else pa.nulls(len(row), pa.int64())
+            columns = [documents["doc_id"].take(row), node, parent, np.full(len(row), level), size, last_bits]
+            yield pa.record_batch(columns, ["doc_id", "node", "parent", "level", "size_at_start", "bits"])
 
 
 def _choices(nodes: np.ndarray, fan_out: float) -> tuple[np.ndarray, np.ndarray]:

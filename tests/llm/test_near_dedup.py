@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from deskmeter.llm.chosen_path import tree_count
+from deskmeter.llm.chosen_path import leaf_members, tree_count
 from deskmeter.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from deskmeter.llm.reports import near_duplicates
 from deskmeter.llm.shingles import shingle_set, signature, similar_sets
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.operators.joins import BROADCAST_ROWS_SETTING
-from tests.comparison import rows_of
+from tests.comparison import frame, rows_of
 from tests.llm.made_up import documents, odd_rows, prose, words
 
 pytestmark = pytest.mark.overlap
@@ -68,6 +68,15 @@ def test_hard_rows(spark, tiny):
     assert Counter(row[:4] for row in rows_of(found)) == _brute_force(rows)
 
 
+def test_a_common_passage_is_branched_apart_but_near_copies_stay_together(spark):
+    chance, passage, base = random.Random(3), words(30, 80), words(31, 160)
+    texts = [" ".join(passage + words(5000 + number, 70)) for number in range(1500)]
+    texts += [_edited(chance, base, 1) for _ in range(500)]
+    rows = [(number, signature(shingle_set(text.encode(), 5)).tobytes()) for number, text in enumerate(texts)]
+    leaves = leaf_members(frame(spark, rows, "doc_id long, signature binary"), len(rows), 0.75, 0.95, 64)
+    assert {doc_id for (doc_id,) in rows_of(leaves.where("size > 200").select("doc_id"))} == set(range(1500, 2000))
+
+
 def test_sample_corpus(spark, sample_data):
     table = pq.read_table(sample_data / "sf0.001/documents.parquet")
     expected = _brute_force(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
