@@ -81,9 +81,16 @@ def clock_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
 
 def with_time_offset(desk: Helpdesk, weeks: DataFrame) -> DataFrame:
     """Add the hours by which the row's zone is ahead of UTC in its `week`."""
-    in_period = _monday("week").between(F.col("daylight_start"), F.col("daylight_end"))
-    offset = F.coalesce("daylight_offset", "standard_offset")
-    return _join_daylight(desk, weeks, in_period, "left").select(*weeks.columns, offset.alias("time_offset"))
+    periods = desk[DAYLIGHT].select(
+        F.col("time_zone").alias("daylight_zone"),
+        to_seconds("daylight_start").alias("daylight_start"),
+        to_seconds("daylight_end").alias("daylight_end"),
+        "daylight_offset",
+    )
+    same_zone = F.col("time_zone") == F.col("daylight_zone")
+    holds_monday = (F.col("week") * WEEK + DAY).between(F.col("daylight_start"), F.col("daylight_end"))
+    joined = weeks.join(broadcast_if_small(periods, desk.max_rows(DAYLIGHT)), same_zone & holds_monday, "left")
+    return joined.select(*weeks.columns, F.coalesce("daylight_offset", "standard_offset").alias("time_offset"))
 
 
 def with_intervals(desk: Helpdesk, weeks: DataFrame, only: Column | None = None) -> DataFrame:
@@ -110,13 +117,6 @@ def minute_in_week(seconds: str) -> Column:
     return ((F.col(seconds) - F.col("week") * WEEK) / MINUTE).cast("long")
 
 
-def split_by_daylight_switch(desk: Helpdesk, clocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The scheduled clocks that keep one offset over their whole horizon, and those that may not."""
-    mondays = _monday("first_week"), _monday("last_week")
-    switches = F.col("daylight_start").between(*mondays) | F.col("daylight_end").between(*mondays)
-    return _join_daylight(desk, clocks, switches, "left_anti"), _join_daylight(desk, clocks, switches, "left_semi")
-
-
 def with_switch_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
     """Add the `switch_weeks` in which the row's zone has another offset than in the week before."""
     begins = F.ceil((to_seconds("daylight_start") - DAY) / WEEK)
@@ -124,18 +124,3 @@ def with_switch_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
     weeks = F.flatten(F.collect_list(F.array(begins, has_ended))).alias("switch_weeks")
     zones = broadcast_if_small(desk[DAYLIGHT].groupBy("time_zone").agg(weeks), desk.max_rows(DAYLIGHT))
     return clocks.join(zones, "time_zone", "left").withColumn("switch_weeks", F.coalesce("switch_weeks", F.array()))
-
-
-def _join_daylight(desk: Helpdesk, rows: DataFrame, condition: Column, how: str) -> DataFrame:
-    periods = desk[DAYLIGHT].select(
-        F.col("time_zone").alias("daylight_zone"),
-        to_seconds("daylight_start").alias("daylight_start"),
-        to_seconds("daylight_end").alias("daylight_end"),
-        "daylight_offset",
-    )
-    same_zone = F.col("time_zone") == F.col("daylight_zone")
-    return rows.join(broadcast_if_small(periods, desk.max_rows(DAYLIGHT)), same_zone & condition, how)
-
-
-def _monday(week: str) -> Column:
-    return F.col(week) * WEEK + DAY

@@ -29,7 +29,6 @@ from deskmeter.plans.sla.horizons import (
     clock_weeks,
     minute_in_week,
     scheduled_clocks,
-    split_by_daylight_switch,
     with_intervals,
     with_switch_weeks,
     with_time_offset,
@@ -37,7 +36,7 @@ from deskmeter.plans.sla.horizons import (
 from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
-from deskmeter.workspace import materialize
+from deskmeter.workspace import materialize_as_table
 
 # Clocks and credits meet on these columns.
 _WEEK_KEY = [*PAUSE_KEY, "week"]
@@ -65,7 +64,7 @@ def sla_time_left(spark: SparkSession, source: Source, as_of: datetime | None =
 
 @dataclass(frozen=True)
 class Ledger:
-    """Scheduled clocks and their pauses. Both are read several times, so they are computed once and stored."""
+    """Scheduled clocks and their pauses. Several steps read a few columns of each, so both are stored as tables."""
 
     desk: Helpdesk
     clocks: DataFrame
@@ -79,8 +78,8 @@ class Ledger:
             targets = targets.where(F.col("metric").isin(*metrics))
             # If none of the metrics pauses, the list is empty and Spark skips the statuses altogether.
             pauses = pauses.where(F.col("metric").isin([metric for metric in metrics if metric in PAUSING_METRICS]))
-        pauses = materialize(pauses)
-        return cls(desk, materialize(scheduled_clocks(desk, targets, pause_totals(pauses, as_of))), pauses)
+        pauses = materialize_as_table(pauses)
+        return cls(desk, materialize_as_table(scheduled_clocks(desk, targets, pause_totals(pauses, as_of))), pauses)
 
     def entries(self) -> DataFrame:
         """All distinct ledger rows, with their number of `copies` and their clock's columns."""
@@ -96,12 +95,13 @@ class Ledger:
         Most clocks are steady: they have no pauses, see no daylight switch, and start before their schedule's next
         local week. Their ledger only counts opening hours down, so its end is looked up without laying it out.
         """
-        first_weeks = with_time_offset(self.desk, self.clocks.withColumn("week", F.col("first_week")))
+        first, last = F.col("first_week"), F.col("last_week")
+        first_weeks = with_switch_weeks(self.desk, with_time_offset(self.desk, self.clocks.withColumn("week", first)))
         ahead = F.col("time_offset") * HOUR
         local_start = F.greatest(minute_in_week("started") * MINUTE + ahead, F.lit(0))
-        is_plain = F.col("total_paused").isNull() & (local_start < WEEK)
-        steady, switching = split_by_daylight_switch(self.desk, first_weeks.where(is_plain))
-        others = first_weeks.where(~is_plain).union(switching).select(*self.clocks.columns)
+        switches = F.exists("switch_weeks", lambda week: (first < week) & (week <= last))
+        is_steady = F.col("total_paused").isNull() & (local_start < WEEK) & ~switches
+        steady, others = first_weeks.where(is_steady), first_weeks.where(~is_steady).select(*self.clocks.columns)
 
         kept = [*TARGET_COLUMNS, "schedule_id", "total_paused"]
         hours = wall_clock_hours(self.desk)
@@ -145,7 +145,8 @@ class Ledger:
         parts = (
             with_switch_weeks(self.desk, salted_join(clocks, calendars, PAUSE_KEY, self._busy_tickets(), "left"))
             .withColumn("cuts", F.sort_array(F.array_distinct(F.filter(cuts, lambda cut: cut.between(first, beyond)))))
-            .select("*", F.posexplode("cuts").alias("position", "week"))
+            # The plain explode would make Spark work the cuts out twice more, only to see that there are some.
+            .select("*", F.posexplode_outer("cuts").alias("position", "week"))
             .where(week < beyond)
             .select(
                 *clocks.columns,

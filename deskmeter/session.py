@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of these narrow, compressed rows is a second of window work, too much to merge while cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run generates far more than the 100 classes that are kept by default, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
