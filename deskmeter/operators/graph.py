@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
-from deskmeter.operators.joins import lookup_join
+from deskmeter.operators.hot_keys import find_hot_keys
+from deskmeter.operators.joins import lookup_join, salted_join
 from deskmeter.operators.temporal import combine
 from deskmeter.workspace import materialize, materialize_and_count, materialize_and_measure
 
@@ -87,13 +88,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def expected_cost(transitions: DataFrame, steps: int) -> DataFrame:
     """The expected `cost` of `steps` moves from each `source` of a Markov chain (source, target, probability, cost).
 
-    A state that no transition leaves ends the walk.
+    A state that no transition leaves ends the walk. The moves into a hub, such as a state that ends most walks, are
+    spread over many tasks. Every step reads `transitions`, so they should be stored.
     """
+    # States may be structs, so hubs are known by their hash.
+    hub = F.xxhash64("target").alias("hub")
+    moves = transitions.select("*", hub)
+    hubs = find_hot_keys(moves, "hub", F.hash("source"))
     costs = transitions.select("source", F.lit(0.0).alias("cost")).distinct()
     for left in reversed(range(steps)):
         # The costs come partitioned by state, so a hash join on that makes a step take a single shuffle.
+        onward = costs.toDF("target", "onward").select("*", hub).hint("shuffle_hash")
         costs = (
-            transitions.join(costs.toDF("target", "onward").hint("shuffle_hash"), "target", "left")
+            salted_join(moves, onward, ["target"], hubs, "left")
             .groupBy("source")
             .agg(F.sum(F.col("probability") * (F.col("cost") + or_zero("onward"))).alias("cost"))
         )

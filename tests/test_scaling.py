@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmeter import api
+from deskmeter.operators.graph import expected_cost
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.operators.joins import BROADCAST_ROWS_SETTING
 from deskmeter.plans.sla.clocks import clock_targets
@@ -49,9 +50,9 @@ def _busy_days(days, turns_per_day):
     return tables
 
 
-@pytest.mark.parametrize("name", ["next_reply_business_minutes", "agent_work_sessions", "stream_wait_times"])
-def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, name):
-    session, source = spark.newSession(), write_source(tmp_path, LOOKUPS | _busy_days(1, 9000))
+def _unaided_session(spark):
+    """A session in which neither broadcasts nor adaptive execution hide an unsplit key."""
+    session = spark.newSession()
     for setting, value in {
         HOT_ROWS_SETTING: 500,
         BROADCAST_ROWS_SETTING: len(LOOKUPS[USERS]) - 10,
@@ -60,12 +61,44 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, name
         "spark.sql.adaptive.enabled": "false",
     }.items():
         session.conf.set(setting, value)
-    with measured_work(session) as work:
-        assert_matches_definition(getattr(api, name)(session, source), name, source)
+    return session
+
+
+def _assert_evenly_spread(work):
     large = [tasks for tasks in work.shuffled_rows.values() if sum(tasks) >= 5000]
     assert large and all(max(tasks) < 0.2 * sum(tasks) for tasks in large)
 
 
+@pytest.mark.parametrize("name", ["next_reply_business_minutes", "agent_work_sessions", "stream_wait_times"])
+def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, name):
+    session, source = _unaided_session(spark), write_source(tmp_path, LOOKUPS | _busy_days(1, 9000))
+    with measured_work(session) as work:
+        assert_matches_definition(getattr(api, name)(session, source), name, source)
+    _assert_evenly_spread(work)
+
+
+def test_validation_spreads_the_rows_of_a_deleted_busy_ticket_and_account(spark, tmp_path):
+    tables = LOOKUPS | _busy_days(1, 9000)
+    tables[TICKETS] = [ticket for ticket in tables[TICKETS] if ticket[0] != BUSY_TICKET]
+    tables[USERS] = [user for user in tables[USERS] if user[0] != CUSTOMER]
+    session, source = _unaided_session(spark), write_source(tmp_path, tables)
+    session.conf.set(BROADCAST_ROWS_SETTING, 0)
+    with measured_work(session) as work:
+        assert_matches_definition(api.source_validation(session, source), "source_validation", source)
+    _assert_evenly_spread(work)
+
+
+def test_moves_into_a_hub_are_spread(spark):
+    # Half of all moves lead from a ring of states into the hub, state 0, which leads nowhere.
+    session, states = _unaided_session(spark), 9000
+    ring = session.range(1, states + 1).toDF("source")
+    transitions = ring.select("source", F.explode(F.array(F.lit(0), F.col("source") % states + 1)).alias("target"))
+    with measured_work(session) as work:
+        costs = expected_cost(transitions.withColumns({"probability": F.lit(0.5), "cost": F.lit(8.0)}), 3).collect()
+    assert dict(costs) == dict.fromkeys(range(1, states + 1), 8 + 4 + 2)
+    _assert_evenly_spread(work)
+
+
 @pytest.mark.parametrize("name", [name for name in api.__all__ if name.startswith("stream_")])
 def test_rows_that_a_small_batch_reads_do_not_grow_with_the_history(spark, tmp_path, name):
     # At 360 turns a day the busy ticket's writes lie twelve minutes apart, so they do not chain into one storm.
