@@ -2,7 +2,8 @@
 
 Equal vectors go on as one. Spark lays out the top of the tree: each vector goes to the nearest of a bounded sample of
 centres, each such cell's covering radius is measured, and a large cell is dealt to several blocks. Every block becomes
-a cover tree, which is sent only to the blocks whose cells its own cell can reach. A task traverses two trees together.
+a cover tree. Blocks travel in bundles: a tree is sent once to each bundle that has a block in its reach, and a task
+takes two bundles and traverses each pair of their trees that are in reach together.
 
 The work is near linear for vectors that lie in clusters or on a surface of few dimensions. Vectors spread evenly over
 many dimensions defeat every exact bound; they are then all compared, by matrix products over evenly sized tasks.
@@ -36,7 +37,10 @@ MAX_CELLS = 2048
 _CELLS_PER_FULL_BLOCK = 1.25
 _ROWS_AT_ONCE = 256
 _ALL = slice(None)
-_TREE_ROWS = "pair long, with_itself boolean, tree binary"
+_TREE_ROWS = "pair long, block long, partners array<long>, tree binary"
+
+# A bundle of several blocks holds at most this many vector entries, which are 32 MiB in double precision.
+_ENTRIES_PER_BUNDLE = 1 << 22
 
 Report = Callable[[CoverTree, CoverTree, np.ndarray], pa.RecordBatch]
 
@@ -76,6 +80,15 @@ def similar_vector_pairs(
     return _traverse(distinct, threshold, block_size, _pairs, "vec_id long, other_id long")
 
 
+def blocks_per_bundle(blocks: int, entries_per_block: int, cores: int) -> int:
+    """As many blocks as a task can hold, but few enough to leave a pair of bundles for every core.
+
+    The shuffle of trees shrinks by this factor. No link depends on it.
+    """
+    bundles = math.ceil(math.sqrt(2 * cores))
+    return max(1, min(blocks // bundles, _ENTRIES_PER_BUNDLE // entries_per_block))
+
+
 def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """All rows with a `fingerprint` that is null for the unusable; the distinct vectors, numbered; and their count."""
     vector = F.col("embedding")
@@ -113,9 +126,12 @@ def _traverse(distinct: DataFrame, threshold: float, block_size: int, report: Re
     """The `report` on the links of every pair of blocks, for each length of vector in turn."""
     widths = distinct.groupBy(F.size("embedding")).count().where(F.col("count") > 1).collect()
     reports = [distinct.sparkSession.createDataFrame([], schema)]
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
     for width, count in widths:
         blocked, cells = _lay_out(distinct.where(F.size("embedding") == width), count, block_size)
-        trees = map_groups(blocked, "block", partial(_plant, cells=cells, threshold=threshold), _TREE_ROWS)
+        bundle_size = blocks_per_bundle(int(cells.first_block[-1]), block_size * width, cores)
+        plant = partial(_plant, cells=cells, threshold=threshold, bundle_size=bundle_size)
+        trees = map_groups(blocked, "block", plant, _TREE_ROWS)
         reports.append(map_groups(trees, "pair", partial(_compare, threshold=threshold, report=report), schema))
     return reduce(DataFrame.union, reports)
 
@@ -147,26 +163,35 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _plant(vectors: pa.RecordBatch, bounds: np.ndarray, cells: _Cells, threshold: float) -> Batches:
-    """Build each block's tree, and address a copy to every `pair` of blocks that it takes part in."""
+def _plant(vectors: pa.RecordBatch, bounds: np.ndarray, cells: _Cells, threshold: float, bundle_size: int) -> Batches:
+    """Build each block's tree, and address a copy to every `pair` of bundles in which it meets a block in reach.
+
+    Of two such blocks, the earlier lists the other among its `partners`.
+    """
     for start, end in pairwise(bounds):
         rows = vectors[start:end]
         tags = np.column_stack([rows[name].to_numpy() for name in ("number", "vec_id", "copies")])
         tree = pa.array([CoverTree.build(_matrix(rows["embedding"]), tags).to_bytes()])
         block = rows["block"][0].as_py()
-        for other in cells.blocks_in_reach(rows["cell"][0].as_py(), threshold).tolist():
-            pair = min(block, other) << 32 | max(block, other)
-            yield pa.record_batch({"pair": [pair], "with_itself": [block == other], "tree": tree})
+        in_reach = cells.blocks_in_reach(rows["cell"][0].as_py(), threshold)
+        own, bundles = block // bundle_size, in_reach // bundle_size
+        for other in np.unique(bundles).tolist():
+            pair = min(own, other) << 32 | max(own, other)
+            partners = pa.array([in_reach[(bundles == other) & (in_reach >= block)]], pa.list_(pa.int64()))
+            yield pa.record_batch({"pair": [pair], "block": [block], "partners": partners, "tree": tree})
 
 
 def _compare(trees: pa.RecordBatch, bounds: np.ndarray, threshold: float, report: Report) -> Batches:
     for start, end in pairwise(bounds):
-        with_itself = trees["with_itself"][start].as_py()
-        # Rounding can put a cell just in reach of another that does not reach back; no link lies that far out.
-        if with_itself or end - start == 2:
-            left, right = (CoverTree.from_bytes(trees["tree"][row].as_py()) for row in (start, end - 1))
-            linked = left.links(right, threshold)
-            yield report(left, right, np.triu(linked, 1) if with_itself else linked)
+        blocks = trees["block"][start:end].to_pylist()
+        tree_of = dict(zip(blocks, trees["tree"][start:end]))
+        for block, partners in zip(blocks, trees["partners"][start:end].to_pylist()):
+            left = CoverTree.from_bytes(tree_of[block].as_py())
+            # Rounding can put a cell just in reach of another that does not reach back; no link lies that far out.
+            for other in sorted(tree_of.keys() & partners):
+                right = left if other == block else CoverTree.from_bytes(tree_of[other].as_py())
+                linked = left.links(right, threshold)
+                yield report(left, right, np.triu(linked, 1) if other == block else linked)
 
 
 def _pairs(left: CoverTree, right: CoverTree, linked: np.ndarray) -> pa.RecordBatch:

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from deskmeter.llm.cover_tree import CoverTree, Directions, chord
-from deskmeter.llm.embedding_dedup import find_similar_vectors, similar_vector_pairs
+from deskmeter.llm.embedding_dedup import blocks_per_bundle, find_similar_vectors, similar_vector_pairs
 from tests.comparison import frame, rows_of
 from tests.llm.made_up import with_clashing_columns
+from tests.task_metrics import measured_work
 
 pytestmark = pytest.mark.overlap
 
@@ -84,6 +85,25 @@ def test_counts_classes_and_pairs_over_many_blocks(spark_at_scale):
     assert pairs == list(zip(*np.nonzero(np.triu(linked[:500, :500], 1))))
 
 
+def test_a_tree_is_not_copied_for_every_block_in_reach(spark):
+    # Evenly spread vectors put each of the 100 or more blocks in reach of nearly all others.
+    spread = np.random.default_rng(4).normal(size=(1500, 32))
+    points = np.concatenate([spread, spread[:100] + 0.3 * spread[100:200]]).astype(np.float32)
+    vectors, cores = _vectors(spark, list(enumerate(points.tolist()))), spark.sparkContext.defaultParallelism
+    pairs = similar_vector_pairs(vectors, block_size=16)
+    with measured_work(spark) as work:
+        assert sorted(rows_of(pairs)) == list(zip(*np.nonzero(np.triu(_cosines(points, points) >= 0.9, 1))))
+    shuffled_trees = sum(map(sum, work.shuffled_rows.values())) - len(points)
+    assert 0 < shuffled_trees < 225 * (math.sqrt(2 * cores) + 2)
+
+
+def test_bundles_fit_a_task_and_leave_work_for_every_core():
+    assert blocks_per_bundle(blocks=100_000, entries_per_block=4096 * 64, cores=8) == 16
+    assert blocks_per_bundle(blocks=100_000, entries_per_block=4096 * 4096, cores=8) == 1
+    assert blocks_per_bundle(blocks=200, entries_per_block=4096 * 64, cores=5000) == 2
+    assert blocks_per_bundle(blocks=1, entries_per_block=4096 * 64, cores=8) == 1
+
+
 def test_odd_vectors_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     linked = [(20, [1, 0, 0, 0]), (21, [9, 3, 3, 1]), (22, [1e300, 0]), (23, [1e-300, 0]), *[(24, [2, 0])] * 2]
