@@ -35,9 +35,15 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that `find_exact_copies` keeps, each once. The texts of unique documents are not shuffled."""
+    """The documents that `find_exact_copies` keeps, each once. The texts of unique documents are not shuffled.
+
+    Suspects are confirmed by their digests first. The filter that picks the texts to shuffle thus has to hold only the
+    true copies, and keeps working in a corpus so large that the first filter flags most of it.
+    """
     _, suspects, count = _split_by_filter(docs)
-    is_suspect = filter_of_values(suspects, "doc_id", count)(F.col("doc_id"))
+    repeated = suspects.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    copies, count = materialize_and_count(lookup_join(suspects, repeated, "digest", count).select("doc_id"))
+    is_suspect = filter_of_values(copies, "doc_id", count)(F.col("doc_id"))
     contested = docs.where(is_suspect).select(F.struct("*").alias("document"), _digest())
     winners = first_per_key(contested, ["digest"], [F.col("document.doc_id").desc_nulls_last()])
     return docs.where(~is_suspect).union(winners.select("document.*"))

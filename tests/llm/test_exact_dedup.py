@@ -10,6 +10,7 @@ from deskmeter.llm.bloom import BLOOM_BYTES_SETTING, filter_of_repeats
 from deskmeter.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.comparison import rows_of
 from tests.llm.made_up import documents, odd_rows, prose
+from tests.task_metrics import measured_work
 
 pytestmark = pytest.mark.overlap
 
@@ -43,5 +44,16 @@ def test_filter_flags_all_repeats_across_tasks_and_few_others(spark):
     assert repeated == 4000 and others < 3000
 
 
+def test_few_unique_texts_are_shuffled_when_the_corpus_outgrows_the_filter(spark):
+    session = spark.newSession()
+    session.conf.set(BLOOM_BYTES_SETTING, 1024)
+    number = F.when(F.col("id") % 100 == 1, F.col("id") - 1).otherwise(F.col("id"))
+    docs = session.range(20_000).select(F.col("id").alias("doc_id"), number.cast("string").alias("text"))
+    remaining = drop_exact_copies(docs)
+    with measured_work(session) as work:
+        assert sorted(row[0] for row in rows_of(remaining)) == [i for i in range(20_000) if i % 100]
+    assert 200 <= sum(map(sum, work.shuffled_rows.values())) < 1000
+
+
 def test_no_documents(spark):
     assert not rows_of(find_exact_copies(documents(spark, []))) and not rows_of(drop_exact_copies(documents(spark, [])))
