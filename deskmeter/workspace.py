@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table: compressed, read by column, and of a size that the optimizer knows.
 
     Loops need this: a checkpoint inherits the size estimate of its plan, which every further join multiplies. The
@@ -55,7 +55,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     if (made := _tables_of_block.get()) is not None:
