@@ -12,6 +12,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_column(
+    spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
+    """`function` of a column, batch by batch. Only that column goes to Python."""
+    _prepare(spark)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return function(batch)
+
+    return F.arrow_udf(apply, result_type)(values)
+
+
 def map_arrays(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
@@ -78,6 +91,22 @@ def as_matrix(column: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
 
 
+def binary_contents(column: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all values of a binary or text column, without a copy, and where each value starts and ends."""
+    _, offsets, content = column.buffers()
+    if not len(column):
+        return np.zeros(0, dtype), np.zeros(1, np.int32)
+    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
+    items = np.frombuffer(memoryview(content)[offsets[0] : offsets[-1]], dtype)
+    return items, (offsets - offsets[0]) // items.itemsize
+
+
+def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of `binary_contents`."""
+    offsets = bounds.astype(np.int32) * items.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(items)])
+
+
 def run_bounds(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, followed by the number of keys."""
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
