@@ -16,10 +16,16 @@ class WordMemo:
     Past `max_bytes`, it forgets the newer half of its words: the frequent ones turn up early.
     """
 
-    def __init__(self, compute: Callable[[str], Any], value_type: pa.DataType, max_bytes: int = 24 << 20):
+    def __init__(
+        self,
+        compute: Callable[[Any], Any],
+        value_type: pa.DataType,
+        max_bytes: int = 24 << 20,
+        word_type: pa.DataType = pa.string(),
+    ):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
+        self._words = pa.array([], word_type)
         self._values = pa.array([], value_type)
 
     def values_of(self, word_lists: pa.ListArray) -> pa.ListArray:
