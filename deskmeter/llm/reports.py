@@ -1,11 +1,15 @@
 """Each operator applied, with production settings, to a whole table of a corpus folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmeter.llm.alignment import align_tokenizers
 from deskmeter.llm.corpus import read_table, tokenizer_file
 from deskmeter.llm.embedding_dedup import find_similar_vectors
 from deskmeter.llm.exact_dedup import find_exact_copies
+from deskmeter.llm.language_id import train_language_model
 from deskmeter.llm.licenses import scan_licenses
 from deskmeter.llm.mixing import Mix, mix_sources
 from deskmeter.llm.near_dedup import find_near_copies
@@ -14,11 +18,18 @@ from deskmeter.llm.pii import BASE_KINDS, find_personal_data, span_list
 from deskmeter.llm.token_counts import count_tokens
 from deskmeter.llm.tokenizing import tokenize_into_pieces
 from deskmeter.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, train_toxicity
+from deskmeter.llm.whitening import fit_whitening
+from deskmeter.workspace import materialize_as_table
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+WHITENED_COMPONENTS = 16
+
+# The grid of whole numbers on which embeddings are whitened: its steps per unit, its origin, and the entries it holds.
+_GRID_STEPS, _GRID_ORIGIN, _GRID_REACH = 64, 1_000_000, 2.0**56
 
 
 def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
@@ -88,6 +99,57 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, corpus: str, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Per embedding and principal component: its whitened coordinate, with figures by which to judge the fit.
+
+    Entries are first rounded down to a grid, and each distinct grid vector enters the fit once, so copies do not tilt
+    it. `n` counts those vectors. `deviation` is n² times the squared distance from their mean, exactly, or null if that
+    exceeds 64 bits. Vectors that `fit_whitening` leaves out, or that lie beyond the grid, have no rows.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        entry = entry.cast("double")
+        return F.when(F.abs(entry) < _GRID_REACH, F.floor(_GRID_STEPS * entry) + _GRID_ORIGIN)
+
+    rows = read_table(spark, corpus, "embeddings").select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    distinct = materialize_as_table(rows.select("embedding").distinct())
+    whitening = fit_whitening(distinct, components)
+    fitted = distinct.where((F.size("embedding") == len(whitening.mean)) & ~F.exists("embedding", F.isnull))
+    measured = rows.select(
+        "vec_id",
+        _scaled_deviation(fitted, whitening.count).alias("deviation"),
+        whitening.whitened(spark, F.col("embedding")).alias("coordinates"),
+    )
+    # The plain explode would make Spark whiten every vector twice, only to see that it has coordinates.
+    coordinates = measured.select("*", F.posexplode_outer("coordinates").alias("axis", "whitened"))
+    return coordinates.where(F.col("axis").isNotNull()).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: its likeliest language, by a model learned from all but a fifth of them, which is held out."""
+    docs, is_held_out = read_table(spark, corpus, "documents"), _is_held_out(folds=5, fold=0)
+    guesses = train_language_model(docs.where(~is_held_out)).identify(docs)
+    return guesses.select("doc_id", is_held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def token_alignment(spark: SparkSession, corpus: str, tokenizers: Sequence[str] = ALIGNED_TOKENIZERS) -> DataFrame:
+    """Per document: how its tokens under two tokenizers line up, and how usual those links are in the corpus."""
+    alignment = align_tokenizers(read_table(spark, corpus, "documents"), *map(tokenizer_file, tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = alignment.groups().select("row", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"))
+    return groups.join(alignment.support(), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, from sources that weigh 3, 1 and 2 in turn, none taken more than twice."""
     return mix_sources(docs, weights=(3, 1, 2), volume=1.5, max_epochs=2)
@@ -99,5 +161,16 @@ def corpus_toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
     return train_toxicity(read_table(spark, corpus, "documents"), labels)
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def _is_held_out(folds: int = 3, fold: int = 1) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _scaled_deviation(fitted: DataFrame, count: int) -> Column:
+    """The sum of (count * entry - total)² over a row's entries, where the totals are those of the `fitted` vectors."""
+    totals = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    gaps = F.zip_with(
+        "embedding",
+        F.lit([total for _, total in sorted(totals)]).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(count)), total),
+    )
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda squares, gap: F.try_add(squares, F.try_multiply(gap, gap)))
