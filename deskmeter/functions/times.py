@@ -24,11 +24,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def in_utc(moment: datetime) -> datetime:
+    """`moment` as a naive UTC time. A naive one is taken as UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal. A naive `moment` is taken as UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    """A timestamp literal, `in_utc`."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(moment).isoformat(sep=' ')}'")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -71,6 +74,16 @@ def from_seconds(seconds: Column) -> Column:
     return plus_seconds(instant(EPOCH), seconds)
 
 
+def to_microseconds(moment: Column | str) -> Column:
+    """Microseconds since `EPOCH`, for times that have fractions of a second."""
+    return ((_column(moment) - instant(EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
+def from_microseconds(microseconds: Column) -> Column:
+    """The inverse of `to_microseconds`."""
+    return instant(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * microseconds
+
+
 def truncate(moment: Column | str, unit: int) -> Column:
     """The start of the `HOUR`, `DAY` or `WEEK` that holds `moment`."""
     return from_seconds(F.floor(to_seconds(moment) / unit) * unit)
@@ -86,6 +99,11 @@ def day_of(moment: Column | str) -> Column:
     return _column(moment).cast("date")
 
 
+def sunday_of(moment: Column | str) -> Column:
+    """The Sunday on or before the date."""
+    return F.date_sub(day_of(moment), F.dayofweek(day_of(moment)) - 1)
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(day_of(moment), "month")

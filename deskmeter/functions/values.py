@@ -15,6 +15,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def none_null(*columns: str) -> Column:
+    """Whether all these columns have a value."""
+    return all_of(F.col(column).isNotNull() for column in columns)
+
+
+def strict_greatest(*values: Column) -> Column:
+    """Like `greatest`, but null as soon as one value is null; Spark's own skips nulls."""
+    return F.when(all_of(value.isNotNull() for value in values), F.greatest(*values))
+
+
 def strict_least(*values: Column) -> Column:
     """Like `least`, but null as soon as one value is null; Spark's own skips nulls."""
     return F.when(all_of(value.isNotNull() for value in values), F.least(*values))

@@ -8,11 +8,15 @@ every row is processed, and results are the same whichever keys are reported.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from deskmeter.functions.times import to_seconds
 
 HOT_ROWS_SETTING = "spark.deskmeter.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -28,15 +32,25 @@ _SEED = 1
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of a key column, and the positions at which their rows are cut into even pieces."""
+    """The heavy values of a key, and the positions at which their rows are cut into even pieces.
+
+    The key is one column, or a tuple of columns of any types, whose `values` are then hashes. `is_bucketed` says that
+    the source tables are already distributed by it.
+    """
 
-    column: str
+    key: str | tuple[str, ...]
     values: tuple = ()
     cuts: tuple[float, ...] = ()
+    is_bucketed: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the key."""
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
     @property
     def piece_count(self) -> int:
         """Into how many pieces the rows of a hot key are cut."""
@@ -49,7 +63,7 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key."""
-        return F.col(self.column).isin(*self.values)
+        return _key_value(self.key).isin(*self.values)
 
     def without_mass_copies(self, rows: DataFrame) -> DataFrame:
         """Merge exact copies if there may be masses of them, since neither a cut nor a salt can part them."""
@@ -70,7 +84,7 @@ class HotKeys:
         return replace(self, cuts=_even_cuts(rows.where(self.is_hot()), position, self.piece_count))
 
 
-def find_hot_keys(rows: DataFrame, key: str, position: Column, min_rows: int | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str | Sequence[str], position: Column, min_rows: int | None = None) -> HotKeys:
     """Find the keys that hold more than a task's even share of the rows, and at least `min_rows`.
 
     That defaults to `spark.deskmeter.hotKeyRows`. The keys are cut at quantiles of a numeric `position`, so a burst is
@@ -78,8 +92,10 @@ def find_hot_keys(rows: DataFrame, key: str, position: Column, min_rows: int | N
     """
     threshold = min_rows or hot_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    sampled = rows.sample(fraction=fraction, seed=_SEED).where(F.col(key).isNotNull())
-    counts = sampled.rollup(key).count().where(F.col("count") >= threshold * fraction)
+    key = key if isinstance(key, str) else tuple(key)
+    sampled = rows.sample(fraction=fraction, seed=_SEED).where(_key_value(key).isNotNull())
+    values = sampled.select(_key_value(key).alias("value"))
+    counts = values.rollup("value").count().where(F.col("count") >= threshold * fraction)
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     even_share = heaviest.pop(None, 0) / shuffle_partitions(rows)
     hot = HotKeys(key, tuple(sorted(value for value, count in heaviest.items() if count > even_share)))
@@ -89,6 +105,12 @@ def find_hot_keys(rows: DataFrame, key: str, position: Column, min_rows: int | N
     return replace(hot, cuts=_even_cuts(sampled.where(hot.is_hot()), position, pieces))
 
 
+def position_of(rows: DataFrame, column: str) -> Column:
+    """A column of timestamps, dates or numbers as the numbers along which keys are cut: seconds, for the first two."""
+    is_number = isinstance(rows.schema[column].dataType, NumericType)
+    return F.col(column) if is_number else to_seconds(column)
+
+
 def hot_rows(spark: SparkSession) -> int:
     """The fewest rows with which a key is worth splitting."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -99,6 +121,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _key_value(key: str | tuple[str, ...]) -> Column:
+    """Columns are hashed as text, so that both sides of a join agree even if their integers differ in width."""
+    return F.col(key) if isinstance(key, str) else F.xxhash64(*(F.col(column).cast("string") for column in key))
+
+
 def _even_cuts(rows: DataFrame, position: Column, pieces: int) -> tuple[float, ...]:
     ranks = [piece / pieces for piece in range(1, pieces)]
     return tuple(rows.select(position.alias("position")).approxQuantile("position", ranks, 0.25 / pieces))

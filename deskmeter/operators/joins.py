@@ -37,7 +37,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotK
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = F.when(hot.is_hot(), min(hot.piece_count, _SALTS_PER_TASK * shuffle_partitions(rows))).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    spread = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
@@ -55,12 +55,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int, how
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows whose `hot.column` is among the distinct `keys`. Those of hot keys are picked without a shuffle."""
+    """The rows whose `hot.key` is among the distinct `keys`. Those of hot keys are picked without a shuffle."""
     if not hot:
-        return rows.join(keys, hot.column, "left_semi")
+        return rows.join(keys, hot.columns, "left_semi")
     hot_keys = broadcast_if_small(keys.where(hot.is_hot()), len(hot.values))
-    ordinary = rows.where(~hot.is_hot()).join(keys, hot.column, "left_semi")
-    return ordinary.union(rows.where(hot.is_hot()).join(hot_keys, hot.column, "left_semi"))
+    ordinary = rows.where(~hot.is_hot()).join(keys, hot.columns, "left_semi")
+    return ordinary.union(rows.where(hot.is_hot()).join(hot_keys, hot.columns, "left_semi"))
 
 
 def null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,8 +4,9 @@ A change log has a key, a timestamp `at` and one column per attribute. An attrib
 on the rows that set it and null on all others, which keeps "set to null" apart from "not set". Writes of the same
 instant take effect in order of value, nulls first.
 
-The key is always `hot.column`. Each operator sorts its inputs together instead of joining them on the key, so its
-work grows with the rows that go in and come out, never with their product.
+Where an operator takes no keys, the key is that of `hot`, of one column or several. Each operator sorts its inputs
+together instead of joining them on the key, so its work grows with the rows that go in and come out, never with their
+product.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, seconds_between
-from deskmeter.functions.values import or_zero
-from deskmeter.operators.hot_keys import HotKeys
+from deskmeter.functions.values import none_null, or_zero
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.timeline import (
     Scan,
@@ -28,6 +29,7 @@ from deskmeter.operators.timeline import (
     running_max,
 )
 from deskmeter.vocabulary import END_OF_TIME
+from deskmeter.workspace import materialize
 
 
 def written(value: Column) -> Column:
@@ -41,7 +43,7 @@ def combine(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _attributes(changes: DataFrame, hot: HotKeys) -> list[str]:
-    return [column for column in changes.columns if column not in (hot.column, "at")]
+    return [column for column in changes.columns if column not in (*hot.columns, "at")]
 
 
 def versions(rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys) -> DataFrame:
@@ -70,7 +72,7 @@ def stretches(changes: DataFrame, hot: HotKeys, until: Column, **scans: Scan) ->
     attributes = _attributes(changes, hot)
     state = {attribute: latest(F.col(attribute)) for attribute in attributes}
     return (
-        Timeline.of(changes, [hot.column], ["at", *attributes], hot)
+        Timeline.of(changes, hot.columns, ["at", *attributes], hot)
         .scan(**state, **scans, end=following(F.col("at")))
         .rows()
         .withColumn("end", F.greatest("at", F.least("end", until)))
@@ -91,7 +93,7 @@ def as_of_join(rows: DataFrame, at: Column, changes: DataFrame, hot: HotKeys) ->
     attributes = _attributes(changes, hot)
     merged = combine(changes.withColumnRenamed("at", "_at"), rows.withColumns({"_at": at, "_asks": F.lit(True)}))
     return (
-        Timeline.of(merged, [hot.column], ["_at", "_asks", *attributes], hot)
+        Timeline.of(merged, hot.columns, ["_at", "_asks", *attributes], hot)
         .scan(**{attribute: latest(F.col(attribute)) for attribute in attributes})
         .rows()
         .where("_asks")
@@ -99,6 +101,41 @@ def as_of_join(rows: DataFrame, at: Column, changes: DataFrame, hot: HotKeys) ->
     )
 
 
+def latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    created: str,
+    keep_ties: bool = False,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add to each row of `left` the columns of its key's row of `right` that was `created` last strictly before `at`.
+
+    Of rows created together, the greatest by its other columns in order is taken, or with `keep_ties` each gives a row.
+    The columns are null if there is no such row, and a null key or time matches nothing. Repeated rows count once on
+    both sides. Apart from the keys, the two sides need different column names.
+    """
+    added = [name for name in right.columns if name not in keys]
+    if clashing := sorted(set(added) & set(left.columns)):
+        raise ValueError(f"both sides have the columns {clashing}")
+    right, can_match = right.where(none_null(*keys, created)), none_null(*keys, at)
+    offers = right.select(*keys, F.col(created).alias("_at"), F.struct([created] if keep_ties else added).alias("_right"))
+    asks = left.where(can_match).select(*keys, F.col(at).alias("_at"), F.struct("*").alias("_left"))
+    timeline = Timeline.of_any(combine(asks, offers), keys, ["_at", "_right"], hot).distinct()
+    scanned = timeline.scan(_right=latest(F.col("_right"))).rows()
+    picked = scanned.where(F.col("_left").isNotNull()).select("_left.*", "_right.*")
+    if keep_ties:
+        # Only within a hot key can too many rows pick the same instant.
+        instants, crowded = [*keys, created], HotKeys(created)
+        if timeline.pieces is not None:
+            picked = materialize(picked)
+            crowded = find_hot_keys(picked, instants, F.hash("*"))
+        picked = salted_join(picked, right.distinct(), instants, crowded, "left")
+    unmatched = combine(left.where(~can_match).distinct(), right.select(*added).limit(0))
+    return unmatched.unionByName(picked)
+
+
 def next_event_join(
     rows: DataFrame, at: Column, events: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> DataFrame:
@@ -124,9 +161,9 @@ def overlap_join(spans: DataFrame, start: str, end: str, numbered: DataFrame, ho
     at a span's two ends bound the numbers of all that it meets, so only those are fetched.
     """
     number = F.col("version_number")
-    numbers = numbered.select(hot.column, F.col("valid_from").alias("at"), written(number).alias("version_number"))
+    numbers = numbered.select(*hot.columns, F.col("valid_from").alias("at"), written(number).alias("version_number"))
     before_first = numbered.where(number == 1).select(
-        hot.column, F.lit(0).alias("version_number"), F.col("valid_from").alias("valid_until")
+        *hot.columns, F.lit(0).alias("version_number"), F.col("valid_from").alias("valid_until")
     )
     ends = spans.where(F.col(start) < F.col(end)).withColumn("_end", F.explode(F.array(start, end)))
     meetings = (
@@ -136,7 +173,7 @@ def overlap_join(spans: DataFrame, start: str, end: str, numbered: DataFrame, ho
         .select(*spans.columns, F.explode(F.sequence("_first", "_last")).alias("version_number"))
     )
     return (
-        salted_join(meetings, combine(numbered, before_first), [hot.column, "version_number"], hot, "left")
+        salted_join(meetings, combine(numbered, before_first), [*hot.columns, "version_number"], hot, "left")
         .withColumns({"overlap_start": F.greatest(start, "valid_from"), "overlap_end": F.least(end, "valid_until")})
         .where(F.col("overlap_start") < F.col("overlap_end"))
     )
@@ -149,7 +186,7 @@ def with_span_start(rows: DataFrame, start: str, end: str, hot: HotKeys, gap: in
     """
     opens_span = F.coalesce(seconds_between("_reach", start) > gap, F.lit(True))
     return (
-        Timeline.of(rows, [hot.column], [start], hot)
+        Timeline.of(rows, hot.columns, [start], hot)
         .distinct()
         .scan(_reach=max_before(F.col(end)))
         .scan(span_start=running_max(F.when(opens_span, F.col(start))))

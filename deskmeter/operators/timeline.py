@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import to_seconds
 from deskmeter.functions.values import all_of, or_zero
-from deskmeter.operators.hot_keys import HotKeys, shuffle_partitions
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, position_of, shuffle_partitions
 from deskmeter.workspace import materialize
 
 _PIECE = "_piece"
@@ -138,15 +138,25 @@ class Timeline:
         Hot keys are cut along `position`, by default the timestamp that leads `order`. Exact copies among their rows
         are merged; call `distinct` if copies would change the outcome.
         """
+
+        def by_key(ordinary: DataFrame) -> DataFrame:
+            return ordinary if hot.is_bucketed else ordinary.repartition(*keys)
+
         if not hot:
-            return cls(tuple(keys), tuple(order), rows.repartition(*keys))
+            return cls(tuple(keys), tuple(order), by_key(rows))
         is_split = all_of([hot.is_hot(), *(F.col(key).isNotNull() for key in keys)])
         hot_rows = hot.without_mass_copies(rows.where(is_split))
         pieces = hot.with_piece(hot_rows, to_seconds(order[0]) if position is None else position, _PIECE)
         # A stated partition count keeps adaptive execution from merging the pieces again. As `distinct` needs every
         # column, the windows and the summaries all read this one shuffle.
         pieces = pieces.repartition(shuffle_partitions(rows), *keys, _PIECE).distinct()
-        return cls(tuple(keys), tuple(order), rows.where(~is_split).repartition(*keys), pieces)
+        return cls(tuple(keys), tuple(order), by_key(rows.where(~is_split)), pieces)
+
+    @classmethod
+    def of_any(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Timeline:
+        """Like `of`, for an `order` that a timestamp, date or number leads. Without `hot`, it looks for the hot keys."""
+        position = position_of(rows, order[0])
+        return cls.of(rows, keys, order, find_hot_keys(rows, keys, position) if hot is None else hot, position)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that treats rows one by one and keeps the columns it does not know."""

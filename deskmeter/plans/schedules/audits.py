@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import minute_of_week, plus_seconds, rounded_minutes
 from deskmeter.operators.joins import broadcast_if_small, salted_join
-from deskmeter.operators.temporal import as_of_join, written
+from deskmeter.operators.temporal import as_of_join, latest_before, written
 from deskmeter.operators.weekly_hours import split_by_week
 from deskmeter.plans.calendars import standard_intervals
 from deskmeter.plans.events import (
@@ -20,15 +20,14 @@ from deskmeter.plans.events import (
 )
 from deskmeter.plans.metrics.durations import (
     DURATION_EVENTS,
-    assigned_column,
     business_column,
     minute_columns,
-    schedules_before,
     with_durations,
 )
 from deskmeter.sources.helpdesk import Source, open_helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, SCHEDULES
 from deskmeter.vocabulary import ScheduleMode
+from deskmeter.workspace import materialize_as_table
 
 _EVENT_NAMES = {"replied_at": "first_reply", "first_solved_at": "first_solve", "solved_at": "last_solve"}
 
@@ -37,20 +36,12 @@ def schedule_before_event(spark: SparkSession, source: Source) -> DataFrame:
     """The schedule assigned last before each ticket's first reply, first solve and last solve; all of them in a tie."""
     desk = open_helpdesk(spark, source)
     events = first_replies(desk, desk[COMMENTS]).join(solve_times(desk[HISTORY]), "ticket_id", "full")
-    picks = [
-        F.struct(
-            F.lit(name).alias("event_name"),
-            "schedule_id",
-            F.col(event).alias("event_at"),
-            F.col(assigned_column(event)).alias("assigned_at"),
-        )
-        for event, name in _EVENT_NAMES.items()
-    ]
-    return (
-        schedules_before(desk, events, *_EVENT_NAMES)
-        .select("ticket_id", F.inline(F.array(*picks)))
-        .where(F.col("assigned_at").isNotNull())
-    )
+    named = (F.struct(F.lit(name).alias("event_name"), F.col(at).alias("event_at")) for at, name in _EVENT_NAMES.items())
+    busy = desk.busy_tickets(ASSIGNMENTS)
+    asks = materialize_as_table(events.select("ticket_id", F.inline(F.array(*named))).dropna())
+    assigned = assignments(desk).withColumnRenamed("at", "assigned_at")
+    picks = latest_before(asks, assigned, ["ticket_id"], "event_at", "assigned_at", keep_ties=True, hot=busy)
+    return picks.dropna().select("ticket_id", "event_name", "schedule_id", "event_at", "assigned_at")
 
 
 def resolution_business_periods(spark: SparkSession, source: Source) -> DataFrame:

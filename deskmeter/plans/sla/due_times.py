@@ -24,7 +24,7 @@ from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.breaches import with_breach_time
 from deskmeter.plans.sla.clocks import CLOCK_KEY, TARGET_COLUMNS, clock_targets
 from deskmeter.plans.sla.ledger import Ledger
-from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions
+from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, metric_pauses
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
 from deskmeter.vocabulary import END_OF_TIME
@@ -37,7 +37,7 @@ _DIAL_KEY = [*PAUSE_KEY, "business_hours"]
 def sla_due_times_precise(spark: SparkSession, source: Source) -> DataFrame:
     """Each clock's `due_at` to the second; null if it is paused for good or needs a schedule that is missing."""
     desk = open_helpdesk(spark, source)
-    return _due_times(desk, clock_targets(desk), pause_sessions(desk))
+    return _due_times(desk, clock_targets(desk), metric_pauses(desk))
 
 
 def sla_deadline_drift(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def with_used_seconds(desk: Helpdesk, clocks: DataFrame, until: Column) -> DataF
     ends = {-1: F.col("sla_applied_at"), 1: F.greatest("sla_applied_at", until)}
     readings = F.inline(F.array(*(F.struct(F.lit(sign).alias("sign"), at.alias("at")) for sign, at in ends.items())))
     return (
-        _running_positions(local_hours(desk), clocks.select("*", readings), pause_sessions(desk), busy)
+        _running_positions(local_hours(desk), clocks.select("*", readings), metric_pauses(desk), busy)
         .where(F.col("sign").isNotNull())
         .groupBy(*clocks.columns)
         .agg(F.sum(F.col("sign") * F.col("position")).alias("used_seconds"))

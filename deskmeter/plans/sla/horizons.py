@@ -17,7 +17,7 @@ from deskmeter.operators.joins import broadcast_if_small, salted_join
 from deskmeter.plans.calendars import check_schedules
 from deskmeter.plans.events import first_schedules
 from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_targets
-from deskmeter.plans.sla.pauses import PAUSING_METRICS, pause_sessions, pause_totals
+from deskmeter.plans.sla.pauses import PAUSING_METRICS, metric_pauses, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import DAYLIGHT, SCHEDULES, SLA_EVENTS, ZONES
 
@@ -25,7 +25,7 @@ from deskmeter.sources.schemas import DAYLIGHT, SCHEDULES, SLA_EVENTS, ZONES
 def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The opening intervals ahead of each clock, week by week, in UTC minutes with daylight saving."""
     desk = open_helpdesk(spark, source)
-    clocks = scheduled_clocks(desk, clock_targets(desk), pause_totals(pause_sessions(desk), run_dates.as_of(as_of)))
+    clocks = scheduled_clocks(desk, clock_targets(desk), pause_totals(metric_pauses(desk), run_dates.as_of(as_of)))
     return with_intervals(desk, clock_weeks(desk, clocks)).select(
         *CLOCK_KEY,
         "schedule_id",

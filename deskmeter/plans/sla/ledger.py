@@ -33,7 +33,7 @@ from deskmeter.plans.sla.horizons import (
     with_switch_weeks,
     with_time_offset,
 )
-from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, pause_sessions, pause_totals
+from deskmeter.plans.sla.pauses import PAUSE_KEY, PAUSING_METRICS, metric_pauses, pause_totals
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
 from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
 from deskmeter.workspace import materialize_as_table
@@ -73,7 +73,7 @@ class Ledger:
     @classmethod
     def of(cls, desk: Helpdesk, targets: DataFrame, as_of: datetime, metrics: Sequence[str] | None = None) -> Ledger:
         """Prepare the ledger of the `clock_targets` rows that have a usable schedule, for all metrics or for some."""
-        pauses = pause_sessions(desk)
+        pauses = metric_pauses(desk)
         if metrics is not None:
             targets = targets.where(F.col("metric").isin(*metrics))
             # If none of the metrics pauses, the list is empty and Spark skips the statuses altogether.

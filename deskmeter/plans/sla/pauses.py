@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from deskmeter.dates import run_dates
 from deskmeter.functions.times import MINUTE, instant, whole_units
 from deskmeter.operators.joins import salted_join
-from deskmeter.operators.timeline import following, overall_max, previous
+from deskmeter.operators.sessions import sessions_by_rule
+from deskmeter.operators.timeline import overall_max
 from deskmeter.plans.events import field_timeline
 from deskmeter.plans.sla.clocks import clock_targets
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
@@ -27,7 +28,7 @@ def sla_pause_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Every pause of every metric that runs on a ticket. One that has not ended resumes at the end of time."""
     desk = open_helpdesk(spark, source)
     running = clock_targets(desk).where(F.col("metric").isin(*PAUSING_METRICS)).select(*PAUSE_KEY).distinct()
-    return salted_join(pause_sessions(desk), running, PAUSE_KEY, desk.busy_tickets(HISTORY), "left_semi")
+    return salted_join(metric_pauses(desk), running, PAUSE_KEY, desk.busy_tickets(HISTORY), "left_semi")
 
 
 def sla_pause_totals(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def sla_pause_totals(spark: SparkSession, source: Source, as_of: datetime | None
     return pause_totals(sla_pause_sessions(spark, source), run_dates.as_of(as_of))
 
 
-def pause_sessions(desk: Helpdesk) -> DataFrame:
+def metric_pauses(desk: Helpdesk) -> DataFrame:
     """(ticket_id, metric, pause_time, resume_time) for both pausing metrics, whether or not they run on the ticket."""
     status, at = F.col("status"), F.col("at")
     solve_is_undone = (status == "solved") & (at < F.col("last_unsolved_at"))
@@ -43,27 +44,9 @@ def pause_sessions(desk: Helpdesk) -> DataFrame:
         AGENT_WORK: (status.isin("pending", "hold") | solve_is_undone).eqNullSafe(True),
         REQUESTER_WAIT: status.eqNullSafe("pending"),
     }
-    sessions = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            (paused & ~F.col(f"was_paused_{metric}").eqNullSafe(True)).alias("begins"),
-            F.coalesce(f"resumes_{metric}", instant(END_OF_TIME)).alias("resume_time"),
-        )
-        for metric, paused in pauses.items()
-    ]
-    return (
-        field_timeline(desk, "status")
-        .scan(last_unsolved_at=overall_max(F.when(~status.isin(*FINISHED), at)))
-        .scan(
-            **{f"was_paused_{metric}": previous(paused) for metric, paused in pauses.items()},
-            **{f"resumes_{metric}": following(F.when(~paused, at)) for metric, paused in pauses.items()},
-        )
-        .rows()
-        .select("ticket_id", at.alias("pause_time"), F.inline(F.array(*sessions)))
-        .where("begins")
-        .select(*PAUSE_KEY, "pause_time", "resume_time")
-        .distinct()
-    )
+    timeline = field_timeline(desk, "status").scan(last_unsolved_at=overall_max(F.when(~status.isin(*FINISHED), at)))
+    sessions = sessions_by_rule(timeline, "metric", pauses)
+    return sessions.withColumn("resume_time", F.coalesce("resume_time", instant(END_OF_TIME)))
 
 
 def pause_totals(sessions: DataFrame, as_of: datetime) -> DataFrame:
