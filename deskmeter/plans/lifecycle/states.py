@@ -32,11 +32,11 @@ def state_at_comment(spark: SparkSession, source: Source) -> DataFrame:
 
 def ticket_state_as_of(spark: SparkSession, source: Source, moment: datetime | None = None) -> DataFrame:
     """Every ticket as it stood at `moment`. `status_as_known` leaves out the rows that were synced only later."""
-    desk = open_helpdesk(spark, source)
-    then = instant(run_dates.get("state_at", moment))
+    desk, moment = open_helpdesk(spark, source), run_dates.get("state_at", moment)
+    then = instant(moment)
     last_writes = (
-        desk[HISTORY]
-        .where(F.col("field_name").isin(*STATE_FIELDS) & (F.col("updated") <= then))
+        desk.history_until(moment)
+        .where(F.col("field_name").isin(*STATE_FIELDS))
         .groupBy("ticket_id")
         .agg(
             *(last_write(field)["value"].alias(field) for field in STATE_FIELDS),

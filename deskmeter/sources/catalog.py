@@ -18,30 +18,36 @@ def publish(rows: DataFrame, name: str) -> DataFrame:
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a catalog schema unless it exists, at `location` or else in the shared folder."""
-    literal = (location or f"{shared_folder(spark)}/published/{schema}").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{literal}'")
+    location = location or f"{shared_folder(spark)}/published/{schema}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
 
 
 def publish_folder(spark: SparkSession, schema: str, name: str, folder: str) -> DataFrame:
     """Point the lasting view `schema.name` at a finished Parquet folder, in one catalog operation."""
-    return _publish_statement(spark, schema, name, f"SELECT * FROM parquet.{_quoted(folder)}")
+    return _publish_statement(spark, schema, name, f"SELECT * FROM parquet.{quoted(folder)}")
 
 
 def publish_folders(
     spark: SparkSession, schema: str, name: str, folders: Sequence[str], columns: StructType
 ) -> DataFrame:
     """Like `publish_folder`, for some columns of any number of folders."""
-    names = ", ".join(map(_quoted, columns.names))
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in columns)
-    parts = [f"SELECT {names} FROM parquet.{_quoted(folder)}" for folder in folders] or [f"SELECT {nulls} WHERE false"]
+    names = ", ".join(map(quoted, columns.names))
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in columns)
+    parts = [f"SELECT {names} FROM parquet.{quoted(folder)}" for folder in folders] or [f"SELECT {nulls} WHERE false"]
     return _publish_statement(spark, schema, name, " UNION ALL ".join(parts))
 
 
 def _publish_statement(spark: SparkSession, schema: str, name: str, statement: str) -> DataFrame:
-    view = f"{_quoted(schema)}.{_quoted(name)}"
+    view = f"{quoted(schema)}.{quoted(name)}"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
     return spark.table(view)
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A name as it is written in SQL."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as it is written in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping
+from copy import copy
+from dataclasses import replace
 from datetime import datetime
 from functools import cache, lru_cache, reduce
 from typing import Any
@@ -12,15 +14,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.functions.times import instant, to_seconds
+from deskmeter.functions.times import instant, month_start, to_seconds
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, hot_rows, shuffle_partitions
 from deskmeter.operators.joins import semi_join
-from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, SCHEMAS, TICKETS, SchemaError, check_schema
+from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, HISTORY, SCHEMAS, TICKETS, SchemaError, check_schema
+from deskmeter.vocabulary import OverlapRule
 from deskmeter.workspace import hadoop_path, materialize
 
 # The formats whose files say which columns they have.
 _SELF_DESCRIBING = ("parquet", "orc")
 
+# The comment of the column by which a catalog table is bucketed. Unlike the buckets themselves, it shows in a view.
+BUCKET_COMMENT = "bucketed"
+_BUCKETED = {"bucketed": True}
+
+_CATALOG_PREFIX = "catalog:"
+
 
 class Helpdesk:
     """The tables of a helpdesk, opened on first use, and what has been measured about their size and skew."""
@@ -30,7 +39,9 @@ class Helpdesk:
         read: Callable[[str], DataFrame],
         part_of: Helpdesk | None = None,
         version: Callable[[str], Hashable] | None = None,
+        overlaps: OverlapRule = OverlapRule.REFUSE,
     ):
+        self.overlaps = part_of.overlaps if part_of else overlaps
         self._read = read
         self._part_of = part_of
         self._version = cache(version or (lambda _: uuid.uuid4()))
@@ -55,17 +66,8 @@ class Helpdesk:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, schema: str, names: Mapping[str, str] | None = None) -> Helpdesk:
-        """Tables of a catalog schema. `names` lists those that are called differently."""
-
-        def read(table: str) -> DataFrame:
-            try:
-                rows = spark.table(f"{schema}.{(names or {}).get(table, table)}")
-            except AnalysisException as error:
-                raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
-            check_schema(table, rows.schema)
-            return rows.select(*SCHEMAS[table].names)
-
-        return cls(read)
+        """Tables of a catalog schema, such as a `TicketStore`. `names` lists those that are called differently."""
+        return _CatalogHelpdesk(spark, schema, names or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -95,8 +97,27 @@ class Helpdesk:
         return Helpdesk(
             lambda table: tables[table] if table in tables else self[table],
             version=lambda table: uuid.uuid4() if table in tables else self._version(table),
+            overlaps=self.overlaps,
         )
 
+    def with_overlaps(self, rule: OverlapRule) -> Helpdesk:
+        """This helpdesk with a rule for shifts that overlap, which reply, resolution and wait times then follow.
+
+        Deadlines and local hours need every minute to be either open or closed, and always refuse such shifts.
+        """
+        desk = copy(self)
+        desk.overlaps = OverlapRule(rule)
+        return desk
+
+    def monthly_history(self) -> DataFrame:
+        """The history with the `month_start` of each write. A store reads only the months that a filter or join picks."""
+        return self[HISTORY].withColumn("month_start", month_start("updated"))
+
+    def history_until(self, moment: datetime) -> DataFrame:
+        """The writes up to and including `moment`."""
+        is_written = (F.col("month_start") <= month_start(instant(moment))) & (F.col("updated") <= instant(moment))
+        return self.monthly_history().where(is_written).drop("month_start")
+
     def known_before(self, moment: datetime) -> Helpdesk:
         """The rows that had arrived before `moment`. Tables that do not record arrival count whole."""
 
@@ -154,15 +175,46 @@ class Helpdesk:
             return find_hot_keys(reduce(DataFrame.union, events), key, to_seconds("at"))
 
         rows = self[tables[0]]
-        return self.measured((key, hot_rows(rows.sparkSession), shuffle_partitions(rows)), tables, find)
+        hot = self.measured((key, hot_rows(rows.sparkSession), shuffle_partitions(rows)), tables, find)
+        return replace(hot, is_bucketed=all(self[table].schema[key].metadata == _BUCKETED for table in tables))
+
+
+class _CatalogHelpdesk(Helpdesk):
+    """Makes use of buckets that a column's comment declares, and of a `month_start` that the history has."""
+
+    def __init__(self, spark: SparkSession, schema: str, names: Mapping[str, str]):
+        @cache
+        def whole(table: str) -> DataFrame:
+            try:
+                rows = spark.table(f"{schema}.{names.get(table, table)}")
+            except AnalysisException as error:
+                raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
+            check_schema(table, rows.schema)
+            for field in rows.schema:
+                if field.metadata.get("comment") == BUCKET_COMMENT:
+                    # This also rids the column of its table's name, with which Spark would lose the buckets in a union.
+                    rows = rows.withMetadata(field.name, _BUCKETED)
+            return rows
+
+        super().__init__(lambda table: whole(table).select(*SCHEMAS[table].names))
+        self._whole = whole
+
+    def monthly_history(self) -> DataFrame:
+        if ("month_start", "date") not in self._whole(HISTORY).dtypes:
+            return super().monthly_history()
+        return self._whole(HISTORY).select(*SCHEMAS[HISTORY].names, "month_start")
 
 
 Source = str | Helpdesk
 
 
 def open_helpdesk(spark: SparkSession, source: Source) -> Helpdesk:
-    """Resolve the `source` argument of a report: a folder of Parquet tables, or a helpdesk that is already open."""
-    return source if isinstance(source, Helpdesk) else Helpdesk.from_files(spark, str(source))
+    """Resolve the `source` of a report: a folder of Parquet tables, 'catalog:<schema>', or an open helpdesk."""
+    if isinstance(source, Helpdesk):
+        return source
+    if str(source).startswith(_CATALOG_PREFIX):
+        return Helpdesk.from_catalog(spark, source.removeprefix(_CATALOG_PREFIX))
+    return Helpdesk.from_files(spark, str(source))
 
 
 def table_path(location: str, table: str, file_format: str = "parquet") -> str:

@@ -1,6 +1,15 @@
 """The declared schemas of the synced helpdesk tables. All timestamps are UTC."""
 
-from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 TICKETS = "ticket"
 HISTORY = "ticket_field_history"
@@ -14,6 +23,7 @@ POLICIES = "sla_policy_metric_history"
 ZONES = "time_zone"
 DAYLIGHT = "daylight_time"
 TIME_ENTRIES = "time_entry"
+EVENT_LOG = "events"
 
 _LONG, _TEXT, _FLAG, _TIME = LongType(), StringType(), BooleanType(), TimestampNTZType()
 
@@ -66,6 +76,7 @@ SCHEMAS = {
         seconds=_LONG,
         synced_at=_TIME,
     ),
+    EVENT_LOG: _table(ts=_TIME, user_id=_LONG, event_type=_TEXT, value=DoubleType()),
 }
 
 # The tables with many rows per ticket, and the column that says when each row happened.

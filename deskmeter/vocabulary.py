@@ -43,3 +43,11 @@ class ScheduleMode(StrEnum):
 
     MULTIPLE = "multiple"
     SINGLE = "single"
+
+
+class OverlapRule(StrEnum):
+    """What becomes of the minutes that two shifts of one schedule share: an error, one count per shift, or one in all."""
+
+    REFUSE = "refuse"
+    SUM = "sum"
+    MERGE = "merge"
