@@ -3,15 +3,19 @@
 Each `<name>.sql` file lies beside the query that it defines and is written for DuckDB, in the most literal way and
 with no thought for scale. The tests compare every Spark plan with its definition. A definition may read others by
 name after listing them in a `-- uses:` line. Dates are written out, as those of the sample extract; an
-`-- as of:` line moves the end of running stretches in all that a definition uses.
+`-- as of:` line moves the end of running stretches in all that a definition uses, and a `-- synced before:` line
+beside it hides the rows that arrived later.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+from deskmeter.sources.schemas import EVENT_TIMES, TICKETS
+
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql") if path.suffixes == [".sql"]}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _AS_OF = re.compile(r"^-- as of: (.+)$", re.MULTILINE)
+_SYNCED_BEFORE = re.compile(r"^-- synced before: (.+)$", re.MULTILINE)
 _WRITTEN_AS_OF = "2024-02-15"
 
 
@@ -26,6 +30,12 @@ def definition(name: str) -> str:
 
     def add(step: str) -> None:
         text = _FILES[step].read_text(encoding="utf-8")
+        if step != name and _AS_OF.search(text):
+            steps[step] = definition(step)
+            return
+        for moment in _SYNCED_BEFORE.findall(text):
+            for table in (TICKETS, *EVENT_TIMES):
+                steps[table] = f"SELECT * FROM main.{table} WHERE synced_at < TIMESTAMP '{moment}'"
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
