@@ -30,8 +30,11 @@ class WeeklyHours:
 
     @classmethod
     def of(cls, intervals: DataFrame, week: int, max_rows: int) -> WeeklyHours:
-        """Index at most `max_rows` (schedule_id, opens, closes) intervals that lie in 0..week and do not overlap."""
-        length = F.col("_closes") - F.col("_opens")
+        """Index at most `max_rows` (schedule_id, opens, closes) intervals that lie in 0..week and do not overlap.
+
+        If they have a `coverage`, as those of `coverage_stretches` do, their time counts that many times.
+        """
+        length = (F.col("_closes") - F.col("_opens")) * F.col("_coverage")
         schedule = Window.partitionBy("_schedule")
         in_order = schedule.orderBy("_opens", "_closes")
         # The first interval of the next week answers for the time after the last closing.
@@ -39,6 +42,7 @@ class WeeklyHours:
             F.col("schedule_id").alias("_schedule"),
             (F.col("opens") + F.col("shift")).alias("_opens"),
             (F.col("closes") + F.col("shift")).alias("_closes"),
+            (F.col("coverage") if "coverage" in intervals.columns else F.lit(1)).alias("_coverage"),
         )
         lookup = two_weeks.withColumns(
             {
@@ -63,7 +67,7 @@ class WeeklyHours:
     def position_reaching(self, rows: DataFrame, amount: Column, name: str) -> DataFrame:
         """Add the earliest position at which `open_before` reaches `amount`."""
         in_week = F.pmod(amount - 1, F.col("_weekly")) + 1
-        in_interval = in_week - F.col("_open_before")
+        in_interval = F.ceil((in_week - F.col("_open_before")) / F.col("_coverage"))
         holds = (in_interval > 0) & (in_interval <= F.col("_closes") - F.col("_opens"))
         position = F.floor((amount - 1) / F.col("_weekly")) * self.week + F.col("_opens") + in_interval
         return self._look_up(rows, holds, {name: position})
@@ -91,7 +95,30 @@ def _answers_for(position: Column) -> Column:
 
 
 def _open_this_week(position: Column) -> Column:
-    return F.col("_open_before") + F.greatest(position - F.col("_opens"), F.lit(0))
+    return F.col("_open_before") + F.greatest(position - F.col("_opens"), F.lit(0)) * F.col("_coverage")
+
+
+def coverage_stretches(shifts: DataFrame) -> DataFrame:
+    """Sweep (schedule_id, opens, closes) shifts into at most twice as many stretches that do not overlap.
+
+    Each has the `coverage` of the shifts that are under way in it. A shift of length 0 that touches no other remains.
+    """
+    ends = (F.struct(F.col(end).alias("opens"), F.lit(by).alias("by")) for end, by in (("opens", 1), ("closes", -1)))
+    in_order = Window.partitionBy("schedule_id").orderBy("opens")
+    is_covered = F.col("coverage") > 0
+    return (
+        shifts.select("schedule_id", F.inline(F.array(*ends)))
+        .groupBy("schedule_id", "opens")
+        .agg(F.sum("by").alias("change"))
+        .withColumns({"coverage": F.sum("change").over(in_order), "closes": F.lead("opens").over(in_order)})
+        .where(is_covered | (F.col("change") == 0))
+        .select(
+            "schedule_id",
+            "opens",
+            F.when(is_covered, F.col("closes")).otherwise(F.col("opens")).alias("closes"),
+            F.greatest("coverage", F.lit(1)).alias("coverage"),
+        )
+    )
 
 
 def split_by_week(rows: DataFrame, start: Column, length: Column) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import MINUTE, MINUTES_PER_WEEK, WEEK
-from deskmeter.operators.weekly_hours import WeeklyHours
+from deskmeter.operators.weekly_hours import WeeklyHours, coverage_stretches
 from deskmeter.operators.zoned_hours import ZonedHours
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import DAYLIGHT, SCHEDULES, ZONES, SchemaError
+from deskmeter.vocabulary import OverlapRule
 
 
 def check_schedules(desk: Helpdesk) -> None:
@@ -22,19 +23,27 @@ def check_schedules(desk: Helpdesk) -> None:
 
 
 def standard_intervals(desk: Helpdesk) -> DataFrame:
-    """(schedule_id, opens, closes) in UTC minutes at the standard offset, without what spills over the UTC week."""
-    check_schedules(desk)
+    """(schedule_id, opens, closes) in UTC minutes at the standard offset, without what spills over the UTC week.
+
+    They overlap only if the helpdesk's rule is to sum overlapping shifts.
+    """
+    if desk.overlaps == OverlapRule.REFUSE:
+        check_schedules(desk)
     clipped = desk[SCHEDULES].select(
         F.col("id").alias("schedule_id"),
         F.greatest("start_time_utc", F.lit(0)).alias("opens"),
         F.least("end_time_utc", F.lit(MINUTES_PER_WEEK)).alias("closes"),
     )
-    return clipped.where(F.col("opens") <= F.col("closes"))
+    shifts = clipped.where(F.col("opens") <= F.col("closes"))
+    return coverage_stretches(shifts).drop("coverage") if desk.overlaps == OverlapRule.MERGE else shifts
 
 
 def standard_hours(desk: Helpdesk) -> WeeklyHours:
     """The hours behind the published business minutes, which know no daylight saving."""
-    return WeeklyHours.of(standard_intervals(desk), MINUTES_PER_WEEK, desk.max_rows(SCHEDULES))
+    intervals, shifts = standard_intervals(desk), desk.max_rows(SCHEDULES)
+    if desk.overlaps == OverlapRule.SUM:
+        intervals = coverage_stretches(intervals)
+    return WeeklyHours.of(intervals, MINUTES_PER_WEEK, shifts if desk.overlaps == OverlapRule.REFUSE else 2 * shifts)
 
 
 def wall_clock_hours(desk: Helpdesk) -> WeeklyHours:
