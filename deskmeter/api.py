@@ -3,8 +3,10 @@
 from deskmeter.jobs.backfill import wait_times_backfill
 from deskmeter.jobs.compaction import history_compaction
 from deskmeter.jobs.feed import ticket_feed_load, ticket_feed_merge
+from deskmeter.jobs.live_readings import live_metric_views
 from deskmeter.jobs.publish import publish_all_metrics, warehouse_views
 from deskmeter.jobs.refresh import sla_targets_refresh, ticket_metrics_refresh
+from deskmeter.jobs.store_load import ticket_store_load
 from deskmeter.jobs.validation import source_validation
 from deskmeter.models.breach_factors import sla_breach_drivers
 from deskmeter.models.forecast import ticket_volume_forecast
@@ -15,6 +17,7 @@ from deskmeter.models.triage import group_routing, resolution_time_estimate
 from deskmeter.plans.customers.contacts import followup_chains, repeat_contacts
 from deskmeter.plans.customers.conversations import next_reply_business_minutes, next_reply_times
 from deskmeter.plans.customers.organizations import organization_service_report, organization_waiting_spans
+from deskmeter.plans.lifecycle.allowances import backlog_burn_down
 from deskmeter.plans.lifecycle.backlog import backlog_aging, daily_backlog
 from deskmeter.plans.lifecycle.flow import expected_time_to_solve, reopen_cycles, status_paths, status_transitions
 from deskmeter.plans.lifecycle.states import field_validity_intervals, state_at_comment, ticket_state_as_of
@@ -39,14 +42,18 @@ from deskmeter.plans.schedules.audits import (
     schedule_race_audit,
 )
 from deskmeter.plans.schedules.local_time import arrival_coverage, resolution_local_hours
+from deskmeter.plans.schedules.shifts import overlapping_shift_minutes
 from deskmeter.plans.schedules.slices import schedule_validity_intervals, status_schedule_slices, status_weekly_minutes
 from deskmeter.plans.sla.breaches import sla_breach_times, sla_dropped_clocks, sla_response_time_targets
 from deskmeter.plans.sla.clocks import sla_clock_starts, sla_metric_by_ticket, sla_targets_as_applied
 from deskmeter.plans.sla.due_times import sla_deadline_drift, sla_due_times_precise
+from deskmeter.plans.sla.effort import sla_clock_effort
+from deskmeter.plans.sla.event_logs import event_log_deadlines
 from deskmeter.plans.sla.horizons import sla_business_intervals
 from deskmeter.plans.sla.ledger import sla_time_left
 from deskmeter.plans.sla.outcomes import sla_at_risk_queue, sla_attainment_weekly, sla_breach_attribution, sla_outcomes
 from deskmeter.plans.sla.pauses import sla_pause_sessions, sla_pause_totals
+from deskmeter.plans.sla.policy_edits import policy_edit_priorities
 from deskmeter.plans.sla.target_reviews import sla_priority_changes, sla_target_calibration
 from deskmeter.plans.teams.agents import agent_peak_load, agent_scorecard, agent_work_sessions, review_sample
 from deskmeter.plans.teams.groups import group_dwell_times, group_transfers
@@ -68,7 +75,9 @@ __all__ = [
     "approx_status_percentiles",
     "arrival_coverage",
     "backlog_aging",
+    "backlog_burn_down",
     "daily_backlog",
+    "event_log_deadlines",
     "expected_time_to_solve",
     "field_validity_intervals",
     "first_assignment_time",
@@ -84,10 +93,13 @@ __all__ = [
     "handoff_teams",
     "history_compaction",
     "lifecycle_segments",
+    "live_metric_views",
     "next_reply_business_minutes",
     "next_reply_times",
     "organization_service_report",
     "organization_waiting_spans",
+    "overlapping_shift_minutes",
+    "policy_edit_priorities",
     "publish_all_metrics",
     "reopen_cycles",
     "reopen_risk",
@@ -112,6 +124,7 @@ __all__ = [
     "sla_breach_drivers",
     "sla_breach_times",
     "sla_business_intervals",
+    "sla_clock_effort",
     "sla_clock_starts",
     "sla_deadline_drift",
     "sla_dropped_clocks",
@@ -152,6 +165,7 @@ __all__ = [
     "ticket_metrics_single",
     "ticket_milestones",
     "ticket_state_as_of",
+    "ticket_store_load",
     "ticket_surge_days",
     "ticket_volume_forecast",
     "wait_times_backfill",

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskmeter import cli
+from deskmeter import api, cli
 from deskmeter.dates import run_dates
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.session import build_session
@@ -75,6 +75,14 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), awkward_helpdesk())
 
 
+@pytest.fixture(scope="session")
+def awkward_store(spark: SparkSession, awkward: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of the ticket store 'awkward_store', which has fewer buckets than there are shuffle partitions."""
+    folder = str(tmp_path_factory.mktemp("store"))
+    api.ticket_store_load(spark, awkward, "awkward_store", folder, buckets=3)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def stops() -> Iterator[Stops]:
     """Lets a test stop a job midway."""

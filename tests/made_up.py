@@ -14,6 +14,7 @@ from deskmeter.sources.schemas import (
     ASSIGNMENTS,
     COMMENTS,
     DAYLIGHT,
+    EVENT_LOG,
     FEED,
     HISTORY,
     POLICIES,
@@ -144,6 +145,7 @@ class _AwkwardHelpdesk:
         for rows in self.tables.values():
             chance.shuffle(rows)
         self._add_timers()
+        self._add_event_log()
 
     def _add_policies(self) -> None:
         for policy in (1, 2):
@@ -201,6 +203,17 @@ class _AwkwardHelpdesk:
             timer = (number, ticket, user, "9", self.pick(["reply", None]), started, seconds, time)
             self.tables[TIME_ENTRIES] += [timer] * self.pick([1] * 9 + [2])
 
+    def _add_event_log(self) -> None:
+        """Events on and just off whole hours, so that countdowns run out as pauses begin. One user has a third."""
+        kinds = ["signup", "purchase", "error", "error", "click", "view", "Error", None]
+        values = [0.99, 1.0, 1.5, 2.5, 3.0, 5.49, 1000.0, 1000.5, float("nan"), None]
+        for _ in range(2400):
+            user = self.pick([BUSY_TICKET] * 20 + [None, *range(2, 40)])
+            hours, microseconds = self.chance.randrange(200), self.pick([0, 0, 0, 1, -1, 500_000])
+            time = at("2024-01-07") + timedelta(hours=hours, microseconds=microseconds)
+            event = (self.pick([time] * 30 + [None]), user, self.pick(kinds), self.pick(values))
+            self.tables[EVENT_LOG] += [event] * self.pick([1] * 9 + [2])
+
     def _add_message(self, message: int, ticket_count: int) -> None:
         created = self.pick(["2024-02-01T09:30:00Z"] * 5 + ["2023-02-29T00:00:00Z", "2024-02-01", 5, None])
         body = {"created_at": created, "requester_id": self.pick([6, 6, -7, None, "6", 1.5]), "subject": "é\n\"x\""}

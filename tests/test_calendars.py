@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmeter import api
-from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS
+from deskmeter.sources.helpdesk import Helpdesk
+from deskmeter.sources.schemas import ASSIGNMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS, SchemaError
 from deskmeter.vocabulary import AGENT_WORK, FIRST_REPLY, REQUESTER_WAIT
 from tests.comparison import assert_matches_definition, assert_same_table
 from tests.made_up import EXTRACT_TIME, at, awkward_calendars, schedule_rows, write_source
@@ -18,7 +19,7 @@ ALWAYS_OPEN = 7
 TARGETS = [1, 30, 60, 75, 150, 840, 2400, 10080]
 
 
-def _random_tickets(weeks_earlier: int = 0) -> dict[str, list[tuple]]:
+def random_tickets(weeks_earlier: int = 0) -> dict[str, list[tuple]]:
     """Tickets that are put on one schedule at creation, start three clocks, and now and then pause."""
     chance = random.Random(5)
     tables = awkward_calendars() | {TICKETS: [], ASSIGNMENTS: [], HISTORY: [], SLA_EVENTS: []}
@@ -48,14 +49,14 @@ def _random_tickets(weeks_earlier: int = 0) -> dict[str, list[tuple]]:
     "name", ["sla_breach_times", "sla_time_left", "sla_due_times_precise", "wait_times_multi", "resolution_local_hours"]
 )
 def test_closed_forms_equal_the_week_by_week_definitions(spark, tmp_path, name):
-    source = write_source(tmp_path, _random_tickets())
+    source = write_source(tmp_path, random_tickets())
     assert_matches_definition(getattr(api, name)(spark, source), name, source)
 
 
 @pytest.mark.parametrize("name", ["sla_breach_times", "sla_time_left"])
 def test_tickets_with_many_clocks_and_many_short_pauses(spark, tmp_path, name):
     chance = random.Random(6)
-    tables = _random_tickets() | {ASSIGNMENTS: [], HISTORY: [], SLA_EVENTS: []}
+    tables = random_tickets() | {ASSIGNMENTS: [], HISTORY: [], SLA_EVENTS: []}
     for ticket in range(28):
         time = at("2023-09-29 12:00") + timedelta(hours=chance.randrange(36))
         tables[ASSIGNMENTS].append((ticket, 1 + ticket % ALWAYS_OPEN, time, time))
@@ -70,9 +71,9 @@ def test_tickets_with_many_clocks_and_many_short_pauses(spark, tmp_path, name):
 
 
 def test_both_modes_agree_on_one_schedule_and_whole_weeks_do_not_matter(spark, tmp_path):
-    tables = _random_tickets()
+    tables = random_tickets()
     multi = api.full_resolution_multi(spark, write_source(tmp_path / "now", tables))
-    single = api.full_resolution_single(spark, write_source(tmp_path / "earlier", _random_tickets(weeks_earlier=9)))
+    single = api.full_resolution_single(spark, write_source(tmp_path / "earlier", random_tickets(weeks_earlier=9)))
     _, calendar, business = multi.columns
 
     # The one difference: a solve in the very second of the assignment has no schedule strictly before it.
@@ -83,7 +84,35 @@ def test_both_modes_agree_on_one_schedule_and_whole_weeks_do_not_matter(spark, t
 
 
 def test_business_time_is_at_most_calendar_time_and_all_of_it_when_always_open(spark, tmp_path):
-    slices = api.status_schedule_slices(spark, write_source(tmp_path, _random_tickets())).toArrow().to_pandas()
+    slices = api.status_schedule_slices(spark, write_source(tmp_path, random_tickets())).toArrow().to_pandas()
     assert slices.business_minutes.between(0, slices.calendar_minutes).all()
     always_open = slices[slices.schedule_id == ALWAYS_OPEN]
     assert len(always_open) and always_open.business_minutes.equals(always_open.calendar_minutes)
+
+
+def _overlapping_shifts(tmp_path) -> str:
+    """The random tickets, under shifts that are repeated, nested, chained, or reach over the ends of the week."""
+    tables = random_tickets()
+    tables[SCHEDULES] += [
+        *schedule_rows(1, "West", -5, [(1980, 2460), (2000, 2100), (2400, 3500), (9700, 10080)]),
+        *schedule_rows(3, "East", 12, [(0, 900), (1080, 1200), (1100, 9100)]),
+        *schedule_rows(ALWAYS_OPEN, "Plain", 0, [(0, 10080), (0, 1), (10079, 10080)]),
+    ]
+    return write_source(tmp_path, tables)
+
+
+@pytest.mark.parametrize("name", ["ticket_metrics_multi", "wait_times_single", "overlapping_shift_minutes"])
+def test_overlapping_shifts_can_be_summed_as_they_are_week_by_week(spark, tmp_path, name):
+    source = _overlapping_shifts(tmp_path)
+    desk = Helpdesk.from_files(spark, source).with_overlaps("sum")
+    assert_matches_definition(getattr(api, name)(spark, desk), name, source)
+
+
+def test_overlapping_shifts_are_refused_by_default_and_by_deadlines(spark, tmp_path):
+    desk = Helpdesk.from_files(spark, _overlapping_shifts(tmp_path))
+    merged = api.status_schedule_slices(spark, desk.with_overlaps("merge").known_before(at("2030-01-01")))
+    always_open = merged.where(F.col("schedule_id") == ALWAYS_OPEN).toArrow()
+    assert len(always_open) and always_open["business_minutes"].equals(always_open["calendar_minutes"])
+    for report, source in ((api.wait_times_multi, desk), (api.sla_breach_times, desk.with_overlaps("sum"))):
+        with pytest.raises(SchemaError, match="overlap"):
+            report(spark, source)

@@ -21,7 +21,7 @@ from deskmeter.operators.timeline import (
     running_max,
     running_sum,
 )
-from deskmeter.operators.weekly_hours import WeeklyHours
+from deskmeter.operators.weekly_hours import WeeklyHours, coverage_stretches
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import EVENT_TIMES
 from tests.comparison import frame, rows_of
@@ -112,6 +112,22 @@ def test_weekly_hours_agree_with_counting_minutes(spark):
     assert sorted(rows_of(hours.measure(spans, F.col("start"), {"open": F.col("length")}))) == expected
 
 
+def test_swept_shifts_count_each_minute_as_often_as_it_is_covered(spark):
+    week, chance = 12, random.Random(3)
+    shifts = [(n % 30, *sorted(chance.choices(range(week + 1), k=2))) for n in range(80)] + [(30, 5, 5), (30, 5, 5)]
+    expected = []
+    for schedule in range(31):
+        repeated = [(a + k * week, b + k * week) for of, a, b in shifts if of == schedule for k in range(5)]
+        for start in range(week + 1):
+            for end in range(start, start + 30):
+                shared = [min(b, end) - max(a, start) for a, b in repeated if a <= end and b >= start]
+                expected.append((schedule, start, end - start, sum(shared) if shared else None))
+
+    hours = WeeklyHours.of(coverage_stretches(frame(spark, shifts, "schedule_id long, opens long, closes long")), week, 99)
+    spans = frame(spark, [row[:3] for row in expected], "schedule_id long, start long, length long")
+    assert sorted(rows_of(hours.measure(spans, F.col("start"), {"open": F.col("length")}))) == expected
+
+
 @pytest.mark.parametrize(
     ("start", "seconds", "expected"),
     [

@@ -3,17 +3,22 @@
 import random
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from deskmeter import api
+from deskmeter.jobs.publish import register_tables
+from deskmeter.operators.burn_down import burn_down
 from deskmeter.operators.graph import expected_cost
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
+from deskmeter.operators.interval_join import intersect_intervals
 from deskmeter.operators.joins import BROADCAST_ROWS_SETTING
 from deskmeter.plans.sla.clocks import clock_targets
 from deskmeter.plans.sla.ledger import Ledger
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS, USERS
+from deskmeter.views.live import define_views, pin_as_of
 from tests.comparison import assert_matches_definition
 from tests.made_up import BUSY_TICKET, EXTRACT_TIME, add_delivery, at, awkward_calendars, schedule_rows, write_source
 from tests.task_metrics import measured_work
@@ -99,6 +104,47 @@ def test_moves_into_a_hub_are_spread(spark):
     _assert_evenly_spread(work)
 
 
+def _with_giant_key(session, count):
+    """Rows numbered `at`, of which every third has the key 0."""
+    at_ = F.col("id")
+    return session.range(count).select(F.when(at_ % 3 == 0, 0).otherwise(1 + at_ % 1009).alias("key"), at_.alias("at"))
+
+
+def test_a_giant_ledger_with_many_budgets_is_spread_and_equals_a_plain_loop(spark):
+    session = _unaided_session(spark)
+    ledger = _with_giant_key(session, 60_000).withColumn("amount", F.hash("at") % 10)
+    budgets = ledger.where("at % 10 = 0").select("key", F.col("at").alias("since"), (F.col("at") % 700).alias("budget"))
+    with measured_work(session) as work:
+        found = burn_down(ledger, ["key"], "at", budgets, fan_out=32).collect()
+    _assert_evenly_spread(work)
+    amounts = ledger.where("key = 0").toArrow().sort_by("at")["amount"].to_numpy()
+    for row in (row for row in found if row.key == 0):
+        reached = np.flatnonzero(amounts[row.since // 3 :].cumsum() >= row.budget)
+        assert row.exhausted_at == (row.since + 3 * reached[0] if len(reached) else None)
+
+
+def test_intervals_of_a_giant_key_are_spread_even_under_one_that_spans_them_all(spark):
+    session = _unaided_session(spark)
+    rows, start = _with_giant_key(session, 30_000), F.col("at")
+    left = rows.withColumn("until", F.when(start == 0, 10**9).otherwise(start + 7))
+    right = rows.select("key", start.alias("start"), (start + 4).alias("end"))
+    with measured_work(session) as work:
+        pairs = intersect_intervals(left, right, ["key"], ("at", "until"), ("start", "end")).toArrow()
+    _assert_evenly_spread(work)
+    # Each short span of the giant key meets four others, apart from the last two, and any other span only its twin.
+    assert len(pairs) == 10_000 + (4 * 9_999 - 3) + 20_000
+
+
+def test_live_views_spread_a_ticket_that_holds_a_third_of_the_rows(spark, tmp_path):
+    session, source = _unaided_session(spark), write_source(tmp_path, LOOKUPS | _busy_days(3, 3000))
+    define_views(session, register_tables(session, source), "live_busy")
+    pin_as_of(session, EXTRACT_TIME)
+    with measured_work(session) as work:
+        assert_matches_definition(session.table("live_busy.wait_times"), "wait_times_multi", source)
+        assert_matches_definition(session.table("live_busy.sla_metric_by_ticket"), "sla_metric_by_ticket", source)
+    _assert_evenly_spread(work)
+
+
 @pytest.mark.parametrize("name", [name for name in api.__all__ if name.startswith("stream_")])
 def test_rows_that_a_small_batch_reads_do_not_grow_with_the_history(spark, tmp_path, name):
     # At 360 turns a day the busy ticket's writes lie twelve minutes apart, so they do not chain into one storm.
