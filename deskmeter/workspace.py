@@ -47,15 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize_as_table(rows: DataFrame, compression: str | None = None, folders: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table: compressed, read by column, and of a size that the optimizer knows.
 
     Loops need this: a checkpoint inherits the size estimate of its plan, which every further join multiplies. The
-    table gets a new folder of its own, which is removed when the application, or `temporary_tables`, ends.
+    table gets a new folder of its own, which is removed when the application, or `temporary_tables`, ends. It has a
+    subfolder for each value of the column `folders`, which then comes last.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder, compression=compression)
+    rows.write.parquet(folder, partitionBy=folders, compression=compression)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     if (made := _tables_of_block.get()) is not None:
