@@ -1,98 +1,140 @@
 """Bloom filters that let most rows skip a shuffle.
 
-Every task sets bits for its own keys. The tasks' filters are merged segment by segment on the executors, and only the
-merged one is broadcast. A filter has no false negatives and never exceeds `spark.deskmeter.bloomBytes`. More keys than
-fit raise its false positives until it lets every row through, which costs a shuffle but never changes a result.
+A filter is sized for its keys, whatever their number, so it has no false negatives and about 0.5% false positives. It
+is cut by hash into shards of at most `spark.deskmeter.bloomBytes`, and a task only ever holds one shard. Keys travel to
+their shard as the 64 bits that say which bits they set.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmeter.llm.batches import Batches, map_batches
+from deskmeter.llm.batches import Batches, binary_array, binary_contents, map_batches, map_column, run_bounds
+from deskmeter.operators.hot_keys import shuffle_partitions
+from deskmeter.workspace import materialize_as_table
 
 BLOOM_BYTES_SETTING = "spark.deskmeter.bloomBytes"
 DEFAULT_BLOOM_BYTES = 64 << 20
 
-MightContain = Callable[[Column], Column]
-
-# All bits of a key lie in one 64-bit word. Four keys a word give 0.5% false positives, and 32 about 65%.
+# All bits of a key lie in one 64-bit word.
 _BITS_PER_KEY = 5
 _KEYS_PER_WORD = 4
-_KEYS_PER_USELESS_WORD = 32
-_SEGMENT_WORDS = 1 << 14
+
+# A shard that is broadcast is filled in segments, each by a task of its own.
+_SEGMENT_WORDS = 1 << 12
+_SCATTER = 0x9E3779B97F4A7C15
+
+
+def key_hash(value: Column) -> Column:
+    """The `hash` by which filters know a value. Equal values must have the same type."""
+    return F.xxhash64(value).alias("hash")
+
+
+def possible_repeats(hashes: DataFrame, count: int) -> DataFrame:
+    """The distinct values of `hash` that occur twice among `count` rows, and few others.
+
+    These are the ones that a filter of all the hashes before them seems to hold already.
+    """
+    shards = max(shuffle_partitions(hashes), math.ceil(_words_for(count) / _shard_words(hashes)))
+    sift = partial(_sift, words=math.ceil(_words_for(count) / shards))
+    return _per_part(hashes, shards, lambda _, chunks: sift(chunks), "hash long").distinct()
 
 
-def filter_of_values(rows: DataFrame, column: str, max_rows: int) -> MightContain:
-    """A test that holds for every value in a column of at most `max_rows` rows, and for few other values."""
-    return _build(rows, column, max_rows, "seen")
+def split_by_filter(rows: DataFrame, value: Column, hashes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `value` is surely not among `count` `hashes`, and those whose value may be. None is shuffled.
 
+    If the filter has several shards, the rows are first stored in a folder per shard.
+    """
+    spark, shard_words = rows.sparkSession, _shard_words(rows)
+    segment_words = min(_SEGMENT_WORDS, shard_words)
+    segments_per_shard = min(shard_words // segment_words, math.ceil(_words_for(count) / segment_words))
+    shards = math.ceil(_words_for(count) / (segments_per_shard * segment_words))
+    segment_count = shards * segments_per_shard
 
-def filter_of_repeats(rows: DataFrame, column: str, max_rows: int) -> MightContain:
-    """A test that holds for every value that a column of at most `max_rows` rows has twice, and for few others."""
-    return _build(rows, column, max_rows, "repeated")
+    segments = _per_part(hashes, segment_count, partial(_fill, words=segment_words), "number long, words binary")
+    segments = segments.withColumn("shard", F.expr(f"number div {segments_per_shard}"))
+    keyed = rows.select(F.struct("*").alias("row"), key_hash(value), F.lit(0).alias("shard"))
+    if shards > 1:
+        segment = map_column(spark, keyed["hash"], lambda keys: pa.array(_parts(keys.to_numpy(), segment_count)), "long")
+        keyed = materialize_as_table(keyed.withColumn("shard", F.floor(segment / segments_per_shard)), folders="shard")
+        segments = materialize_as_table(segments, folders="shard")
 
+    absent, flagged = [], []
+    for number in range(shards):
+        bits = np.zeros((segments_per_shard, segment_words), np.uint64)
+        for filled in segments.where(F.col("shard") == number).collect():
+            bits[filled.number % segments_per_shard] = np.frombuffer(filled.words, np.uint64)
+        probe = partial(_probe, shard=spark.sparkContext.broadcast(bits), segment_count=segment_count)
+        part, may_be_held = keyed.where(F.col("shard") == number), map_column(spark, F.col("hash"), probe, "boolean")
+        absent.append(part.where(~may_be_held).select("row.*"))
+        flagged.append(part.where(may_be_held).select("row.*"))
+    return reduce(DataFrame.union, absent), reduce(DataFrame.union, flagged)
 
-def _build(rows: DataFrame, column: str, max_rows: int, bits: str) -> MightContain:
-    spark = rows.sparkSession
-    max_words = int(spark.conf.get(BLOOM_BYTES_SETTING, str(DEFAULT_BLOOM_BYTES))) // 8
-    size = min(max_rows // _KEYS_PER_WORD + 1, max_words)
-    if max_rows >= size * _KEYS_PER_USELESS_WORD:
-        return lambda _: F.lit(True)
 
-    schema = "start long, seen binary, repeated binary"
-    segments = map_batches(rows.select(F.xxhash64(column)), partial(_fill, size=size), schema)
-    merged = segments.groupBy("start").applyInArrow(_merge, schema)
-    words = np.zeros(size, np.uint64)
-    for start, segment in merged.select("start", bits).collect():
-        words[start : start + _SEGMENT_WORDS] = np.frombuffer(segment, np.uint64)
-    shared = spark.sparkContext.broadcast(words)
+def _words_for(count: int) -> int:
+    return count // _KEYS_PER_WORD + 1
 
-    @F.arrow_udf("boolean")
-    def might_contain(hashes: pa.Array) -> pa.Array:
-        word, mask = _probes(hashes.to_numpy(), size)
-        return pa.array(shared.value[word] & mask == mask)
 
-    return lambda value: might_contain(F.xxhash64(value.cast(rows.schema[column].dataType)))
+def _shard_words(rows: DataFrame) -> int:
+    return max(1, int(rows.sparkSession.conf.get(BLOOM_BYTES_SETTING, str(DEFAULT_BLOOM_BYTES))) // 8)
 
 
-def _probes(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _parts(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of `count` parts of a filter each key belongs to, independently of its place there."""
+    return ((hashes.view(np.uint64) * np.uint64(_SCATTER) >> 32) % count).astype(np.int64)
+
+
+def _places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each key, from the upper half of its hash, and the bits in that word, from the lower half."""
     hashes = hashes.view(np.uint64)
     mask = np.zeros(len(hashes), np.uint64)
     for bit in range(_BITS_PER_KEY):
         mask |= np.uint64(1) << (hashes >> 6 * bit & 63)
-    return (hashes >> 32) % size, mask
+    return (hashes >> 32) % words, mask
+
+
+def _per_part(
+    hashes: DataFrame, parts: int, function: Callable[[int, Iterator[np.ndarray]], Batches], schema: str
+) -> DataFrame:
+    """Call `function` with the number of each part and its keys. A batch sends no key more than twice."""
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            keys, copies = np.unique(batch["hash"].to_numpy(), return_counts=True)
+            keys = np.append(keys, keys[copies > 1])
+            keys = keys[np.argsort(_parts(keys, parts))]
+            bounds = run_bounds(numbers := _parts(keys, parts))
+            yield pa.record_batch({"part": numbers[bounds[:-1]], "keys": binary_array(keys, bounds)})
+
+    def apply(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(part[0].as_py(), (binary_contents(batch["keys"], np.int64)[0] for batch in batches))
+
+    return map_batches(hashes.select("hash"), deal, "part long, keys binary").groupBy("part").applyInArrow(apply, schema)
 
 
-def _fill(batches: Batches, size: int) -> Batches:
-    seen, repeated = np.zeros((2, size), np.uint64)
-    for batch in batches:
-        hashes, counts = np.unique(batch[0].to_numpy(), return_counts=True)
-        word, mask = _probes(hashes, size)
-        again = (counts > 1) | (seen[word] & mask == mask)
-        np.bitwise_or.at(repeated, word[again], mask[again])
+def _sift(chunks: Iterator[np.ndarray], words: int) -> Batches:
+    seen = np.zeros(words, np.uint64)
+    for chunk in chunks:
+        keys, copies = np.unique(chunk, return_counts=True)
+        word, mask = _places(keys, words)
+        yield pa.record_batch({"hash": keys[(copies > 1) | (seen[word] & mask == mask)]})
         np.bitwise_or.at(seen, word, mask)
-    for start in range(0, size, _SEGMENT_WORDS):
-        part = slice(start, start + _SEGMENT_WORDS)
-        if seen[part].any():
-            yield _segment(start, seen[part], repeated[part])
 
 
-def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the tasks' versions of one segment. Bits that two tasks have set may belong to a repeated key."""
-    seen = repeated = np.uint64(0)
-    for batch in batches:
-        for segment in batch.to_pylist():
-            also_seen = np.frombuffer(segment["seen"], np.uint64)
-            repeated = repeated | np.frombuffer(segment["repeated"], np.uint64) | (seen & also_seen)
-            seen = seen | also_seen
-    yield _segment(key[0].as_py(), seen, repeated)
+def _fill(number: int, chunks: Iterator[np.ndarray], words: int) -> Batches:
+    bits = np.zeros(words, np.uint64)
+    for chunk in chunks:
+        np.bitwise_or.at(bits, *_places(chunk, words))
+    yield pa.record_batch({"number": [number], "words": [bits.tobytes()]})
 
 
-def _segment(start: int, seen: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "seen": [seen.tobytes()], "repeated": [repeated.tobytes()]})
+def _probe(hashes: pa.Array, shard: Broadcast, segment_count: int) -> pa.Array:
+    keys, (segments, words) = hashes.to_numpy(), shard.value.shape
+    word, mask = _places(keys, words)
+    return pa.array(shard.value[_parts(keys, segment_count) % segments, word] & mask == mask)

@@ -7,7 +7,7 @@ second, only the rows that it flags are shuffled; all others are known to be uni
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmeter.llm.bloom import filter_of_repeats, filter_of_values
+from deskmeter.llm.bloom import key_hash, possible_repeats, split_by_filter
 from deskmeter.llm.corpus import whole_text
 from deskmeter.operators.joins import lookup_join
 from deskmeter.operators.ranking import first_per_key
@@ -21,7 +21,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     and a null doc_id ranks below all others. Rows that repeat both id and text are one document. No documents give no
     rows.
     """
-    unique, suspects, count = _split_by_filter(docs)
+    unique, suspects, count = _sift(docs)
     suspects = suspects.distinct()
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
@@ -37,23 +37,24 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that `find_exact_copies` keeps, each once. The texts of unique documents are not shuffled.
 
-    Suspects are confirmed by their digests first. The filter that picks the texts to shuffle thus has to hold only the
-    true copies, and keeps working in a corpus so large that the first filter flags most of it.
+    Suspects are confirmed by their digests first, so that the filter which picks the texts holds only true copies.
     """
-    _, suspects, count = _split_by_filter(docs)
+    _, suspects, count = _sift(docs)
     repeated = suspects.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    copies, count = materialize_and_count(lookup_join(suspects, repeated, "digest", count).select("doc_id"))
-    is_suspect = filter_of_values(copies, "doc_id", count)(F.col("doc_id"))
-    contested = docs.where(is_suspect).select(F.struct("*").alias("document"), _digest())
+    own_hash = key_hash(F.col("doc_id"))
+    copies, count = materialize_and_count(lookup_join(suspects, repeated, "digest", count).select(own_hash))
+    unique, contested = split_by_filter(docs, F.col("doc_id"), copies, count)
+    contested = contested.select(F.struct("*").alias("document"), _digest())
     winners = first_per_key(contested, ["digest"], [F.col("document.doc_id").desc_nulls_last()])
-    return docs.where(~is_suspect).union(winners.select("document.*"))
+    return unique.union(winners.select("document.*"))
 
 
-def _split_by_filter(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _sift(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The (doc_id, digest) rows that are surely unique, those that may not be, and how many of these there are."""
     digests, count = materialize_and_count(docs.select("doc_id", _digest()))
-    may_repeat = filter_of_repeats(digests, "digest", count)(F.col("digest"))
-    return digests.where(~may_repeat), *materialize_and_count(digests.where(may_repeat))
+    repeats, count = materialize_and_count(possible_repeats(digests.select(key_hash(F.col("digest"))), count))
+    unique, suspects = split_by_filter(digests, F.col("digest"), repeats, count)
+    return unique, *materialize_and_count(suspects)
 
 
 def _digest() -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from deskmeter.llm.batches import Batches, as_matrix, map_groups, map_values
-from deskmeter.llm.bloom import filter_of_values
+from deskmeter.llm.bloom import key_hash, split_by_filter
 from deskmeter.llm.chosen_path import leaf_members
 from deskmeter.llm.classes import copy_links, first_ids, smallest_connected, with_components
 from deskmeter.llm.confirming import confirmed_links
@@ -96,11 +96,16 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     with temporary_tables():
         found = find_near_copies(docs, similarity).where(~F.col("kept") | (F.col("n_rows") > 1))
         contested, count = materialize_and_measure(found.select("doc_id", "kept"), F.count("*"), materialize)
-    is_suspect = F.col("doc_id").isNotNull() & filter_of_values(contested, "doc_id", count)(F.col("doc_id"))
-    suspects = docs.where(is_suspect).select("doc_id", F.struct("*").alias("document"))
+    uncontested, suspects = _split_by_id(docs.where(F.col("doc_id").isNotNull()), contested, count)
+    suspects = suspects.select("doc_id", F.struct("*").alias("document"))
     staying = suspects.join(broadcast_if_small(contested.where(~F.col("kept")), count), "doc_id", "left_anti")
     cleared = first_per_key(staying, ["doc_id"], ["document.text"])
-    return docs.where(~is_suspect).union(cleared.select("document.*"))
+    return uncontested.union(docs.where(F.col("doc_id").isNull())).union(cleared.select("document.*"))
+
+
+def _split_by_id(docs: DataFrame, listed: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    doc_id = F.col("doc_id").cast("long")
+    return split_by_filter(docs, doc_id, listed.select(key_hash(doc_id)), count)
 
 
 def _sketch(text: bytes, width: int) -> tuple[int, str, bytes, bytes]:
@@ -169,13 +174,9 @@ def _without_subsets(members: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    is_member = filter_of_values(members, "doc_id", count)
-    texts = (
-        docs.where(is_member(F.col("doc_id")))
-        .select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        .join(members.select("doc_id").distinct(), "doc_id")
-        .distinct()
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    _, suspects = _split_by_id(texts, members, count)
+    texts = suspects.join(members.select("doc_id").distinct(), "doc_id").distinct()
     width = similarity.shingle_words
     shingles = map_values(docs.sparkSession, F.col("text"), lambda text: shingle_set(text, width).tobytes(), "binary")
     return materialize_as_table(texts.select("doc_id", shingles.alias("hashes")))

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from deskmeter.llm.bloom import BLOOM_BYTES_SETTING, filter_of_repeats
+from deskmeter.llm.bloom import BLOOM_BYTES_SETTING, key_hash, possible_repeats, split_by_filter
 from deskmeter.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from deskmeter.workspace import materialize_and_count
 from tests.comparison import rows_of
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.task_metrics import measured_work
@@ -25,7 +26,7 @@ def _brute_force(rows):
             yield doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("filter_bytes", [1 << 20, 128, 8], ids=["roomy", "crowded", "useless"])
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 128, 32], ids=["one_shard", "two_shards", "many_shards"])
 def test_odd_rows_and_a_large_group_at_any_filter_size(spark_at_scale, filter_bytes):
     session = spark_at_scale.newSession()
     session.conf.set(BLOOM_BYTES_SETTING, filter_bytes)
@@ -37,11 +38,15 @@ def test_odd_rows_and_a_large_group_at_any_filter_size(spark_at_scale, filter_by
     assert Counter(row[0] for row in rows_of(remaining)) == Counter(row[0] for row in expected if row[3])
 
 
-def test_filter_flags_all_repeats_across_tasks_and_few_others(spark):
-    values = spark.range(0, 200_000, numPartitions=7).union(spark.range(0, 200_000, 100, numPartitions=2))
-    flagged = values.where(filter_of_repeats(values, "id", 202_000)(F.col("id")))
-    repeated, others = flagged.agg(F.count_if(F.col("id") % 100 == 0), F.count_if(F.col("id") % 100 != 0)).first()
-    assert repeated == 4000 and others < 3000
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1024], ids=["one_shard", "keys_for_400_shards"])
+def test_filter_flags_all_repeats_across_tasks_and_few_others(spark, shard_bytes):
+    session, value = spark.newSession(), F.col("id")
+    session.conf.set(BLOOM_BYTES_SETTING, shard_bytes)
+    values = session.range(0, 200_000, numPartitions=7).union(session.range(0, 200_000, 100, numPartitions=2))
+    repeats, count = materialize_and_count(possible_repeats(values.select(key_hash(value)), 202_000))
+    passed, flagged = split_by_filter(values, value, repeats, count)
+    repeated, others = flagged.agg(F.count_if(value % 100 == 0), F.count_if(value % 100 != 0)).first()
+    assert repeated == 4000 and others < 3000 and passed.count() == 202_000 - repeated - others
 
 
 def test_few_unique_texts_are_shuffled_when_the_corpus_outgrows_the_filter(spark):
