@@ -3,61 +3,102 @@
 # What a licence allows, from the most to the least restrictive.
 CATEGORIES = ("non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain")
 
+# How a normalised sentence begins if it was an SPDX tag or a "License:" line, and what stands for a denied grant in it.
+TAG = "spdx license identifier "
+NO_GRANT = "nogrant "
+
 _UNDER = (
-    r"(?<!not )(?<!never )(?:licensed|released|distributed|available|published|provided|covered|governed) "
-    r"(?:under|by) (?:the terms of )?(?:the |a |an )?"
+    r"(?:(?:licensed|released|distributed|available|published|provided|offered|shared|this file to you) under"
+    r"|(?:covered|governed) by|subject to|under(?= the terms of)) (?:the terms of )?"
 )
-_GNU_GRANT = rf"(?:{_UNDER}|redistribute it and or modify it under the terms of the )"
-_PUBLISHER = r"(?: as published by the free software foundation)?(?: either)?"
-_GPL = r"(?:gnu general public license|(?:gnu )?gpl)"
-_LGPL = r"(?:gnu (?:lesser|library) general public license|(?:gnu )?lgpl)"
-_AGPL = r"(?:gnu affero general public license|(?:gnu )?agpl)"
-_VERSION = r" ?(?:version |v ?)?"
+DENIED_GRANT = rf"\b(?:not|never|no longer|cannot|[a-z]+n t) (?:[a-z]+ ){{0,2}}?{_UNDER}"
+
+# A permissive name must follow the grant directly, or an "and" or "or" after it. For other names, anywhere after will do.
+_NEXT = r"(?:.{1,200}? (?:and|or) (?:under )?)?(?:either |both )?(?:the |an? )?"
+_DATED_TITLE = r"(?=[a-z ]{1,40} version [0-9 ]{1,8}(?:january|february|june|november) [0-9]{4})"
+_GRANTS = rf"(?:(?:{_UNDER}|{TAG}){_NEXT}|{_DATED_TITLE})"
+_BINDS = rf"(?:(?:{_UNDER}|{TAG}).{{0,200}}?\b|{_DATED_TITLE})"
+
+_GPL = r"(?:(?<!lesser |library |affero )general public license|gpl)"
+_LGPL = r"(?:(?:lesser|library) general public license|lgpl)"
+_AGPL = r"(?:affero general public license|agpl)"
+_MPL = r"(?:mozilla public license|mpl)"
+_VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _CC_BY = r"(?:cc by|creative commons attribution)"
-_NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv(?:ative)?s)", r" (?:sa|share ?alike)"
-_TAG = "spdx license identifier "
+_NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv(?:ative)?s?)", r" (?:sa|share ?alike)"
+_KNOWN = r"(?:mit|isc|bsd|apache|mozilla|mpl|gnu|[al]?gpl(?:v[0-9])?|cc by|cc0|creative|unlicense|later|any later|at your)\b"
+
+
+def _short_name(name: str) -> str:
+    """A name that is also a word or an institution needs the word "license", a tag, or a plain grant that it ends."""
+    return (
+        rf"{_GRANTS}{name}(?: open source| software)? licenses?|{TAG}{_NEXT}{name}"
+        rf"|(?:licensed|released|distributed) under {_NEXT}{name}(?=$| and | or )"
+        rf"|^(?:the )?{name} license(?: {name})?(?=$| copyright)"
+    )
+
 
 # The known sentences: an identifier, and the phrase of the public licence text or notice that marks it. Phrases are
 # patterns over a normalised sentence, which is in lower case and has one space for each run of other characters.
 SENTENCES = {
     "Copyright": r"copyright (?:c )?[12][0-9]{3}",
     "RightsReserved": r"all rights reserved",
-    "MitName": rf"(?:{_UNDER}|{_TAG})mit",
+    "MitName": _short_name("mit"),
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MitCondition": r"the above copyright notice and this permission notice shall be included in all copies",
-    "IscName": rf"(?:{_UNDER}|{_TAG})isc",
+    "IscName": _short_name("isc"),
     "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "AsIs": r"software is provided (?:by [a-z ]{1,80} )?as is",
-    "Bsd2Name": rf"(?:{_UNDER}|{_TAG})(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "Bsd3Name": rf"(?:{_UNDER}|{_TAG})(?:bsd 3 clause|3 clause bsd|new bsd)",
+    "Bsd2Name": rf"{_GRANTS}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "Bsd3Name": rf"{_GRANTS}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain the above copyright notice",
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": r"all advertising materials mentioning features or use of this software must display",
     "BsdEndorsement": r"be used to endorse or promote products derived from this software",
-    "Apache2Name": rf"(?:{_UNDER}|{_TAG}|this file to you under the )apache(?: software)?(?: license)?{_VERSION}2",
+    "Apache2Name": rf"{_GRANTS}apache(?: software)?(?: license)?{_VERSION}2",
     "ApacheCopy": r"you may obtain a copy of the license at https? www apache org licenses license 2",
     "ApacheAsIs": r"distributed under the license is distributed on an as is basis",
-    "Mpl2Name": rf"(?:{_UNDER}|{_TAG}|subject to the terms of the )(?:mozilla public license|mpl){_VERSION}2",
-    "Gpl2Name": rf"(?:{_GNU_GRANT}|{_TAG}){_GPL}{_PUBLISHER}{_VERSION}2",
-    "Gpl3Name": rf"(?:{_GNU_GRANT}|{_TAG}){_GPL}{_PUBLISHER}{_VERSION}3",
-    "GplName": rf"{_GNU_GRANT}{_GPL}(?!{_PUBLISHER}{_VERSION}[23])",
-    "Lgpl21Name": rf"(?:{_GNU_GRANT}|{_TAG}){_LGPL}{_PUBLISHER}{_VERSION}2 1",
-    "Lgpl3Name": rf"(?:{_GNU_GRANT}|{_TAG}){_LGPL}{_PUBLISHER}{_VERSION}3",
-    "Agpl3Name": rf"(?:{_GNU_GRANT}|{_TAG}){_AGPL}{_PUBLISHER}{_VERSION}3",
+    "Mpl2Name": rf"(?:{_BINDS}|^){_MPL}{_VERSION}2",
+    "MplName": rf"{_BINDS}{_MPL}(?!{_VERSION}2)",
+    "Gpl2Name": rf"{_BINDS}{_GPL}{_VERSION}2",
+    "Gpl3Name": rf"{_BINDS}{_GPL}{_VERSION}3",
+    "GplName": rf"{_BINDS}{_GPL}(?!{_VERSION}[23]\b)(?:v[0-9])?",
+    "Lgpl21Name": rf"{_BINDS}{_LGPL}{_VERSION}2 1",
+    "Lgpl3Name": rf"{_BINDS}{_LGPL}{_VERSION}3",
+    "LgplName": rf"{_BINDS}{_LGPL}(?!{_VERSION}(?:2 1|3)\b)(?:v[0-9])?",
+    "Agpl3Name": rf"{_BINDS}{_AGPL}{_VERSION}3",
+    "AgplName": rf"{_BINDS}{_AGPL}(?!{_VERSION}3\b)(?:v[0-9])?",
     "OrLater": r"or (?:at your option )?any later version|(?:[al]?gpl)?v?[0-3] or later",
     "GnuNoWarranty": r"is distributed in the hope that it will be useful but without any warranty",
-    "CcByName": rf"(?:{_UNDER}|{_TAG}){_CC_BY}(?!(?:{_NC}|{_ND}|{_SA})\b)",
-    "CcBySaName": rf"(?:{_UNDER}|{_TAG}){_CC_BY}{_SA}",
-    "CcByNdName": rf"(?:{_UNDER}|{_TAG}){_CC_BY}{_ND}",
-    "CcByNcName": rf"(?:{_UNDER}|{_TAG}){_CC_BY}{_NC}(?!(?:{_ND}|{_SA})\b)",
-    "CcByNcSaName": rf"(?:{_UNDER}|{_TAG}){_CC_BY}{_NC}{_SA}",
-    "CcByNcNdName": rf"(?:{_UNDER}|{_TAG}){_CC_BY}{_NC}{_ND}",
-    "Cc0Name": rf"(?:{_UNDER}|{_TAG})(?:cc0|creative commons (?:cc0|zero))",
+    "GnuVerbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "CcByName": rf"{_GRANTS}{_CC_BY}(?!(?:{_NC}|{_ND}|{_SA})\b)",
+    "CcBySaName": rf"{_BINDS}{_CC_BY}{_SA}",
+    "CcByNdName": rf"{_BINDS}{_CC_BY}{_ND}",
+    "CcByNcName": rf"{_BINDS}{_CC_BY}{_NC}(?!(?:{_ND}|{_SA})\b)",
+    "CcByNcSaName": rf"{_BINDS}{_CC_BY}{_NC}{_SA}",
+    "CcByNcNdName": rf"{_BINDS}{_CC_BY}{_NC}{_ND}",
+    "Cc0Name": rf"{_GRANTS}(?:cc0|creative commons (?:cc0|zero))",
+    "UnlicenseName": rf"{_GRANTS}unlicense",
     "UnlicenseGrant": r"this is free and unencumbered software released into the public domain",
     "UnlicenseUse": r"anyone is free to copy modify publish use compile sell or distribute this software",
+    "Denied": rf"{NO_GRANT}.{{0,60}}?\b(?:licenses?|{_KNOWN})",
+    "UnknownTerm": (
+        rf"{TAG}(?:.{{1,200}}? (?:and|or) )?(?:the )?+(?!{_KNOWN})[a-z0-9]+"
+        rf"|licensed under .{{1,200}}? (?:and|or) (?:under )?+(?:the )?+(?!{_KNOWN})(?:[a-z0-9]+ ){{1,4}}license"
+    ),
+    "Unresolved": (
+        rf"licensed under|(?:{_GPL}|{_LGPL}|{_AGPL})(?:v[0-9])?|mozilla public license|{_CC_BY}(?:{_NC}|{_ND}|{_SA})"
+    ),
+    "Mention": (
+        rf"{TAG.strip()}|{_UNDER}(?:[a-z0-9]+ ){{2,7}}license|(?:mit|isc|bsd|apache) licensed?|creative commons|cc by|cc0"
+    ),
 }
 
+# What stands for a sentence only if no licence is named in it, and what casts doubt on the permissive licences of a text.
+VAGUE = ("Unresolved", "Mention")
+DOUBTS = ("Denied", "UnknownTerm", "Unresolved", "GnuVerbatim")
+
 # Licence, category and the sentences that must follow one another; "?" marks an optional one. Rules are tried from the
 # top and use up the sentences that they match, so a longer form stands before the shorter ones that it contains.
 RULES = (
@@ -74,10 +115,12 @@ RULES = (
     ("Apache-2.0", "permissive", "Apache2Name ApacheCopy? ApacheAsIs?"),
     ("Apache-2.0", "permissive", "ApacheCopy ApacheAsIs"),
     ("MPL-2.0", "weak_copyleft", "Mpl2Name"),
+    ("MPL", "weak_copyleft", "MplName"),
     ("LGPL-2.1-or-later", "weak_copyleft", "Lgpl21Name OrLater GnuNoWarranty?"),
     ("LGPL-2.1", "weak_copyleft", "Lgpl21Name GnuNoWarranty?"),
     ("LGPL-3.0-or-later", "weak_copyleft", "Lgpl3Name OrLater GnuNoWarranty?"),
     ("LGPL-3.0", "weak_copyleft", "Lgpl3Name GnuNoWarranty?"),
+    ("LGPL", "weak_copyleft", "LgplName GnuNoWarranty?"),
     ("GPL-2.0-or-later", "copyleft", "Gpl2Name OrLater GnuNoWarranty?"),
     ("GPL-2.0", "copyleft", "Gpl2Name GnuNoWarranty?"),
     ("GPL-3.0-or-later", "copyleft", "Gpl3Name OrLater GnuNoWarranty?"),
@@ -85,6 +128,7 @@ RULES = (
     ("GPL", "copyleft", "GplName GnuNoWarranty?"),
     ("AGPL-3.0-or-later", "copyleft", "Agpl3Name OrLater GnuNoWarranty?"),
     ("AGPL-3.0", "copyleft", "Agpl3Name GnuNoWarranty?"),
+    ("AGPL", "copyleft", "AgplName GnuNoWarranty?"),
     ("CC-BY", "permissive", "CcByName"),
     ("CC-BY-SA", "copyleft", "CcBySaName"),
     ("CC-BY-ND", "no_derivatives", "CcByNdName"),
@@ -93,10 +137,11 @@ RULES = (
     ("CC-BY-NC-ND", "non_commercial", "CcByNcNdName"),
     ("CC0-1.0", "public_domain", "Cc0Name"),
     ("Unlicense", "public_domain", "UnlicenseGrant UnlicenseUse?"),
+    ("Unlicense", "public_domain", "UnlicenseName"),
 )
 
 # Every known sentence has one of these words in it, so texts and sentences without any need no closer look.
 KEYWORDS = (
     r"(?<![a-z])(?:apache|bsd|cc0|cc[^a-z]+by|commons|copyright|[al]?gpl|isc\b|licen[cs]|mit\b|mpl|permission"
-    r"|redistribut|reserved|software|warranty)"
+    r"|redistribut|reserved|software|unlicense|warranty)"
 )

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.llm.corpus import whole_text
-from deskmeter.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES
+from deskmeter.llm.license_rules import CATEGORIES, DENIED_GRANT, DOUBTS, KEYWORDS, NO_GRANT, RULES, SENTENCES, TAG, VAGUE
 
 # A sentence ends at its stop or at a line without words. Other line breaks do not end it, since notices are wrapped.
 _SENTENCE_BREAK = r"(?<!\bv)[.!?](?=\s)|\n[^a-z0-9\n]*+\n"
 _OTHER = "_"
 
+# An SPDX tag or a "License:" line, which is a sentence of its own.
+_LABELLED_LINE = r"""(?:(?<![^\n.!?])[^a-z0-9\n]{0,40}licen[cs]es?["']? ?[:=]|spdx-license-identifier:)\s*+([^\n]*)"""
+
 # Between two sentences of a rule there may be this many unknown ones, such as headings and the numbers of a list.
 _GAP = rf"(?: {_OTHER}){{0,3}}"
 
@@ -22,13 +25,16 @@ _GAP = rf"(?: {_OTHER}){{0,3}}"
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """For every row: doc_id, the known `sentences` in order, the distinct `licenses` in order, and a `category`.
 
-    The category is that of the most restrictive licence. Without a licence it is 'proprietary' if rights are reserved,
+    The category is that of the most restrictive licence. It is 'unknown' in place of a permissive one if the text also
+    denies a grant or has a licence that is not resolved. Without a licence it is 'proprietary' if rights are reserved,
     'unknown' if there are known sentences that complete no rule, and else 'none', as for null and empty texts. Long
     texts are scanned whole. Rows are independent, so null ids and repeated rows are passed on and no rows give none.
+    Other columns are ignored.
     """
     text = F.lower(whole_text())
-    sentences = F.split(F.when(text.rlike(KEYWORDS), text).otherwise(""), _SENTENCE_BREAK)
-    identifiers = F.flatten(F.transform(F.transform(sentences, _normalized), _identifiers))
+    tagged = F.regexp_replace(text, _LABELLED_LINE, f"\n\n{TAG}$1\n\n")
+    sentences = F.split(F.when(text.rlike(KEYWORDS), tagged).otherwise(""), _SENTENCE_BREAK)
+    identifiers = F.flatten(F.transform(F.transform(F.transform(sentences, _normalized), _identifiers), _most_telling))
     found = docs.select("doc_id", identifiers.alias("identifiers")).select(
         "doc_id", F.array_remove("identifiers", _OTHER).alias("sentences"), _licenses("identifiers").alias("licenses")
     )
@@ -38,22 +44,28 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 def _normalized(sentence: Column) -> Column:
     """The sentence without punctuation, comment marks and line breaks; null if it cannot be a known one."""
     words = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
-    return F.when(sentence.rlike(KEYWORDS), F.replace(words, F.lit("licenc"), F.lit("licens")))
+    words = F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), DENIED_GRANT, NO_GRANT)
+    return F.when(sentence.rlike(KEYWORDS), words)
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The known sentences by position. There can be several, as in a header whose lines have no stops."""
-    positions = F.array(
-        *(
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{phrase})\b")).alias("at"), F.lit(name).alias("id"))
-            for name, phrase in SENTENCES.items()
-        )
-    )
-    known = F.sort_array(F.filter(positions, lambda match: match["at"] > 0))["id"]
+    """The known sentences by where they end. There can be several, as in a header whose lines have no stops."""
+
+    def end_of(phrase: str) -> Column:
+        pattern = F.lit(rf"\b(?:{phrase})\b")
+        return F.length(F.regexp_substr(sentence, pattern)) + F.regexp_instr(sentence, pattern)
+
+    ends = F.array(*(F.struct(end_of(phrase).alias("at"), F.lit(name).alias("id")) for name, phrase in SENTENCES.items()))
+    known = F.sort_array(F.filter(ends, lambda match: match["at"].isNotNull()))["id"]
     joined = F.when(sentence.isNotNull(), F.array_join(known, " ")).otherwise("")
     return F.split(F.regexp_replace(joined, "^$", _OTHER), " ")
 
 
+def _most_telling(identifiers: Column) -> Column:
+    names_a_license = F.exists(identifiers, lambda identifier: identifier.endswith("Name"))
+    return F.when(names_a_license, F.array_except(identifiers, F.lit(list(VAGUE)))).otherwise(identifiers)
+
+
 def _licenses(identifiers: str) -> Column:
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "))
     for name, _, steps in RULES:
@@ -68,12 +80,15 @@ def _rule_pattern(steps: str) -> str:
 
 
 def _category(sentences: str, licenses: str) -> Column:
-    by_license = (
+    by_license = [
         F.when(F.arrays_overlap(licenses, F.lit([name for name, kind, _ in RULES if kind == category])), category)
         for category in CATEGORIES
-    )
+    ]
+    restrictive = CATEGORIES.index("permissive")
     return F.coalesce(
-        *by_license,
+        *by_license[:restrictive],
+        F.when((F.size(licenses) > 0) & F.arrays_overlap(sentences, F.lit(list(DOUBTS))), "unknown"),
+        *by_license[restrictive:],
         F.when(F.array_contains(sentences, "RightsReserved"), "proprietary"),
         F.when(F.size(sentences) > 0, "unknown").otherwise("none"),
     )

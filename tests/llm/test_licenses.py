@@ -1,10 +1,12 @@
 """Licence notices. The texts are the public notices, around invented names."""
 
+import random
 from collections import Counter
 
 import pytest
+import regex
 
-from deskmeter.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from deskmeter.llm.license_rules import CATEGORIES, DENIED_GRANT, NO_GRANT, RULES, SENTENCES, TAG, VAGUE
 from deskmeter.llm.licenses import scan_licenses
 from tests.comparison import rows_of
 from tests.llm.made_up import documents, odd_rows, prose
@@ -50,7 +52,26 @@ CASES = {
         "non_commercial",
     ),
     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence.": (["CC-BY-SA"], "copyleft"),
-    "This is not licensed under the MIT License.": ([], "none"),
+    "This is not licensed under the MIT License.": ([], "unknown"),
+    "This isn't licensed under the MIT License.": ([], "unknown"),
+    "It may not be distributed under the terms of the Apache License 2.0.": ([], "unknown"),
+    "Published by the MIT Press. All rights reserved.": ([], "proprietary"),
+    "Funding was provided by MIT. Tuition is covered by MIT. Released under MIT supervision.": ([], "none"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0"], "copyleft"),
+    "SPDX-License-Identifier: (Apache-2.0 OR MIT)\nint one and two": (["Apache-2.0", "MIT"], "permissive"),
+    "SPDX-License-Identifier: MIT AND LicenseRef-Own": (["MIT"], "unknown"),
+    "Dual licensed under the MIT and LGPLv2 licenses.": (["MIT", "LGPL"], "weak_copyleft"),
+    "Licensed under the MIT License and the Nobody Research License.": (["MIT"], "unknown"),
+    "Licensed under the Nobody Research License.": ([], "unknown"),
+    "Released under MIT. Some parts are GPLv2.": (["MIT"], "unknown"),
+    "License: CC BY-NC 4.0": (["CC-BY-NC"], "non_commercial"),
+    "Name: demo\nLicense: MIT\nAuthor: Ada Nobody": (["MIT"], "permissive"),
+    "The MIT License (MIT)\n\n" + MIT_GRANT + MIT_CONDITION: (["MIT"], "permissive"),
+    "Licensed under the GNU Affero General Public License.": (["AGPL"], "copyleft"),
+    "Released under the LGPL.": (["LGPL"], "weak_copyleft"),
+    "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nEveryone is permitted to copy and distribute verbatim "
+    "copies\nof this license document, but changing it is not allowed.": (["GPL-3.0"], "copyleft"),
+    "Apache License\nVersion 2.0, January 2004\n\nHow to apply the Apache License.": (["Apache-2.0"], "permissive"),
     "Er kam mit einer Lizenz. A driving licence is no permission.": ([], "none"),
     "All rights reserved.": ([], "proprietary"),
     prose(1, 100_000) + "\nReleased under CC0.": (["CC0-1.0"], "public_domain"),
@@ -70,6 +91,45 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def _plain_identifiers(text):
+    """The identifiers of every sentence, with None for an unknown one, and without the shortcut of the keywords."""
+    text = regex.sub(r"(?m)(?:(?:^|(?<=[.!?]))[^\w\n]*license:|spdx-license-identifier:)\s*(.*)", rf"\n\n{TAG}\1\n\n", text)
+    for sentence in regex.split(r"(?<!\bv)[.!?](?=\s)|\n[^a-z0-9\n]*\n", text):
+        words = " ".join(regex.findall("[a-z0-9]+", sentence)).replace("licenc", "licens")
+        words = regex.sub(DENIED_GRANT, NO_GRANT, words)
+        matches = {name: regex.search(rf"\b(?:{phrase})\b", words) for name, phrase in SENTENCES.items()}
+        found = [name for _, name in sorted((match.end(), name) for name, match in matches.items() if match)]
+        is_named = any(name.endswith("Name") for name in found)
+        yield from [name for name in found if not (is_named and name in VAGUE)] or [None]
+
+
+def _plain_licenses(sequence):
+    for name, _, rule in RULES:
+        first, *steps = rule.split()
+        for start in range(len(sequence)):
+            end = start + 1 if sequence[start : start + 1] == [first] else None
+            for step in steps:
+                ahead = [(n, known) for n, known in enumerate(sequence[end : end + 4]) if known] if end else []
+                if ahead and ahead[0][1] == step.rstrip("?"):
+                    end += ahead[0][0] + 1
+                elif not step.endswith("?"):
+                    end = None
+            if end:
+                sequence[start:end] = [f"={name}"]
+    return list(dict.fromkeys(entry[1:] for entry in sequence if entry and entry.startswith("=")))
+
+
+def test_random_mixes_of_notices_and_decoys_equal_a_plain_recogniser(spark):
+    chance, parts = random.Random(1), [text for text in CASES if len(text) < 2000]
+    mixes = [chance.choices(parts, k=chance.randint(2, 4)) for _ in range(150)]
+    texts = [chance.choice(["\n\n", "\n\nOther words.\n", " "]).join(mix) for mix in mixes]
+    for number, sentences, licenses, category in rows_of(scan_licenses(documents(spark, list(enumerate(texts))))):
+        identifiers = list(_plain_identifiers(texts[number].lower()))
+        assert (sentences, licenses) == (list(filter(None, identifiers)), _plain_licenses(identifiers))
+        if {CASES[part][1] for part in mixes[number]} & set(CATEGORIES[:4]):
+            assert category not in ("permissive", "public_domain", "none")
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_every_row_is_answered(spark, rows):
     found = rows_of(scan_licenses(documents(spark, rows)).select("doc_id", "category"))
