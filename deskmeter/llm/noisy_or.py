@@ -1,4 +1,8 @@
-"""Multiple-instance logistic regression: a bag is positive if any of its instances is, and only bags have labels."""
+"""Multiple-instance logistic regression: a bag is positive if any of its instances is, and only bags have labels.
+
+Chances are combined as hazards, -log(1 - chance), which add up. An instance's hazard is what its features add to that of
+an instance without any, so a bag does not become positive by its size. What no feature explains is one leak per bag.
+"""
 
 from dataclasses import dataclass
 
@@ -22,12 +26,12 @@ class Bags:
     features: np.ndarray
 
     def logits(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """The log-odds that each instance is positive."""
+        """For each instance, `bias` plus the weights of its features."""
         return bias + np.bincount(self.instances, weights[self.features], len(self.bag_of))
 
-    def hazards(self, logits: np.ndarray) -> np.ndarray:
-        """For each bag, -log of the chance that none of its instances is positive."""
-        return np.bincount(self.bag_of, np.logaddexp(0, logits), self.count)
+    def totals(self, per_instance: np.ndarray) -> np.ndarray:
+        """The sum over each bag's instances."""
+        return np.bincount(self.bag_of, per_instance, self.count)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -35,35 +39,41 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def noisy_or(hazards: np.ndarray) -> np.ndarray:
-    """The chance that at least one instance of a bag is positive."""
-    return -np.expm1(-hazards.astype(np.float64))
+def hazards(logits: np.ndarray, bias: float) -> np.ndarray:
+    """The hazard of each instance, which is 0 without a feature."""
+    return np.logaddexp(0, logits) - np.logaddexp(0, bias)
+
+
+def chance(hazard: np.ndarray) -> np.ndarray:
+    """Hazards as probabilities. That of a sum of hazards is the noisy-or of the parts."""
+    return -np.expm1(-hazard.astype(np.float64))
+
+
+def gradient(bags: Bags, labels: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """The gradient of the labels' negative log-likelihood. The parameters are the weights, the bias and log(leak)."""
+    weights, bias, leak = parameters[:-2], parameters[-2], np.exp(parameters[-1])
+    logits = bags.logits(weights, bias)
+    by_hazard = 1 - labels / np.maximum(chance(leak + bags.totals(hazards(logits, bias))), 1e-12)
+    by_logit = by_hazard[bags.bag_of] * sigmoid(logits)
+    by_bias = by_logit.sum() - by_hazard[bags.bag_of].sum() * sigmoid(bias)
+    return np.append(np.bincount(bags.features, by_logit[bags.instances], len(weights)), [by_bias, by_hazard.sum() * leak])
 
 
 def fit(
-    bags: Bags, blank: np.ndarray, labels: np.ndarray, feature_count: int, penalty: float
-) -> tuple[np.ndarray, float]:
-    """The weights and bias that make the bags' labels likeliest, less `penalty` times the sum of the weights.
+    bags: Bags, labels: np.ndarray, feature_count: int, penalty: float, first_bias: float
+) -> tuple[np.ndarray, float, float]:
+    """The weights, bias and leak that make the bags' labels likeliest, less `penalty` times the sum of the weights.
 
-    `blank` counts the further instances of each bag that have no feature. Weights stay at or above 0, so that harmless
-    features cannot outweigh telling ones. The search is gradient descent with momentum and a step size per weight.
+    Instances without a feature may be left out. Weights stay at or above 0, so that harmless features cannot outweigh
+    telling ones. The search is gradient descent with momentum and a step size per weight.
     """
-    # The bias is the last parameter. It starts where every instance is equally to blame for the positive bags.
-    parameters = np.zeros(feature_count + 1)
-    parameters[-1] = np.log((labels.sum() + 0.5) / (len(bags.bag_of) + blank.sum() + 1))
-    velocity, scale = np.zeros((2, feature_count + 1))
+    parameters = np.append(np.zeros(feature_count), [first_bias, first_bias])
+    penalties = np.append(np.full(feature_count, penalty), [0, 0])
+    velocity, scale = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
-        weights, bias = parameters[:-1], parameters[-1]
-        logits = bags.logits(weights, bias)
-        hazards = bags.hazards(logits) + blank * np.logaddexp(0, bias)
-        by_hazard = 1 - labels / np.maximum(noisy_or(hazards), 1e-12)
-        by_logit = by_hazard[bags.bag_of] * sigmoid(logits)
-        gradient = np.append(
-            np.bincount(bags.features, by_logit[bags.instances], feature_count) + penalty,
-            by_logit.sum() + by_hazard @ blank * sigmoid(bias),
-        )
-        velocity += (1 - _MOMENTUM) * (gradient - velocity)
-        scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
+        slope = gradient(bags, labels, parameters) + penalties
+        velocity += (1 - _MOMENTUM) * (slope - velocity)
+        scale += (1 - _SCALE_MEMORY) * (slope**2 - scale)
         parameters -= _STEP_SIZE * velocity / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + _DAMPING)
-        np.maximum(weights, 0, out=weights)
-    return parameters[:-1], float(parameters[-1])
+        np.maximum(parameters[:-2], 0, out=parameters[:-2])
+    return parameters[:-2], float(parameters[-2]), float(np.exp(parameters[-1]))

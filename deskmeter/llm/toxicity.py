@@ -2,7 +2,7 @@
 
 A logistic model scores each sentence, and a document is toxic if any of its sentences is: its score is their noisy-or.
 The model is trained from labels of whole documents, yet it can then point at the offending sentences, and one bad
-sentence is not diluted by a long document around it.
+sentence is not diluted by a long document around it. Nor do harmless sentences add up, however many there are.
 
 Training reads a bounded sample. Spark finds the features that are markedly more frequent in its toxic documents, and
 only the sentences that have one reach the calling program, as numbers. Scoring happens in the scan.
@@ -29,29 +29,34 @@ DEFAULT_THRESHOLD = 0.7
 # The likelihood-ratio statistic that a feature needs to enter the model; chance gives this to one feature in a hundred.
 _MIN_EVIDENCE = 6.63
 
+# A sentence with a lower chance of being toxic is harmless and does not enter its document's score.
+HARMLESS_BELOW = 0.01
+
 _SCORES = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 _BAG = "struct<sentence_count: long, found: array<struct<sentence: long, feature: long>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence is toxic are `bias` plus the `weights` of the `features` that it has."""
+    """The `weights` of the `features` of a sentence, and the `bias` and `leak` of `noisy_or`."""
 
     features: pa.Array
     weights: np.ndarray
     bias: float
+    leak: float
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.3) -> DataFrame:
         """For every row: doc_id, `score`, and the (start, end, score) of the `offending` sentences, in code points.
 
-        The score depends on the whole text and on nothing else; it is 0 for a null or empty one. Rows are independent,
-        so null ids and repeated rows are passed on and no rows give none.
+        The score depends on the whole text and on nothing else. It is 0 for a null or empty one, and the same for any
+        number of harmless sentences. Rows are independent, so null ids and repeated rows are passed on and no rows give
+        none. Other columns are ignored.
         """
         scores = self._scores(docs.sparkSession, sentence_threshold)
         return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """The documents that score below `threshold`."""
+        """The rows, with all their columns, whose `score` is below `threshold`. Null and empty texts therefore stay."""
         return docs.where(self._scores(docs.sparkSession, 1.0)["score"] < threshold)
 
     def _scores(self, spark: SparkSession, sentence_threshold: float) -> Column:
@@ -60,14 +65,16 @@ class ToxicityModel:
     def _score_texts(self, texts: pa.Array, least: float) -> pa.Array:
         sentences = Sentences(texts)
         bags = sentences.bags(self.features)
-        logits = bags.logits(self.weights, self.bias)
-        chances = noisy_or.sigmoid(logits)
+        hazards = noisy_or.hazards(bags.logits(self.weights, self.bias), self.bias)
+        chances = noisy_or.chance(hazards)
+        leaks = self.leak * (pc.binary_length(texts).to_numpy() > 0)
+        scores = noisy_or.chance(leaks + bags.totals(hazards * (chances >= HARMLESS_BELOW)))
         offending = np.flatnonzero(chances >= least)
         starts = sentences.starts()[offending].astype(np.int64)
         lengths = pc.utf8_length(pc.utf8_rtrim_whitespace(sentences.texts.take(offending))).to_numpy()
         spans = pa.StructArray.from_arrays([starts, starts + lengths, chances[offending]], ["start", "end", "score"])
         located = _lists_by_document(spans, bags.bag_of[offending], bags.count)
-        return pa.StructArray.from_arrays([noisy_or.noisy_or(bags.hazards(logits)), located], ["score", "offending"])
+        return pa.StructArray.from_arrays([scores, located], ["score", "offending"])
 
 
 def train_toxicity(
@@ -89,15 +96,16 @@ def train_toxicity(
     table = sample.select("draw", "toxic", bag.alias("bag")).toArrow().sort_by("draw").flatten()
     toxic = table["toxic"].to_numpy()
     if not toxic.any():
-        return ToxicityModel(features, np.zeros(len(features)), -np.inf)
+        return ToxicityModel(features, np.zeros(len(features)), 0.0, 0.0)
 
     found = table["bag.found"].combine_chunks()
     sentence, feature = (found.values.field(name).to_numpy() for name in ("sentence", "feature"))
     keys, instances = np.unique(found.value_parent_indices().to_numpy() << 32 | sentence, return_inverse=True)
     bags = noisy_or.Bags(len(toxic), keys >> 32, instances, feature)
-    blank = table["bag.sentence_count"].to_numpy() - np.bincount(bags.bag_of, minlength=bags.count)
-    weights, bias = noisy_or.fit(bags, blank, toxic, len(features), penalty)
-    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias)
+    # The search starts where every sentence is equally to blame for the toxic documents.
+    first_bias = np.log((toxic.sum() + 0.5) / (pc.sum(table["bag.sentence_count"]).as_py() + 1))
+    weights, bias, leak = noisy_or.fit(bags, toxic, len(features), penalty, first_bias)
+    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias, leak)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:

@@ -1,14 +1,18 @@
 """Toxicity: accuracy on held-out labels, and what the noisy-or promises. The insults are invented words."""
 
+import math
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from deskmeter.llm import noisy_or
 from deskmeter.llm.reports import toxicity_scores
-from deskmeter.llm.toxicity import train_toxicity
+from deskmeter.llm.toxicity import HARMLESS_BELOW, train_toxicity
 from tests.comparison import frame, rows_of
 from tests.llm.made_up import documents, odd_rows, prose
 
@@ -40,7 +44,7 @@ def test_document_labels_teach_which_sentence_offends(spark):
 
     parts = ["w1 w2.", "A gronky one.", "And w3."]
     scores = dict(row[:2] for row in rows_of(model.score(documents(spark, [*enumerate(parts), (9, " ".join(parts))]))))
-    assert 1 - scores[9] == pytest.approx((1 - scores[0]) * (1 - scores[1]) * (1 - scores[2]))
+    assert 1 - scores[9] == pytest.approx(math.prod(1 - scores[part] for part in range(3)) * math.exp(2 * model.leak))
 
     docs = documents(spark, [*odd_rows(), (50, "gronk")])
     remaining = model.drop_toxic(docs)
@@ -50,6 +54,44 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert not rows_of(model.score(documents(spark, [])))
 
 
+def _plain_score(model, text):
+    weights, harmless = dict(zip(model.features.to_pylist(), model.weights)), math.exp(-model.leak)
+    for sentence in re.split(r"[.!?\n]", text.lower()):
+        words = set(re.findall(r"\w+", sentence))
+        features = words | {f"{word[:length]}-" for word in words for length in range(4, min(len(word), 7) + 1)}
+        odds = math.exp(model.bias + sum(weights.get(feature, 0) for feature in features))
+        toxic = 1 - (1 + math.exp(model.bias)) / (1 + odds)
+        harmless *= 1 - toxic * (toxic >= HARMLESS_BELOW)
+    return 1 - harmless
+
+
+def test_scores_equal_a_plain_scorer_and_do_not_grow_with_harmless_sentences(spark):
+    docs, labels = _labelled(spark)
+    model, harmless = train_toxicity(docs, labels), "The sky is blue. " * 50_000
+    texts = ["The sky is blue.", harmless * 2, f"{harmless}You gronk. {harmless}"]
+    texts += [row.text for row in docs.where("doc_id >= 100").collect()]
+    scored = sorted(rows_of(model.score(documents(spark, list(enumerate(texts))))))
+    assert [row[1] for row in scored] == pytest.approx([_plain_score(model, text) for text in texts])
+    assert scored[0][1] == scored[1][1] < 0.1 and scored[2][1] > 0.7
+    assert [texts[2][span.start : span.end] for span in scored[2][2]] == ["You gronk."]
+
+
+def test_the_gradient_equals_a_numeric_one():
+    chance = np.random.default_rng(1)
+    has_feature, bag_of, labels = chance.random((30, 5)) < 0.3, chance.integers(8, size=30), chance.integers(2, size=9)
+
+    def loss(parameters):
+        *weights, bias, log_leak = parameters
+        harmless = (1 + np.exp(bias)) / (1 + np.exp(bias + has_feature @ weights))
+        clean = np.exp(-np.exp(log_leak)) * np.array([harmless[bag_of == bag].prod() for bag in range(9)])
+        return -np.log(np.where(labels, 1 - clean, clean)).sum()
+
+    point = np.append(3 * chance.random(5), [-2, -3])
+    numeric = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    bags = noisy_or.Bags(9, bag_of, *np.nonzero(has_feature))
+    assert noisy_or.gradient(bags, labels, point) == pytest.approx(numeric, abs=1e-6)
+
+
 @pytest.mark.parametrize("bound", [{"max_documents": 0}, {"max_bytes": 10}], ids=["documents", "bytes"])
 def test_with_an_empty_sample_every_score_is_zero(spark, bound):
     docs, labels = _labelled(spark)
