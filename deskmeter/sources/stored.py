@@ -16,7 +16,7 @@ from deskmeter.sources.commits import Commit, CommitLog
 _MAX_LAYERS = 8
 
 # Small pages let a filter on a sorted column skip all but a few rows of a file.
-_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
+_PAGE_ROWS = {"parquet.page.row.count.limit": "500"}
 
 
 class StoredTable:

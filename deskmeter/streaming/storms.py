@@ -1,6 +1,6 @@
 """Bursts of writes on one ticket, such as two automations that undo each other's changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import MINUTE, day_of, plus_seconds, to_seconds
@@ -14,9 +14,7 @@ from deskmeter.workspace import materialize
 
 _MAX_GAP = 10 * MINUTE
 _MIN_CHANGES = 10
-
-# A burst that is too small to be stored, with the gap that links it to a new change, lasts less than this.
-_UNSTORED_REACH = _MIN_CHANGES * _MAX_GAP
+_TICKET_DAY = ["ticket_id", "day"]
 
 
 def stream_update_storms(
@@ -24,47 +22,51 @@ def stream_update_storms(
 ) -> DataFrame:
     """Keep the bursts of ten or more changes to a ticket with at most ten minutes between them.
 
-    A batch reworks only the days around its changes and those of the stored bursts that they may extend or join.
+    Bursts are stored in fragments of at most a day. A batch rereads only the changes of the days that it falls into,
+    and chains the fragments of its tickets anew, so an endless burst costs it one row per day.
     """
     job = StreamJob(spark, source, "update_storms", store, pace)
-    changes, storms = job.daily_log("changes", "updated"), job.ticket_table("storms", ["ticket_id", "burst_start"])
-    ticket_day = ["ticket_id", "day"]
+    changes, fragments = job.daily_log("changes", "updated"), job.ticket_table("fragments", _TICKET_DAY)
+    storms = job.table("storms", ["ticket_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
         new = changes.add_unseen(batch, number)
-        if not storms.exists:
-            storms.replace(_storms(_in_bursts(new)))
-            return
-        days = _days(new, plus_seconds("updated", -_UNSTORED_REACH), plus_seconds("updated", _UNSTORED_REACH))
-        days = days.select(*ticket_day).distinct()
-        stored = TouchedTickets.of(new).rows_in(storms)
-        near = _days(stored, "burst_start", "burst_end").join(days, ticket_day, "left_semi").drop("day")
-        days = materialize(days.union(_days(near.distinct(), "burst_start", "burst_end").select(*ticket_day)))
-        rows = materialize(_in_bursts(changes.matching(days, ticket_day, "day")))
-        # Only the bursts with a new change are sure to lie wholly within these days.
-        bursts = ["ticket_id", "burst_start"]
-        grown = rows.join(new, ["ticket_id", "updated"], "left_semi").select(*bursts).distinct()
-        members = rows.join(grown, bursts, "left_semi")
-        storms.merge(_storms(members), remove=members.select("ticket_id", F.col("updated").alias("burst_start")))
+        fragments.merge(_fragments(materialize(changes.matching(new, _TICKET_DAY, "day"))))
+        storms.merge(_storms(materialize(TouchedTickets.of(new).rows_in(fragments))))
 
     return job.run(job.read(HISTORY).select(*CHANGE_COLUMNS, day_of("updated").alias("day")), apply, storms)
 
 
-def _days(rows: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
-    return rows.withColumn("day", F.explode(F.sequence(day_of(start), day_of(end))))
+def _chained(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return with_span_start(rows, start, end, find_hot_keys(rows, "ticket_id", to_seconds(start)), _MAX_GAP)
 
 
-def _in_bursts(changes: DataFrame) -> DataFrame:
-    busy = find_hot_keys(changes, "ticket_id", to_seconds("updated"))
-    return with_span_start(changes, "updated", "updated", busy, _MAX_GAP).withColumnRenamed("span_start", "burst_start")
+def _fragments(changes: DataFrame) -> DataFrame:
+    """The parts of bursts within a day, apart from those that are small and too far from midnight to continue."""
+    day = F.col("day")
+    may_continue = (day_of(plus_seconds("start", -_MAX_GAP)) < day) | (day_of(plus_seconds("end", _MAX_GAP)) > day)
+    return (
+        _chained(changes, "updated", "updated")
+        .groupBy(*_TICKET_DAY, "span_start")
+        .agg(
+            F.min("updated").alias("start"),
+            F.max("updated").alias("end"),
+            F.count("*").alias("changes"),
+            F.collect_set("user_id").alias("users"),
+        )
+        .where((F.col("changes") >= _MIN_CHANGES) | may_continue)
+        .drop("span_start")
+    )
 
 
-def _storms(in_bursts: DataFrame) -> DataFrame:
+def _storms(fragments: DataFrame) -> DataFrame:
     return (
-        in_bursts.groupBy("ticket_id", "burst_start")
+        _chained(fragments, "start", "end")
+        .select("*", F.posexplode_outer("users").alias("nth", "user_id"))
+        .groupBy("ticket_id", F.col("span_start").alias("burst_start"))
         .agg(
-            F.max("updated").alias("burst_end"),
-            F.count("*").alias("change_count"),
+            F.max("end").alias("burst_end"),
+            F.sum(F.when(F.col("nth") > 0, 0).otherwise(F.col("changes"))).alias("change_count"),
             F.count_distinct("user_id").alias("user_count"),
         )
         .where(F.col("change_count") >= _MIN_CHANGES)

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmeter.operators.joins import lookup_join
 from deskmeter.sources.stored import KeyedTable
-from deskmeter.workspace import materialize_and_measure
+from deskmeter.workspace import materialize_and_count
 
-_MAX_RANGES = 64
+# Up to this many tickets are sought one by one. More share ranges, which reads more pages but changes no result.
+_MAX_RANGES = 2048
 
 
 @dataclass(frozen=True)
 class TouchedTickets:
-    """The `count` distinct `ids` of some tickets, and a few id ranges `around` them for Parquet to seek."""
+    """The `count` distinct `ids` of some tickets, and the id ranges `around` them for Parquet to seek."""
 
     ids: DataFrame
     count: int
@@ -27,14 +29,12 @@ class TouchedTickets:
     def of(cls, rows: DataFrame) -> TouchedTickets:
         """The tickets that `rows` belong to."""
         ticket = F.col("ticket_id")
-        ids, (count, low, high) = materialize_and_measure(
-            rows.select(ticket).distinct(), F.array(F.count("*"), F.min(ticket), F.max(ticket))
-        )
-        if not count:
-            return cls(ids, 0, F.lit(False))
-        part = F.floor(ticket / ((high - low + 1) / _MAX_RANGES))
-        ranges = ids.groupBy(part).agg(F.min(ticket), F.max(ticket)).collect()
-        return cls(ids, count, _any_of([ticket.between(first, last) for _, first, last in ranges]))
+        ids, count = materialize_and_count(rows.select(ticket).distinct())
+        if count <= _MAX_RANGES:
+            ranges = [(number, number) for (number,) in ids.collect()]
+        else:
+            ranges = _ranges_between_widest_gaps(ids)
+        return cls(ids, count, F.expr(_within(sorted(ranges))) if count else F.lit(False))
 
     def rows_in(self, table: KeyedTable) -> DataFrame:
         """Their rows in a table that is sorted by ticket."""
@@ -45,6 +45,17 @@ class TouchedTickets:
         return rows.unionByName(self.rows_in(table).select(*rows.columns)) if table.exists else rows
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+def _ranges_between_widest_gaps(ids: DataFrame) -> list[tuple[int, int]]:
+    """Each task looks for gaps within its own stretch of the ids."""
+    ticket = F.col("ticket_id")
+    stretches = ids.repartitionByRange(ticket).withColumn("stretch", F.spark_partition_id())
+    gaps = stretches.select(F.lag(ticket).over(Window.partitionBy("stretch").orderBy(ticket)).alias("before"), ticket)
+    widest = gaps.dropna().orderBy(F.col("before").cast("double") - ticket).take(_MAX_RANGES - 1)
+    ends = sorted([*ids.agg(F.min(ticket), F.max(ticket)).first(), *chain.from_iterable(widest)])
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def _within(ranges: Sequence[tuple[int, int]]) -> str:
+    """A condition that is nested like a binary search, so that a row is tested against few of the sorted ranges."""
+    span, half = f"ticket_id >= {ranges[0][0]} AND ticket_id <= {ranges[-1][1]}", len(ranges) // 2
+    return f"{span} AND ({_within(ranges[:half])} OR {_within(ranges[half:])})" if half else span

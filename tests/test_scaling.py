@@ -18,6 +18,8 @@ from deskmeter.plans.sla.clocks import clock_targets
 from deskmeter.plans.sla.ledger import Ledger
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS, USERS
+from deskmeter.sources.stored import KeyedTable
+from deskmeter.streaming.touched import TouchedTickets
 from deskmeter.views.live import define_views, pin_as_of
 from tests.comparison import assert_matches_definition
 from tests.made_up import BUSY_TICKET, EXTRACT_TIME, add_delivery, at, awkward_calendars, schedule_rows, write_source
@@ -139,15 +141,20 @@ def test_live_views_spread_a_ticket_that_holds_a_third_of_the_rows(spark, tmp_pa
     session, source = _unaided_session(spark), write_source(tmp_path, LOOKUPS | _busy_days(3, 3000))
     define_views(session, register_tables(session, source), "live_busy")
     pin_as_of(session, EXTRACT_TIME)
+    # Views leave broadcasts to Spark's own size check, which only the schedules and policies are to pass.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 4096)
     with measured_work(session) as work:
         assert_matches_definition(session.table("live_busy.wait_times"), "wait_times_multi", source)
         assert_matches_definition(session.table("live_busy.sla_metric_by_ticket"), "sla_metric_by_ticket", source)
     _assert_evenly_spread(work)
 
 
-@pytest.mark.parametrize("name", [name for name in api.__all__ if name.startswith("stream_")])
-def test_rows_that_a_small_batch_reads_do_not_grow_with_the_history(spark, tmp_path, name):
-    # At 360 turns a day the busy ticket's writes lie twelve minutes apart, so they do not chain into one storm.
+# At 360 turns a day the busy ticket's writes lie twelve minutes apart. At 720 they chain into one endless storm.
+@pytest.mark.parametrize(
+    ("name", "turns_per_day"),
+    [*((name, 360) for name in api.__all__ if name.startswith("stream_")), ("stream_update_storms", 720)],
+)
+def test_rows_that_a_small_batch_reads_do_not_grow_with_the_history(spark, tmp_path, name, turns_per_day):
     late, read = START + timedelta(hours=12, seconds=1), {}
     batch = {
         HISTORY: [(ticket, field, "hold", late, 2, late) for ticket in range(1, 5) for field in ("status", "priority")],
@@ -156,7 +163,7 @@ def test_rows_that_a_small_batch_reads_do_not_grow_with_the_history(spark, tmp_p
     }
     for days in (30, 60):
         folder = tmp_path / str(days)
-        getattr(api, name)(spark, add_delivery(folder, LOOKUPS | _busy_days(days, 360)), str(folder))
+        getattr(api, name)(spark, add_delivery(folder, LOOKUPS | _busy_days(days, turns_per_day)), str(folder))
         with measured_work(spark) as work:
             result = getattr(api, name)(spark, add_delivery(folder, batch), str(folder))
         read[days] = work.input_rows
@@ -164,6 +171,19 @@ def test_rows_that_a_small_batch_reads_do_not_grow_with_the_history(spark, tmp_p
     assert_matches_definition(result, name, str(folder))
 
 
+@pytest.mark.parametrize("recent", [0, 3000], ids=["scattered", "scattered_beside_many_recent"])
+def test_rows_read_for_scattered_tickets_do_not_grow_with_the_store(spark, tmp_path, recent):
+    read = {}
+    for size in (1_500_000, 3_000_000):
+        table = KeyedTable(spark, str(tmp_path / str(size)), ["ticket_id"], sorted_by="ticket_id")
+        table.replace(spark.range(size).toDF("ticket_id"))
+        ids = spark.range(recent, size, size // 500).union(spark.range(recent)).toDF("ticket_id")
+        with measured_work(spark) as work:
+            assert sorted(TouchedTickets.of(ids).rows_in(table).collect()) == sorted(ids.collect())
+        read[size] = work.input_rows
+    assert read[3_000_000] < 1.15 * read[1_500_000] < 500_000
+
+
 @pytest.mark.parametrize("resumed", [[], [("open", at("2024-02-01"))]], ids=["open_pause", "ended_pause"])
 def test_a_year_long_pause_on_a_four_hour_schedule_unfolds_few_weeks(spark, tmp_path, resumed):
     start = at("2023-01-02 08:00")
