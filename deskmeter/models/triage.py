@@ -19,9 +19,8 @@ from deskmeter.sources.schemas import HISTORY
 from deskmeter.vocabulary import STATE_FIELDS
 from deskmeter.workspace import materialize
 
-# Every word is hashed to a feature. With this many features per word, up to the most, few words share one.
+# Every word is hashed to a feature. With this many features per word, few words share one.
 _FEATURES_PER_WORD = 8
-_MOST_FEATURES = 1 << 20
 
 
 def group_routing(
@@ -30,8 +29,13 @@ def group_routing(
     store: str | None = None,
     training_end: datetime | None = None,
     refit: bool = True,
+    max_features: int = 1 << 20,
 ) -> DataFrame:
-    """The group that subject and channel suggest for each ticket since `training_end`, beside its actual first one."""
+    """The group that subject and channel suggest for each ticket since `training_end`, beside its actual first one.
+
+    `max_features` bounds the model, which has that many numbers per group. Every word counts, but beyond an eighth of
+    that many words, more of them share a feature.
+    """
     training_end = run_dates.get("training_end", training_end)
     desk = open_helpdesk(spark, source)
     first_groups = first_per_key(field_writes(desk[HISTORY], "group_id").dropna(), ["ticket_id"], ["at", "group_id"])
@@ -45,7 +49,7 @@ def group_routing(
     groups = StringIndexer(inputCol="taught_group", outputCol="label")
     training = examples.where(is_training).withColumnRenamed("actual_group", "taught_group")
     word_count = training.select(F.explode("traits").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    features = min(_FEATURES_PER_WORD * word_count + 1, _MOST_FEATURES)
+    features = min(_FEATURES_PER_WORD * word_count + 1, max_features)
     hashed_words = HashingTF(inputCol="traits", outputCol="features", numFeatures=features)
     stages = [groups, hashed_words, NaiveBayes(smoothing=0.1)]
     model = stored_model("group_routing", stages, training, store, refit)
