@@ -1,3 +1,3 @@
 """Helpdesk ticket and service-level analytics on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -1,18 +1,20 @@
-"""The command line: `publish` the metric tables, `run` any one report or job, or `list` them all."""
+"""The command line: `publish` the metric tables, define them as `views`, `run` any report or job, or `list` all."""
 
 import argparse
 import inspect
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from deskmeter import api
+from deskmeter.functions.times import in_utc
 from deskmeter.jobs.publish import publish_all_metrics
 from deskmeter.session import build_session
 from deskmeter.sources.catalog import DEFAULT_SCHEMA
 from deskmeter.sources.schemas import SchemaError
 from deskmeter.streaming.job import Pace
+from deskmeter.views.live import define_views
 from deskmeter.vocabulary import ScheduleMode
 
 
@@ -30,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deskmeter", description="Helpdesk ticket and service-level analytics.")
     commands = parser.add_subparsers(required=True)
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder that holds <table>.parquet for each source table")
+    shared.add_argument("--source", required=True, help="folder with <table>.parquet for each table, or catalog:<schema>")
 
     publish = commands.add_parser("publish", parents=[shared], help="build, store and publish the metric tables")
     publish.add_argument("--schema", default=DEFAULT_SCHEMA, help="catalog schema for the views")
@@ -39,6 +41,12 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--store", help="folder for the tables; by default one under spark.checkpoint.dir")
     publish.set_defaults(command=_publish)
 
+    views = commands.add_parser("views", help="define the metric tables as live views, and the time rules as functions")
+    views.add_argument("--source-schema", required=True, help="catalog schema that holds the source tables")
+    views.add_argument("--schema", required=True, help="catalog schema for the views and functions")
+    views.add_argument("--mode", type=ScheduleMode, choices=list(ScheduleMode), default=ScheduleMode.MULTIPLE)
+    views.set_defaults(command=_views)
+
     run = commands.add_parser("run", parents=[shared], help="run one report or job")
     run.add_argument("report", choices=api.__all__, metavar="report")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
@@ -51,8 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _utc_time(text: str) -> datetime:
     """Parse an ISO date or time. One without an offset is UTC."""
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return in_utc(datetime.fromisoformat(text))
 
 
 def _flag(text: str) -> bool:
@@ -67,6 +74,10 @@ def _publish(options: argparse.Namespace) -> None:
     counts.show(truncate=False)
 
 
+def _views(options: argparse.Namespace) -> None:
+    print(*define_views(build_session(), options.source_schema, options.schema, options.mode), sep="\n")
+
+
 def _run(options: argparse.Namespace) -> None:
     report = getattr(api, options.report)
     parameters = dict(_parameter(report, setting) for setting in options.set)

@@ -19,7 +19,7 @@ from deskmeter.plans.metrics.waits import measured_waits, status_totals
 from deskmeter.plans.sla.breaches import response_time_targets
 from deskmeter.plans.sla.clocks import clock_targets
 from deskmeter.sources.catalog import DEFAULT_SCHEMA, create_schema, publish_folder
-from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk, table_path
+from deskmeter.sources.helpdesk import Helpdesk, Source, is_folder, open_helpdesk, table_path
 from deskmeter.sources.schemas import (
     ASSIGNMENTS,
     COMMENTS,
@@ -191,8 +191,9 @@ def _checked_tables(desk: Helpdesk, needed: set[str]) -> list[str]:
 
 def _source_state(spark: SparkSession, source: Source, tables: Sequence[str]) -> str:
     """A checksum that changes with the source: of the file listing for a folder, and else of the rows."""
-    if isinstance(source, Helpdesk):
-        hashes = reduce(DataFrame.union, (source[table].select(F.xxhash64("*")) for table in tables))
+    if not is_folder(source):
+        desk = open_helpdesk(spark, source)
+        hashes = reduce(DataFrame.union, (desk[table].select(F.xxhash64("*")) for table in tables))
     else:
         files = spark.read.load([table_path(source, table) for table in tables], "binaryFile", recursiveFileLookup=True)
         hashes = files.select(F.xxhash64("path", "length", "modificationTime"))

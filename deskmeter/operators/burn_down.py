@@ -86,7 +86,7 @@ def burn_down(
 def countdown(
     starts: DataFrame, pauses: DataFrame, keys: Sequence[str], at: str, seconds: Column, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add to `starts` the instant `due_at`, to the microsecond, at which `seconds` have passed outside its key's pauses.
+    """Add to `starts` the microsecond, `due_at`, at which `seconds` have passed outside its key's pauses.
 
     `pauses` come from `pause_sessions`, and `seconds` is positive. `due_at` is null if an open pause intervenes, and
     `pause_count` counts the pauses that halt the countdown for some time. Both are null for a start with a null key,
@@ -119,7 +119,8 @@ def countdown(
     )
     burned = burn_down(ledger, keys, "pause_time", budgets, "_ran", "_budget", "_since", hot)
     due_at = from_microseconds(to_microseconds("exhausted_at") - F.col("overdrawn"))
-    dated = F.col("_start").withField("due_at", due_at).withField("pause_count", F.col("_halts") + F.col("entries_passed"))
+    pause_count = F.col("_halts") + F.col("entries_passed")
+    dated = F.col("_start").withField("due_at", due_at).withField("pause_count", pause_count)
     return burned.select(dated.alias("_start")).select("_start.*")
 
 

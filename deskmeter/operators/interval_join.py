@@ -33,10 +33,10 @@ def intersect_intervals(
 ) -> DataFrame:
     """One row for each pair of rows with equal keys whose spans [start, end) share some time.
 
-    It has the columns of both, whose names must differ apart from the keys, and `overlap_start` and `overlap_end`. Spans
-    are timestamps, dates or numbers, and `bin_widths` rise in seconds or in the unit of the numbers; they affect only
-    speed. Spans that merely touch, are empty or have a null end match nothing, nor do null keys. Repeated rows each
-    match. Without `hot`, both inputs are read once more to find the keys that must be split.
+    It has the columns of both, whose names must differ apart from the keys, and `overlap_start` and `overlap_end`.
+    Spans are timestamps, dates or numbers, and `bin_widths` rise in seconds or in the unit of the numbers; they affect
+    only speed. Spans that merely touch, are empty or have a null end match nothing, nor do null keys. Repeated rows
+    each match. Without `hot`, both inputs are read once more to find the keys that must be split.
     """
     added = [name for name in right.columns if name not in keys]
     if clashing := sorted(set(added) & set(left.columns)):

@@ -22,8 +22,8 @@ def pause_sessions(
     """The distinct pauses of each key, as the keys, `pause_time` and `resume_time`, which is null for an open pause.
 
     A pause runs from a row that meets `paused` to the next that does not and, if `resume` is given, meets that. A null
-    condition is not met. Rows are ordered by `at`, then by the columns in `ties` with nulls first, and then pausing rows
-    last. Pauses of length 0 are kept. Rows with a null key or time are ignored, and repeated rows change nothing.
+    condition is not met. Rows are ordered by `at`, then by the columns in `ties` with nulls first, and then pausing
+    rows last. Pauses of length 0 are kept. Rows with a null key or time are ignored, and repeated rows change nothing.
     """
     paused = paused.eqNullSafe(True)
     counted = timeline.where(none_null(*keys, at) & (F.lit(True) if resume is None else paused | resume))
@@ -39,8 +39,8 @@ def sessions_by_rule(timeline: Timeline, label: str, rules: Mapping[str, Column]
     for number, (name, paused) in enumerate(rules.items()):
         was_paused, resumes = f"_was_paused_{number}", f"_resumes_{number}"
         scans |= {was_paused: previous(paused), resumes: following(F.when(~paused, at))}
-        begins = paused & ~F.col(was_paused).eqNullSafe(True)
-        sessions.append(F.struct(F.lit(name).alias(label), begins.alias("_begins"), F.col(resumes).alias("resume_time")))
+        begins = (paused & ~F.col(was_paused).eqNullSafe(True)).alias("_begins")
+        sessions.append(F.struct(F.lit(name).alias(label), begins, F.col(resumes).alias("resume_time")))
     return (
         timeline.scan(**scans)
         .rows()

@@ -120,7 +120,8 @@ def latest_before(
     if clashing := sorted(set(added) & set(left.columns)):
         raise ValueError(f"both sides have the columns {clashing}")
     right, can_match = right.where(none_null(*keys, created)), none_null(*keys, at)
-    offers = right.select(*keys, F.col(created).alias("_at"), F.struct([created] if keep_ties else added).alias("_right"))
+    carried = F.struct([created] if keep_ties else added)
+    offers = right.select(*keys, F.col(created).alias("_at"), carried.alias("_right"))
     asks = left.where(can_match).select(*keys, F.col(at).alias("_at"), F.struct("*").alias("_left"))
     timeline = Timeline.of_any(combine(asks, offers), keys, ["_at", "_right"], hot).distinct()
     scanned = timeline.scan(_right=latest(F.col("_right"))).rows()

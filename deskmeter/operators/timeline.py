@@ -154,7 +154,7 @@ class Timeline:
 
     @classmethod
     def of_any(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Timeline:
-        """Like `of`, for an `order` that a timestamp, date or number leads. Without `hot`, it looks for the hot keys."""
+        """Like `of`, for an `order` that a timestamp, date or number leads. Without `hot`, it finds the hot keys."""
         position = position_of(rows, order[0])
         return cls.of(rows, keys, order, find_hot_keys(rows, keys, position) if hot is None else hot, position)
 

@@ -57,7 +57,8 @@ def _backlog_changes(desk: Helpdesk, as_of: datetime) -> DataFrame:
     stays = (
         stretches(writes, desk.busy_tickets(HISTORY), plus_seconds(instant(as_of), 1))
         .where(F.col("status.value").isin(*UNSOLVED))
-        .select(or_none_label("group_id.value").alias("group_id"), *(to_seconds(end).alias(end) for end in ("start", "end")))
+        .withColumns({end: to_seconds(end) for end in ("start", "end")})
+        .withColumn("group_id", or_none_label("group_id.value"))
     )
     return level_changes(stays, ["group_id"]).where(F.col("at") <= to_seconds(instant(as_of)))
 
@@ -69,6 +70,10 @@ def _weeks(changes: DataFrame, last_week: Column) -> DataFrame:
     """
     week, is_changed = F.col("week"), F.col("week") == F.col("changed_week")
     by_week = Window.partitionBy("group_id").orderBy("changed_week")
+
+    def backlog_after(risen: Column) -> Column:
+        return F.col("closing") + F.when(is_changed, risen - F.col("total")).otherwise(0)
+
     return (
         changes.withColumn("changed_week", F.floor(F.col("at") / WEEK))
         .withColumn("risen", F.sum("change").over(Window.partitionBy("group_id", "changed_week").orderBy("at")))
@@ -83,10 +88,8 @@ def _weeks(changes: DataFrame, last_week: Column) -> DataFrame:
         .select(
             "group_id",
             week,
-            *(
-                (F.col("closing") + F.when(is_changed, risen - F.col("total")).otherwise(0)).alias(name)
-                for name, risen in (("opening_backlog", F.col("at_once")), ("peak_backlog", F.greatest("at_once", "highest")))
-            ),
+            backlog_after(F.col("at_once")).alias("opening_backlog"),
+            backlog_after(F.greatest("at_once", "highest")).alias("peak_backlog"),
         )
         .where(F.col("peak_backlog") > 0)
     )

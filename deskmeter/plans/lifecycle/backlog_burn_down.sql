@@ -7,8 +7,8 @@ WITH stays AS (
 ), steps AS (
     SELECT group_id, unnest([since, until]) AS moment, unnest([1, -1]) AS step FROM stays
     UNION ALL
-    SELECT group_id, unnest(generate_series(first_day - dayofweek(first_day)::INT, DATE '2024-02-15', INTERVAL 7 DAY)), 0
-    FROM (SELECT group_id, min(since)::DATE AS first_day FROM stays GROUP BY group_id)
+    SELECT group_id, unnest(generate_series(begun - dayofweek(begun)::INT, DATE '2024-02-15', INTERVAL 7 DAY)), 0
+    FROM (SELECT group_id, min(since)::DATE AS begun FROM stays GROUP BY group_id)
 ), levels AS (
     SELECT
         group_id, moment,
@@ -34,6 +34,7 @@ WITH stays AS (
     FROM weekly w
 )
 SELECT *, (
-    SELECT min(moment) FROM levels l WHERE l.group_id = c.group_id AND moment > crossed_at AND backlog <= opening_backlog
+    SELECT min(moment) FROM levels l
+    WHERE l.group_id = c.group_id AND moment > crossed_at AND backlog <= opening_backlog
 ) AS cleared_at
 FROM crossings c

@@ -36,9 +36,8 @@ def schedule_before_event(spark: SparkSession, source: Source) -> DataFrame:
     """The schedule assigned last before each ticket's first reply, first solve and last solve; all of them in a tie."""
     desk = open_helpdesk(spark, source)
     events = first_replies(desk, desk[COMMENTS]).join(solve_times(desk[HISTORY]), "ticket_id", "full")
-    named = (F.struct(F.lit(name).alias("event_name"), F.col(at).alias("event_at")) for at, name in _EVENT_NAMES.items())
-    busy = desk.busy_tickets(ASSIGNMENTS)
-    asks = materialize_as_table(events.select("ticket_id", F.inline(F.array(*named))).dropna())
+    named = events.withColumnsRenamed(_EVENT_NAMES).unpivot("ticket_id", None, "event_name", "event_at")
+    asks, busy = materialize_as_table(named.dropna()), desk.busy_tickets(ASSIGNMENTS)
     assigned = assignments(desk).withColumnRenamed("at", "assigned_at")
     picks = latest_before(asks, assigned, ["ticket_id"], "event_at", "assigned_at", keep_ties=True, hot=busy)
     return picks.dropna().select("ticket_id", "event_name", "schedule_id", "event_at", "assigned_at")

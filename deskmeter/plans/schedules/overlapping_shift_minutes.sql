@@ -16,7 +16,8 @@ SELECT
     ticket_id, schedule_id,
     sum(calendar_minutes)::BIGINT AS calendar_minutes,
     sum(business_minutes)::BIGINT AS shift_minutes,
-    coalesce(sum((start_minute + calendar_minutes) // 10080 * b.weekly + b.so_far - a.so_far), 0)::BIGINT AS open_minutes
+    coalesce(sum((start_minute + calendar_minutes) // 10080 * b.weekly + b.so_far - a.so_far), 0)::BIGINT
+        AS open_minutes
 FROM status_schedule_slices
 LEFT JOIN readings a ON a.id = schedule_id AND a.position = start_minute
 LEFT JOIN readings b ON b.id = schedule_id AND b.position = (start_minute + calendar_minutes) % 10080

@@ -47,9 +47,9 @@ def sla_clock_effort(spark: SparkSession, source: Source, as_of: datetime | None
 
     # The parts of timers beyond the `reach` of the earlier ones do not overlap, and together cover all time worked.
     ordered = Timeline.of(timers, ["ticket_id"], ["start", "id"], busy, F.col("start"))
-    timers = ordered.distinct().scan(reach=max_before(F.col("end"))).rows()
+    spans, timers = clocks.drop("outcome"), ordered.distinct().scan(reach=max_before(F.col("end"))).rows()
     effort = (
-        intersect_intervals(clocks.drop("outcome"), timers, ["ticket_id"], ("began", "ended"), ("start", "end"), hot=busy)
+        intersect_intervals(spans, timers, ["ticket_id"], ("began", "ended"), ("start", "end"), hot=busy)
         .groupBy(*CLOCK_KEY)
         .agg(
             F.count("*").alias("entry_count"),

@@ -1,7 +1,8 @@
 -- A countdown is due in the first stretch between pauses by whose end enough time has run.
 WITH log AS (
     SELECT *, row_number() OVER in_order AS turn, lead(ts, 1, TIMESTAMP '9999-01-01') OVER in_order AS next_ts
-    FROM (SELECT *, ts::DATE - dayofweek(ts)::INT AS week_start FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+    FROM (SELECT *, ts::DATE - dayofweek(ts)::INT AS week_start FROM events)
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL
     WINDOW in_order AS (PARTITION BY user_id, week_start ORDER BY ts, event_type NULLS FIRST)
 ), pauses AS (
     SELECT user_id, week_start, min(ts) AS paused, max(next_ts) AS resumed
@@ -31,7 +32,11 @@ WITH log AS (
     FROM clocks JOIN pauses USING (user_id, week_start)
     WHERE resumed > greatest(paused, started_at)
 ), delays AS (
-    SELECT user_id, started_at, count(*) AS pause_count, sum(lasts)::BIGINT AS delay, max(year(resumed)) = 9999 AS is_stuck
+    SELECT
+        user_id, started_at,
+        count(*) AS pause_count,
+        sum(lasts)::BIGINT AS delay,
+        max(year(resumed)) = 9999 AS is_stuck
     FROM halts
     WHERE is_reached
     GROUP BY user_id, started_at

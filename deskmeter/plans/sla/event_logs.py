@@ -47,8 +47,8 @@ def deadlines(
     """One row for each key and distinct time, `started_at`, of the rows of any log that meet `starts`.
 
     `target_hours` is the greatest non-null `sets_hours` at `basis_at`, the last time strictly before the start that has
-    one, and else the default. They count down to `due_at` outside the `pause_sessions` of `paused` and `ties`. Rows with
-    a null key or time are ignored, and repeated rows change nothing.
+    one, and else the default. They count down to `due_at` outside the `pause_sessions` of `paused` and `ties`. Rows
+    with a null key or time are ignored, and repeated rows change nothing.
     """
     log = log.where(none_null(*keys, at))
     hot = find_hot_keys(log, keys, to_seconds(at))

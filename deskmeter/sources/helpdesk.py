@@ -110,7 +110,7 @@ class Helpdesk:
         return desk
 
     def monthly_history(self) -> DataFrame:
-        """The history with the `month_start` of each write. A store reads only the months that a filter or join picks."""
+        """The history with each write's `month_start`. A store reads only the months that a filter or join picks."""
         return self[HISTORY].withColumn("month_start", month_start("updated"))
 
     def history_until(self, moment: datetime) -> DataFrame:
@@ -210,11 +210,14 @@ Source = str | Helpdesk
 
 def open_helpdesk(spark: SparkSession, source: Source) -> Helpdesk:
     """Resolve the `source` of a report: a folder of Parquet tables, 'catalog:<schema>', or an open helpdesk."""
-    if isinstance(source, Helpdesk):
-        return source
-    if str(source).startswith(_CATALOG_PREFIX):
-        return Helpdesk.from_catalog(spark, source.removeprefix(_CATALOG_PREFIX))
-    return Helpdesk.from_files(spark, str(source))
+    if is_folder(source):
+        return Helpdesk.from_files(spark, str(source))
+    return Helpdesk.from_catalog(spark, source.removeprefix(_CATALOG_PREFIX)) if isinstance(source, str) else source
+
+
+def is_folder(source: Source) -> bool:
+    """Whether a source is a folder of Parquet tables."""
+    return not isinstance(source, Helpdesk) and not str(source).startswith(_CATALOG_PREFIX)
 
 
 def table_path(location: str, table: str, file_format: str = "parquet") -> str:

@@ -2,7 +2,8 @@
 -- minutes of an interval bound its list however often the ticket changes status.
 WITH weeks AS (
     SELECT ticket_id, metric, pause, resume, schedule_id, week, 60 * coalesce(daylight_offset, standard_offset) AS ahead
-    FROM (SELECT *, explode(edge_weeks) AS week FROM {schema}.clock_pauses JOIN {schema}.clock_schedules USING (ticket_id))
+    FROM (SELECT *, explode(edge_weeks) AS week FROM {schema}.clock_pauses)
+    JOIN {schema}.clock_schedules USING (ticket_id)
     LEFT JOIN {schema}.daylight_weeks ON daylight_zone = time_zone AND week BETWEEN daylight_first AND daylight_last
 ), intervals AS (
     SELECT

@@ -1,4 +1,4 @@
--- The pauses of both pausing metrics in epoch seconds, with the weeks around their ends and those that they cover whole.
+-- The pauses of both pausing metrics in epoch seconds, with the weeks around their ends and those that they cover.
 WITH unsolved AS (
     SELECT ticket_id, max(at) AS last_unsolved_at
     FROM {schema}.status_writes

@@ -42,7 +42,7 @@ COMMENT 'The earlier moment, and null if either is null'
 RETURN CASE WHEN a <= b THEN a WHEN a > b THEN b END;
 
 business_minutes(shifts ARRAY<STRUCT<opens: BIGINT, closes: BIGINT>>, begins BIGINT, lasts BIGINT) RETURNS BIGINT
-COMMENT 'The minutes that a span, which begins at a minute of the week, shares with weekly shifts, and null if it touches none'
+COMMENT 'The minutes that a span from a minute of the week shares with weekly shifts, and null if it touches none'
 RETURN CASE WHEN exists(shifts, s -> s.opens + if(s.closes >= begins, 0, 10080) <= begins + lasts) THEN aggregate(
     shifts,
     0L,

@@ -46,7 +46,7 @@ class ScheduleMode(StrEnum):
 
 
 class OverlapRule(StrEnum):
-    """What becomes of the minutes that two shifts of one schedule share: an error, one count per shift, or one in all."""
+    """What becomes of a minute that shifts of one schedule share: an error, one count per shift, or one in all."""
 
     REFUSE = "refuse"
     SUM = "sum"

@@ -32,9 +32,9 @@ def test_views_give_the_rows_of_the_reports(spark, awkward, mode, suffix):
     assert all(f"`live_{mode}`.{view}" in statement for view in ("reply_time", "full_resolution_time", "wait_times"))
 
 
-def test_breach_times_around_the_edges_of_weeks_and_daylight_periods(spark, tmp_path):
+def test_breach_times_around_the_edges_of_weeks_and_daylight_periods(spark, tmp_path, command_line):
     source = write_source(tmp_path, random_tickets())
-    define_views(spark, register_tables(spark, source), "live_edges")
+    command_line(["views", "--source-schema", register_tables(spark, source), "--schema", "live_edges"])
     reader = spark.newSession()
     pin_as_of(reader, EXTRACT_TIME)
     assert_matches_definition(reader.table("live_edges.sla_response_time_targets"), "sla_response_time_targets", source)

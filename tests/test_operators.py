@@ -123,7 +123,8 @@ def test_swept_shifts_count_each_minute_as_often_as_it_is_covered(spark):
                 shared = [min(b, end) - max(a, start) for a, b in repeated if a <= end and b >= start]
                 expected.append((schedule, start, end - start, sum(shared) if shared else None))
 
-    hours = WeeklyHours.of(coverage_stretches(frame(spark, shifts, "schedule_id long, opens long, closes long")), week, 99)
+    stretches = coverage_stretches(frame(spark, shifts, "schedule_id long, opens long, closes long"))
+    hours = WeeklyHours.of(stretches, week, 2 * len(shifts))
     spans = frame(spark, [row[:3] for row in expected], "schedule_id long, start long, length long")
     assert sorted(rows_of(hours.measure(spans, F.col("start"), {"open": F.col("length")}))) == expected
 
