@@ -67,13 +67,13 @@ def _month_starts(first: date, last: date) -> list[date]:
 
 def _snapshots(desk: Helpdesk, last: date) -> DataFrame:
     """All snapshots up to `last` from one pass: running totals, read off by the stretch that covers each date."""
-    status, at = F.col("status"), F.col("at")
+    status, at, until = F.col("status"), F.col("at"), datetime.combine(last, time())
     lasted = or_zero(seconds_between(at, "left_at"))
     first_covered = F.add_months(month_start(plus_seconds(at, -1)), 1)
-    last_covered = month_start(F.least(plus_seconds("left_at", -1), instant(datetime.combine(last, time()))))
+    last_covered = month_start(F.least(plus_seconds("left_at", -1), instant(until)))
     still_ahead = lasted - seconds_between(at, F.col("snapshot_date").cast("timestamp_ntz"))
     return (
-        field_timeline(desk, "status")
+        field_timeline(desk, "status", until)
         .scan(left_at=following(at))
         .scan(**{wait: running_sum(time_waited(wait, status, lasted)) for wait in WAITS})
         .rows()

@@ -10,7 +10,8 @@ from deskmeter.dates import run_dates
 from deskmeter.functions.values import or_zero
 from deskmeter.plans.metrics.durations import DURATION_EVENTS, business_column, minute_columns
 from deskmeter.sources.catalog import quoted
-from deskmeter.sources.ticket_store import TicketStore
+from deskmeter.sources.helpdesk import Helpdesk
+from deskmeter.sources.ticket_store import TicketStore, buckets_for
 from deskmeter.views.live import define_views, pin_as_of
 from deskmeter.vocabulary import ScheduleMode
 from deskmeter.workspace import materialize_as_table
@@ -33,8 +34,9 @@ def live_metric_views(
     show how late rows correct old tickets, and how open waits and pauses grow without any new row.
     """
     first_sync, as_of = run_dates.get("first_sync", first_sync, as_of), run_dates.get("views_as_of", as_of)
-    tickets = TicketStore(spark, source_schema or f"{schema}_source_{uuid.uuid4().hex[:12]}", store)
-    tickets.load(source, until=first_sync)
+    desk = Helpdesk.from_files(spark, str(source))
+    tickets = TicketStore(spark, source_schema or f"{schema}_source_{uuid.uuid4().hex[:12]}", store, buckets_for(desk))
+    tickets.load(desk, until=first_sync)
     tickets.link_other_tables(source)
     define_views(spark, tickets.schema, schema, mode)
 
@@ -47,7 +49,7 @@ def live_metric_views(
         return spark.read.parquet(*reading.inputFiles()).select(F.lit(name).alias("reading"), "*")
 
     before = read("before", first_sync)
-    tickets.load(source, since=first_sync)
+    tickets.load(desk, since=first_sync)
     return before.union(read("after", as_of))
 
 

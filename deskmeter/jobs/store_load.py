@@ -2,7 +2,7 @@
 
 import hashlib
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskmeter.dates import run_dates
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, SLA_EVENTS, TICKETS
-from deskmeter.sources.ticket_store import TICKET_COLUMNS, TicketStore
+from deskmeter.sources.ticket_store import TICKET_COLUMNS, TicketStore, buckets_for
 
 _ROW_COUNTS = {
     HISTORY: "history_rows",
@@ -34,31 +34,35 @@ def ticket_store_load(
     defaults to one named after the source folder; reports then take 'catalog:<schema>' as their source.
     """
     schema = schema or f"ticket_store_{hashlib.sha256(str(source).encode()).hexdigest()[:12]}"
-    tickets, first_sync = TicketStore(spark, schema, store, buckets), run_dates.get("first_sync", first_sync)
-    tickets.load(source, until=first_sync)
-    tickets.load(source, since=first_sync)
+    desk, first_sync = Helpdesk.from_files(spark, str(source)), run_dates.get("first_sync", first_sync)
+    tickets = TicketStore(spark, schema, store, buckets or buckets_for(desk))
+    tickets.load(desk, until=first_sync)
+    tickets.load(desk, since=first_sync)
     tickets.link_other_tables(source)
     return rows_per_ticket(tickets.helpdesk())
 
 
 def rows_per_ticket(desk: Helpdesk) -> DataFrame:
     """For every ticket id in any of the five tables: its rows in each, its status rows, and when the last arrived."""
-    labelled = (
-        desk[table].select(
-            F.col(ticket).alias("ticket_id"),
+
+    def counted(table: str, rows: DataFrame) -> DataFrame:
+        is_status = F.col("field_name") == "status" if table == HISTORY else F.lit(False)
+        return rows.groupBy(F.col(TICKET_COLUMNS[table]).alias("ticket_id")).agg(
             F.lit(table).alias("table"),
-            (F.col("field_name") == "status" if table == HISTORY else F.lit(False)).alias("is_status"),
-            "synced_at",
+            F.count("*").alias("rows"),
+            F.count_if(is_status).alias("status_rows"),
+            F.max("synced_at").alias("synced_at"),
         )
-        for table, ticket in TICKET_COLUMNS.items()
-    )
+
+    of_events = (desk.per_ticket(table, partial(counted, table)) for table in _ROW_COUNTS)
+    table, rows = F.col("table"), F.col("rows")
     return (
-        reduce(DataFrame.union, labelled)
+        reduce(DataFrame.union, of_events, counted(TICKETS, desk[TICKETS]))
         .groupBy("ticket_id")
         .agg(
-            F.bool_or(F.col("table") == TICKETS).alias("in_ticket"),
-            *(F.count_if(F.col("table") == table).alias(name) for table, name in _ROW_COUNTS.items()),
-            F.count_if("is_status").alias("status_rows"),
+            F.bool_or(table == TICKETS).alias("in_ticket"),
+            *(F.sum(F.when(table == of, rows).otherwise(0)).alias(name) for of, name in _ROW_COUNTS.items()),
+            F.sum("status_rows").alias("status_rows"),
             F.max("synced_at").alias("last_synced_at"),
         )
     )

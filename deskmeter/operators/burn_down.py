@@ -88,9 +88,9 @@ def countdown(
 ) -> DataFrame:
     """Add to `starts` the microsecond, `due_at`, at which `seconds` have passed outside its key's pauses.
 
-    `pauses` come from `pause_sessions`, and `seconds` is positive. `due_at` is null if an open pause intervenes, and
-    `pause_count` counts the pauses that halt the countdown for some time. Both are null for a start with a null key,
-    time or length. Repeated starts come back once.
+    `pauses` come from `pause_sessions`, times are `timestamp_ntz`, and `seconds` is positive. `due_at` is null if an
+    open pause intervenes, and `pause_count` counts the pauses that halt the countdown for some time. Both are null for
+    a start with a null key, time or length. Repeated starts come back once.
     """
     never, pause, resume = instant(END_OF_TIME), F.col("pause_time"), F.col("resume_time")
     halts = materialize_as_table(

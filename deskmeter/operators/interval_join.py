@@ -78,7 +78,7 @@ def _placed(spans: DataFrame, keys: Sequence[str], side: str, widths: Sequence[i
 
     # Of two spans of one level, the left is the host.
     is_left = side == "_left"
-    length = F.col("_last") - F.col("_first")
+    length = F.col("_last").cast("double") - F.col("_first")
     own_level = sum(((length > width).cast("int") for width in widths[:-1]), F.lit(0))
     roles = F.sequence(2 * own_level + int(is_left), F.lit(2 * len(widths) - 1))
     role, width = F.col("_role"), F.lit(widths)[F.col("_level")]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import to_seconds
 from deskmeter.functions.values import all_of, or_zero
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, position_of, shuffle_partitions
-from deskmeter.workspace import materialize
+from deskmeter.workspace import materialize, materialize_by_splits
 
 _PIECE = "_piece"
 
@@ -146,6 +146,8 @@ class Timeline:
             return cls(tuple(keys), tuple(order), by_key(rows))
         is_split = all_of([hot.is_hot(), *(F.col(key).isNotNull() for key in keys)])
         hot_rows = hot.without_mass_copies(rows.where(is_split))
+        if hot.is_bucketed:
+            hot_rows = materialize_by_splits(hot_rows)
         pieces = hot.with_piece(hot_rows, to_seconds(order[0]) if position is None else position, _PIECE)
         # A stated partition count keeps adaptive execution from merging the pieces again. As `distinct` needs every
         # column, the windows and the summaries all read this one shuffle.

@@ -40,21 +40,31 @@ def standard_intervals(desk: Helpdesk) -> DataFrame:
 
 def standard_hours(desk: Helpdesk) -> WeeklyHours:
     """The hours behind the published business minutes, which know no daylight saving."""
-    intervals, shifts = standard_intervals(desk), desk.max_rows(SCHEDULES)
-    if desk.overlaps == OverlapRule.SUM:
-        intervals = coverage_stretches(intervals)
-    return WeeklyHours.of(intervals, MINUTES_PER_WEEK, shifts if desk.overlaps == OverlapRule.REFUSE else 2 * shifts)
+    max_rows = desk.max_rows(SCHEDULES) * (1 if desk.overlaps == OverlapRule.REFUSE else 2)
+
+    def index() -> DataFrame:
+        intervals = standard_intervals(desk)
+        stretches = coverage_stretches(intervals) if desk.overlaps == OverlapRule.SUM else intervals
+        return WeeklyHours.of(stretches, MINUTES_PER_WEEK, max_rows).lookup
+
+    lookup = desk.lookup(("standard hours", desk.overlaps), [SCHEDULES], 2 * max_rows, index)
+    return WeeklyHours(lookup, MINUTES_PER_WEEK)
 
 
 def wall_clock_hours(desk: Helpdesk) -> WeeklyHours:
     """The opening hours in seconds of each schedule's local time."""
     check_schedules(desk)
-    intervals = desk[SCHEDULES].select(
-        F.col("id").alias("schedule_id"),
-        (F.col("start_time") * MINUTE).alias("opens"),
-        (F.col("end_time") * MINUTE).alias("closes"),
-    )
-    return WeeklyHours.of(intervals, WEEK, desk.max_rows(SCHEDULES))
+    max_rows = desk.max_rows(SCHEDULES)
+
+    def index() -> DataFrame:
+        intervals = desk[SCHEDULES].select(
+            F.col("id").alias("schedule_id"),
+            (F.col("start_time") * MINUTE).alias("opens"),
+            (F.col("end_time") * MINUTE).alias("closes"),
+        )
+        return WeeklyHours.of(intervals, WEEK, max_rows).lookup
+
+    return WeeklyHours(desk.lookup("wall clock hours", [SCHEDULES], 2 * max_rows, index), WEEK)
 
 
 def local_hours(desk: Helpdesk) -> ZonedHours:

@@ -1,12 +1,14 @@
 """The events that plans are built from: field writes, staff replies, solves and schedule assignments."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero, time_waited
 from deskmeter.operators.joins import is_small, salted_join
 from deskmeter.operators.ranking import first_per_key
-from deskmeter.operators.temporal import moves, versions, written
+from deskmeter.operators.temporal import combine, moves, versions, written
 from deskmeter.operators.timeline import Timeline
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, TICKETS, USERS
@@ -43,9 +45,10 @@ def last_write(field: str, among: Column | None = None) -> Column:
     return F.max(F.when(counts if among is None else counts & among, F.struct("updated", "value")))
 
 
-def field_timeline(desk: Helpdesk, field: str) -> Timeline:
-    """Each ticket's writes of one field, by time and then by value."""
-    return Timeline.of(field_writes(desk[HISTORY], field), ["ticket_id"], ["at", field], desk.busy_tickets(HISTORY))
+def field_timeline(desk: Helpdesk, field: str, until: datetime | None = None) -> Timeline:
+    """Each ticket's writes of one field, or those up to `until`, by time and then by value."""
+    writes = field_writes(desk.history_until(until) if until else desk[HISTORY], field)
+    return Timeline.of(writes, ["ticket_id"], ["at", field], desk.busy_tickets(HISTORY))
 
 
 def field_moves(desk: Helpdesk, field: str) -> Timeline:
@@ -81,11 +84,15 @@ def by_staff(desk: Helpdesk, rows: DataFrame, *tables: str) -> DataFrame:
 
     Staff grow with the helpdesk. Once they are too many to broadcast, the rows of busy accounts are spread over tasks.
     """
-    if is_small(desk[USERS], desk.max_rows(USERS, _is_staff())):
+    if _has_few_staff(desk):
         return rows.join(F.broadcast(staff(desk)), "user_id")
     return salted_join(rows, staff(desk), ["user_id"], desk.busy_keys("user_id", *tables))
 
 
+def _has_few_staff(desk: Helpdesk) -> bool:
+    return is_small(desk[USERS], desk.max_rows(USERS, _is_staff()))
+
+
 def _is_staff() -> Column:
     return F.col("role").isin(*STAFF_ROLES)
 
@@ -96,6 +103,16 @@ def staff_replies(desk: Helpdesk, comments: DataFrame) -> DataFrame:
     return replies.select("ticket_id", F.col("created").alias("at"), "id", "user_id")
 
 
+def comments_and_replies(desk: Helpdesk, comments: DataFrame) -> DataFrame:
+    """Rows (ticket_id, at, replied_at): one or more per comment, and one with `replied_at` per staff reply."""
+    at = F.col("created").alias("at")
+    if not _has_few_staff(desk):
+        replies = staff_replies(desk, comments).select("ticket_id", "at", F.col("at").alias("replied_at"))
+        return combine(comments.select("ticket_id", at), replies)
+    flagged = comments.join(F.broadcast(staff(desk).withColumn("by_staff", F.lit(True))), "user_id", "left")
+    return flagged.select("ticket_id", at, F.when(F.col("public") & F.col("by_staff"), at).alias("replied_at"))
+
+
 def first_replies(desk: Helpdesk, comments: DataFrame) -> DataFrame:
     """The `replied_at` of each ticket that has a staff reply."""
     return staff_replies(desk, comments).groupBy("ticket_id").agg(F.min("at").alias("replied_at"))

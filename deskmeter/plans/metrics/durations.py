@@ -6,6 +6,7 @@ before the event measures all of it. Minutes are rounded per measured part, neve
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def first_assignment_time(spark: SparkSession, source: Source, mode: ScheduleMod
 
 def reply_time(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
     """One row per ticket; the minutes are null until it has a staff reply."""
-    replied = tickets(desk, "created_at").join(first_replies(desk, desk[COMMENTS]), "ticket_id", "left")
+    replies = desk.per_ticket(COMMENTS, partial(first_replies, desk))
+    replied = tickets(desk, "created_at").join(replies, "ticket_id", "left")
     return with_durations(desk, replied, mode, "reply_time").select("ticket_id", *minute_columns("reply_time"))
 
 
@@ -84,7 +86,7 @@ def full_resolution(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
 
 
 def _resolution(desk: Helpdesk, mode: ScheduleMode, duration: str) -> DataFrame:
-    solved = tickets(desk, "created_at").join(solve_times(desk[HISTORY]), "ticket_id", "left")
+    solved = tickets(desk, "created_at").join(desk.per_ticket(HISTORY, solve_times), "ticket_id", "left")
     listed = solved.where(has_resolution_row(mode)).select("ticket_id", "created_at", DURATION_EVENTS[duration])
     return with_durations(desk, listed, mode, duration).select("ticket_id", *minute_columns(duration))
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from deskmeter.dates import run_dates
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.joins import salted_join
-from deskmeter.operators.temporal import combine
-from deskmeter.plans.events import staff_replies, tickets
+from deskmeter.plans.events import comments_and_replies, tickets
 from deskmeter.plans.lifecycle.flow import reopen_cycles
 from deskmeter.plans.metrics.durations import DURATION_EVENTS, has_resolution_row, minute_columns, with_durations
 from deskmeter.plans.metrics.waits import WAIT_COLUMNS, measured_waits, status_totals
@@ -76,7 +75,8 @@ def _publish_metrics(desk: Helpdesk, mode: ScheduleMode, as_of: datetime) -> Dat
 
 def ticket_activity(desk: Helpdesk) -> DataFrame:
     """Every ticket's counts and event times: all that does not need its rows in order."""
-    return history_milestones(desk).join(comment_activity(desk, desk[COMMENTS], "ticket_id"), "ticket_id", "left")
+    commented = desk.per_ticket(COMMENTS, lambda comments: comment_activity(desk, comments, "ticket_id"))
+    return history_milestones(desk).join(commented, "ticket_id", "left")
 
 
 def measured_activity(desk: Helpdesk, mode: ScheduleMode) -> DataFrame:
@@ -112,17 +112,17 @@ def history_milestones(desk: Helpdesk) -> DataFrame:
     times = [pick(F.when(counts, F.col("updated"))).alias(name) for name, (pick, counts) in milestones.items()]
     as_station, visited = F.col("as_station"), F.col("station").isNotNull().cast("int")
     roles = F.when(field.isin(*STATION_COUNTS), F.lit([False, True])).otherwise(F.lit([False]))
-    collapsed = (
-        desk[HISTORY]
-        .withColumn("as_station", F.explode(roles))
-        .groupBy(
-            "ticket_id",
-            F.when(~as_station, user).alias("user_id"),
-            F.when(as_station, field).alias("station_field"),
-            F.when(as_station, F.col("value")).alias("station"),
-        )
-        .agg(F.max("updated").alias("wrote_at"), *times)
-    )
+    writer_or_station = [
+        F.when(~as_station, user).alias("user_id"),
+        F.when(as_station, field).alias("station_field"),
+        F.when(as_station, F.col("value")).alias("station"),
+    ]
+
+    def collapse(history: DataFrame) -> DataFrame:
+        grouped = history.withColumn("as_station", F.explode(roles)).groupBy("ticket_id", *writer_or_station)
+        return grouped.agg(F.max("updated").alias("wrote_at"), *times)
+
+    collapsed = desk.per_ticket(HISTORY, collapse)
     people = tickets(desk, "created_at", "assignee_id", "requester_id")
     return (
         salted_join(collapsed, people, ["ticket_id"], desk.busy_tickets(HISTORY), "right")
@@ -139,9 +139,8 @@ def history_milestones(desk: Helpdesk) -> DataFrame:
 
 def comment_activity(desk: Helpdesk, comments: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of `replies`, the first as `replied_at`, and the latest comment, by keys of ticket_id and `at`."""
-    replies = staff_replies(desk, comments).select("ticket_id", "at", F.col("at").alias("replied_at"))
     return (
-        combine(comments.select("ticket_id", F.col("created").alias("at")), replies)
+        comments_and_replies(desk, comments)
         .groupBy(*keys)
         .agg(
             F.nullif(F.count("replied_at"), F.lit(0)).alias("replies"),

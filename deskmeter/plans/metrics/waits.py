@@ -101,7 +101,7 @@ def _totals_by_last_schedule(desk: Helpdesk, as_of: datetime) -> DataFrame:
         F.col("status_before.value").alias("status_before"),
     )
     in_force = (
-        schedules_before(desk, solve_times(desk[HISTORY]).select("ticket_id", "solved_at"), "solved_at")
+        schedules_before(desk, desk.per_ticket(HISTORY, solve_times).select("ticket_id", "solved_at"), "solved_at")
         .where(F.col(assigned_column("solved_at")).isNotNull())
         .select("ticket_id", "schedule_id")
     )

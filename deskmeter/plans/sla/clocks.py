@@ -94,5 +94,10 @@ def clock_metric() -> Column:
 
 def with_targets(desk: Helpdesk, starts: DataFrame, how: str = "inner") -> DataFrame:
     """Add `target` and `business_hours` from the newest policy version, even one saved after the clock started."""
-    newest = first_per_key(desk[POLICIES], POLICY_KEY, [F.desc("sla_policy_updated_at")]).drop("sla_policy_updated_at")
-    return starts.join(broadcast_if_small(newest, desk.max_rows(POLICIES)), list(POLICY_KEY), how)
+
+    def newest() -> DataFrame:
+        saved = "sla_policy_updated_at"
+        return first_per_key(desk[POLICIES], POLICY_KEY, [F.desc(saved)]).drop(saved)
+
+    targets = desk.lookup("newest targets", [POLICIES], desk.max_rows(POLICIES), newest)
+    return starts.join(targets, list(POLICY_KEY), how)

@@ -41,13 +41,16 @@ def sla_business_intervals(spark: SparkSession, source: Source, as_of: datetime
 def schedule_profiles(desk: Helpdesk) -> DataFrame:
     """One row per schedule, with its `weekly_minutes`, zone and `standard_offset`; null for an unknown zone."""
     check_schedules(desk)
-    profiles = (
-        desk[SCHEDULES]
-        .groupBy(F.col("id").alias("schedule_id"), "time_zone")
-        .agg(F.sum(F.col("end_time_utc") - F.col("start_time_utc")).alias("weekly_minutes"))
-        .join(desk[ZONES], "time_zone", "left")
-    )
-    return broadcast_if_small(profiles, desk.max_rows(SCHEDULES))
+
+    def profiles() -> DataFrame:
+        return (
+            desk[SCHEDULES]
+            .groupBy(F.col("id").alias("schedule_id"), "time_zone")
+            .agg(F.sum(F.col("end_time_utc") - F.col("start_time_utc")).alias("weekly_minutes"))
+            .join(desk[ZONES], "time_zone", "left")
+        )
+
+    return desk.lookup("schedule profiles", [SCHEDULES, ZONES], desk.max_rows(SCHEDULES), profiles)
 
 
 def scheduled_clocks(desk: Helpdesk, targets: DataFrame, totals: DataFrame) -> DataFrame:
@@ -119,8 +122,12 @@ def minute_in_week(seconds: str) -> Column:
 
 def with_switch_weeks(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
     """Add the `switch_weeks` in which the row's zone has another offset than in the week before."""
-    begins = F.ceil((to_seconds("daylight_start") - DAY) / WEEK)
-    has_ended = F.floor((to_seconds("daylight_end") - DAY) / WEEK) + 1
-    weeks = F.flatten(F.collect_list(F.array(begins, has_ended))).alias("switch_weeks")
-    zones = broadcast_if_small(desk[DAYLIGHT].groupBy("time_zone").agg(weeks), desk.max_rows(DAYLIGHT))
+
+    def switches() -> DataFrame:
+        begins = F.ceil((to_seconds("daylight_start") - DAY) / WEEK)
+        has_ended = F.floor((to_seconds("daylight_end") - DAY) / WEEK) + 1
+        weeks = F.flatten(F.collect_list(F.array(begins, has_ended)))
+        return desk[DAYLIGHT].groupBy("time_zone").agg(weeks.alias("switch_weeks"))
+
+    zones = desk.lookup("switch weeks", [DAYLIGHT], desk.max_rows(DAYLIGHT), switches)
     return clocks.join(zones, "time_zone", "left").withColumn("switch_weeks", F.coalesce("switch_weeks", F.array()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from copy import copy
 from dataclasses import replace
 from datetime import datetime
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, month_start, to_seconds
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, hot_rows, shuffle_partitions
-from deskmeter.operators.joins import semi_join
+from deskmeter.operators.joins import is_small, semi_join
 from deskmeter.sources.schemas import ARRIVAL_TIMES, EVENT_TIMES, HISTORY, SCHEMAS, TICKETS, SchemaError, check_schema
 from deskmeter.vocabulary import OverlapRule
-from deskmeter.workspace import hadoop_path, materialize
+from deskmeter.workspace import hadoop_path, materialize, materialize_by_splits
 
 # The formats whose files say which columns they have.
 _SELF_DESCRIBING = ("parquet", "orc")
@@ -92,6 +92,16 @@ class Helpdesk:
             facts[name] = measure()
         return facts[name]
 
+    def lookup(self, name: Hashable, tables: Sequence[str], max_rows: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """A frame of at most `max_rows` rows that follows from some tables, ready to be joined.
+
+        If it may be broadcast, it is `measured` like any small fact, so that plans hold its rows and not its steps.
+        """
+        origin = self[tables[0]]
+        if not is_small(origin, max_rows):
+            return build()
+        return F.broadcast(origin.sparkSession.createDataFrame(self.measured(name, tables, lambda: build().toArrow())))
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Helpdesk:
         """This helpdesk with some tables replaced."""
         return Helpdesk(
@@ -118,6 +128,17 @@ class Helpdesk:
         is_written = (F.col("month_start") <= month_start(instant(moment))) & (F.col("updated") <= instant(moment))
         return self.monthly_history().where(is_written).drop("month_start")
 
+    def per_ticket(self, table: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """An `aggregate` by ticket of an event table.
+
+        One task reads a whole bucket. So if the table is bucketed, busy tickets are read apart, split by split.
+        """
+        rows = self[table]
+        if not (self._is_bucketed("ticket_id", table) and (busy := self.busy_tickets(table))):
+            return aggregate(rows)
+        of_busy_tickets = materialize_by_splits(aggregate(rows.where(busy.is_hot())))
+        return aggregate(rows.where(~busy.is_hot())).union(of_busy_tickets)
+
     def known_before(self, moment: datetime) -> Helpdesk:
         """The rows that had arrived before `moment`. Tables that do not record arrival count whole."""
 
@@ -176,7 +197,10 @@ class Helpdesk:
 
         rows = self[tables[0]]
         hot = self.measured((key, hot_rows(rows.sparkSession), shuffle_partitions(rows)), tables, find)
-        return replace(hot, is_bucketed=all(self[table].schema[key].metadata == _BUCKETED for table in tables))
+        return replace(hot, is_bucketed=self._is_bucketed(key, *tables))
+
+    def _is_bucketed(self, key: str, *tables: str) -> bool:
+        return all(self[table].schema[key].metadata == _BUCKETED for table in tables)
 
 
 class _CatalogHelpdesk(Helpdesk):

@@ -26,13 +26,14 @@ from deskmeter.workspace import hadoop_path, shared_folder
 TICKET_COLUMNS = {TICKETS: "id"} | dict.fromkeys(EVENT_TIMES, "ticket_id")
 
 _HISTORY_FOLDERS = f"{HISTORY}_folders"
+_FEWEST_ROWS_PER_BUCKET = 50_000
 
 
 class TicketStore:
     """The tables of a catalog schema, with their files under `location`, by default in the shared folder.
 
-    Opening creates what is missing and registers what earlier applications stored there. The number of `buckets`, by
-    default that of the session's shuffle partitions, is fixed when the store is first opened. Run one load at a time.
+    Opening creates what is missing and registers what earlier applications stored there. A new store gets this many
+    `buckets`, by default one per shuffle partition, and an existing one keeps its own. Run one load at a time.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None, buckets: int | None = None):
@@ -87,15 +88,13 @@ class TicketStore:
             buckets = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             layout = Commit.after(None, StructType(), {"buckets": buckets}, {})
             layouts.add(layout)
-        if wanted not in (None, layout.contents["buckets"]):
-            raise ValueError(f"the store at {self.location} has {layout.contents['buckets']} buckets")
         return layout.contents["buckets"]
 
     def _open(self, table: str) -> None:
         folder, ticket = f"{self.location}/{table}", TICKET_COLUMNS[table]
         files, path = hadoop_path(self.spark, folder)
         had_files = files.exists(path)
-        stored = self._as_stored(table, self.spark.createDataFrame([], SCHEMAS[table]), "")
+        stored = _as_stored(table, self.spark.createDataFrame([], SCHEMAS[table]), "", F.lit(""))
         columns = stored.withMetadata(ticket, {"comment": BUCKET_COMMENT}).schema.toNullable().toDDL()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) "
@@ -106,19 +105,15 @@ class TicketStore:
             self.spark.catalog.recoverPartitions(self._name(table))
 
     def _append(self, table: str, rows: DataFrame, delivery: str, busy: HotKeys) -> None:
-        """Each folder gets one file per bucket, and further ones for the pieces in which a busy ticket is written."""
-        bucket = F.pmod(F.hash(TICKET_COLUMNS[table]), F.lit(self.buckets))
-        file = [bucket, *_folders(table).values()]
+        """Each folder gets one file per bucket. Busy tickets get files of their own, written piece by piece."""
+        file = [F.pmod(F.hash(TICKET_COLUMNS[table]), F.lit(self.buckets)), *_folders(table).values()]
+        load_id = F.lit(uuid.uuid4().hex)
         if busy and table in EVENT_TIMES:
             rows = busy.with_piece(rows, to_seconds(EVENT_TIMES[table]), "_piece")
             file.append(F.when(busy.is_hot(), F.col("_piece")))
+            load_id = F.concat_ws("_", load_id, F.when(busy.is_hot(), "busy"))
         spread = rows.repartition(shuffle_partitions(rows), *file)
-        self._as_stored(table, spread, delivery).write.insertInto(self._name(table))
-
-    @staticmethod
-    def _as_stored(table: str, rows: DataFrame, delivery: str) -> DataFrame:
-        partitions = {"delivery": F.lit(delivery), "load_id": F.lit(uuid.uuid4().hex), **_folders(table)}
-        return rows.select(*SCHEMAS[table].names).withColumns(partitions).drop("field_name")
+        _as_stored(table, spread, delivery, load_id).write.insertInto(self._name(table))
 
     def _name(self, table: str) -> str:
         return f"{quoted(self.schema)}.{_HISTORY_FOLDERS if table == HISTORY else table}"
@@ -127,6 +122,16 @@ class TicketStore:
         return self.spark.table(f"{quoted(self.schema)}.{table}")
 
 
+def buckets_for(desk: Helpdesk) -> int:
+    """A bucket per shuffle partition, or fewer if the history is so small that they would only scatter tiny files."""
+    return min(shuffle_partitions(desk[HISTORY]), 2 + desk.max_rows(HISTORY) // _FEWEST_ROWS_PER_BUCKET)
+
+
+def _as_stored(table: str, rows: DataFrame, delivery: str, load_id: Column) -> DataFrame:
+    partitions = {"delivery": F.lit(delivery), "load_id": load_id, **_folders(table)}
+    return rows.select(*SCHEMAS[table].names).withColumns(partitions).drop("field_name")
+
+
 def _folders(table: str) -> dict[str, Column]:
     """A field's folder name has a prefix, since Spark would read an empty one back as null."""
     if table != HISTORY:

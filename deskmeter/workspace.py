@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,9 +55,24 @@ def materialize_as_table(rows: DataFrame, compression: str | None = None, folder
     table gets a new folder of its own, which is removed when the application, or `temporary_tables`, ends. It has a
     subfolder for each value of the column `folders`, which then comes last.
     """
+    return _written(rows, partial(rows.write.parquet, partitionBy=folders, compression=compression))
+
+
+def materialize_by_splits(rows: DataFrame) -> DataFrame:
+    """Like `materialize_as_table`, but bucketed tables are read like any others, and not with one task per bucket."""
+    spark, session = rows.sparkSession, rows.sparkSession.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    session.conf.set("spark.sql.sources.bucketing.enabled", "false")
+    # A union runs in the session of its first frame.
+    return _written(rows, session.createDataFrame([], rows.schema).limit(0).union(rows).write.parquet)
+
+
+def _written(rows: DataFrame, write: Callable[[str], None]) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=folders, compression=compression)
+    write(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     if (made := _tables_of_block.get()) is not None:

@@ -15,9 +15,10 @@ _TASK_END = re.compile(rb'{"Event":"SparkListenerTaskEnd","Stage ID":(\d+)')
 
 @dataclass
 class Work:
-    """The rows read from files, the bytes shuffled, and for every stage the shuffled rows that each task read."""
+    """The rows read from files, in all and by one task, the bytes shuffled, and per stage each task's shuffled rows."""
 
     input_rows: int = 0
+    most_input_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: dict[int, list[int]] = field(default_factory=dict)
 
@@ -58,5 +59,6 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
                 metrics = json.loads(line).get("Task Metrics")
                 if metrics:
                     work.input_rows += metrics["Input Metrics"]["Records Read"]
+                    work.most_input_rows = max(work.most_input_rows, metrics["Input Metrics"]["Records Read"])
                     work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                     work.shuffled_rows[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])

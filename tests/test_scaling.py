@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmeter import api
 from deskmeter.jobs.publish import register_tables
+from deskmeter.jobs.store_load import rows_per_ticket
 from deskmeter.operators.burn_down import burn_down
 from deskmeter.operators.graph import expected_cost
 from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
@@ -19,6 +20,7 @@ from deskmeter.plans.sla.ledger import Ledger
 from deskmeter.sources.helpdesk import Helpdesk
 from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, HISTORY, POLICIES, SCHEDULES, SLA_EVENTS, TICKETS, USERS
 from deskmeter.sources.stored import KeyedTable
+from deskmeter.sources.ticket_store import TicketStore
 from deskmeter.streaming.touched import TouchedTickets
 from deskmeter.views.live import define_views, pin_as_of
 from tests.comparison import assert_matches_definition
@@ -137,6 +139,21 @@ def test_intervals_of_a_giant_key_are_spread_even_under_one_that_spans_them_all(
     assert len(pairs) == 10_000 + (4 * 9_999 - 3) + 20_000
 
 
+def test_no_task_reads_all_of_a_busy_ticket_from_its_bucket(spark, tmp_path):
+    session, source = _unaided_session(spark), write_source(tmp_path, LOOKUPS | _busy_days(1, 9000))
+    session.conf.set(BROADCAST_ROWS_SETTING, 1000)
+    store = TicketStore(session, "busy_store", str(tmp_path), buckets=8)
+    store.load(source)
+    store.link_other_tables(source)
+    desk = store.helpdesk()
+    metrics, counts = api.ticket_metrics_multi(session, desk), rows_per_ticket(desk)
+    with measured_work(session) as work:
+        assert_matches_definition(metrics, "ticket_metrics_multi", source)
+        assert_matches_definition(counts, "ticket_store_load", source)
+    # The busy ticket has 6,000 rows of the history and 6,000 comments.
+    assert work.most_input_rows < 4000
+
+
 def test_live_views_spread_a_ticket_that_holds_a_third_of_the_rows(spark, tmp_path):
     session, source = _unaided_session(spark), write_source(tmp_path, LOOKUPS | _busy_days(3, 3000))
     define_views(session, register_tables(session, source), "live_busy")

@@ -31,12 +31,11 @@ def _plan(rows):
 
 
 def test_every_row_is_stored_unchanged_and_a_repeated_load_writes_nothing(spark, awkward, awkward_store):
-    store, files = TicketStore(spark, "awkward_store", awkward_store), _files(awkward_store)
+    store, files = TicketStore(spark, "awkward_store", awkward_store, buckets=4), _files(awkward_store)
     store.load(awkward)
     assert _files(awkward_store) == files
     _assert_holds(store, awkward)
-    with pytest.raises(ValueError, match="has 3 buckets"):
-        TicketStore(spark, "awkward_store", awkward_store, buckets=4)
+    assert store.buckets == 3
 
 
 def test_overlapping_loads_in_any_order_with_the_busy_ticket_split(spark_at_scale, awkward, tmp_path):
