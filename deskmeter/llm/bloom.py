@@ -51,7 +51,7 @@ def split_by_filter(rows: DataFrame, value: Column, hashes: DataFrame, count: in
 
     If the filter has several shards, the rows are first stored in a folder per shard.
     """
-    spark, shard_words = rows.sparkSession, _shard_words(rows)
+    spark, shard_words, key = rows.sparkSession, _shard_words(rows), F.col("hash")
     segment_words = min(_SEGMENT_WORDS, shard_words)
     segments_per_shard = min(shard_words // segment_words, math.ceil(_words_for(count) / segment_words))
     shards = math.ceil(_words_for(count) / (segments_per_shard * segment_words))
@@ -61,7 +61,7 @@ def split_by_filter(rows: DataFrame, value: Column, hashes: DataFrame, count: in
     segments = segments.withColumn("shard", F.expr(f"number div {segments_per_shard}"))
     keyed = rows.select(F.struct("*").alias("row"), key_hash(value), F.lit(0).alias("shard"))
     if shards > 1:
-        segment = map_column(spark, keyed["hash"], lambda keys: pa.array(_parts(keys.to_numpy(), segment_count)), "long")
+        segment = map_column(spark, key, lambda keys: pa.array(_parts(keys.to_numpy(), segment_count)), "long")
         keyed = materialize_as_table(keyed.withColumn("shard", F.floor(segment / segments_per_shard)), folders="shard")
         segments = materialize_as_table(segments, folders="shard")
 
@@ -71,7 +71,7 @@ def split_by_filter(rows: DataFrame, value: Column, hashes: DataFrame, count: in
         for filled in segments.where(F.col("shard") == number).collect():
             bits[filled.number % segments_per_shard] = np.frombuffer(filled.words, np.uint64)
         probe = partial(_probe, shard=spark.sparkContext.broadcast(bits), segment_count=segment_count)
-        part, may_be_held = keyed.where(F.col("shard") == number), map_column(spark, F.col("hash"), probe, "boolean")
+        part, may_be_held = keyed.where(F.col("shard") == number), map_column(spark, key, probe, "boolean")
         absent.append(part.where(~may_be_held).select("row.*"))
         flagged.append(part.where(may_be_held).select("row.*"))
     return reduce(DataFrame.union, absent), reduce(DataFrame.union, flagged)
@@ -115,7 +115,8 @@ def _per_part(
     def apply(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(part[0].as_py(), (binary_contents(batch["keys"], np.int64)[0] for batch in batches))
 
-    return map_batches(hashes.select("hash"), deal, "part long, keys binary").groupBy("part").applyInArrow(apply, schema)
+    dealt = map_batches(hashes.select("hash"), deal, "part long, keys binary")
+    return dealt.groupBy("part").applyInArrow(apply, schema)
 
 
 def _sift(chunks: Iterator[np.ndarray], words: int) -> Batches:

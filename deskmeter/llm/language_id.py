@@ -1,8 +1,8 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of every labelled text. Each task sums its own into a matrix of languages by buckets, so no
-text is shuffled and a language that holds most of the corpus is no heavier than another. The matrix of log-probabilities
-is broadcast, and scoring multiplies it, in the scan, with the sparse n-gram counts of a batch of texts.
+text is shuffled and a language that holds most of the corpus is no hot key. The matrix of log-probabilities is
+broadcast, and scoring multiplies it, in the scan, with the sparse n-gram counts of a batch of texts.
 """
 
 from dataclasses import dataclass

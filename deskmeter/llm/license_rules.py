@@ -13,7 +13,7 @@ _UNDER = (
 )
 DENIED_GRANT = rf"\b(?:not|never|no longer|cannot|[a-z]+n t) (?:[a-z]+ ){{0,2}}?{_UNDER}"
 
-# A permissive name must follow the grant directly, or an "and" or "or" after it. For other names, anywhere after will do.
+# A permissive name must follow the grant directly, or an "and" or "or" after it. Others may stand anywhere after it.
 _NEXT = r"(?:.{1,200}? (?:and|or) (?:under )?)?(?:either |both )?(?:the |an? )?"
 _DATED_TITLE = r"(?=[a-z ]{1,40} version [0-9 ]{1,8}(?:january|february|june|november) [0-9]{4})"
 _GRANTS = rf"(?:(?:{_UNDER}|{TAG}){_NEXT}|{_DATED_TITLE})"
@@ -26,7 +26,11 @@ _MPL = r"(?:mozilla public license|mpl)"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _CC_BY = r"(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv(?:ative)?s?)", r" (?:sa|share ?alike)"
-_KNOWN = r"(?:mit|isc|bsd|apache|mozilla|mpl|gnu|[al]?gpl(?:v[0-9])?|cc by|cc0|creative|unlicense|later|any later|at your)\b"
+
+# The words with which a known licence, or the words after "or" in its name, begin.
+_KNOWN = (
+    r"(?:mit|isc|bsd|apache|mozilla|mpl|gnu|[al]?gpl(?:v[0-9])?|cc by|cc0|creative|unlicense|later|any later|at your)\b"
+)
 
 
 def _short_name(name: str) -> str:
@@ -91,11 +95,12 @@ SENTENCES = {
         rf"licensed under|(?:{_GPL}|{_LGPL}|{_AGPL})(?:v[0-9])?|mozilla public license|{_CC_BY}(?:{_NC}|{_ND}|{_SA})"
     ),
     "Mention": (
-        rf"{TAG.strip()}|{_UNDER}(?:[a-z0-9]+ ){{2,7}}license|(?:mit|isc|bsd|apache) licensed?|creative commons|cc by|cc0"
+        rf"{TAG.strip()}|{_UNDER}(?:[a-z0-9]+ ){{2,7}}license"
+        r"|(?:mit|isc|bsd|apache) licensed?|creative commons|cc by|cc0"
     ),
 }
 
-# What stands for a sentence only if no licence is named in it, and what casts doubt on the permissive licences of a text.
+# What stands for a sentence only if no licence is named in it, and what casts doubt on a text's permissive licences.
 VAGUE = ("Unresolved", "Mention")
 DOUBTS = ("Denied", "UnknownTerm", "Unresolved", "GnuVerbatim")
 

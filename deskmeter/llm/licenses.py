@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.llm.corpus import whole_text
-from deskmeter.llm.license_rules import CATEGORIES, DENIED_GRANT, DOUBTS, KEYWORDS, NO_GRANT, RULES, SENTENCES, TAG, VAGUE
+from deskmeter.llm.license_rules import (
+    CATEGORIES,
+    DENIED_GRANT,
+    DOUBTS,
+    KEYWORDS,
+    NO_GRANT,
+    RULES,
+    SENTENCES,
+    TAG,
+    VAGUE,
+)
 
 # A sentence ends at its stop or at a line without words. Other line breaks do not end it, since notices are wrapped.
 _SENTENCE_BREAK = r"(?<!\bv)[.!?](?=\s)|\n[^a-z0-9\n]*+\n"
@@ -55,8 +65,8 @@ def _identifiers(sentence: Column) -> Column:
         pattern = F.lit(rf"\b(?:{phrase})\b")
         return F.length(F.regexp_substr(sentence, pattern)) + F.regexp_instr(sentence, pattern)
 
-    ends = F.array(*(F.struct(end_of(phrase).alias("at"), F.lit(name).alias("id")) for name, phrase in SENTENCES.items()))
-    known = F.sort_array(F.filter(ends, lambda match: match["at"].isNotNull()))["id"]
+    ends = (F.struct(end_of(phrase).alias("at"), F.lit(name).alias("id")) for name, phrase in SENTENCES.items())
+    known = F.sort_array(F.filter(F.array(*ends), lambda match: match["at"].isNotNull()))["id"]
     joined = F.when(sentence.isNotNull(), F.array_join(known, " ")).otherwise("")
     return F.split(F.regexp_replace(joined, "^$", _OTHER), " ")
 

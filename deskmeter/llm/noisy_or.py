@@ -1,7 +1,7 @@
 """Multiple-instance logistic regression: a bag is positive if any of its instances is, and only bags have labels.
 
-Chances are combined as hazards, -log(1 - chance), which add up. An instance's hazard is what its features add to that of
-an instance without any, so a bag does not become positive by its size. What no feature explains is one leak per bag.
+Chances are combined as hazards, -log(1 - chance), which add up. An instance's hazard is what its features add to that
+of an instance without any, so a bag does not become positive by its size. What no feature explains is one leak per bag.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,8 @@ def gradient(bags: Bags, labels: np.ndarray, parameters: np.ndarray) -> np.ndarr
     by_hazard = 1 - labels / np.maximum(chance(leak + bags.totals(hazards(logits, bias))), 1e-12)
     by_logit = by_hazard[bags.bag_of] * sigmoid(logits)
     by_bias = by_logit.sum() - by_hazard[bags.bag_of].sum() * sigmoid(bias)
-    return np.append(np.bincount(bags.features, by_logit[bags.instances], len(weights)), [by_bias, by_hazard.sum() * leak])
+    by_weight = np.bincount(bags.features, by_logit[bags.instances], len(weights))
+    return np.append(by_weight, [by_bias, by_hazard.sum() * leak])
 
 
 def fit(

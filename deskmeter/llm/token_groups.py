@@ -116,7 +116,7 @@ def written_groups(a: Tokens, b: Tokens, id_count: int) -> pa.Array:
 
 
 def distinct_links(a: Tokens, b: Tokens, id_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's linked id pairs, as `a_id * id_count + b_id`, in order of pair: the pairs, texts and numbers of links.
+    """The pairs that each text links, as `a_id * id_count + b_id` and sorted, with their texts and numbers of links.
 
     Equal ids of a group are merged before they are paired, since a long run of one character can be a single group.
     """

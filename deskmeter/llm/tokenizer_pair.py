@@ -118,7 +118,7 @@ class TokenizerPair:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Whether each byte from the fourth on is a space or line break after a visible character, or a stop after a letter.
+    """Whether each byte from the fourth on is a blank after a visible character, or a stop after a letter.
 
     White space beyond ASCII, and SentencePiece's mark for a space, begin with the byte C2, E1, E2 or E3.
     """

@@ -93,7 +93,8 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
 
 def _plain_identifiers(text):
     """The identifiers of every sentence, with None for an unknown one, and without the shortcut of the keywords."""
-    text = regex.sub(r"(?m)(?:(?:^|(?<=[.!?]))[^\w\n]*license:|spdx-license-identifier:)\s*(.*)", rf"\n\n{TAG}\1\n\n", text)
+    labelled = r"(?m)(?:(?:^|(?<=[.!?]))[^\w\n]*license:|spdx-license-identifier:)\s*(.*)"
+    text = regex.sub(labelled, rf"\n\n{TAG}\1\n\n", text)
     for sentence in regex.split(r"(?<!\bv)[.!?](?=\s)|\n[^a-z0-9\n]*\n", text):
         words = " ".join(regex.findall("[a-z0-9]+", sentence)).replace("licenc", "licens")
         words = regex.sub(DENIED_GRANT, NO_GRANT, words)
