@@ -49,6 +49,18 @@ def map_column(
     return F.arrow_udf(apply, result_type)(values)
 
 
+def scan_column(
+    spark: SparkSession, values: Column, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
+) -> Column:
+    """Like `map_column`, but `function` gets all batches of a partition in order and may carry state between them."""
+    _prepare(spark)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(batches)
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+
+
 def map_arrays(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
@@ -67,10 +79,10 @@ def map_values(spark: SparkSession, values: Column, function: Callable[[Any], An
     return map_arrays(spark, values, lambda part: pa.array(map(function, python_values(part)), arrow_type), result_type)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of whole texts that hold a few megabytes each, which bounds the memory that working on them takes."""
+def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of whole texts that hold about `size` bytes each, which bounds the memory that working on them takes."""
     lengths = pc.binary_length(texts).to_numpy()
-    return starmap(slice, pairwise(run_bounds((np.cumsum(lengths) - lengths) // _SLICE_BYTES).tolist()))
+    return starmap(slice, pairwise(run_bounds((np.cumsum(lengths) - lengths) // size).tolist()))
 
 
 def in_slices(batches: Batches, max_rows: int) -> Batches:
