@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deskmeter", description="Helpdesk ticket and service-level analytics.")
     commands = parser.add_subparsers(required=True)
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder with <table>.parquet for each table, or catalog:<schema>")
+    shared.add_argument("--source", required=True, help="folder of <table>.parquet files, or catalog:<schema>")
 
     publish = commands.add_parser("publish", parents=[shared], help="build, store and publish the metric tables")
     publish.add_argument("--schema", default=DEFAULT_SCHEMA, help="catalog schema for the views")

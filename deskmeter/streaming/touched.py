@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from deskmeter.operators.joins import lookup_join
 from deskmeter.sources.stored import KeyedTable
 from deskmeter.workspace import materialize_and_count
 
-# Up to this many tickets are sought one by one. More share ranges, which reads more pages but changes no result.
+# Ids are sought in at most this many ranges, which leave out the widest gaps. Narrow gaps seldom spare a page.
 _MAX_RANGES = 2048
+_NARROW_GAP = 16
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,14 @@ class TouchedTickets:
         """The tickets that `rows` belong to."""
         ticket = F.col("ticket_id")
         ids, count = materialize_and_count(rows.select(ticket).distinct())
-        if count <= _MAX_RANGES:
-            ranges = [(number, number) for (number,) in ids.collect()]
+        if not count:
+            return cls(ids, 0, F.lit(False))
+        if count > _MAX_RANGES:
+            bounds = [ids.agg(F.min(ticket), F.max(ticket)).first(), *_widest_gaps(ids)]
         else:
-            ranges = _ranges_between_widest_gaps(ids)
-        return cls(ids, count, F.expr(_within(sorted(ranges))) if count else F.lit(False))
+            numbers = sorted(number for (number,) in ids.collect())
+            bounds = [(numbers[0], numbers[-1]), *((a, b) for a, b in pairwise(numbers) if b - a > _NARROW_GAP)]
+        return cls(ids, count, F.expr(_within(list(batched(sorted(chain.from_iterable(bounds)), 2)))))
 
     def rows_in(self, table: KeyedTable) -> DataFrame:
         """Their rows in a table that is sorted by ticket."""
@@ -45,14 +49,13 @@ class TouchedTickets:
         return rows.unionByName(self.rows_in(table).select(*rows.columns)) if table.exists else rows
 
 
-def _ranges_between_widest_gaps(ids: DataFrame) -> list[tuple[int, int]]:
-    """Each task looks for gaps within its own stretch of the ids."""
+def _widest_gaps(ids: DataFrame) -> list[Row]:
+    """Pairs of neighbouring ids. Each task looks within its own stretch of them."""
     ticket = F.col("ticket_id")
     stretches = ids.repartitionByRange(ticket).withColumn("stretch", F.spark_partition_id())
     gaps = stretches.select(F.lag(ticket).over(Window.partitionBy("stretch").orderBy(ticket)).alias("before"), ticket)
-    widest = gaps.dropna().orderBy(F.col("before").cast("double") - ticket).take(_MAX_RANGES - 1)
-    ends = sorted([*ids.agg(F.min(ticket), F.max(ticket)).first(), *chain.from_iterable(widest)])
-    return list(zip(ends[::2], ends[1::2]))
+    width = ticket.cast("double") - F.col("before")
+    return gaps.where(width > _NARROW_GAP).orderBy(width.desc()).take(_MAX_RANGES - 1)
 
 
 def _within(ranges: Sequence[tuple[int, int]]) -> str:
