@@ -42,26 +42,42 @@ class Mix:
     pieces: DataFrame
 
     def taken(self) -> DataFrame:
-        """For every input row: doc_id, size, source_size, target, the tokens `taken` with repeats, and source."""
-        taken = self.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+        """For every input row: doc_id, size, source_size, target, the tokens `taken` with repeats, and source.
+
+        `first_slot` and `last_slot` say where in the schedule it stands, and are null if it is not taken.
+        """
+        taken = self.pieces.groupBy("row").agg(
+            F.sum("length").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+        )
         return self.sizes.join(taken, "row", "left").select(
-            "identity.doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source"
+            "identity.doc_id",
+            "size",
+            "source_size",
+            "target",
+            or_zero("taken").alias("taken"),
+            "source",
+            "first_slot",
+            "last_slot",
         )
 
     def documents(self) -> DataFrame:
-        """Whole documents in the order of the mix, each once per epoch in which it is taken.
+        """Whole documents, with all their columns, in the order of the mix: each once per epoch in which it is taken.
 
-        The one document in which a source's target runs out is included if at least half of it is taken.
+        The one document in which a source's target runs out is included if at least half of it is taken, and one
+        without words never is. Texts are shuffled once, into that order. It takes a second shuffle if the plan is too
+        large to broadcast, or if rows are repeated.
         """
-        uses = (
+        uses, count = materialize_and_count(
             self.pieces.groupBy("row", "epoch", "identity", "size")
             .agg(F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place"))
             .where(2 * F.col("taken") >= F.col("size"))
             .select("identity", "place")
         )
         rows = self.docs.select(_identity(), F.struct("*").alias("document"))
-        distinct = first_per_key(rows, ["identity"], ["identity"])
-        return materialize_as_table(uses).join(distinct, "identity").orderBy("place").select("document.*")
+        # Repeated rows cannot be told apart, so one of them serves the uses of all.
+        if not self.sizes.groupBy("identity").count().where(F.col("count") > 1).isEmpty():
+            rows = first_per_key(rows, ["identity"], ["identity"])
+        return rows.join(broadcast_if_small(uses, count), "identity").orderBy("place").select("document.*")
 
 
 def mix_sources(

@@ -4,40 +4,99 @@ Let N(g) be the number of open sequences with g tokens of room. A piece goes whe
 smallest. That keeps gaps of many different sizes on offer, so that later pieces can fill one exactly. Pieces are placed
 longest first, and a new sequence is opened only when no open one has room.
 
-The pieces are dealt evenly to shards that are packed independently, which wastes about one sequence per shard.
+Shards of the pieces are packed independently, which wastes about one sequence per shard. Spark sorts a shard, and its
+pieces stream past the packer, which holds only the gaps of the open sequences.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmeter.llm.batches import Batches, map_batches
+from deskmeter.llm.batches import scan_column
+from deskmeter.llm.running_totals import with_stored_place
 from deskmeter.llm.tokenizing import tokenize_into_pieces
+from deskmeter.operators.hot_keys import shuffle_partitions
 
+# A shard of the first size wastes about 0.1% of its sequences, and the second bounds the gaps that a packer holds.
 DOCUMENTS_PER_SHARD = 4096
+_MOST_DOCUMENTS_PER_SHARD = 1 << 20
 
-# A task holds at most about this many sequences' worth of pieces at a time, however long its documents are.
-_SEQUENCES_PER_WINDOW = 4096
-_SEQUENCE_IDS_PER_SHARD = 1 << 32
+_PIECE_BITS = 22
 _NO_SEQUENCE = np.iinfo(np.int64).max
 
 
+class Packer:
+    """Places pieces one by one. Of equally good places, the tightest is taken."""
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._counts = np.zeros(capacity + 1, np.int64)
+        self._with_gap: dict[int, list[int]] = defaultdict(list)
+        self._content: Hashable = None
+        self._holding_content: list[tuple[int, int]] = []
+
+    def place(self, length: int, new_id: int, content: Hashable = None) -> tuple[int, int]:
+        """The sequence and offset of a piece. A new sequence is called `new_id`.
+
+        Pieces that follow one another with the same `content` go to different sequences.
+        """
+        if not 1 <= length <= self._capacity:
+            raise ValueError(f"the length of a piece must be from 1 to {self._capacity}")
+        if content is None or content != self._content:
+            for sequence, gap in self._holding_content:
+                self._counts[gap] += 1
+                self._with_gap[gap].append(sequence)
+            self._content, self._holding_content = content, []
+
+        # Taking a sequence from gap g to g - length adds 2 (N(g - length) - N(g)) + 2, less 1 if it is then full.
+        before, after = self._counts[length:], self._counts[: self._capacity + 1 - length]
+        growth = 2 * (after - before) + 2
+        growth[0] -= 1
+        gap = length + int(np.where(before > 0, growth, _NO_SEQUENCE).argmin())
+        if self._counts[gap]:
+            self._counts[gap] -= 1
+            sequence = self._with_gap[gap].pop()
+        else:
+            gap, sequence = self._capacity, new_id
+        if gap > length:
+            self._holding_content.append((sequence, gap - length))
+        return sequence, self._capacity - gap
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: Path | str, capacity: int, end_id: int) -> DataFrame:
     """The rows of `tokenize_into_pieces`, token ids included, each with its place from `pack_pieces`."""
     return pack_pieces(tokenize_into_pieces(docs, tokenizer_file, capacity, end_id), capacity, shard_count(docs))
 
 
+def pack_in_order(
+    docs: DataFrame, tokenizer_file: Path | str, capacity: int, end_id: int, shard_size: int = DOCUMENTS_PER_SHARD
+) -> DataFrame:
+    """Like `pack_documents`, but the sequences follow the order in which the documents are stored, such as a mix.
+
+    Each piece also has its document's `place` in that order. A shard is a run of `shard_size` places, and sequence ids
+    rise with the place of their first piece. Rows that share a doc_id are each packed, and never give one sequence the
+    same piece twice. A null text is empty, no rows give none, and other columns are ignored.
+    """
+    placed = with_stored_place(docs, "doc_id", "text")
+    pieces = tokenize_into_pieces(placed, tokenizer_file, capacity, end_id, carried=["place"])
+    shard = F.expr(f"place div {shard_size}")
+    content = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "piece"))
+    new_id = F.shiftleft("place", _PIECE_BITS) + F.col("piece")
+    dealt = pieces.repartition(shuffle_partitions(docs), shard)
+    return _pack(dealt.sortWithinPartitions(shard, F.desc("length"), content, new_id), capacity, shard, new_id, content)
+
+
 def shard_count(docs: DataFrame) -> int:
-    """Into how many shards to deal the pieces of these documents."""
-    return max(1, math.ceil(docs.count() / DOCUMENTS_PER_SHARD))
+    """Into how many shards to deal the pieces of these documents: one per shuffle partition, as far as sizes allow."""
+    count = max(1, docs.count())
+    fewest, most = math.ceil(count / _MOST_DOCUMENTS_PER_SHARD), math.ceil(count / DOCUMENTS_PER_SHARD)
+    return min(max(shuffle_partitions(docs), fewest), most)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
@@ -46,23 +105,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     Every row has a doc_id, a `piece` and a `length` from 1 to `capacity`; any other length is an error. Further
     columns are carried along. Repeated rows are each placed, ties go by a hash of the ids, and no rows give none.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-
-    def pack(batches: Batches) -> Batches:
-        first_id = TaskContext.get().partitionId() * _SEQUENCE_IDS_PER_SHARD
-        for window in _windows(batches, _SEQUENCES_PER_WINDOW * capacity):
-            sequences, offsets = sum_of_squares_places(window["length"].fill_null(0).to_numpy(), capacity)
-            placed = window.append_column("sequence_id", [first_id + sequences]).append_column("offset", [offsets])
-            yield from placed.to_batches()
-            first_id += sequences.max() + 1
-
     # Dealing in turn is even whatever the keys, and the sort makes a retried task repeat its packing.
-    dealt = pieces.repartition(shards).sortWithinPartitions(F.xxhash64("doc_id", "piece", "length"))
-    return map_batches(dealt, pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    dealt = pieces.drop("sequence_id", "offset").repartition(shards)
+    ordered = dealt.sortWithinPartitions(F.desc("length"), F.xxhash64("doc_id", "piece"))
+    return _pack(ordered, capacity, F.lit(0), F.monotonically_increasing_id(), F.lit(None).cast("long"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_documents`: `length`, `ids`, and the (offset, doc_id, piece) of its `parts`."""
+    """One row per sequence of packed pieces: `length`, `ids`, and the (offset, doc_id, piece) of its `parts`.
+
+    The capacity bounds a sequence's pieces. Null ids are passed on, no rows give none, and other columns are ignored.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
@@ -71,40 +124,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares_places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence, numbered from 0, and the offset of each length. Of equally good places, the tightest is taken."""
-    if np.any((lengths < 1) | (lengths > capacity)):
-        raise ValueError(f"the length of a piece must be from 1 to {capacity}")
-    counts = np.zeros(capacity + 1, np.int64)
-    with_gap: dict[int, list[int]] = defaultdict(list)
-    sequences, offsets = np.empty((2, len(lengths)), np.int64)
-    opened = 0
-    for index in np.argsort(-lengths, kind="stable"):
-        length = int(lengths[index])
-        # Taking a sequence from gap g to g - length adds 2 (N(g - length) - N(g)) + 2, less 1 if it is then full.
-        before, after = counts[length:], counts[: capacity + 1 - length]
-        growth = 2 * (after - before) + 2
-        growth[0] -= 1
-        gap = length + int(np.where(before > 0, growth, _NO_SEQUENCE).argmin())
-        if counts[gap]:
-            counts[gap] -= 1
-            sequence = with_gap[gap].pop()
-        else:
-            gap, sequence, opened = capacity, opened, opened + 1
-        sequences[index], offsets[index] = sequence, capacity - gap
-        if gap > length:
-            counts[gap - length] += 1
-            with_gap[gap - length].append(sequence)
-    return sequences, offsets
-
-
-def _windows(batches: Batches, tokens: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += pc.sum(batch["length"], min_count=0).as_py()
-        if size >= tokens:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+def _pack(ordered: DataFrame, capacity: int, shard: Column, new_id: Column, content: Column) -> DataFrame:
+    """Pack pieces that come shard by shard, longest first. Their token ids stay in the JVM."""
+
+    def pack(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+        current = packer = None
+        for steps in batches:
+            places = np.empty((2, len(steps)), np.int64)
+            for row, (shard, *piece) in enumerate(zip(*(field.to_pylist() for field in steps.flatten()))):
+                if shard != current:
+                    current, packer = shard, Packer(capacity)
+                places[:, row] = packer.place(*piece)
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
+
+    step = F.struct(shard, F.coalesce("length", F.lit(0)), new_id, content)
+    place = scan_column(ordered.sparkSession, F.col("step"), pack, "struct<sequence_id: long, offset: long>")
+    steps = ordered.select(F.struct("*").alias("row"), step.alias("step"))
+    return steps.select("row", place.alias("place")).select("row.*", "place.*")

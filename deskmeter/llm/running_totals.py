@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
 from deskmeter.operators.hot_keys import shuffle_partitions
-from deskmeter.operators.joins import broadcast_if_small
-from deskmeter.workspace import materialize_as_table
+from deskmeter.operators.joins import broadcast_if_small, lookup_join
+from deskmeter.workspace import materialize_and_count, materialize_as_table
 
 
 def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
@@ -28,3 +29,21 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column)
     }
     joined = ranged.join(broadcast_if_small(carried, shuffle_partitions(rows)), "_range")
     return joined.withColumns(totals).drop("_range", "_carried")
+
+
+def with_stored_place(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a Parquet table, and each row's `place` from 0 by file and position.
+
+    A frame that is not read straight from files is stored first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(*columns, origin["file_path"].alias("_file"), origin["row_index"].alias("_index"))
+    except AnalysisException:
+        return with_stored_place(materialize_as_table(rows.select(*columns)), *columns)
+    # Spark numbers its files, and a longer name has a higher number.
+    files = located.groupBy("_file").agg((F.max("_index") + 1).alias("rows")).withColumn("width", F.length("_file"))
+    files, count = materialize_and_count(files)
+    firsts = with_totals_before(files, ["width", "_file"], _first=F.col("rows")).select("_file", "_first")
+    placed = lookup_join(located, firsts, "_file", count)
+    return placed.select(*columns, (F.col("_first") + F.col("_index")).alias("place"))

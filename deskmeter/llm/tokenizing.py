@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from deskmeter.llm.batches import Batches, map_batches, python_values, text_slices
@@ -103,31 +104,37 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def tokenize_into_pieces(docs: DataFrame, tokenizer_file: Path | str, max_length: int, end_id: int) -> DataFrame:
+def tokenize_into_pieces(
+    docs: DataFrame, tokenizer_file: Path | str, max_length: int, end_id: int, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per piece: doc_id, `piece` from 0, the `start` among the document's ids, `length` and binary `ids`.
 
     A document is the ids of its whole text followed by `end_id`, so a null or empty text is one token long. Only
     documents longer than `max_length` are cut, and only their last piece is shorter. Rows are independent, so null ids
-    and repeated rows are passed on and no rows give none. Only the calling program needs to see `tokenizer_file`.
+    and repeated rows are passed on and no rows give none. The `carried` columns are added and others ignored. Only the
+    calling program needs to see `tokenizer_file`.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = id_bytes([end_id])
 
     def pieces_of(documents: pa.RecordBatch) -> Iterator[tuple]:
         encoded = _load(definition.value).encode(documents["text"])
-        for doc_id, ids in zip(documents["doc_id"].to_pylist(), python_values(encoded)):
+        for row, ids in enumerate(python_values(encoded)):
             ids += end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
                 part = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
-                yield doc_id, number, start, len(part) // ID_BYTES, part
+                yield row, number, start, len(part) // ID_BYTES, part
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield pa.record_batch(list(zip(*pieces_of(batch[part]))), schema=_PIECES)
+                rows, *cuts = map(list, zip(*pieces_of(batch[part])))
+                doc_ids, *others = batch[part].drop_columns("text").take(rows).columns
+                columns = [doc_ids, *map(pa.array, cuts, _PIECES.types[1:]), *others]
+                yield pa.record_batch(columns, [*_PIECES.names, *carried])
 
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return map_batches(texts, cut, from_arrow_schema(_PIECES).toDDL())
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), *carried)
+    return map_batches(texts, cut, StructType([*from_arrow_schema(_PIECES), *texts.schema[2:]]).toDDL())
 
 
 def _is_wordwise(definition: dict) -> bool:

@@ -69,6 +69,20 @@ def test_blocks_are_full_and_every_stretch_of_slots_is_balanced(spark):
         assert all(abs(seen[name] - (slot + 1) * weight / 8) < 4 for name, weight in (("hot", 5), ("s0", 2), ("s1", 1)))
 
 
+def test_slots_equal_a_plain_golden_ratio_schedule_and_reach_the_result(spark):
+    mix = mix_sources(documents(spark, CORPUS), (3, 1, 2), 1.5, 2, block_tokens=16)
+    rows, pieces = mix.taken().collect(), mix.pieces.collect()
+    quotas = sorted({(row.source, round(row.target)) for row in rows})
+    owners = [source for source, quota in quotas for _ in range(math.ceil(quota / 16))]
+    stride = golden_stride(len(owners))
+    assert abs(stride / len(owners) - (math.sqrt(5) - 1) / 2) < 0.15
+    schedule = {(slot, owners[slot * stride % len(owners)]) for slot in range(len(owners))}
+    assert {(piece.slot, piece.source) for piece in pieces} == schedule
+    for row in rows:
+        slots = [piece.slot for piece in pieces if piece.doc_id == row.doc_id] or [None]
+        assert (row.first_slot, row.last_slot) == (min(slots), max(slots))
+
+
 def test_documents_come_once_per_use(spark):
     rows = [*odd_rows(), *[(12, "again and again", "b")] * 5]
     docs = documents(spark, rows)
@@ -80,7 +94,7 @@ def test_documents_come_once_per_use(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["none", "wordless"])
 def test_nothing_to_take(spark, rows):
     mix = mix_sources(documents(spark, rows), (3, 1, 2), 1.5, 2)
-    assert sorted(rows_of(mix.taken())) == [(row[0], 0, 0, 0.0, 0, "a") for row in rows]
+    assert sorted(rows_of(mix.taken())) == [(row[0], 0, 0, 0.0, 0, "a", None, None) for row in rows]
 
 
 def test_strides_visit_every_slot():

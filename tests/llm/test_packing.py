@@ -11,12 +11,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from deskmeter.llm.corpus import tokenizer_file
-from deskmeter.llm.packing import assemble_sequences, pack_documents, pack_pieces, sum_of_squares_places
+from deskmeter.llm.mixing import mix_sources
+from deskmeter.llm.packing import Packer, assemble_sequences, pack_documents, pack_in_order, pack_pieces
 from deskmeter.llm.reports import PACKING_TOKENIZER
 from deskmeter.llm.tokenizing import Encoder, id_bytes
 from deskmeter.llm.word_memo import WordMemo
+from deskmeter.workspace import materialize_as_table
 from tests.comparison import frame, rows_of
-from tests.llm.made_up import documents, odd_rows
+from tests.llm.made_up import documents, odd_rows, prose
 
 pytestmark = pytest.mark.overlap
 
@@ -54,9 +56,9 @@ def test_a_full_memo_forgets_words_but_stays_right():
 
 def test_every_piece_goes_where_the_sum_of_squares_is_least():
     capacity, lengths = 30, np.random.default_rng(1).integers(1, 31, 400)
-    sequences, offsets = sum_of_squares_places(lengths, capacity)
-    gaps = {}
+    packer, gaps, (sequences, offsets) = Packer(capacity), {}, np.empty((2, len(lengths)), int)
     for index in np.argsort(-lengths, kind="stable"):
+        sequences[index], offsets[index] = packer.place(lengths[index], new_id=index)
         outcomes = {}
         for sequence in (sequence for sequence, gap in gaps.items() if gap >= lengths[index]):
             after = Counter(gap - lengths[index] * (other == sequence) for other, gap in gaps.items())
@@ -65,7 +67,7 @@ def test_every_piece_goes_where_the_sum_of_squares_is_least():
         gaps[sequences[index]] = capacity - offsets[index] - lengths[index]
     assert_gapless(zip(sequences, offsets, lengths), capacity)
     with pytest.raises(ValueError, match="from 1 to 30"):
-        sum_of_squares_places(np.array([31]), capacity)
+        packer.place(31, new_id=0)
 
 
 def test_sequences_give_back_every_document(spark, sample_data):
@@ -91,10 +93,40 @@ def test_masses_of_one_row_are_spread_over_shards(spark):
     rows = [(7, 0, 30)] * 600 + [(number, 0, 1 + number % 97) for number in range(1200)]
     packed = pack_pieces(frame(spark, rows, "doc_id long, piece int, length long"), 100, shards=4).collect()
     assert Counter(row[:3] for row in packed) == Counter(rows)
-    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) < 500
+    assert max(Counter(row.sequence_id >> 33 for row in packed).values()) < 500
     count = assert_gapless([(row.sequence_id, row.offset, row.length) for row in packed], 100)
     assert count <= 1.05 * math.ceil(sum(row[2] for row in rows) / 100)
 
 
-def test_no_documents(spark):
-    assert not rows_of(pack_documents(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), 8, 1))
+def test_sequences_follow_a_stored_mix_and_keep_copies_apart(spark):
+    session, weights = spark.newSession(), {"a": 5, "b": 2, "c": 1}
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(number, prose(number, 1 + number % 23), "abc"[number % 3]) for number in range(1500)]
+    mixed = materialize_as_table(mix_sources(documents(session, rows), weights, 1, 2, block_tokens=16).documents())
+    files = sorted(file.removeprefix("file://") for file in mixed.inputFiles())
+    stored = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    pieces = pack_in_order(mixed, tokenizer_file(PACKING_TOKENIZER), 256, 1, shard_size=300).collect()
+    assert len(files) > 1 and sorted((piece.place, piece.doc_id) for piece in pieces) == list(enumerate(stored))
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces) > len(set(stored))
+    count = assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 256)
+    assert count <= 1.03 * sum(piece.length for piece in pieces) / 256
+
+    pieces.sort(key=lambda piece: piece.sequence_id)
+    for shard, start in enumerate(range(0, len(pieces) - 300, 300)):
+        stretch, tokens = pieces[start : start + 300], Counter()
+        for piece in stretch:
+            tokens[rows[piece.doc_id][2]] += piece.length
+        assert {piece.place // 300 for piece in stretch} == {shard}
+        assert all(abs(tokens[source] / tokens.total() - weight / 8) < 0.03 for source, weight in weights.items())
+
+
+def test_odd_rows_in_order(spark):
+    pieces = pack_in_order(documents(spark, odd_rows()), tokenizer_file(PACKING_TOKENIZER), 4096, 1).collect()
+    assert Counter(piece.doc_id for piece in pieces if not piece.piece) == Counter(row[0] for row in odd_rows())
+    assert len({piece.sequence_id for piece in pieces if piece.doc_id == 10}) == 2
+    assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 4096)
+
+
+@pytest.mark.parametrize("pack", [pack_documents, pack_in_order])
+def test_no_documents(spark, pack):
+    assert not rows_of(pack(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), 8, 1))

@@ -44,6 +44,7 @@ def test_whole_pipeline(spark, sample_data, tmp_path, is_empty):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(pieces) != is_empty
     assert all(zlib.crc32(piece.ids) == piece.ids_crc32 and len(piece.ids) == 4 * piece.length for piece in pieces)
+    assert len({(piece.sequence_id, piece.doc_id, piece.piece) for piece in pieces}) == len(pieces)
     count = assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 4096)
     assert count <= sum(piece.length for piece in pieces) / 4096 + 2
 
