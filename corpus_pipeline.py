@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskmeter.llm.corpus import read_table, tokenizer_file
 from deskmeter.llm.exact_dedup import drop_exact_copies
 from deskmeter.llm.near_dedup import drop_near_copies
-from deskmeter.llm.packing import pack_documents
+from deskmeter.llm.packing import pack_in_order
 from deskmeter.llm.reports import (
     END_OF_DOCUMENT_ID,
     PACKING_TOKENIZER,
@@ -26,30 +26,40 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass a toxicity model, which is learned from the labelled documents in `sf_dir`."""
+    """The documents that pass a toxicity model, which is learned from the labelled documents in `sf_dir`.
+
+    Null and empty texts stay, length alone rejects none, and repeated rows are judged alike.
+    """
     return corpus_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, the document with the largest id."""
+    """Of identical texts, however long, one row with the largest id. A null text is empty, a null id the least."""
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest id."""
+    """Of each class of near copies, one row with the smallest id. Rows without words or without an id all stay."""
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, in its order. One that is taken twice comes twice, and one without words never."""
+    """The documents of the mix, in its order. One that is taken twice comes twice, and one without words never.
+
+    A null source is a source of its own. Repeated rows and rows with a null id each count as a document.
+    """
     return standard_mix(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row, with its token ids, their checksum and its place in a sequence."""
-    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    """Every piece of every row, with its token ids, their checksum, its sequence and its document's `place` in the mix.
+
+    Sequences in the order of their ids follow the mix, and none holds a piece twice. A null or empty text is one token,
+    and a long one is cut into pieces.
+    """
+    packed = pack_in_order(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "place", "ids"
     )
 
 
@@ -65,7 +75,7 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` of a corpus folder.
 
-    Nulls, empty and long texts, repeated rows and empty tables are treated as each stage's operator states.
+    No documents give no rows at any stage. Further columns, whatever their names, pass through all but the last.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
