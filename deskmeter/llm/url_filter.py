@@ -55,7 +55,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """The rows of `captures` that `judge_captures` does not block."""
+    """The rows of `captures` that `judge_captures` does not block, with all their columns.
+
+    Captures without a host or a fetch time stay, repeated rows share their verdict, and no captures give no rows.
+    """
     blocked, count = materialize_and_count(judge_captures(captures, entries).where("blocked").select(_capture_key()))
     rows = captures.select(_capture_key(), F.struct("*").alias("capture"))
     return rows.join(broadcast_if_small(blocked, count), "key", "left_anti").select("capture.*")
