@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
-from deskmeter.llm.batches import Batches, map_arrays, map_batches, run_bounds
+from deskmeter.llm.batches import Batches, map_arrays, map_batches, map_column, text_slices
 from deskmeter.llm.corpus import valid_text
-from deskmeter.llm.token_groups import STORED_COLUMNS, Aligner, Tokens, distinct_links, written_groups
+from deskmeter.llm.token_groups import SIDES, STORED_COLUMNS, Aligner, Tokens, distinct_links, written_groups
 from deskmeter.llm.tokenizer_pair import TokenizerPair, Vocabulary
 from deskmeter.workspace import materialize_as_table
 
 DEFAULT_BROADCAST_PAIRS = 1_000_000
 
-_GROUPS = "row long, doc_id long, n_a long, n_b long, n_groups long, groups string"
+# Links are worked out for about this many bytes of ids at a time, so that their arrays stay in the processor's cache.
+_PART_BYTES = 1 << 17
+
 _SUPPORT = "row long, doc_id long, n_links long, n_best long, count_sum long, rare array<struct<pair long, links long>>"
 
 
@@ -43,7 +45,15 @@ class Alignment:
 
         A document without tokens has zeros and an empty text.
         """
-        return map_batches(self.stored, partial(_groups, id_type=self.id_type, id_count=self.id_count), _GROUPS)
+        write = partial(_written_groups, id_type=self.id_type, id_count=self.id_count)
+        group_ends = F.replace(F.col("a_ends").cast("string"), F.lit("\0"))
+        return self.stored.select(
+            "row",
+            "doc_id",
+            *(F.length(f"{side}_ends").cast("long").alias(f"n_{side}") for side in SIDES),
+            F.octet_length(group_ends).cast("long").alias("n_groups"),
+            map_column(self.stored.sparkSession, F.struct(*STORED_COLUMNS), write, "string").alias("groups"),
+        )
 
     @cached_property
     def pair_counts(self) -> DataFrame:
@@ -117,16 +127,19 @@ def _among_commonest(pairs: DataFrame, limit: int) -> Column:
     return F.lit(True)
 
 
-def _groups(batches: Batches, id_type: np.dtype, id_count: int) -> Batches:
+def _in_small_parts(batches: Batches) -> Batches:
     for batch in batches:
-        a, b = Tokens.of_both_sides(batch, id_type)
-        sizes = [np.diff(bounds).astype(np.int64) for bounds in (a.text_bounds, b.text_bounds, a.first_groups())]
-        columns = [batch["row"], batch["doc_id"], *sizes, written_groups(a, b, id_count)]
-        yield pa.record_batch(columns, ["row", "doc_id", "n_a", "n_b", "n_groups", "groups"])
+        for part in text_slices(batch["a_ids"], _PART_BYTES):
+            yield batch[part]
+
+
+def _written_groups(stored: pa.StructArray, id_type: np.dtype, id_count: int) -> pa.Array:
+    parts = _in_small_parts([pa.RecordBatch.from_struct_array(stored)])
+    return pa.concat_arrays([written_groups(*Tokens.of_both_sides(part, id_type), id_count) for part in parts])
 
 
 def _count_pairs(batches: Batches, id_type: np.dtype, id_count: int) -> Batches:
-    for batch in batches:
+    for batch in _in_small_parts(batches):
         pairs, _, _ = distinct_links(*Tokens.of_both_sides(batch, id_type), id_count)
         pairs, documents = _runs(pairs)
         a_ids, b_ids = (ids.astype(np.int32) for ids in np.divmod(pairs, id_count))
@@ -136,7 +149,7 @@ def _count_pairs(batches: Batches, id_type: np.dtype, id_count: int) -> Batches:
 def _look_up(batches: Batches, common: Broadcast, id_type: np.dtype, id_count: int) -> Batches:
     """Sum each text's links with common pairs, and list those with other pairs as `rare`."""
     common_pairs, common_documents, common_is_best = common.value
-    for batch in batches:
+    for batch in _in_small_parts(batches):
         pairs, texts, links = distinct_links(*Tokens.of_both_sides(batch, id_type), id_count)
         distinct, repeats = _runs(pairs)
         places = np.searchsorted(common_pairs, distinct)

@@ -1,11 +1,13 @@
 """Each operator applied, with production settings, to a whole table of a corpus folder."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmeter.llm.alignment import align_tokenizers
+from deskmeter.llm.batches import map_values
 from deskmeter.llm.corpus import read_table, tokenizer_file
 from deskmeter.llm.embedding_dedup import find_similar_vectors
 from deskmeter.llm.exact_dedup import find_exact_copies
@@ -111,7 +113,8 @@ def whitened_embeddings(spark: SparkSession, corpus: str, components: int = WHIT
         entry = entry.cast("double")
         return F.when(F.abs(entry) < _GRID_REACH, F.floor(_GRID_STEPS * entry) + _GRID_ORIGIN)
 
-    rows = read_table(spark, corpus, "embeddings").select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    embeddings = read_table(spark, corpus, "embeddings")
+    rows = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
     distinct = materialize_as_table(rows.select("embedding").distinct())
     whitening = fit_whitening(distinct, components)
     fitted = distinct.where((F.size("embedding") == len(whitening.mean)) & ~F.exists("embedding", F.isnull))
@@ -143,7 +146,8 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
 def token_alignment(spark: SparkSession, corpus: str, tokenizers: Sequence[str] = ALIGNED_TOKENIZERS) -> DataFrame:
     """Per document: how its tokens under two tokenizers line up, and how usual those links are in the corpus."""
     alignment = align_tokenizers(read_table(spark, corpus, "documents"), *map(tokenizer_file, tokenizers))
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    # Spark runs this in one go with the function that writes the groups, so their text never leaves Python.
+    digest = map_values(spark, F.col("groups"), lambda groups: groups and sha256(groups.encode()).hexdigest(), "string")
     groups = alignment.groups().select("row", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"))
     return groups.join(alignment.support(), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"

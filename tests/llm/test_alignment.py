@@ -142,4 +142,5 @@ def test_report_on_the_sample_corpus(spark, sample_data):
     expected = [(*row[:-1], row[-1] and hashlib.sha256(row[-1].encode()).hexdigest()) for row in rows]
     result = reports.token_alignment(spark, str(corpus))
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 7 + ["string"]
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted(rows_of(result)) == sorted(expected)
