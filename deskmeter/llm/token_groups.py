@@ -13,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from deskmeter.llm.batches import binary_array, binary_contents, run_bounds
+from deskmeter.llm.batches import binary_array, binary_contents, run_bounds, text_slices
 from deskmeter.llm.tokenizer_pair import TokenizerPair
 from deskmeter.llm.word_memo import WordMemo
 
 SIDES = ("a", "b")
 STORED_COLUMNS = ["a_ids", "b_ids", "a_ends", "b_ends"]
 
-_MEMO_BYTES = 48 << 20
+# Aligning takes about thirty times the memory of the texts, so it takes this many bytes of them at a time.
+_PART_BYTES = 2 << 20
 
 
 class Aligner:
@@ -37,10 +38,13 @@ class Aligner:
         self._is_marked = [pc.starts_with(side, " ").to_numpy(zero_copy_only=False) for side in spellings]
         self._separator = int(np.iinfo(pair.id_type).max)
         both = pa.struct(dict.fromkeys(SIDES, pa.binary()))
-        self._window_ends = WordMemo(self._align_window, both, _MEMO_BYTES, pa.binary())
+        self._window_ends = WordMemo(self._align_window, both, word_type=pa.binary())
 
     def align(self, texts: pa.Array) -> pa.StructArray:
         """The `STORED_COLUMNS` of a space followed by each text. All four are empty for an empty text."""
+        return pa.concat_arrays([self._align_part(texts[part]) for part in text_slices(texts, _PART_BYTES)])
+
+    def _align_part(self, texts: pa.Array) -> pa.StructArray:
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         encoded = self._pair.encode(spaced.cast(pa.binary()))
         ids, bounds = zip(*(binary_contents(side, self._pair.id_type) for side in encoded))

@@ -17,8 +17,6 @@ from tokenizers import Tokenizer
 from deskmeter.llm.batches import binary_array, binary_contents
 from deskmeter.llm.word_memo import WordMemo
 
-_MEMO_BYTES = 48 << 20
-
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -91,7 +89,7 @@ class TokenizerPair:
         # The greatest value of this type is no id.
         self.id_type = np.min_scalar_type(max(len(first.spellings), len(second.spellings)))
         both = pa.struct({"a": pa.binary(), "b": pa.binary()})
-        self._word_ids = WordMemo(self._encode_word, both, _MEMO_BYTES, pa.binary())
+        self._word_ids = WordMemo(self._encode_word, both, word_type=pa.binary())
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """The ids of each UTF-8 text, per vocabulary. A text that one of them does not spell exactly gets none."""
