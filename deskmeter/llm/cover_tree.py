@@ -81,11 +81,31 @@ class CoverTree:
         """The points, ready to be compared."""
         return Directions(self.points)
 
+    def outline(self, radius: float) -> CoverTree:
+        """The top of this tree, down to its largest nodes within `radius`, tagged with their start and stop."""
+        child_counts = np.diff(self.first_child)
+        is_tip, kept, level = self.radius <= radius, [], np.array([0])
+        while len(level):
+            kept.append(level)
+            level = self._children(level[~is_tip[level]])
+        nodes = np.concatenate(kept)
+        tips = nodes[is_tip[nodes]]
+        starts, stops = np.sort(self.start[tips]), np.sort(self.stop[tips])
+        return CoverTree(
+            self.points[starts],
+            np.column_stack([starts, stops]),
+            np.searchsorted(starts, self.start[nodes]),
+            np.searchsorted(starts, self.stop[nodes]),
+            self.radius[nodes],
+            1 + np.cumulative_sum(child_counts[nodes] * ~is_tip[nodes], include_initial=True),
+        )
+
     def links(self, other: CoverTree, threshold: float) -> np.ndarray:
         """The matrix of whether each point of this tree has a cosine of at least `threshold` with each of `other`.
 
         A pair of nodes is pruned if its balls lie out of reach of each other, and accepted whole if they lie wholly
-        within reach. Otherwise the larger node gives way to its children.
+        within reach. Otherwise the larger node gives way to its children. The leaves of an `outline` count as linked if
+        their balls are in reach.
         """
         reach = chord(threshold)
         linked = np.zeros((len(self.points), len(other.points)), bool)
@@ -107,8 +127,10 @@ class CoverTree:
 
             our_leaf, their_leaf = self._is_leaf(ours), other._is_leaf(theirs)
             are_points = our_leaf & their_leaf
-            linked[self.start[ours[are_points]], other.start[theirs[are_points]]] = cosines[are_points] >= threshold
-            are_within = ~are_points & (chord(cosines) + self.radius[ours] + other.radius[theirs] < reach - SLACK)
+            radii = self.radius[ours] + other.radius[theirs]
+            are_linked = are_points & ((cosines >= threshold) | (radii > 0))
+            linked[self.start[ours[are_linked]], other.start[theirs[are_linked]]] = True
+            are_within = ~are_points & (chord(cosines) + radii < reach - SLACK)
             for our, their in zip(ours[are_within], theirs[are_within]):
                 linked[self.start[our] : self.stop[our], other.start[their] : other.stop[their]] = True
 
@@ -138,9 +160,11 @@ class CoverTree:
                 yield children[is_leaf == kind], partners[nodes == node], True
         nodes, partners = nodes[~is_busy[nodes]], partners[~is_busy[nodes]]
         if len(nodes):
-            counts = child_counts[nodes]
-            children = np.repeat(self.first_child[nodes] + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
-            yield children, np.repeat(partners, counts), False
+            yield self._children(nodes), np.repeat(partners, child_counts[nodes]), False
+
+    def _children(self, nodes: np.ndarray) -> np.ndarray:
+        counts = self.first_child[nodes + 1] - self.first_child[nodes]
+        return np.repeat(self.first_child[nodes + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
 
 
 class Directions:

@@ -2,16 +2,17 @@
 
 Equal vectors go on as one. Spark lays out the top of the tree: each vector goes to the nearest of a bounded sample of
 centres, each such cell's covering radius is measured, and a large cell is dealt to several blocks. Every block becomes
-a cover tree. Blocks travel in bundles: a tree is sent once to each bundle that has a block in its reach, and a task
-takes two bundles and traverses each pair of their trees that are in reach together.
+a cover tree. The trees are then traversed in two steps. Their outlines, which end at small balls, meet first and say
+which balls are in reach of which other block. Only those subtrees are then sent on, and traversed down to their points.
 
-The work is near linear for vectors that lie in clusters or on a surface of few dimensions. Vectors spread evenly over
-many dimensions defeat every exact bound; they are then all compared, by matrix products over evenly sized tasks.
+In both steps blocks travel in bundles: a tree is sent once to each bundle that has a partner for it, and a task takes
+two bundles. Nearly all outlines meet, so that step grows with the square of the number of balls, and the second with
+the links. Vectors spread evenly over many dimensions defeat every exact bound: each is then a ball of its own.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -21,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.values import or_zero
-from deskmeter.llm.batches import Batches, in_slices, map_batches, map_groups
+from deskmeter.llm.batches import Batches, as_matrix, in_slices, map_batches, map_groups
 from deskmeter.llm.classes import copy_links, first_ids, smallest_connected, with_components
 from deskmeter.llm.cover_tree import SLACK, CoverTree, Directions, chord
 from deskmeter.operators.joins import lookup_join
 from deskmeter.operators.temporal import combine
-from deskmeter.workspace import materialize_and_count, materialize_as_table
+from deskmeter.workspace import materialize_and_count, materialize_and_measure, materialize_as_table
 
 DEFAULT_THRESHOLD = 0.9
 DEFAULT_BLOCK_SIZE = 4096
@@ -35,8 +36,10 @@ DEFAULT_BLOCK_SIZE = 4096
 MAX_CELLS = 2048
 
 _CELLS_PER_FULL_BLOCK = 1.25
+_OUTLINE_RADIUS = 0.5
 _ROWS_AT_ONCE = 256
 _ALL = slice(None)
+_PLANTED_ROWS = "block long, cell long, tree binary, outline binary, balls long"
 _TREE_ROWS = "pair long, block long, partners array<long>, tree binary"
 
 # A bundle of several blocks holds at most this many vector entries, which are 32 MiB in double precision.
@@ -129,10 +132,17 @@ def _traverse(distinct: DataFrame, threshold: float, block_size: int, report: Re
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     for width, count in widths:
         blocked, cells = _lay_out(distinct.where(F.size("embedding") == width), count, block_size)
-        bundle_size = blocks_per_bundle(int(cells.first_block[-1]), block_size * width, cores)
-        plant = partial(_plant, cells=cells, threshold=threshold, bundle_size=bundle_size)
-        trees = map_groups(blocked, "block", plant, _TREE_ROWS)
-        reports.append(map_groups(trees, "pair", partial(_compare, threshold=threshold, report=report), schema))
+        planted, balls = materialize_and_measure(map_groups(blocked, "block", _plant, _PLANTED_ROWS), F.max("balls"))
+        outlines_per_bundle, trees_per_bundle = (
+            blocks_per_bundle(int(cells.first_block[-1]), points * width, cores) for points in (balls, block_size)
+        )
+        send = partial(_send_outlines, cells=cells, threshold=threshold, bundle_size=outlines_per_bundle)
+        outlines = map_batches(planted.select("block", "cell", "outline"), send, _TREE_ROWS)
+        meet = partial(_compare, threshold=threshold - SLACK, report=_requests)
+        requests = map_groups(outlines, "pair", meet, "block long, partner long, wanted binary")
+        send = partial(_send_subtrees, bundle_size=trees_per_bundle)
+        subtrees = map_groups(combine(planted.select("block", "tree"), requests), "block", send, _TREE_ROWS)
+        reports.append(map_groups(subtrees, "pair", partial(_compare, threshold=threshold, report=report), schema))
     return reduce(DataFrame.union, reports)
 
 
@@ -163,22 +173,57 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _plant(vectors: pa.RecordBatch, bounds: np.ndarray, cells: _Cells, threshold: float, bundle_size: int) -> Batches:
-    """Build each block's tree, and address a copy to every `pair` of bundles in which it meets a block in reach.
-
-    Of two such blocks, the earlier lists the other among its `partners`.
-    """
+def _plant(vectors: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    """Each block's tree, and its outline, whose balls are also tagged with the block."""
     for start, end in pairwise(bounds):
         rows = vectors[start:end]
         tags = np.column_stack([rows[name].to_numpy() for name in ("number", "vec_id", "copies")])
-        tree = pa.array([CoverTree.build(_matrix(rows["embedding"]), tags).to_bytes()])
-        block = rows["block"][0].as_py()
-        in_reach = cells.blocks_in_reach(rows["cell"][0].as_py(), threshold)
-        own, bundles = block // bundle_size, in_reach // bundle_size
-        for other in np.unique(bundles).tolist():
-            pair = min(own, other) << 32 | max(own, other)
-            partners = pa.array([in_reach[(bundles == other) & (in_reach >= block)]], pa.list_(pa.int64()))
-            yield pa.record_batch({"pair": [pair], "block": [block], "partners": partners, "tree": tree})
+        tree = CoverTree.build(_matrix(rows["embedding"]), tags)
+        outline = tree.outline(_OUTLINE_RADIUS)
+        outline = replace(outline, tags=np.insert(outline.tags, 0, rows["block"][0].as_py(), axis=1))
+        planted = {"tree": [tree.to_bytes()], "outline": [outline.to_bytes()], "balls": [len(outline.points)]}
+        yield pa.record_batch({"block": rows["block"][:1], "cell": rows["cell"][:1], **planted})
+
+
+def _send_outlines(batches: Batches, cells: _Cells, threshold: float, bundle_size: int) -> Batches:
+    for batch in in_slices(batches, 1):
+        block, cell, outline = (column[0].as_py() for column in batch.columns)
+        in_reach = cells.blocks_in_reach(cell, threshold)
+        for bundle in np.unique(in_reach // bundle_size):
+            yield _addressed(outline, block, in_reach[in_reach // bundle_size == bundle], bundle_size)
+
+
+def _requests(left: CoverTree, right: CoverTree, linked: np.ndarray) -> pa.RecordBatch:
+    """For each of two outlines, a bit for every point of its block that says whether the `partner` block wants it."""
+    requests = []
+    for outline, other, in_reach in ((left, right, linked), (right, left, linked.T)):
+        (block, starts, stops), partner = outline.tags.T, int(other.tags[0, 0])
+        is_wanted = in_reach.any(axis=1) | (block == partner) & (stops - starts > 1)
+        if is_wanted.any():
+            wanted = np.packbits(np.repeat(is_wanted, stops - starts)).tobytes()
+            requests.append({"block": int(block[0]), "partner": partner, "wanted": wanted})
+    return pa.RecordBatch.from_pylist(requests, pa.schema({"block": "int64", "partner": "int64", "wanted": "binary"}))
+
+
+def _send_subtrees(rows: pa.RecordBatch, bounds: np.ndarray, bundle_size: int) -> Batches:
+    """Send each bundle a tree of the points that its blocks want."""
+    for start, end in pairwise(bounds):
+        group = rows[start:end]
+        tree = CoverTree.from_bytes(group["tree"].drop_null()[0].as_py())
+        partners, requests = group["partner"].drop_null().to_numpy(), group["wanted"].drop_null()
+        for bundle in np.unique(partners // bundle_size):
+            in_bundle = partners // bundle_size == bundle
+            bits = np.bitwise_or.reduce(as_matrix(requests.filter(in_bundle), np.uint8))
+            wanted = np.unpackbits(bits, count=len(tree.points)).astype(bool)
+            subtree = tree if wanted.all() else CoverTree.build(tree.points[wanted], tree.tags[wanted])
+            yield _addressed(subtree.to_bytes(), group["block"][0].as_py(), partners[in_bundle], bundle_size)
+
+
+def _addressed(tree: bytes, block: int, others: np.ndarray, bundle_size: int) -> pa.RecordBatch:
+    """A tree for the `pair` of its own bundle and that of `others`. Of two blocks, the earlier lists its `partners`."""
+    low, high = sorted((block // bundle_size, int(others[0]) // bundle_size))
+    partners = pa.array([others[others >= block]], pa.list_(pa.int64()))
+    return pa.record_batch({"pair": [low << 32 | high], "block": [block], "partners": partners, "tree": [tree]})
 
 
 def _compare(trees: pa.RecordBatch, bounds: np.ndarray, threshold: float, report: Report) -> Batches:

@@ -93,10 +93,30 @@ def test_a_tree_is_not_copied_for_every_block_in_reach(spark):
     pairs = similar_vector_pairs(vectors, block_size=16)
     with measured_work(spark) as work:
         assert sorted(rows_of(pairs)) == list(zip(*np.nonzero(np.triu(_cosines(points, points) >= 0.9, 1))))
-    shuffled_trees = sum(map(sum, work.shuffled_rows.values())) - len(points)
+    shuffled_trees = max(map(sum, work.shuffled_rows.values()))
     assert 0 < shuffled_trees < 225 * (math.sqrt(2 * cores) + 2)
 
 
+@pytest.mark.parametrize("width", [3, 64])
+def test_outlines_lose_no_link(width):
+    left, right = (CoverTree.build(half, half) for half in np.split(_clustered(5, 1400, width), 2))
+    ours, theirs = left.outline(0.5), right.outline(0.5)
+    in_reach = ours.links(theirs, 0.9).repeat(np.diff(ours.tags)[:, 0], 0).repeat(np.diff(theirs.tags)[:, 0], 1)
+    assert in_reach[left.links(right, 0.9)].all() and in_reach.mean() < 0.7 and len(ours.points) < 500
+
+
+def test_tight_clusters_travel_as_balls_and_then_only_to_their_own_other_parts(spark):
+    shuffled = {}
+    for clusters in (100, 200):
+        chance = np.random.default_rng(clusters)
+        points = chance.normal(size=(clusters, 64)).repeat(60, axis=0) + 0.05 * chance.normal(size=(60 * clusters, 64))
+        pairs = similar_vector_pairs(_vectors(spark, list(enumerate(points.tolist()))), block_size=1024)
+        with measured_work(spark) as work:
+            assert pairs.count() == clusters * math.comb(60, 2)
+        shuffled[clusters] = work.shuffled_bytes / (4 * points.size)
+    assert shuffled[200] < 1.15 * shuffled[100] < 4
+
+
 def test_bundles_fit_a_task_and_leave_work_for_every_core():
     assert blocks_per_bundle(blocks=100_000, entries_per_block=4096 * 64, cores=8) == 16
     assert blocks_per_bundle(blocks=100_000, entries_per_block=4096 * 4096, cores=8) == 1
