@@ -2,7 +2,11 @@
 
 A small neighbourhood is one tile. A large one is dealt to blocks that all also hold its most central member, the pivot.
 Everyone whom a block connects to the pivot is in one class already, which settles a mass of near copies in linear time.
-Only the stragglers are left, and each block of them is compared with every block of the neighbourhood.
+Only the stragglers are left to compare with the rest of the neighbourhood.
+
+Most of those are ruled out by the share of their shingles that any other document has. At a threshold t, both sets of a
+link need the share t, and the smaller one 2t / (1 + t). So the pages of one template, which are alike but not alike
+enough, are never compared with each other.
 """
 
 from fractions import Fraction
@@ -14,13 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmeter.llm.batches import Batches, map_groups, python_values
+from deskmeter.functions.values import or_zero
+from deskmeter.llm.batches import Batches, binary_contents, map_column, map_groups, python_values
 from deskmeter.llm.classes import first_ids, smallest_connected
 from deskmeter.llm.shingles import similar_sets
 from deskmeter.operators.joins import lookup_join
-from deskmeter.workspace import materialize_and_count, materialize_and_measure
+from deskmeter.workspace import materialize_and_count, materialize_and_measure, materialize_as_table
 
 _SHINGLES_PER_BLOCK = 1_000_000
+_ROUNDING = 1e-6
+
+# The kinds of members: connected to the pivot, or a straggler that can be either set of a link, or only the larger.
+_KINDS = _SETTLED, _EITHER_END, _LARGER_END = range(3)
 
 
 def confirmed_links(members: DataFrame, count: int, sets: DataFrame, threshold: float, block_size: int) -> DataFrame:
@@ -42,25 +51,61 @@ def confirmed_links(members: DataFrame, count: int, sets: DataFrame, threshold:
     if stragglers:
         unsettled = compared.where((blocks > 1) & ((F.col("doc_id") != F.col("pivot")) | (F.col("block") == 0)))
         tile = F.xxhash64("anchor", F.least("block", "partner"), F.greatest("block", "partner"))
+        unsettled = materialize_as_table(_with_kind(unsettled, count, sets, threshold))
         paired = _with_partner_blocks(unsettled, count, block_size).select(tile.alias("tile"), "doc_id", "pivot")
         links = links.union(_compare(*materialize_and_count(paired), sets, threshold).select("doc_id", "first_id"))
     return links.toDF("source", "target")
 
 
+def _with_kind(members: DataFrame, count: int, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that can still have a link, each with its `kind`."""
+    chosen = lookup_join(sets, members.select("doc_id").distinct(), "doc_id", count, "left_semi")
+    share = F.col("shared") + _ROUNDING
+    kind = (
+        F.when(F.col("with_pivot"), _SETTLED)
+        .when(share >= 2 * threshold / (1 + threshold), _EITHER_END)
+        .when(share >= threshold, _LARGER_END)
+    )
+    kinds = lookup_join(members, _shared_shares(chosen), "doc_id", count).withColumn("kind", kind)
+    return kinds.where(F.col("kind").isNotNull())
+
+
+def _shared_shares(sets: DataFrame) -> DataFrame:
+    """For each doc_id, the greatest share of one of its sets that is `shared` with some other set."""
+
+    def as_lists(hashes: pa.Array) -> pa.Array:
+        shingles, bounds = binary_contents(hashes, np.int64)
+        return pa.ListArray.from_arrays(bounds, shingles)
+
+    named = sets.withColumn("set", F.xxhash64("doc_id", "hashes"))
+    own_shingles = (
+        named.select("set", F.explode_outer(map_column(sets.sparkSession, F.col("hashes"), as_lists, "array<long>")))
+        .groupBy("col")
+        .agg(F.min("set").alias("set"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("set")
+        .count()
+    )
+    sizes = named.select("doc_id", "set", (F.length("hashes") / 8).alias("size")).join(own_shingles, "set", "left")
+    return sizes.groupBy("doc_id").agg(F.max(1 - F.try_divide(or_zero("count"), "size")).alias("shared"))
+
+
 def _with_partner_blocks(members: DataFrame, count: int, block_size: int) -> DataFrame:
-    """Deal stragglers and the others to separate blocks, and repeat each for every `partner` block to meet."""
-    settled, draw = F.col("with_pivot"), F.xxhash64("doc_id")
-    sizes = members.groupBy("anchor").agg(
-        *(
-            _blocks_for(F.count_if(among), F.sum(F.when(among, F.col("n_shingles"))), block_size).alias(name)
-            for name, among in (("loose_blocks", ~settled), ("settled_blocks", settled))
-        )
+    """Deal each kind of member to blocks of its own, and repeat each member for every `partner` block to meet."""
+    kind, blocks = F.col("kind"), F.col("blocks")
+    counts = (
+        _blocks_for(F.count_if(kind == of), F.sum(F.when(kind == of, F.col("n_shingles"))), block_size) for of in _KINDS
+    )
+    sizes = members.groupBy("anchor").agg(F.array(*counts).alias("blocks"))
+    other = F.col("other_kind")
+    return (
+        lookup_join(members, sizes, "anchor", count)
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks[kind]) * len(_KINDS) + kind)
+        .withColumn("other_kind", F.explode(F.lit(list(_KINDS))))
+        .where((blocks[other] > 0) & ((other != kind) | (kind == _EITHER_END)))
+        .withColumn("partner", F.explode(_below(blocks[other])))
+        .withColumn("partner", F.col("partner") * len(_KINDS) + other)
     )
-    loose_blocks, settled_blocks = F.col("loose_blocks"), F.col("settled_blocks")
-    block = F.when(settled, loose_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, loose_blocks))
-    partners = _below(F.when(settled, loose_blocks).otherwise(loose_blocks + settled_blocks))
-    sized = lookup_join(members, sizes.where(loose_blocks > 0), "anchor", count)
-    return sized.withColumn("block", block).withColumn("partner", F.explode(partners))
 
 
 def _blocks_for(documents: Column, shingles: Column, block_size: int) -> Column:

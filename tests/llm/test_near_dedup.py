@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from deskmeter.llm.chosen_path import leaf_members, tree_count
+from deskmeter.llm.confirming import confirmed_links
 from deskmeter.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from deskmeter.llm.reports import near_duplicates
 from deskmeter.llm.shingles import shingle_set, signature, similar_sets
@@ -17,6 +18,7 @@ from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
 from deskmeter.operators.joins import BROADCAST_ROWS_SETTING
 from tests.comparison import frame, rows_of
 from tests.llm.made_up import documents, odd_rows, prose, words
+from tests.task_metrics import measured_work
 
 pytestmark = pytest.mark.overlap
 
@@ -77,6 +79,27 @@ def test_a_common_passage_is_branched_apart_but_near_copies_stay_together(spark)
     assert {doc_id for (doc_id,) in rows_of(leaves.where("size > 200").select("doc_id"))} == set(range(1500, 2000))
 
 
+def test_a_crowd_of_template_pages_is_not_compared_with_itself(spark):
+    member_columns = "anchor long, doc_id long, n_shingles long, documents long, shingles long, pivot long"
+    template, shuffled = words(40, 54), {}
+    for size in (600, 1200):
+        texts = [" ".join(template + [f"own{number}x{word}" for word in range(10)]) for number in range(size)]
+        texts += [f"{texts[7]} more", " ".join(template[:-1] + ["other"] + texts[8].split()[54:] + template[-5:])]
+        sets = [(number, shingle_set(text.encode(), 5)) for number, text in enumerate(texts)]
+        members = [(0, number, len(shingles), len(sets), 60 * len(sets), 0) for number, shingles in sets]
+        with measured_work(spark) as work:
+            links = confirmed_links(
+                frame(spark, members, member_columns),
+                len(members),
+                frame(spark, [(number, shingles.tobytes()) for number, shingles in sets], "doc_id long, hashes binary"),
+                threshold=0.75,
+                block_size=8,
+            )
+            assert {link for link in rows_of(links) if link[0] != link[1]} == {(size, 7), (size + 1, 8)}
+        shuffled[size] = sum(map(sum, work.shuffled_rows.values()))
+    assert shuffled[1200] < 2.2 * shuffled[600]
+
+
 def test_sample_corpus(spark, sample_data):
     table = pq.read_table(sample_data / "sf0.001/documents.parquet")
     expected = _brute_force(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
