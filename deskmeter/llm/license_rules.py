@@ -145,8 +145,8 @@ RULES = (
     ("Unlicense", "public_domain", "UnlicenseName"),
 )
 
-# Every known sentence has one of these words in it, so texts and sentences without any need no closer look.
+# Every sentence of a notice has one of these words in it, so texts and sentences without any need no closer look.
 KEYWORDS = (
-    r"(?<![a-z])(?:apache|bsd|cc0|cc[^a-z]+by|commons|copyright|[al]?gpl|isc\b|licen[cs]|mit\b|mpl|permission"
-    r"|redistribut|reserved|software|unlicense|warranty)"
+    r"(?<![a-z])(?:apache|bsd|cc0|cc[^a-z]+by|commons|copyright|[al]?gpl|licen[cs]|mpl|permission|redistribut"
+    r"|(?:released|distributed)[^a-z]+under|reserved|software|unlicense|warranty)"
 )
