@@ -6,8 +6,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmeter.llm.batches import map_values
-
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
@@ -36,6 +34,6 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def word_count(spark: SparkSession) -> Column:
+def word_count() -> Column:
     """How many runs of characters other than ASCII white space a document has."""
-    return map_values(spark, text_bytes(), lambda text: len(text.split()), "long")
+    return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))

@@ -99,7 +99,7 @@ def mix_sources(
     many blocks. Repeated rows and rows with a null doc_id each count as a document. No rows give an empty mix. The same
     rows and seed give the same mix, however the rows are partitioned.
     """
-    size = word_count(docs.sparkSession) if size is None else size
+    size = word_count() if size is None else size
     rows = materialize_as_table(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
