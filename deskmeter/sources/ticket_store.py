@@ -27,6 +27,7 @@ TICKET_COLUMNS = {TICKETS: "id"} | dict.fromkeys(EVENT_TIMES, "ticket_id")
 
 _HISTORY_FOLDERS = f"{HISTORY}_folders"
 _FEWEST_ROWS_PER_BUCKET = 50_000
+_AMPLE_ROWS_PER_BUCKET = 1_000_000
 
 
 class TicketStore:
@@ -123,8 +124,13 @@ class TicketStore:
 
 
 def buckets_for(desk: Helpdesk) -> int:
-    """A bucket per shuffle partition, or fewer if the history is so small that they would only scatter tiny files."""
-    return min(shuffle_partitions(desk[HISTORY]), 2 + desk.max_rows(HISTORY) // _FEWEST_ROWS_PER_BUCKET)
+    """At most a bucket per shuffle partition. Each adds a file to every folder, so tiny ones are avoided.
+
+    Once there is a bucket for every core, more are added only when they are well filled.
+    """
+    history, rows = desk[HISTORY], desk.max_rows(HISTORY)
+    needed = max(history.sparkSession.sparkContext.defaultParallelism, rows // _AMPLE_ROWS_PER_BUCKET)
+    return min(shuffle_partitions(history), 2 + rows // _FEWEST_ROWS_PER_BUCKET, needed)
 
 
 def _as_stored(table: str, rows: DataFrame, delivery: str, load_id: Column) -> DataFrame:

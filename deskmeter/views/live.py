@@ -6,6 +6,7 @@ from importlib.resources import files
 from pyspark.sql import SparkSession
 
 from deskmeter.functions.times import in_utc
+from deskmeter.operators.hot_keys import MAX_HOT_KEYS, hot_rows
 from deskmeter.plans.calendars import check_schedules
 from deskmeter.plans.metrics.durations import DURATION_EVENTS, minute_columns
 from deskmeter.plans.metrics.waits import WAIT_COLUMNS
@@ -22,12 +23,20 @@ AS_OF_SETTING = "spark.sql.catalog.deskmeter.asOf"
 _DOLLAR_SETTING = "spark.deskmeter.dollarSign"
 _PINNED_TIME = "'${" + _DOLLAR_SETTING + "}{" + AS_OF_SETTING + "}'"
 
-_SHARED_VIEWS = ("opening_hours", "ticket_replies", "ticket_solves", "status_writes", "status_stretches")
+_SHARED_VIEWS = (
+    "busy_tickets",
+    "opening_hours",
+    "ticket_replies",
+    "ticket_solves",
+    "status_writes",
+    "status_stretches",
+)
 _SERVICE_LEVEL_VIEWS = (
     "sla_metric_by_ticket",
     "clock_pauses",
     "clock_pause_totals",
     "daylight_weeks",
+    "local_hours",
     "clock_schedules",
     "clock_credits",
     "clock_horizons",
@@ -70,6 +79,8 @@ def define_views(
         "end_of_time": f"TIMESTAMP_NTZ '{END_OF_TIME}'",
         "minute_columns": ", ".join([*minute_columns(*DURATION_EVENTS), *WAIT_COLUMNS]),
         "wait_sums": _wait_sums(),
+        "busy_rows": hot_rows(spark),
+        "most_busy_tickets": MAX_HOT_KEYS,
     }
     views = _views(ScheduleMode(mode))
     for name, (file, terms) in views.items():

@@ -1,6 +1,6 @@
 -- Each clock's first event, and its target under the newest policy version for the ticket's priority then.
 WITH merged AS (
-    SELECT *, {schema}.epoch_seconds(at) div 3600 AS hour
+    SELECT /*+ BROADCAST(busy) */ *, if(busy_id IS NULL, NULL, unix_timestamp(at) div 3600) AS hour
     FROM (
         SELECT ticket_id, updated AS at, struct(updated, value) AS written, NULL AS event
         FROM {source}.ticket_field_history
@@ -8,15 +8,18 @@ WITH merged AS (
         UNION ALL
         SELECT ticket_id, time, NULL, struct(metric, instance_id, sla_policy_id) FROM {source}.sla_policy_event
     )
+    LEFT JOIN {schema}.busy_tickets busy ON busy_id = ticket_id
+    DISTRIBUTE BY ticket_id, hour
 ), hours AS (
     SELECT ticket_id, hour, lag(max(written)) IGNORE NULLS OVER (PARTITION BY ticket_id ORDER BY hour) AS written_before
     FROM merged
+    WHERE hour IS NOT NULL
     GROUP BY ticket_id, hour
 ), prioritized AS (
-    SELECT
+    SELECT /*+ SHUFFLE_HASH(hours) */
         ticket_id, at, event.*,
         coalesce(max(written) OVER (PARTITION BY ticket_id, hour ORDER BY at), written_before).value AS priority
-    FROM merged JOIN hours USING (ticket_id, hour)
+    FROM merged LEFT JOIN hours USING (ticket_id, hour)
 ), events AS (
     SELECT
         ticket_id, instance_id, sla_policy_id, priority, at,

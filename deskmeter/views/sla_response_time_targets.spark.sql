@@ -12,6 +12,7 @@ WITH spent AS (
 ), exhausted AS (
     SELECT
         ticket_id, metric, instance_id, sla_policy_id, schedule_id, business_hours, target, started,
+        work_paused, wait_paused,
         60 * min(10080 * week + left_before + CASE
             WHEN run_minutes = 0 THEN end_minute
             ELSE last_used div weekly_minutes * (10080 - weekly_minutes) + end_time - open_by_end - ahead
@@ -20,10 +21,6 @@ WITH spent AS (
     LEFT JOIN openings ON id = schedule_id AND run_minutes > 0
         AND open_by_end - length <= last_used % weekly_minutes AND last_used % weekly_minutes < open_by_end
     GROUP BY ALL
-), totals AS (
-    SELECT ticket_id, total_paused
-    FROM {schema}.clock_pause_totals
-    JOIN (SELECT DISTINCT ticket_id, metric FROM {schema}.sla_metric_by_ticket) USING (ticket_id, metric)
 )
 SELECT
     ticket_id, metric, instance_id, sla_policy_id, schedule_id,
@@ -33,4 +30,4 @@ SELECT
         ELSE started + 60 * (target + if(metric = 'agent_work_time', coalesce(total_paused, 0), 0))
     END) AS breach_time,
     target
-FROM exhausted LEFT JOIN totals USING (ticket_id)
+FROM (SELECT *, explode_outer(array_compact(array(work_paused, wait_paused))) AS total_paused FROM exhausted)

@@ -228,3 +228,10 @@ def test_scans_of_the_history_and_nothing_measured_twice(spark, awkward, name, s
         plan = getattr(api, name)(spark, awkward)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in line and "field_name" in line for line in plan.splitlines()) == scans
     assert not work.input_rows
+
+
+def test_live_views_give_a_clock_without_pauses_one_ledger_entry(spark, tmp_path):
+    session, source = spark.newSession(), write_source(tmp_path, LOOKUPS | _busy_days(1, 90))
+    define_views(session, register_tables(session, source), "live_steady")
+    pin_as_of(session, EXTRACT_TIME)
+    assert session.table("live_steady.clock_ledger").count() == 60
