@@ -21,6 +21,9 @@ from deskmeter.functions.times import to_seconds
 HOT_ROWS_SETTING = "spark.deskmeter.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.deskmeter.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # A key that is not among the heaviest MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 5_000
 MAX_PIECES = 20_000
@@ -35,13 +38,16 @@ class HotKeys:
     """The heavy values of a key, and the positions at which their rows are cut into even pieces.
 
     The key is one column, or a tuple of columns of any types, whose `values` are then hashes. `is_bucketed` says that
-    the source tables are already distributed by it.
+    the source tables are already distributed by it. `row_count` estimates the rows of all keys, and `hot_row_count`
+    those of the heavy ones; both are 0 if unknown.
     """
 
     key: str | tuple[str, ...]
     values: tuple = ()
     cuts: tuple[float, ...] = ()
     is_bucketed: bool = False
+    row_count: int = 0
+    hot_row_count: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -97,12 +103,15 @@ def find_hot_keys(rows: DataFrame, key: str | Sequence[str], position: Column, m
     values = sampled.select(_key_value(key).alias("value"))
     counts = values.rollup("value").count().where(F.col("count") >= threshold * fraction)
     heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    even_share = heaviest.pop(None, 0) / shuffle_partitions(rows)
-    hot = HotKeys(key, tuple(sorted(value for value, count in heaviest.items() if count > even_share)))
+    total = heaviest.pop(None, 0)
+    even_share = total / shuffle_partitions(rows)
+    heavy = sorted(value for value, count in heaviest.items() if count > even_share)
+    hot = HotKeys(key, tuple(heavy), row_count=round(total / fraction))
     if not hot:
         return hot
-    pieces = min(MAX_PIECES, 2 + sum(heaviest[value] for value in hot.values) // _SAMPLED_ROWS_PER_PIECE)
-    return replace(hot, cuts=_even_cuts(sampled.where(hot.is_hot()), position, pieces))
+    hot_total = sum(heaviest[value] for value in hot.values)
+    cuts = _even_cuts(sampled.where(hot.is_hot()), position, min(MAX_PIECES, 2 + hot_total // _SAMPLED_ROWS_PER_PIECE))
+    return replace(hot, cuts=cuts, hot_row_count=round(hot_total / fraction))
 
 
 def position_of(rows: DataFrame, column: str) -> Column:
@@ -121,6 +130,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task is meant to sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """Over how many tasks to sort about `count` rows, so that more rows make more tasks rather than larger ones.
+
+    A task gets at most `spark.deskmeter.taskRows` rows on average. Rows that are too few to be worth splitting do not
+    take up all shuffle partitions.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(count / task_rows(spark))
+    return max(needed, min(shuffle_partitions(rows), count // hot_rows(spark)), 1)
+
+
 def _key_value(key: str | tuple[str, ...]) -> Column:
     """Columns are hashed as text, so that both sides of a join agree even if their integers differ in width."""
     return F.col(key) if isinstance(key, str) else F.xxhash64(*(F.col(column).cast("string") for column in key))

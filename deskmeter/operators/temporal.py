@@ -10,13 +10,14 @@ product.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmeter.functions.times import instant, seconds_between
 from deskmeter.functions.values import none_null, or_zero
-from deskmeter.operators.hot_keys import HotKeys, find_hot_keys
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, task_rows, tasks_for
 from deskmeter.operators.joins import salted_join
 from deskmeter.operators.timeline import (
     Scan,
@@ -47,19 +48,31 @@ def _attributes(changes: DataFrame, hot: HotKeys) -> list[str]:
 
 
 def versions(rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys) -> DataFrame:
-    """Number each key's distinct (`at`, value) rows and give each its interval [valid_from, valid_until)."""
+    """Number each key's distinct (`at`, value) rows and give each its interval [valid_from, valid_until).
+
+    Copies are neighbours once sorted, so the last of them is kept without a hash table of all rows. If `hot` knows how
+    many rows there are, that sets the number of tasks.
+    """
+
+    def deal(ordinary: DataFrame) -> DataFrame:
+        return ordinary.repartition(tasks, *keys)
+
+    tasks, version = tasks_for(rows, hot.row_count), F.struct("at", value)
+    order, is_large = ["at", value], hot.row_count > task_rows(rows.sparkSession)
+    # The pieces of hot keys hold no copies, so their summaries can count rows.
+    number = replace(running_count(), over_rows=lambda _, window: F.dense_rank().over(window).cast("long"))
     return (
-        Timeline.of(rows.select(*keys, "at", value), keys, ["at", value], hot)
-        .distinct()
-        .scan(version_number=running_count(), next_at=following(F.col("at")))
+        Timeline.of(rows.select(*keys, *order), keys, order, hot, deal=deal if is_large else None)
+        .scan(version_number=number, _next=following(version))
         .rows()
+        .where(~version.eqNullSafe(F.col("_next")))
         .select(
             *keys,
             "version_number",
             value,
             F.col("at").alias("valid_from"),
-            F.coalesce("next_at", instant(END_OF_TIME)).alias("valid_until"),
-            F.col("next_at").isNull().alias("is_current"),
+            F.coalesce("_next.at", instant(END_OF_TIME)).alias("valid_until"),
+            F.col("_next.at").isNull().alias("is_current"),
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmeter.functions.times import to_seconds
 from deskmeter.functions.values import all_of, or_zero
-from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, position_of, shuffle_partitions
+from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, position_of, shuffle_partitions, tasks_for
 from deskmeter.workspace import materialize, materialize_by_splits
 
 _PIECE = "_piece"
@@ -131,16 +131,25 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys, position: Column | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys,
+        position: Column | None = None,
+        deal: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Timeline:
         """Order `rows` ascending, nulls first, within `keys`.
 
         Hot keys are cut along `position`, by default the timestamp that leads `order`. Exact copies among their rows
-        are merged; call `distinct` if copies would change the outcome.
+        are merged; call `distinct` if copies would change the outcome. `deal` replaces the usual shuffle of the other
+        keys, and must likewise keep the rows of each together.
         """
 
         def by_key(ordinary: DataFrame) -> DataFrame:
-            return ordinary if hot.is_bucketed else ordinary.repartition(*keys)
+            if hot.is_bucketed:
+                return ordinary
+            return deal(ordinary) if deal else ordinary.repartition(*keys)
 
         if not hot:
             return cls(tuple(keys), tuple(order), by_key(rows))
@@ -151,7 +160,8 @@ class Timeline:
         pieces = hot.with_piece(hot_rows, to_seconds(order[0]) if position is None else position, _PIECE)
         # A stated partition count keeps adaptive execution from merging the pieces again. As `distinct` needs every
         # column, the windows and the summaries all read this one shuffle.
-        pieces = pieces.repartition(shuffle_partitions(rows), *keys, _PIECE).distinct()
+        tasks = max(shuffle_partitions(rows), tasks_for(rows, hot.hot_row_count))
+        pieces = pieces.repartition(tasks, *keys, _PIECE).distinct()
         return cls(tuple(keys), tuple(order), by_key(rows.where(~is_split)), pieces)
 
     @classmethod

@@ -235,3 +235,12 @@ def test_live_views_give_a_clock_without_pauses_one_ledger_entry(spark, tmp_path
     define_views(session, register_tables(session, source), "live_steady")
     pin_as_of(session, EXTRACT_TIME)
     assert session.table("live_steady.clock_ledger").count() == 60
+
+
+def test_more_history_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
+    session, source = _unaided_session(spark), write_source(tmp_path, _busy_days(3, 3000))
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.deskmeter.taskRows", 500)
+    with measured_work(session) as work:
+        assert_matches_definition(api.field_validity_intervals(session, source), "field_validity_intervals", source)
+    assert max(rows for tasks in work.shuffled_rows.values() for rows in tasks) < 1200
