@@ -9,15 +9,11 @@ from deskmeter.dates import run_dates
 from deskmeter.functions.times import DAY, HOUR, MINUTE, WEEK, instant, to_seconds
 from deskmeter.functions.values import or_none_label, or_zero
 from deskmeter.operators.ranking import first_per_key
-from deskmeter.operators.temporal import as_of_join
-from deskmeter.operators.timeline import reusable
 from deskmeter.plans.calendars import local_hours
-from deskmeter.plans.events import field_changes
 from deskmeter.plans.sla.due_times import with_used_seconds
 from deskmeter.plans.sla.horizons import schedule_profiles
 from deskmeter.plans.sla.outcomes import fulfilled_clocks
 from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
-from deskmeter.sources.schemas import HISTORY, SLA_EVENTS
 from deskmeter.vocabulary import REPLY_METRICS
 from deskmeter.workspace import materialize
 
@@ -76,11 +72,9 @@ def queueing_probability(agents: Column, load: Column) -> Column:
 
 def _demand(desk: Helpdesk, as_of: datetime) -> DataFrame:
     """Requests per slot and by the whole minutes of their target that are left when they can first be worked on."""
-    clocks = fulfilled_clocks(desk).where(F.col("metric").isin(*REPLY_METRICS))
-    clocks = with_used_seconds(desk, clocks, F.coalesce("fulfilled_at", instant(as_of)))
-    hours, busy = local_hours(desk), desk.busy_tickets(HISTORY, SLA_EVENTS)
-    started = to_seconds("sla_applied_at")
-    clocks = as_of_join(reusable(clocks, busy), F.col("sla_applied_at"), field_changes(desk[HISTORY], "group_id"), busy)
+    clocks = fulfilled_clocks(desk, REPLY_METRICS, ["group_id"])
+    clocks = with_used_seconds(desk, clocks, F.coalesce("fulfilled_at", instant(as_of)), REPLY_METRICS)
+    hours, started = local_hours(desk), to_seconds("sla_applied_at")
     clocks = hours.instant_reaching(hours.open_before(clocks, started, "open"), F.col("open") + 1, "first_second_ends")
     workable = F.coalesce(F.col("first_second_ends") - 1, started)
     clocks = hours.local_time(clocks, workable, "local").join(schedule_profiles(desk), "schedule_id", "left")

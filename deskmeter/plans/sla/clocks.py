@@ -3,6 +3,8 @@
 A clock is one run (`instance_id`) of one metric on one ticket.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,10 +74,15 @@ def clock_targets(desk: Helpdesk) -> DataFrame:
     return with_targets(desk, clock_starts(desk)).select(*TARGET_COLUMNS)
 
 
-def clock_starts(desk: Helpdesk) -> DataFrame:
-    """Every clock with the time and policy of its first event and the ticket's `priority` then."""
+def clock_starts(desk: Helpdesk, metrics: Sequence[str] | None = None, fields: Sequence[str] = ()) -> DataFrame:
+    """Every clock with the time and policy of its first event and the ticket's `priority` then.
+
+    `metrics` keeps only their clocks. Further `fields` are looked up in the same pass as the priority.
+    """
     events = desk[SLA_EVENTS].select(*CLOCK_KEY, F.col("time").alias("sla_applied_at"), "sla_policy_id")
-    priorities = field_changes(desk[HISTORY], "priority")
+    if metrics is not None:
+        events = events.where(clock_metric().isin(*metrics))
+    priorities = field_changes(desk[HISTORY], "priority", *fields)
     # Looking up all events before picking the first lets both steps share one shuffle by ticket.
     prioritized = as_of_join(events, F.col("sla_applied_at"), priorities, desk.busy_tickets(HISTORY, SLA_EVENTS))
     firsts = first_per_key(prioritized, CLOCK_KEY, ["sla_applied_at", F.asc_nulls_last("sla_policy_id")])

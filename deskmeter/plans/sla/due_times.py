@@ -6,6 +6,7 @@ target. Two ordered passes over clocks and pauses together find that point, howe
 many pauses come first.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +54,22 @@ def sla_deadline_drift(spark: SparkSession, source: Source, as_of: datetime | No
     )
 
 
-def with_used_seconds(desk: Helpdesk, clocks: DataFrame, until: Column) -> DataFrame:
-    """Add each clock's `schedule_id` and the `used_seconds` that it has run by `until`; null if it lacks a schedule."""
-    busy, clocks = desk.busy_tickets(HISTORY, SLA_EVENTS), _with_dial(desk, clocks)
+def with_used_seconds(
+    desk: Helpdesk, clocks: DataFrame, until: Column, metrics: Sequence[str] | None = None
+) -> DataFrame:
+    """Add each clock's `schedule_id` and the `used_seconds` that it has run by `until`; null if it lacks a schedule.
+
+    With `metrics`, only their clocks are kept. If none of those pauses, two readings of the dial need no ordered pass.
+    """
     ends = {-1: F.col("sla_applied_at"), 1: F.greatest("sla_applied_at", until)}
+    if metrics is not None:
+        clocks = clocks.where(F.col("metric").isin(*metrics))
+        if set(metrics).isdisjoint(PAUSING_METRICS):
+            hours = local_hours(desk)
+            started = _read_dial(hours, _scheduled(desk, clocks), ends[-1], "_started")
+            ended = _read_dial(hours, started, ends[1], "used_seconds")
+            return ended.withColumn("used_seconds", F.col("used_seconds") - F.col("_started")).drop("_started")
+    busy, clocks = desk.busy_tickets(HISTORY, SLA_EVENTS), _with_dial(desk, clocks)
     readings = F.inline(F.array(*(F.struct(F.lit(sign).alias("sign"), at.alias("at")) for sign, at in ends.items())))
     return (
         _running_positions(local_hours(desk), clocks.select("*", readings), metric_pauses(desk), busy)
@@ -77,8 +90,12 @@ def _due_times(desk: Helpdesk, targets: DataFrame, pauses: DataFrame) -> DataFra
 
 
 def _with_dial(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
+    return materialize(_scheduled(desk, clocks))
+
+
+def _scheduled(desk: Helpdesk, clocks: DataFrame) -> DataFrame:
     scheduled = salted_join(clocks, first_schedules(desk), ["ticket_id"], desk.busy_tickets(SLA_EVENTS), "left")
-    return materialize(scheduled.withColumn("business_hours", F.col("business_hours").eqNullSafe(True)))
+    return scheduled.withColumn("business_hours", F.col("business_hours").eqNullSafe(True))
 
 
 def _read_dial(hours: ZonedHours, rows: DataFrame, at: Column, name: str) -> DataFrame:

@@ -96,23 +96,31 @@ def outcomes(desk: Helpdesk, as_of: datetime, metrics: Sequence[str] | None = No
     return with_fulfilment(desk, clocks, "sla_start_time").withColumns(_judgement(as_of))
 
 
-def with_fulfilment(desk: Helpdesk, clocks: DataFrame, start: str) -> DataFrame:
+def with_fulfilment(desk: Helpdesk, clocks: DataFrame, start: str, metrics: Sequence[str] | None = None) -> DataFrame:
     """Add `fulfilled_at` to all but the periodic update clocks, which are left out.
 
-    The next staff reply fulfils a reply clock; the next solve or close fulfils any other.
+    The next staff reply fulfils a reply clock; the next solve or close fulfils any other. If the clocks' `metrics` are
+    named, only the events that can fulfil them are read.
     """
     clocks = clocks.where(F.col("metric") != PERIODIC_UPDATE)
     clocks = clocks.withColumn("by_reply", F.col("metric").isin(*REPLY_METRICS))
     replies = staff_replies(desk, desk[COMMENTS]).select("ticket_id", "at", F.lit(True).alias("by_reply"))
     solves = status_writes(desk[HISTORY], *FINISHED).select("ticket_id", "at", F.lit(False).alias("by_reply"))
     keys, busy = ["ticket_id", "by_reply"], desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
-    return next_event_join(clocks, F.col(start), replies.union(solves), keys, busy, "fulfilled_at").drop("by_reply")
+    events = replies.union(solves)
+    if metrics is not None:
+        events = events.where(F.col("by_reply").isin([metric in REPLY_METRICS for metric in metrics]))
+    return next_event_join(clocks, F.col(start), events, keys, busy, "fulfilled_at").drop("by_reply")
 
 
-def fulfilled_clocks(desk: Helpdesk) -> DataFrame:
-    """Every clock that has a target and can be fulfilled, with its `priority` and `fulfilled_at`, scheduled or not."""
+def fulfilled_clocks(desk: Helpdesk, metrics: Sequence[str] | None = None, fields: Sequence[str] = ()) -> DataFrame:
+    """Every clock that has a target and can be fulfilled, with its `priority` and `fulfilled_at`, scheduled or not.
+
+    `metrics` keeps only their clocks, and `fields` adds the values that these had at each clock's start.
+    """
     busy = desk.busy_tickets(HISTORY, SLA_EVENTS, COMMENTS)
-    return with_fulfilment(desk, reusable(with_targets(desk, clock_starts(desk)), busy), "sla_applied_at")
+    clocks = with_targets(desk, clock_starts(desk, metrics, fields))
+    return with_fulfilment(desk, reusable(clocks, busy), "sla_applied_at", metrics)
 
 
 def _judgement(as_of: datetime) -> dict[str, Column]:

@@ -237,6 +237,10 @@ def test_live_views_give_a_clock_without_pauses_one_ledger_entry(spark, tmp_path
     assert session.table("live_steady.clock_ledger").count() == 60
 
 
+def _shuffled_rows(work):
+    return sum(map(sum, work.shuffled_rows.values()))
+
+
 def test_more_history_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
     session, source = _unaided_session(spark), write_source(tmp_path, _busy_days(3, 3000))
     session.conf.set("spark.sql.shuffle.partitions", 4)
@@ -244,3 +248,12 @@ def test_more_history_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
     with measured_work(session) as work:
         assert_matches_definition(api.field_validity_intervals(session, source), "field_validity_intervals", source)
     assert max(rows for tasks in work.shuffled_rows.values() for rows in tasks) < 1200
+
+
+def test_staffing_does_not_shuffle_status_writes(spark, tmp_path):
+    tables = LOOKUPS | _busy_days(1, 90)
+    tables[HISTORY] += [(ticket, "status", "solved", START, 1, START) for ticket in range(5000)]
+    with measured_work(spark) as work:
+        needs = api.staffing_needs(spark, write_source(tmp_path, tables)).collect()
+    assert sum(slot.request_count for slot in needs) == 60
+    assert _shuffled_rows(work) < 5000
