@@ -5,6 +5,9 @@ compared with everything in a wide one. So there are bins of several widths. An
 of the narrowest width that is not less than its length, and visits the wider ones. Two intervals meet where the longer
 is the host, in the bin that holds the start of their overlap, which is exactly once. Visitors never meet each other.
 
+Bins pay only for crowded keys. Where the left side has few intervals of a key, each interval travels once, straight to
+the widest bin, and one on the right is compared with those few.
+
 Hot keys are also cut into pieces of time, and a pair meets in the piece that holds the start of its overlap.
 """
 
@@ -16,10 +19,13 @@ from pyspark.sql import functions as F
 from deskmeter.functions.times import DAY, HOUR, MINUTE
 from deskmeter.functions.values import none_null
 from deskmeter.operators.hot_keys import HotKeys, find_hot_keys, position_of
+from deskmeter.operators.joins import is_small, salted_join
+from deskmeter.workspace import materialize_and_count
 
 DEFAULT_BIN_WIDTHS = (5 * MINUTE, 3 * HOUR, 4 * DAY, 128 * DAY)
 
 _UNBOUNDED = 1 << 62
+_FEW_SPANS = 32
 
 
 def intersect_intervals(
@@ -36,7 +42,8 @@ def intersect_intervals(
     It has the columns of both, whose names must differ apart from the keys, and `overlap_start` and `overlap_end`.
     Spans are timestamps, dates or numbers, and `bin_widths` rise in seconds or in the unit of the numbers; they affect
     only speed. Spans that merely touch, are empty or have a null end match nothing, nor do null keys. Repeated rows
-    each match. Without `hot`, both inputs are read once more to find the keys that must be split.
+    each match. The keys of `left` are counted first. Without `hot`, both inputs are read once more to find the keys
+    that must be split.
     """
     added = [name for name in right.columns if name not in keys]
     if clashing := sorted(set(added) & set(left.columns)):
@@ -45,6 +52,7 @@ def intersect_intervals(
     if hot is None:
         hot = find_hot_keys(lefts.select(*keys, "_first").union(rights.select(*keys, "_first")), keys, F.col("_first"))
     widths = [*bin_widths, _UNBOUNDED]
+    lefts, rights = _with_crowding(lefts, rights, keys, hot)
 
     start = F.greatest(F.col("_left")[left_span[0]], F.col("_right")[right_span[0]])
     end = F.least(F.col("_left")[left_span[1]], F.col("_right")[right_span[1]])
@@ -70,6 +78,15 @@ def _spans(rows: DataFrame, keys: Sequence[str], span: tuple[str, str], side: st
     )
 
 
+def _with_crowding(lefts: DataFrame, rights: DataFrame, keys: Sequence[str], hot: HotKeys) -> list[DataFrame]:
+    """Mark as `_crowded` the spans of both sides whose key has more than a few on the left."""
+    counted = lefts.groupBy(*keys).agg((F.count("*") > _FEW_SPANS).alias("_crowded"))
+    crowded, count = materialize_and_count(counted.where("_crowded"))
+    if is_small(crowded, count):
+        return [spans.join(F.broadcast(crowded), list(keys), "left") for spans in (lefts, rights)]
+    return [salted_join(spans, crowded, keys, hot, "left") for spans in (lefts, rights)]
+
+
 def _placed(spans: DataFrame, keys: Sequence[str], side: str, widths: Sequence[int], hot: HotKeys) -> DataFrame:
     """A row for each piece and bin in which a span may meet another, which says whether the span starts there."""
     if hot:
@@ -80,10 +97,11 @@ def _placed(spans: DataFrame, keys: Sequence[str], side: str, widths: Sequence[i
     is_left = side == "_left"
     length = F.col("_last").cast("double") - F.col("_first")
     own_level = sum(((length > width).cast("int") for width in widths[:-1]), F.lit(0))
-    roles = F.sequence(2 * own_level + int(is_left), F.lit(2 * len(widths) - 1))
+    last_role = F.lit(2 * len(widths) - 1)
+    roles = F.sequence(F.when(F.col("_crowded"), 2 * own_level + int(is_left)).otherwise(last_role), last_role)
     role, width = F.col("_role"), F.lit(widths)[F.col("_level")]
     return (
-        spans.select(*keys, side, "_first", "_last", F.posexplode(pieces).alias("_nth_piece", "_piece"))
+        spans.select(*keys, side, "_first", "_last", "_crowded", F.posexplode(pieces).alias("_nth_piece", "_piece"))
         .select("*", F.posexplode(roles).alias("_nth_role", "_role"))
         .withColumns({"_level": F.shiftright(role, 1), "_left_hosts": role % 2 == 1})
         .where((F.col("_nth_role") == 0) | (F.col("_left_hosts") != is_left))

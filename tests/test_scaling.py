@@ -257,3 +257,13 @@ def test_staffing_does_not_shuffle_status_writes(spark, tmp_path):
         needs = api.staffing_needs(spark, write_source(tmp_path, tables)).collect()
     assert sum(slot.request_count for slot in needs) == 60
     assert _shuffled_rows(work) < 5000
+
+
+def test_intervals_of_small_keys_are_shuffled_once(spark):
+    session = _unaided_session(spark)
+    left = session.range(6000).selectExpr("id % 1000 AS key", "id AS at", "id + 7 AS until")
+    right = left.toDF("key", "start", "end")
+    with measured_work(session) as work:
+        pairs = intersect_intervals(left, right, ["key"], ("at", "until"), ("start", "end")).toArrow()
+    assert sorted(pairs["overlap_start"].to_pylist()) == list(range(6000))
+    assert _shuffled_rows(work) < 4 * 6000
