@@ -2,11 +2,14 @@
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ from deskmeter.sources.schemas import (
     USERS,
     ZONES,
 )
-from deskmeter.sources.stored import KeyedTable
+from deskmeter.sources.stored import Draft, KeyedTable
 from deskmeter.vocabulary import ScheduleMode
 from deskmeter.workspace import hadoop_path, shared_folder
 
@@ -51,6 +54,10 @@ _NEEDS = {
 }
 FINAL_OUTPUTS = ("ticket_metrics", "sla_response_time_targets")
 
+# The tables that are stored only for the sake of an output, and the order in which all tables are committed.
+_STORED_FOR = {"measured_activity": "ticket_metrics", "status_totals": "wait_times"}
+_STEPS = tuple(dict.fromkeys(["measured_activity", *DURATION_EVENTS, "status_totals", *_NEEDS]))
+
 
 def publish_all_metrics(
     spark: SparkSession,
@@ -118,7 +125,11 @@ def register_tables(spark: SparkSession, folder: str, schema: str | None = None)
 
 @dataclass
 class _Publication:
-    """One run, which stores the outputs among `needed` in a folder of its own."""
+    """One run, which stores the outputs among `needed` in a folder of its own.
+
+    Tables that do not build on each other are written at the same time, so that one's last tasks leave no core idle.
+    They are committed and shown one by one, in dependency order.
+    """
 
     spark: SparkSession
     desk: Helpdesk
@@ -128,47 +139,60 @@ class _Publication:
     as_of: datetime
     store: str | None
     run: str
+    _drafts: dict[str, Future[Draft]] = field(default_factory=dict)
 
     def publish(self) -> dict[str, DataFrame]:
         """Build what the run has not stored yet, and return its views."""
         create_schema(self.spark, self.schema, self._location)
-        names = [name for name in _NEEDS if name in self.needed]
-        return {name: publish_folder(self.spark, self.schema, name, self._output(name).base_folder()) for name in names}
+        steps = [name for name in _STEPS if _STORED_FOR.get(name, name) in self.needed]
+        missing, views = [name for name in steps if not self._table(name).exists], {}
+        with ThreadPoolExecutor(len(steps)) as pool:
+            for name in missing:
+                write = inheritable_thread_target(self.spark)(self._write)
+                self._drafts[name] = pool.submit(copy_context().run, write, name)
+            for name in steps:
+                table = self._table(name)
+                if name in missing:
+                    table.adopt(self._drafts[name].result())
+                if name in _NEEDS:
+                    views[name] = publish_folder(self.spark, self.schema, name, table.base_folder())
+        return views
 
     @cached_property
     def _location(self) -> str:
         return f"{self.store or shared_folder(self.spark) + '/published'}/{self.schema}"
 
-    def _output(self, name: str) -> KeyedTable:
-        return self._stored(name, partial(self._build, name))
+    def _table(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self._location}/{self.run}/{name}")
+
+    def _rows(self, name: str) -> DataFrame:
+        """The rows of an earlier step, once they are written."""
+        return self._drafts[name].result().rows if name in self._drafts else self._table(name).read()
+
+    def _write(self, name: str) -> Draft:
+        for need in _NEEDS.keys() & _NEEDS.get(name, ()):
+            self._rows(need)
+        return self._table(name).draft(self._build(name))
 
     def _build(self, name: str) -> DataFrame:
         desk, mode, as_of = self.desk, self.mode, self.as_of
         match name:
+            case "measured_activity":
+                return measured_activity(desk, mode)
+            case "status_totals":
+                return status_totals(desk, mode, as_of)
             case "wait_times":
-                return measured_waits(self._totals())
+                return measured_waits(self._rows("status_totals"))
             case "ticket_metrics":
-                return assemble_metrics(self._activity(), self._totals())
+                return assemble_metrics(self._rows("measured_activity"), self._rows("status_totals"))
             case "sla_metric_by_ticket":
                 return clock_targets(desk)
             case "sla_response_time_targets":
-                return response_time_targets(desk, self._output("sla_metric_by_ticket").read(), as_of)
+                return response_time_targets(desk, self._rows("sla_metric_by_ticket"), as_of)
         if "ticket_metrics" in self.needed:
-            return duration_table(self._activity(), mode, name)
+            return duration_table(self._rows("measured_activity"), mode, name)
         return dict(zip(DURATION_EVENTS, (reply_time, first_resolution, full_resolution)))[name](desk, mode)
 
-    def _activity(self) -> DataFrame:
-        return self._stored("measured_activity", lambda: measured_activity(self.desk, self.mode)).read()
-
-    def _totals(self) -> DataFrame:
-        return self._stored("status_totals", lambda: status_totals(self.desk, self.mode, self.as_of)).read()
-
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self._location}/{self.run}/{name}")
-        if not table.exists:
-            table.replace(build())
-        return table
-
 
 def _with_needs(outputs: Sequence[str]) -> set[str]:
     """The outputs with all the outputs and source tables behind them."""

@@ -180,7 +180,7 @@ class Helpdesk:
         """The tickets that have too many rows in these tables for one task. A wider earlier measurement will do."""
         if self._part_of:
             return self._part_of.busy_tickets(*tables)
-        for measured, busy in self._busy_tickets.items():
+        for measured, busy in self._busy_tickets.copy().items():
             if measured.issuperset(tables):
                 return busy
         busy = self._busy_tickets[frozenset(tables)] = self.busy_keys("ticket_id", *tables)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,13 @@ _MAX_LAYERS = 8
 _PAGE_ROWS = {"parquet.page.row.count.limit": "500"}
 
 
+class Draft(NamedTuple):
+    """Rows that were written to a folder of a table, but are not committed yet."""
+
+    folder: str
+    rows: DataFrame
+
+
 class StoredTable:
     """A table as of its newest commit. It expects one writer at a time and refuses to overwrite another's commit."""
 
@@ -91,6 +98,16 @@ class KeyedTable(StoredTable):
         """Make `rows` the whole table."""
         self._publish(rows.schema, [{"rows": self._write(rows)}], marks)
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write `rows` to be read whole, in pages of the usual size. Readers of the table see them after `adopt`."""
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self._path(folder))
+        return Draft(folder, self._spark.read.schema(rows.schema).parquet(self._path(folder)))
+
+    def adopt(self, draft: Draft) -> None:
+        """Make a draft the whole table."""
+        self._publish(draft.rows.schema, [{"rows": draft.folder}], {})
+
     def merge(self, rows: DataFrame, remove: DataFrame | None = None, **marks: Any) -> None:
         """Drop the stored rows whose key is in `rows` or in `remove`, then add `rows`."""
         if not self.exists:

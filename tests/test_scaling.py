@@ -1,6 +1,7 @@
 """How work is spread over tasks, and how much of it there is."""
 
 import random
+import threading
 from datetime import timedelta
 
 import numpy as np
@@ -259,6 +260,20 @@ def test_staffing_does_not_shuffle_status_writes(spark, tmp_path):
     assert _shuffled_rows(work) < 5000
 
 
+def test_outputs_that_do_not_build_on_each_other_are_built_at_once(spark, awkward, tmp_path):
+    desk, all_under_way = Helpdesk.from_files(spark, awkward), threading.Barrier(3, timeout=300)
+
+    # Durations, waits and targets each begin by sizing a lookup.
+    def meet_and_stop(*_):
+        all_under_way.wait()
+        raise InterruptedError
+
+    desk.max_rows = meet_and_stop
+    with pytest.raises(InterruptedError):
+        api.publish_all_metrics(spark, desk, "at_once", store=str(tmp_path))
+    assert not spark.newSession().catalog.listTables("at_once")
+
+
 def test_intervals_of_small_keys_are_shuffled_once(spark):
     session = _unaided_session(spark)
     left = session.range(6000).selectExpr("id % 1000 AS key", "id AS at", "id + 7 AS until")
