@@ -146,6 +146,8 @@ class _Publication:
         create_schema(self.spark, self.schema, self._location)
         steps = [name for name in _STEPS if _STORED_FOR.get(name, name) in self.needed]
         missing, views = [name for name in steps if not self._table(name).exists], {}
+        if missing:
+            self._find_busy_tickets()
         with ThreadPoolExecutor(len(steps)) as pool:
             for name in missing:
                 write = inheritable_thread_target(self.spark)(self._write)
@@ -162,6 +164,14 @@ class _Publication:
     def _location(self) -> str:
         return f"{self.store or shared_folder(self.spark) + '/published'}/{self.schema}"
 
+    def _find_busy_tickets(self) -> None:
+        """Sample the history once for all steps. Those that read only a smaller table go by its own busy tickets."""
+        smaller = [table for table in (ASSIGNMENTS, SLA_EVENTS) if table in self.needed]
+        for table in smaller:
+            self.desk.busy_tickets(table)
+        if HISTORY in self.needed:
+            self.desk.busy_tickets(HISTORY, *smaller)
+
     def _table(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self._location}/{self.run}/{name}")
 

@@ -3,6 +3,7 @@
 import random
 import threading
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -274,6 +275,14 @@ def test_outputs_that_do_not_build_on_each_other_are_built_at_once(spark, awkwar
     assert not spark.newSession().catalog.listTables("at_once")
 
 
+def test_publishing_samples_the_history_once(spark, awkward, tmp_path):
+    desk = Helpdesk.from_files(spark, awkward)
+    desk.busy_keys = Mock(wraps=desk.busy_keys)
+    counts = api.publish_all_metrics(spark, desk, "sampled_once", store=str(tmp_path))
+    assert_matches_definition(counts, "publish_all_metrics", awkward)
+    assert sum(HISTORY in call.args for call in desk.busy_keys.call_args_list) == 1
+
+
 def test_intervals_of_small_keys_are_shuffled_once(spark):
     session = _unaided_session(spark)
     left = session.range(6000).selectExpr("id % 1000 AS key", "id AS at", "id + 7 AS until")
