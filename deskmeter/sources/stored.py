@@ -54,7 +54,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, *partition_by: str, prefix: str = "") -> str:
         folder = prefix + uuid.uuid4().hex
-        rows.write.options(**_PAGE_ROWS).partitionBy(*partition_by).parquet(self._path(folder))
+        rows.write.options(**_PAGE_ROWS).partitionBy(*partition_by).parquet(self._path(folder), compression="zstd")
         return folder
 
     def _read(self, *folders: str) -> DataFrame:
@@ -85,6 +85,7 @@ class KeyedTable(StoredTable):
         super().__init__(spark, location)
         self.key = list(key)
         self._sorted_by = sorted_by
+        self._last_write: str | None = None
 
     def read(self, keys: Column | None = None) -> DataFrame:
         """The current rows, or those whose key meets a condition. Later writes do not change the returned frame."""
@@ -94,9 +95,14 @@ class KeyedTable(StoredTable):
         """The folder that the last `replace` wrote."""
         return self._path(self._contents()[0]["rows"])
 
+    def last_written(self) -> DataFrame:
+        """The rows that this object last merged or stored."""
+        return self._read(self._last_write)
+
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Make `rows` the whole table."""
-        self._publish(rows.schema, [{"rows": self._write(rows)}], marks)
+        self._last_write = self._write(rows)
+        self._publish(rows.schema, [{"rows": self._last_write}], marks)
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write `rows` to be read whole, in pages of the usual size. Readers of the table see them after `adopt`."""
@@ -114,6 +120,7 @@ class KeyedTable(StoredTable):
             self.replace(rows, **marks)
             return
         layers = [*self._contents(), self._write_layer(rows, remove)]
+        self._last_write = layers[-1]["rows"]
         self._publish(rows.schema, layers, marks)
         if len(layers) > _MAX_LAYERS:
             first = self._first_small([layer["rows"] for layer in layers])
@@ -165,6 +172,14 @@ class FolderTable(StoredTable):
         """The rows that the newest commit added."""
         return self._read(self._contents()["last"])
 
+    def read_earlier(self, only: Collection[str]) -> DataFrame:
+        """The rows of some folders without those that are `last_written`."""
+        return self._read(*(path for path in self._paths(only) if path.split("/")[0] != self._contents()["last"]))
+
+    def has_earlier_rows(self) -> bool:
+        """Whether there are rows apart from those that are `last_written`."""
+        return any(write != self._contents()["last"] for write in self._contents()["sizes"])
+
     def replace(self, rows: DataFrame, only: Collection[str] | None = None, **marks: Any) -> None:
         """Make `rows` the content of all folders, or of `only` some. Those that stay the same are left alone."""
         replaced = {folder for folder in self.folders() if only is None or folder in only}

@@ -36,11 +36,14 @@ class DailyLog(FolderTable):
             unseen = null_safe_join(unseen, rivals, rows.columns, "left_anti")
         return self.add(unseen, batch)
 
-    def matching(self, touched: DataFrame, on: Sequence[str], time_column: str) -> DataFrame:
-        """The logged rows that agree with a `touched` row in the columns `on`, one of which fixes the day."""
+    def matching(self, touched: DataFrame, on: Sequence[str], time_column: str, earlier: bool = False) -> DataFrame:
+        """The logged rows that agree with a `touched` row in the columns `on`, one of which fixes the day.
+
+        With `earlier`, those of the last batch are left out.
+        """
         keys, count = materialize_and_count(touched.select(*on).distinct())
         days = keys.agg(F.collect_set(day_of(time_column))).first()[0]
-        logged = self.read({f"date={day}" for day in days})
+        logged = (self.read_earlier if earlier else self.read)({f"date={day}" for day in days})
         if is_small(keys, count):
             return logged.join(F.broadcast(keys), list(on), "left_semi")
         busy = find_hot_keys(logged, on[0], F.hash(*logged.columns))

@@ -1,11 +1,13 @@
 """The ticket metrics table, kept current by a stream from summaries that new rows merge into.
 
-A ticket's history is boiled down to landmarks: the first and last write of each writer, station and kind of event. Its
-waits, reopens and replies are totalled per day. A day is worked out again only if it has new rows, or if what it takes
-over from the days around it has changed. So a batch does not reread the history of a busy ticket.
+A ticket's history is boiled down to landmarks: the last write of each writer, station and kind of event, and the first
+solve and assignment. Its waits, reopens and replies are totalled per day. A day is worked out again only if it has new
+rows, or if what it takes over from the days around it has changed. So a batch does not reread the history of a busy
+ticket.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,7 @@ from pyspark.sql import functions as F
 from deskmeter.dates import run_dates
 from deskmeter.functions.times import day_of, instant, to_seconds
 from deskmeter.functions.values import or_zero
-from deskmeter.operators.hot_keys import find_hot_keys
-from deskmeter.operators.joins import salted_join
+from deskmeter.operators.hot_keys import find_hot_keys, shuffle_partitions, task_rows, tasks_for
 from deskmeter.operators.temporal import combine
 from deskmeter.operators.timeline import Timeline, following, latest, previous
 from deskmeter.plans.events import CHANGE_COLUMNS, field_changes, schedule_changes
@@ -27,7 +28,7 @@ from deskmeter.sources.stored import KeyedTable
 from deskmeter.streaming.job import CATCH_UP, Pace, StreamJob, demultiplex, multiplex
 from deskmeter.streaming.touched import TouchedTickets
 from deskmeter.vocabulary import ScheduleMode
-from deskmeter.workspace import materialize, materialize_as_table
+from deskmeter.workspace import materialize_and_count, materialize_and_measure, materialize_as_table
 
 _TICKET_DAY = ["ticket_id", "day"]
 _ATTRIBUTES = ("status", "schedule_id")
@@ -51,14 +52,18 @@ def stream_ticket_metrics(
     }
 
     def apply(batch: DataFrame, number: int) -> None:
-        batch = materialize_as_table(batch.withColumn("ticket_id", F.coalesce("ticket_id", "id")))
+        batch = batch.withColumn("ticket_id", F.coalesce("ticket_id", "id"))
+        batch, size = materialize_and_measure(batch, F.count("*"), partial(materialize_as_table, compression="zstd"))
         touched = TouchedTickets.of(batch)
         new = log.add(_events(lookups.with_tables(demultiplex(batch, streams))), number)
-        stale = materialize(_stale_days(new, touched, days, run_dates.as_of(as_of)))
-        days.merge(_day_totals(lookups, stale, materialize_as_table(log.matching(stale, _TICKET_DAY, "day"))))
-        facts.merge(_boiled_down(touched.added_to(facts, batch)))
-        desk = lookups.with_tables(demultiplex(materialize_as_table(touched.rows_in(facts)), streams))
-        metrics.merge(_metrics(desk, touched.rows_in(days)))
+        stale = materialize_as_table(_stale_days(new, touched, days, run_dates.as_of(as_of)))
+        events, event_count = new, size
+        if log.has_earlier_rows():
+            earlier, count = materialize_and_count(log.matching(stale, _TICKET_DAY, "day", earlier=True))
+            events, event_count = new.unionByName(earlier), size + count
+        totals = touched.merge_into(days, _day_totals(lookups, stale, events, event_count))
+        facts.merge(_boiled_down(_with_stored_facts(batch, touched, facts)))
+        metrics.merge(_metrics(lookups.with_tables(demultiplex(facts.last_written(), streams)), totals))
 
     return job.run(multiplex(streams), apply, metrics)
 
@@ -66,13 +71,13 @@ def stream_ticket_metrics(
 def _events(new: Helpdesk) -> DataFrame:
     """A batch's status writes and assignments, and one row for its comments on each ticket and day."""
     day = day_of("at").alias("day")
-    changes = combine(field_changes(new[HISTORY], "status"), schedule_changes(new)).distinct().select("*", day)
+    changes = combine(field_changes(new[HISTORY], "status"), schedule_changes(new)).select("*", day)
     return combine(changes, comment_activity(new, new[COMMENTS], "ticket_id", day))
 
 
 def _stale_days(new: DataFrame, touched: TouchedTickets, days: KeyedTable, as_of: datetime) -> DataFrame:
     """The days to work out again, each with its `context`: the state that it starts in, and when it ends."""
-    last_writes = {f"last_{name}": F.when(F.col(name).isNotNull(), F.struct("at", name)) for name in _ATTRIBUTES}
+    last_writes = _last_writes()
     in_order = Window.partitionBy("ticket_id").orderBy("day")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     next_change = F.expr("lead(first_at) IGNORE NULLS").over(in_order)
@@ -90,50 +95,89 @@ def _stale_days(new: DataFrame, touched: TouchedTickets, days: KeyedTable, as_of
         .agg(F.min("first_at").alias("first_at"), *map(_greatest, last_writes), assumed.alias("assumed"))
         .withColumn("context", context)
         .where(~F.col("context").eqNullSafe(F.col("assumed")))
-        .drop("assumed")
+        .select(*_TICKET_DAY, "context")
     )
 
 
-def _day_totals(lookups: Helpdesk, stale: DataFrame, events: DataFrame) -> DataFrame:
-    changes = events.where(F.col("at").isNotNull()).select(*_TICKET_DAY, "at", *_ATTRIBUTES)
-    busy = find_hot_keys(changes, "ticket_id", to_seconds("at"))
-    within_day = Timeline.of(changes, _TICKET_DAY, ["at", *_ATTRIBUTES], busy).scan(
-        **{name: latest(F.col(name)) for name in _ATTRIBUTES},
+def _last_writes() -> dict[str, Column]:
+    return {f"last_{name}": F.when(F.col(name).isNotNull(), F.struct("at", name)) for name in _ATTRIBUTES}
+
+
+def _day_totals(lookups: Helpdesk, stale: DataFrame, events: DataFrame, event_count: int) -> DataFrame:
+    """Total the `events` of the stale days. One shuffle brings them their context, orders them and sorts the result."""
+    position = to_seconds(F.coalesce("at", F.col("day").cast("timestamp_ntz")))
+    busy_days = find_hot_keys(events, _TICKET_DAY, position)
+    changes, comments = events.where(F.col("at").isNotNull()), events.where(F.col("at").isNull())
+
+    def with_comments_in_ranges(rows: DataFrame) -> DataFrame:
+        # Two batches may log equal comment totals, which the pieces of a busy day would merge as copies.
+        return combine(rows, comments).repartitionByRange(tasks_for(rows, event_count), *_TICKET_DAY)
+
+    # The row with a day's context has no time, so it comes before the changes.
+    timeline = Timeline.of(
+        combine(changes, stale), _TICKET_DAY, ["at", *_ATTRIBUTES], busy_days, position, with_comments_in_ranges
+    )
+    within_day = timeline.scan(
+        **{f"held_{name}": latest(F.col(name)) for name in (*_ATTRIBUTES, "context")},
         status_before=previous(F.col("status")),
         end=following(F.col("at")),
     )
-    held = salted_join(within_day.rows(), stale.select(*_TICKET_DAY, "context"), _TICKET_DAY, busy).withColumns(
+    held = within_day.rows().withColumns(
         {
-            **{name: F.coalesce(name, f"context.{name}") for name in _ATTRIBUTES},
-            "status_before": F.coalesce("status_before", "context.status"),
+            **_last_writes(),
+            **{name: F.coalesce(f"held_{name}", f"held_context.{name}") for name in _ATTRIBUTES},
+            "status_before": F.coalesce("status_before", "held_context.status"),
             "start": F.col("at"),
-            "end": F.greatest("at", F.least("end", "context.until")),
+            "end": F.greatest("at", F.least("end", "held_context.until")),
         }
     )
-    waits = with_business_minutes(lookups, as_slices(held, *_TICKET_DAY)).groupBy(*_TICKET_DAY).agg(*slice_totals())
-    comments = events.where(F.col("at").isNull()).groupBy(*_TICKET_DAY).agg(*_comment_totals())
-    return materialize(stale.join(waits, _TICKET_DAY, "left").join(comments, _TICKET_DAY, "left"))
+    edges = [*_last_writes(), "context"]
+    slices = as_slices(held, *_TICKET_DAY, "at", *edges, "replies", "replied_at", "latest_comment_added_at")
+    return (
+        with_business_minutes(lookups, slices)
+        .groupBy(*_TICKET_DAY)
+        .agg(F.min("at").alias("first_at"), *map(_greatest, edges), *slice_totals(), *_comment_totals())
+    )
+
+
+def _with_stored_facts(batch: DataFrame, touched: TouchedTickets, facts: KeyedTable) -> DataFrame:
+    rows = batch.where(F.col("table_name") != COMMENTS)
+    return rows.unionByName(materialize_as_table(touched.rows_in(facts))) if facts.exists else rows
 
 
 def _boiled_down(rows: DataFrame) -> DataFrame:
-    """Multiplexed rows without comments and copies, and with only the history rows that decide a milestone."""
-    table, field, value = F.col("table_name"), F.col("field_name"), F.col("value")
-    history = rows.where(table == HISTORY)
-    by_kind = history.select(
-        "ticket_id",
-        "updated",
-        F.when(field.isin("status", *STATION_COUNTS), field).alias("field_name"),
-        F.when(field.isin(*STATION_COUNTS) | (value == "solved"), value).alias("value"),
-    )
-    landmarks = (
-        combine(by_kind, history.select("ticket_id", "updated", "user_id"))
-        .groupBy("ticket_id", "field_name", "value", "user_id", F.lit(HISTORY).alias("table_name"))
-        .agg(F.explode(F.array_distinct(F.array(F.min("updated"), F.max("updated")))).alias("updated"))
+    """The `_landmarks` in ranges of tickets, from one shuffle. Busy tickets are thinned out before it."""
+    if busy := find_hot_keys(rows, "ticket_id", F.lit(0)):
+        rows = rows.where(~busy.is_hot()).unionByName(materialize_as_table(_landmarks(rows.where(busy.is_hot()))))
+    return _landmarks(rows.repartitionByRange(tasks_for(rows, rows.count()), "ticket_id"))
+
+
+def _landmarks(rows: DataFrame) -> DataFrame:
+    """Multiplexed rows without copies, and with only the history rows that decide a milestone."""
+    field, value, as_writer = F.col("field_name"), F.col("value"), F.col("as_writer")
+    is_tracked, solves = field.isin("status", *STATION_COUNTS), value == "solved"
+    kept = {
+        "field_name": F.when(~as_writer & is_tracked, field),
+        "value": F.when(~as_writer & (field.isin(*STATION_COUNTS) | solves), value),
+        "user_id": F.when(as_writer, F.col("user_id")),
+    }
+    matters = (F.col("table_name") != HISTORY) | is_tracked | solves
+    first, last = F.min("updated"), F.max("updated")
+    needs_first = ((field == "assignee_id") | solves) & (first < last)
+    return (
+        rows.withColumn("as_writer", F.explode(F.lit([False, True])))
+        .where(F.when(as_writer, F.col("user_id").isNotNull()).otherwise(matters))
+        .withColumns(kept)
+        .groupBy(*(name for name in rows.columns if name != "updated"))
+        .agg(F.explode(F.when(needs_first, F.array(first, last)).otherwise(F.array(last))).alias("updated"))
     )
-    return materialize(combine(rows.where(table.isin(TICKETS, ASSIGNMENTS)).distinct(), landmarks))
 
 
 def _metrics(desk: Helpdesk, days: DataFrame) -> DataFrame:
+    if desk.max_rows(HISTORY) > task_rows(days.sparkSession) and not desk.busy_tickets(HISTORY):
+        # Landmarks do not collapse any further before a shuffle, so one by ticket serves all steps of the milestones.
+        tasks = tasks_for(days, desk.max_rows(HISTORY))
+        desk = desk.with_tables({HISTORY: desk[HISTORY].repartition(max(tasks, shuffle_partitions(days)), "ticket_id")})
     sums = (F.sum(name).alias(name) for name in ("reopens", *WAIT_COLUMNS))
     totals = days.groupBy("ticket_id").agg(*_comment_totals(), *sums)
     activity = history_milestones(desk).join(totals, "ticket_id", "left").withColumn("reopens", or_zero("reopens"))

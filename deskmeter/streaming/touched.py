@@ -48,6 +48,13 @@ class TouchedTickets:
         """`rows` together with their tickets' rows in `table`, if that exists yet."""
         return rows.unionByName(self.rows_in(table).select(*rows.columns)) if table.exists else rows
 
+    def merge_into(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Merge some of their `rows` into `table`, and return all that they have there. Only older ones are sought."""
+        older = self.rows_in(table) if table.exists else None
+        table.merge(rows)
+        merged = table.last_written()
+        return merged if older is None else merged.unionByName(older.join(merged, table.key, "left_anti"))
+
 
 def _widest_gaps(ids: DataFrame) -> list[Row]:
     """Pairs of neighbouring ids. Each task looks within its own stretch of them."""

@@ -239,6 +239,17 @@ def test_live_views_give_a_clock_without_pauses_one_ledger_entry(spark, tmp_path
     assert session.table("live_steady.clock_ledger").count() == 60
 
 
+def test_the_first_batch_of_the_metrics_stream_shuffles_its_rows_few_times(spark, tmp_path):
+    tables = _busy_days(1, 9000)
+    session, source = _unaided_session(spark), write_source(tmp_path, LOOKUPS | tables | {COMMENTS: []})
+    session.conf.set("spark.deskmeter.taskRows", 1000)
+    with measured_work(session) as work:
+        metrics = api.stream_ticket_metrics(session, source, str(tmp_path))
+    assert_matches_definition(metrics, "stream_ticket_metrics", source)
+    _assert_evenly_spread(work)
+    assert _shuffled_rows(work) < 2 * len(tables[HISTORY])
+
+
 def _shuffled_rows(work):
     return sum(map(sum, work.shuffled_rows.values()))
 
