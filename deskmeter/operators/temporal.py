sla_breach_attribution: scan the field history once

Symptom: The report read the whole field history six times and numbered the group versions three times.
Evidence: The hot-key sample, pauses, priorities and solves each scanned the history, and the group versions did so twice: 28.6 of the 42.9 million rows read on 358,145 tickets.
Fix: Pick the status, priority and group writes in one scan and store them by field. Both readers of the group versions share one shuffle, overlap_join derives the time before the first version without a third pass, and breached clocks are stored only if there are hot keys.
Effect: at 1 GB of input CPU 2256 -> 1921 s, shuffle 6.43 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 4.41 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 818 -> 818 MB; at 6 GB of input CPU 5886 -> 6313 s, shuffle 37.33 -> 36.52 GB, spill 5.79 -> 5.85 GB, read 47.51 -> 26.26 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 2751 -> 2751 MB; with hot keys, at 1 GB of input CPU 3051 -> 2406 s, shuffle 14.72 -> 14.60 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.16 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -176,18 +176,22 @@ def overlap_join(spans: DataFrame, start: str, end: str, numbered: DataFrame, ho
     """
     number = F.col("version_number")
     numbers = numbered.select(*hot.columns, F.col("valid_from").alias("at"), written(number).alias("version_number"))
-    before_first = numbered.where(number == 1).select(
-        *hot.columns, F.lit(0).alias("version_number"), F.col("valid_from").alias("valid_until")
-    )
     ends = spans.where(F.col(start) < F.col(end)).withColumn("_end", F.explode(F.array(start, end)))
     meetings = (
         as_of_join(ends, F.col("_end"), numbers, hot)
         .groupBy(*spans.columns)
         .agg(F.min(or_zero(number)).alias("_first"), F.max(or_zero(number)).alias("_last"))
-        .select(*spans.columns, F.explode(F.sequence("_first", "_last")).alias("version_number"))
+        .select(*spans.columns, F.explode(F.sequence("_first", "_last")).alias("_met"))
+        .withColumn("version_number", F.greatest("_met", F.lit(1)))
     )
+    # The part before the first version fetches that version, and keeps only its beginning as its own end.
+    in_version = F.col("_met") > 0
+    part = {name: F.when(in_version, F.col(name)) for name in numbered.columns if name not in hot.columns}
+    part |= {"version_number": F.col("_met"), "valid_until": part["valid_until"].otherwise(F.col("valid_from"))}
     return (
-        salted_join(meetings, combine(numbered, before_first), [*hot.columns, "version_number"], hot, "left")
+        salted_join(meetings, numbered, [*hot.columns, "version_number"], hot, "left")
+        .withColumns(part)
+        .drop("_met")
         .withColumns({"overlap_start": F.greatest(start, "valid_from"), "overlap_end": F.least(end, "valid_until")})
         .where(F.col("overlap_start") < F.col("overlap_end"))
     )

@@ -13,13 +13,13 @@ from deskmeter.operators.joins import salted_join
 from deskmeter.operators.ranking import top_per_key
 from deskmeter.operators.temporal import next_event_join, overlap_join, versions
 from deskmeter.operators.timeline import reusable
-from deskmeter.plans.events import field_writes, last_write, staff_replies, status_writes
+from deskmeter.plans.events import CHANGE_COLUMNS, field_writes, last_write, staff_replies, status_writes
 from deskmeter.plans.sla.breaches import breach_times
 from deskmeter.plans.sla.clocks import CLOCK_KEY, clock_starts, with_targets
-from deskmeter.sources.helpdesk import Helpdesk, Source, open_helpdesk
+from deskmeter.sources.helpdesk import Helpdesk, Source, is_folder, open_helpdesk
 from deskmeter.sources.schemas import COMMENTS, HISTORY, SLA_EVENTS
 from deskmeter.vocabulary import FINISHED, PERIODIC_UPDATE, REPLY_METRICS
-from deskmeter.workspace import materialize
+from deskmeter.workspace import materialize_as_table
 
 OUTCOMES = ("achieved", "breached", "active")
 
@@ -73,12 +73,16 @@ def sla_at_risk_queue(
 def sla_breach_attribution(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The time from each breached clock's start to its breach, split among the groups that held the ticket."""
     desk = open_helpdesk(spark, source)
+    if is_folder(source):
+        desk = _with_field_folders(desk, "status", "priority", "group_id")
     span = [*CLOCK_KEY, "sla_start_time", "breach_time"]
-    breached = materialize(outcomes(desk, run_dates.as_of(as_of)).where(F.col("outcome") == "breached").select(*span))
+    breached = outcomes(desk, run_dates.as_of(as_of)).where(F.col("outcome") == "breached").select(*span)
     busy = desk.busy_tickets(HISTORY, SLA_EVENTS)
     groups = versions(field_writes(desk[HISTORY], "group_id"), ["ticket_id"], "group_id", busy)
+    # Spark would infer this filter for only one reader of the versions, which could then not share their shuffle.
+    groups = reusable(groups.where(F.col("ticket_id").isNotNull()), busy)
     return (
-        overlap_join(breached, "sla_start_time", "breach_time", groups, busy)
+        overlap_join(reusable(breached, busy), "sla_start_time", "breach_time", groups, busy)
         .groupBy(*span, or_none_label("group_id").alias("group_id"))
         .agg(
             F.sum(seconds_between("overlap_start", "overlap_end")).alias("held_seconds"),
@@ -123,6 +127,12 @@ def fulfilled_clocks(desk: Helpdesk, metrics: Sequence[str] | None = None, field
     return with_fulfilment(desk, reusable(clocks, busy), "sla_applied_at", metrics)
 
 
+def _with_field_folders(desk: Helpdesk, *fields: str) -> Helpdesk:
+    """Pick the writes of some fields in one scan, and store them by field so that each step reads only its own."""
+    writes = desk[HISTORY].where(F.col("field_name").isin(*fields)).select(*CHANGE_COLUMNS)
+    return desk.with_tables({HISTORY: materialize_as_table(writes, folders="field_name")})
+
+
 def _judgement(as_of: datetime) -> dict[str, Column]:
     ended = F.coalesce("fulfilled_at", instant(as_of))
     is_late = ended > F.col("breach_time")
