@@ -54,7 +54,8 @@ def stream_ticket_metrics(
     def apply(batch: DataFrame, number: int) -> None:
         batch = batch.withColumn("ticket_id", F.coalesce("ticket_id", "id"))
         batch, size = materialize_and_measure(batch, F.count("*"), partial(materialize_as_table, compression="zstd"))
-        touched = TouchedTickets.of(batch)
+        # Days are stored before facts, so until there are some, no ticket has rows to be sought.
+        touched = TouchedTickets.of(batch if days.exists else batch.limit(0))
         new = log.add(_events(lookups.with_tables(demultiplex(batch, streams))), number)
         stale = materialize_as_table(_stale_days(new, touched, days, run_dates.as_of(as_of)))
         events, event_count = new, size
@@ -62,8 +63,11 @@ def stream_ticket_metrics(
             earlier, count = materialize_and_count(log.matching(stale, _TICKET_DAY, "day", earlier=True))
             events, event_count = new.unionByName(earlier), size + count
         totals = touched.merge_into(days, _day_totals(lookups, stale, events, event_count))
-        facts.merge(_boiled_down(_with_stored_facts(batch, touched, facts)))
-        metrics.merge(_metrics(lookups.with_tables(demultiplex(facts.last_written(), streams)), totals))
+        known = _with_stored_facts(batch, touched, facts)
+        facts.merge(_boiled_down(known))
+        # Boiling down only rids assignments of copies. In the batch they can be read without the other tables' rows.
+        tables = demultiplex(facts.last_written(), streams) | {ASSIGNMENTS: demultiplex(known, streams)[ASSIGNMENTS]}
+        metrics.merge(_metrics(lookups.with_tables(tables), totals))
 
     return job.run(multiplex(streams), apply, metrics)
 
@@ -107,15 +111,16 @@ def _day_totals(lookups: Helpdesk, stale: DataFrame, events: DataFrame, event_co
     """Total the `events` of the stale days. One shuffle brings them their context, orders them and sorts the result."""
     position = to_seconds(F.coalesce("at", F.col("day").cast("timestamp_ntz")))
     busy_days = find_hot_keys(events, _TICKET_DAY, position)
-    changes, comments = events.where(F.col("at").isNotNull()), events.where(F.col("at").isNull())
+    # Two batches may log equal comment totals, which the pieces of a busy day would merge as copies.
+    is_busy_comment = F.col("at").isNull() & busy_days.is_hot()
+    others, comments = events.where(~is_busy_comment), events.where(is_busy_comment)
 
     def with_comments_in_ranges(rows: DataFrame) -> DataFrame:
-        # Two batches may log equal comment totals, which the pieces of a busy day would merge as copies.
         return combine(rows, comments).repartitionByRange(tasks_for(rows, event_count), *_TICKET_DAY)
 
     # The row with a day's context has no time, so it comes before the changes.
     timeline = Timeline.of(
-        combine(changes, stale), _TICKET_DAY, ["at", *_ATTRIBUTES], busy_days, position, with_comments_in_ranges
+        combine(others, stale), _TICKET_DAY, ["at", *_ATTRIBUTES], busy_days, position, with_comments_in_ranges
     )
     within_day = timeline.scan(
         **{f"held_{name}": latest(F.col(name)) for name in (*_ATTRIBUTES, "context")},
@@ -147,9 +152,12 @@ def _with_stored_facts(batch: DataFrame, touched: TouchedTickets, facts: KeyedTa
 
 def _boiled_down(rows: DataFrame) -> DataFrame:
     """The `_landmarks` in ranges of tickets, from one shuffle. Busy tickets are thinned out before it."""
-    if busy := find_hot_keys(rows, "ticket_id", F.lit(0)):
-        rows = rows.where(~busy.is_hot()).unionByName(materialize_as_table(_landmarks(rows.where(busy.is_hot()))))
-    return _landmarks(rows.repartitionByRange(tasks_for(rows, rows.count()), "ticket_id"))
+    busy = find_hot_keys(rows, "ticket_id", F.lit(0))
+    count = busy.row_count - busy.hot_row_count
+    if busy:
+        thinned, thinned_count = materialize_and_count(_landmarks(rows.where(busy.is_hot())))
+        rows, count = rows.where(~busy.is_hot()).unionByName(thinned), count + thinned_count
+    return _landmarks(rows.repartitionByRange(tasks_for(rows, count), "ticket_id"))
 
 
 def _landmarks(rows: DataFrame) -> DataFrame:
@@ -174,9 +182,10 @@ def _landmarks(rows: DataFrame) -> DataFrame:
 
 
 def _metrics(desk: Helpdesk, days: DataFrame) -> DataFrame:
-    if desk.max_rows(HISTORY) > task_rows(days.sparkSession) and not desk.busy_tickets(HISTORY):
+    busy = desk.busy_tickets(HISTORY)
+    if busy.row_count > task_rows(days.sparkSession) and not busy:
         # Landmarks do not collapse any further before a shuffle, so one by ticket serves all steps of the milestones.
-        tasks = tasks_for(days, desk.max_rows(HISTORY))
+        tasks = tasks_for(days, busy.row_count)
         desk = desk.with_tables({HISTORY: desk[HISTORY].repartition(max(tasks, shuffle_partitions(days)), "ticket_id")})
     sums = (F.sum(name).alias(name) for name in ("reopens", *WAIT_COLUMNS))
     totals = days.groupBy("ticket_id").agg(*_comment_totals(), *sums)

@@ -7,11 +7,13 @@ import pytest
 
 from deskmeter import api
 from deskmeter.definitions import definition
-from deskmeter.sources.schemas import COMMENTS, EVENT_TIMES, HISTORY, TICKETS
+from deskmeter.operators.hot_keys import HOT_ROWS_SETTING
+from deskmeter.sources.schemas import ASSIGNMENTS, COMMENTS, EVENT_TIMES, HISTORY, TICKETS, USERS
 from deskmeter.streaming.job import Pace
 from deskmeter.streaming.logs import DailyLog
 from tests.comparison import assert_matches_definition, assert_same_table, rows_of, run_sql
-from tests.made_up import add_delivery, at, awkward_helpdesk, write_file
+from tests.made_up import add_delivery, at, awkward_calendars, awkward_helpdesk, write_file, write_source
+from tests.task_metrics import measured_work
 
 pytestmark = pytest.mark.overlap
 
@@ -73,6 +75,33 @@ def test_a_late_row_joins_a_storm_of_days_to_an_unstored_burst(spark, tmp_path):
     assert joined == [(1, times[0], times[-1], 440, 1)]
 
 
+def test_the_first_batch_of_the_metrics_stream_reads_its_rows_few_times(spark, tmp_path):
+    opened = at("2024-01-01 10:00")
+    history = [(ticket, "status", "open", opened, None, opened) for ticket in range(20_000)]
+    source = write_source(tmp_path, awkward_calendars() | {HISTORY: history})
+    with measured_work(spark) as work:
+        api.stream_ticket_metrics(spark, source, str(tmp_path))
+    assert work.input_rows < 12 * len(history)
+
+
+@pytest.mark.parametrize("hot_rows", [40, 100_000], ids=["busy_day", "ordinary_day"])
+def test_rows_sent_in_two_batches_double_the_replies_but_no_minutes(spark, tmp_path, hot_rows):
+    session, opened, replied = spark.newSession(), at("2024-01-01 10:00"), at("2024-01-01 10:30")
+    session.conf.set(HOT_ROWS_SETTING, hot_rows)
+    # Made-up rows, with copies, a comment without a ticket and one without an author.
+    repeated = {
+        HISTORY: [(1, "status", "open", opened + timedelta(minutes=step), None, opened) for step in range(50)]
+        + [(1, "status", "solved", at("2024-01-01 11:00"), 5, opened)],
+        ASSIGNMENTS: [(1, 1, opened, opened)] * 2,
+        COMMENTS: [(9, ticket, user, replied, True, "", replied) for ticket, user in ((1, 5), (None, 5), (1, None))],
+    }
+    once = {TICKETS: [(1, opened, None, None, None, None, None, opened)] * 2, USERS: [(5, "agent", None)]}
+    for delivery in (awkward_calendars() | once | repeated, repeated):
+        metrics = api.stream_ticket_metrics(session, add_delivery(tmp_path, delivery), str(tmp_path / "store"))
+    minutes = [f"{name}_time_in_calendar_minutes" for name in ("reply", "full_resolution", "requester_wait")]
+    assert rows_of(metrics.select("ticket_id", "replies", *minutes)) == [(1, 2, 30, 60, 60)]
+
+
 def test_rows_synced_after_more_than_a_day_are_set_aside(spark, tmp_path):
     written = at("2024-01-01 10:30")
     history = [(ticket, "status", "new", written, 5, written + timedelta(days=1, seconds=ticket)) for ticket in (0, 1)]
